@@ -1,0 +1,70 @@
+"""Rank the whole catalogue for every user under a model that keeps all similarities.
+
+Such a model gives every item a score for every user, so the arithmetic is quadratic by definition. It
+happens in tiles, a block of items by a shard of users, and only each user's best few leave a tile.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.kernels.catalogue import NearestRatedMean, WholeStarMean, score_tile
+from starloom.operators.blocks import by_block, count_blocks, task_capacity
+from starloom.operators.matrix import RatingMatrix
+
+_LEAST_TERMS = 5_000_000
+
+
+def score_catalogue(
+    matrix: RatingMatrix,
+    links: DataFrame,
+    rule: WholeStarMean | NearestRatedMean,
+    n: int,
+    tie_order: str = "item",
+    seen: str = "true",
+    eligible: str = "true",
+    with_seen: bool = False,
+) -> DataFrame:
+    """``user, item, score, is_seen``: a shortlist that holds each user's best ``n`` unseen items.
+
+    Ties go by the item column ``tie_order``, then by item. ``seen`` and ``eligible`` are SQL conditions
+    on a rating: whether it makes its item seen, and whether it earns its user a list. ``with_seen`` adds
+    the scores of all seen items.
+    """
+    spark, shape = links.sparkSession, matrix.shape
+    tile_rows = task_capacity(spark) // 4
+    n_shards = count_blocks(spark, shape.n_ratings, most=tile_rows)
+    n_blocks = max(
+        math.ceil(shape.n_items / max(1, tile_rows // max(1, shape.n_items))),
+        count_blocks(spark, shape.n_ratings * shape.n_items / n_shards, math.inf, _LEAST_TERMS),
+    )
+
+    listed = matrix.items.selectExpr("item", f"{tie_order} AS tie_order")
+    item_side = links.select("item", "neighbour", "sim").unionByName(listed, allowMissingColumns=True)
+    item_side = item_side.selectExpr("*", f"item % {n_blocks} AS part", _each("shard", n_shards))
+
+    lists = matrix.ratings.groupBy("user").agg(
+        F.expr(f"collect_list(struct(item, rating, {seen} AS seen)) AS rated"), F.expr(f"any({eligible}) AS eligible")
+    )
+    user_side = lists.where("eligible").selectExpr(
+        "user",
+        "rated.item AS items",
+        "rated.rating AS ratings",
+        "rated.seen AS seen",
+        f"user % {n_shards} AS shard",
+        _each("part", n_blocks),
+    )
+
+    tile = F.expr(f"int(shard * {n_blocks} + part)")
+    item_tiles, user_tiles = (
+        by_block(side.withColumn("block", tile).drop("shard", "part"), n_blocks * n_shards)
+        for side in (item_side, user_side)
+    )
+    return item_tiles.cogroup(user_tiles).applyInArrow(
+        score_tile(rule, n, with_seen), "user bigint, item bigint, score double, is_seen boolean"
+    )
+
+
+def _each(name: str, count: int) -> str:
+    return f"explode(sequence(0, {count - 1})) AS {name}"
