@@ -1,6 +1,7 @@
 """Conversions and selections that the other kernels share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,20 @@ import pyarrow.compute as pc
 STRIP_CELLS = 1 << 17
 
 
+@dataclass(frozen=True)
+class Scale:
+    """The rating scale, and the precision at which scores are compared."""
+
+    low: int
+    high: int
+    decimals: int
+
+    def whole_stars(self, scores: np.ndarray) -> np.ndarray:
+        """The nearest whole rating, exactly as the column function of that name gives it."""
+        factor = 10.0**self.decimals
+        return np.rint(np.floor(np.clip(scores, self.low, self.high) * factor + 0.5) / factor)
+
+
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of a list column, end to end."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
@@ -21,11 +36,43 @@ def bounds(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def as_lists(arrays: Sequence[np.ndarray]) -> pa.Array:
+    """One or more arrays as a list column."""
+    starts = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(starts, np.concatenate(arrays))
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A nonempty column of equally long vectors as a matrix of doubles."""
     return flat(vectors).astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and each value's index among them. Only the distinct ones get sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    ordered, indices = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return ordered, indices[encoded.indices.to_numpy()]
+
+
+def places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Each value's index in an array of distinct ones, or -1."""
+    return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def find(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """:func:`places` in a sorted array, which needs no hash table."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    nearest = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[nearest] == values, nearest, -1)
+
+
+def ranks(groups: np.ndarray) -> np.ndarray:
+    """Each element's place, from 1, in its run of equal, non-negative values."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    return np.arange(1, len(groups) + 1) - np.repeat(starts, np.diff(starts, append=len(groups)))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` over both arrays."""
     ends = np.cumsum(lengths)
@@ -50,5 +97,5 @@ def best_cells(scores: np.ndarray, n: int, decimals: int) -> tuple[np.ndarray, n
     bar = np.partition(scores, place, axis=1)[:, place, None] - 2 * 10.0**-decimals
     rows, columns = np.nonzero(scores >= np.maximum(bar, np.finfo(np.float64).min))
     order = np.lexsort((-rounded(scores[rows, columns], decimals), rows))
-    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < n]
+    kept = order[ranks(rows) <= n]
     return rows[kept], columns[kept]

@@ -1,46 +1,50 @@
 """Score one block of items for one shard of users under a model that keeps all similarities."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from starloom.kernels.arrays import best_cells, bounds, flat, rounded, strips
+from starloom.kernels.arrays import Scale, best_cells, bounds, distinct, flat, places, ranks, rounded, strips
+from starloom.kernels.users import ANSWERS, Users
 
 
 @dataclass(frozen=True)
 class WholeStarMean:
     """Whole stars from the similarity-weighted mean of all of a user's positive ratings; 0 without weight."""
 
-    low: int
-    high: int
-    decimals: int
+    scale: Scale
 
     def encode(self, sims: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """What the similarity table holds for each link."""
         return sims
 
-    def sums(self, table: np.ndarray, sources: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        """One user's weighted rating sum and weight sum for every item of the block."""
+    def is_seen(self, ratings: np.ndarray) -> np.ndarray:
+        """Which ratings keep their item off the user's list."""
+        return ratings != 0
+
+    def sums(self, cells: np.ndarray, sources: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """One user's weighted rating sum and weight sum for each column of their rows of the table."""
         liked = ratings > 0
-        return np.array([ratings * liked, liked]) @ table[sources]
+        return np.array([ratings * liked, liked]) @ cells
+
+    def n_used(self, cells: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """How many ratings take part in each column's sums."""
+        return (cells[ratings > 0] != 0).sum(axis=0)
 
     def finish(self, weighted: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Scores from those sums."""
-        # Similarities have ten decimals, so a smaller sum is what rounding leaves of a true zero.
+        """Scores from the sums."""
+        # Similarities have ten decimals, so a smaller sum is what floating point leaves of a true zero.
         mean = np.divide(weighted, weights, out=np.zeros_like(weights), where=np.abs(weights) > 5e-11)
-        mean = rounded(mean, self.decimals)
-        return np.where(mean == 0, 0.0, np.clip(np.rint(mean), self.low, self.high))
+        return np.where(rounded(mean, self.scale.decimals) == 0, 0.0, self.scale.whole_stars(mean))
 
 
 @dataclass(frozen=True)
 class NearestRatedMean:
     """The clamped, weighted mean of a user's ratings of the ``k`` most similar items; else ``fallback``."""
 
-    low: int
-    high: int
-    decimals: int
+    scale: Scale
     k: int
     fallback: float
 
@@ -48,76 +52,92 @@ class NearestRatedMean:
     SOURCE_BITS = 29
 
     def encode(self, sims: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """What the similarity table holds for each link: one sortable integer."""
-        return (np.rint(sims * 1e10).astype(np.int64) << self.SOURCE_BITS) - sources
+        """What the similarity table holds for each link: one integer, smaller for a nearer source."""
+        return sources - (np.rint(sims * 1e10).astype(np.int64) << self.SOURCE_BITS)
+
+    def is_seen(self, ratings: np.ndarray) -> np.ndarray:
+        """Which ratings keep their item off the user's list."""
+        return np.ones(len(ratings), bool)
 
-    def sums(self, table: np.ndarray, sources: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        """One user's weighted rating sum and weight sum for every item of the block."""
-        keys = np.ascontiguousarray(table[sources].T)
+    def sums(self, cells: np.ndarray, sources: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """One user's weighted rating sum and weight sum for each column of their rows of the table."""
+        keys = cells.T.copy()
         if len(sources) > self.k:
-            keys.partition(len(sources) - self.k, axis=1)
-        keys = -keys[:, -self.k :]
-        rating_of = np.zeros(len(table))
+            keys.partition(self.k - 1, axis=1)
+            keys = keys[:, : self.k].copy()
+        rating_of = np.empty(sources.max(initial=0) + 1)
+        # A missing link has weight 0 and points at source 0, which must therefore hold a finite number.
+        rating_of[0] = 0
         rating_of[sources] = ratings
-        weights = -(keys >> self.SOURCE_BITS).astype(np.float64)
-        nearest_ratings = rating_of[keys & ((1 << self.SOURCE_BITS) - 1)]
-        return np.array([np.einsum("ij,ij->i", weights, nearest_ratings), np.einsum("ij->i", weights)])
+        weights = (keys >> self.SOURCE_BITS).astype(np.float64)
+        nearest_ratings = rating_of.take(keys & ((1 << self.SOURCE_BITS) - 1))
+        return -np.array([np.einsum("ij,ij->i", weights, nearest_ratings), np.einsum("ij->i", weights)])
+
+    def n_used(self, cells: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """How many ratings take part in each column's sums."""
+        return np.minimum((cells != 0).sum(axis=0), self.k)
 
     def finish(self, weighted: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Scores from those sums."""
+        """Scores from the sums."""
         mean = np.divide(weighted, weights, out=np.full_like(weights, self.fallback), where=weights > 0)
-        return np.clip(mean, self.low, self.high)
+        return np.clip(mean, self.scale.low, self.scale.high)
 
 
-SCORES = pa.schema({"user": pa.int64(), "item": pa.int64(), "score": pa.float64(), "is_seen": pa.bool_()})
+Rule = WholeStarMean | NearestRatedMean
 
 
-def score_tile(rule: WholeStarMean | NearestRatedMean, n: int, with_seen: bool):
-    """The task for one tile, which gives each user's best ``n`` unseen items and, if asked, the seen ones.
+def score_tile(rule: Rule, n: int):
+    """The task for one tile, which answers its asked pairs and lists each user's best ``n`` of its items.
 
-    ``links`` has the block's similarities, and one row with a ``tie_order`` for each of its items.
-    ``users`` has each user's ``items``, ``ratings`` and ``seen`` flags as parallel arrays.
+    ``links`` has the block's packed links, and for each of its items one row with a ``tie_order``.
     """
 
-    def run(links: pa.Table, users: pa.Table) -> pa.Table:
-        if not len(links) or not len(users):
-            return SCORES.empty_table()
-        listed = links.filter(links["tie_order"].is_valid())
-        targets = listed.sort_by([("tie_order", "ascending"), ("item", "ascending")])["item"].to_numpy()
-        rated, ratings, starts = flat(users["items"]), flat(users["ratings"]), bounds(users["items"])
-        catalogue, sources = np.unique(rated, return_inverse=True)
-        table = _similarity_table(rule, links, catalogue, targets)
-        seen_columns = np.where(flat(users["seen"]), _places(rated, targets), -1)
-        codes = users["user"].to_numpy()
-
-        batches = []
-        for strip in strips(len(users), len(targets)):
-            lists = [slice(starts[user], starts[user + 1]) for user in range(strip.start, strip.stop)]
-            scores = rule.finish(*np.stack([rule.sums(table, sources[own], ratings[own]) for own in lists], axis=1))
-            # The spare last column takes the -1 of items outside the block.
-            is_seen = np.zeros((len(lists), len(targets) + 1), bool)
-            for row, own in enumerate(lists):
-                is_seen[row, seen_columns[own]] = True
-            is_seen = is_seen[:, :-1]
-            kept = is_seen & with_seen
-            kept[best_cells(np.where(is_seen, -np.inf, scores), n, rule.decimals)] = True
-            rows, columns = np.nonzero(kept)
-            batches.append(pa.record_batch([codes[strip][rows], targets[columns], scores[kept], is_seen[kept]], SCORES))
-        return pa.Table.from_batches(batches)
+    def run(rows: pa.Table, links: pa.Table) -> pa.Table:
+        if not len(rows) or not len(links):
+            return ANSWERS.empty_table()
+        tile = _Tile(rule, Users.read(rows), links)
+        return tile.users.answers([*tile.asked_pairs(), *(tile.lists(n) if n else [])])
 
     return run
 
 
-def _places(codes: np.ndarray | pa.ChunkedArray, among: np.ndarray) -> np.ndarray:
-    return pc.index_in(codes, pa.array(among)).fill_null(-1).to_numpy()
-
-
-def _similarity_table(
-    rule: WholeStarMean | NearestRatedMean, links: pa.Table, catalogue: np.ndarray, targets: np.ndarray
-) -> np.ndarray:
-    sources = _places(links["neighbour"], catalogue)
-    used = sources >= 0
-    cells = rule.encode(links["sim"].to_numpy()[used], sources[used])
-    table = np.zeros((len(catalogue), len(targets)), cells.dtype)
-    table[sources[used], _places(links["item"], targets)[used]] = cells
-    return table
+class _Tile:
+    def __init__(self, rule: Rule, users: Users, links: pa.Table):
+        self.rule, self.users = rule, users
+        self.targets = links.select(["item", "tie_order"]).drop_null().sort_by("tie_order")["item"].to_numpy()
+        catalogue, self.sources = distinct(users.rated.items)
+        rows = places(flat(links["neighbour"]), catalogue)
+        columns = np.repeat(places(links["item"].to_numpy(), self.targets), np.diff(bounds(links["neighbour"])))
+        used = rows >= 0
+        cells = rule.encode(flat(links["sim"])[used], rows[used])
+        self.table = np.zeros((len(catalogue), len(self.targets)), cells.dtype)
+        self.table[rows[used], columns[used]] = cells
+
+    def asked_pairs(self) -> Iterator[tuple[np.ndarray, ...]]:
+        asked, sums, n_used = self.users.asked, [], []
+        columns = places(asked.items, self.targets)
+        for user in np.flatnonzero(np.diff(asked.starts)):
+            sources, ratings = self._rated_by(user)
+            cells = self.table[sources[:, None], columns[asked.of(user, user + 1)]]
+            sums.append(self.rule.sums(cells, sources, ratings))
+            n_used.append(self.rule.n_used(cells, ratings))
+        if sums:
+            scores = self.rule.finish(*np.hstack(sums))
+            yield asked.owners, asked.items, scores, np.concatenate(n_used), np.zeros(len(scores), int)
+
+    def lists(self, n: int) -> Iterator[tuple[np.ndarray, ...]]:
+        rated = self.users.rated
+        seen_columns = np.where(self.rule.is_seen(rated.ratings), places(rated.items, self.targets), -1)
+        for strip in strips(len(self.users.ids), len(self.targets)):
+            own_lists = map(self._rated_by, range(strip.start, strip.stop))
+            sums = [self.rule.sums(self.table.take(sources, axis=0), sources, ratings) for sources, ratings in own_lists]
+            scores = self.rule.finish(*np.stack(sums, axis=1))
+            own = rated.of(strip.start, strip.stop)
+            seen = seen_columns[own] >= 0
+            scores[rated.owners[own][seen] - strip.start, seen_columns[own][seen]] = -np.inf
+            rows, columns = best_cells(scores, n, self.rule.scale.decimals)
+            yield rows + strip.start, self.targets[columns], scores[rows, columns], np.zeros_like(rows), ranks(rows)
+
+    def _rated_by(self, user: int) -> tuple[np.ndarray, np.ndarray]:
+        own = self.users.rated.of(user, user + 1)
+        return self.sources[own], self.users.rated.ratings[own]

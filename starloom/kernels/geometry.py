@@ -108,7 +108,7 @@ def search_tile(ranking: Ranking):
             return MATCHES.empty_table()
         members = members.sort_by("match_id")
         left = np.column_stack([matrix(queries["vector"]), queries["offset"].to_numpy()])
-        right = np.vstack([matrix(members["vector"]).T, np.ones(len(members))])
+        right = np.vstack([matrix(members["match_vector"]).T, np.ones(len(members))])
         skip_starts = bounds(queries["skip"])
         skip_rows = np.repeat(np.arange(len(queries)), np.diff(skip_starts))
         skip_columns = pc.index_in(pc.list_flatten(queries["skip"]), members["match_id"]).to_numpy().astype(np.intp)

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from starloom.kernels.arrays import matrix
+from starloom.kernels.arrays import distinct, matrix
 
 _LAYOUT_ARRAYS = {
     "codes": np.int64,
@@ -24,7 +25,7 @@ _LAYOUT_ARRAYS = {
     "route_blocks": np.int32,
     "route_codes": np.int64,
 }
-LAYOUT = pa.schema({"block": pa.int32(), **{name: pa.binary() for name in _LAYOUT_ARRAYS}})
+LAYOUT = pa.schema({"block": pa.int32(), "arrays": pa.struct(dict.fromkeys(_LAYOUT_ARRAYS, pa.binary()))})
 MESSAGE = pa.schema({"block": pa.int32(), "codes": pa.binary(), "vectors": pa.binary()})
 STATE = pa.schema(
     [*MESSAGE, ("moments", pa.binary()), ("squared_error", pa.list_(pa.float64())), ("penalty", pa.list_(pa.float64()))]
@@ -62,29 +63,31 @@ class Objective:
         return vectors, np.array([error, own_penalty + self.penalty * (squares[:k].sum() + squares[-2])])
 
 
-def lay_out(key: tuple, ratings: pa.Table, split_routes: pa.Table) -> pa.Table:
-    """Pack a block's ratings, ids with few ratings first, and the routes of the ids that live in it."""
-    code, partner = ratings["code"].to_numpy(), ratings["partner"].to_numpy()
-    is_split = ratings["is_split"].to_numpy()
-    codes, first, owner, counts = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-    id_order, rating_order = np.argsort(counts, kind="stable"), np.lexsort((partner, code, counts[owner]))
+def lay_out(rows: pa.Table) -> pa.Table:
+    """Pack a block's ratings, ids with few ratings first, and the routes of the ids whose home it is.
 
+    Rows without a rating only name a route of a split id.
+    """
     columns = ["partner_block", "code"]
-    routes = [ratings.select(columns).filter(pa.array(~is_split)), split_routes.select(columns)]
-    routes = pa.concat_tables(routes, promote_options="default").group_by(columns, use_threads=False).aggregate([])
-    routes = routes.sort_by([(name, "ascending") for name in columns])
+    routes = rows.select(columns).filter(pc.invert(rows["is_split"].fill_null(False)))
+    routes = routes.group_by(columns, use_threads=False).aggregate([]).sort_by([(c, "ascending") for c in columns])
+
+    ratings = rows.drop_null()
+    code, partner, is_split = (ratings[name].to_numpy() for name in ("code", "partner", "is_split"))
+    codes, first, owner, counts = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+    id_order, rating_order = np.argsort(counts, kind="stable"), np.argsort(counts[owner] * len(codes) + owner)
     arrays = {
         "codes": codes[id_order],
         "counts": counts[id_order],
         "is_split": is_split[first][id_order],
         "means": ratings["mean"].to_numpy()[first][id_order],
-        "slots": np.unique(partner, return_inverse=True)[1][rating_order],
+        "slots": distinct(partner)[1][rating_order],
         "ratings": ratings["rating"].to_numpy()[rating_order],
         "route_blocks": routes["partner_block"].to_numpy(),
         "route_codes": routes["code"].to_numpy(),
     }
     row = {name: arrays[name].astype(dtype).tobytes() for name, dtype in _LAYOUT_ARRAYS.items()}
-    return pa.Table.from_pylist([{"block": key[0].as_py(), **row}], LAYOUT)
+    return pa.Table.from_pylist([{"block": rows["block"][0].as_py(), "arrays": row}], LAYOUT)
 
 
 @dataclass(frozen=True)
@@ -202,7 +205,7 @@ class BlockSteps:
 
 
 def _arrays(layout: pa.Table) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(layout[name][0].as_buffer(), dtype) for name, dtype in _LAYOUT_ARRAYS.items()}
+    return {name: np.frombuffer(layout["arrays"][0][name].as_buffer(), dtype) for name, dtype in _LAYOUT_ARRAYS.items()}
 
 
 def _joined(packed: pa.Array | pa.ChunkedArray, dtype: type | str) -> np.ndarray:

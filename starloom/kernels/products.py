@@ -6,71 +6,93 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starloom.kernels.arrays import STRIP_CELLS, best_cells, bounds, flat, ranges
+from starloom.kernels.arrays import STRIP_CELLS, as_lists, best_cells, bounds, distinct, flat, ranges, rounded
 
 
 @dataclass(frozen=True)
-class Wanted:
-    """Which sums a task computes for a pair of items, and which pairs it may leave out."""
+class Measure:
+    """Which cosine to compute, and which pairs to keep. By default these are all that share a user."""
 
-    common_rater_sums: bool = False
+    decimals: int
+    over_common_raters: bool = False
+    min_sim: float = -np.inf
+    without_zeros: bool = False
     later_items_only: bool = False
-    min_dot: float = -np.inf
     largest: int | None = None
-    decimals: int = 10
 
-    @property
-    def sums(self) -> list[str]:
-        """The names of the output's value columns."""
-        return ["dot", *(["n_common", "own_squares", "other_squares"] if self.common_rater_sums else [])]
-
-
-def multiply_block(wanted: Wanted):
+    def columns(self, finished: bool) -> list[str]:
+        """The values that a task gives for each pair: final ones, or sums that are still partial."""
+        if finished:
+            return ["sim", "n_common"] if self.over_common_raters else ["sim"]
+        return ["dot", "n_common", "own_squares", "other_squares"] if self.over_common_raters else ["dot"]
+
+    def terms(self, own: np.ndarray, other: np.ndarray) -> list[np.ndarray | None]:
+        """What each common user adds to the sums; ``None`` counts them."""
+        return [own * other, None, own * own, other * other] if self.over_common_raters else [own * other]
+
+    def finish(self, item: int, neighbours: np.ndarray, sums: list[np.ndarray]) -> list[np.ndarray]:
+        """From an item's complete sums to the kept neighbours and their final values."""
+        cosines = sums[0]
+        if self.over_common_raters:
+            scale = np.sqrt(sums[2] * sums[3])
+            cosines = np.divide(cosines, scale, out=np.zeros(len(scale)), where=scale > 0)
+            cosines[neighbours == item] = 1
+        sims = rounded(cosines, self.decimals)
+        kept = sims >= self.min_sim
+        if self.without_zeros:
+            kept &= sims != 0
+        if self.later_items_only:
+            kept &= neighbours > item
+        if self.largest:
+            others = np.where(kept & (neighbours != item), sims, -np.inf)
+            kept = best_cells(others[None, :], self.largest, self.decimals)[1]
+        return [values[kept] for values in (neighbours, sims, *sums[1:2])]
+
+
+def multiply_block(measure: Measure, finished: bool):
     """The task for one block.
 
-    An input row is one user: their ``own_items`` in the block and their ``other_items``, each with
-    weights. The output has one row per ``item`` and ``neighbour`` that share a user.
+    An input row has one user's ``own_items`` in the block and a list of their ``items``, each with weights.
+    An output row has an ``item``, an array of its neighbours, and a parallel array for each value.
     """
+    names = ["item", "neighbour", *measure.columns(finished)]
+
+    def as_batch(rows: list[list]) -> pa.RecordBatch:
+        items, *columns = zip(*rows)
+        return pa.record_batch([np.array(items), *map(as_lists, columns)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, n_pending = [], 0
-        for item, neighbours, sums in _item_rows(pa.Table.from_batches(batches), wanted):
-            kept = _select(item, neighbours, sums[0], wanted)
-            pending.append([np.full(len(kept), item), neighbours[kept], *(values[kept] for values in sums)])
-            n_pending += len(kept) + 1
-            if n_pending >= STRIP_CELLS:
-                yield _batch(pending, wanted)
-                pending, n_pending = [], 0
-        if pending:
-            yield _batch(pending, wanted)
+        rows, n_pairs = [], 0
+        for item, neighbours, sums in _item_rows(pa.Table.from_batches(batches), measure):
+            values = measure.finish(item, neighbours, sums) if finished else [neighbours, *sums]
+            rows.append([item, *values])
+            n_pairs += len(values[0]) + 1
+            if n_pairs >= STRIP_CELLS:
+                yield as_batch(rows)
+                rows, n_pairs = [], 0
+        if rows:
+            yield as_batch(rows)
 
     return run
 
 
-def _item_rows(users: pa.Table, wanted: Wanted) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+def _item_rows(users: pa.Table, measure: Measure) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
     own_items, own_weights = flat(users["own_items"]), flat(users["own_weights"])
     owners = np.repeat(np.arange(len(users)), np.diff(bounds(users["own_items"])))
-    catalogue, other_columns = _as_columns(flat(users["other_items"]))
-    other_weights, starts = flat(users["other_weights"]), bounds(users["other_items"])
+    catalogue, columns = distinct(flat(users["items"]))
+    weights, starts = flat(users["weights"]), bounds(users["items"])
     lengths = np.diff(starts)
 
     by_item = np.argsort(own_items, kind="stable")
-    for entries in np.split(by_item, np.flatnonzero(np.diff(own_items[by_item])) + 1):
-        raters = owners[entries]
+    for own in np.split(by_item, np.flatnonzero(np.diff(own_items[by_item])) + 1):
+        raters = owners[own]
         reached = ranges(starts[raters], lengths[raters])
-        own, other = np.repeat(own_weights[entries], lengths[raters]), other_weights[reached]
-        terms = [own * other, *([np.ones(len(own)), own * own, other * other] if wanted.common_rater_sums else [])]
-        columns, sums = _sum_by_column(other_columns[reached], terms, len(catalogue))
-        yield own_items[entries[0]], catalogue[columns], sums
-
-
-def _as_columns(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    encoded = pa.array(items).dictionary_encode()
-    catalogue, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return catalogue, places[encoded.indices.to_numpy()]
+        terms = measure.terms(np.repeat(own_weights[own], lengths[raters]), weights[reached])
+        present, sums = _sum_by_column(columns[reached], terms, len(catalogue))
+        yield own_items[own[0]], catalogue[present], sums
 
 
-def _sum_by_column(columns: np.ndarray, terms: list[np.ndarray], width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _sum_by_column(columns: np.ndarray, terms: list, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
     # Sorting a short row is cheaper than sweeping an accumulator as wide as the catalogue.
     if 16 * len(columns) < width:
         present, slots = np.unique(columns, return_inverse=True)
@@ -79,17 +101,3 @@ def _sum_by_column(columns: np.ndarray, terms: list[np.ndarray], width: int) ->
     touched[columns] = True
     present = np.flatnonzero(touched)
     return present, [np.bincount(columns, values)[present] for values in terms]
-
-
-def _select(item: int, neighbours: np.ndarray, dots: np.ndarray, wanted: Wanted) -> np.ndarray:
-    allowed = dots >= wanted.min_dot
-    if wanted.later_items_only:
-        allowed &= neighbours > item
-    if wanted.largest is None:
-        return np.flatnonzero(allowed)
-    scores = np.where(allowed & (neighbours != item), dots, -np.inf)
-    return best_cells(scores[None, :], wanted.largest, wanted.decimals)[1]
-
-
-def _batch(rows: list[list[np.ndarray]], wanted: Wanted) -> pa.RecordBatch:
-    return pa.record_batch([np.concatenate(column) for column in zip(*rows)], ["item", "neighbour", *wanted.sums])

@@ -68,9 +68,7 @@ class FactorModels:
             spec.name: ModelInfo(KINDS[spec.biased], spec.n_factors, training.mean_rating if spec.biased else None)
             for spec in training.specs
         }
-        users, items = training.vectors("user"), training.vectors("item")
-        writes = [partial(materialize, vectors, "vectors") for vectors in (users, items)]
-        return cls(models, *concurrently(users.sparkSession, *writes))
+        return cls(models, training.vectors("user"), training.vectors("item"))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "FactorModels":
@@ -100,6 +98,11 @@ class FactorModels:
         )
         return self.load(spark, folder)
 
+    def computed(self) -> "FactorModels":
+        """Write both tables to scratch space, for freshly fitted models that are used without being saved."""
+        writes = [partial(materialize, table, f"{side}_factors") for side, table in self._sides()]
+        return FactorModels(self.models, *concurrently(self.users.sparkSession, *writes))
+
     def only(self, *names: str) -> "FactorModels":
         """Those of the named models that exist."""
         named = F.col("model_name").isin(*names)

@@ -1,48 +1,41 @@
 """Item-to-item models, which rate an item by the user's ratings of similar ones (Sarwar et al. 2001)."""
 
+from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass, replace
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.defaults import (
-    LIST_LENGTH,
-    MAX_STARS,
-    MIN_STARS,
-    N_NEIGHBOURS,
-    NO_ANSWER,
-    SCORE_DECIMALS,
-    SIMILARITY_DECIMALS,
-)
-from starloom.functions.stars import clamp, round_to, whole_stars, whole_stars_or_no_answer
+from starloom.defaults import LIST_LENGTH, MAX_STARS, MIN_STARS, N_NEIGHBOURS, NO_ANSWER
 from starloom.kernels.catalogue import NearestRatedMean, WholeStarMean
 from starloom.operators import similarity
-from starloom.operators.catalogue import score_catalogue
 from starloom.operators.cleaning import PAIR
-from starloom.operators.matrix import MatrixShape, RatingMatrix
-from starloom.operators.relational import lookup, top_n
+from starloom.operators.matrix import IS_WHOLE, MatrixShape, RatingMatrix
+from starloom.operators.neighbour_scoring import SCALE, score_in_tiles, vote_by_joins, vote_in_blocks
+from starloom.operators.relational import lookup
+from starloom.session import concurrently
 from starloom.sources.scratch import materialize
 from starloom.sources.versions import Version
 
-_WEIGHTED_MEAN = "try_divide(sum(sim * rating), sum(sim)) AS mean"
-
 
 @dataclass(frozen=True)
-class NeighbourModel:
-    """Training ratings with item similarities: ``links`` by code, ``similarities`` by id as well."""
+class NeighbourModel(ABC):
+    """Training ratings, ``links`` between similar items, and each item's ``tie_order`` in the ``catalogue``."""
 
     kind: ClassVar[str]
+    # SQL for the value that stands beside an item in a list.
+    list_value: ClassVar[str] = "int(score) AS score"
 
     matrix: RatingMatrix
     links: DataFrame
-    similarities: DataFrame
+    catalogue: DataFrame
     k: int | None
 
     def save(self, folder: str) -> Self:
         """Replace the model in the folder in one step, and return it as loaded from there."""
         spark, matrix = self.links.sparkSession, self.matrix
-        tables = {"users": matrix.users, "items": matrix.items, "ratings": matrix.ratings, "links": self.similarities}
+        tables = {"items": matrix.items, "ratings": matrix.lists, "links": self.links, "catalogue": self.catalogue}
         facts = {"kind": self.kind, "k": self.k, "shape": asdict(matrix.shape)}
         Version.latest(spark, folder).emptied().publish(self.kind, replace=tables, facts=facts)
         return self.load(spark, folder)
@@ -54,162 +47,153 @@ class NeighbourModel:
         model_class = NEIGHBOUR_MODELS.get(saved.facts.get("kind"))
         if model_class is None or not issubclass(model_class, cls):
             raise ValueError(f"{folder} holds no saved {cls.__name__}")
-        matrix = RatingMatrix(*map(saved.table, ("users", "items", "ratings")), MatrixShape(**saved.facts["shape"]))
-        links = saved.table("links")
-        return model_class(matrix, links.drop("item_id", "neighbour_id"), links, saved.facts["k"])
+        matrix = RatingMatrix(saved.table("items"), saved.table("ratings"), MatrixShape(**saved.facts["shape"]))
+        return model_class(matrix, saved.table("links"), saved.table("catalogue"), saved.facts["k"])
 
-    @classmethod
-    def _of(cls, matrix: RatingMatrix, links: DataFrame, k: int | None) -> Self:
-        return cls(matrix, links, matrix.with_item_ids(links, "item", "neighbour"), k)
+    def computed(self) -> Self:
+        """Compute the similarities now. Until then, or until it is saved, a fitted model does so at each use."""
+        writes = (lambda: materialize(self.links, "links"), lambda: materialize(self.catalogue, "catalogue"))
+        links, catalogue = concurrently(self.links.sparkSession, *writes)
+        return replace(self, links=links, catalogue=catalogue)
+
+    def similarities(self) -> DataFrame:
+        """``item_id, neighbour_id, sim``."""
+        named = self.matrix.with_item_ids(similarity.unpacked(self.links), "item", "neighbour")
+        return named.select("item_id", "neighbour_id", "sim")
+
+    def predict(self, requests: DataFrame) -> DataFrame:
+        """Add the model's answer, and ``n_used``, the ratings behind it, to rows of ``user_id, item_id``."""
+        asked = self._asked(requests.select(PAIR).distinct())
+        answers = self.matrix.with_item_ids(self._score(self.matrix.lists, asked, 0), "item")
+        return self._as_prediction(lookup(requests, answers.select(*PAIR, "score", "n_used"), PAIR, "left"))
+
+    def recommend(self, n: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
+        """``user_id, rk, item_id`` and a score: the best ``n`` unseen items of all known users, or of ``users``."""
+        lists = self.matrix.lists if users is None else self.matrix.lists.join(users, "user_id", "left_semi")
+        return self._as_lists(self._score(lists, None, _checked_length(n)))
 
-    def _known_pairs(self, requests: DataFrame) -> DataFrame:
-        """The codes of the distinct requested pairs whose user and item the model knows."""
-        pairs = requests.select(PAIR).distinct()
-        return pairs.join(self.matrix.users, "user_id").join(self.matrix.items, "item_id").select("user", "item")
+    def predict_and_recommend(self, pairs: DataFrame, n: int = LIST_LENGTH) -> tuple[DataFrame, DataFrame]:
+        """:meth:`predict` for distinct pairs and :meth:`recommend` for all users, in one pass over the model."""
+        scores = materialize(self._score(self.matrix.lists, self._asked(pairs), _checked_length(n)), "scores")
+        answers = self.matrix.with_item_ids(scores.where("rk = 0"), "item").select(*PAIR, "score", "n_used")
+        return self._as_prediction(pairs.join(answers, PAIR, "left")), self._as_lists(scores.where("rk > 0"))
 
-    def _neighbour_ratings(self) -> DataFrame:
-        return self.matrix.ratings.selectExpr("user", "item AS neighbour", "rating")
+    @abstractmethod
+    def _score(self, lists: DataFrame, asked: DataFrame | None, n: int) -> DataFrame:
+        """Apply the model's scoring operator."""
 
-    def _answered(self, requests: DataFrame, answers: DataFrame) -> DataFrame:
-        """Give every request its pair's answer, or nulls."""
-        named = self.matrix.with_item_ids(self.matrix.with_user_id(answers), "item").drop("user", "item")
-        return lookup(requests, named, PAIR, "left")
+    def _asked(self, pairs: DataFrame) -> DataFrame:
+        return self.matrix.with_item_code(pairs.select(PAIR).where("user_id IS NOT NULL"))
 
-    def _named_lists(self, lists: DataFrame, value: str) -> DataFrame:
-        named = lists if "user_id" in lists.columns else self.matrix.with_user_id(lists)
-        return self.matrix.with_item_ids(named, "item").select("user_id", "rk", "item_id", value)
+    def _as_prediction(self, answered: DataFrame) -> DataFrame:
+        prediction = f"nvl(int(score), {NO_ANSWER}) AS prediction"
+        return answered.selectExpr("* EXCEPT (score, n_used)", prediction, "nvl(n_used, 0) AS n_used")
+
+    def _as_lists(self, scores: DataFrame) -> DataFrame:
+        return self.matrix.with_item_ids(scores, "item").selectExpr("user_id", "rk", "item_id", self.list_value)
 
 
 class NearestItems(NeighbourModel):
-    """Keeps the ``k`` most similar items of each item, by the cosine of their ratings."""
+    """Keeps the ``k`` most similar items of each item, by the cosine of their ratings.
+
+    A ``prediction`` is the similarity-weighted mean, in whole stars, of the user's positive ratings of the
+    item's neighbours, or 0 if there are none. Lists hold items with a prediction that the user has not rated,
+    or rated exactly 0. Equal scores go to the item that appears first in the ratings sorted by user.
+    """
 
     kind = "nearest"
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, k: int = N_NEIGHBOURS) -> Self:
-        """Find every item's neighbours."""
-        return cls._of(matrix, materialize(similarity.nearest_items(matrix, k), "links"), k)
+        """Define the model on the ratings."""
+        links = matrix.with_item_ids(similarity.nearest_items(matrix, k), "item", "neighbour")
+        return cls(matrix, links, matrix.appearance_order(), k)
 
-    def neighbours(self) -> DataFrame:
+    def similarities(self) -> DataFrame:
         """``item_id, neighbour_id, sim, rk``."""
-        return self.similarities.select("item_id", "neighbour_id", "sim", "rk")
+        return self.links.select("item_id", "neighbour_id", "sim", "rk")
 
     def limited_to(self, k: int) -> Self:
         """The model that a fit with fewer neighbours would give."""
         if k > self.k:
             raise ValueError(f"the model has only {self.k} neighbours per item")
-        kept = f"rk <= {k}"
-        return replace(self, links=self.links.where(kept), similarities=self.similarities.where(kept), k=k)
-
-    def predict(self, requests: DataFrame) -> DataFrame:
-        """Add ``prediction`` and ``n_used`` to rows with a ``user_id`` and an ``item_id``.
-
-        The prediction is the similarity-weighted mean, in whole stars, of the ``n_used`` neighbours of the
-        item that the user rated above 0. It is 0 if there are none.
-        """
-        used = self.evidence(requests).groupBy("user", "item").agg(F.expr(_WEIGHTED_MEAN), F.count("*").alias("n"))
-        answers = used.select("user", "item", whole_stars(F.col("mean")).alias("prediction"), F.expr("int(n) n_used"))
-        return self._answered(requests, answers).fillna({"prediction": NO_ANSWER, "n_used": 0})
-
-    def evidence(self, requests: DataFrame) -> DataFrame:
-        """``user, item, neighbour, sim, rk, rating``: the at most ``k`` ratings behind each prediction."""
-        liked = self._neighbour_ratings().where("rating > 0")
-        return self._known_pairs(requests).join(self.links, "item").join(liked, ["user", "neighbour"])
-
-    def recommend(self, n: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
-        """``user_id, rk, item_id, score``: the best ``n`` unseen items that have a prediction.
-
-        Lists are made for every known user, or for those among ``users``. A rating of exactly 0 leaves its
-        item unseen. Equal whole scores go to the item that appears first in the ratings sorted by user.
-        """
-        ratings = self.matrix.ratings
-        if users is not None:
-            ratings = lookup(ratings, users.select("user_id").distinct(), "user_id", "left_semi")
-        return self._lists(ratings, "user", n)
+        return replace(self, links=self.links.where(f"rk <= {k}"), k=k)
 
     def recommend_from(self, ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """:meth:`recommend` for users outside the model, from their own distinct ratings."""
-        return self._lists(ratings.join(self.matrix.items.select("item_id", "item"), "item_id"), "user_id", n)
-
-    def _lists(self, ratings: DataFrame, user: str, n: int) -> DataFrame:
-        # A link from each item to itself brings a user's own rating into the candidate's group,
-        # which marks seen items without a further join.
-        items = self.matrix.items.select("item", "first_user")
-        own_links = items.selectExpr("*", "item AS neighbour", "double(NULL) AS sim")
-        links = self.links.select("item", "neighbour", "sim").join(items, "item").unionByName(own_links)
-        rated = ratings.where("rating <> 0").selectExpr(user, "item AS neighbour", "rating")
-        votes = rated.join(materialize(links, "links"), "neighbour").where("rating > 0 OR sim IS NULL")
-        candidates = votes.groupBy(user, "item").agg(
-            F.expr(_WEIGHTED_MEAN), F.expr("any(sim IS NULL) AS is_seen"), F.expr("min(first_user) AS first_user")
-        )
-        scored = candidates.where("NOT is_seen").withColumn("score", whole_stars(F.col("mean")))
-        return self._named_lists(top_n(scored, [user], [F.desc("score"), "first_user", "item"], n), "score")
+        outsiders = replace(self, matrix=self.matrix.with_other_users(ratings))
+        return outsiders.recommend(n)
+
+    def _score(self, lists: DataFrame, asked: DataFrame | None, n: int) -> DataFrame:
+        shape, links = self.matrix.shape, self.links.select("item", "neighbour", "sim")
+        if n:
+            links = links.join(self.catalogue, "item")
+        else:
+            links, lists = links.selectExpr("*", "item AS tie_order"), lists.join(asked, "user_id", "left_semi")
+        if shape.n_partial_lists:
+            links = materialize(links, "links")
+        scores = vote_in_blocks(lists.where(IS_WHOLE), asked, n, links, shape.n_ratings, shape.n_items, self.k)
+        if not shape.n_partial_lists:
+            return scores
+        return scores.unionByName(vote_by_joins(lists.where(f"NOT {IS_WHOLE}"), asked, n, links))
 
 
 class AllItems(NeighbourModel):
-    """Keeps the cosine of every related pair of items, negative ones and each item with itself included."""
+    """Keeps the cosine of every related pair of items, negative ones and each item with itself included.
+
+    Predictions and lists are those of :class:`NearestItems` with every item as a neighbour, except that a
+    list may also hold items with score 0. Only users with a positive rating get one.
+    """
 
     kind = "full"
 
     @classmethod
     def fit(cls, matrix: RatingMatrix) -> Self:
-        """Define the similarities. They are computed at each use until the model is saved."""
-        return cls._of(matrix, similarity.all_cosines(matrix), None)
+        """Define the model on the ratings."""
+        return cls(matrix, similarity.all_cosines(matrix), matrix.appearance_order(), None)
 
-    def predict(self, requests: DataFrame) -> DataFrame:
-        """Add ``prediction``: the weighted mean of all the user's positive ratings in whole stars, or 0."""
-        liked = self._known_pairs(requests).join(self._neighbour_ratings().where("rating > 0"), "user")
-        votes = liked.join(self.links, ["item", "neighbour"])
-        sums = votes.groupBy("user", "item").agg(F.expr(_WEIGHTED_MEAN), F.sum("sim").alias("weight"))
-        answers = sums.where(round_to(F.col("weight"), SIMILARITY_DECIMALS) != 0).select(
-            "user", "item", whole_stars_or_no_answer(F.col("mean")).alias("prediction")
-        )
-        return self._answered(requests, answers).fillna({"prediction": NO_ANSWER})
-
-    def recommend(self, n: int = LIST_LENGTH) -> DataFrame:
-        """``user_id, rk, item_id, score``, ordered as :meth:`NearestItems.recommend` does.
-
-        Every unseen item is a candidate, at worst with score 0, for each user who has a positive rating.
-        """
-        rule = WholeStarMean(MIN_STARS, MAX_STARS, SCORE_DECIMALS)
-        shortlist = score_catalogue(
-            self.matrix, self.links, rule, n, tie_order="first_user", seen="rating <> 0", eligible="rating > 0"
-        )
-        shortlist = shortlist.join(self.matrix.items.select("item", "first_user"), "item")
-        lists = top_n(shortlist, ["user"], [F.desc("score"), "first_user", "item"], n)
-        return self._named_lists(lists.withColumn("score", F.expr("int(score)")), "score")
+    def _score(self, lists: DataFrame, asked: DataFrame | None, n: int) -> DataFrame:
+        shape, rule = self.matrix.shape, WholeStarMean(SCALE)
+        catalogue = self.catalogue if n else _by_id(self.matrix)
+        lists = lists.join(lists.where("array_max(ratings) > 0").select("user_id"), "user_id", "left_semi")
+        return score_in_tiles(lists, asked, n, self.links, catalogue, rule, shape.n_ratings, shape.n_items)
 
 
 class CommonRaterItems(NeighbourModel):
-    """Measures similarity over common raters only, and uses the ``k`` nearest of the items a user rated."""
+    """Measures similarity over common raters only, and uses the ``k`` nearest of the items that a user rated.
+
+    An ``estimate`` is their similarity-weighted mean rating, or the mean of all ratings if none is similar,
+    clamped to the scale and not rounded. Lists hold the unrated items of highest estimate, ties by id.
+    """
 
     kind = "corated"
+    list_value = "score AS estimate"
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, k: int = N_NEIGHBOURS) -> Self:
-        """Define the similarities. They are computed at each use until the model is saved."""
-        return cls._of(matrix, similarity.common_rater_cosines(matrix).where("sim > 0").drop("n_common"), k)
+        """Define the model on the ratings."""
+        links = similarity.common_rater_cosines(matrix, min_sim=similarity.SMALLEST_POSITIVE).drop("n_common")
+        return cls(matrix, links, _by_id(matrix), k)
 
-    def predict(self, requests: DataFrame) -> DataFrame:
-        """Add ``estimate``, a real number on the scale, and ``n_used``. With none used it is the mean rating."""
-        rated = self._known_pairs(requests).join(self._neighbour_ratings(), "user")
-        votes = rated.join(self.links, ["item", "neighbour"])
-        nearest = top_n(votes, ["user", "item"], [F.desc("sim"), "neighbour"], self.k)
-        answers = nearest.groupBy("user", "item").agg(F.expr(_WEIGHTED_MEAN), F.expr("int(count(*)) AS n_used"))
+    def _score(self, lists: DataFrame, asked: DataFrame | None, n: int) -> DataFrame:
         shape = self.matrix.shape
-        estimate = clamp(F.coalesce("mean", F.lit(shape.mean_rating if shape.n_ratings else None)))
-        return self._answered(requests, answers).withColumn("estimate", estimate).drop("mean").fillna({"n_used": 0})
+        rule = NearestRatedMean(SCALE, self.k, shape.mean_rating)
+        return score_in_tiles(lists, asked, n, self.links, self.catalogue, rule, shape.n_ratings, shape.n_items)
 
-    def shortlist(self, n: int = LIST_LENGTH, with_seen: bool = False) -> DataFrame:
-        """``user, item, estimate, is_seen`` for at least each user's best ``n`` unseen items."""
-        rule = NearestRatedMean(MIN_STARS, MAX_STARS, SCORE_DECIMALS, self.k, self.matrix.shape.mean_rating)
-        scores = score_catalogue(self.matrix, self.links, rule, n, with_seen=with_seen)
-        return scores.withColumnRenamed("score", "estimate")
-
-    def recommend(self, n: int = LIST_LENGTH) -> DataFrame:
-        """``user_id, rk, item_id, estimate``: every user's ``n`` unrated items of highest estimate, ties by id."""
-        order = [round_to(F.col("estimate"), SCORE_DECIMALS).desc(), "item"]
-        return self._named_lists(top_n(self.shortlist(n), ["user"], order, n), "estimate")
+    def _as_prediction(self, answered: DataFrame) -> DataFrame:
+        shape = self.matrix.shape
+        fallback = float(min(max(shape.mean_rating, MIN_STARS), MAX_STARS)) if shape.n_ratings else None
+        return answered.withColumn("estimate", F.coalesce("score", F.lit(fallback))).drop("score").fillna({"n_used": 0})
 
 
 NEIGHBOUR_MODELS = {model.kind: model for model in (NearestItems, AllItems, CommonRaterItems)}
+
+
+def _by_id(matrix: RatingMatrix) -> DataFrame:
+    return matrix.items.selectExpr("item", "item AS tie_order")
+
+
+def _checked_length(n: int) -> int:
+    if n < 1:
+        raise ValueError(f"a list needs at least one entry, not {n}")
+    return n

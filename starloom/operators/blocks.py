@@ -20,5 +20,4 @@ def count_blocks(spark: SparkSession, work: float, most: float, least: float = m
 
 def by_block(rows: DataFrame, n_tasks: int) -> GroupedData:
     """Group by the integer column ``block``, dealing blocks to tasks in turn; hashing would double some up."""
-    # Renaming makes the columns distinct; a cogroup loses those that its two sides have in common.
-    return rows.toDF(*rows.columns).repartitionById(n_tasks, "block").groupBy("block")
+    return rows.repartitionById(n_tasks, "block").groupBy("block")

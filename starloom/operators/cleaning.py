@@ -1,18 +1,22 @@
 """From raw text rows to one typed rating per active user and popular item."""
 
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import MIN_ITEM_RATINGS, MIN_USER_RATINGS
 from starloom.functions.parsing import parse_number, parse_whole_number
-from starloom.operators.relational import lookup
+from starloom.operators.blocks import task_capacity
+from starloom.operators.relational import lookup, union_all
 from starloom.sources.rating_files import split_lines
 from starloom.sources.scratch import materialize, materialize_and_measure
 
 PAIR = ["user_id", "item_id"]
 HAS_IDS = "user_id <> '' AND item_id <> ''"
+# A heavy user holds more than one part in this many of the rows, so there are never more of them than this.
+_MAX_HEAVY_USERS = 100_000
 
 
 @dataclass(frozen=True)
@@ -99,31 +103,64 @@ def count_ratings(ratings: DataFrame, key: str) -> DataFrame:
     return ratings.groupBy(key).agg(F.expr("count(*) AS n_ratings"))
 
 
-def keep_active(pairs: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
-    """Keep users with enough pairs, then, of what remains, items with enough. Each filter runs once."""
-    for key, threshold in (("user_id", thresholds.min_user), ("item_id", thresholds.min_item)):
-        qualified = count_ratings(pairs, key).where(f"n_ratings >= {threshold}").select(key)
-        pairs = lookup(pairs, qualified, key, "left_semi").select(pairs.columns)
-    return pairs
+def frequent_ids(pairs: DataFrame, key: str, threshold: int) -> DataFrame:
+    """The users or items that have at least ``threshold`` rows, with their ``n_ratings``."""
+    return count_ratings(pairs, key).where(f"n_ratings >= {threshold}")
+
+
+def keep_frequent(pairs: DataFrame, key: str, threshold: int) -> DataFrame:
+    """The rows of those users or items."""
+    return lookup(pairs, frequent_ids(pairs, key, threshold).select(key), key, "left_semi").select(pairs.columns)
+
+
+def pairs_of_active_users(raw: DataFrame, min_user: int = MIN_USER_RATINGS, with_time: bool = True) -> DataFrame:
+    """The merged pairs of the users who have at least ``min_user``, computed once.
+
+    Most users have too few rows to qualify, and are dropped before anything of theirs is parsed. One shuffle by
+    user then serves both to merge and to count. Only users with too many rows for that are merged by pair and
+    counted in a second step. Models ignore ``rated_at``; without ``with_time`` it is not even read.
+    """
+    columns = [*PAIR, "rating", *(["rated_at"] if with_time else [])]
+    candidates, measured = materialize_and_measure(
+        frequent_ids(raw, "user_id", min_user), "candidates", longest="max(n_ratings)", total="sum(n_ratings)"
+    )
+    most_rows = max(task_capacity(raw.sparkSession) // 1000, measured["total"] // _MAX_HEAVY_USERS)
+    parts = []
+    if measured["longest"] > most_rows:
+        heavy = F.broadcast(candidates.where(f"n_ratings > {most_rows}"))
+        heavy_pairs = materialize(rated_pairs(raw.join(heavy, "user_id", "left_semi")).select(columns), "heavy")
+        parts.append(keep_frequent(heavy_pairs, "user_id", min_user))
+        raw = raw.join(heavy, "user_id", "left_anti")
+
+    rows = raw.where(HAS_IDS).join(candidates, "user_id", "left_semi").repartition("user_id")
+    counted = merge_repeats(rows.withColumns(typed_fields())).selectExpr("*", "count(*) OVER (PARTITION BY user_id) n")
+    return materialize(union_all([counted.where(f"n >= {min_user}").select(columns), *parts]), "pairs")
 
 
 def clean_ratings(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS, with_time: bool = True) -> DataFrame:
-    """Drop bad rows, merge repeats and apply both activity thresholds.
+    """Drop bad rows, merge repeats, keep users with enough pairs and then, of what remains, items with enough.
+
+    Each filter runs once, so users may end below their threshold.
+    """
+    return keep_frequent(pairs_of_active_users(raw, thresholds.min_user, with_time), "item_id", thresholds.min_item)
+
+
+def dense_core(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+    """The largest set of merged pairs in which both activity thresholds hold at once.
 
-    Models ignore ``rated_at``; without ``with_time`` it is neither read nor parsed.
+    The filters alternate until one removes nothing. Only the surviving ids are written between them.
     """
-    pairs = rated_pairs(raw).select(*PAIR, "rating", *(["rated_at"] if with_time else []))
-    return keep_active(materialize(pairs, "pairs"), thresholds)
-
-
-def dense_core(pairs: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
-    """The largest subset of distinct pairs in which both activity thresholds hold at once."""
-    size_before = None
-    while True:
-        pairs, size = materialize_and_measure(pairs, "core", n_rows="count(*)")
-        if size == size_before or not size["n_rows"]:
-            return pairs
-        pairs, size_before = keep_active(pairs, thresholds), size
+    pairs = pairs_of_active_users(raw, thresholds.min_user)
+    survivors, sizes = {}, {}
+    for key, threshold in cycle([("item_id", thresholds.min_item), ("user_id", thresholds.min_user)]):
+        core = pairs
+        for other_key, ids in survivors.items():
+            core = core.join(ids, other_key, "left_semi")
+        survivors[key], size = materialize_and_measure(frequent_ids(core, key, threshold), "core", n_ids="count(*)")
+        if size == sizes.get(key):
+            break
+        sizes[key] = size
+    return core.select(pairs.columns)
 
 
 def _is_missing(name: str) -> Column:

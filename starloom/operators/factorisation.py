@@ -27,7 +27,8 @@ _LAYOUT, _MESSAGE, _STATE = map(from_arrow_schema, (least_squares.LAYOUT, least_
 _OTHER_SIDE = {"user": "item", "item": "user"}
 _LEAST_BLOCK_NUMBERS = 1_500_000
 _INITIAL_SPREAD = 0.5
-PASSES_PER_SAVE = 5
+PASSES_PER_SAVE = 10
+_PASSES_PER_CHECK = 6
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class Training:
 
         If the matrix unites training sets that share no id, ``mean_rating`` gives each row its own set's mean.
         """
-        spark, shape = matrix.ratings.sparkSession, matrix.shape
+        spark, shape = matrix.lists.sparkSession, matrix.shape
         capacity, width = task_capacity(spark), sum(spec.n_factors + 3 for spec in specs)
         all_vectors_fit = max(shape.n_users, shape.n_items) * width <= capacity
         piece_size = max(1, capacity // width)
@@ -83,8 +84,12 @@ class Training:
         longest = {"user": shape.longest_user, "item": shape.longest_item}
         split_sides = [side for side in longest if longest[side] > piece_size]
 
-        ids = {"user": matrix.users, "item": matrix.items}
-        ratings = matrix.ratings.withColumn("mean", F.lit(shape.mean_rating) if mean_rating is None else mean_rating)
+        users = materialize(matrix.users().selectExpr("*", "monotonically_increasing_id() AS user"), "users")
+        ids = {"user": users, "item": matrix.items}
+        mean = F.lit(shape.mean_rating) if mean_rating is None else mean_rating
+        ratings = matrix.lists.join(users.select("user_id", "user"), "user_id").select(
+            "user", mean.alias("mean"), F.expr("inline(arrays_zip(items, ratings)) AS (item, rating)")
+        )
         placed = _place(ratings, {side: ids[side] for side in split_sides}, n_blocks, piece_size)
         tables = {f"{side}_layout": _layout(placed, side, n_blocks) for side in ids}
         tables |= {f"{side}_ids": ids[side].selectExpr(f"{side}_id", f"{side} AS code", "n_ratings") for side in ids}
@@ -208,10 +213,10 @@ def fit_biases(matrix: RatingMatrix, penalty: float = PENALTY, tolerance: float
     Half a pass shrinks the largest error by at least ``1 + penalty``, so the last change bounds what is left.
     """
     training = Training.start(matrix, [FactorSpec("biases", True, 0, penalty)], double_precision=True)
-    shrink = (1 + penalty) ** (-2 * PASSES_PER_SAVE)
+    shrink = (1 + penalty) ** (-2 * _PASSES_PER_CHECK)
     earlier = matrix.items.selectExpr("item_id", "0D AS earlier")
     while True:
-        biases = training.run_to(training.passes_done + PASSES_PER_SAVE).vectors("item")
+        biases = training.run_to(training.passes_done + _PASSES_PER_CHECK).vectors("item")
         change = biases.join(earlier, "item_id").selectExpr("max(abs(bias - earlier) / (1 + abs(bias)))").first()[0]
         if not change or not change * (1 + penalty) * shrink / (1 - shrink) > tolerance:
             return training
@@ -220,7 +225,7 @@ def fit_biases(matrix: RatingMatrix, penalty: float = PENALTY, tolerance: float
 
 def _place(ratings: DataFrame, split_ids: dict[str, DataFrame], n_blocks: int, piece_size: int) -> DataFrame:
     """Add each rating's ``user_block`` and ``item_block``, and how many pieces its two ids are cut into."""
-    placed = ratings.select("user", "item", "rating", "mean")
+    placed = ratings
     for side, other in _OTHER_SIDE.items():
         pieces = f"{side}_pieces"
         if side in split_ids:
@@ -246,8 +251,8 @@ def _layout(placed: DataFrame, side: str, n_blocks: int) -> DataFrame:
         "mean",
     )
     routes = ratings.where("is_split").selectExpr(f"int(code % {n_blocks}) AS block", "partner_block", "code")
-    blocks = by_block(ratings, n_blocks).cogroup(by_block(routes.distinct(), n_blocks))
-    return blocks.applyInArrow(least_squares.lay_out, _LAYOUT)
+    rows = ratings.unionByName(routes.distinct(), allowMissingColumns=True)
+    return by_block(rows, n_blocks).applyInArrow(least_squares.lay_out, _LAYOUT)
 
 
 def _initial_vector(spec: FactorSpec, mean_rating: float, seed: int) -> str:

@@ -1,79 +1,96 @@
-"""Ratings as a sparse matrix over integer codes, the form that every model is fitted on."""
+"""Ratings as a sparse matrix of packed rows, the form that every model is fitted on."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.blocks import task_capacity
 from starloom.operators.cleaning import PAIR, count_ratings
-from starloom.operators.relational import with_position
+from starloom.operators.relational import lookup, with_position
 from starloom.sources.scratch import materialize_and_measure
 
+# The condition under which a packed row holds all ratings of its user.
+IS_WHOLE = "size(items) = n_ratings"
+
 
 @dataclass(frozen=True)
 class MatrixShape:
-    """The measurements from which block counts are chosen."""
+    """The measurements from which block counts are chosen. ``n_products`` sums the users' squared counts."""
 
     n_users: int
     n_items: int
     n_ratings: int
+    n_products: float
     mean_rating: float
     longest_user: int
     longest_item: int
-    total_reach: int
-    widest_reach: int
+    n_partial_lists: int
 
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Three written tables. Codes are unique and ordered like the ids, but have gaps.
+    """Two written tables.
 
-    * ``users``: ``user_id, user, n_ratings``
-    * ``items``: ``item_id, item, n_ratings``, the ``norm`` of its ratings, its smallest rater
-      ``first_user``, and ``reach``, the number of ratings that its raters gave in all
-    * ``ratings``: ``user_id, item_id, rating, user, item``
+    * ``items``: ``item_id``, ``n_ratings``, the ``norm`` of its ratings, and the code ``item``. Codes are
+      ordered like the ids, but have gaps.
+    * ``lists``: ``user_id``, the user's ``n_ratings``, and the parallel arrays ``items, ratings, norms``. A
+      user has one row, or several if one would be too long.
     """
 
-    users: DataFrame
     items: DataFrame
-    ratings: DataFrame
+    lists: DataFrame
     shape: MatrixShape
 
     @classmethod
-    def build(cls, ratings: DataFrame) -> "RatingMatrix":
-        """Encode ratings that are distinct per user and item."""
-        users, user_shape = materialize_and_measure(
-            _with_code(count_ratings(ratings, "user_id"), "user"),
-            "users",
-            n_users="count(*)",
-            longest_user="max(n_ratings)",
-        )
-        by_user = ratings.select(*PAIR, "rating").join(users, "user_id")
-        item_facts = by_user.groupBy("item_id").agg(
-            F.expr("count(*) AS n_ratings"),
-            F.expr("sqrt(sum(rating * rating)) AS norm"),
-            F.expr("min(user) AS first_user"),
-            F.expr("sum(n_ratings) AS reach"),
-        )
+    def build(cls, ratings: DataFrame, min_item: int = 1) -> "RatingMatrix":
+        """Encode ratings that are distinct per user and item, keeping items with at least ``min_item``."""
+        facts = ratings.groupBy("item_id").agg(F.expr("count(*) n_ratings"), F.expr("sqrt(sum(rating * rating)) norm"))
+        coded = facts.where(f"n_ratings >= {min_item}").orderBy("item_id")
         items, item_shape = materialize_and_measure(
-            _with_code(item_facts, "item"),
+            coded.selectExpr("*", "monotonically_increasing_id() AS item"),
             "items",
             n_items="count(*)",
             longest_item="max(n_ratings)",
-            total_reach="sum(reach)",
-            widest_reach="max(reach)",
         )
-        coded, rating_shape = materialize_and_measure(
-            by_user.join(items.select("item_id", "item"), "item_id").select(*PAIR, "rating", "user", "item"),
-            "ratings",
-            n_ratings="count(*)",
-            mean_rating="avg(rating)",
+        return cls._packed(ratings, items, **item_shape)
+
+    def with_other_users(self, ratings: DataFrame) -> "RatingMatrix":
+        """The same items with other distinct ratings in ``lists``, less those of items that the matrix lacks."""
+        return self._packed(ratings, self.items, self.shape.n_items, self.shape.longest_item)
+
+    @classmethod
+    def _packed(cls, ratings: DataFrame, items: DataFrame, n_items: int, longest_item: int) -> "RatingMatrix":
+        lists, measured = materialize_and_measure(
+            _pack(ratings, items, n_items),
+            "lists",
+            n_users="bigint(round(sum(size(items) / n_ratings)))",
+            n_ratings="sum(size(items))",
+            n_products="sum(double(size(items)) * n_ratings)",
+            mean_rating="sum(total) / sum(size(items))",
+            longest_user="max(n_ratings)",
+            n_partial_lists=f"count_if(NOT {IS_WHOLE})",
         )
-        return cls(users, items, coded, MatrixShape(**user_shape, **item_shape, **rating_shape))
+        return cls(items, lists.drop("total"), MatrixShape(n_items=n_items, longest_item=longest_item, **measured))
 
-    def with_user_id(self, rows: DataFrame) -> DataFrame:
-        """Add the ``user_id`` of the code in ``user``."""
-        return rows.join(self.users.select("user", "user_id"), "user")
+    def users(self) -> DataFrame:
+        """``user_id, n_ratings``."""
+        users = self.lists.select("user_id", "n_ratings")
+        return users.distinct() if self.shape.n_partial_lists else users
+
+    def ratings(self) -> DataFrame:
+        """``user_id, item_id, rating``."""
+        return self.with_item_ids(entries(self.lists), "item").select(*PAIR, "rating")
+
+    def appearance_order(self) -> DataFrame:
+        """``item, tie_order``: a number that orders items by their smallest rater's id, then by their own."""
+        first_raters = entries(self.lists).groupBy("item").agg(F.expr("min(user_id) AS first_user_id"))
+        ordered = first_raters.orderBy("first_user_id", "item")
+        return ordered.selectExpr("item", "monotonically_increasing_id() AS tie_order")
+
+    def with_item_code(self, rows: DataFrame) -> DataFrame:
+        """Replace ``item_id`` by the code ``item``, dropping the rows of unknown items."""
+        return rows.join(self.items.select("item_id", "item"), "item_id").drop("item_id")
 
     def with_item_ids(self, rows: DataFrame, *codes: str) -> DataFrame:
         """For each named column of item codes, add the ids as ``<name>_id``."""
@@ -82,12 +99,28 @@ class RatingMatrix:
         return rows
 
 
-def dense_codes(ratings: DataFrame) -> DataFrame:
-    """``side, id, code``: users and items numbered from 0 as they first appear in the sorted ratings."""
-    sides = ratings.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)", "user_id")
-    ids = sides.groupBy("side", "id").agg(F.min("user_id").alias("first_user_id"))
-    return with_position(ids, ["first_user_id", "id"], within=["side"]).selectExpr("side", "id", "position AS code")
+def entries(lists: DataFrame) -> DataFrame:
+    """Packed lists as rows of ``user_id, n_ratings, item, rating``."""
+    return lists.selectExpr("user_id", "n_ratings", "inline(arrays_zip(items, ratings)) AS (item, rating)")
 
 
-def _with_code(ids: DataFrame, code: str) -> DataFrame:
-    return ids.orderBy(f"{code}_id").withColumn(code, F.monotonically_increasing_id())
+def dense_codes(ratings: DataFrame) -> DataFrame:
+    """``side, id, code``: users and items numbered from 0 as they first appear in the sorted ratings."""
+    users = ratings.select("user_id").distinct().selectExpr("'user' AS side", "user_id AS id", "user_id AS first")
+    items = ratings.groupBy("item_id").agg(F.min("user_id").alias("first")).selectExpr("'item'", "item_id", "first")
+    return with_position(users.union(items), ["first", "id"], ["side"]).selectExpr("side", "id", "position AS code")
+
+
+def _pack(ratings: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
+    rated = ratings.select(*PAIR, "rating").join(items.drop("n_ratings"), "item_id")
+    max_length = max(1, task_capacity(ratings.sparkSession) // 64)
+    key, n_ratings = ["user_id"], "bigint(size(entries))"
+    if n_items > max_length:
+        rated = lookup(rated, count_ratings(rated, "user_id").where(f"n_ratings > {max_length}"), "user_id", "left")
+        key += ["n_ratings", F.expr(f"pmod(hash(item), ceil(n_ratings / {max_length}))")]
+        n_ratings = f"coalesce(n_ratings, {n_ratings})"
+    packed = rated.groupBy(key).agg(
+        F.expr("collect_list(struct(item, rating, norm)) AS entries"), F.expr("sum(rating) AS total")
+    )
+    arrays = (f"entries.{field} AS {field}s" for field in ("item", "rating", "norm"))
+    return packed.selectExpr("user_id", f"{n_ratings} AS n_ratings", *arrays, "total")

@@ -1,113 +1,128 @@
 """Item-to-item similarity as a blocked sparse matrix product.
 
 A self-join on the user would shuffle a row for every two ratings of a user. Here items are dealt into
-blocks instead, and a user's ratings go as one packed list to each block that holds an item of theirs.
-The task adds up its items' rows, and only the pairs that are wanted leave it.
+blocks instead, and a user's packed list goes once to each block that holds an item of theirs. The task
+adds up its items' rows, and only the pairs that are wanted leave it. An item whose raters' lists are too
+much for one block is cut into pieces, whose partial sums Spark adds up; no term is ever dropped.
 
-Two splits bound every task without losing a term. An item whose raters' lists are too many for one
-block is cut, by rater, into pieces whose partial sums Spark adds up. And if some user's list is too
-long, all lists are cut into bands of items, each band with tasks of its own.
+Results are *packed links*: an ``item`` with the parallel arrays ``neighbour`` and ``sim``, in one row or
+in several.
 """
 
-import math
-from dataclasses import replace
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import SEED, SIMILARITY_DECIMALS
 from starloom.functions.stars import round_to
-from starloom.kernels.products import Wanted, multiply_block
+from starloom.kernels.products import Measure, multiply_block
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.matrix import RatingMatrix
 from starloom.operators.relational import top_n
+from starloom.sources.scratch import materialize_and_measure
 
+SMALLEST_POSITIVE = 10.0**-SIMILARITY_DECIMALS / 2
+_UNIT_WEIGHTS = "zip_with(ratings, norms, (rating, norm) -> if(norm > 0, rating / norm, 0))"
 # Multiplications per task: fewer are not worth a task, more would make it slow to repeat.
 _LEAST_PRODUCTS = 2_000_000
 _MOST_PRODUCTS = 1_000_000_000
 
 
 def nearest_items(matrix: RatingMatrix, k: int) -> DataFrame:
-    """``item, neighbour, sim, rk``: each item's ``k`` others of highest positive cosine, ties by id."""
+    """Rows of ``item, neighbour, sim, rk``: each item's ``k`` others of highest positive cosine, ties by id."""
     if k < 1:
         raise ValueError(f"an item needs at least one neighbour, not {k}")
-    sums = _pair_sums(matrix, _unit_weights(matrix), Wanted(largest=k, decimals=SIMILARITY_DECIMALS))
-    links = _with_sim(sums, F.col("dot")).where("sim > 0 AND item <> neighbour")
-    return top_n(links, ["item"], [F.desc("sim"), "neighbour"], k).drop("dot")
+    measure = Measure(SIMILARITY_DECIMALS, min_sim=SMALLEST_POSITIVE, largest=k)
+    links = unpacked(_cosines(matrix, matrix.lists.selectExpr("*", f"{_UNIT_WEIGHTS} AS weights"), measure))
+    return top_n(links.where("item <> neighbour"), ["item"], [F.desc("sim"), "neighbour"], k)
 
 
 def all_cosines(matrix: RatingMatrix) -> DataFrame:
-    """``item, neighbour, sim`` for every ordered pair whose cosine is not 0, an item with itself included."""
-    sums = _pair_sums(matrix, _unit_weights(matrix), Wanted())
-    return _with_sim(sums, F.col("dot")).where("sim <> 0").drop("dot")
+    """Packed links for every ordered pair whose cosine is not 0, an item with itself included."""
+    measure = Measure(SIMILARITY_DECIMALS, without_zeros=True)
+    return _cosines(matrix, matrix.lists.selectExpr("*", f"{_UNIT_WEIGHTS} AS weights"), measure)
 
 
-def common_rater_cosines(matrix: RatingMatrix, each_pair_once: bool = False) -> DataFrame:
-    """``item, neighbour, n_common, sim``: the cosine over only those users who rated both items.
+def common_rater_cosines(matrix: RatingMatrix, **selection) -> DataFrame:
+    """Packed links with ``n_common``, for the cosine over only those users who rated both items.
 
-    Gives every ordered pair and each item with itself, or, with ``each_pair_once``, ``item < neighbour``.
+    ``selection`` takes the fields of :class:`Measure` that limit the pairs.
     """
-    weights = _with_item_facts(matrix).withColumn("weight", F.col("rating"))
-    sums = _pair_sums(matrix, weights, Wanted(common_rater_sums=True, later_items_only=each_pair_once))
-    cosine = F.expr("if(item = neighbour, 1, coalesce(try_divide(dot, sqrt(own_squares * other_squares)), 0))")
-    return _with_sim(sums, cosine).selectExpr("item", "neighbour", "bigint(n_common) AS n_common", "sim")
+    measure = Measure(SIMILARITY_DECIMALS, over_common_raters=True, **selection)
+    return _cosines(matrix, matrix.lists.withColumnRenamed("ratings", "weights"), measure)
 
 
 def estimate_similar_pairs(
     matrix: RatingMatrix, min_sim: float, resolution: float = 0.05, seed: int = SEED
 ) -> DataFrame:
-    """``item, neighbour, sim`` with ``item < neighbour``, where the estimated cosine reaches ``min_sim``.
+    """Packed links with ``item < neighbour`` for the pairs whose estimated cosine reaches ``min_sim``.
 
     Entries of an item's unit vector that are smaller than ``resolution`` are rounded at random to that
     size or to zero, keeping their expected value (Arora, Hazan and Kale 2006). That thins out the much
     rated items, which cause most of the work. Estimates are unbiased, and whatever the data their
     standard deviation is of the order of ``resolution``; pairs of little rated items are exact.
     """
-    draw = f"(xxhash64({seed}, user_id, item_id) / pow(2, 64) + 0.5)"
-    thinned = _unit_weights(matrix).where(f"{draw} * {resolution}D <= abs(weight)")
-    thinned = thinned.withColumn("weight", F.expr(f"signum(weight) * greatest(abs(weight), {resolution}D)"))
-    wanted = Wanted(later_items_only=True, min_dot=min_sim - 10.0**-SIMILARITY_DECIMALS)
-    return _with_sim(_pair_sums(matrix, thinned, wanted), F.col("dot")).where(F.col("sim") >= min_sim).drop("dot")
-
-
-def _with_sim(sums: DataFrame, cosine: Column) -> DataFrame:
-    return sums.withColumn("sim", round_to(cosine, SIMILARITY_DECIMALS))
-
-
-def _with_item_facts(matrix: RatingMatrix) -> DataFrame:
-    return matrix.ratings.join(matrix.items.select("item", "norm", "reach"), "item")
-
-
-def _unit_weights(matrix: RatingMatrix) -> DataFrame:
-    return _with_item_facts(matrix).where("rating <> 0 AND norm > 0").selectExpr("*", "rating / norm AS weight")
-
-
-def _pair_sums(matrix: RatingMatrix, weights: DataFrame, wanted: Wanted) -> DataFrame:
-    """The sums over common users, for at least the wanted pairs."""
-    spark, shape = weights.sparkSession, matrix.shape
+    draw = f"(xxhash64({seed}, user_id, entry.items) / pow(2, 64) + 0.5)"
+    thinned = matrix.lists.selectExpr("*", f"{_UNIT_WEIGHTS} AS weights").selectExpr(
+        "user_id",
+        "n_ratings",
+        f"filter(arrays_zip(items, weights), entry -> {draw} * {resolution}D < abs(entry.weights)) AS kept",
+    )
+    raised = f"transform(kept.weights, weight -> signum(weight) * greatest(abs(weight), {resolution}D))"
+    lists = thinned.selectExpr("user_id", "n_ratings", "kept.items AS items", f"{raised} AS weights")
+    return _cosines(matrix, lists, Measure(SIMILARITY_DECIMALS, min_sim=min_sim, later_items_only=True))
+
+
+def unpacked(links: DataFrame) -> DataFrame:
+    """Packed links as one row per pair."""
+    arrays = ", ".join(name for name in links.columns if name != "item")
+    return links.selectExpr("item", f"inline(arrays_zip({arrays}))")
+
+
+def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure) -> DataFrame:
+    """Multiply ``lists``, the matrix's rows with ``weights`` for ``items``, by their transpose."""
+    spark, shape = lists.sparkSession, matrix.shape
     block_entries = task_capacity(spark) // 2
-    piece_entries = block_entries // 2
-    n_bands = count_blocks(spark, shape.longest_user, most=piece_entries)
-    most_products = _MOST_PRODUCTS if shape.n_ratings <= block_entries else block_entries
-    n_blocks = count_blocks(spark, shape.total_reach / n_bands, most_products, _LEAST_PRODUCTS)
-    lists = _pack(weights, "other", band=f"pmod(hash(item), {n_bands})")
-
-    def multiply(own: DataFrame, wanted: Wanted) -> DataFrame:
-        piece = f"pmod(hash(user), ceil(reach / {piece_entries}))"
-        users = _pack(own, "own", block=f"pmod(hash(item) + {piece}, {n_blocks})").join(lists, "user")
-        users = users.withColumn("block", F.expr(f"int(block * {n_bands} + band)")).drop("user", "band")
-        schema = ", ".join(["item bigint", "neighbour bigint", *(f"{name} double" for name in wanted.sums)])
-        return by_block(users, n_blocks * n_bands).applyInArrow(multiply_block(wanted), schema)
-
-    sums = multiply(weights.where(f"reach <= {piece_entries}"), wanted)
-    if shape.widest_reach <= piece_entries:
-        return sums
-    pieces = multiply(weights.where(f"reach > {piece_entries}"), replace(wanted, min_dot=-math.inf, largest=None))
-    return sums.unionByName(pieces.groupBy("item", "neighbour").agg(*(F.sum(s).alias(s) for s in wanted.sums)))
-
-
-def _pack(weights: DataFrame, prefix: str, **part: str) -> DataFrame:
-    """One row per user and part, with that part's items and weights as parallel arrays."""
-    keys = [F.expr(expression).alias(name) for name, expression in part.items()]
-    packed = weights.groupBy("user", *keys).agg(F.expr("collect_list(struct(item, weight)) AS entries"))
-    return packed.selectExpr("user", *part, f"entries.item AS {prefix}_items", f"entries.weight AS {prefix}_weights")
+    all_lists_fit = shape.n_ratings <= block_entries
+    n_blocks = count_blocks(spark, shape.n_products, _MOST_PRODUCTS if all_lists_fit else block_entries, _LEAST_PRODUCTS)
+
+    def multiply(own: DataFrame, piece: str, finished: bool) -> DataFrame:
+        segments = own.groupBy("user_id", F.expr(f"(item + {piece}) % {n_blocks} AS block")).agg(
+            F.expr("collect_list(struct(item, weight)) AS own")
+        )
+        # Partial sums may meet anywhere, so there the rows of one very long list go separate ways.
+        detour = "0" if finished else f"if(n_ratings > {block_entries}, hash(items), 0)"
+        visits = segments.join(lists, "user_id").selectExpr(
+            f"int(pmod(block + {detour}, {n_blocks})) AS block",
+            "own.item AS own_items",
+            "own.weight AS own_weights",
+            "items",
+            "weights",
+        )
+        values = (f"{name} array<{'bigint' if name == 'n_common' else 'double'}>" for name in measure.columns(finished))
+        schema = ", ".join(["item bigint", "neighbour array<bigint>", *values])
+        return by_block(visits, n_blocks).applyInArrow(multiply_block(measure, finished), schema)
+
+    own = lists.selectExpr("user_id", "n_ratings", "inline(arrays_zip(items, weights)) AS (item, weight)")
+    if all_lists_fit:
+        return multiply(own, "0", finished=True)
+    pieces = own.groupBy("item").agg(F.expr(f"ceil(sum(n_ratings) / {block_entries}) AS n_pieces"))
+    pieces, measured = materialize_and_measure(pieces.where("n_pieces > 1"), "pieces", n_items="count(*)")
+    whole = multiply(own.join(pieces, "item", "left_anti"), "0", finished=True)
+    if not measured["n_items"]:
+        return whole
+    partial = multiply(own.join(pieces, "item"), "pmod(hash(user_id), n_pieces)", finished=False)
+    return whole.unionByName(_finish(unpacked(partial), measure))
+
+
+def _finish(partial: DataFrame, measure: Measure) -> DataFrame:
+    """What :meth:`Measure.finish` does inside a task, for sums that first have to be added across tasks."""
+    sums = partial.groupBy("item", "neighbour").agg(*(F.sum(name).alias(name) for name in measure.columns(False)))
+    cosine = "dot"
+    if measure.over_common_raters:
+        cosine = "if(item = neighbour, 1, nvl(try_divide(dot, sqrt(own_squares * other_squares)), 0))"
+    links = sums.withColumn("sim", round_to(F.expr(cosine), measure.decimals)).where(F.col("sim") >= measure.min_sim)
+    if measure.without_zeros:
+        links = links.where("sim <> 0")
+    if measure.later_items_only:
+        links = links.where("item < neighbour")
+    return links.selectExpr("item", *(f"array({name}) AS {name}" for name in ["neighbour", *measure.columns(True)]))

@@ -16,20 +16,23 @@ from starloom.operators.relational import with_position
 from starloom.sources.scratch import materialize
 
 
-def hold_out_last(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``is_test``, true for each user's greatest row by the columns ``by``, then by ``item_id``.
+def last_ratings(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each user's greatest row by the columns ``by``, then by ``item_id``, computed once. Nulls are smallest."""
+    order = dict.fromkeys([*by, "item_id", *ratings.drop("user_id").columns])
+    last = ratings.groupBy("user_id").agg(F.expr(f"max(struct({', '.join(order)})) AS last"))
+    return materialize(last.select("user_id", "last.*").select(ratings.columns), "held_out")
+
 
-    Nulls count as smallest.
-    """
-    last = F.max(F.struct(*by, "item_id"))["item_id"] if by else F.max("item_id")
-    held_out = ratings.groupBy("user_id").agg(last.alias("item_id"), F.lit(True).alias("is_test"))
+def hold_out_last(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_test``, true for the rows of :func:`last_ratings`."""
+    held_out = last_ratings(ratings.select(*PAIR, *by), by).selectExpr(*PAIR, "true AS is_test")
     return ratings.join(held_out, PAIR, "left").fillna({"is_test": False})
 
 
-def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two parts of a hold-out split, computed once."""
-    split = materialize(split, "split")
-    return split.where("NOT is_test").drop("is_test"), split.where("is_test").drop("is_test")
+def train_and_test(ratings: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """All rows but those of :func:`last_ratings`, and those."""
+    test = last_ratings(ratings, by)
+    return ratings.join(test, PAIR, "left_anti"), test
 
 
 def user_folds(ratings: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:

@@ -129,7 +129,7 @@ class _TiledSearch:
 
         tile = f"{first_tile} + shard * {n_parts} + part AS block"
         tiles = by_block(visits.selectExpr(tile, "query_id", "vector", "offset", "skip"), n_tasks).cogroup(
-            by_block(members.selectExpr(tile, "match_id", "vector"), n_tasks)
+            by_block(members.selectExpr(tile, "match_id", "vector AS match_vector"), n_tasks)
         )
         return tiles.applyInArrow(search_tile(self.ranking), from_arrow_schema(MATCHES))
 

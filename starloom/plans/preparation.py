@@ -25,7 +25,13 @@ def load_clean(
 
 def load_matrix(spark: SparkSession, ratings_path: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> RatingMatrix:
     """The clean ratings of an input, encoded for fitting."""
-    return RatingMatrix.build(load_clean(spark, ratings_path, thresholds, with_time=False))
+    return clean_matrix(read_raw_ratings(spark, ratings_path), thresholds)
+
+
+def clean_matrix(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> RatingMatrix:
+    """Clean and encode raw rows. Encoding counts the items anyway, so it applies their threshold too."""
+    pairs = cleaning.pairs_of_active_users(raw, thresholds.min_user, with_time=False)
+    return RatingMatrix.build(pairs, thresholds.min_item)
 
 
 def clean(

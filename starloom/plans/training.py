@@ -7,11 +7,10 @@ from pyspark.sql.types import StructType
 from starloom.defaults import LIST_LENGTH, N_NEIGHBOURS, N_PASSES, SCORE_DECIMALS
 from starloom.models.factors import FactorModels, fold_in_users
 from starloom.models.neighbours import AllItems, CommonRaterItems, NearestItems, NeighbourModel
-from starloom.operators.cleaning import STANDARD_THRESHOLDS, Thresholds, clean_ratings, merge_repeats, valid_events
+from starloom.operators.cleaning import STANDARD_THRESHOLDS, Thresholds, merge_repeats, valid_events
 from starloom.operators.factorisation import FactorSpec, Training
-from starloom.operators.matrix import RatingMatrix
 from starloom.operators.model_reports import neighbour_changes
-from starloom.plans.preparation import load_matrix
+from starloom.plans.preparation import clean_matrix, load_matrix
 from starloom.sources.rating_files import read_raw_ratings
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import SCHEMAS, write_table
@@ -49,8 +48,8 @@ def refresh_neighbours(
     old = NearestItems.load(spark, model_dir)
     history = read_raw_ratings(spark, ratings_path)
     combined = history.unionByName(feed.dropDuplicates(["event_id"]).select(history.columns))
-    new = NearestItems.fit(RatingMatrix.build(clean_ratings(combined, thresholds, with_time=False)), old.k)
-    return neighbour_changes(old.neighbours(), new.save(model_dir).neighbours())
+    new = NearestItems.fit(clean_matrix(combined, thresholds), old.k)
+    return neighbour_changes(old.similarities(), new.save(model_dir).similarities())
 
 
 def train_factors(
@@ -102,7 +101,7 @@ def publish_recommendations(
     """Clean, fit, save the ``model`` and replace the table of ``lists`` of unseen items; return the lists."""
     matrix = load_matrix(spark, ratings_path, thresholds)
     model = FactorModels.fit(matrix, [spec], n_passes).save(f"{output_dir}/model")
-    lists = model.recommend(list_length, seen=matrix.ratings).drop("model_name")
+    lists = model.recommend(list_length, seen=matrix.ratings()).drop("model_name")
     # Published at the precision they were compared at, scores never rise along a list.
     return write_table(lists.withColumn("raw_score", F.round("raw_score", SCORE_DECIMALS)), f"{output_dir}/lists")
 

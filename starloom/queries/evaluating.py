@@ -1,5 +1,7 @@
 """Queries that measure and compare models and served lists."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.defaults import N_FOLDS, N_NEIGHBOURS
@@ -7,10 +9,11 @@ from starloom.functions.metrics import RANKING_METRICS
 from starloom.models.factors import FactorModels
 from starloom.models.neighbours import NearestItems
 from starloom.operators import ranking_quality, splits
-from starloom.operators.cleaning import PAIR, keep_active, valid_ratings
+from starloom.operators.cleaning import PAIR, valid_ratings
 from starloom.operators.matrix import RatingMatrix
 from starloom.plans import backtesting, evaluation, held_out, tuning, validation
 from starloom.queries import inputs
+from starloom.session import concurrently
 from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import read_table
 
@@ -90,13 +93,13 @@ def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_future_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-to-item lists and the popularity baseline against the new items that users rated afterwards."""
-    pairs = inputs.pairs(spark, data_dir, "rating")
-    model = NearestItems.fit(RatingMatrix.build(keep_active(pairs)))
-    return backtesting.backtest_against_popularity(model, pairs, read_table(spark, data_dir, "rating_feed"))
+    matrix, pairs = concurrently(spark, *(partial(step, spark, data_dir) for step in (inputs.matrix, inputs.pairs)))
+    feed = read_table(spark, data_dir, "rating_feed")
+    return backtesting.backtest_against_popularity(NearestItems.fit(matrix), pairs, feed)
 
 
 def _fit_without_last_rating(spark: SparkSession, data_dir: str) -> tuple[NearestItems, DataFrame]:
-    train, test = splits.train_and_test(splits.hold_out_last(inputs.clean(spark, data_dir)))
+    train, test = splits.train_and_test(inputs.clean(spark, data_dir))
     return NearestItems.fit(RatingMatrix.build(train)), test
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.models.neighbours import AllItems, CommonRaterItems, NearestItems
 from starloom.operators import similarity
-from starloom.operators.cleaning import keep_active
+from starloom.operators.cleaning import rated_pairs
 from starloom.operators.matrix import RatingMatrix
 from starloom.operators.model_reports import list_coverage
 from starloom.operators.popularity import most_rated_unseen
@@ -16,7 +16,7 @@ from starloom.sources.tables import read_table
 
 def train_item_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved item-to-item model: each item's 20 nearest by the cosine of their ratings."""
-    return inputs.saved_neighbours(spark, data_dir).neighbours()
+    return inputs.saved_neighbours(spark, data_dir).similarities()
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,9 @@ def knn_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_recommend_light_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 10 for the users whom cleaning dropped, from their few ratings and the trained neighbours."""
-    pairs = inputs.pairs(spark, data_dir, "rating")
-    model = NearestItems.fit(RatingMatrix.build(keep_active(pairs)))
-    return model.recommend_from(pairs.join(model.matrix.users, "user_id", "left_anti"))
+    matrix, raw = inputs.matrix(spark, data_dir), read_table(spark, data_dir, "ratings_raw")
+    usable = raw.join(matrix.items, "item_id", "left_semi").join(matrix.users(), "user_id", "left_anti")
+    return NearestItems.fit(matrix).recommend_from(rated_pairs(usable))
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def refresh_item_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_cosine_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved full model: the cosine of every related pair of items."""
     model = inputs.saved_neighbours(spark, data_dir, AllItems.kind)
-    return model.similarities.selectExpr("item_id", "neighbour_id AS other_id", "sim")
+    return model.similarities().selectExpr("item_id", "neighbour_id AS other_id", "sim")
 
 
 def knn_predict_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +70,7 @@ def knn_recommend_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def corated_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of every two items over only the users who rated both."""
     matrix = inputs.matrix(spark, data_dir)
-    pairs = matrix.with_item_ids(similarity.common_rater_cosines(matrix, each_pair_once=True), "item", "neighbour")
-    return pairs.selectExpr("item_id AS item_a", "neighbour_id AS item_b", "n_common", "sim")
+    return _as_pairs(matrix, similarity.common_rater_cosines(matrix, later_items_only=True), "n_common", "sim")
 
 
 def corated_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +87,14 @@ def corated_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the unfiltered catalogue whose estimated cosine is at least 0.3."""
     matrix = RatingMatrix.build(inputs.pairs(spark, data_dir, "rating"))
-    pairs = matrix.with_item_ids(similarity.estimate_similar_pairs(matrix, min_sim=0.3), "item", "neighbour")
-    return pairs.selectExpr("item_id AS item_a", "neighbour_id AS item_b", "sim")
+    return _as_pairs(matrix, similarity.estimate_similar_pairs(matrix, min_sim=0.3), "sim")
 
 
 def popular_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 most rated unseen items for every user, however inactive: a baseline and a fallback."""
     return most_rated_unseen(inputs.pairs(spark, data_dir))
+
+
+def _as_pairs(matrix: RatingMatrix, links: DataFrame, *values: str) -> DataFrame:
+    named = matrix.with_item_ids(similarity.unpacked(links), "item", "neighbour")
+    return named.selectExpr("item_id AS item_a", "neighbour_id AS item_b", *values)
