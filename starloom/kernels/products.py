@@ -49,10 +49,11 @@ class Measure:
         return [values[kept] for values in (neighbours, sims, *sums[1:2])]
 
 
-def multiply_block(measure: Measure, finished: bool):
+def multiply_block(measure: Measure, n_blocks: int, finished: bool):
     """The task for one block.
 
-    An input row has one user's ``own_items`` in the block and a list of their ``items``, each with weights.
+    An input row has a list of one user's ``items`` with ``weights``. The block works for that user's
+    ``own_items`` and ``own_weights`` if the row has them, and else for the listed items that fall into it.
     An output row has an ``item``, an array of its neighbours, and a parallel array for each value.
     """
     names = ["item", "neighbour", *measure.columns(finished)]
@@ -63,7 +64,7 @@ def multiply_block(measure: Measure, finished: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_pairs = [], 0
-        for item, neighbours, sums in _item_rows(pa.Table.from_batches(batches), measure):
+        for item, neighbours, sums in _item_rows(pa.Table.from_batches(batches), measure, n_blocks):
             values = measure.finish(item, neighbours, sums) if finished else [neighbours, *sums]
             rows.append([item, *values])
             n_pairs += len(values[0]) + 1
@@ -76,9 +77,16 @@ def multiply_block(measure: Measure, finished: bool):
     return run
 
 
-def _item_rows(users: pa.Table, measure: Measure) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    own_items, own_weights = flat(users["own_items"]), flat(users["own_weights"])
-    owners = np.repeat(np.arange(len(users)), np.diff(bounds(users["own_items"])))
+def _own_entries(users: pa.Table, n_blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    prefix = "own_" if "own_items" in users.column_names else ""
+    items, weights = flat(users[f"{prefix}items"]), flat(users[f"{prefix}weights"])
+    owners = np.repeat(np.arange(len(users)), np.diff(bounds(users[f"{prefix}items"])))
+    chosen = slice(None) if prefix else items % n_blocks == users["block"][0].as_py()
+    return owners[chosen], items[chosen], weights[chosen]
+
+
+def _item_rows(users: pa.Table, measure: Measure, n_blocks: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    owners, own_items, own_weights = _own_entries(users, n_blocks)
     catalogue, columns = distinct(flat(users["items"]))
     weights, starts = flat(users["weights"]), bounds(users["items"])
     lengths = np.diff(starts)

@@ -1,7 +1,7 @@
 """Latent factor models, plain or with biases (Koren, Bell and Volinsky 2009)."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from starloom.functions.vectors import dot
 from starloom.kernels.geometry import Ranking
 from starloom.operators.factorisation import FactorSpec, Training
 from starloom.operators.matrix import RatingMatrix
-from starloom.operators.relational import union_all
+from starloom.operators.relational import lookup, union_all
 from starloom.operators.vector_search import best_matches
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize
@@ -152,14 +152,22 @@ class FactorModels:
         )
 
     def recommend(
-        self, n: int = LIST_LENGTH, seen: DataFrame | None = None, clamped: bool = False, miss_rate: float = 0.0
+        self,
+        n: int = LIST_LENGTH,
+        users: DataFrame | None = None,
+        seen: DataFrame | None = None,
+        clamped: bool = False,
+        miss_rate: float = 0.0,
     ) -> DataFrame:
-        """``model_name, user_id, rk, item_id, raw_score, score``: every user's ``n`` best items, ties by id.
+        """``model_name, user_id, rk, item_id, raw_score, score``: each user's ``n`` best items, ties by id.
 
-        The pairs of ``user_id, item_id`` in ``seen`` are left out. With ``clamped``, raw scores are limited to
-        the rating scale before they are compared. A ``miss_rate`` above 0 trades about that share of the true
-        best items for a smaller search.
+        Lists are made for all known users, or for ``users``, and leave out the pairs in ``seen``. With
+        ``clamped``, raw scores are limited to the rating scale before they are compared. A ``miss_rate`` above 0
+        trades about that share of the true best items for a smaller search.
         """
+        if users is not None:
+            chosen = replace(self, users=lookup(self.users, users.select("user_id").distinct(), "user_id", "left_semi"))
+            return chosen.recommend(n, None, seen, clamped, miss_rate)
         spark = self.users.sparkSession
         excluded = None if seen is None else seen.selectExpr("user_id AS query_id", "item_id AS match_id")
         ranking = Ranking(n, SCORE_DECIMALS, (MIN_STARS, MAX_STARS) if clamped else None)

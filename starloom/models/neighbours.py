@@ -63,8 +63,9 @@ class NeighbourModel(ABC):
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add the model's answer, and ``n_used``, the ratings behind it, to rows of ``user_id, item_id``."""
-        asked = self._asked(requests.select(PAIR).distinct())
-        answers = self.matrix.with_item_ids(self._score(self.matrix.lists, asked, 0), "item")
+        asked = materialize(self._asked(requests.select(PAIR).distinct()), "asked")
+        lists = self.matrix.lists.join(asked.select("user_id").distinct(), "user_id", "left_semi")
+        answers = self.matrix.with_item_ids(self._score(lists, asked, 0), "item")
         return self._as_prediction(lookup(requests, answers.select(*PAIR, "score", "n_used"), PAIR, "left"))
 
     def recommend(self, n: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
@@ -126,10 +127,7 @@ class NearestItems(NeighbourModel):
 
     def _score(self, lists: DataFrame, asked: DataFrame | None, n: int) -> DataFrame:
         shape, links = self.matrix.shape, self.links.select("item", "neighbour", "sim")
-        if n:
-            links = links.join(self.catalogue, "item")
-        else:
-            links, lists = links.selectExpr("*", "item AS tie_order"), lists.join(asked, "user_id", "left_semi")
+        links = links.join(self.catalogue, "item") if n else links.selectExpr("*", "item AS tie_order")
         if shape.n_partial_lists:
             links = materialize(links, "links")
         scores = vote_in_blocks(lists.where(IS_WHOLE), asked, n, links, shape.n_ratings, shape.n_items, self.k)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 CAPACITY_SETTING = "spark.starloom.taskCapacity"
 DEFAULT_CAPACITY = 16_000_000
+_FEWEST_PARALLEL_BLOCKS = 4
 
 
 def task_capacity(spark: SparkSession) -> int:
@@ -13,11 +14,15 @@ def task_capacity(spark: SparkSession) -> int:
     return int(spark.conf.get(CAPACITY_SETTING, str(DEFAULT_CAPACITY)))
 
 
-def count_blocks(spark: SparkSession, work: float, most: float, least: float = math.inf) -> int:
-    """Enough blocks that each gets at most ``most`` work; more, to use all cores, while each gets ``least``."""
-    return max(1, math.ceil(work / most), min(spark.sparkContext.defaultParallelism, math.ceil(work / least)))
+def count_blocks(spark: SparkSession, work: float, most: float, least: float) -> int:
+    """Enough blocks that each gets at most ``most`` work; more, to use idle cores, while each gets ``least``."""
+    worthwhile = max(_FEWEST_PARALLEL_BLOCKS, math.ceil(work / least))
+    return max(math.ceil(work / most), min(spark.sparkContext.defaultParallelism, worthwhile))
 
 
 def by_block(rows: DataFrame, n_tasks: int) -> GroupedData:
-    """Group by the integer column ``block``, dealing blocks to tasks in turn; hashing would double some up."""
+    """Group by the integer column ``block``, dealing blocks to tasks in turn; hashing would double some up.
+
+    The two sides of a cogroup must not carry the very same column, or Spark prunes it from the second.
+    """
     return rows.repartitionById(n_tasks, "block").groupBy("block")

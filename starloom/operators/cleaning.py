@@ -42,7 +42,7 @@ def valid_ratings(raw: DataFrame) -> DataFrame:
 
 def valid_events(feed: DataFrame) -> DataFrame:
     """The valid events of a batch or stream, each once however often and however late it was delivered."""
-    return valid_ratings(feed).dropDuplicates(["event_id"])
+    return valid_ratings(feed).dropDuplicates(["event_id", "received_at"])
 
 
 def rejected_ratings(raw: DataFrame) -> DataFrame:

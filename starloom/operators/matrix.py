@@ -34,8 +34,9 @@ class RatingMatrix:
 
     * ``items``: ``item_id``, ``n_ratings``, the ``norm`` of its ratings, and the code ``item``. Codes are
       ordered like the ids, but have gaps.
-    * ``lists``: ``user_id``, the user's ``n_ratings``, and the parallel arrays ``items, ratings, norms``. A
-      user has one row, or several if one would be too long.
+    * ``lists``: ``user_id``, the user's ``n_ratings``, and the parallel arrays ``items``, ``ratings`` and
+      ``weights``, the ratings divided by their item's norm. A user has one row, or several if one would be
+      too long.
     """
 
     items: DataFrame
@@ -120,7 +121,8 @@ def _pack(ratings: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
         key += ["n_ratings", F.expr(f"pmod(hash(item), ceil(n_ratings / {max_length}))")]
         n_ratings = f"coalesce(n_ratings, {n_ratings})"
     packed = rated.groupBy(key).agg(
-        F.expr("collect_list(struct(item, rating, norm)) AS entries"), F.expr("sum(rating) AS total")
+        F.expr("collect_list(struct(item, rating, nvl(try_divide(rating, norm), 0) AS weight)) AS entries"),
+        F.expr("sum(rating) AS total"),
     )
-    arrays = (f"entries.{field} AS {field}s" for field in ("item", "rating", "norm"))
+    arrays = (f"entries.{field} AS {field}s" for field in ("item", "rating", "weight"))
     return packed.selectExpr("user_id", f"{n_ratings} AS n_ratings", *arrays, "total")

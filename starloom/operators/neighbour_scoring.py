@@ -83,7 +83,7 @@ def score_in_tiles(
     """
     spark = lists.sparkSession
     room = task_capacity(spark) // 2
-    n_shards = count_blocks(spark, n_ratings, most=room)
+    n_shards = max(1, math.ceil(n_ratings / room))
     n_parts = max(
         math.ceil(n_items / max(1, room // max(1, n_items))),
         math.ceil(count_blocks(spark, n_ratings * n_items, math.inf, _LEAST_TERMS) / n_shards),

@@ -21,7 +21,6 @@ from starloom.operators.relational import top_n
 from starloom.sources.scratch import materialize_and_measure
 
 SMALLEST_POSITIVE = 10.0**-SIMILARITY_DECIMALS / 2
-_UNIT_WEIGHTS = "zip_with(ratings, norms, (rating, norm) -> if(norm > 0, rating / norm, 0))"
 # Multiplications per task: fewer are not worth a task, more would make it slow to repeat.
 _LEAST_PRODUCTS = 2_000_000
 _MOST_PRODUCTS = 1_000_000_000
@@ -32,14 +31,14 @@ def nearest_items(matrix: RatingMatrix, k: int) -> DataFrame:
     if k < 1:
         raise ValueError(f"an item needs at least one neighbour, not {k}")
     measure = Measure(SIMILARITY_DECIMALS, min_sim=SMALLEST_POSITIVE, largest=k)
-    links = unpacked(_cosines(matrix, matrix.lists.selectExpr("*", f"{_UNIT_WEIGHTS} AS weights"), measure))
+    links = unpacked(_cosines(matrix, matrix.lists, measure))
     return top_n(links.where("item <> neighbour"), ["item"], [F.desc("sim"), "neighbour"], k)
 
 
 def all_cosines(matrix: RatingMatrix) -> DataFrame:
     """Packed links for every ordered pair whose cosine is not 0, an item with itself included."""
     measure = Measure(SIMILARITY_DECIMALS, without_zeros=True)
-    return _cosines(matrix, matrix.lists.selectExpr("*", f"{_UNIT_WEIGHTS} AS weights"), measure)
+    return _cosines(matrix, matrix.lists, measure)
 
 
 def common_rater_cosines(matrix: RatingMatrix, **selection) -> DataFrame:
@@ -48,7 +47,7 @@ def common_rater_cosines(matrix: RatingMatrix, **selection) -> DataFrame:
     ``selection`` takes the fields of :class:`Measure` that limit the pairs.
     """
     measure = Measure(SIMILARITY_DECIMALS, over_common_raters=True, **selection)
-    return _cosines(matrix, matrix.lists.withColumnRenamed("ratings", "weights"), measure)
+    return _cosines(matrix, matrix.lists.withColumn("weights", F.col("ratings")), measure)
 
 
 def estimate_similar_pairs(
@@ -62,7 +61,7 @@ def estimate_similar_pairs(
     standard deviation is of the order of ``resolution``; pairs of little rated items are exact.
     """
     draw = f"(xxhash64({seed}, user_id, entry.items) / pow(2, 64) + 0.5)"
-    thinned = matrix.lists.selectExpr("*", f"{_UNIT_WEIGHTS} AS weights").selectExpr(
+    thinned = matrix.lists.selectExpr(
         "user_id",
         "n_ratings",
         f"filter(arrays_zip(items, weights), entry -> {draw} * {resolution}D < abs(entry.weights)) AS kept",
@@ -85,35 +84,38 @@ def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure) -> DataFr
     all_lists_fit = shape.n_ratings <= block_entries
     n_blocks = count_blocks(spark, shape.n_products, _MOST_PRODUCTS if all_lists_fit else block_entries, _LEAST_PRODUCTS)
 
-    def multiply(own: DataFrame, piece: str, finished: bool) -> DataFrame:
-        segments = own.groupBy("user_id", F.expr(f"(item + {piece}) % {n_blocks} AS block")).agg(
-            F.expr("collect_list(struct(item, weight)) AS own")
-        )
-        # Partial sums may meet anywhere, so there the rows of one very long list go separate ways.
-        detour = "0" if finished else f"if(n_ratings > {block_entries}, hash(items), 0)"
-        visits = segments.join(lists, "user_id").selectExpr(
-            f"int(pmod(block + {detour}, {n_blocks})) AS block",
-            "own.item AS own_items",
-            "own.weight AS own_weights",
-            "items",
-            "weights",
-        )
+    def multiply(visits: DataFrame, finished: bool) -> DataFrame:
         values = (f"{name} array<{'bigint' if name == 'n_common' else 'double'}>" for name in measure.columns(finished))
         schema = ", ".join(["item bigint", "neighbour array<bigint>", *values])
-        return by_block(visits, n_blocks).applyInArrow(multiply_block(measure, finished), schema)
+        return by_block(visits, n_blocks).applyInArrow(multiply_block(measure, n_blocks, finished), schema)
 
-    own = lists.selectExpr("user_id", "n_ratings", "inline(arrays_zip(items, weights)) AS (item, weight)")
     if all_lists_fit:
-        return multiply(own, "0", finished=True)
+        blocks = f"explode(array_distinct(transform(items, item -> int(item % {n_blocks})))) AS block"
+        return multiply(lists.selectExpr(blocks, "items", "weights"), finished=True)
+
+    own = lists.selectExpr("user_id", "n_ratings", "inline(arrays_zip(items, weights)) AS (item, weight)")
     pieces = own.groupBy("item").agg(F.expr(f"ceil(sum(n_ratings) / {block_entries}) AS n_pieces"))
     pieces, measured = materialize_and_measure(pieces.where("n_pieces > 1"), "pieces", n_items="count(*)")
-    whole = multiply(own.join(pieces, "item", "left_anti"), "0", finished=True)
+    whole = multiply(_visits(own.join(pieces, "item", "left_anti"), lists, n_blocks), finished=True)
     if not measured["n_items"]:
         return whole
-    partial = multiply(own.join(pieces, "item"), "pmod(hash(user_id), n_pieces)", finished=False)
+    # Partial sums can be made anywhere, so they are spread by rater, and by row for a rater with a huge list.
+    by_rater, by_row = "pmod(hash(user_id), n_pieces)", f"if(n_ratings > {block_entries}, hash(items), 0)"
+    partial = multiply(_visits(own.join(pieces, "item"), lists, n_blocks, by_rater, by_row), finished=False)
     return whole.unionByName(_finish(unpacked(partial), measure))
 
 
+def _visits(own: DataFrame, lists: DataFrame, n_blocks: int, entry_shift: str = "0", row_shift: str = "0") -> DataFrame:
+    """Address each list to the blocks of its user's ``own`` entries, which go along. The shifts move blocks."""
+    segments = own.groupBy("user_id", F.expr(f"(item + {entry_shift}) % {n_blocks} AS block"))
+    return (
+        segments.agg(F.expr("collect_list(struct(item, weight)) AS own"))
+        .join(lists, "user_id")
+        .withColumn("block", F.expr(f"int(pmod(block + {row_shift}, {n_blocks}))"))
+        .selectExpr("block", "own.item AS own_items", "own.weight AS own_weights", "items", "weights")
+    )
+
+
 def _finish(partial: DataFrame, measure: Measure) -> DataFrame:
     """What :meth:`Measure.finish` does inside a task, for sums that first have to be added across tasks."""
     sums = partial.groupBy("item", "neighbour").agg(*(F.sum(name).alias(name) for name in measure.columns(False)))

@@ -1,6 +1,7 @@
 """Keep a stored table of merged ratings up to date from a feed, one day at a time."""
 
 import logging
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,14 @@ class MergedRatings:
             {"rating_sum": "sum", "rated_at": "max", "n_rows": "sum", "n_events": "sum"},
         )
 
-    def upsert(self, batch: str, ratings: DataFrame, from_feed: bool) -> bool:
+    def upsert(self, batch: str, ratings: DataFrame, from_feed: bool) -> None:
         """Merge in a batch of valid ratings, unless one of that name is in already."""
-        changes = ratings.selectExpr(
-            *PAIR, "rating AS rating_sum", "rated_at", "1 AS n_rows", f"{int(from_feed)} AS n_events"
-        )
-        return self._totals.upsert(batch, changes)
+        self._totals.upsert(batch, _as_changes(ratings, from_feed))
+
+    def upsert_by_day(self, events: DataFrame) -> Iterator[str]:
+        """Merge in valid events as one batch per day of arrival, yielding each day once it is in."""
+        batches = events.withColumn("batch", F.expr("string(to_date(received_at))"))
+        return self._totals.upsert_each(_as_changes(batches, from_feed=True))
 
     def read(self) -> DataFrame:
         """``user_id, item_id, rating, rated_at, n_rows`` and ``origin``: history, feed or both."""
@@ -44,11 +47,13 @@ def merge_feed(history: DataFrame, feed: DataFrame, table_dir: str, through: dat
     """
     table = MergedRatings(history.sparkSession, table_dir)
     table.upsert("history", valid_ratings(history), from_feed=False)
-    received_on = F.to_date("received_at")
-    for (day,) in sorted(feed.select(received_on).distinct().collect()):
-        if through is not None and day > through:
-            break
-        # Copies of an event carry the same time of arrival, so they always meet in one batch.
-        if table.upsert(f"day-{day}", valid_events(feed.where(received_on == day)), from_feed=True):
-            log.info("merged the events of %s", day)
+    if through is not None:
+        feed = feed.where(F.to_date("received_at") <= through)
+    # Copies of an event carry the same time of arrival, so they can never fall into different batches.
+    for day in table.upsert_by_day(valid_events(feed)):
+        log.info("merged the events of %s", day)
     return table.read()
+
+
+def _as_changes(ratings: DataFrame, from_feed: bool) -> DataFrame:
+    return ratings.selectExpr("*", "rating AS rating_sum", "1 AS n_rows", f"{int(from_feed)} AS n_events")

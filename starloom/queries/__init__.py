@@ -3,3 +3,21 @@
 A query is a function of ``(spark, data_dir)`` that returns a DataFrame. What its job writes goes to scratch
 space. Where SQL can state the result, the ``*_sql`` module beside the query does so for DuckDB.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+FAMILIES = ("preparing", "profiling", "neighbours", "factors", "tastes", "evaluating", "live")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the family modules."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{family}") for family in FAMILIES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -12,8 +12,12 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in name order."""
+        return [match.getPath().toString() for match in self._hadoop.globStatus(self._path(pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
-        """The last path, in name order, that matches a glob pattern."""
+        """The last of those paths, at a cost that does not grow with their number."""
         matches = self._hadoop.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 

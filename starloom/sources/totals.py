@@ -1,13 +1,13 @@
 """A stored table of totals per key that batches are merged into exactly once."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.sources.versions import Version
+from starloom.sources.versions import Part, Version
 
 
 @dataclass(frozen=True)
@@ -25,17 +25,22 @@ class TotalsTable:
     combine: Mapping[str, str]
     max_parts: int = 32
 
-    def upsert(self, batch: str, changes: DataFrame) -> bool:
-        """Update known keys and insert new ones. Does nothing, and says so, for a batch seen before."""
+    def upsert(self, batch: str, changes: DataFrame) -> None:
+        """Update known keys and insert new ones, unless a batch of that name is in already."""
         version = Version.latest(self.spark, self.folder)
-        if version.has_published(batch):
-            return False
-        changes = changes.to(StructType.fromDDL(self.schema))
-        if len(version.parts.get("totals", [])) < self.max_parts:
-            version.publish(batch, append={"totals": self._combined(changes)})
-        else:
-            version.publish(batch, replace={"totals": self._combined(version.table("totals").unionByName(changes))})
-        return True
+        if not version.has_published(batch):
+            self._commit(version, batch, version.stage("totals", self._combined(changes, self.schema)))
+
+    def upsert_each(self, changes: DataFrame) -> Iterator[str]:
+        """:meth:`upsert` the rows of each value of ``batch`` in turn, yielding each name once its batch is in.
+
+        The batches are prepared in a single job, but each becomes part of the table on its own.
+        """
+        version = Version.latest(self.spark, self.folder)
+        pending = self._combined(changes.where(~F.col("batch").isin(version.labels())), f"batch string, {self.schema}")
+        for batch, part in version.stage_by("totals", pending, "batch").items():
+            version = self._commit(version, batch, part)
+            yield batch
 
     def read(self) -> DataFrame:
         """One row per key, as of the last complete batch."""
@@ -43,8 +48,15 @@ class TotalsTable:
         if not version.number:
             return self.spark.createDataFrame([], self.schema)
         stored = version.table("totals")
-        return stored if len(version.parts["totals"]) == 1 else self._combined(stored)
+        return stored if len(version.parts["totals"]) == 1 else self._combined(stored, self.schema)
+
+    def _commit(self, version: Version, batch: str, part: Part) -> Version:
+        version = version.publish(batch, append={"totals": part})
+        if len(version.parts["totals"]) <= self.max_parts:
+            return version
+        return version.publish("_compacted", replace={"totals": self._combined(version.table("totals"), self.schema)})
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
+    def _combined(self, rows: DataFrame, schema: str) -> DataFrame:
+        rows = rows.to(StructType.fromDDL(schema))
         key = [name for name in rows.columns if name not in self.combine]
         return rows.groupBy(key).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in self.combine.items()))

@@ -18,6 +18,14 @@ from starloom.session import concurrently
 from starloom.sources.files import FileSystem
 
 
+@dataclass(frozen=True)
+class Part:
+    """Written rows, by their path within the folder."""
+
+    path: str
+    schema: str
+
+
 @dataclass(frozen=True)
 class Version:
     """One complete state of a folder. Number 0 is the empty state before the first write."""
@@ -41,6 +49,11 @@ class Version:
         parts = self.parts[name][-1:] if last_part_only else self.parts[name]
         return self.spark.read.schema(self.schemas[name]).parquet(*(f"{self.folder}/{part}" for part in parts))
 
+    def labels(self) -> list[str]:
+        """The labels of all versions of the folder, oldest first."""
+        manifests = FileSystem(self.spark, self.folder).matches(f"{self.folder}/versions/*.json")
+        return [manifest.split(".")[-2] for manifest in manifests]
+
     def has_published(self, label: str) -> bool:
         """Whether any version of the folder carries the label."""
         return FileSystem(self.spark, self.folder).last_match(self._manifest_path("*", label)) is not None
@@ -49,28 +62,45 @@ class Version:
         """A base for a next version that keeps nothing of this one."""
         return Version(self.spark, self.folder, self.number)
 
+    def stage(self, name: str, table: DataFrame) -> Part:
+        """Write rows into the folder without showing them to readers yet."""
+        part = Part(f"data/{name}-{uuid4().hex}", table.schema.toDDL())
+        table.write.parquet(f"{self.folder}/{part.path}")
+        return part
+
+    def stage_by(self, name: str, table: DataFrame, column: str) -> dict[str, Part]:
+        """:meth:`stage` one part for each value of a column of labels, all in one job."""
+        path, schema = f"data/{name}-{uuid4().hex}", table.drop(column).schema.toDDL()
+        table.write.partitionBy(column).parquet(f"{self.folder}/{path}")
+        written = FileSystem(self.spark, self.folder).matches(f"{self.folder}/{path}/{column}=*")
+        labels = (folder.rpartition("=")[2] for folder in written)
+        return {label: Part(f"{path}/{column}={label}", schema) for label in labels}
+
     def publish(
         self,
         label: str,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame | Part] | None = None,
+        append: Mapping[str, DataFrame | Part] | None = None,
         facts: Mapping | None = None,
     ) -> "Version":
         """Write the next version. Tables and facts that are not named carry over."""
-        manifest_path = self._manifest_path(f"{self.number + 1:010d}", label)
-        tables = {**(replace or {}), **(append or {})}
-        new_parts = {name: f"data/{name}-{uuid4().hex}" for name in tables}
-        writes = [partial(table.write.parquet, f"{self.folder}/{new_parts[name]}") for name, table in tables.items()]
-        concurrently(self.spark, *writes)
+        number = f"{self.number + 1:010d}"
+        manifest_path = self._manifest_path(number, label)
+        new = {**(replace or {}), **(append or {})}
+        writes = {name: partial(self.stage, name, table) for name, table in new.items() if isinstance(table, DataFrame)}
+        new |= zip(writes, concurrently(self.spark, *writes.values()))
 
-        kept_parts = {name: self.parts.get(name, []) for name in append or {}}
+        kept = {name: self.parts.get(name, []) for name in append or {}}
         manifest = {
             "number": self.number + 1,
             "facts": {**self.facts, **(facts or {})},
-            "schemas": {**self.schemas, **{name: table.schema.toDDL() for name, table in tables.items()}},
-            "parts": {**self.parts, **{name: [*kept_parts.get(name, []), part] for name, part in new_parts.items()}},
+            "schemas": {**self.schemas, **{name: part.schema for name, part in new.items()}},
+            "parts": {**self.parts, **{name: [*kept.get(name, []), part.path] for name, part in new.items()}},
         }
-        FileSystem(self.spark, self.folder).create_text(manifest_path, json.dumps(manifest, indent=2))
+        files = FileSystem(self.spark, self.folder)
+        if files.last_match(f"{self.folder}/versions/{number}.*.json"):
+            raise FileExistsError(f"another job has written version {number} of {self.folder}")
+        files.create_text(manifest_path, json.dumps(manifest, indent=2))
         return Version(self.spark, self.folder, **manifest)
 
     def _manifest_path(self, number: str, label: str) -> str:
