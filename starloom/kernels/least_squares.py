@@ -156,12 +156,10 @@ class BlockSteps:
             return MESSAGE.empty_table()
         block = _arrays(layout)
         codes, vectors = self._vectors(self.settle(state))
+        needed = block["route_codes"]
         receivers, starts = np.unique(block["route_blocks"], return_index=True)
-        messages = [
-            {"block": receiver, "codes": needed.tobytes(), "vectors": vectors[np.searchsorted(codes, needed)].tobytes()}
-            for receiver, needed in zip(receivers, np.split(block["route_codes"], starts[1:]))
-        ]
-        return pa.Table.from_pylist(messages, MESSAGE)
+        payloads = (_cut(rows, starts) for rows in (needed, vectors[np.searchsorted(codes, needed)]))
+        return pa.table([receivers, *payloads], schema=MESSAGE)
 
     def _moments(self, block: dict, partners: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray]]]:
         """Each model's moments for runs of ids. Lists are padded to one length with a partner of zeros."""
@@ -208,6 +206,12 @@ def _arrays(layout: pa.Table) -> dict[str, np.ndarray]:
     return {name: np.frombuffer(layout["arrays"][0][name].as_buffer(), dtype) for name, dtype in _LAYOUT_ARRAYS.items()}
 
 
+def _cut(rows: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of each run of rows, without copying them."""
+    offsets = (np.append(starts, len(rows)) * rows[:1].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(rows)])
+
+
 def _joined(packed: pa.Array | pa.ChunkedArray, dtype: type | str) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), dtype)
 

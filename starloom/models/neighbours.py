@@ -12,7 +12,7 @@ from starloom.kernels.catalogue import NearestRatedMean, WholeStarMean
 from starloom.operators import similarity
 from starloom.operators.cleaning import PAIR
 from starloom.operators.matrix import IS_WHOLE, MatrixShape, RatingMatrix
-from starloom.operators.neighbour_scoring import SCALE, score_in_tiles, vote_by_joins, vote_in_blocks
+from starloom.operators.neighbour_scoring import SCALE, Request, score_in_tiles, vote_by_joins, vote_in_blocks
 from starloom.operators.relational import lookup
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize
@@ -64,23 +64,23 @@ class NeighbourModel(ABC):
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add the model's answer, and ``n_used``, the ratings behind it, to rows of ``user_id, item_id``."""
         asked = materialize(self._asked(requests.select(PAIR).distinct()), "asked")
-        lists = self.matrix.lists.join(asked.select("user_id").distinct(), "user_id", "left_semi")
-        answers = self.matrix.with_item_ids(self._score(lists, asked, 0), "item")
+        answers = self.matrix.with_item_ids(self._score(Request(self.matrix.lists, self.matrix.shape, asked)), "item")
         return self._as_prediction(lookup(requests, answers.select(*PAIR, "score", "n_used"), PAIR, "left"))
 
     def recommend(self, n: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
         """``user_id, rk, item_id`` and a score: the best ``n`` unseen items of all known users, or of ``users``."""
         lists = self.matrix.lists if users is None else self.matrix.lists.join(users, "user_id", "left_semi")
-        return self._as_lists(self._score(lists, None, _checked_length(n)))
+        return self._as_lists(self._score(Request(lists, self.matrix.shape, n=_checked_length(n))))
 
     def predict_and_recommend(self, pairs: DataFrame, n: int = LIST_LENGTH) -> tuple[DataFrame, DataFrame]:
         """:meth:`predict` for distinct pairs and :meth:`recommend` for all users, in one pass over the model."""
-        scores = materialize(self._score(self.matrix.lists, self._asked(pairs), _checked_length(n)), "scores")
+        request = Request(self.matrix.lists, self.matrix.shape, self._asked(pairs), _checked_length(n))
+        scores = materialize(self._score(request), "scores")
         answers = self.matrix.with_item_ids(scores.where("rk = 0"), "item").select(*PAIR, "score", "n_used")
         return self._as_prediction(pairs.join(answers, PAIR, "left")), self._as_lists(scores.where("rk > 0"))
 
     @abstractmethod
-    def _score(self, lists: DataFrame, asked: DataFrame | None, n: int) -> DataFrame:
+    def _score(self, request: Request) -> DataFrame:
         """Apply the model's scoring operator."""
 
     def _asked(self, pairs: DataFrame) -> DataFrame:
@@ -125,15 +125,14 @@ class NearestItems(NeighbourModel):
         outsiders = replace(self, matrix=self.matrix.with_other_users(ratings))
         return outsiders.recommend(n)
 
-    def _score(self, lists: DataFrame, asked: DataFrame | None, n: int) -> DataFrame:
-        shape, links = self.matrix.shape, self.links.select("item", "neighbour", "sim")
-        links = links.join(self.catalogue, "item") if n else links.selectExpr("*", "item AS tie_order")
-        if shape.n_partial_lists:
-            links = materialize(links, "links")
-        scores = vote_in_blocks(lists.where(IS_WHOLE), asked, n, links, shape.n_ratings, shape.n_items, self.k)
-        if not shape.n_partial_lists:
-            return scores
-        return scores.unionByName(vote_by_joins(lists.where(f"NOT {IS_WHOLE}"), asked, n, links))
+    def _score(self, request: Request) -> DataFrame:
+        links = self.links.select("item", "neighbour", "sim")
+        links = links.join(self.catalogue, "item") if request.n else links.selectExpr("*", "item AS tie_order")
+        if not request.shape.n_partial_lists:
+            return vote_in_blocks(request, links, self.k)
+        links = materialize(links, "links")
+        ordinary, very_active = (request.of_users(rule) for rule in (IS_WHOLE, f"NOT {IS_WHOLE}"))
+        return vote_in_blocks(ordinary, links, self.k).unionByName(vote_by_joins(very_active, links))
 
 
 class AllItems(NeighbourModel):
@@ -150,11 +149,12 @@ class AllItems(NeighbourModel):
         """Define the model on the ratings."""
         return cls(matrix, similarity.all_cosines(matrix), matrix.appearance_order(), None)
 
-    def _score(self, lists: DataFrame, asked: DataFrame | None, n: int) -> DataFrame:
-        shape, rule = self.matrix.shape, WholeStarMean(SCALE)
-        catalogue = self.catalogue if n else _by_id(self.matrix)
-        lists = lists.join(lists.where("array_max(ratings) > 0").select("user_id"), "user_id", "left_semi")
-        return score_in_tiles(lists, asked, n, self.links, catalogue, rule, shape.n_ratings, shape.n_items)
+    def _score(self, request: Request) -> DataFrame:
+        if not request.n:
+            return score_in_tiles(request, self.links, _by_id(self.matrix), WholeStarMean(SCALE))
+        pleased = request.lists.where("array_max(ratings) > 0").select("user_id")
+        request = replace(request, lists=request.lists.join(pleased, "user_id", "left_semi"))
+        return score_in_tiles(request, self.links, self.catalogue, WholeStarMean(SCALE))
 
 
 class CommonRaterItems(NeighbourModel):
@@ -173,10 +173,9 @@ class CommonRaterItems(NeighbourModel):
         links = similarity.common_rater_cosines(matrix, min_sim=similarity.SMALLEST_POSITIVE).drop("n_common")
         return cls(matrix, links, _by_id(matrix), k)
 
-    def _score(self, lists: DataFrame, asked: DataFrame | None, n: int) -> DataFrame:
-        shape = self.matrix.shape
-        rule = NearestRatedMean(SCALE, self.k, shape.mean_rating)
-        return score_in_tiles(lists, asked, n, self.links, self.catalogue, rule, shape.n_ratings, shape.n_items)
+    def _score(self, request: Request) -> DataFrame:
+        rule = NearestRatedMean(SCALE, self.k, self.matrix.shape.mean_rating)
+        return score_in_tiles(request, self.links, self.catalogue, rule)
 
     def _as_prediction(self, answered: DataFrame) -> DataFrame:
         shape = self.matrix.shape

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 CAPACITY_SETTING = "spark.starloom.taskCapacity"
 DEFAULT_CAPACITY = 16_000_000
 _FEWEST_PARALLEL_BLOCKS = 4
+_MOST_TASKS = 50_000
 
 
 def task_capacity(spark: SparkSession) -> int:
@@ -20,9 +21,10 @@ def count_blocks(spark: SparkSession, work: float, most: float, least: float) ->
     return max(math.ceil(work / most), min(spark.sparkContext.defaultParallelism, worthwhile))
 
 
-def by_block(rows: DataFrame, n_tasks: int) -> GroupedData:
+def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
     """Group by the integer column ``block``, dealing blocks to tasks in turn; hashing would double some up.
 
-    The two sides of a cogroup must not carry the very same column, or Spark prunes it from the second.
+    If there are very many, a task works through several, one at a time. The two sides of a cogroup must not
+    carry the very same column, or Spark prunes it from the second.
     """
-    return rows.repartitionById(n_tasks, "block").groupBy("block")
+    return rows.repartitionById(min(n_blocks, _MOST_TASKS), "block").groupBy("block")

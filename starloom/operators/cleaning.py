@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.defaults import MIN_ITEM_RATINGS, MIN_USER_RATINGS
 from starloom.functions.parsing import parse_number, parse_whole_number
 from starloom.operators.blocks import task_capacity
-from starloom.operators.relational import lookup, union_all
+from starloom.operators.relational import IdSet, union_all
 from starloom.sources.rating_files import split_lines
 from starloom.sources.scratch import materialize, materialize_and_measure
 
@@ -110,7 +110,7 @@ def frequent_ids(pairs: DataFrame, key: str, threshold: int) -> DataFrame:
 
 def keep_frequent(pairs: DataFrame, key: str, threshold: int) -> DataFrame:
     """The rows of those users or items."""
-    return lookup(pairs, frequent_ids(pairs, key, threshold).select(key), key, "left_semi").select(pairs.columns)
+    return IdSet.of(frequent_ids(pairs, key, threshold), key).filter(pairs)
 
 
 def pairs_of_active_users(raw: DataFrame, min_user: int = MIN_USER_RATINGS, with_time: bool = True) -> DataFrame:
@@ -148,19 +148,17 @@ def clean_ratings(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS,
 def dense_core(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """The largest set of merged pairs in which both activity thresholds hold at once.
 
-    The filters alternate until one removes nothing. Only the surviving ids are written between them.
+    The filters alternate until one removes nothing. Each starts from all pairs of the ids that the other has
+    kept, since an id that once fell short can only fall shorter.
     """
-    pairs = pairs_of_active_users(raw, thresholds.min_user)
-    survivors, sizes = {}, {}
+    pairs = core = pairs_of_active_users(raw, thresholds.min_user)
+    counts = {}
     for key, threshold in cycle([("item_id", thresholds.min_item), ("user_id", thresholds.min_user)]):
-        core = pairs
-        for other_key, ids in survivors.items():
-            core = core.join(ids, other_key, "left_semi")
-        survivors[key], size = materialize_and_measure(frequent_ids(core, key, threshold), "core", n_ids="count(*)")
-        if size == sizes.get(key):
+        survivors = IdSet.of(frequent_ids(core, key, threshold), key)
+        if survivors.count == counts.get(key):
             break
-        sizes[key] = size
-    return core.select(pairs.columns)
+        core, counts[key] = survivors.filter(pairs), survivors.count
+    return survivors.filter(core)
 
 
 def _is_missing(name: str) -> Column:

@@ -1,11 +1,11 @@
 """Bring users' packed lists and item similarities together, to answer asked pairs and to fill lists.
 
-Both operators take ``lists`` as in a rating matrix, ``asked`` as distinct ``user_id, item`` or ``None``, and a
-list length ``n`` that may be 0. They return ``user_id, item, score, n_used, rk``, where ``rk`` is the place
-in the user's list, or 0 for the answer to an asked pair.
+The operators return ``user_id, item, score, n_used, rk``, where ``rk`` is the place in the user's list, or 0
+for the answer to an asked pair.
 """
 
 import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from starloom.kernels.catalogue import Rule, score_tile
 from starloom.kernels.users import ANSWERS
 from starloom.kernels.votes import score_block
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
-from starloom.operators.matrix import entries
-from starloom.operators.relational import top_n
+from starloom.operators.matrix import MatrixShape, entries
+from starloom.operators.relational import top_n, union_all
 
 SCALE = Scale(MIN_STARS, MAX_STARS, SCORE_DECIMALS)
 _ANSWERS = from_arrow_schema(ANSWERS)
@@ -28,91 +28,100 @@ _LEAST_VOTES = 500_000
 _LEAST_TERMS = 5_000_000
 
 
-def vote_in_blocks(
-    lists: DataFrame, asked: DataFrame | None, n: int, links: DataFrame, n_ratings: int, n_items: int, k: int
-) -> DataFrame:
+@dataclass(frozen=True)
+class Request:
+    """For the users in ``lists``: answers to the distinct ``user_id, item`` in ``asked``, and lists of ``n``."""
+
+    lists: DataFrame
+    shape: MatrixShape
+    asked: DataFrame | None = None
+    n: int = 0
+
+    def of_users(self, condition: str) -> "Request":
+        """The share of the request that concerns the users whose lists meet a condition."""
+        lists = self.lists.where(condition)
+        return replace(self, lists=lists, asked=self.asked and self.asked.join(lists, "user_id", "left_semi"))
+
+    def in_parts(self, n_parts: int) -> list[DataFrame]:
+        """The lists and any asked pairs as ``user_id, items, ratings, part``, for items cut into parts.
+
+        A list goes to every part, or, if only answers are wanted, to the parts that its user asks about.
+        """
+        if self.asked is not None:
+            asked = self.asked.selectExpr("user_id", "array(item) items", "NULL ratings", f"int(item % {n_parts}) part")
+        if self.n:
+            lists = self.lists.selectExpr("*", f"explode(sequence(0, {n_parts - 1})) AS part")
+        else:
+            lists = self.lists.join(asked.select("user_id", "part").distinct(), "user_id")
+        lists = lists.select("user_id", "items", "ratings", "part")
+        return [lists] if self.asked is None else [lists, asked]
+
+
+def vote_in_blocks(request: Request, links: DataFrame, k: int) -> DataFrame:
     """Score users whose list is whole by ``item, neighbour, sim, tie_order`` rows, ``k`` per item.
 
     Users are dealt into blocks, and a block is sent only the links of the items that its users rated. The
     votes, about ``k`` per rating, are added up inside the task and never shuffled.
     """
-    spark = lists.sparkSession
+    spark, shape = links.sparkSession, request.shape
     room = task_capacity(spark) // 4
-    n_blocks = count_blocks(spark, n_ratings * k, room * (k if n_items * k <= room else 1), _LEAST_VOTES)
-    block = f"pmod(hash(user_id), {n_blocks}) AS block"
+    all_links_fit = shape.n_items * k <= room
+    n_blocks = count_blocks(spark, shape.n_ratings * k, room * k if all_links_fit else room, _LEAST_VOTES)
+    n_slices = math.ceil(16 * (shape.n_items + 1) / room)
 
+    lists, *asked = request.in_parts(1 if request.n else n_slices)
+    block = f"pmod(hash(user_id, part), {n_blocks}) AS block"
+    users = union_all([lists, *asked]).selectExpr(block, "* EXCEPT (part)")
     needed = lists.selectExpr(block, "explode(items) AS neighbour").distinct()
-    slices = F.expr(f"item % {math.ceil(16 * (n_items + 1) / room)}")
-    ballots = links.groupBy("neighbour", slices).agg(F.expr("collect_list(struct(item, sim, tie_order)) AS votes"))
-    ballots = ballots.selectExpr("neighbour", "votes.item items", "votes.sim sims", "votes.tie_order tie_orders")
-    users = _user_rows(lists, asked).selectExpr("*", block)
+    ballots = (
+        links.groupBy("neighbour", F.expr(f"item % {n_slices}"))
+        .agg(F.expr("collect_list(struct(item, sim, tie_order)) AS votes"))
+        .selectExpr("neighbour", "votes.item AS items", "votes.sim AS sims", "votes.tie_order AS tie_orders")
+    )
     blocks = by_block(users, n_blocks).cogroup(by_block(ballots.join(needed, "neighbour"), n_blocks))
-    return blocks.applyInArrow(score_block(SCALE, n), _ANSWERS)
+    return blocks.applyInArrow(score_block(SCALE, request.n), _ANSWERS)
 
 
-def vote_by_joins(lists: DataFrame, asked: DataFrame | None, n: int, links: DataFrame) -> DataFrame:
+def vote_by_joins(request: Request, links: DataFrame) -> DataFrame:
     """The same result from joins and aggregation, for the users whose ratings are too many for one task."""
-    rated, pair = entries(lists), ["user_id", "item"]
+    rated, pair = entries(request.lists), ["user_id", "item"]
     votes = rated.where("rating > 0").withColumnRenamed("item", "neighbour").join(links, "neighbour")
     scores = votes.groupBy(*pair, "tie_order").agg(
         whole_stars(F.expr("sum(sim * rating) / sum(sim)")).cast("double").alias("score"),
         F.expr("int(count(*)) AS n_used"),
     )
     unseen = scores.join(rated.where("rating <> 0"), pair, "left_anti")
-    answers = top_n(unseen, ["user_id"], [F.desc("score"), "tie_order"], n)
-    if asked is not None:
-        answers = answers.unionByName(scores.join(asked, pair, "left_semi").withColumn("rk", F.lit(0)))
+    answers = top_n(unseen, ["user_id"], [F.desc("score"), "tie_order"], request.n)
+    if request.asked is not None:
+        answers = answers.unionByName(scores.join(request.asked, pair, "left_semi").withColumn("rk", F.lit(0)))
     return answers.drop("tie_order")
 
 
-def score_in_tiles(
-    lists: DataFrame,
-    asked: DataFrame | None,
-    n: int,
-    links: DataFrame,
-    catalogue: DataFrame,
-    rule: Rule,
-    n_ratings: int,
-    n_items: int,
-) -> DataFrame:
+def score_in_tiles(request: Request, links: DataFrame, catalogue: DataFrame, rule: Rule) -> DataFrame:
     """Score by packed links between all items; ``catalogue`` has every ``item`` with its ``tie_order``.
 
     Such a model gives every item a score for every user, so filling lists is quadratic by definition. It
-    happens in tiles, a block of items by a shard of users, and only each user's best few leave a tile. If no
-    lists are wanted, a user visits only the tiles of the items asked about.
+    happens in tiles, a part of the items by a shard of the users, and only each user's best few leave a tile.
     """
-    spark = lists.sparkSession
-    room = task_capacity(spark) // 2
-    n_shards = max(1, math.ceil(n_ratings / room))
+    spark, shape = links.sparkSession, request.shape
+    room = task_capacity(spark)
+    n_shards = max(1, math.ceil(2 * shape.n_ratings / room))
     n_parts = max(
-        math.ceil(n_items / max(1, room // max(1, n_items))),
-        math.ceil(count_blocks(spark, n_ratings * n_items, math.inf, _LEAST_TERMS) / n_shards),
+        math.ceil(shape.n_items / max(1, room // max(1, shape.n_items))),
+        math.ceil(count_blocks(spark, shape.n_ratings * shape.n_items, math.inf, _LEAST_TERMS) / n_shards),
     )
-    own_part = f"item % {n_parts} AS part"
-
-    if n:
-        visits = lists.selectExpr("*", f"explode(sequence(0, {n_parts - 1})) AS part")
-    else:
-        visits = lists.join(asked.selectExpr("user_id", own_part).distinct(), "user_id")
-    users = _user_rows(visits, None if asked is None else asked.selectExpr("*", own_part), "part")
-    users = users.selectExpr("*", f"pmod(hash(user_id), {n_shards}) AS shard")
-    items = links.select("item", "neighbour", "sim").unionByName(catalogue, allowMissingColumns=True)
-    items = items.selectExpr("*", own_part, f"explode(sequence(0, {n_shards - 1})) AS shard")
 
-    user_tiles, item_tiles = (
-        by_block(side.selectExpr(f"int(shard * {n_parts} + part) AS block", "* EXCEPT (shard, part)"), n_parts * n_shards)
-        for side in (users, items)
-    )
-    answers = user_tiles.cogroup(item_tiles).applyInArrow(score_tile(rule, n), _ANSWERS)
-    if not n:
+    users = union_all(request.in_parts(n_parts)).selectExpr("*", f"pmod(hash(user_id), {n_shards}) AS shard")
+    items = links.select("item", "neighbour", "sim").unionByName(catalogue, allowMissingColumns=True)
+    items = items.selectExpr("*", f"item % {n_parts} AS part", f"explode(sequence(0, {n_shards - 1})) AS shard")
+    in_tile = [f"int(shard * {n_parts} + part) AS block", "* EXCEPT (shard, part)"]
+    user_tiles, item_tiles = (by_block(side.selectExpr(in_tile), n_parts * n_shards) for side in (users, items))
+    answers = user_tiles.cogroup(item_tiles).applyInArrow(score_tile(rule, request.n), _ANSWERS)
+    if not request.n:
         return answers
+
     # Each tile has ranked only its own items. An asked pair is a group of its own here, and so passes through.
     merging = answers.join(catalogue, "item").withColumn("asked_item", F.expr("if(rk = 0, item, NULL)"))
     order = [round_to(F.col("score"), SCORE_DECIMALS).desc(), "tie_order"]
-    merged = top_n(merging, ["user_id", "asked_item"], order, n)
+    merged = top_n(merging, ["user_id", "asked_item"], order, request.n)
     return merged.selectExpr("user_id", "item", "score", "n_used", "if(asked_item IS NULL, rk, 0) AS rk")
-
-
-def _user_rows(lists: DataFrame, asked: DataFrame | None, *carried: str) -> DataFrame:
-    rows = lists.select("user_id", "items", "ratings", *carried)
-    return rows if asked is None else rows.union(asked.selectExpr("user_id", "array(item)", "NULL", *carried))

@@ -1,15 +1,20 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.sources.scratch import materialize
+from starloom.operators.blocks import task_capacity
+from starloom.sources.scratch import materialize, materialize_and_measure
 
 Order = Sequence[Column | str]
 
+# What an entry of a broadcast table takes besides its text.
+_BYTES_PER_ID = 64
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same column names."""
@@ -34,6 +39,32 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str =
     return rows.join(materialize(per_key, "lookup"), key, how)
 
 
+@dataclass(frozen=True)
+class IdSet:
+    """A written column of distinct ids, of measured size, to filter other tables by."""
+
+    ids: DataFrame
+    count: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> "IdSet":
+        """Compute the set now."""
+        size = f"sum(octet_length({key}) + {_BYTES_PER_ID})"
+        ids, measured = materialize_and_measure(table.select(key), "ids", count="count(*)", n_bytes=size)
+        return cls(ids, **measured)
+
+    def filter(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is in the set.
+
+        A set that fits a task is broadcast. Otherwise the join's result is written, so that its shuffle happens
+        once and no later step on the same key can stop Spark from splitting a hot one.
+        """
+        fits = self.n_bytes <= 8 * task_capacity(rows.sparkSession)
+        kept = rows.join(F.broadcast(self.ids) if fits else self.ids, self.ids.columns, "left_semi").select(rows.columns)
+        return kept if fits else materialize(kept, "filtered")
+
+
 def top_n(rows: DataFrame, within: Sequence[str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their place ``rk`` from 1.
 

@@ -107,7 +107,7 @@ def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure) -> DataFr
 
 def _visits(own: DataFrame, lists: DataFrame, n_blocks: int, entry_shift: str = "0", row_shift: str = "0") -> DataFrame:
     """Address each list to the blocks of its user's ``own`` entries, which go along. The shifts move blocks."""
-    segments = own.groupBy("user_id", F.expr(f"(item + {entry_shift}) % {n_blocks} AS block"))
+    segments = own.groupBy("user_id", F.expr(f"pmod(bigint(hash(item)) + {entry_shift}, {n_blocks}) AS block"))
     return (
         segments.agg(F.expr("collect_list(struct(item, weight)) AS own"))
         .join(lists, "user_id")

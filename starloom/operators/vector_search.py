@@ -139,5 +139,4 @@ class _TiledSearch:
             return visits.selectExpr("*", "CAST(array() AS array<string>) AS skip")
         place = ["query_id", "cluster", "part"]
         located = self.excluded.join(members.select("match_id", "cluster", "part"), "match_id")
-        located = located.join(visits.select(place), place, "left_semi")
         return visits.join(located.groupBy(place).agg(F.collect_set("match_id").alias("skip")), place, "left")

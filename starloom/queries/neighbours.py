@@ -32,9 +32,9 @@ def knn_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_recommend_light_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 10 for the users whom cleaning dropped, from their few ratings and the trained neighbours."""
-    matrix, raw = inputs.matrix(spark, data_dir), read_table(spark, data_dir, "ratings_raw")
-    usable = raw.join(matrix.items, "item_id", "left_semi").join(matrix.users(), "user_id", "left_anti")
-    return NearestItems.fit(matrix).recommend_from(rated_pairs(usable))
+    matrix, pairs = inputs.matrix(spark, data_dir), rated_pairs(read_table(spark, data_dir, "ratings_raw"))
+    usable = pairs.join(matrix.items, "item_id", "left_semi").join(matrix.users(), "user_id", "left_anti")
+    return NearestItems.fit(matrix).recommend_from(usable)
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

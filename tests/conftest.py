@@ -17,7 +17,6 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.buffer.pageSize": "1m",
-    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 
