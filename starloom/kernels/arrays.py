@@ -81,7 +81,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def strips(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Cut the rows of a matrix into runs of about ``STRIP_CELLS`` cells."""
-    step = max(8, STRIP_CELLS // max(n_columns, 1))
+    step = max(32, STRIP_CELLS // max(n_columns, 1))
     return (slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step))
 
 
@@ -95,7 +95,8 @@ def best_cells(scores: np.ndarray, n: int, decimals: int) -> tuple[np.ndarray, n
     """Rows and columns of each row's ``n`` highest rounded scores; ties go left, and -inf never counts."""
     place = max(scores.shape[1] - n, 0)
     bar = np.partition(scores, place, axis=1)[:, place, None] - 2 * 10.0**-decimals
-    rows, columns = np.nonzero(scores >= np.maximum(bar, np.finfo(np.float64).min))
+    contenders = np.flatnonzero(scores >= np.maximum(bar, np.finfo(np.float64).min))
+    rows, columns = np.divmod(contenders, max(scores.shape[1], 1))
     order = np.lexsort((-rounded(scores[rows, columns], decimals), rows))
     kept = order[ranks(rows) <= n]
     return rows[kept], columns[kept]

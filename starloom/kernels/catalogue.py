@@ -130,8 +130,8 @@ class _Tile:
         seen_columns = np.where(self.rule.is_seen(rated.ratings), places(rated.items, self.targets), -1)
         only_asked = np.diff(rated.starts) == 0
         for strip in strips(len(self.users.ids), len(self.targets)):
-            own_lists = map(self._rated_by, range(strip.start, strip.stop))
-            sums = [self.rule.sums(self.table.take(sources, axis=0), sources, ratings) for sources, ratings in own_lists]
+            lists = map(self._rated_by, range(strip.start, strip.stop))
+            sums = [self.rule.sums(self.table.take(sources, axis=0), sources, ratings) for sources, ratings in lists]
             scores = self.rule.finish(*np.stack(sums, axis=1))
             scores[only_asked[strip]] = -np.inf
             own = rated.of(strip.start, strip.stop)

@@ -101,7 +101,7 @@ class Ranking:
 
 
 def search_tile(ranking: Ranking):
-    """The task for one tile, which gives each query's best members other than those it must ``skip``."""
+    """The task for one tile: each query's best members, without those it must ``skip`` or below its ``bar``."""
 
     def run(queries: pa.Table, members: pa.Table) -> pa.Table:
         if not len(queries) or not len(members):
@@ -113,7 +113,7 @@ def search_tile(ranking: Ranking):
         skip_rows = np.repeat(np.arange(len(queries)), np.diff(skip_starts))
         skip_columns = pc.index_in(pc.list_flatten(queries["skip"]), members["match_id"]).to_numpy().astype(np.intp)
 
-        found = []
+        found, bars = [], queries["bar"].to_numpy()
         for strip in strips(len(queries), len(members)):
             scores = left[strip] @ right
             if ranking.limits:
@@ -121,7 +121,9 @@ def search_tile(ranking: Ranking):
             skipped = slice(skip_starts[strip.start], skip_starts[strip.stop])
             scores[skip_rows[skipped] - strip.start, skip_columns[skipped]] = -np.inf
             rows, columns = best_cells(scores, ranking.n, ranking.decimals)
-            found.append((rows + strip.start, columns, scores[rows, columns] + 0.0))
+            best = scores[rows, columns] + 0.0
+            kept = best >= bars[strip][rows]
+            found.append((rows[kept] + strip.start, columns[kept], best[kept]))
         rows, columns, scores = map(np.concatenate, zip(*found))
         ids = [queries["query_id"].take(rows), members["match_id"].take(columns)]
         return pa.table([*ids, scores, rounded(scores, ranking.decimals)], schema=MATCHES)

@@ -60,8 +60,7 @@ def summarise(assigned: DataFrame, centres: np.ndarray) -> Clusters:
         F.expr("max_by(vector, sq_distance) AS outermost"),
     )
     rows = sorted(summary.select("*", "moments.*").collect(), key=lambda row: row["cluster"])
-    labels, sizes, radii, means, variances, outermost = (
-        np.array([row[name] for row in rows]) for name in ("cluster", "count", "radius", "mean", "variance", "outermost")
-    )
+    fields = ("cluster", "count", "radius", "mean", "variance", "outermost")
+    labels, sizes, radii, means, variances, outermost = (np.array([row[name] for row in rows]) for name in fields)
     variances *= ((sizes - 1) / sizes)[:, None]
     return Clusters(labels, sizes, centres[labels], radii, means, variances, outermost)

@@ -9,23 +9,25 @@ normal equations are added up in the id's home block. Models fitted together sha
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.defaults import N_FACTORS, PENALTY, SEED
+from starloom.functions.metrics import rmse
 from starloom.kernels import least_squares
 from starloom.kernels.least_squares import BlockSteps, Objective
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.matrix import RatingMatrix
+from starloom.operators.relational import report_rows
 from starloom.sources.scratch import materialize, scratch_path
 from starloom.sources.versions import Version
 
 _LAYOUT, _MESSAGE, _STATE = map(from_arrow_schema, (least_squares.LAYOUT, least_squares.MESSAGE, least_squares.STATE))
 _OTHER_SIDE = {"user": "item", "item": "user"}
-_LEAST_BLOCK_NUMBERS = 1_500_000
+_LEAST_BLOCK_NUMBERS = 4_000_000
 _INITIAL_SPREAD = 0.5
 PASSES_PER_SAVE = 10
 _PASSES_PER_CHECK = 6
@@ -52,9 +54,8 @@ class FactorSpec:
 class Training:
     """A fit in progress. Its folder holds everything needed to go on, the packed ratings included."""
 
-    def __init__(self, version: Version, resumed: bool = False):
+    def __init__(self, version: Version):
         self._version = version
-        self._resumed = resumed
         self.specs = [FactorSpec(**spec) for spec in version.facts["specs"]]
         self.mean_rating = version.facts["mean_rating"]
         objectives = [Objective(spec.n_factors, spec.biased, spec.penalty) for spec in self.specs]
@@ -101,7 +102,8 @@ class Training:
             "mean_rating": float(shape.mean_rating),
             "n_blocks": n_blocks,
             "split_sides": split_sides,
-            "passes_done": 0,
+            "saved_passes": [],
+            "resumed_after": None,
         }
         base = Version.latest(spark, folder or scratch_path(spark, "training")).emptied()
         return cls(base.publish("start", replace=tables, facts=facts))
@@ -110,12 +112,16 @@ class Training:
     def resume(cls, spark: SparkSession, folder: str) -> "Training | None":
         """The fit that was last saved in the folder, if there is one."""
         version = Version.latest(spark, folder)
-        return cls(version, resumed=True) if version.number else None
+        if not version.number:
+            return None
+        if version.facts["resumed_after"] is None:
+            version = replace(version, facts={**version.facts, "resumed_after": cls(version).passes_done})
+        return cls(version)
 
     @property
     def passes_done(self) -> int:
         """The number of the last saved pass."""
-        return self._version.facts["passes_done"]
+        return max(self._version.facts["saved_passes"], default=0)
 
     def run_to(self, last_pass: int, save_every: int = PASSES_PER_SAVE) -> "Training":
         """Do the passes still missing. Each solves all users, then all items; a save also cuts the lineage."""
@@ -129,8 +135,9 @@ class Training:
             else:
                 self._version = self._version.publish("users", replace={"user_state": self._solve("user", inbox)})
                 inbox = self._send("user", self._version.table("user_state"))
-            items = self._solve("item", inbox).selectExpr("*", f"{stop} AS epoch", f"{self._resumed} AS resumed")
-            self._version = self._version.publish("pass", append={"item_state": items}, facts={"passes_done": stop})
+            items = self._solve("item", inbox).withColumn("epoch", F.lit(stop))
+            saved = {"saved_passes": [*self._version.facts["saved_passes"], stop]}
+            self._version = self._version.publish("pass", append={"item_state": items}, facts=saved)
         return self
 
     def vectors(self, side: str) -> DataFrame:
@@ -145,16 +152,20 @@ class Training:
         return self._as_rows("user", self._solve("user", self._send("item", self._as_state(items))))
 
     def progress(self) -> DataFrame:
-        """``model_name, epoch, resumed, n_ratings, train_rmse, loss`` for each saved pass over any ratings."""
-        n_ratings = self._version.facts["n_ratings"]
-        names = F.lit([spec.name for spec in self.specs]).alias("model_name")
-        losses = self._version.table("item_state").select(
-            "epoch", "resumed", F.inline(F.arrays_zip(names, "squared_error", "penalty"))
-        )
-        return losses.groupBy("model_name", "epoch", "resumed").agg(
-            F.expr(f"bigint({n_ratings}) AS n_ratings"),
-            F.expr(f"sqrt(try_divide(sum(squared_error), {n_ratings})) AS train_rmse"),
-            F.expr(f"try_divide(sum(squared_error + penalty), {n_ratings}) AS loss"),
+        """``model_name, epoch, resumed, n_ratings, train_rmse, loss`` for each saved pass."""
+        facts, key = self._version.facts, ["model_name", "epoch"]
+        names = [spec.name for spec in self.specs]
+        per_model = F.inline(F.arrays_zip(F.lit(names).alias("model_name"), "squared_error", "penalty"))
+        losses = self._version.table("item_state").select("epoch", per_model).groupBy(key)
+        losses = losses.agg(F.expr("sum(squared_error) AS squared_error"), F.expr("sum(penalty) AS penalty"))
+        passes = report_rows(self._version.spark, model_name=names, epoch=facts["saved_passes"])
+        n_ratings = F.lit(facts["n_ratings"]).cast("bigint")
+        return passes.join(losses, key, "left").select(
+            *key,
+            F.coalesce(F.col("epoch") > facts["resumed_after"], F.lit(False)).alias("resumed"),
+            n_ratings.alias("n_ratings"),
+            rmse("squared_error", n_ratings).alias("train_rmse"),
+            F.try_divide(F.expr("squared_error + penalty"), n_ratings).alias("loss"),
         )
 
     def _item_state(self) -> DataFrame:

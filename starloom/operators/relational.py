@@ -60,9 +60,9 @@ class IdSet:
         A set that fits a task is broadcast. Otherwise the join's result is written, so that its shuffle happens
         once and no later step on the same key can stop Spark from splitting a hot one.
         """
-        fits = self.n_bytes <= 8 * task_capacity(rows.sparkSession)
-        kept = rows.join(F.broadcast(self.ids) if fits else self.ids, self.ids.columns, "left_semi").select(rows.columns)
-        return kept if fits else materialize(kept, "filtered")
+        if self.n_bytes <= 8 * task_capacity(rows.sparkSession):
+            return rows.join(F.broadcast(self.ids), self.ids.columns, "left_semi").select(rows.columns)
+        return materialize(rows.join(self.ids, self.ids.columns, "left_semi").select(rows.columns), "filtered")
 
 
 def top_n(rows: DataFrame, within: Sequence[str], order: Order, n: int) -> DataFrame:

@@ -82,7 +82,8 @@ def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure) -> DataFr
     spark, shape = lists.sparkSession, matrix.shape
     block_entries = task_capacity(spark) // 2
     all_lists_fit = shape.n_ratings <= block_entries
-    n_blocks = count_blocks(spark, shape.n_products, _MOST_PRODUCTS if all_lists_fit else block_entries, _LEAST_PRODUCTS)
+    most_products = _MOST_PRODUCTS if all_lists_fit else block_entries
+    n_blocks = count_blocks(spark, shape.n_products, most_products, _LEAST_PRODUCTS)
 
     def multiply(visits: DataFrame, finished: bool) -> DataFrame:
         values = (f"{name} array<{'bigint' if name == 'n_common' else 'double'}>" for name in measure.columns(finished))

@@ -7,6 +7,7 @@ it. Cells with too many members or too many visitors are cut into several tiles.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -30,7 +31,11 @@ _LEAST_SCORES = 8_000_000
 
 
 def best_matches(
-    queries: DataFrame, catalogue: DataFrame, ranking: Ranking, excluded: DataFrame | None = None, miss_rate: float = 0.0
+    queries: DataFrame,
+    catalogue: DataFrame,
+    ranking: Ranking,
+    excluded: DataFrame | None = None,
+    miss_rate: float = 0.0,
 ) -> DataFrame:
     """``query_id, rk, match_id, score, rounded``: the best matches of each query.
 
@@ -43,6 +48,7 @@ def best_matches(
     ).first()
     tile_side = max(1, task_capacity(queries.sparkSession) // (8 * (width or 1)))
     search = _TiledSearch(ranking, tile_side, excluded)
+    queries = queries.withColumn("bar", F.lit(-math.inf))
     cell_size = min(CELL_SIZE, tile_side)
     if n_queries and n_members > (cell_size if miss_rate else tile_side):
         n_cells = min(MAX_CELLS, math.ceil(n_members / cell_size))
@@ -58,8 +64,9 @@ def nearest_by_cosine(vectors: DataFrame, id_column: str, n: int, miss_rate: flo
 
     All-zero vectors have no direction and take no part.
     """
-    lengths = vectors.select(id_column, "features", norm("features").alias("length")).where("length > 0")
-    units = lengths.selectExpr(f"{id_column} AS match_id", "transform(features, x -> x / length) AS vector")
+    lengths = F.array_repeat(norm("features"), F.size("features"))
+    unit = F.zip_with("features", lengths, lambda x, length: x / length)
+    units = vectors.where("exists(features, x -> x <> 0)").select(id_column, unit).toDF("match_id", "vector")
     queries = units.selectExpr("match_id AS query_id", "vector", "0D AS offset")
     matches = best_matches(queries, units, Ranking(n + 1, SIMILARITY_DECIMALS), miss_rate=miss_rate)
     others = top_n(matches.where("query_id <> match_id"), ["query_id"], ["rk"], n)
@@ -81,7 +88,7 @@ class _TiledSearch:
     ) -> DataFrame:
         """Cluster the catalogue and search it in two steps."""
         sample = catalogue.sample(min(1.0, _TRAINING_POINTS_PER_CELL * n_cells / n_members), SEED)
-        centres = kmeans_centres(sample, n_cells, seed=SEED, maxIter=5, initMode="random")
+        centres = kmeans_centres(materialize(sample, "sample"), n_cells, seed=SEED, maxIter=5, initMode="random")
         members = materialize(assign(catalogue, centres), "cells")
         cells = summarise(members, centres)
         sizes = dict(zip(cells.labels.tolist(), cells.sizes.tolist()))
@@ -100,10 +107,10 @@ class _TiledSearch:
         last_places = first_found.where(f"rk = {self.ranking.n}").select("query_id", "score")
         to_beat = F.col("score") - 2 * 10.0**-self.ranking.decimals
         lowest = self.ranking.limits[0] if self.ranking.limits else -math.inf
-        bar = F.when(to_beat > lowest, to_beat - F.col("offset")).otherwise(-math.inf)
-        further = first_visits.join(last_places, "query_id", "left").select(
-            "query_id", "vector", "offset", F.array_remove(could_reach("vector", bar), F.col("cluster")).alias("cells")
-        )
+        further = first_visits.join(last_places, "query_id", "left")
+        further = further.withColumn("bar", F.when(to_beat > lowest, to_beat).otherwise(F.col("bar")))
+        other_cells = F.array_remove(could_reach("vector", F.expr("bar - offset")), F.col("cluster"))
+        further = further.withColumn("cells", other_cells).drop("score")
         further_visits = materialize(further, "visits").withColumn("cluster", F.explode("cells"))
         return visit_all(further_visits).unionByName(first_found.drop("rk"))
 
@@ -118,7 +125,7 @@ class _TiledSearch:
             for count, size, n_parts in zip(visitors, sizes, parts)
         ]
         first_tiles = accumulate((n_parts * n_shards for n_parts, n_shards in zip(parts, shards)), initial=0)
-        n_parts, n_shards, first_tile = (f"array({', '.join(map(str, x))})[cluster]" for x in (parts, shards, first_tiles))
+        n_parts, n_shards, first_tile = map(_per_cell, (parts, shards, first_tiles))
 
         visits = visits.selectExpr(
             "*", f"pmod(hash(query_id), {n_shards}) AS shard", f"explode(sequence(0, {n_parts} - 1)) AS part"
@@ -128,7 +135,7 @@ class _TiledSearch:
         members = members.selectExpr("*", f"explode(sequence(0, {n_shards} - 1)) AS shard")
 
         tile = f"{first_tile} + shard * {n_parts} + part AS block"
-        tiles = by_block(visits.selectExpr(tile, "query_id", "vector", "offset", "skip"), n_tasks).cogroup(
+        tiles = by_block(visits.selectExpr(tile, "query_id", "vector", "offset", "bar", "skip"), n_tasks).cogroup(
             by_block(members.selectExpr(tile, "match_id", "vector AS match_vector"), n_tasks)
         )
         return tiles.applyInArrow(search_tile(self.ranking), from_arrow_schema(MATCHES))
@@ -140,3 +147,8 @@ class _TiledSearch:
         place = ["query_id", "cluster", "part"]
         located = self.excluded.join(members.select("match_id", "cluster", "part"), "match_id")
         return visits.join(located.groupBy(place).agg(F.collect_set("match_id").alias("skip")), place, "left")
+
+
+def _per_cell(values: Iterable[int]) -> str:
+    """SQL for the value that belongs to a row's cell."""
+    return f"array({', '.join(map(str, values))})[cluster]"

@@ -39,7 +39,11 @@ def train_neighbours(
 
 
 def refresh_neighbours(
-    spark: SparkSession, ratings_path: str, feed: DataFrame, model_dir: str, thresholds: Thresholds = STANDARD_THRESHOLDS
+    spark: SparkSession,
+    ratings_path: str,
+    feed: DataFrame,
+    model_dir: str,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
 ) -> DataFrame:
     """Replace a saved nearest-items model by one that includes the feed; return how its links changed.
 

@@ -48,7 +48,8 @@ KNN_HOLDOUT_SCORES = f"WITH {_SPLIT} SELECT * FROM {held_out_scores('train', 'te
 RMSE_CONVENTIONS = f"""
     WITH {_SPLIT}, scored AS {held_out_scores("train", "test")},
     sums AS (
-        SELECT 'answered_only' AS convention, coalesce(sum(sq_err), 0) AS sum_sq_err, count(sq_err) AS divisor FROM scored
+        SELECT 'answered_only' AS convention, coalesce(sum(sq_err), 0) AS sum_sq_err, count(sq_err) AS divisor
+        FROM scored
         UNION ALL SELECT 'zeros_free', coalesce(sum(sq_err), 0), count(*) FROM scored
         UNION ALL SELECT 'zeros_wrong', coalesce(sum((prediction - rating) ** 2), 0), count(*) FROM scored
     )
@@ -87,7 +88,8 @@ SAVED_MODEL_EVALUATION = f"""
     ),
     shown AS (
         SELECT model_name, user_id, list(item_id ORDER BY rk) AS item_ids, 10 AS cutoff
-        FROM user_factors SEMI JOIN test USING (user_id) LEFT JOIN ({factor_lists("scores")}) USING (model_name, user_id)
+        FROM user_factors SEMI JOIN test USING (user_id)
+        LEFT JOIN ({factor_lists("scores")}) USING (model_name, user_id)
         GROUP BY 1, 2
     ),
     means AS (SELECT model_name, count(*) AS n_users, {_MEANS} FROM {_measured("shown", "test")} GROUP BY 1)
@@ -99,10 +101,13 @@ KNN_FUTURE_EVALUATION = f"""
     WITH {MODEL}, {EVENTS}, {POPULAR_LISTS},
     later AS (FROM events SEMI JOIN clean USING (user_id) ANTI JOIN pairs USING (user_id, item_id)),
     models AS (FROM (VALUES ('knn'), ('popular')) AS labels(model)),
-    entries AS (SELECT 'knn' AS model, * FROM knn_lists UNION ALL BY NAME SELECT 'popular' AS model, * FROM popular_lists),
+    entries AS (
+        SELECT 'knn' AS model, * FROM knn_lists UNION ALL BY NAME SELECT 'popular' AS model, * FROM popular_lists
+    ),
     shown AS (
         SELECT model, user_id, list(item_id ORDER BY rk) AS item_ids, 10 AS cutoff
-        FROM models CROSS JOIN (SELECT DISTINCT user_id FROM later) LEFT JOIN entries USING (model, user_id) GROUP BY 1, 2
+        FROM models CROSS JOIN (SELECT DISTINCT user_id FROM later) LEFT JOIN entries USING (model, user_id)
+        GROUP BY 1, 2
     )
     SELECT model, count(user_id) AS n_users, {_MEANS}
     FROM models LEFT JOIN {_measured("shown", "later")} USING (model) GROUP BY model"""

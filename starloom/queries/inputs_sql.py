@@ -88,5 +88,7 @@ LINES = rf"""
             ] AS fields
         FROM records
     ),
-    lines AS (SELECT *, fields[1] AS user_id, fields[2] AS item_id, fields[3] AS rating, fields[4] AS rated_at FROM split),
+    lines AS (
+        SELECT *, fields[1] AS user_id, fields[2] AS item_id, fields[3] AS rating, fields[4] AS rated_at FROM split
+    ),
     accepted AS {valid("(FROM lines WHERE is_well_formed)")}"""

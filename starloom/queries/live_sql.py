@@ -17,7 +17,8 @@ STREAM_QUALIFIED_USERS = f"""
     dated AS (
         SELECT user_id, item_id, NULL::DATE AS since FROM pairs
         UNION ALL
-        SELECT user_id, item_id, min(received_at)::DATE FROM events ANTI JOIN pairs USING (user_id, item_id) GROUP BY 1, 2
+        SELECT user_id, item_id, min(received_at)::DATE
+        FROM events ANTI JOIN pairs USING (user_id, item_id) GROUP BY 1, 2
     )
     SELECT user_id, count(*) - count(since) AS n_before, count(*) AS n_after,
         list(since ORDER BY since NULLS FIRST)[50] AS qualified_on

@@ -45,7 +45,8 @@ def lists(scores: str, ratings: str, training: str, n: int | str = 10) -> str:
         SELECT user_id, item_id, score, first_user FROM {scores} scores JOIN {catalogue(training)} USING (item_id)
         ANTI JOIN (FROM {ratings} WHERE rating <> 0) USING (user_id, item_id)
     )"""
-    return f"(SELECT user_id, rk, item_id, score FROM {ranked(candidates, 'user_id', 'score DESC, first_user, item_id', n)})"
+    best = ranked(candidates, "user_id", "score DESC, first_user, item_id", n)
+    return f"(SELECT user_id, rk, item_id, score FROM {best})"
 
 
 def common_rater_cosines(ratings: str) -> str:

@@ -22,7 +22,8 @@ DENSE_CORE = f"""
         UNION ALL
         SELECT user_id, item_id, rating, rated_at, bool_and(stays) OVER ()
         FROM (
-            SELECT *, count(*) OVER (PARTITION BY user_id) >= 50 AND count(*) OVER (PARTITION BY item_id) >= 110 AS stays
+            SELECT *,
+                count(*) OVER (PARTITION BY user_id) >= 50 AND count(*) OVER (PARTITION BY item_id) >= 110 AS stays
             FROM peeled WHERE NOT is_stable
         ) QUALIFY stays
     )

@@ -19,7 +19,9 @@ ACTIVITY_COUNTS = f"WITH {HISTORY}, {_COUNTS} SELECT side, id, n AS n_ratings FR
 
 RATING_HISTOGRAM = f"""
     WITH {HISTORY},
-    staged AS (SELECT 'before' AS stage, {number("rating")} AS x FROM ratings_raw UNION ALL SELECT 'after', rating FROM clean),
+    staged AS (
+        SELECT 'before' AS stage, {number("rating")} AS x FROM ratings_raw UNION ALL SELECT 'after', rating FROM clean
+    ),
     bins AS (SELECT stage, unnest([1, 2, 3, 4, 5]) AS stars FROM (VALUES ('before'), ('after')) AS labels(stage))
     SELECT stage, stars, count(x) AS n_ratings
     FROM bins LEFT JOIN (SELECT *, {star_bin("x")} AS stars FROM staged) USING (stage, stars) GROUP BY stage, stars"""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 RATINGS = "user_id string, item_id string, rating double"
 
 # Made-up ids that differ only in case, blanks, zeros or Unicode form, or that look like something else.
-ODD_IDS = ["a", "A", " a", "a ", "007", "7", "NA", "null", "x,y", 'q"r', "\xe9", "e\u0301", "\uff21", "\U0001f3a7", "1:2"]
+ODD_IDS = ["a", "A", " a", "a ", "007", "7", "NA", "null", "x,y", 'q"r']
+ODD_IDS += ["\xe9", "e\u0301", "\uff21", "\U0001f3a7", "1:2"]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -84,7 +84,8 @@ def test_biases_reach_the_exact_solution_even_where_passes_gain_least(spark):
     ids = sorted({("user", user) for user, _, _ in rows} | {("item", item) for _, item, _ in rows})
     design = np.array([[key in (("user", user), ("item", item)) for key in ids] for user, item, _ in rows], float)
     ratings = np.array([rating for _, _, rating in rows])
-    exact = np.linalg.solve(design.T @ design + 0.5 * np.diag(design.sum(axis=0)), design.T @ (ratings - ratings.mean()))
+    normal = design.T @ design + 0.5 * np.diag(design.sum(axis=0))
+    exact = np.linalg.solve(normal, design.T @ (ratings - ratings.mean()))
     fitted = parameters(FactorModels.from_training(fit_biases(matrix_of(spark, rows), penalty=0.5)))
     assert [fitted["biases", *key][0] for key in ids] == pytest.approx(exact, abs=1e-7)
 
@@ -119,7 +120,8 @@ def test_requests_are_scored_as_their_models_kind_demands(spark, saved_models):
 
 
 def test_only_newcomers_are_folded_in(spark, saved_models):
-    model, rows = saved_models.only("plain"), [("u", "a", 1.0), ("new", "b", 4.0), ("new", "c", 1.0), ("lost", "c", 2.0)]
+    model = saved_models.only("plain")
+    rows = [("u", "a", 1.0), ("new", "b", 4.0), ("new", "c", 1.0), ("lost", "c", 2.0)]
     (folded,) = fold_in_users(spark.createDataFrame(rows, RATINGS), model.users, model.items).collect()
     assert tuple(folded) == ("new", pytest.approx([8 / 8.1] * 2, rel=1e-12), 1)
 

@@ -84,6 +84,7 @@ def test_saving_replaces_the_model_and_loading_checks_the_kind(spark, tmp_path):
 def test_estimates_stay_close_for_items_that_are_thinned_out(spark):
     raters = {"all": range(6000), "half": range(3000), "third": range(0, 6000, 3), "rare": range(2)}
     matrix = matrix_of(spark, [(f"u{user}", item, 4.0) for item, users in raters.items() for user in users])
-    links = matrix.with_item_ids(similarity.unpacked(similarity.estimate_similar_pairs(matrix, 0.3)), "item", "neighbour")
+    estimates = similarity.unpacked(similarity.estimate_similar_pairs(matrix, 0.3))
+    links = matrix.with_item_ids(estimates, "item", "neighbour")
     expected = [("all", "half", 0.5**0.5), ("all", "third", 3**-0.5), ("half", "third", 6**-0.5)]
     assert_same_rows(links.select("item_id", "neighbour_id", "sim"), expected, tolerance=0.1)

@@ -43,7 +43,8 @@ def test_a_sample_size_is_rounded_half_to_even(spark, n_rows, size):
 
 
 def test_a_missing_time_is_oldest_and_ties_go_to_the_greatest_id(spark):
-    rows = [("u", "z", None), ("u", "a", -5), ("v", "\uff21", 3), ("v", "\U0001f3a7", 3), ("w", "10", None), ("w", "9", None)]
+    rows = [("u", "z", None), ("u", "a", -5), ("v", "\uff21", 3), ("v", "\U0001f3a7", 3)]
+    rows += [("w", "10", None), ("w", "9", None)]
     split = splits.hold_out_last(spark.createDataFrame(rows, ["user_id", "item_id", "rated_at"]), by=["rated_at"])
     assert_same_rows(split, [(*row, number % 2 == 1) for number, row in enumerate(rows)])
 
@@ -64,9 +65,9 @@ def test_popular_lists_skip_all_that_a_user_has_rated(spark, monkeypatch, page):
 
 def test_segments_have_charts_of_their_own(spark):
     segments = {user: len(user) % 2 for user, _, _ in ROWS} | {"new": 1, "alone": 2}
-    expected = [
-        (user, segment, [item for item, _ in chart_lists([r for r in ROWS if segments[r[0]] == segment], [user], 4)[user]])
-        for user, segment in segments.items()
-    ]
+    expected = []
+    for user, segment in segments.items():
+        entries = chart_lists([row for row in ROWS if segments[row[0]] == segment], [user], 4)[user]
+        expected.append((user, segment, [item for item, _ in entries]))
     members = spark.createDataFrame(segments.items(), "user_id string, segment int")
     assert_same_rows(popularity.most_rated_in_segment(spark.createDataFrame(ROWS, RATINGS), members, 4), expected)

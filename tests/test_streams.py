@@ -86,7 +86,8 @@ def test_daily_histogram(landing):
 
 
 def test_a_late_event_moves_the_day_of_qualifying_forward(spark, landing):
-    history = spark.createDataFrame([("u", "a"), ("u", "z"), ("v", "x"), ("v", "y"), ("v", "z")], ["user_id", "item_id"])
+    pairs = [("u", "a"), ("u", "z"), ("v", "x"), ("v", "y"), ("v", "z")]
+    history = spark.createDataFrame(pairs, ["user_id", "item_id"])
     result = landing.run_with_a_stop(lambda feed, folder: ingestion.newly_active_users(history, feed, folder, 3))
     assert_same_rows(result, [("u", 2, 4, date(2024, 1, 3))])
 
@@ -112,7 +113,11 @@ def test_lists_and_events_match_whichever_comes_first(landing, max_lateness):
 
 
 def test_every_rating_request_is_answered_once(landing, models):
-    expected = [(1, "u", "a", "m", "ok", 3), (2, None, "a", "m", "unknown_id", 0), (3, "u", "a", "M", "unknown_model", None)]
+    expected = [
+        (1, "u", "a", "m", "ok", 3),
+        (2, None, "a", "m", "unknown_id", 0),
+        (3, "u", "a", "M", "unknown_model", None),
+    ]
     requests = [(*row[:4], on(9 - row[0])) for row in expected]
     result = landing.run_with_a_stop(
         lambda stream, folder: serving.serve_predictions(models, stream, folder),
@@ -153,10 +158,12 @@ def test_files_are_ingested_once_each(spark, landing, tmp_path):
 
 
 def test_the_daily_merge_can_be_stopped_and_repeated(spark, landing):
-    history = spark.createDataFrame([("u", "a", "2", "7"), ("u", "a", "2", "7"), ("w", "a", "3", "")], SCHEMAS["ratings_raw"])
+    rows = [("u", "a", "2", "7"), ("u", "a", "2", "7"), ("w", "a", "3", "")]
+    history = spark.createDataFrame(rows, SCHEMAS["ratings_raw"])
     feed = spark.createDataFrame(FIRST + SECOND, SCHEMAS["rating_feed"])
     early = [("u", "a", 1.5, 2 * DAY, 4, "both"), ("w", "a", 3.0, None, 1, "history")]
     assert_same_rows(merge_feed(history, feed, landing.folder, through=date(2024, 1, 2)), early)
     new = [("u", "b", 5.0, None, 1, "feed"), ("u", "c", 9.0, 9, 1, "feed"), ("v", "a", 1.0, 9, 1, "feed")]
+    final = [("u", "a", 2.0, 5 * DAY, 5, "both"), early[1], *new]
     for _ in range(2):
-        assert_same_rows(merge_feed(history, feed, landing.folder), [("u", "a", 2.0, 5 * DAY, 5, "both"), early[1], *new])
+        assert_same_rows(merge_feed(history, feed, landing.folder), final)

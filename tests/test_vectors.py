@@ -20,7 +20,8 @@ def test_search_is_exact_with_ties_exclusions_and_clamping(spark, either_size, l
     members, queries = (np.round(grouped_points(n, 3, 5, seed=1) * 8) / 8 for n in (120, 50))
     members[40:80], members[0], queries[0] = members[1], 0, 0
     names, offsets = [*ODD_IDS, *(f"m{n}" for n in range(105))], np.linspace(-9, 9, 50)
-    excluded = [(f"q{q}", name) for q in range(50) for m, name in enumerate(names) if m % 7 == q % 9 or (q == 2 and m > 2)]
+    excluded = [(f"q{q}", name) for q in range(50) for m, name in enumerate(names) if m % 7 == q % 9]
+    excluded += [("q2", name) for name in names[3:]]
 
     scores, expected = np.clip(queries @ members.T + offsets[:, None], *(limits or (-np.inf, np.inf))), []
     for q, row in enumerate(scores):
