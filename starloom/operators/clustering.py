@@ -42,7 +42,8 @@ def cluster(points: DataFrame, k: int, seed: int = SEED) -> DataFrame:
 def kmeans_centres(points: DataFrame, k: int, **parameters) -> np.ndarray:
     """Up to ``k`` centres for at least one point, from ``pyspark.ml`` with the given parameters."""
     features = points.select(array_to_vector(F.col("vector")).alias("features"))
-    return np.array(KMeans(k=k, **parameters).fit(features).clusterCenters())
+    # The block solver, which dense vectors would get, fails if there are fewer than k distinct points.
+    return np.array(KMeans(k=k, solver="row", **parameters).fit(features).clusterCenters())
 
 
 def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:

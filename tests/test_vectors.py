@@ -65,7 +65,7 @@ def test_most_cells_of_a_grouped_catalogue_are_ruled_out(spark):
     [([], 0), ([1.0] * 9, 1), ([0.0, 0.0, 1.0, 5.0], 3), ([0.0] * 500 + [1e9, 1.0, 2.0, 3.0, 4.0], 5)],
 )
 def test_clusters_are_nonempty_and_keep_equal_vectors_together(spark, points, n_clusters):
-    rows = clustering.cluster(spark.createDataFrame([([x, 0.0],) for x in points], "vector array<float>"), 5).collect()
+    rows = clustering.cluster(spark.createDataFrame([([x] * 20,) for x in points], "vector array<float>"), 5).collect()
     assert {row.cluster for row in rows} == set(range(n_clusters))
     assert len({(row.vector[0], row.cluster) for row in rows}) == len(set(points))
     assert all(-1 <= row.silhouette <= 1 and (n_clusters > 1 or row.silhouette == 0) for row in rows)
