@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.kernels.arrays import best_cells, bounds, matrix, rounded, strips
+from starloom.kernels.arrays import best_cells, bounds, matrix, ranks, rounded, strips
 
-MATCHES = pa.schema({"query_id": pa.string(), "match_id": pa.string(), "score": pa.float64(), "rounded": pa.float64()})
+MATCHES = pa.schema(
+    {"query_id": pa.string(), "match_id": pa.string(), "score": pa.float64(), "rounded": pa.float64(), "rk": pa.int32()}
+)
 
 
 def nearest_centre(centres: np.ndarray, vectors: pa.Array) -> pa.Array:
@@ -126,6 +128,6 @@ def search_tile(ranking: Ranking):
             found.append((rows[kept] + strip.start, columns[kept], best[kept]))
         rows, columns, scores = map(np.concatenate, zip(*found))
         ids = [queries["query_id"].take(rows), members["match_id"].take(columns)]
-        return pa.table([*ids, scores, rounded(scores, ranking.decimals)], schema=MATCHES)
+        return pa.table([*ids, scores, rounded(scores, ranking.decimals), ranks(rows)], schema=MATCHES)
 
     return run

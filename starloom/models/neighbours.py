@@ -125,6 +125,22 @@ class NearestItems(NeighbourModel):
         outsiders = replace(self, matrix=self.matrix.with_other_users(ratings))
         return outsiders.recommend(n)
 
+    def explain(self, pairs: DataFrame) -> DataFrame:
+        """Say what each distinct ``user_id, item_id`` that has a prediction owes it to.
+
+        Adds the most similar item that the user rated above 0, as ``because_item_id`` with ``because_rating`` and
+        ``sim``, and ``weight_share``, its share of the weight of all ``n_used`` such items.
+        """
+        rated = self.matrix.ratings().where("rating > 0").toDF("user_id", "because_item_id", "because_rating")
+        links = self.similarities().toDF("item_id", "because_item_id", "sim", "nearness")
+        votes = pairs.join(links, "item_id").join(rated, ["user_id", "because_item_id"])
+        explained = votes.groupBy(pairs.columns).agg(
+            F.expr("min_by(struct(because_item_id, because_rating, sim), nearness) AS nearest"),
+            F.expr("max(sim) / sum(sim) AS weight_share"),
+            F.expr("int(count(*)) AS n_used"),
+        )
+        return explained.select(*pairs.columns, "nearest.*", "weight_share", "n_used")
+
     def _score(self, request: Request) -> DataFrame:
         links = self.links.select("item", "neighbour", "sim")
         links = links.join(self.catalogue, "item") if request.n else links.selectExpr("*", "item AS tie_order")

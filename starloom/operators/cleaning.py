@@ -41,7 +41,10 @@ def valid_ratings(raw: DataFrame) -> DataFrame:
 
 
 def valid_events(feed: DataFrame) -> DataFrame:
-    """The valid events of a batch or stream, each once however often and however late it was delivered."""
+    """The valid events of a batch or stream, each once however often and however late it was delivered.
+
+    Copies share their first time of arrival. Having it in the key lets a filter on that time reach the scan.
+    """
     return valid_ratings(feed).dropDuplicates(["event_id", "received_at"])
 
 

@@ -133,7 +133,8 @@ class Training:
             if stop < last_pass:
                 inbox = self._solve_and_send("user", inbox)
             else:
-                self._version = self._version.publish("users", replace={"user_state": self._solve("user", inbox)})
+                users = {"user_state": self._solve("user", inbox)}
+                self._version = self._version.publish("users", replace=users, facts={"users_pass": stop})
                 inbox = self._send("user", self._version.table("user_state"))
             items = self._solve("item", inbox).withColumn("epoch", F.lit(stop))
             saved = {"saved_passes": [*self._version.facts["saved_passes"], stop]}
@@ -141,15 +142,19 @@ class Training:
         return self
 
     def vectors(self, side: str) -> DataFrame:
-        """``<side>_id, model_name, bias, features, n_ratings`` at the end of the last :meth:`run_to`."""
+        """``<side>_id, model_name, bias, features, n_ratings`` after the last saved pass."""
         if not self.passes_done:
             raise ValueError("a fit needs at least one pass")
-        return self._as_rows(side, self._version.table(f"{side}_state", last_part_only=True))
+        if side == "item":
+            return self._as_rows(side, self._item_state())
+        if self._version.facts.get("users_pass") == self.passes_done:
+            return self._as_rows(side, self._version.table("user_state"))
+        # Only the last pass of a run saves its users; after any other they are solved again.
+        return self._users_for(self._item_state())
 
     def users_given(self, item_vectors: DataFrame) -> DataFrame:
         """The best user vectors, as in :meth:`vectors`, for fixed ``item_id, vector`` (factors, then bias)."""
-        items = self._version.table("item_ids").join(item_vectors, "item_id")
-        return self._as_rows("user", self._solve("user", self._send("item", self._as_state(items))))
+        return self._users_for(self._as_state(self._version.table("item_ids").join(item_vectors, "item_id")))
 
     def progress(self) -> DataFrame:
         """``model_name, epoch, resumed, n_ratings, train_rmse, loss`` for each saved pass."""
@@ -168,9 +173,12 @@ class Training:
             F.try_divide(F.expr("squared_error + penalty"), n_ratings).alias("loss"),
         )
 
+    def _users_for(self, item_state: DataFrame) -> DataFrame:
+        return self._as_rows("user", self._solve("user", self._send("item", item_state)))
+
     def _item_state(self) -> DataFrame:
         if self.passes_done:
-            return self._version.table("item_state", last_part_only=True).drop("epoch", "resumed")
+            return self._version.table("item_state", last_part_only=True).drop("epoch")
         start = [_initial_vector(spec, self.mean_rating, self._version.facts["seed"]) for spec in self.specs]
         return self._as_state(self._version.table("item_ids").selectExpr("code", f"concat({', '.join(start)}) vector"))
 

@@ -40,7 +40,8 @@ class Request:
     def of_users(self, condition: str) -> "Request":
         """The share of the request that concerns the users whose lists meet a condition."""
         lists = self.lists.where(condition)
-        return replace(self, lists=lists, asked=self.asked and self.asked.join(lists, "user_id", "left_semi"))
+        asked = None if self.asked is None else self.asked.join(lists, "user_id", "left_semi")
+        return replace(self, lists=lists, asked=asked)
 
     def in_parts(self, n_parts: int) -> list[DataFrame]:
         """The lists and any asked pairs as ``user_id, items, ratings, part``, for items cut into parts.
@@ -111,9 +112,14 @@ def score_in_tiles(request: Request, links: DataFrame, catalogue: DataFrame, rul
         math.ceil(count_blocks(spark, shape.n_ratings * shape.n_items, math.inf, _LEAST_TERMS) / n_shards),
     )
 
-    users = union_all(request.in_parts(n_parts)).selectExpr("*", f"pmod(hash(user_id), {n_shards}) AS shard")
+    own_shard = f"pmod(hash(user_id), {n_shards}) AS shard"
+    users = union_all(request.in_parts(n_parts)).selectExpr("*", own_shard)
     items = links.select("item", "neighbour", "sim").unionByName(catalogue, allowMissingColumns=True)
-    items = items.selectExpr("*", f"item % {n_parts} AS part", f"explode(sequence(0, {n_shards - 1})) AS shard")
+    items = items.selectExpr("*", f"item % {n_parts} AS part")
+    if request.n:
+        items = items.selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard")
+    else:
+        items = items.join(request.asked.selectExpr("item", own_shard).distinct(), "item")
     in_tile = [f"int(shard * {n_parts} + part) AS block", "* EXCEPT (shard, part)"]
     user_tiles, item_tiles = (by_block(side.selectExpr(in_tile), n_parts * n_shards) for side in (users, items))
     answers = user_tiles.cogroup(item_tiles).applyInArrow(score_tile(rule, request.n), _ANSWERS)

@@ -52,11 +52,10 @@ def best_matches(
     cell_size = min(CELL_SIZE, tile_side)
     if n_queries and n_members > (cell_size if miss_rate else tile_side):
         n_cells = min(MAX_CELLS, math.ceil(n_members / cell_size))
-        found = search.through_cells(queries, catalogue, n_members, n_cells, miss_rate)
-    else:
-        visits, members = (side.withColumn("cluster", F.lit(0)) for side in (queries, catalogue))
-        found = search.visit(visits, members, [n_queries], [n_members])
-    return search.ranked(found)
+        return search.through_cells(queries, catalogue, n_members, n_cells, miss_rate)
+    # Here each query meets the whole catalogue in one tile, so what the tile finds is final.
+    visits, members = (side.withColumn("cluster", F.lit(0)) for side in (queries, catalogue))
+    return search.visit(visits, members, [n_queries], [n_members])
 
 
 def nearest_by_cosine(vectors: DataFrame, id_column: str, n: int, miss_rate: float = 0.0) -> DataFrame:
@@ -112,7 +111,7 @@ class _TiledSearch:
         other_cells = F.array_remove(could_reach("vector", F.expr("bar - offset")), F.col("cluster"))
         further = further.withColumn("cells", other_cells).drop("score")
         further_visits = materialize(further, "visits").withColumn("cluster", F.explode("cells"))
-        return visit_all(further_visits).unionByName(first_found.drop("rk"))
+        return self.ranked(visit_all(further_visits).unionByName(first_found))
 
     def visit(self, visits: DataFrame, members: DataFrame, visitors: list[int], sizes: list[int]) -> DataFrame:
         """Score each visit against its cell. The lists give each cell's number of visits and of members."""

@@ -14,7 +14,7 @@ from starloom.operators.matrix import RatingMatrix
 from starloom.plans import backtesting, evaluation, held_out, tuning, validation
 from starloom.queries import inputs
 from starloom.session import concurrently
-from starloom.sources.scratch import scratch_path
+from starloom.sources.scratch import materialize, scratch_path
 from starloom.sources.tables import read_table
 
 
@@ -38,6 +38,12 @@ def validate_global_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate(spark, inputs.history_path(data_dir), scratch_path(spark, "validation"), "global_kfold")
 
 
+def validate_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second opinion on one rating per user, with those ratings kept out of both fits."""
+    output_dir = scratch_path(spark, "validation")
+    return validation.validate(spark, inputs.history_path(data_dir), output_dir, "leave_one_out", refit=True)
+
+
 def corated_leakage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much fitting on the test rows flatters the common-rater model's rating error."""
     return validation.leakage_gap(inputs.clean(spark, data_dir))
@@ -105,4 +111,4 @@ def _fit_without_last_rating(spark: SparkSession, data_dir: str) -> tuple[Neares
 
 def _served_and_relevant(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     relevant = valid_ratings(read_table(spark, data_dir, "rating_feed")).select(PAIR).distinct()
-    return read_table(spark, data_dir, "served_lists"), relevant
+    return read_table(spark, data_dir, "served_lists"), materialize(relevant, "relevant")

@@ -30,6 +30,12 @@ def knn_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.saved_neighbours(spark, data_dir).recommend()
 
 
+def knn_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every top-10 entry with the rating that it mostly rests on, for "because you rated ..." captions."""
+    model = inputs.saved_neighbours(spark, data_dir)
+    return model.explain(model.recommend())
+
+
 def knn_recommend_light_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 10 for the users whom cleaning dropped, from their few ratings and the trained neighbours."""
     matrix, pairs = inputs.matrix(spark, data_dir), rated_pairs(read_table(spark, data_dir, "ratings_raw"))

@@ -104,6 +104,14 @@ KNN_PREDICT = f"""
 
 KNN_RECOMMEND = f"WITH {MODEL} SELECT * FROM knn_lists"
 
+KNN_EXPLAIN = f"""
+    WITH {MODEL}
+    SELECT entry.*, arg_min(neighbour_id, link.rk) AS because_item_id, arg_min(rating, link.rk) AS because_rating,
+        max(sim) AS sim, max(sim) / sum(sim) AS weight_share, count(*)::INT AS n_used
+    FROM knn_lists entry JOIN neighbours link USING (item_id)
+    JOIN clean ON clean.user_id = entry.user_id AND clean.item_id = neighbour_id
+    WHERE rating > 0 GROUP BY ALL"""
+
 KNN_RECOMMEND_LIGHT_USERS = f"""
     WITH {MODEL}, light AS (FROM pairs ANTI JOIN clean USING (user_id))
     SELECT * FROM {lists(predictions("neighbours", "light"), "light", "clean")}"""

@@ -10,14 +10,9 @@ from starloom.sources.tables import SCHEMAS
 RAW_SCHEMA = SCHEMAS["ratings_raw"]
 CLEAN_SCHEMA = "user_id string, item_id string, rating double, rated_at bigint"
 
-# Standard CSV quoting and no trimming, so that every id survives a round trip unchanged.
-_CLEAN_FORMAT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Standard CSV quoting and no trimming, so that ids stay as they are.
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CLEAN_FORMAT = {**_DIALECT, "header": True, "lineSep": "\n"}
 # The path in a file's metadata is URL-encoded, except for plus signs.
 _LINE_COLUMNS = ("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name", "value AS raw_line")
 _LINE_FORMAT = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -56,9 +51,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def read_raw_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Read unparsed ratings: Parquet if the path ends in ``.parquet``, else headerless CSV."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(RAW_SCHEMA).parquet(path)
-    return split_lines(read_lines(spark, path)).drop("file_name", "raw_line", "damage")
+    reader = spark.read.schema(RAW_SCHEMA)
+    return reader.parquet(path) if path.rstrip("/").endswith(".parquet") else reader.csv(path, **_DIALECT)
 
 
 def write_clean_csv(ratings: DataFrame, path: str) -> None:
