@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from starloom.kernels.arrays import STRIP_CELLS, Scale, bounds, distinct, find, flat, places, ranges, ranks
-from starloom.kernels.users import ANSWERS, Users
+from starloom.kernels.users import ANSWERS, PerUser, Users
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,18 @@ class _Ballots:
         return _Ballots(sources, starts, keys[order], candidates[order], flat(links["sims"])[order], items)
 
 
+@dataclass(frozen=True)
+class _Tally:
+    """The sums of the votes for pairs of user and candidate, sorted by both, which ``keys`` combine."""
+
+    keys: np.ndarray
+    owners: np.ndarray
+    candidates: np.ndarray
+    weighted: np.ndarray
+    weights: np.ndarray
+    n_used: np.ndarray
+
+
 def score_block(scale: Scale, n: int):
     """The task for one block, which answers the asked pairs that have a vote and lists ``n`` items per user.
 
@@ -46,70 +58,85 @@ def score_block(scale: Scale, n: int):
     def run(rows: pa.Table, links: pa.Table) -> pa.Table:
         if not len(rows) or not len(links):
             return ANSWERS.empty_table()
-        users, ballots = Users.read(rows), _Ballots.read(links)
-        rated, asked, width = users.rated, users.asked, len(ballots.items)
-        sources = np.where(rated.ratings > 0, places(rated.items, ballots.sources), -1)
-        all_votes = np.where(sources >= 0, np.diff(ballots.starts)[sources], 0)
-        n_votes, longest = _shorten_longest(all_votes, rated.owners, len(users.ids), n)
-        seen = _keys(rated.owners, np.where(rated.ratings != 0, places(rated.items, ballots.items), -1), width)
-        wanted = _keys(asked.owners, places(asked.items, ballots.items), width)
-
-        parts = []
-        for first, stop in _runs(np.concatenate([[0], np.cumsum(n_votes)])[rated.starts]):
-            own, questions = rated.of(first, stop), wanted[asked.of(first, stop)]
-            votes = ranges(ballots.starts[sources[own]], n_votes[own])
-            vote_keys = np.repeat(rated.owners[own] * width, n_votes[own]) + ballots.candidates[votes]
-            keys, slots = _group(np.concatenate([vote_keys, questions[questions >= 0]]), first * width, stop * width)
-            slots, sims = slots[: len(votes)], ballots.sims[votes]
-            terms = (sims * np.repeat(rated.ratings[own], n_votes[own]), sims, None)
-            weighted, weights, n_used = (np.bincount(slots, values, len(keys)).astype(float) for values in terms)
-            owners, candidates = np.divmod(keys, width)
-
-            # Candidates that were reached in another way still get their vote from the rest of a shortened ballot.
-            unsure = np.flatnonzero(longest[owners] >= 0)
-            entry = longest[owners[unsure]]
-            link = find(sources[entry] * width + candidates[unsure], ballots.keys)
-            skipped = link >= ballots.starts[sources[entry]] + n_votes[entry]
-            unsure, entry, link = unsure[skipped], entry[skipped], link[skipped]
-            weighted[unsure] += ballots.sims[link] * rated.ratings[entry]
-            weights[unsure] += ballots.sims[link]
-            n_used[unsure] += 1
-
-            has_vote = n_used > 0
-            stars = scale.whole_stars(np.divide(weighted, weights, out=weighted, where=has_vote))
-            answered = np.flatnonzero(has_vote & _is_among(keys, questions))
-            eligible = np.flatnonzero(has_vote & ~_is_among(keys, seen[own])) if n else answered[:0]
-            ordered = eligible[np.argsort(owners[eligible] * (scale.high + 1) - stars[eligible], kind="stable")]
-            place = ranks(owners[ordered])
-            chosen = np.concatenate([answered, ordered[place <= n]])
-            rk = np.concatenate([np.zeros(len(answered), int), place[place <= n]])
-            parts.append((owners[chosen], ballots.items[candidates[chosen]], stars[chosen], n_used[chosen], rk))
-        return users.answers(parts)
+        users = Users.read(rows)
+        poll = _Poll(users, _Ballots.read(links), scale, n)
+        return users.answers([part for first, stop in poll.runs() for part in poll.answers(first, stop)])
 
     return run
 
 
-def _shorten_longest(n_votes: np.ndarray, owners: np.ndarray, n_users: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each user's longest ballot, so that an item that is everyone's neighbour costs no more than others.
+class _Poll:
+    """Counts a block's votes, for a run of users at a time.
 
-    The candidates that only this ballot reaches all get the same score, so just the first ``n`` of them can be
-    listed. Gives the new numbers of votes, and each user's entry that was cut, or -1.
+    An item that is everyone's neighbour would have each of its raters vote for the whole catalogue. But the
+    candidates that only one ballot reaches all get the same score, so just the first ``n`` of them can be listed.
+    A ballot that is longer than all of the user's others together is therefore cut short, and its remaining
+    votes are looked up only for candidates that are reached in another way. No answer changes.
     """
-    needed = n + np.bincount(owners, n_votes + 1, n_users).astype(np.int64)[owners] - n_votes
-    cut = np.flatnonzero(n_votes > needed)
-    longest = np.full(n_users, -1)
-    longest[owners[cut]] = cut
-    return np.minimum(n_votes, needed), longest
-
-
-def _keys(owners: np.ndarray, candidates: np.ndarray, width: int) -> np.ndarray:
-    return np.where(candidates >= 0, owners * width + candidates, -1)
-
 
-def _runs(votes_before: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of users with about ``STRIP_CELLS`` votes each."""
-    firsts = np.unique(votes_before[:-1] // STRIP_CELLS, return_index=True)[1]
-    return zip(firsts, [*firsts[1:], len(votes_before) - 1])
+    def __init__(self, users: Users, ballots: _Ballots, scale: Scale, n: int):
+        self.rated, self.asked, self.ballots, self.scale, self.n = users.rated, users.asked, ballots, scale, n
+        self.width = len(ballots.items)
+        self.seen_keys = np.where(self.rated.ratings != 0, self._keys(self.rated), -1)
+        self.asked_keys = self._keys(self.asked)
+
+        # For each rating, its ballot and how many votes on it are counted; for each user, the rating that was cut.
+        self.sources = np.where(self.rated.ratings > 0, places(self.rated.items, ballots.sources), -1)
+        lengths = np.where(self.sources >= 0, np.diff(ballots.starts)[self.sources], 0)
+        enough = n + np.bincount(self.rated.owners, lengths + 1).astype(np.int64)[self.rated.owners] - lengths
+        self.n_votes = np.minimum(lengths, enough)
+        self.cut_rating = np.full(len(users.ids), -1)
+        self.cut_rating[self.rated.owners[lengths > enough]] = np.flatnonzero(lengths > enough)
+
+    def runs(self) -> Iterator[tuple[int, int]]:
+        """Runs of users with about ``STRIP_CELLS`` votes each."""
+        votes_before = np.concatenate([[0], np.cumsum(self.n_votes)])[self.rated.starts[:-1]]
+        firsts = np.unique(votes_before // STRIP_CELLS, return_index=True)[1]
+        return zip(firsts, [*firsts[1:], len(votes_before)])
+
+    def answers(self, first: int, stop: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The answer columns for a run's asked pairs, and for its lists."""
+        questions = self.asked_keys[self.asked.of(first, stop)]
+        tally = self._count(first, stop, questions[questions >= 0])
+        self._add_cut_votes(tally)
+        has_vote = tally.n_used > 0
+        stars = self.scale.whole_stars(tally.weighted / np.where(has_vote, tally.weights, 1))
+
+        def columns(chosen: np.ndarray, rk: np.ndarray) -> tuple[np.ndarray, ...]:
+            items = self.ballots.items[tally.candidates[chosen]]
+            return tally.owners[chosen], items, stars[chosen], tally.n_used[chosen], rk
+
+        answered = np.flatnonzero(has_vote & _is_among(tally.keys, questions))
+        yield columns(answered, np.zeros_like(answered))
+        if self.n:
+            unseen = np.flatnonzero(has_vote & ~_is_among(tally.keys, self.seen_keys[self.rated.of(first, stop)]))
+            ordered = unseen[np.argsort(tally.owners[unseen] * (self.scale.high + 1) - stars[unseen], kind="stable")]
+            rk = ranks(tally.owners[ordered])
+            yield columns(ordered[rk <= self.n], rk[rk <= self.n])
+
+    def _keys(self, entries: PerUser) -> np.ndarray:
+        candidates = places(entries.items, self.ballots.items)
+        return np.where(candidates >= 0, entries.owners * self.width + candidates, -1)
+
+    def _count(self, first: int, stop: int, further_keys: np.ndarray) -> _Tally:
+        own = self.rated.of(first, stop)
+        votes = ranges(self.ballots.starts[self.sources[own]], self.n_votes[own])
+        voters, ratings = (np.repeat(x[own], self.n_votes[own]) for x in (self.rated.owners, self.rated.ratings))
+        all_keys = np.concatenate([voters * self.width + self.ballots.candidates[votes], further_keys])
+        keys, slots = _group(all_keys, first * self.width, stop * self.width)
+        slots, sims = slots[: len(votes)], self.ballots.sims[votes]
+        sums = (np.bincount(slots, terms, len(keys)).astype(float) for terms in (sims * ratings, sims, None))
+        return _Tally(keys, *np.divmod(keys, self.width), *sums)
+
+    def _add_cut_votes(self, tally: _Tally) -> None:
+        pairs = np.flatnonzero(self.cut_rating[tally.owners] >= 0)
+        cut = self.cut_rating[tally.owners[pairs]]
+        votes = find(self.sources[cut] * self.width + tally.candidates[pairs], self.ballots.keys)
+        uncounted = votes >= self.ballots.starts[self.sources[cut]] + self.n_votes[cut]
+        pairs, sims = pairs[uncounted], self.ballots.sims[votes[uncounted]]
+        tally.weighted[pairs] += sims * self.rated.ratings[cut[uncounted]]
+        tally.weights[pairs] += sims
+        tally.n_used[pairs] += 1
 
 
 def _group(keys: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.defaults import LIST_LENGTH, MAX_STARS, MIN_STARS, N_PASSES, NO_ANSWER, PENALTY, SCORE_DECIMALS
-from starloom.functions.stars import whole_stars
+from starloom.functions.stars import clamp, whole_stars
 from starloom.functions.vectors import dot
 from starloom.kernels.geometry import Ranking
 from starloom.operators.factorisation import FactorSpec, Training
@@ -128,22 +128,21 @@ class FactorModels:
         """
         if strict and (examples := self._unknown(requests).select("model_name", "side", "id").take(3)):
             raise UnknownIdError(f"ids without a vector, for example {[tuple(row) for row in examples]}")
-        rows = requests
-        for side, table in self._sides():
-            key = [f"{side}_id", "model_name"]
-            rows = rows.join(table.selectExpr(*key, f"bias {side}_bias", f"features {side}_features"), key, "left")
-
         status = (
             F.when(~F.coalesce(self._is_known_model(), F.lit(False)), "unknown_model")
-            .when(F.isnull("user_features") | F.isnull("item_features"), "unknown_id")
+            .when(F.isnull("interaction"), "unknown_id")
             .otherwise("ok")
         )
-        baseline = F.coalesce(self._global_mean() + F.expr("nvl(user_bias, 0) + nvl(item_bias, 0)"), F.lit(0.0))
-        raw_score = F.when(F.col("status") == "ok", baseline + dot("user_features", "item_features"))
+        raw_score = F.when(F.col("status") == "ok", F.col("baseline") + F.col("interaction"))
         prediction = F.when(F.col("status") == "unknown_id", NO_ANSWER).otherwise(whole_stars(F.col("raw_score")))
-        scored = rows.withColumn("status", status).withColumn("raw_score", raw_score)
+        scored = self._with_terms(requests).withColumn("status", status).withColumn("raw_score", raw_score)
         return scored.select(*requests.columns, "status", "raw_score", prediction.alias("prediction"))
 
+    def estimate(self, requests: DataFrame) -> DataFrame:
+        """Add ``estimate``, the raw score clamped to the scale; an unknown id adds neither bias nor factors."""
+        estimate = clamp(F.expr("baseline + nvl(interaction, 0)"))
+        return self._with_terms(requests).select(*requests.columns, estimate.alias("estimate"))
+
     def unknown_ids(self, requests: DataFrame) -> DataFrame:
         """``model_name, side, id, n_requests, first_request_id`` for ids without a vector; null shows as ''."""
         unknown = self._unknown(requests).fillna({"id": ""})
@@ -188,6 +187,15 @@ class FactorModels:
         lists = matches.select(F.lit(name), "query_id", "rk", "match_id", "score", whole_stars(F.col("score")))
         return lists.toDF("model_name", "user_id", "rk", "item_id", "raw_score", "score")
 
+    def _with_terms(self, requests: DataFrame) -> DataFrame:
+        """Add the two terms of the raw score: ``baseline``, and ``interaction``, null without both vectors."""
+        rows = requests
+        for side, table in self._sides():
+            key = [f"{side}_id", "model_name"]
+            rows = rows.join(table.selectExpr(*key, f"bias {side}_bias", f"features {side}_features"), key, "left")
+        baseline = F.coalesce(self._global_mean() + F.expr("nvl(user_bias, 0) + nvl(item_bias, 0)"), F.lit(0.0))
+        return rows.withColumns({"baseline": baseline, "interaction": dot("user_features", "item_features")})
+
     def _unknown(self, requests: DataFrame) -> DataFrame:
         asked = requests.where(self._is_known_model())
         return union_all(

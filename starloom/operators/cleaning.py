@@ -11,7 +11,7 @@ from starloom.functions.parsing import parse_number, parse_whole_number
 from starloom.operators.blocks import task_capacity
 from starloom.operators.relational import IdSet, union_all
 from starloom.sources.rating_files import split_lines
-from starloom.sources.scratch import materialize, materialize_and_measure
+from starloom.sources.scratch import materialize, materialize_and_measure, separate_scratch
 
 PAIR = ["user_id", "item_id"]
 HAS_IDS = "user_id <> '' AND item_id <> ''"
@@ -155,13 +155,16 @@ def dense_core(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) ->
     kept, since an id that once fell short can only fall shorter.
     """
     pairs = core = pairs_of_active_users(raw, thresholds.min_user)
-    counts = {}
+    counts, earlier_scratch = {}, None
     for key, threshold in cycle([("item_id", thresholds.min_item), ("user_id", thresholds.min_user)]):
-        survivors = IdSet.of(frequent_ids(core, key, threshold), key)
-        if survivors.count == counts.get(key):
-            break
-        core, counts[key] = survivors.filter(pairs), survivors.count
-    return survivors.filter(core)
+        with separate_scratch(raw.sparkSession) as scratch:
+            survivors = IdSet.of(frequent_ids(core, key, threshold), key)
+            if survivors.count == counts.get(key):
+                return survivors.filter(core)
+            core, counts[key] = survivors.filter(pairs), survivors.count
+        if earlier_scratch:
+            earlier_scratch.remove()
+        earlier_scratch = scratch
 
 
 def _is_missing(name: str) -> Column:

@@ -31,29 +31,39 @@ def star_histogram(**stages: DataFrame) -> DataFrame:
         ratings.select(F.lit(stage).alias("stage"), star_bin(F.col("rating")).alias("stars"))
         for stage, ratings in stages.items()
     )
-    counts = binned.groupBy("stage", "stars").agg(F.count("*").alias("n_ratings"))
-    bins = report_rows(binned.sparkSession, stage=list(stages), stars=range(MIN_STARS, MAX_STARS + 1))
-    return bins.join(counts, ["stage", "stars"], "left").fillna({"n_ratings": 0})
+    bins = report_rows(binned.sparkSession, stage=list(stages), stars=range(MIN_STARS, MAX_STARS + 1), is_bin=[True])
+    # Joining to the bins instead would make Spark push a copy of all the parsing below it as a null filter.
+    counts = binned.unionByName(bins, allowMissingColumns=True).groupBy("stage", "stars")
+    counts = counts.agg(F.expr("count(*) - 1 AS n_ratings"), F.expr("any(is_bin) AS is_bin"))
+    return counts.where("is_bin").drop("is_bin")
 
 
 def cleaning_funnel(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """``stage, n_rows, n_users, n_items`` after each stage of cleaning, from one reading of the input."""
+    stages = ["raw", "valid", "merged", "active_users", "clean"]
+
+    def rows_per(key: str, pairs: DataFrame, counted: Sequence[str]) -> DataFrame:
+        return pairs.groupBy(key).agg(*(F.sum(stage).alias(stage) for stage in counted))
+
+    def by_stage(side: str, ids: DataFrame) -> DataFrame:
+        rows = ids.withColumnRenamed(f"{side}_id", "id").unpivot("id", None, "stage", "n")
+        return rows.withColumn("side", F.lit(side))
+
     is_valid = F.expr(HAS_IDS) & parse_number(F.col("rating")).isNotNull()
     pairs = raw.groupBy(PAIR).agg(F.count("*").alias("raw"), F.count_if(is_valid).alias("valid"))
-    pairs = materialize(pairs, "pairs").withColumn("merged", F.expr("bigint(valid > 0)"))
-    for earlier, stage, key, threshold in (
-        ("merged", "active_users", "user_id", thresholds.min_user),
-        ("active_users", "clean", "item_id", thresholds.min_item),
-    ):
-        kept = pairs.groupBy(key).agg(F.expr(f"sum({earlier}) >= {threshold} AS kept")).where("kept")
-        pairs = lookup(pairs, kept, key, "left").withColumn(stage, F.expr(f"if(kept, {earlier}, 0)")).drop("kept")
+    pairs = materialize(pairs, "pairs").selectExpr("*", "int(valid > 0) AS merged")
+    users = materialize(rows_per("user_id", pairs, stages[:3]), "users")
+    users = users.selectExpr("*", f"if(merged >= {thresholds.min_user}, merged, 0) AS active_users")
+    pairs = pairs.join(users.where("active_users > 0").selectExpr("user_id", "1 AS is_active"), "user_id", "left")
+    pairs = pairs.selectExpr("*", "merged * is_active AS active_users")
+    items = materialize(rows_per("item_id", pairs, stages[:4]), "items")
+    items = items.selectExpr("*", f"if(active_users >= {thresholds.min_item}, active_users, 0) AS clean")
+    clean_pairs = pairs.where("active_users > 0").join(items.where("clean > 0"), "item_id", "left_semi")
+    clean_users = clean_pairs.groupBy("user_id").agg(F.count("*").alias("clean"))
 
-    stages = ["raw", "valid", "merged", "active_users", "clean"]
-    sides = pairs.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)", *stages)
-    per_id = sides.groupBy("side", "id").agg(*(F.sum(stage).alias(stage) for stage in stages))
-    by_stage = per_id.unpivot(["side", "id"], stages, "stage", "n").groupBy("stage")
-    counts = by_stage.agg(
-        F.expr("sum(n) FILTER (WHERE side = 'user') AS n_rows"),
+    per_id = union_all([by_stage("user", users), by_stage("user", clean_users), by_stage("item", items)])
+    counts = per_id.groupBy("stage").agg(
+        F.expr("sum(n) FILTER (WHERE side = 'item') AS n_rows"),
         *(F.expr(f"count_if(side = '{side}' AND id <> '' AND n > 0) AS n_{side}s") for side in ("user", "item")),
     )
     return report_rows(raw.sparkSession, stage=stages).join(counts, "stage", "left").fillna(0)

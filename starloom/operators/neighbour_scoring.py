@@ -70,8 +70,9 @@ def vote_in_blocks(request: Request, links: DataFrame, k: int) -> DataFrame:
     n_blocks = count_blocks(spark, shape.n_ratings * k, room * k if all_links_fit else room, _LEAST_VOTES)
     n_slices = math.ceil(16 * (shape.n_items + 1) / room)
 
-    lists, *asked = request.in_parts(1 if request.n else n_slices)
-    block = f"pmod(hash(user_id, part), {n_blocks}) AS block"
+    # A user who asks about much of a large catalogue is served in parts, each in a different block.
+    lists, *asked = request.in_parts(1 if request.n else min(n_slices, n_blocks))
+    block = f"int(pmod(bigint(hash(user_id)) + part, {n_blocks})) AS block"
     users = union_all([lists, *asked]).selectExpr(block, "* EXCEPT (part)")
     needed = lists.selectExpr(block, "explode(items) AS neighbour").distinct()
     ballots = (

@@ -81,7 +81,7 @@ def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure) -> DataFr
     """Multiply ``lists``, the matrix's rows with ``weights`` for ``items``, by their transpose."""
     spark, shape = lists.sparkSession, matrix.shape
     block_entries = task_capacity(spark) // 2
-    all_lists_fit = shape.n_ratings <= block_entries
+    all_lists_fit = shape.n_ratings <= block_entries and not shape.n_partial_lists
     most_products = _MOST_PRODUCTS if all_lists_fit else block_entries
     n_blocks = count_blocks(spark, shape.n_products, most_products, _LEAST_PRODUCTS)
 
@@ -91,6 +91,7 @@ def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure) -> DataFr
         return by_block(visits, n_blocks).applyInArrow(multiply_block(measure, n_blocks, finished), schema)
 
     if all_lists_fit:
+        # No block can overflow, and each list shows by itself which blocks need it.
         blocks = f"explode(array_distinct(transform(items, item -> int(item % {n_blocks})))) AS block"
         return multiply(lists.selectExpr(blocks, "items", "weights"), finished=True)
 

@@ -1,5 +1,6 @@
 """Small files and folders on any file system that the session can reach."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,13 +15,18 @@ class FileSystem:
 
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in name order."""
-        return [match.getPath().toString() for match in self._hadoop.globStatus(self._path(pattern)) or []]
+        return [match.getPath().toString() for match in self._glob(pattern)]
 
     def last_match(self, pattern: str) -> str | None:
         """The last of those paths, at a cost that does not grow with their number."""
-        matches = self._hadoop.globStatus(self._path(pattern))
+        matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def holds_only_output(self, path: str) -> bool:
+        """Whether a path is unused, or a folder with nothing but the files that a Spark write leaves."""
+        everything, written = (self._glob(f"{path}/{names}") for names in ("*", "{part-*,_*,.*.crc}"))
+        return len(everything) == len(written) and not self._hadoop.isFile(self._path(path))
+
     def read_text(self, path: str) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))
@@ -40,6 +46,9 @@ class FileSystem:
         if self._hadoop.exists(final) or not self._hadoop.rename(draft, final):
             raise FileExistsError(f"another job has written {path}")
 
+    def _glob(self, pattern: str) -> Sequence:
+        return self._hadoop.globStatus(self._path(pattern)) or []
+
 
 class OwnFolder(FileSystem):
     """A newly made folder with a unique name. It is removed on request, or when the application ends."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.parsing import csv_fields, is_csv_record
-from starloom.sources.tables import SCHEMAS
+from starloom.sources.tables import SCHEMAS, replacing
 
 RAW_SCHEMA = SCHEMAS["ratings_raw"]
 CLEAN_SCHEMA = "user_id string, item_id string, rating double, rated_at bigint"
@@ -58,7 +58,7 @@ def read_raw_ratings(spark: SparkSession, path: str) -> DataFrame:
 def write_clean_csv(ratings: DataFrame, path: str) -> None:
     """Write typed ratings as CSV with a header, in place of any earlier output."""
     columns = ratings.select(StructType.fromDDL(CLEAN_SCHEMA).fieldNames())
-    columns.write.mode("overwrite").options(**_CLEAN_FORMAT).csv(path)
+    replacing(columns, path).options(**_CLEAN_FORMAT).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:

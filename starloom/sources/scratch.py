@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.sources.files import OwnFolder
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
-_temporary_folder: ContextVar[OwnFolder | None] = ContextVar("temporary_folder", default=None)
+_separate_folder: ContextVar[OwnFolder | None] = ContextVar("separate_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,21 +41,20 @@ def _application_folder(spark: SparkSession) -> OwnFolder:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application, or the enclosing :func:`temporary_scratch`."""
-    folder = _temporary_folder.get() or _application_folder(spark)
+    """An unused path that lasts as long as the application, unless :func:`separate_scratch` is in force."""
+    folder = _separate_folder.get() or _application_folder(spark)
     return f"{folder.path}/{label}-{uuid4().hex}"
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, as loops and streams must."""
+def separate_scratch(spark: SparkSession) -> Iterator[OwnFolder]:
+    """Put the scratch tables made inside the block into a folder of their own, for a loop to remove later."""
     folder = OwnFolder(spark, shared_folder(spark))
-    token = _temporary_folder.set(folder)
+    token = _separate_folder.set(folder)
     try:
-        yield
+        yield folder
     finally:
-        _temporary_folder.reset(token)
-        folder.remove()
+        _separate_folder.reset(token)
 
 
 def materialize(table: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:

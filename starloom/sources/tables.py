@@ -1,6 +1,8 @@
 """The standard tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from starloom.sources.files import FileSystem
 
 SCHEMAS = {
     "ratings_raw": "user_id string, item_id string, rating string, rated_at string",
@@ -40,7 +42,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
+def replacing(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at the path. A path that holds anything else is refused."""
+    if not FileSystem(table.sparkSession, path).holds_only_output(path):
+        raise FileExistsError(f"{path} holds something other than earlier output")
+    return table.write.mode("overwrite")
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write Parquet in place of any earlier output, and return the written table."""
-    table.write.mode("overwrite").parquet(path)
+    replacing(table, path).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starloom.sources.scratch import materialize, temporary_scratch
+from starloom.sources.scratch import materialize, separate_scratch
+from starloom.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,9 @@ def for_each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame, st
     spark = rows.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
-        with temporary_scratch(spark):
+        with separate_scratch(spark) as scratch:
             handle(materialize(batch, "batch", spark), f"batch-{number}")
+        scratch.remove()
 
     return _checkpointed(rows, folder).foreachBatch(run)
 
@@ -57,7 +59,7 @@ class BatchTable:
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Store the rows of the named batch."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{batch}")
+        write_table(rows, f"{self.folder}/{batch}")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

@@ -43,6 +43,9 @@ class Neighbours:
             ordered = [(minus, other) for minus, other in ordered if other != item][: self.k]
         return {other: -minus for minus, other in ordered if minus < 0 or (minus and self.kind == "full")}
 
+    def links(self) -> list[tuple[str, str, float]]:
+        return [(item, *link) for item, sims in self.sims.items() for link in sims.items()]
+
     def predict(self, own: dict[str, float], item: str) -> tuple[float, int]:
         """The answer, and the number of ratings behind it, for a user with the ``own`` ratings."""
         votes = [(sim, own[other]) for other, sim in self.sims.get(item, {}).items() if other in own]

@@ -12,10 +12,14 @@ from tests.support import connect, settings
 # Tests run thousands of tiny stages, so quick starts matter more than peak speed.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.log.level": "ERROR",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
     "spark.buffer.pageSize": "1m",
 }
 

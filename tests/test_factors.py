@@ -119,6 +119,12 @@ def test_requests_are_scored_as_their_models_kind_demands(spark, saved_models):
         saved_models.predict(requests, strict=True)
 
 
+def test_an_estimate_falls_back_on_the_biases_that_are_known(spark, saved_models):
+    expected = [("u", "a", "biased", 3.5), ("new", "a", "biased", 3.25), ("u", "b", "plain", 5.0)]
+    requests = spark.createDataFrame([row[:3] for row in expected], ["user_id", "item_id", "model_name"])
+    assert_same_rows(saved_models.estimate(requests), expected)
+
+
 def test_only_newcomers_are_folded_in(spark, saved_models):
     model = saved_models.only("plain")
     rows = [("u", "a", 1.0), ("new", "b", 4.0), ("new", "c", 1.0), ("lost", "c", 2.0)]

@@ -7,9 +7,10 @@ import pytest
 
 from starloom.models.neighbours import AllItems, CommonRaterItems, NearestItems, NeighbourModel
 from starloom.operators import similarity
+from starloom.operators.blocks import CAPACITY_SETTING
 from starloom.operators.matrix import RatingMatrix
 from tests import brute_force
-from tests.support import RATINGS, assert_same_rows, odd_ratings
+from tests.support import RATINGS, assert_same_rows, odd_ratings, settings
 
 ROWS = odd_ratings()
 K = 4
@@ -34,8 +35,7 @@ def test_a_saved_model_answers_as_brute_force_does(spark, tmp_path, kind, either
     assert model.kind == kind
     assert_same_rows(model.matrix.ratings(), ROWS)
 
-    links = [(item, *link) for item, sims in expected.sims.items() for link in sims.items()]
-    assert_same_rows(model.similarities().drop("rk"), links)
+    assert_same_rows(model.similarities().drop("rk"), expected.links())
     assert_same_rows(model.recommend(3), expected.lists(3))
 
     pairs = list(itertools.product([*expected.by_user, "stranger", "", None], [*expected.by_item, "new", None]))
@@ -48,6 +48,14 @@ def test_a_saved_model_answers_as_brute_force_does(spark, tmp_path, kind, either
     assert_same_rows(lists, expected.lists(30))
 
 
+def test_a_long_list_in_a_small_matrix_keeps_the_products_between_its_rows(spark):
+    with settings(spark, {CAPACITY_SETTING: str(2 * len(ROWS))}):
+        matrix = matrix_of(spark, ROWS)
+        assert matrix.shape.n_partial_lists
+        expected = brute_force.Neighbours(ROWS, "full", K).links()
+        assert_same_rows(AllItems.fit(matrix).similarities(), expected)
+
+
 def test_an_item_that_is_everyones_neighbour_changes_no_answer(spark):
     random = np.random.default_rng(5)
     rows = [
