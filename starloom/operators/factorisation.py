@@ -8,6 +8,7 @@ block that needs it. An id with more ratings than a block holds is spread over s
 normal equations are added up in the id's home block. Models fitted together share every shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -20,16 +21,19 @@ from starloom.functions.metrics import rmse
 from starloom.kernels import least_squares
 from starloom.kernels.least_squares import BlockSteps, Objective
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
-from starloom.operators.matrix import RatingMatrix
+from starloom.operators.matrix import MatrixShape, RatingMatrix
 from starloom.operators.relational import report_rows
 from starloom.sources.scratch import materialize, scratch_path
 from starloom.sources.versions import Version
 
 _LAYOUT, _MESSAGE, _STATE = map(from_arrow_schema, (least_squares.LAYOUT, least_squares.MESSAGE, least_squares.STATE))
 _OTHER_SIDE = {"user": "item", "item": "user"}
+# A block with fewer ratings times vector entries than this is not worth a task.
 _LEAST_BLOCK_NUMBERS = 4_000_000
+# Factors start uniformly distributed within this distance of their centre.
 _INITIAL_SPREAD = 0.5
 PASSES_PER_SAVE = 10
+# How often the bias fit checks whether it has converged.
 _PASSES_PER_CHECK = 6
 
 
@@ -77,11 +81,7 @@ class Training:
         If the matrix unites training sets that share no id, ``mean_rating`` gives each row its own set's mean.
         """
         spark, shape = matrix.lists.sparkSession, matrix.shape
-        capacity, width = task_capacity(spark), sum(spec.n_factors + 3 for spec in specs)
-        all_vectors_fit = max(shape.n_users, shape.n_items) * width <= capacity
-        piece_size = max(1, capacity // width)
-        block_size = capacity // 4 if all_vectors_fit else piece_size
-        n_blocks = count_blocks(spark, shape.n_ratings, block_size, _LEAST_BLOCK_NUMBERS / width)
+        n_blocks, piece_size = _block_sizes(spark, shape, specs)
         longest = {"user": shape.longest_user, "item": shape.longest_item}
         split_sides = [side for side in longest if longest[side] > piece_size]
 
@@ -178,7 +178,7 @@ class Training:
 
     def _item_state(self) -> DataFrame:
         if self.passes_done:
-            return self._version.table("item_state", last_part_only=True).drop("epoch")
+            return self._version.table("item_state", start=-1).drop("epoch")
         start = [_initial_vector(spec, self.mean_rating, self._version.facts["seed"]) for spec in self.specs]
         return self._as_state(self._version.table("item_ids").selectExpr("code", f"concat({', '.join(start)}) vector"))
 
@@ -194,8 +194,8 @@ class Training:
         steps, models, column = self._steps, [], 0
         number = "double" if steps.dtype == "float64" else "float"
         for spec in self.specs:
-            bias = F.expr(f"{f'vector[{column + spec.n_factors}]' if spec.biased else 'double(NULL)'} AS bias")
-            features = F.expr(f"CAST(slice(vector, {column + 1}, {spec.n_factors}) AS array<{number}>) AS features")
+            bias = F.when(F.lit(spec.biased), F.col("vector")[column + spec.n_factors]).alias("bias")
+            features = F.slice("vector", column + 1, spec.n_factors).cast(f"array<{number}>").alias("features")
             models.append(F.struct(F.lit(spec.name).alias("model_name"), bias, features))
             column += spec.n_factors + 1
         rows = state.select("codes", "vectors").mapInArrow(
@@ -205,11 +205,13 @@ class Training:
         return named.select(f"{side}_id", F.inline(F.array(models)), "n_ratings")
 
     def _send(self, side: str, state: DataFrame) -> DataFrame:
+        """From one side's state to the other side's inbox."""
         steps = self._steps
         blocks = self._layouts[side].cogroup(self._grouped(state))
         return blocks.applyInArrow(lambda layout, rows: steps.send(layout, rows), _MESSAGE)
 
     def _solve(self, side: str, inbox: DataFrame, settle: bool = True) -> DataFrame:
+        """From a side's inbox to its state; unless settled, that still has the pieces of split ids."""
         steps = self._steps
         blocks = self._layouts[side].cogroup(self._grouped(inbox))
         state = blocks.applyInArrow(lambda layout, rows: steps.solve(layout, rows), _STATE)
@@ -230,6 +232,7 @@ def fit_biases(matrix: RatingMatrix, penalty: float = PENALTY, tolerance: float
     """Fit user and item biases without factors, until each is within ``tolerance`` of the exact solution.
 
     Half a pass shrinks the largest error by at least ``1 + penalty``, so the last change bounds what is left.
+    For biases larger than a star the tolerance is relative.
     """
     training = Training.start(matrix, [FactorSpec("biases", True, 0, penalty)], double_precision=True)
     shrink = (1 + penalty) ** (-2 * _PASSES_PER_CHECK)
@@ -237,11 +240,24 @@ def fit_biases(matrix: RatingMatrix, penalty: float = PENALTY, tolerance: float
     while True:
         biases = training.run_to(training.passes_done + _PASSES_PER_CHECK).vectors("item")
         change = biases.join(earlier, "item_id").selectExpr("max(abs(bias - earlier) / (1 + abs(bias)))").first()[0]
-        if not change or not change * (1 + penalty) * shrink / (1 - shrink) > tolerance:
+        error_bound = (change or 0.0) * (1 + penalty) * shrink / (1 - shrink)
+        if error_bound <= tolerance or math.isnan(error_bound):
             return training
         earlier = biases.selectExpr("item_id", "bias AS earlier")
 
 
+def _block_sizes(spark: SparkSession, shape: MatrixShape, specs: Sequence[FactorSpec]) -> tuple[int, int]:
+    """The number of blocks per side, and the most ratings that an id may have without being split.
+
+    A task holds a partner's vector for each of its ratings, unless there are fewer partners than that.
+    """
+    capacity, width = task_capacity(spark), sum(spec.n_factors + 3 for spec in specs)
+    piece_size = max(1, capacity // width)
+    all_vectors_fit = max(shape.n_users, shape.n_items) * width <= capacity
+    block_size = capacity // 4 if all_vectors_fit else piece_size
+    return count_blocks(spark, shape.n_ratings, block_size, _LEAST_BLOCK_NUMBERS / width), piece_size
+
+
 def _place(ratings: DataFrame, split_ids: dict[str, DataFrame], n_blocks: int, piece_size: int) -> DataFrame:
     """Add each rating's ``user_block`` and ``item_block``, and how many pieces its two ids are cut into."""
     placed = ratings
@@ -259,6 +275,7 @@ def _place(ratings: DataFrame, split_ids: dict[str, DataFrame], n_blocks: int, p
 
 
 def _layout(placed: DataFrame, side: str, n_blocks: int) -> DataFrame:
+    """One row per block of a side. A split id's home block is also told where all its pieces' partners are."""
     other = _OTHER_SIDE[side]
     ratings = placed.selectExpr(
         f"{side}_block AS block",

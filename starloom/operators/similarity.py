@@ -9,6 +9,8 @@ Results are *packed links*: an ``item`` with the parallel arrays ``neighbour`` a
 in several.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from starloom.defaults import SEED, SIMILARITY_DECIMALS
 from starloom.functions.stars import round_to
 from starloom.kernels.products import Measure, multiply_block
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
-from starloom.operators.matrix import RatingMatrix
+from starloom.operators.matrix import MatrixShape, RatingMatrix
 from starloom.operators.relational import top_n
-from starloom.sources.scratch import materialize_and_measure
+from starloom.sources.scratch import materialize, materialize_and_measure
 
 SMALLEST_POSITIVE = 10.0**-SIMILARITY_DECIMALS / 2
 # Multiplications per task: fewer are not worth a task, more would make it slow to repeat.
@@ -78,44 +80,71 @@ def unpacked(links: DataFrame) -> DataFrame:
 
 
 def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure) -> DataFrame:
-    """Multiply ``lists``, the matrix's rows with ``weights`` for ``items``, by their transpose."""
-    spark, shape = lists.sparkSession, matrix.shape
-    block_entries = task_capacity(spark) // 2
-    all_lists_fit = shape.n_ratings <= block_entries and not shape.n_partial_lists
-    most_products = _MOST_PRODUCTS if all_lists_fit else block_entries
-    n_blocks = count_blocks(spark, shape.n_products, most_products, _LEAST_PRODUCTS)
-
-    def multiply(visits: DataFrame, finished: bool) -> DataFrame:
-        values = (f"{name} array<{'bigint' if name == 'n_common' else 'double'}>" for name in measure.columns(finished))
-        schema = ", ".join(["item bigint", "neighbour array<bigint>", *values])
-        return by_block(visits, n_blocks).applyInArrow(multiply_block(measure, n_blocks, finished), schema)
-
-    if all_lists_fit:
-        # No block can overflow, and each list shows by itself which blocks need it.
-        blocks = f"explode(array_distinct(transform(items, item -> int(item % {n_blocks})))) AS block"
-        return multiply(lists.selectExpr(blocks, "items", "weights"), finished=True)
-
-    own = lists.selectExpr("user_id", "n_ratings", "inline(arrays_zip(items, weights)) AS (item, weight)")
-    pieces = own.groupBy("item").agg(F.expr(f"ceil(sum(n_ratings) / {block_entries}) AS n_pieces"))
-    pieces, measured = materialize_and_measure(pieces.where("n_pieces > 1"), "pieces", n_items="count(*)")
-    whole = multiply(_visits(own.join(pieces, "item", "left_anti"), lists, n_blocks), finished=True)
+    """Multiply ``lists``, the matrix's rows with ``weights`` for ``items``, by their transpose.
+
+    Of the plans that keep every task within its capacity, this takes the one that copies lists least often.
+    """
+    shape, room = matrix.shape, task_capacity(lists.sparkSession) // 2
+    n_parts = math.ceil(2 * shape.n_ratings / room)
+    if not shape.n_partial_lists:
+        if shape.n_ratings <= room:
+            return _by_whole_lists(lists, shape, measure)
+        if 2 * n_parts < shape.n_products / shape.n_ratings and shape.longest_item <= room / 4:
+            return _by_tiles(lists, n_parts, measure)
+    return _by_pieces(lists, shape, room, measure)
+
+
+def _by_whole_lists(lists: DataFrame, shape: MatrixShape, measure: Measure) -> DataFrame:
+    """No block can overflow, so there are only as many as keep the cores busy."""
+    n_blocks = count_blocks(lists.sparkSession, shape.n_products, _MOST_PRODUCTS, _LEAST_PRODUCTS)
+    blocks = f"explode(array_distinct(transform(items, item -> int(item % {n_blocks})))) AS block"
+    return _multiply(lists.selectExpr(blocks, "items", "weights"), n_blocks, measure)
+
+
+def _by_tiles(lists: DataFrame, n_parts: int, measure: Measure) -> DataFrame:
+    """The items fall into a few parts, any two of which fit a task; a task multiplies one part by another."""
+    segments = materialize(_segments(_entries(lists), f"pmod(hash(item), {n_parts})"), "segments")
+    visits = segments.join(segments.toDF("user_id", "other_part", "items", "weights"), "user_id")
+    tiles = visits.withColumn("block", F.expr(f"block * {n_parts} + other_part")).drop("user_id", "other_part")
+    return _multiply(tiles, n_parts**2, measure)
+
+
+def _by_pieces(lists: DataFrame, shape: MatrixShape, room: int, measure: Measure) -> DataFrame:
+    """At any size: blocks of so few items that their raters' lists fit a task, and hot items cut into pieces."""
+    n_blocks = count_blocks(lists.sparkSession, shape.n_products, room, _LEAST_PRODUCTS)
+
+    def visits(own: DataFrame, entry_shift: str = "0", row_shift: str = "0") -> DataFrame:
+        segments = _segments(own, f"pmod(bigint(hash(item)) + {entry_shift}, {n_blocks})")
+        block = f"int(pmod(block + {row_shift}, {n_blocks})) AS block"
+        return segments.join(lists, "user_id").selectExpr(block, "own_items", "own_weights", "items", "weights")
+
+    entries = _entries(lists)
+    pieces = entries.groupBy("item").agg(F.expr(f"ceil(sum(n_ratings) / {room}) AS n_pieces"))
+    hot, measured = materialize_and_measure(pieces.where("n_pieces > 1"), "hot_items", n_items="count(*)")
+    whole = _multiply(visits(entries.join(hot, "item", "left_anti")), n_blocks, measure)
     if not measured["n_items"]:
         return whole
     # Partial sums can be made anywhere, so they are spread by rater, and by row for a rater with a huge list.
-    by_rater, by_row = "pmod(hash(user_id), n_pieces)", f"if(n_ratings > {block_entries}, hash(items), 0)"
-    partial = multiply(_visits(own.join(pieces, "item"), lists, n_blocks, by_rater, by_row), finished=False)
+    by_rater, by_row = "pmod(hash(user_id), n_pieces)", f"if(n_ratings > {room}, hash(items), 0)"
+    partial = _multiply(visits(entries.join(hot, "item"), by_rater, by_row), n_blocks, measure, finished=False)
     return whole.unionByName(_finish(unpacked(partial), measure))
 
 
-def _visits(own: DataFrame, lists: DataFrame, n_blocks: int, entry_shift: str = "0", row_shift: str = "0") -> DataFrame:
-    """Address each list to the blocks of its user's ``own`` entries, which go along. The shifts move blocks."""
-    segments = own.groupBy("user_id", F.expr(f"pmod(bigint(hash(item)) + {entry_shift}, {n_blocks}) AS block"))
-    return (
-        segments.agg(F.expr("collect_list(struct(item, weight)) AS own"))
-        .join(lists, "user_id")
-        .withColumn("block", F.expr(f"int(pmod(block + {row_shift}, {n_blocks}))"))
-        .selectExpr("block", "own.item AS own_items", "own.weight AS own_weights", "items", "weights")
-    )
+def _entries(lists: DataFrame) -> DataFrame:
+    return lists.selectExpr("user_id", "n_ratings", "inline(arrays_zip(items, weights)) AS (item, weight)")
+
+
+def _segments(entries: DataFrame, block: str) -> DataFrame:
+    """``user_id, block, own_items, own_weights``: each user's entries, packed per block."""
+    grouped = entries.groupBy("user_id", F.expr(f"{block} AS block"))
+    packed = grouped.agg(F.expr("collect_list(struct(item, weight)) AS own"))
+    return packed.selectExpr("user_id", "block", "own.item AS own_items", "own.weight AS own_weights")
+
+
+def _multiply(visits: DataFrame, n_blocks: int, measure: Measure, finished: bool = True) -> DataFrame:
+    values = (f"{name} array<{'bigint' if name == 'n_common' else 'double'}>" for name in measure.columns(finished))
+    schema = ", ".join(["item bigint", "neighbour array<bigint>", *values])
+    return by_block(visits, n_blocks).applyInArrow(multiply_block(measure, n_blocks, finished), schema)
 
 
 def _finish(partial: DataFrame, measure: Measure) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.files import OwnFolder
+from starloom.sources.tables import PACKED_ROW_OPTIONS
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _separate_folder: ContextVar[OwnFolder | None] = ContextVar("separate_folder", default=None)
@@ -61,7 +62,7 @@ def materialize(table: DataFrame, label: str, session: SparkSession | None = Non
     """Compute a table once, now, and return the written copy, read in ``session`` or the table's own."""
     spark = session or table.sparkSession
     path = scratch_path(spark, label)
-    table.write.parquet(path)
+    table.write.options(**PACKED_ROW_OPTIONS).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -22,6 +22,9 @@ SCHEMAS = {
     ),
 }
 
+# Parquet looks at the size of a page only every hundred rows unless told otherwise; packed rows can be large.
+PACKED_ROW_OPTIONS = {"parquet.page.size.row.check.min": 1}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a standard table."""

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.sources.versions import Part, Version
+from starloom.sources.versions import Version
 
 
 @dataclass(frozen=True)
 class TotalsTable:
     """Upserts for values that combine by ``sum``, ``min`` or ``max``.
 
-    ``combine`` gives that aggregate for each value column of ``schema``; the other columns are the
-    key. A batch stores only the keys it changes, so its cost does not grow with the table. Reading
-    combines the stored parts, which are rewritten as one when there are more than ``max_parts``.
+    ``combine`` gives that aggregate for each value column of ``schema``; the other columns are the key and must
+    not be null. A batch stores only the keys it changes, so its cost does not grow with the table. Reading
+    applies the stored changes to the keys they concern. Beyond ``max_parts``, the parts are rewritten as one.
     """
 
     spark: SparkSession
@@ -29,7 +29,7 @@ class TotalsTable:
         """Update known keys and insert new ones, unless a batch of that name is in already."""
         version = Version.latest(self.spark, self.folder)
         if not version.has_published(batch):
-            self._commit(version, batch, version.stage("totals", self._combined(changes, self.schema)))
+            self._compact(version.publish(batch, append={"totals": self._combined(changes, self.schema)}))
 
     def upsert_each(self, changes: DataFrame) -> Iterator[str]:
         """:meth:`upsert` the rows of each value of ``batch`` in turn, yielding each name once its batch is in.
@@ -39,22 +39,27 @@ class TotalsTable:
         version = Version.latest(self.spark, self.folder)
         pending = self._combined(changes.where(~F.col("batch").isin(version.labels())), f"batch string, {self.schema}")
         for batch, part in version.stage_by("totals", pending, "batch").items():
-            version = self._commit(version, batch, part)
+            version = version.publish(batch, append={"totals": part})
             yield batch
+        self._compact(version)
 
     def read(self) -> DataFrame:
         """One row per key, as of the last complete batch."""
         version = Version.latest(self.spark, self.folder)
-        if not version.number:
-            return self.spark.createDataFrame([], self.schema)
-        stored = version.table("totals")
-        return stored if len(version.parts["totals"]) == 1 else self._combined(stored, self.schema)
-
-    def _commit(self, version: Version, batch: str, part: Part) -> Version:
-        version = version.publish(batch, append={"totals": part})
-        if len(version.parts["totals"]) <= self.max_parts:
-            return version
-        return version.publish("_compacted", replace={"totals": self._combined(version.table("totals"), self.schema)})
+        return self._rows(version) if version.number else self.spark.createDataFrame([], self.schema)
+
+    def _rows(self, version: Version) -> DataFrame:
+        base = version.table("totals", stop=1)
+        if len(version.parts["totals"]) == 1:
+            return base
+        changes = version.table("totals", start=1)
+        keys = changes.drop(*self.combine)
+        unchanged, changed = (base.join(keys, keys.columns, how) for how in ("left_anti", "left_semi"))
+        return unchanged.unionByName(self._combined(changed.unionByName(changes), self.schema))
+
+    def _compact(self, version: Version) -> None:
+        if len(version.parts.get("totals", [])) > self.max_parts:
+            version.publish("_compacted", replace={"totals": self._rows(version)})
 
     def _combined(self, rows: DataFrame, schema: str) -> DataFrame:
         rows = rows.to(StructType.fromDDL(schema))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import concurrently
 from starloom.sources.files import FileSystem
+from starloom.sources.tables import PACKED_ROW_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,10 @@ class Version:
         manifest = files.last_match(f"{folder}/versions/*.json")
         return cls(spark, folder, **json.loads(files.read_text(manifest))) if manifest else cls(spark, folder)
 
-    def table(self, name: str, last_part_only: bool = False) -> DataFrame:
-        """Read a table, or only the rows that were written to it last."""
-        parts = self.parts[name][-1:] if last_part_only else self.parts[name]
-        return self.spark.read.schema(self.schemas[name]).parquet(*(f"{self.folder}/{part}" for part in parts))
+    def table(self, name: str, start: int = 0, stop: int | None = None) -> DataFrame:
+        """Read a table, or a range of the parts that were appended to it."""
+        paths = (f"{self.folder}/{part}" for part in self.parts[name][start:stop])
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 
     def labels(self) -> list[str]:
         """The labels of all versions of the folder, oldest first."""
@@ -65,7 +66,7 @@ class Version:
     def stage(self, name: str, table: DataFrame) -> Part:
         """Write rows into the folder without showing them to readers yet."""
         part = Part(f"data/{name}-{uuid4().hex}", table.schema.toDDL())
-        table.write.parquet(f"{self.folder}/{part.path}")
+        table.write.options(**PACKED_ROW_OPTIONS).parquet(f"{self.folder}/{part.path}")
         return part
 
     def stage_by(self, name: str, table: DataFrame, column: str) -> dict[str, Part]:

@@ -53,8 +53,8 @@ def current_ratings(feed: DataFrame, folder: str) -> StreamJob:
 def newly_active_users(history: DataFrame, feed: DataFrame, folder: str, min_user: int = MIN_USER_RATINGS) -> StreamJob:
     """Find the users whom a stream of events lifts to ``min_user`` distinct items, and the day it does.
 
-    ``history`` holds distinct pairs. Only the first day of each new pair of a user below the threshold is
-    stored, which neither redelivery nor the order of arrival can change.
+    ``history`` holds distinct pairs, the same ones in every run on a folder. Only the first day of each new pair of
+    a user below the threshold is stored, which neither redelivery nor the order of arrival can change.
     """
     before = materialize(count_ratings(history, "user_id").withColumnRenamed("n_ratings", "n_before"), "activity")
     first_days = TotalsTable(

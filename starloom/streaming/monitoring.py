@@ -59,26 +59,28 @@ def list_hits(
     list_length: int = LIST_LENGTH,
     window_days: int = 14,
     max_lateness: str | None = None,
-    n_salts: int = 4,
+    n_salts: int = 2,
 ) -> StreamJob:
     """Append a row for each list and each event in which its user rates one of its first entries in time.
 
     By default all state is kept, so no match is ever lost. ``max_lateness``, such as ``"30 days"``, bounds the
-    state and gives up rows that come later than that. The lists of one user and item are spread over
-    ``n_salts`` state keys. Neither setting can change once a folder is in use.
+    state and gives up rows that come later than that. Both the lists and the events of one user and item are cut
+    into ``n_salts`` shares, and each share of one meets each share of the other under a state key of its own.
+    Neither setting can change once a folder is in use.
     """
     entries = served_entries(served, list_length).where("rk = array_position(item_ids, item_id)")
-    salt = F.expr(f"pmod(hash(list_id), {n_salts}) AS salt")
-    entries = entries.select("list_id", *PAIR, "rk", _instant("served_at"), salt)
+    entries = entries.select("list_id", *PAIR, "rk", _instant("served_at"))
     events = valid_ratings(feed).select("event_id", *PAIR, "rating", _instant("received_at"))
     if max_lateness:
         entries = entries.withWatermark("served_at", max_lateness)
         events = events.withWatermark("received_at", max_lateness)
     events = events.dropDuplicates(["event_id", "received_at"])
-    events = events.withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
 
+    every_share = f"explode(sequence(0, {n_salts - 1}))"
+    entries = entries.selectExpr("*", f"pmod(hash(list_id), {n_salts}) list_share", f"{every_share} event_share")
+    events = events.selectExpr("*", f"{every_share} list_share", f"pmod(hash(event_id), {n_salts}) event_share")
     in_time = f"received_at >= served_at AND received_at <= served_at + INTERVAL {24 * window_days} HOURS"
-    hits = entries.join(events, [*PAIR, "salt"]).where(in_time)
+    hits = entries.join(events, [*PAIR, "list_share", "event_share"]).where(in_time)
     return append_to_table(hits.select("list_id", "event_id", "item_id", "rk", "rating"), folder)
 
 

@@ -56,6 +56,15 @@ def test_a_long_list_in_a_small_matrix_keeps_the_products_between_its_rows(spark
         assert_same_rows(AllItems.fit(matrix).similarities(), expected)
 
 
+@pytest.mark.parametrize("kind", ["nearest", "corated"])
+def test_a_matrix_of_middling_size_is_multiplied_in_tiles(spark, monkeypatch, kind):
+    matrix = matrix_of(spark, ROWS)
+    for other_plan in ("_by_whole_lists", "_by_pieces"):
+        monkeypatch.delattr(similarity, other_plan)
+    with settings(spark, {CAPACITY_SETTING: str(len(ROWS) + 50)}):
+        assert_same_rows(FITS[kind](matrix).similarities().drop("rk"), brute_force.Neighbours(ROWS, kind, K).links())
+
+
 def test_an_item_that_is_everyones_neighbour_changes_no_answer(spark):
     random = np.random.default_rng(5)
     rows = [
