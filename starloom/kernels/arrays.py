@@ -1,14 +1,14 @@
 """Conversions and selections that the other kernels share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Score matrices are worked through in strips of this many cells, which stay in the processor's cache.
-STRIP_CELLS = 1 << 17
+# Work is done in strips of about this many numbers, which stay in the processor's cache.
+STRIP_CELLS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,6 @@ def bounds(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def as_lists(arrays: Sequence[np.ndarray]) -> pa.Array:
-    """One or more arrays as a list column."""
-    starts = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
-    return pa.ListArray.from_arrays(starts, np.concatenate(arrays))
-
-
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A nonempty column of equally long vectors as a matrix of doubles."""
     return flat(vectors).astype(np.float64, copy=False).reshape(len(vectors), -1)
@@ -67,10 +61,33 @@ def find(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return np.where(ordered[nearest] == values, nearest, -1)
 
 
-def ranks(groups: np.ndarray) -> np.ndarray:
+def group(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`distinct` for keys from 0 up to a limit, of which few are alike."""
+    if limit <= 4 * len(keys):
+        is_present = np.zeros(limit, bool)
+        is_present[keys] = True
+        return np.flatnonzero(is_present), is_present.cumsum()[keys] - 1
+    bits = len(keys).bit_length()
+    if int(limit).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    # Sorting keys that carry their position in the low bits is several times faster than an argsort.
+    tagged = np.sort((keys << bits) | np.arange(len(keys)))
+    ordered = tagged >> bits
+    is_new = np.diff(ordered, prepend=-1) != 0
+    indices = np.empty(len(keys), np.intp)
+    indices[tagged & ((1 << bits) - 1)] = is_new.cumsum() - 1
+    return ordered[np.flatnonzero(is_new)], indices
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative values starts."""
+    return np.flatnonzero(np.diff(values, prepend=-1) != 0)
+
+
+def ranks(values: np.ndarray) -> np.ndarray:
     """Each element's place, from 1, in its run of equal, non-negative values."""
-    starts = np.flatnonzero(np.diff(groups, prepend=-1))
-    return np.arange(1, len(groups) + 1) - np.repeat(starts, np.diff(starts, append=len(groups)))
+    starts = run_starts(values)
+    return np.arange(1, len(values) + 1) - np.repeat(starts, np.diff(starts, append=len(values)))
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -85,6 +102,13 @@ def strips(n_rows: int, n_columns: int) -> Iterator[slice]:
     return (slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step))
 
 
+def runs(work: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The same for rows of uneven cost: each entry has its ``work``, and ``starts`` bounds each row's entries."""
+    work_before = np.concatenate([[0], np.cumsum(work)])[starts[:-1]]
+    firsts = run_starts(work_before // STRIP_CELLS)
+    return zip(firsts, [*firsts[1:], len(work_before)])
+
+
 def rounded(values: np.ndarray, decimals: int) -> np.ndarray:
     """Round half away from zero, exactly as the column function ``round_to`` does."""
     scale = 10.0**decimals
@@ -100,3 +124,17 @@ def best_cells(scores: np.ndarray, n: int, decimals: int) -> tuple[np.ndarray, n
     order = np.lexsort((-rounded(scores[rows, columns], decimals), rows))
     kept = order[ranks(rows) <= n]
     return rows[kept], columns[kept]
+
+
+def best_of_groups(groups: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
+    """Indices of the ``n`` highest scores in each run of sorted ``groups``; ties go left, and -inf never counts."""
+    starts = run_starts(groups)
+    lengths = np.diff(starts, append=len(groups))
+    # Cut a run into n stretches: its n best are no lower than the least of their maxima, so few need sorting.
+    n_stretches = np.minimum(lengths, n)
+    steps = ranges(np.zeros_like(starts), n_stretches) * np.repeat(lengths // n_stretches, n_stretches)
+    maxima = np.maximum.reduceat(scores, np.repeat(starts, n_stretches) + steps)
+    bars = np.minimum.reduceat(maxima, np.cumsum(n_stretches) - n_stretches)
+    contenders = np.flatnonzero(scores >= np.repeat(np.maximum(bars, np.finfo(np.float64).min), lengths))
+    order = np.lexsort((-scores[contenders], groups[contenders]))
+    return contenders[order[ranks(groups[contenders]) <= n]]

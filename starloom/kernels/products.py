@@ -1,4 +1,4 @@
-"""One block of the sparse item-by-item product, accumulated row by row (Gustavson 1978)."""
+"""One block of the sparse item-by-item product, accumulated for a run of items at a time (Gustavson 1978)."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starloom.kernels.arrays import STRIP_CELLS, as_lists, best_cells, bounds, distinct, flat, ranges, rounded
+from starloom.kernels.arrays import best_of_groups, bounds, distinct, flat, group, ranges, rounded, run_starts, runs
 
 
 @dataclass(frozen=True)
@@ -30,23 +30,23 @@ class Measure:
         """What each common user adds to the sums; ``None`` counts them."""
         return [own * other, None, own * own, other * other] if self.over_common_raters else [own * other]
 
-    def finish(self, item: int, neighbours: np.ndarray, sums: list[np.ndarray]) -> list[np.ndarray]:
-        """From an item's complete sums to the kept neighbours and their final values."""
-        cosines = sums[0]
+    def finish(self, items: np.ndarray, neighbours: np.ndarray, dots: np.ndarray, *sums: np.ndarray) -> list:
+        """From the complete sums of pairs, sorted by item and neighbour, to the kept pairs and their values."""
+        cosines, further_values = dots, []
         if self.over_common_raters:
-            scale = np.sqrt(sums[2] * sums[3])
-            cosines = np.divide(cosines, scale, out=np.zeros(len(scale)), where=scale > 0)
-            cosines[neighbours == item] = 1
+            n_common, own_squares, other_squares = sums
+            scale = np.sqrt(own_squares * other_squares)
+            cosines, further_values = np.divide(dots, scale, out=np.zeros(len(scale)), where=scale > 0), [n_common]
+            cosines[neighbours == items] = 1
         sims = rounded(cosines, self.decimals)
         kept = sims >= self.min_sim
         if self.without_zeros:
             kept &= sims != 0
         if self.later_items_only:
-            kept &= neighbours > item
+            kept &= neighbours > items
         if self.largest:
-            others = np.where(kept & (neighbours != item), sims, -np.inf)
-            kept = best_cells(others[None, :], self.largest, self.decimals)[1]
-        return [values[kept] for values in (neighbours, sims, *sums[1:2])]
+            kept = best_of_groups(items, np.where(kept & (neighbours != items), sims, -np.inf), self.largest)
+        return [column[kept] for column in (items, neighbours, sims, *further_values)]
 
 
 def multiply_block(measure: Measure, n_blocks: int, finished: bool):
@@ -58,54 +58,41 @@ def multiply_block(measure: Measure, n_blocks: int, finished: bool):
     """
     names = ["item", "neighbour", *measure.columns(finished)]
 
-    def as_batch(rows: list[list]) -> pa.RecordBatch:
-        items, *columns = zip(*rows)
-        return pa.record_batch([np.array(items), *map(as_lists, columns)], names)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_pairs = [], 0
-        for item, neighbours, sums in _item_rows(pa.Table.from_batches(batches), measure, n_blocks):
-            values = measure.finish(item, neighbours, sums) if finished else [neighbours, *sums]
-            rows.append([item, *values])
-            n_pairs += len(values[0]) + 1
-            if n_pairs >= STRIP_CELLS:
-                yield as_batch(rows)
-                rows, n_pairs = [], 0
-        if rows:
-            yield as_batch(rows)
+        for pairs in _pair_sums(pa.Table.from_batches(batches), measure, n_blocks):
+            items, *columns = measure.finish(*pairs) if finished else pairs
+            starts = run_starts(items)
+            offsets = np.append(starts, len(items)).astype(np.int32)
+            if len(items):
+                yield pa.record_batch([items[starts], *(pa.ListArray.from_arrays(offsets, c) for c in columns)], names)
 
     return run
 
 
 def _own_entries(users: pa.Table, n_blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, item and weight of each entry that the block works for, sorted by item."""
     prefix = "own_" if "own_items" in users.column_names else ""
     items, weights = flat(users[f"{prefix}items"]), flat(users[f"{prefix}weights"])
-    owners = np.repeat(np.arange(len(users)), np.diff(bounds(users[f"{prefix}items"])))
-    chosen = slice(None) if prefix else items % n_blocks == users["block"][0].as_py()
-    return owners[chosen], items[chosen], weights[chosen]
+    rows = np.repeat(np.arange(len(users)), np.diff(bounds(users[f"{prefix}items"])))
+    chosen = np.arange(len(items)) if prefix else np.flatnonzero(items % n_blocks == users["block"][0].as_py())
+    chosen = chosen[np.argsort(items[chosen])]
+    return rows[chosen], items[chosen], weights[chosen]
 
 
-def _item_rows(users: pa.Table, measure: Measure, n_blocks: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    owners, own_items, own_weights = _own_entries(users, n_blocks)
+def _pair_sums(users: pa.Table, measure: Measure, n_blocks: int) -> Iterator[list[np.ndarray]]:
+    """The columns item, neighbour and each sum, for one run of items after another."""
+    raters, own_items, own_weights = _own_entries(users, n_blocks)
+    items, numbers = distinct(own_items)
     catalogue, columns = distinct(flat(users["items"]))
-    weights, starts = flat(users["weights"]), bounds(users["items"])
-    lengths = np.diff(starts)
-
-    by_item = np.argsort(own_items, kind="stable")
-    for own in np.split(by_item, np.flatnonzero(np.diff(own_items[by_item])) + 1):
-        raters = owners[own]
-        reached = ranges(starts[raters], lengths[raters])
-        terms = measure.terms(np.repeat(own_weights[own], lengths[raters]), weights[reached])
-        present, sums = _sum_by_column(columns[reached], terms, len(catalogue))
-        yield own_items[own[0]], catalogue[present], sums
-
-
-def _sum_by_column(columns: np.ndarray, terms: list, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    # Sorting a short row is cheaper than sweeping an accumulator as wide as the catalogue.
-    if 16 * len(columns) < width:
-        present, slots = np.unique(columns, return_inverse=True)
-        return present, [np.bincount(slots, values) for values in terms]
-    touched = np.zeros(width, bool)
-    touched[columns] = True
-    present = np.flatnonzero(touched)
-    return present, [np.bincount(columns, values)[present] for values in terms]
+    weights, list_starts = flat(users["weights"]), bounds(users["items"])
+    starts, lengths, width = list_starts[raters], np.diff(list_starts)[raters], len(catalogue)
+
+    item_starts = np.append(run_starts(numbers), len(numbers))
+    for first, stop in runs(lengths, item_starts):
+        own = slice(item_starts[first], item_starts[stop])
+        reached = ranges(starts[own], lengths[own])
+        keys = np.repeat((numbers[own] - first) * width, lengths[own]) + columns[reached]
+        pairs, slots = group(keys, (stop - first) * width)
+        terms = measure.terms(np.repeat(own_weights[own], lengths[own]), weights[reached])
+        rows = pairs // width
+        yield [items[first + rows], catalogue[pairs - rows * width], *(np.bincount(slots, term) for term in terms)]

@@ -6,11 +6,12 @@ is the similarity-weighted mean of a user's votes for it, in whole stars.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from starloom.kernels.arrays import STRIP_CELLS, Scale, bounds, distinct, find, flat, places, ranges, ranks
+from starloom.kernels.arrays import Scale, bounds, distinct, find, flat, group, places, ranges, ranks, runs
 from starloom.kernels.users import ANSWERS, PerUser, Users
 
 
@@ -60,7 +61,8 @@ def score_block(scale: Scale, n: int):
             return ANSWERS.empty_table()
         users = Users.read(rows)
         poll = _Poll(users, _Ballots.read(links), scale, n)
-        return users.answers([part for first, stop in poll.runs() for part in poll.answers(first, stop)])
+        parts = (poll.answers(first, stop) for first, stop in runs(poll.n_votes, users.rated.starts))
+        return users.answers(list(chain.from_iterable(parts)))
 
     return run
 
@@ -88,12 +90,6 @@ class _Poll:
         self.cut_rating = np.full(len(users.ids), -1)
         self.cut_rating[self.rated.owners[lengths > enough]] = np.flatnonzero(lengths > enough)
 
-    def runs(self) -> Iterator[tuple[int, int]]:
-        """Runs of users with about ``STRIP_CELLS`` votes each."""
-        votes_before = np.concatenate([[0], np.cumsum(self.n_votes)])[self.rated.starts[:-1]]
-        firsts = np.unique(votes_before // STRIP_CELLS, return_index=True)[1]
-        return zip(firsts, [*firsts[1:], len(votes_before)])
-
     def answers(self, first: int, stop: int) -> Iterator[tuple[np.ndarray, ...]]:
         """The answer columns for a run's asked pairs, and for its lists."""
         questions = self.asked_keys[self.asked.of(first, stop)]
@@ -123,10 +119,12 @@ class _Poll:
         votes = ranges(self.ballots.starts[self.sources[own]], self.n_votes[own])
         voters, ratings = (np.repeat(x[own], self.n_votes[own]) for x in (self.rated.owners, self.rated.ratings))
         all_keys = np.concatenate([voters * self.width + self.ballots.candidates[votes], further_keys])
-        keys, slots = _group(all_keys, first * self.width, stop * self.width)
+        keys, slots = group(all_keys - first * self.width, (stop - first) * self.width)
+        keys += first * self.width
         slots, sims = slots[: len(votes)], self.ballots.sims[votes]
         sums = (np.bincount(slots, terms, len(keys)).astype(float) for terms in (sims * ratings, sims, None))
-        return _Tally(keys, *np.divmod(keys, self.width), *sums)
+        owners = keys // self.width
+        return _Tally(keys, owners, keys - owners * self.width, *sums)
 
     def _add_cut_votes(self, tally: _Tally) -> None:
         pairs = np.flatnonzero(self.cut_rating[tally.owners] >= 0)
@@ -139,19 +137,6 @@ class _Poll:
         tally.n_used[pairs] += 1
 
 
-def _group(keys: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys, all between the bounds, and each key's index among them."""
-    if high - low > 64 * len(keys):
-        return np.unique(keys, return_inverse=True)
-    keys = keys - low
-    touched = np.zeros(high - low, bool)
-    touched[keys] = True
-    present = np.flatnonzero(touched)
-    slots = np.empty(high - low, np.int32)
-    slots[present] = np.arange(len(present))
-    return present + low, slots[keys].astype(np.intp)
-
-
 def _is_among(sorted_keys: np.ndarray, others: np.ndarray) -> np.ndarray:
     # The spare last cell takes the -1 of everything that is not found.
     found = np.zeros(len(sorted_keys) + 1, bool)
