@@ -4,8 +4,10 @@ Randomness comes from a seeded hash of the ids, so the outcome does not depend o
 partitioning or retried tasks.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from starloom.operators.cleaning import PAIR
 from starloom.operators.relational import with_position
 from starloom.sources.scratch import materialize
 
+_BUCKET_BITS = 10
+
 
 def last_ratings(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each user's greatest row by the columns ``by``, then by ``item_id``, computed once. Nulls are smallest."""
@@ -37,28 +41,59 @@ def train_and_test(ratings: DataFrame, by: Sequence[str] = ()) -> tuple[DataFram
 
 def user_folds(ratings: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold`` from 1, dealing each user's shuffled rows evenly, larger folds first."""
-    return _deal(ratings, n_folds, seed, within=["user_id"])
+    _check_folds(n_folds)
+    shuffled = with_position(ratings, [_draw(seed), "item_id"], within=["user_id"])
+    return shuffled.withColumn("fold", F.expr(f"int(position % {n_folds}) + 1")).drop("position")
 
 
 def global_folds(ratings: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
-    """Add ``fold`` from 1, dealing all rows, shuffled together, evenly, larger folds first."""
-    return _deal(ratings, n_folds, seed, within=[])
+    """Add ``fold`` from 1, cutting all rows, shuffled together, into even parts, larger folds first."""
+    _check_folds(n_folds)
+    order = _RandomOrder(ratings, seed)
+    size, n_larger = divmod(order.n_rows, n_folds)
+    cuts = order.is_at_or_after([fold * size + min(fold, n_larger) for fold in range(1, n_folds)])
+    return ratings.withColumn("fold", sum((passed.cast("int") for passed in cuts), start=F.lit(1)))
 
 
 def sample_exactly(ratings: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
     """A random sample without replacement whose size is ``fraction`` of the rows, rounded half to even."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction must lie between 0 and 1, not {fraction}")
-    size = round(Fraction(str(fraction)) * ratings.count())
-    return with_position(ratings, _shuffled(seed)).where(f"position < {size}").drop("position")
+    order = _RandomOrder(ratings, seed)
+    (left_over,) = order.is_at_or_after([round(Fraction(str(fraction)) * order.n_rows)])
+    return ratings.where(~left_over)
+
+
+class _RandomOrder:
+    """Cuts the shuffled ratings at exact positions without moving them.
+
+    A histogram of the draws, of fixed size, tells which bucket a position falls into. Only that one is sorted.
+    """
 
+    def __init__(self, ratings: DataFrame, seed: int):
+        self._key = F.struct(_draw(seed), *PAIR)
+        self._rows = ratings.select(F.shiftright(_draw(seed), 64 - _BUCKET_BITS), self._key).toDF("bucket", "key")
+        self._histogram = sorted(self._rows.groupBy("bucket").count().collect())
+        *self._starts, self.n_rows = accumulate((count for _, count in self._histogram), initial=0)
 
-def _shuffled(seed: int) -> list[Column | str]:
-    return [F.xxhash64(F.lit(seed), *PAIR), *PAIR]
+    def is_at_or_after(self, positions: Sequence[int]) -> list[Column]:
+        """For each position from 0, the condition that a rating comes no earlier."""
+        spots = {position: self._spot(position) for position in positions if position < self.n_rows}
+        nearby = self._rows.where(F.col("bucket").isin([bucket for bucket, _ in spots.values()]))
+        placed = with_position(nearby, ["key"], within=["bucket"])
+        found = placed.where(F.col("position").isin([place for _, place in spots.values()])).collect()
+        reached = {(row.bucket, row.position): self._key >= F.struct(*map(F.lit, row.key)) for row in found}
+        return [reached[spots[position]] if position in spots else F.lit(False) for position in positions]
 
+    def _spot(self, position: int) -> tuple[int, int]:
+        index = bisect_right(self._starts, position) - 1
+        return self._histogram[index].bucket, position - self._starts[index]
 
-def _deal(ratings: DataFrame, n_folds: int, seed: int, within: Sequence[str]) -> DataFrame:
+
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *PAIR)
+
+
+def _check_folds(n_folds: int) -> None:
     if n_folds < 2:
         raise ValueError(f"a split needs at least two folds, not {n_folds}")
-    shuffled = with_position(ratings, _shuffled(seed), within)
-    return shuffled.withColumn("fold", F.expr(f"int(position % {n_folds}) + 1")).drop("position")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.parsing import csv_fields, is_csv_record
-from starloom.sources.tables import SCHEMAS, replacing
+from starloom.sources.tables import SCHEMAS, file_stream, replacing
 
 RAW_SCHEMA = SCHEMAS["ratings_raw"]
 CLEAN_SCHEMA = "user_id string, item_id string, rating double, rated_at bigint"
@@ -25,10 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """:func:`read_lines` for the files that land in a folder over time."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, **_LINE_FORMAT).selectExpr(*_LINE_COLUMNS)
+    return file_stream(spark, files_per_batch).text(folder, **_LINE_FORMAT).selectExpr(*_LINE_COLUMNS)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The standard tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.sources.files import FileSystem
 
@@ -36,13 +37,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, does not skip those with an old date."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a standard table as a stream of its files, present and future."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def replacing(table: DataFrame, path: str) -> DataFrameWriter:

@@ -10,6 +10,9 @@ from starloom.operators.relational import lookup
 from starloom.sources.scratch import materialize_and_measure
 from starloom.streaming.sinks import BatchTable, StreamJob, append_to_table, for_each_batch
 
+# Longer lists are made separately, so that one such request does not lengthen everybody's.
+_USUAL_LENGTH = 100
+
 
 def serve_predictions(models: FactorModels, requests: DataFrame, folder: str) -> StreamJob:
     """Append a ``status`` and a whole ``prediction`` for every request, however bad it is."""
@@ -36,7 +39,11 @@ def answer_list_requests(model: NearestItems, requests: DataFrame) -> DataFrame:
     requests = requests.withColumn("top_n", F.expr(f"greatest(nvl(top_n, {LIST_LENGTH}), 0)"))
     wanted = requests.groupBy("user_id").agg(F.max("top_n").alias("length"))
     wanted, measured = materialize_and_measure(wanted, "wanted", longest="max(length)")
-    entries = model.recommend(max(1, measured["longest"]), wanted).join(wanted, "user_id").where("rk <= length")
+    longest = max(1, measured["longest"])
+    entries = model.recommend(min(longest, _USUAL_LENGTH), wanted.where(f"length <= {_USUAL_LENGTH}"))
+    if longest > _USUAL_LENGTH:
+        entries = entries.union(model.recommend(longest, wanted.where(f"length > {_USUAL_LENGTH}")))
+    entries = entries.join(wanted, "user_id").where("rk <= length")
     lists = entries.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(rk, item_id, score))) AS entries"))
     return lookup(requests, lists, "user_id", "left").selectExpr(
         "request_id",

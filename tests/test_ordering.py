@@ -37,9 +37,15 @@ def test_random_splits_depend_on_the_seed_alone(spark, split):
         assert_same_rows(split(spark.createDataFrame(ROWS[::-1], RATINGS).repartition(5), seed=42), first)
 
 
-@pytest.mark.parametrize(("n_rows", "size"), [(25, 2), (35, 4), (4, 0)])
-def test_a_sample_size_is_rounded_half_to_even(spark, n_rows, size):
-    assert splits.sample_exactly(spark.createDataFrame(ROWS[:n_rows], RATINGS), 0.1).count() == size
+@pytest.mark.parametrize(("n_rows", "fraction", "size"), [(25, 0.1, 2), (35, 0.1, 4), (4, 0.1, 0), (4, 1, 4)])
+def test_a_sample_size_is_rounded_half_to_even(spark, n_rows, fraction, size):
+    assert splits.sample_exactly(spark.createDataFrame(ROWS[:n_rows], RATINGS), fraction).count() == size
+
+
+@pytest.mark.parametrize("sizes", [[3, 3, 3, 2, 2], [1, 1, 1], []])
+def test_larger_global_folds_come_first(spark, sizes):
+    folds = splits.global_folds(spark.createDataFrame(ROWS[: sum(sizes)], RATINGS))
+    assert_same_rows(folds.groupBy("fold").count(), enumerate(sizes, start=1))
 
 
 def test_a_missing_time_is_oldest_and_ties_go_to_the_greatest_id(spark):

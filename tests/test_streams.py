@@ -1,5 +1,6 @@
 """Streams and the daily merge across several batches, restarts, redelivery and late rows."""
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -142,7 +143,7 @@ def test_every_list_request_is_answered_once_at_its_own_length(spark, landing):
     assert_same_rows(result, expected)
 
 
-def test_files_are_ingested_once_each(spark, landing, tmp_path):
+def test_files_are_ingested_once_each_however_old_they_are(spark, landing, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     # Made-up deliveries with a header line and an unclosed quote.
@@ -150,6 +151,7 @@ def test_files_are_ingested_once_each(spark, landing, tmp_path):
     ingestion.ingest_files(spark, str(inbox), landing.folder).catch_up()
     landing.forget_last_commit()
     (inbox / "two.csv").write_bytes(b'"v,a,5,3\nv,a,1,3\nv,"b,c",2\n')
+    os.utime(inbox / "two.csv", (DAY, DAY))
     totals = ingestion.ingest_files(spark, str(inbox), landing.folder).catch_up()
     assert_same_rows(totals, [("a", 3, 3.0, 10), ("b,c", 1, 2.0, None)])
     assert BatchTable(spark, f"{landing.folder}/accepted").read().count() == 4
