@@ -69,7 +69,9 @@ class NeighbourModel(ABC):
 
     def recommend(self, n: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
         """``user_id, rk, item_id`` and a score: the best ``n`` unseen items of all known users, or of ``users``."""
-        lists = self.matrix.lists if users is None else self.matrix.lists.join(users, "user_id", "left_semi")
+        lists = self.matrix.lists
+        if users is not None:
+            lists = lists.join(users.select("user_id").distinct(), "user_id", "left_semi")
         return self._as_lists(self._score(Request(lists, self.matrix.shape, n=_checked_length(n))))
 
     def predict_and_recommend(self, pairs: DataFrame, n: int = LIST_LENGTH) -> tuple[DataFrame, DataFrame]:
@@ -168,8 +170,8 @@ class AllItems(NeighbourModel):
     def _score(self, request: Request) -> DataFrame:
         if not request.n:
             return score_in_tiles(request, self.links, _by_id(self.matrix), WholeStarMean(SCALE))
-        pleased = request.lists.where("array_max(ratings) > 0").select("user_id")
-        request = replace(request, lists=request.lists.join(pleased, "user_id", "left_semi"))
+        eligible = request.lists.where("array_max(ratings) > 0").select("user_id")
+        request = replace(request, lists=request.lists.join(eligible, "user_id", "left_semi"))
         return score_in_tiles(request, self.links, self.catalogue, WholeStarMean(SCALE))
 
 

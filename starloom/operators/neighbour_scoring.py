@@ -68,6 +68,7 @@ def vote_in_blocks(request: Request, links: DataFrame, k: int) -> DataFrame:
     room = task_capacity(spark) // 4
     all_links_fit = shape.n_items * k <= room
     n_blocks = count_blocks(spark, shape.n_ratings * k, room * k if all_links_fit else room, _LEAST_VOTES)
+    # No packed row holds more than one slice of the catalogue, a small share of a task's room.
     n_slices = math.ceil(16 * (shape.n_items + 1) / room)
 
     # A user who asks about much of a large catalogue is served in parts, each in a different block.
@@ -108,6 +109,7 @@ def score_in_tiles(request: Request, links: DataFrame, catalogue: DataFrame, rul
     spark, shape = links.sparkSession, request.shape
     room = task_capacity(spark)
     n_shards = max(1, math.ceil(2 * shape.n_ratings / room))
+    # A tile's table of similarities has a row for up to every item, and a column for each item of its part.
     n_parts = max(
         math.ceil(shape.n_items / max(1, room // max(1, shape.n_items))),
         math.ceil(count_blocks(spark, shape.n_ratings * shape.n_items, math.inf, _LEAST_TERMS) / n_shards),
