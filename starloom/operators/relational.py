@@ -39,6 +39,16 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str =
     return rows.join(materialize(per_key, "lookup"), key, how)
 
 
+def fits_a_task(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a table of this measured size may be broadcast."""
+    return n_bytes <= 8 * task_capacity(spark)
+
+
+def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Ask for a broadcast if the measured size allows it; a join with a larger table is left to shuffle."""
+    return F.broadcast(table) if fits_a_task(table.sparkSession, n_bytes) else table
+
+
 @dataclass(frozen=True)
 class IdSet:
     """A written column of distinct ids, of measured size, to filter other tables by."""
@@ -50,7 +60,7 @@ class IdSet:
     @classmethod
     def of(cls, table: DataFrame, key: str) -> "IdSet":
         """Compute the set now."""
-        size = f"sum(octet_length({key}) + {_BYTES_PER_ID})"
+        size = f"sum(octet_length(string({key})) + {_BYTES_PER_ID})"
         ids, measured = materialize_and_measure(table.select(key), "ids", count="count(*)", n_bytes=size)
         return cls(ids, **measured)
 
@@ -60,7 +70,7 @@ class IdSet:
         A set that fits a task is broadcast. Otherwise the join's result is written, so that its shuffle happens
         once and no later step on the same key can stop Spark from splitting a hot one.
         """
-        if self.n_bytes <= 8 * task_capacity(rows.sparkSession):
+        if fits_a_task(rows.sparkSession, self.n_bytes):
             return rows.join(F.broadcast(self.ids), self.ids.columns, "left_semi").select(rows.columns)
         return materialize(rows.join(self.ids, self.ids.columns, "left_semi").select(rows.columns), "filtered")
 

@@ -5,12 +5,13 @@ whether a join may broadcast it.
 """
 
 import re
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +23,17 @@ _separate_folder: ContextVar[OwnFolder | None] = ContextVar("separate_folder", d
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder of the session. Only a single-machine session may do without one."""
+    """The checkpoint folder of the session.
+
+    Only a single-machine session may do without one. It uses the folder that Spark keeps for the application.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(SparkFiles.getRootDirectory()).absolute()}"
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
@@ -58,6 +61,16 @@ def separate_scratch(spark: SparkSession) -> Iterator[OwnFolder]:
         _separate_folder.reset(token)
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. The block must write its result elsewhere."""
+    with separate_scratch(spark) as folder:
+        try:
+            yield
+        finally:
+            folder.remove()
+
+
 def materialize(table: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
     """Compute a table once, now, and return the written copy, read in ``session`` or the table's own."""
     spark = session or table.sparkSession
@@ -73,3 +86,12 @@ def materialize_and_measure(table: DataFrame, label: str, **aggregates: str) ->
     written = materialize(table.observe(observation, *columns), label)
     measured = observation.get
     return written, {name: measured.get(name) or 0 for name in aggregates}
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`materialize` what a job returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with passing_scratch(spark):
+        table = job()
+        table.write.options(**PACKED_ROW_OPTIONS).parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
