@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 CAPACITY_SETTING = "spark.starloom.taskCapacity"
 DEFAULT_CAPACITY = 16_000_000
 _FEWEST_PARALLEL_BLOCKS = 4
-_MOST_TASKS = 50_000
+MOST_TASKS = 50_000
 
 
 def task_capacity(spark: SparkSession) -> int:
@@ -27,4 +27,4 @@ def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
     If there are very many, a task works through several, one at a time. The two sides of a cogroup must not
     carry the very same column, or Spark prunes it from the second.
     """
-    return rows.repartitionById(min(n_blocks, _MOST_TASKS), "block").groupBy("block")
+    return rows.repartitionById(min(n_blocks, MOST_TASKS), "block").groupBy("block")

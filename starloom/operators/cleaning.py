@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.defaults import MIN_ITEM_RATINGS, MIN_USER_RATINGS
 from starloom.functions.parsing import parse_number, parse_whole_number
 from starloom.operators.blocks import task_capacity
-from starloom.operators.relational import IdSet, union_all
+from starloom.operators.relational import IdSet, broadcast_if_small, union_all
 from starloom.sources.rating_files import split_lines
 from starloom.sources.scratch import materialize, materialize_and_measure, separate_scratch
 
@@ -130,7 +130,8 @@ def pairs_of_active_users(raw: DataFrame, min_user: int = MIN_USER_RATINGS, with
     most_rows = max(task_capacity(raw.sparkSession) // 1000, measured["total"] // _MAX_HEAVY_USERS)
     parts = []
     if measured["longest"] > most_rows:
-        heavy = F.broadcast(candidates.where(f"n_ratings > {most_rows}"))
+        heavy = IdSet.of(candidates.where(f"n_ratings > {most_rows}"), "user_id")
+        heavy = broadcast_if_small(heavy.ids, heavy.n_bytes)
         heavy_pairs = materialize(rated_pairs(raw.join(heavy, "user_id", "left_semi")).select(columns), "heavy")
         parts.append(keep_frequent(heavy_pairs, "user_id", min_user))
         raw = raw.join(heavy, "user_id", "left_anti")

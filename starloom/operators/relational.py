@@ -1,5 +1,6 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -7,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.blocks import task_capacity
+from starloom.operators.blocks import MOST_TASKS, task_capacity
 from starloom.sources.scratch import materialize, materialize_and_measure
 
 Order = Sequence[Column | str]
@@ -75,6 +76,37 @@ class IdSet:
         return materialize(rows.join(self.ids, self.ids.columns, "left_semi").select(rows.columns), "filtered")
 
 
+def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large table that some rows refer to. If they are few, the table is read but not shuffled."""
+    return IdSet.of(rows.select(key).distinct(), key).filter(table)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides, and so make far more rows than they read.
+
+    Each side of such a key is cut into as many shares as its size asks for, and every two shares meet under a
+    key of their own. Other keys cost nothing extra. Both sides are read twice.
+    """
+    spark, sides = left.sparkSession, {"left": left, "right": right}
+    n_shares = f"int(ceil(count(*) / {math.isqrt(task_capacity(spark))}))"
+    lefts, rights = (rows.groupBy(*key).agg(F.expr(f"{n_shares} AS n_{own}")) for own, rows in sides.items())
+    hot = lefts.join(rights, list(key)).where("n_left > 1 OR n_right > 1")
+    hot, measured = materialize_and_measure(hot, "hot_keys", n_tiles="sum(bigint(n_left) * n_right)")
+    if not measured["n_tiles"]:
+        return left.join(right, list(key))
+
+    tile = [*key, "left_share", "right_share"]
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(measured["n_tiles"], MOST_TASKS))
+
+    def spread(own: str, other: str) -> DataFrame:
+        counted = sides[own].join(hot, list(key), "left").fillna({"n_left": 1, "n_right": 1})
+        own_share = F.pmod(F.hash(*sides[own].columns), f"n_{own}").alias(f"{own}_share")
+        other_shares = F.expr(f"explode(sequence(0, n_{other} - 1)) AS {other}_share")
+        return counted.select(*sides[own].columns, own_share, other_shares).repartition(n_tasks, *tile)
+
+    return spread("left", "right").join(spread("right", "left"), tile).drop("left_share", "right_share")
+
+
 def top_n(rows: DataFrame, within: Sequence[str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their place ``rk`` from 1.
 

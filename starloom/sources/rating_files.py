@@ -47,7 +47,11 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_raw_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Read unparsed ratings: Parquet if the path ends in ``.parquet``, else headerless CSV."""
+    """Read unparsed ratings: Parquet if the path ends in ``.parquet``, else headerless CSV.
+
+    The history is trusted, and Spark's reader takes a stray quote as part of its field. Deliveries from outside go
+    through :func:`split_lines`, which sets such a line aside.
+    """
     reader = spark.read.schema(RAW_SCHEMA)
     return reader.parquet(path) if path.rstrip("/").endswith(".parquet") else reader.csv(path, **_DIALECT)
 

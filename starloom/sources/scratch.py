@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from uuid import uuid4
 
@@ -71,6 +72,17 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
             folder.remove()
 
 
+def releases_scratch[Job: Callable](job: Job) -> Job:
+    """Run a job under :func:`passing_scratch`. It takes the session first, and returns only what it has written."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        with passing_scratch(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 def materialize(table: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
     """Compute a table once, now, and return the written copy, read in ``session`` or the table's own."""
     spark = session or table.sparkSession
