@@ -29,9 +29,9 @@ class MergedRatings:
         self._totals.upsert(batch, _as_changes(ratings, from_feed))
 
     def upsert_by_day(self, events: DataFrame) -> Iterator[str]:
-        """Merge in valid events as one batch per day of arrival, yielding each day once it is in."""
+        """Merge in the distinct valid events that are new, a batch per day of arrival; yield each day once it is in."""
         batches = events.withColumn("batch", F.expr("string(to_date(received_at))"))
-        return self._totals.upsert_each(_as_changes(batches, from_feed=True))
+        return self._totals.upsert_each(_as_changes(batches, from_feed=True), "event_id")
 
     def read(self) -> DataFrame:
         """``user_id, item_id, rating, rated_at, n_rows`` and ``origin``: history, feed or both."""
@@ -42,8 +42,8 @@ class MergedRatings:
 def merge_feed(history: DataFrame, feed: DataFrame, table_dir: str, through: date | None = None) -> DataFrame:
     """Store the raw history, merge in each UTC day of the feed, and return the stored table.
 
-    Whatever an earlier run completed is skipped, so the job can be repeated or restarted at will. As a day
-    is merged only once, pass the last finished day as ``through`` while the feed is still growing.
+    Events that an earlier run merged are skipped, so the job can be repeated or restarted at will, in the middle of
+    a day or after late rows have come. ``through`` leaves later days for another run.
     """
     table = MergedRatings(history.sparkSession, table_dir)
     table.upsert("history", valid_ratings(history), from_feed=False)

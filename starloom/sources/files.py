@@ -18,10 +18,22 @@ class FileSystem:
         return [match.getPath().toString() for match in self._glob(pattern)]
 
     def last_match(self, pattern: str) -> str | None:
-        """The last of those paths, at a cost that does not grow with their number."""
+        """The last of those paths. The folder is listed in the JVM, and only that one path comes back."""
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._hadoop.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that the caller itself has made in this run."""
+        self._hadoop.delete(self._path(path), True)
+
     def holds_only_output(self, path: str) -> bool:
         """Whether a path is unused, or a folder with nothing but the files that a Spark write leaves."""
         everything, written = (self._glob(f"{path}/{names}") for names in ("*", "{part-*,_*,.*.crc}"))
@@ -61,5 +73,5 @@ class OwnFolder(FileSystem):
 
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""
-        self._hadoop.delete(self._path(self.path), True)
+        self.remove_own(self.path)
         self._hadoop.cancelDeleteOnExit(self._path(self.path))

@@ -1,13 +1,17 @@
 """A stored table of totals per key that batches are merged into exactly once."""
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.sources.versions import Version
+from starloom.sources.files import FileSystem
+from starloom.sources.scratch import materialize, passing_scratch
+from starloom.sources.versions import Publisher, Version
 
 
 @dataclass(frozen=True)
@@ -16,52 +20,96 @@ class TotalsTable:
 
     ``combine`` gives that aggregate for each value column of ``schema``; the other columns are the key and must
     not be null. A batch stores only the keys it changes, so its cost does not grow with the table. Reading
-    applies the stored changes to the keys they concern. Beyond ``max_parts``, the parts are rewritten as one.
+    applies the stored changes to the keys they concern.
+
+    A part is merged with those after it only once there are ``max_parts`` of them and they outweigh it. Each row is
+    thus rewritten a logarithmic number of times, and small batches leave a large table alone. Superseded parts are
+    removed after ``retained_versions``.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     combine: Mapping[str, str]
-    max_parts: int = 32
+    max_parts: int = 16
+    retained_versions: int = 100
+
+    def has(self, batch: str) -> bool:
+        """Whether a batch is in. Names that differ only in a final number are a series, which must come in order."""
+        series, number = _place(batch)
+        return self._publisher.version.facts.get(series, -1) >= number
 
     def upsert(self, batch: str, changes: DataFrame) -> None:
-        """Update known keys and insert new ones, unless a batch of that name is in already."""
-        version = Version.latest(self.spark, self.folder)
-        if not version.has_published(batch):
-            self._compact(version.publish(batch, append={"totals": self._combined(changes, self.schema)}))
+        """Update known keys and insert new ones, unless the batch is in already."""
+        if not self.has(batch):
+            part = self._publisher.version.stage("totals", self._combined(changes, self.schema))
+            self._publisher.append(batch, {"totals": part}, dict([_place(batch)]))
+            self._compact("totals", self._merged)
 
-    def upsert_each(self, changes: DataFrame) -> Iterator[str]:
-        """:meth:`upsert` the rows of each value of ``batch`` in turn, yielding each name once its batch is in.
+    def upsert_each(self, changes: DataFrame, id_column: str) -> Iterator[str]:
+        """Upsert the rows of each value of ``batch`` in turn, yielding each name once its rows are in.
 
-        The batches are prepared in a single job, but each becomes part of the table on its own.
+        Rows have distinct ids, and an id always comes in the same batch. The ids are stored with the totals in the
+        same version, so a batch may come again, whole or with further rows, and each row still counts once. All
+        batches are prepared together, but each becomes part of the table on its own.
         """
-        version = Version.latest(self.spark, self.folder)
-        pending = self._combined(changes.where(~F.col("batch").isin(version.labels())), f"batch string, {self.schema}")
-        for batch, part in version.stage_by("totals", pending, "batch").items():
-            version = version.publish(batch, append={"totals": part})
+        version, key = self._publisher.version, ["applied_in", id_column]
+        changes = changes.withColumn("applied_in", F.col("batch"))
+        if "applied" in version.parts:
+            since = changes.agg(F.min("batch")).first()[0]
+            changes = changes.join(version.table("applied").where(F.col("applied_in") >= since), key, "left_anti")
+        with passing_scratch(self.spark):
+            pending = materialize(changes, "pending")
+            totals = version.stage_by("totals", self._combined(pending, f"batch string, {self.schema}"), "batch")
+            applied = version.stage_by("applied", pending.select("batch", *key), "batch")
+        for batch, part in totals.items():
+            self._publisher.append(batch, {"totals": part, "applied": applied[batch]})
             yield batch
-        self._compact(version)
+        self._compact("totals", self._merged)
+        self._compact("applied", lambda ids: ids.sortWithinPartitions(key))
 
     def read(self) -> DataFrame:
         """One row per key, as of the last complete batch."""
         version = Version.latest(self.spark, self.folder)
-        return self._rows(version) if version.number else self.spark.createDataFrame([], self.schema)
-
-    def _rows(self, version: Version) -> DataFrame:
-        base = version.table("totals", stop=1)
-        if len(version.parts["totals"]) == 1:
-            return base
-        changes = version.table("totals", start=1)
+        if len(version.parts.get("totals", [])) <= 1:
+            return self._stored(version)
+        base, changes = version.table("totals", stop=1), version.table("totals", start=1)
         keys = changes.drop(*self.combine)
         unchanged, changed = (base.join(keys, keys.columns, how) for how in ("left_anti", "left_semi"))
         return unchanged.unionByName(self._combined(changed.unionByName(changes), self.schema))
 
-    def _compact(self, version: Version) -> None:
-        if len(version.parts.get("totals", [])) > self.max_parts:
-            version.publish("_compacted", replace={"totals": self._rows(version)})
+    def read_uncombined(self) -> DataFrame:
+        """The stored rows as the writer sees them, with no shuffle. A key of several batches may have several."""
+        return self._stored(self._publisher.version)
+
+    @cached_property
+    def _publisher(self) -> Publisher:
+        return Publisher(self.spark, self.folder, self.retained_versions)
+
+    def _stored(self, version: Version) -> DataFrame:
+        return version.table("totals") if version.number else self.spark.createDataFrame([], self.schema)
+
+    def _compact(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        version, files = self._publisher.version, FileSystem(self.spark, self.folder)
+        if len(version.parts.get(name, [])) <= self.max_parts:
+            return
+        sizes = [files.size(f"{self.folder}/{part}") for part in version.parts[name]]
+        outweighed = [first for first in range(len(sizes) - self.max_parts) if sizes[first] <= sum(sizes[first + 1 :])]
+        if outweighed:
+            merged = version.stage(name, merge(version.table(name, start=outweighed[0])))
+            self._publisher.append("compacted", {name: merged}, n_superseded=len(sizes) - outweighed[0])
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """Sorted, so that a filter on the first key column can skip most of a large part."""
+        return self._combined(rows, self.schema).sortWithinPartitions(rows.drop(*self.combine).columns)
 
     def _combined(self, rows: DataFrame, schema: str) -> DataFrame:
         rows = rows.to(StructType.fromDDL(schema))
         key = [name for name in rows.columns if name not in self.combine]
         return rows.groupBy(key).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in self.combine.items()))
+
+
+def _place(batch: str) -> tuple[str, int]:
+    """The fact that records a batch's series, and its number there."""
+    series, number = re.fullmatch(r"(.*?)(\d*)", batch).groups()
+    return f"last of {series}", int(number or 0)

@@ -5,8 +5,9 @@ Tables go to fresh paths under ``data/``; only then is a manifest that names the
 and earlier versions stay readable. A folder takes one writer at a time.
 """
 
+import dataclasses
 import json
-import re
+from collections import deque
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -34,6 +35,7 @@ class Version:
     spark: SparkSession
     folder: str
     number: int = 0
+    label: str = ""
     facts: dict = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     parts: dict[str, list[str]] = field(default_factory=dict)
@@ -50,15 +52,6 @@ class Version:
         paths = (f"{self.folder}/{part}" for part in self.parts[name][start:stop])
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 
-    def labels(self) -> list[str]:
-        """The labels of all versions of the folder, oldest first."""
-        manifests = FileSystem(self.spark, self.folder).matches(f"{self.folder}/versions/*.json")
-        return [manifest.split(".")[-2] for manifest in manifests]
-
-    def has_published(self, label: str) -> bool:
-        """Whether any version of the folder carries the label."""
-        return FileSystem(self.spark, self.folder).last_match(self._manifest_path("*", label)) is not None
-
     def emptied(self) -> "Version":
         """A base for a next version that keeps nothing of this one."""
         return Version(self.spark, self.folder, self.number)
@@ -85,8 +78,6 @@ class Version:
         facts: Mapping | None = None,
     ) -> "Version":
         """Write the next version. Tables and facts that are not named carry over."""
-        number = f"{self.number + 1:010d}"
-        manifest_path = self._manifest_path(number, label)
         new = {**(replace or {}), **(append or {})}
         writes = {name: partial(self.stage, name, table) for name, table in new.items() if isinstance(table, DataFrame)}
         new |= zip(writes, concurrently(self.spark, *writes.values()))
@@ -94,17 +85,53 @@ class Version:
         kept = {name: self.parts.get(name, []) for name in append or {}}
         manifest = {
             "number": self.number + 1,
+            "label": label,
             "facts": {**self.facts, **(facts or {})},
             "schemas": {**self.schemas, **{name: part.schema for name, part in new.items()}},
             "parts": {**self.parts, **{name: [*kept.get(name, []), part.path] for name, part in new.items()}},
         }
         files = FileSystem(self.spark, self.folder)
-        if files.last_match(f"{self.folder}/versions/{number}.*.json"):
-            raise FileExistsError(f"another job has written version {number} of {self.folder}")
-        files.create_text(manifest_path, json.dumps(manifest, indent=2))
-        return Version(self.spark, self.folder, **manifest)
-
-    def _manifest_path(self, number: str, label: str) -> str:
-        if not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"a label consists of letters, digits, '_' and '-', not {label!r}")
-        return f"{self.folder}/versions/{number}.{label}.json"
+        if self.number and not files.exists(self.manifest_path):
+            raise FileExistsError(f"another job has moved {self.folder} past version {self.number}")
+        published = Version(self.spark, self.folder, **manifest)
+        files.create_text(published.manifest_path, json.dumps(manifest, indent=2))
+        return published
+
+    @property
+    def manifest_path(self) -> str:
+        """The file that describes this version."""
+        return f"{self.folder}/versions/{self.number:010d}.json"
+
+
+class Publisher:
+    """The writer of a folder that changes often. It looks for the last version once, and clears up after itself.
+
+    Readers have until ``n_retained`` further versions are out to finish. Then a version goes, with the parts that no
+    later one names. Only what this very object has written is ever removed, never anything of an earlier run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, n_retained: int):
+        self.version = Version.latest(spark, folder)
+        self._n_retained = max(n_retained, 1)
+        self._own_versions: deque[Version] = deque()
+        self._own_parts: set[str] = set()
+
+    def append(
+        self, label: str, parts: Mapping[str, Part], facts: Mapping | None = None, n_superseded: int = 0
+    ) -> None:
+        """Publish freshly staged parts at the end of their tables, in place of the last ``n_superseded``."""
+        base = self.version
+        kept = {name: base.parts[name][:-n_superseded] for name in parts if n_superseded}
+        self.version = dataclasses.replace(base, parts=base.parts | kept).publish(label, append=parts, facts=facts)
+        self._own_versions.append(self.version)
+        self._own_parts.update(part.path for part in parts.values())
+        if len(self._own_versions) > self._n_retained:
+            self._retire(self._own_versions.popleft())
+
+    def _retire(self, old: Version) -> None:
+        files = FileSystem(old.spark, old.folder)
+        files.remove_own(old.manifest_path)
+        named = {path for version in self._own_versions for paths in version.parts.values() for path in paths}
+        for path in self._own_parts - named:
+            files.remove_own(f"{old.folder}/{path}")
+        self._own_parts &= named
