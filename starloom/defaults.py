@@ -1,5 +1,8 @@
 """The standard parameters, used wherever a caller gives none."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 # The rating scale, and the prediction that stands for "no answer".
 MIN_STARS = 1
 MAX_STARS = 5
@@ -24,3 +27,23 @@ SEED = 42
 # Values are compared at these precisions, so that the order of a sum cannot break a tie.
 SIMILARITY_DECIMALS = 10
 SCORE_DECIMALS = 9
+
+
+@dataclass(frozen=True)
+class RatingScale:
+    """The lowest and the highest whole rating that a model predicts. It is saved with the model."""
+
+    low: int = MIN_STARS
+    high: int = MAX_STARS
+
+    def __post_init__(self):
+        if not NO_ANSWER < self.low <= self.high:
+            raise ValueError(f"a scale must ascend and lie above {NO_ANSWER}, which stands for no answer: {self}")
+
+    @classmethod
+    def restored(cls, fields: Mapping) -> dict:
+        """Saved fields, with their ``scale`` as an object again."""
+        return {**fields, "scale": cls(**fields["scale"])}
+
+
+STARS = RatingScale()

@@ -12,14 +12,14 @@ def round_to(value: Column, decimals: int) -> Column:
     return F.signum(value) * F.floor(F.abs(value) * scale + 0.5) / scale + 0.0
 
 
-def clamp(value: Column, low: float = MIN_STARS, high: float = MAX_STARS) -> Column:
+def clamp(value: Column, low: Column | int = MIN_STARS, high: Column | int = MAX_STARS) -> Column:
     """Limit a value to the rating scale."""
-    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value.cast("double"))
 
 
-def whole_stars(score: Column) -> Column:
+def whole_stars(score: Column, low: Column | int = MIN_STARS, high: Column | int = MAX_STARS) -> Column:
     """The nearest whole rating on the scale, halves going to the even one."""
-    return F.rint(round_to(clamp(score), SCORE_DECIMALS)).cast("int")
+    return F.rint(round_to(clamp(score, low, high), SCORE_DECIMALS)).cast("int")
 
 
 def star_bin(rating: Column) -> Column:

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starloom.kernels.arrays import Scale, best_cells, bounds, distinct, flat, places, ranks, rounded, strips
+from starloom.kernels.arrays import Scale, best_cells, bounds, distinct, flat, places, ranges, ranks, rounded, strips
 from starloom.kernels.users import ANSWERS, Users
 
+# A run of users is halved while its dense table would multiply the arithmetic of its links by more than this.
+_MOST_PADDING = 16
+
 
 @dataclass(frozen=True)
 class WholeStarMean:
@@ -86,60 +89,99 @@ class NearestRatedMean:
 Rule = WholeStarMean | NearestRatedMean
 
 
-def score_tile(rule: Rule, n: int):
+def score_tile(rule: Rule, n: int, room: int):
     """The task for one tile, which answers its asked pairs and lists each user's best ``n`` of its items.
 
-    ``links`` has the block's packed links, and for each of its items one row with a ``tie_order``.
+    ``links`` has the block's packed links, and for each of its items one row with a ``tie_order``. A user whose
+    ratings and the items that they reach span more than ``room`` cells gets several lists.
     """
 
     def run(rows: pa.Table, links: pa.Table) -> pa.Table:
         if not len(rows) or not len(links):
             return ANSWERS.empty_table()
-        tile = _Tile(rule, Users.read(rows), links)
-        return tile.users.answers([*tile.asked_pairs(), *(tile.lists(n) if n else [])])
+        tile = _Tile(rule, Users.read(rows), links, n, room)
+        return tile.users.answers(list(tile.answers(0, len(tile.users.ids))))
 
     return run
 
 
 class _Tile:
-    def __init__(self, rule: Rule, users: Users, links: pa.Table):
-        self.rule, self.users = rule, users
+    """Holds the links sparsely, by source. Columns number the tile's items in the order that breaks ties."""
+
+    def __init__(self, rule: Rule, users: Users, links: pa.Table, n: int, room: int):
+        self.rule, self.users, self.n, self.room = rule, users, n, room
         self.targets = links.select(["item", "tie_order"]).drop_null().sort_by("tie_order")["item"].to_numpy()
-        catalogue, self.sources = distinct(users.rated.items)
-        rows = places(flat(links["neighbour"]), catalogue)
+        rated_items, self.sources = distinct(users.rated.items)
+        rows = places(flat(links["neighbour"]), rated_items)
         columns = np.repeat(places(links["item"].to_numpy(), self.targets), np.diff(bounds(links["neighbour"])))
-        used = rows >= 0
-        cells = rule.encode(flat(links["sim"])[used], rows[used])
-        self.table = np.zeros((len(catalogue), len(self.targets)), cells.dtype)
-        self.table[rows[used], columns[used]] = cells
-
-    def asked_pairs(self) -> Iterator[tuple[np.ndarray, ...]]:
-        asked, sums, n_used = self.users.asked, [], []
-        columns = places(asked.items, self.targets)
-        for user in np.flatnonzero(np.diff(asked.starts)):
-            sources, ratings = self._rated_by(user)
-            cells = self.table[sources[:, None], columns[asked.of(user, user + 1)]]
+        used = np.argsort(rows)[np.count_nonzero(rows < 0) :]
+        self.link_starts = np.searchsorted(rows[used], np.arange(len(rated_items) + 1))
+        self.link_counts = np.diff(self.link_starts)
+        self.link_columns, self.link_sims = columns[used], flat(links["sim"])[used]
+        self.seen_columns = np.where(rule.is_seen(users.rated.ratings), places(users.rated.items, self.targets), -1)
+        self.asked_columns = places(users.asked.items, self.targets)
+
+    def answers(self, first: int, stop: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Score a run of users on a dense table of just the items that they rated by the items that those reach.
+
+        All other items tie, so only as many of them are added, in tie order, as a list could need.
+        """
+        own = self.users.rated.of(first, stop)
+        sources, rows = np.unique(self.sources[own], return_inverse=True)
+        links = ranges(self.link_starts[sources], self.link_counts[sources])
+        is_needed = np.zeros(len(self.targets), bool)
+        is_needed[self.link_columns[links]] = self.n > 0
+        n_unreached = self.n + np.diff(self.users.rated.starts[first : stop + 1]).max() if self.n else 0
+        is_needed[np.flatnonzero(~is_needed)[:n_unreached]] = True
+        is_needed[self.asked_columns[self.users.asked.of(first, stop)]] = True
+        columns = np.flatnonzero(is_needed)
+
+        n_terms = self.link_counts[self.sources[own]].sum() + len(rows) * n_unreached
+        is_wasteful = self.n and len(rows) * len(columns) > _MOST_PADDING * n_terms
+        if stop - first > 1 and (is_wasteful or len(sources) * len(columns) > self.room):
+            del links
+            yield from self.answers(first, (first + stop) // 2)
+            yield from self.answers((first + stop) // 2, stop)
+            return
+
+        link_rows = np.repeat(np.arange(len(sources)), self.link_counts[sources])
+        width = max(1, self.room // max(1, len(sources)))
+        for start in range(0, len(columns), width):
+            part = columns[start : start + width]
+            link_places = places(self.link_columns[links], part)
+            inside = link_places >= 0
+            cells = self.rule.encode(self.link_sims[links[inside]], link_rows[inside])
+            table = np.zeros((len(sources), len(part)), cells.dtype)
+            table[link_rows[inside], link_places[inside]] = cells
+            cuts = self.users.rated.starts[first + 1 : stop] - own.start
+            lists = list(zip(np.split(rows, cuts), np.split(self.users.rated.ratings[own], cuts)))
+            yield from self._asked_pairs(first, lists, table, part)
+            if self.n:
+                yield from self._lists(first, lists, table, part)
+
+    def _asked_pairs(self, first: int, lists: list, table: np.ndarray, columns: np.ndarray) -> Iterator[tuple]:
+        asked, own = self.users.asked, self.users.asked.of(first, first + len(lists))
+        found = places(self.asked_columns[own], columns)
+        owners, items, found = (values[found >= 0] for values in (asked.owners[own], asked.items[own], found))
+        askers, starts = np.unique(owners, return_index=True)
+        sums, n_used = [], []
+        for user, questions in zip(askers, np.split(found, starts[1:])):
+            sources, ratings = lists[user - first]
+            cells = table[sources[:, None], questions]
             sums.append(self.rule.sums(cells, sources, ratings))
             n_used.append(self.rule.n_used(cells, ratings))
         if sums:
-            scores = self.rule.finish(*np.hstack(sums))
-            yield asked.owners, asked.items, scores, np.concatenate(n_used), np.zeros(len(scores), int)
+            yield owners, items, self.rule.finish(*np.hstack(sums)), np.concatenate(n_used), np.zeros_like(owners)
 
-    def lists(self, n: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def _lists(self, first: int, lists: list, table: np.ndarray, columns: np.ndarray) -> Iterator[tuple]:
         rated = self.users.rated
-        seen_columns = np.where(self.rule.is_seen(rated.ratings), places(rated.items, self.targets), -1)
-        only_asked = np.diff(rated.starts) == 0
-        for strip in strips(len(self.users.ids), len(self.targets)):
-            lists = map(self._rated_by, range(strip.start, strip.stop))
-            sums = [self.rule.sums(self.table.take(sources, axis=0), sources, ratings) for sources, ratings in lists]
+        for strip in strips(len(lists), len(columns)):
+            sums = [self.rule.sums(table.take(sources, axis=0), sources, ratings) for sources, ratings in lists[strip]]
             scores = self.rule.finish(*np.stack(sums, axis=1))
-            scores[only_asked[strip]] = -np.inf
-            own = rated.of(strip.start, strip.stop)
-            seen = seen_columns[own] >= 0
-            scores[rated.owners[own][seen] - strip.start, seen_columns[own][seen]] = -np.inf
-            rows, columns = best_cells(scores, n, self.rule.scale.decimals)
-            yield rows + strip.start, self.targets[columns], scores[rows, columns], np.zeros_like(rows), ranks(rows)
-
-    def _rated_by(self, user: int) -> tuple[np.ndarray, np.ndarray]:
-        own = self.users.rated.of(user, user + 1)
-        return self.sources[own], self.users.rated.ratings[own]
+            scores[[not len(sources) for sources, _ in lists[strip]]] = -np.inf
+            top = first + strip.start
+            own = rated.of(top, first + strip.stop)
+            seen = places(self.seen_columns[own], columns)
+            scores[rated.owners[own][seen >= 0] - top, seen[seen >= 0]] = -np.inf
+            rows, best = best_cells(scores, self.n, self.rule.scale.decimals)
+            yield rows + top, self.targets[columns[best]], scores[rows, best], np.zeros_like(rows), ranks(rows)

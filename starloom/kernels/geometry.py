@@ -1,5 +1,6 @@
 """Dense vector steps: nearest centres, silhouettes, choosing cells to search and scoring a tile."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,14 @@ import pyarrow.compute as pc
 from starloom.kernels.arrays import best_cells, bounds, matrix, ranks, rounded, strips
 
 MATCHES = pa.schema(
-    {"query_id": pa.string(), "match_id": pa.string(), "score": pa.float64(), "rounded": pa.float64(), "rk": pa.int32()}
+    {
+        "cluster": pa.int32(),
+        "query_id": pa.string(),
+        "match_id": pa.string(),
+        "score": pa.float64(),
+        "rounded": pa.float64(),
+        "rk": pa.int32(),
+    }
 )
 
 
@@ -29,8 +37,6 @@ class Clusters:
 
     labels: np.ndarray
     sizes: np.ndarray
-    centres: np.ndarray
-    radii: np.ndarray
     means: np.ndarray
     variances: np.ndarray
     outermost: np.ndarray
@@ -54,39 +60,29 @@ class Clusters:
         fields = [own.astype(np.int32), to_means[rows, own], silhouettes]
         return pa.StructArray.from_arrays(fields, ["cluster", "sq_distance", "silhouette"])
 
-    def most_promising(self, vectors: pa.Array) -> pa.Array:
-        """For each query, the cluster with the highest mean dot product."""
-        queries = matrix(vectors)
-        best = [(queries[strip] @ self.means.T).argmax(axis=1) for strip in strips(len(queries), len(self.labels))]
-        return pa.array(self.labels[np.concatenate(best)], pa.int32())
-
-    def could_reach(self, vectors: pa.Array, bars: pa.Array, allowed_misses: float) -> pa.Array:
-        """For each query, the clusters that may hold a dot product of at least its bar.
-
-        A cluster's centre and radius rule it out for certain. Beyond that, the least promising clusters
-        are left out while a Gaussian tail puts their members above the bar at ``allowed_misses`` in all.
-        """
-        queries, bars = matrix(vectors), bars.to_numpy()[:, None]
-        counts, labels = [], []
-        for strip in strips(len(queries), len(self.labels)):
-            part, bar = queries[strip], bars[strip]
-            ceiling = part @ self.centres.T + np.outer(np.linalg.norm(part, axis=1), self.radii)
-            wanted = ceiling + 1e-12 * np.abs(ceiling) >= bar
-            if allowed_misses:
-                wanted &= ~self._negligible(part, bar, wanted, allowed_misses)
-            counts.append(wanted.sum(axis=1))
-            labels.append(self.labels[np.nonzero(wanted)[1]])
-        starts = np.cumsum(np.concatenate([[0], *counts]), dtype=np.int32)
+    def places(self, vectors: pa.Array, labels: pa.Array) -> pa.Array:
+        """The place, from 1, that each query gives the named cluster in the order of promise."""
+        own, found = np.searchsorted(self.labels, labels.to_numpy()), []
+        for strip, order in self._by_promise(matrix(vectors)):
+            found.append((order == own[strip, None]).argmax(axis=1) + 1)
+        return pa.array(np.concatenate(found), pa.int32())
+
+    def most_promising(self, vectors: pa.Array, n_clusters: int, n_members: int) -> pa.Array:
+        """For each query its first ``n_clusters``, and further ones until they hold ``n_members``."""
+        counts, labels = [[0]], []
+        for _, order in self._by_promise(matrix(vectors)):
+            members_before = self.sizes[order].cumsum(axis=1) - self.sizes[order]
+            is_probed = (np.arange(len(self.labels)) < n_clusters) | (members_before < n_members)
+            counts.append(is_probed.sum(axis=1))
+            labels.append(self.labels[order[is_probed]])
+        starts = np.cumsum(np.concatenate(counts), dtype=np.int32)
         return pa.ListArray.from_arrays(starts, np.concatenate(labels).astype(np.int32))
 
-    def _negligible(self, queries: np.ndarray, bar: np.ndarray, wanted: np.ndarray, allowance: float) -> np.ndarray:
-        shortfall = np.maximum(bar - queries @ self.means.T, 0)
-        variance = np.square(queries) @ self.variances.T + 1e-30
-        expected = wanted * self.sizes * np.exp(-np.square(shortfall) / (2 * variance)) / 2
-        order = np.argsort(expected, axis=1)
-        negligible = np.empty_like(wanted)
-        np.put_along_axis(negligible, order, np.take_along_axis(expected, order, 1).cumsum(axis=1) <= allowance, 1)
-        return negligible & (shortfall > 0)
+    def _by_promise(self, queries: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The clusters of a strip of queries, by the mean of their members' scores plus one standard deviation."""
+        for strip in strips(len(queries), len(self.labels)):
+            promise = queries[strip] @ self.means.T + np.sqrt(np.square(queries[strip]) @ self.variances.T)
+            yield strip, np.argsort(-promise, axis=1)
 
 
 @dataclass(frozen=True)
@@ -103,7 +99,7 @@ class Ranking:
 
 
 def search_tile(ranking: Ranking):
-    """The task for one tile: each query's best members, without those it must ``skip`` or below its ``bar``."""
+    """The task for one tile: each query's best members, without those it must ``skip``."""
 
     def run(queries: pa.Table, members: pa.Table) -> pa.Table:
         if not len(queries) or not len(members):
@@ -115,7 +111,7 @@ def search_tile(ranking: Ranking):
         skip_rows = np.repeat(np.arange(len(queries)), np.diff(skip_starts))
         skip_columns = pc.index_in(pc.list_flatten(queries["skip"]), members["match_id"]).to_numpy().astype(np.intp)
 
-        found, bars = [], queries["bar"].to_numpy()
+        found = []
         for strip in strips(len(queries), len(members)):
             scores = left[strip] @ right
             if ranking.limits:
@@ -123,11 +119,9 @@ def search_tile(ranking: Ranking):
             skipped = slice(skip_starts[strip.start], skip_starts[strip.stop])
             scores[skip_rows[skipped] - strip.start, skip_columns[skipped]] = -np.inf
             rows, columns = best_cells(scores, ranking.n, ranking.decimals)
-            best = scores[rows, columns] + 0.0
-            kept = best >= bars[strip][rows]
-            found.append((rows[kept] + strip.start, columns[kept], best[kept]))
+            found.append((rows + strip.start, columns, scores[rows, columns] + 0.0))
         rows, columns, scores = map(np.concatenate, zip(*found))
-        ids = [queries["query_id"].take(rows), members["match_id"].take(columns)]
+        ids = [queries["cluster"].take(rows), queries["query_id"].take(rows), members["match_id"].take(columns)]
         return pa.table([*ids, scores, rounded(scores, ranking.decimals), ranks(rows)], schema=MATCHES)
 
     return run

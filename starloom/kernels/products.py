@@ -54,6 +54,7 @@ def multiply_block(measure: Measure, n_blocks: int, finished: bool):
 
     An input row has a list of one user's ``items`` with ``weights``. The block works for that user's
     ``own_items`` and ``own_weights`` if the row has them, and else for the listed items that fall into it.
+    If rows have ``is_wish``, those marked add no terms, and only the pairs that they reach are kept.
     An output row has an ``item``, an array of its neighbours, and a parallel array for each value.
     """
     names = ["item", "neighbour", *measure.columns(finished)]
@@ -86,13 +87,19 @@ def _pair_sums(users: pa.Table, measure: Measure, n_blocks: int) -> Iterator[lis
     catalogue, columns = distinct(flat(users["items"]))
     weights, list_starts = flat(users["weights"]), bounds(users["items"])
     starts, lengths, width = list_starts[raters], np.diff(list_starts)[raters], len(catalogue)
+    wishes = users["is_wish"].to_numpy()[raters] if "is_wish" in users.column_names else None
 
     item_starts = np.append(run_starts(numbers), len(numbers))
     for first, stop in runs(lengths, item_starts):
         own = slice(item_starts[first], item_starts[stop])
         reached = ranges(starts[own], lengths[own])
         keys = np.repeat((numbers[own] - first) * width, lengths[own]) + columns[reached]
+        factors = np.repeat(own_weights[own], lengths[own])
+        if wishes is not None:
+            is_wish = np.repeat(wishes[own], lengths[own])
+            counts = ~is_wish & np.isin(keys, keys[is_wish])
+            keys, factors, reached = keys[counts], factors[counts], reached[counts]
         pairs, slots = group(keys, (stop - first) * width)
-        terms = measure.terms(np.repeat(own_weights[own], lengths[own]), weights[reached])
+        terms = measure.terms(factors, weights[reached])
         rows = pairs // width
         yield [items[first + rows], catalogue[pairs - rows * width], *(np.bincount(slots, term) for term in terms)]

@@ -1,28 +1,27 @@
 """Latent factor models, plain or with biases (Koren, Bell and Volinsky 2009)."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.defaults import LIST_LENGTH, MAX_STARS, MIN_STARS, N_PASSES, NO_ANSWER, PENALTY, SCORE_DECIMALS
+from starloom.defaults import LIST_LENGTH, N_PASSES, NO_ANSWER, PENALTY, SCORE_DECIMALS, STARS, RatingScale
 from starloom.functions.stars import clamp, whole_stars
 from starloom.functions.vectors import dot
 from starloom.kernels.geometry import Ranking
 from starloom.operators.factorisation import FactorSpec, Training
 from starloom.operators.matrix import RatingMatrix
-from starloom.operators.relational import lookup, union_all
-from starloom.operators.vector_search import best_matches
+from starloom.operators.relational import matching, union_all
+from starloom.operators.vector_search import best_matches, nearly_best_matches
 from starloom.session import concurrently
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
 from starloom.sources.versions import Version
 
 KINDS = ("plain", "biased")
-# The list of models is held in memory and written into query plans; their vectors never are.
-MAX_MODELS = 1000
 _LISTS_SCHEMA = "model_name string, user_id string, rk int, item_id string, raw_score double, score int"
 
 
@@ -37,6 +36,7 @@ class ModelInfo:
     kind: str
     n_factors: int
     global_mean: float | None
+    scale: RatingScale = STARS
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class FactorModels:
     """Named models that share two tables of ``<side>_id, model_name, bias, features``.
 
     A raw score is the dot product of the two ``features``. A biased model adds its global mean and both
-    biases, counting a null as 0.
+    biases, counting a null as 0. The registry of models, a line for each, is held in memory; their vectors never are.
     """
 
     models: Mapping[str, ModelInfo]
@@ -64,8 +64,9 @@ class FactorModels:
     @classmethod
     def from_training(cls, training: Training) -> "FactorModels":
         """The models that a training has reached. Their tables also have each id's ``n_ratings``."""
+        means = {True: training.mean_rating, False: None}
         models = {
-            spec.name: ModelInfo(KINDS[spec.biased], spec.n_factors, training.mean_rating if spec.biased else None)
+            spec.name: ModelInfo(KINDS[spec.biased], spec.n_factors, means[spec.biased], spec.scale)
             for spec in training.specs
         }
         return cls(models, training.vectors("user"), training.vectors("item"))
@@ -73,9 +74,7 @@ class FactorModels:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "FactorModels":
         """The models in the standard tables, leaving out those of a kind that cannot be scored."""
-        listed = read_table(spark, data_dir, "factor_models").where(F.col("kind").isin(*KINDS)).take(MAX_MODELS + 1)
-        if len(listed) > MAX_MODELS:
-            raise ValueError(f"{data_dir} lists more than {MAX_MODELS} models")
+        listed = read_table(spark, data_dir, "factor_models").where(F.col("kind").isin(*KINDS)).collect()
         models = {row.model_name: ModelInfo(row.kind, row.n_factors, row.global_mean) for row in listed}
         return cls(models, read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "item_factors"))
 
@@ -85,16 +84,16 @@ class FactorModels:
         saved = Version.latest(spark, folder)
         if "models" not in saved.facts:
             raise ValueError(f"{folder} holds no saved factor models")
-        models = {name: ModelInfo(**info) for name, info in saved.facts["models"].items()}
+        models = {name: ModelInfo(**RatingScale.restored(info)) for name, info in saved.facts["models"].items()}
         return cls(models, saved.table("user_factors"), saved.table("item_factors"))
 
-    def save(self, folder: str) -> "FactorModels":
-        """Replace the models in the folder in one step, and return them as loaded from there."""
+    def save(self, folder: str, **notes) -> "FactorModels":
+        """Replace the models in the folder in one step, with any ``notes`` on them; return them as loaded."""
         spark = self.users.sparkSession
         Version.latest(spark, folder).emptied().publish(
             "factors",
             replace={"user_factors": self.users, "item_factors": self.items},
-            facts={"models": {name: asdict(info) for name, info in self.models.items()}},
+            facts={"models": {name: asdict(info) for name, info in self.models.items()}, **notes},
         )
         return self.load(spark, folder)
 
@@ -109,6 +108,11 @@ class FactorModels:
         models = {name: info for name, info in self.models.items() if name in names}
         return FactorModels(models, self.users.where(named), self.items.where(named))
 
+    def for_requests(self, requests: DataFrame) -> "FactorModels":
+        """The models with only the vectors that a batch asks for, so that its shuffles follow its own size."""
+        cuts = [partial(matching, table, requests, f"{side}_id") for side, table in self._sides()]
+        return FactorModels(self.models, *concurrently(self.users.sparkSession, *cuts))
+
     def for_each_model(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows with every ``model_name``."""
         return rows.withColumn("model_name", F.explode(F.lit(list(self.models)).cast("array<string>")))
@@ -134,13 +138,14 @@ class FactorModels:
             .otherwise("ok")
         )
         raw_score = F.when(F.col("status") == "ok", F.col("baseline") + F.col("interaction"))
-        prediction = F.when(F.col("status") == "unknown_id", NO_ANSWER).otherwise(whole_stars(F.col("raw_score")))
+        stars = whole_stars(F.col("raw_score"), *self._limits())
+        prediction = F.when(F.col("status") == "unknown_id", NO_ANSWER).otherwise(stars)
         scored = self._with_terms(requests).withColumn("status", status).withColumn("raw_score", raw_score)
         return scored.select(*requests.columns, "status", "raw_score", prediction.alias("prediction"))
 
     def estimate(self, requests: DataFrame) -> DataFrame:
         """Add ``estimate``, the raw score clamped to the scale; an unknown id adds neither bias nor factors."""
-        estimate = clamp(F.expr("baseline + nvl(interaction, 0)"))
+        estimate = clamp(F.expr("baseline + nvl(interaction, 0)"), *self._limits())
         return self._with_terms(requests).select(*requests.columns, estimate.alias("estimate"))
 
     def unknown_ids(self, requests: DataFrame) -> DataFrame:
@@ -165,26 +170,39 @@ class FactorModels:
         trades about that share of the true best items for a smaller search.
         """
         if users is not None:
-            chosen = replace(self, users=lookup(self.users, users.select("user_id").distinct(), "user_id", "left_semi"))
+            chosen = replace(self, users=matching(self.users, users, "user_id"))
             return chosen.recommend(n, None, seen, clamped, miss_rate)
         spark = self.users.sparkSession
         excluded = None if seen is None else seen.selectExpr("user_id AS query_id", "item_id AS match_id")
-        ranking = Ranking(n, SCORE_DECIMALS, (MIN_STARS, MAX_STARS) if clamped else None)
-        searches = [partial(self._recommend, name, ranking, excluded, miss_rate) for name in self.models]
+        # Exact searches with the same ranking share a job, whereas each model has an index of its own.
+        together = defaultdict(list)
+        for name, info in self.models.items():
+            ranking = Ranking(n, SCORE_DECIMALS, astuple(info.scale) if clamped else None)
+            together[ranking, name if miss_rate else None].append(name)
+        searches = [
+            partial(self.only(*names)._recommend, ranking, excluded, miss_rate)
+            for (ranking, _), names in together.items()
+        ]
         return union_all(concurrently(spark, *searches) or [spark.createDataFrame([], _LISTS_SCHEMA)])
 
-    def _recommend(self, name: str, ranking: Ranking, excluded: DataFrame | None, miss_rate: float) -> DataFrame:
-        model, info = self.only(name), self.models[name]
-        user_vector = item_vector = F.col("features").cast("array<double>")
-        offset = F.lit(0.0)
-        if info.kind == "biased":
-            bias = F.expr("nvl(bias, 0D)")
-            user_vector, item_vector = F.array_append(user_vector, 1.0), F.array_append(item_vector, bias)
-            offset = bias + (info.global_mean or 0.0)
-        queries = model.users.select("user_id", user_vector, offset).toDF("query_id", "vector", "offset")
-        catalogue = model.items.select("item_id", item_vector).toDF("match_id", "vector")
-        matches = best_matches(queries, catalogue, ranking, excluded, miss_rate)
-        lists = matches.select(F.lit(name), "query_id", "rk", "match_id", "score", whole_stars(F.col("score")))
+    def _recommend(self, ranking: Ranking, excluded: DataFrame | None, miss_rate: float) -> DataFrame:
+        number = self._by_model({name: number for number, name in enumerate(self.models)}, "int").alias("cluster")
+        mean, bias, features = self._global_mean(), F.expr("nvl(bias, 0D)"), F.col("features").cast("array<double>")
+
+        def vector(last: Column | float) -> Column:
+            return F.when(mean.isNull(), features).otherwise(F.array_append(features, last)).alias("vector")
+
+        offset = F.coalesce(bias + mean, F.lit(0.0)).alias("offset")
+        queries = self.users.select(number, F.col("user_id").alias("query_id"), vector(1.0), offset)
+        catalogue = self.items.select(number, F.col("item_id").alias("match_id"), vector(bias))
+        if miss_rate:
+            matches = nearly_best_matches(queries, catalogue, ranking, miss_rate, excluded)
+            matches = matches.withColumn("model_name", F.lit(*self.models))
+        else:
+            matches = best_matches(queries, catalogue, ranking, excluded)
+            matches = matches.withColumn("model_name", F.lit(list(self.models))[F.col("cluster")])
+        stars = whole_stars(F.col("score"), *self._limits())
+        lists = matches.select("model_name", "query_id", "rk", "match_id", "score", stars)
         return lists.toDF("model_name", "user_id", "rk", "item_id", "raw_score", "score")
 
     def _with_terms(self, requests: DataFrame) -> DataFrame:
@@ -214,8 +232,17 @@ class FactorModels:
     def _global_mean(self) -> Column:
         """The mean of the row's model if that is biased, else null."""
         means = {name: info.global_mean or 0.0 for name, info in self.models.items() if info.kind == "biased"}
-        by_name = F.map_from_arrays(F.lit(list(means)), F.lit(list(means.values()))).cast("map<string, double>")
-        return F.try_element_at(by_name, F.col("model_name"))
+        return self._by_model(means, "double")
+
+    def _limits(self) -> list[Column]:
+        """The lowest and the highest rating of the row's model."""
+        scales = {name: astuple(info.scale) for name, info in self.models.items()}
+        return [self._by_model({name: scale[end] for name, scale in scales.items()}, "int") for end in (0, 1)]
+
+    @staticmethod
+    def _by_model(values: Mapping[str, float], value_type: str) -> Column:
+        by_name = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+        return F.try_element_at(by_name.cast(f"map<string, {value_type}>"), F.col("model_name"))
 
 
 def fold_in_users(ratings: DataFrame, users: DataFrame, items: DataFrame, penalty: float = PENALTY) -> DataFrame:

@@ -7,15 +7,16 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.defaults import LIST_LENGTH, MAX_STARS, MIN_STARS, N_NEIGHBOURS, NO_ANSWER
+from starloom.defaults import LIST_LENGTH, N_NEIGHBOURS, NO_ANSWER, SCORE_DECIMALS, STARS, RatingScale
+from starloom.kernels.arrays import Scale
 from starloom.kernels.catalogue import NearestRatedMean, WholeStarMean
 from starloom.operators import similarity
 from starloom.operators.cleaning import PAIR
 from starloom.operators.matrix import IS_WHOLE, MatrixShape, RatingMatrix
-from starloom.operators.neighbour_scoring import SCALE, Request, score_in_tiles, vote_by_joins, vote_in_blocks
-from starloom.operators.relational import lookup
+from starloom.operators.neighbour_scoring import Request, score_in_tiles, vote_by_joins, vote_in_blocks
+from starloom.operators.relational import IdSet, lookup, matching
 from starloom.session import concurrently
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_and_measure
 from starloom.sources.versions import Version
 
 
@@ -31,12 +32,14 @@ class NeighbourModel(ABC):
     links: DataFrame
     catalogue: DataFrame
     k: int | None
+    scale: RatingScale = STARS
+    has_written_links: bool = False
 
     def save(self, folder: str) -> Self:
         """Replace the model in the folder in one step, and return it as loaded from there."""
         spark, matrix = self.links.sparkSession, self.matrix
         tables = {"items": matrix.items, "ratings": matrix.lists, "links": self.links, "catalogue": self.catalogue}
-        facts = {"kind": self.kind, "k": self.k, "shape": asdict(matrix.shape)}
+        facts = {"kind": self.kind, "k": self.k, "scale": asdict(self.scale), "shape": asdict(matrix.shape)}
         Version.latest(spark, folder).emptied().publish(self.kind, replace=tables, facts=facts)
         return self.load(spark, folder)
 
@@ -48,13 +51,14 @@ class NeighbourModel(ABC):
         if model_class is None or not issubclass(model_class, cls):
             raise ValueError(f"{folder} holds no saved {cls.__name__}")
         matrix = RatingMatrix(saved.table("items"), saved.table("ratings"), MatrixShape(**saved.facts["shape"]))
-        return model_class(matrix, saved.table("links"), saved.table("catalogue"), saved.facts["k"])
+        k, scale = saved.facts["k"], RatingScale(**saved.facts["scale"])
+        return model_class(matrix, saved.table("links"), saved.table("catalogue"), k, scale, has_written_links=True)
 
     def computed(self) -> Self:
-        """Compute the similarities now. Until then, or until it is saved, a fitted model does so at each use."""
+        """Compute the similarities now. Until then, or until it is saved, a model computes what each use needs."""
         writes = (lambda: materialize(self.links, "links"), lambda: materialize(self.catalogue, "catalogue"))
         links, catalogue = concurrently(self.links.sparkSession, *writes)
-        return replace(self, links=links, catalogue=catalogue)
+        return replace(self, links=links, catalogue=catalogue, has_written_links=True)
 
     def similarities(self) -> DataFrame:
         """``item_id, neighbour_id, sim``."""
@@ -69,10 +73,18 @@ class NeighbourModel(ABC):
 
     def recommend(self, n: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
         """``user_id, rk, item_id`` and a score: the best ``n`` unseen items of all known users, or of ``users``."""
-        lists = self.matrix.lists
-        if users is not None:
-            lists = lists.join(users.select("user_id").distinct(), "user_id", "left_semi")
-        return self._as_lists(self._score(Request(lists, self.matrix.shape, n=_checked_length(n))))
+        model = self if users is None else self.for_users(users)
+        return model._as_lists(model._score(Request(model.matrix.lists, model.matrix.shape, n=_checked_length(n))))
+
+    def for_users(self, users: DataFrame) -> Self:
+        """The part of the model that the lists of some users need, so that making them costs by their number."""
+        lists, sizes = materialize_and_measure(
+            matching(self.matrix.lists, users, "user_id"),
+            "lists",
+            n_ratings="sum(size(items))",
+            n_partial_lists=f"count_if(NOT {IS_WHOLE})",
+        )
+        return replace(self, matrix=replace(self.matrix, lists=lists, shape=replace(self.matrix.shape, **sizes)))
 
     def predict_and_recommend(self, pairs: DataFrame, n: int = LIST_LENGTH) -> tuple[DataFrame, DataFrame]:
         """:meth:`predict` for distinct pairs and :meth:`recommend` for all users, in one pass over the model."""
@@ -85,6 +97,9 @@ class NeighbourModel(ABC):
     def _score(self, request: Request) -> DataFrame:
         """Apply the model's scoring operator."""
 
+    def _stars(self) -> Scale:
+        return Scale(self.scale.low, self.scale.high, SCORE_DECIMALS)
+
     def _asked(self, pairs: DataFrame) -> DataFrame:
         return self.matrix.with_item_code(pairs.select(PAIR).where("user_id IS NOT NULL"))
 
@@ -107,10 +122,10 @@ class NearestItems(NeighbourModel):
     kind = "nearest"
 
     @classmethod
-    def fit(cls, matrix: RatingMatrix, k: int = N_NEIGHBOURS) -> Self:
+    def fit(cls, matrix: RatingMatrix, k: int = N_NEIGHBOURS, scale: RatingScale = STARS) -> Self:
         """Define the model on the ratings."""
         links = matrix.with_item_ids(similarity.nearest_items(matrix, k), "item", "neighbour")
-        return cls(matrix, links, matrix.appearance_order(), k)
+        return cls(matrix, links, matrix.appearance_order(), k, scale)
 
     def similarities(self) -> DataFrame:
         """``item_id, neighbour_id, sim, rk``."""
@@ -122,6 +137,15 @@ class NearestItems(NeighbourModel):
             raise ValueError(f"the model has only {self.k} neighbours per item")
         return replace(self, links=self.links.where(f"rk <= {k}"), k=k)
 
+    def for_users(self, users: DataFrame) -> Self:
+        """Also cuts the links to those of the items that the users rated, and the catalogue to what those reach."""
+        matrix = super().for_users(users).matrix
+        rated = matrix.lists.selectExpr("explode(items) AS neighbour")
+        links = materialize(matching(self.links, rated, "neighbour"), "links")
+        reached = IdSet.of(links.select("item").distinct(), "item")
+        matrix = replace(matrix, items=reached.filter(matrix.items), shape=replace(matrix.shape, n_items=reached.count))
+        return replace(self, matrix=matrix, links=links, catalogue=reached.filter(self.catalogue))
+
     def recommend_from(self, ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """:meth:`recommend` for users outside the model, from their own distinct ratings."""
         outsiders = replace(self, matrix=self.matrix.with_other_users(ratings))
@@ -133,9 +157,7 @@ class NearestItems(NeighbourModel):
         Adds the most similar item that the user rated above 0, as ``because_item_id`` with ``because_rating`` and
         ``sim``, and ``weight_share``, its share of the weight of all ``n_used`` such items.
         """
-        rated = self.matrix.ratings().where("rating > 0").toDF("user_id", "because_item_id", "because_rating")
-        links = self.similarities().toDF("item_id", "because_item_id", "sim", "nearness")
-        votes = pairs.join(links, "item_id").join(rated, ["user_id", "because_item_id"])
+        votes = self._votes_for(pairs)
         explained = votes.groupBy(pairs.columns).agg(
             F.expr("min_by(struct(because_item_id, because_rating, sim), nearness) AS nearest"),
             F.expr("max(sim) / sum(sim) AS weight_share"),
@@ -143,14 +165,24 @@ class NearestItems(NeighbourModel):
         )
         return explained.select(*pairs.columns, "nearest.*", "weight_share", "n_used")
 
+    def weighted_means(self, pairs: DataFrame) -> DataFrame:
+        """Each distinct ``user_id, item_id`` that has a prediction, with its ``mean`` before rounding and clamping."""
+        votes = self._votes_for(pairs.select(PAIR))
+        return votes.groupBy(PAIR).agg(F.expr("sum(sim * because_rating) / sum(sim) AS mean"))
+
+    def _votes_for(self, pairs: DataFrame) -> DataFrame:
+        rated = self.matrix.ratings().where("rating > 0").toDF("user_id", "because_item_id", "because_rating")
+        links = self.similarities().toDF("item_id", "because_item_id", "sim", "nearness")
+        return pairs.join(links, "item_id").join(rated, ["user_id", "because_item_id"])
+
     def _score(self, request: Request) -> DataFrame:
-        links = self.links.select("item", "neighbour", "sim")
+        links, stars = self.links.select("item", "neighbour", "sim"), self._stars()
         links = links.join(self.catalogue, "item") if request.n else links.selectExpr("*", "item AS tie_order")
         if not request.shape.n_partial_lists:
-            return vote_in_blocks(request, links, self.k)
+            return vote_in_blocks(request, links, self.k, stars)
         links = materialize(links, "links")
         ordinary, very_active = (request.of_users(rule) for rule in (IS_WHOLE, f"NOT {IS_WHOLE}"))
-        return vote_in_blocks(ordinary, links, self.k).unionByName(vote_by_joins(very_active, links))
+        return vote_in_blocks(ordinary, links, self.k, stars).unionByName(vote_by_joins(very_active, links, stars))
 
 
 class AllItems(NeighbourModel):
@@ -163,16 +195,17 @@ class AllItems(NeighbourModel):
     kind = "full"
 
     @classmethod
-    def fit(cls, matrix: RatingMatrix) -> Self:
+    def fit(cls, matrix: RatingMatrix, scale: RatingScale = STARS) -> Self:
         """Define the model on the ratings."""
-        return cls(matrix, similarity.all_cosines(matrix), matrix.appearance_order(), None)
+        return cls(matrix, similarity.all_cosines(matrix), matrix.appearance_order(), None, scale)
 
     def _score(self, request: Request) -> DataFrame:
         if not request.n:
-            return score_in_tiles(request, self.links, _by_id(self.matrix), WholeStarMean(SCALE))
+            links = self.links if self.has_written_links else similarity.all_cosines(self.matrix, request.asked)
+            return score_in_tiles(request, links, _by_id(self.matrix), WholeStarMean(self._stars()))
         eligible = request.lists.where("array_max(ratings) > 0").select("user_id")
         request = replace(request, lists=request.lists.join(eligible, "user_id", "left_semi"))
-        return score_in_tiles(request, self.links, self.catalogue, WholeStarMean(SCALE))
+        return score_in_tiles(request, self.links, self.catalogue, WholeStarMean(self._stars()))
 
 
 class CommonRaterItems(NeighbourModel):
@@ -186,24 +219,28 @@ class CommonRaterItems(NeighbourModel):
     list_value = "score AS estimate"
 
     @classmethod
-    def fit(cls, matrix: RatingMatrix, k: int = N_NEIGHBOURS) -> Self:
+    def fit(cls, matrix: RatingMatrix, k: int = N_NEIGHBOURS, scale: RatingScale = STARS) -> Self:
         """Define the model on the ratings."""
-        links = similarity.common_rater_cosines(matrix, min_sim=similarity.SMALLEST_POSITIVE).drop("n_common")
-        return cls(matrix, links, _by_id(matrix), k)
+        return cls(matrix, _positive_cosines(matrix), _by_id(matrix), k, scale)
 
     def _score(self, request: Request) -> DataFrame:
-        rule = NearestRatedMean(SCALE, self.k, self.matrix.shape.mean_rating)
-        return score_in_tiles(request, self.links, self.catalogue, rule)
+        rule = NearestRatedMean(self._stars(), self.k, self.matrix.shape.mean_rating)
+        links = self.links if self.has_written_links or request.n else _positive_cosines(self.matrix, request.asked)
+        return score_in_tiles(request, links, self.catalogue, rule)
 
     def _as_prediction(self, answered: DataFrame) -> DataFrame:
         shape = self.matrix.shape
-        fallback = float(min(max(shape.mean_rating, MIN_STARS), MAX_STARS)) if shape.n_ratings else None
+        fallback = float(min(max(shape.mean_rating, self.scale.low), self.scale.high)) if shape.n_ratings else None
         return answered.withColumn("estimate", F.coalesce("score", F.lit(fallback))).drop("score").fillna({"n_used": 0})
 
 
 NEIGHBOUR_MODELS = {model.kind: model for model in (NearestItems, AllItems, CommonRaterItems)}
 
 
+def _positive_cosines(matrix: RatingMatrix, asked: DataFrame | None = None) -> DataFrame:
+    return similarity.common_rater_cosines(matrix, asked, min_sim=similarity.SMALLEST_POSITIVE).drop("n_common")
+
+
 def _by_id(matrix: RatingMatrix) -> DataFrame:
     return matrix.items.selectExpr("item", "item AS tie_order")
 

@@ -28,7 +28,7 @@ def cluster(points: DataFrame, k: int, seed: int = SEED) -> DataFrame:
     centres = kmeans_centres(points, k, seed=seed, maxIter=_MAX_PASSES, initSteps=4)
     for _ in range(2 * k):
         assigned = assign(points, centres)
-        clusters = summarise(assigned, centres)
+        clusters = summarise(assigned)
         scatter = clusters.sizes * clusters.variances.sum(axis=1)
         if len(scatter) == k or not scatter.any():
             break
@@ -52,16 +52,12 @@ def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return points.withColumn("nearest", nearest("vector")).select(*points.columns, "nearest.*")
 
 
-def summarise(assigned: DataFrame, centres: np.ndarray) -> Clusters:
+def summarise(assigned: DataFrame) -> Clusters:
     """Aggregate the result of :func:`assign` to one summary per cluster."""
     moments = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.col("vector")))
-    summary = assigned.groupBy("cluster").agg(
-        moments.alias("moments"),
-        F.expr("sqrt(max(sq_distance)) AS radius"),
-        F.expr("max_by(vector, sq_distance) AS outermost"),
-    )
+    summary = assigned.groupBy("cluster").agg(moments.alias("moments"), F.expr("max_by(vector, sq_distance) outermost"))
     rows = sorted(summary.select("*", "moments.*").collect(), key=lambda row: row["cluster"])
-    fields = ("cluster", "count", "radius", "mean", "variance", "outermost")
-    labels, sizes, radii, means, variances, outermost = (np.array([row[name] for row in rows]) for name in fields)
+    fields = ("cluster", "count", "mean", "variance", "outermost")
+    labels, sizes, means, variances, outermost = (np.array([row[name] for row in rows]) for name in fields)
     variances *= ((sizes - 1) / sizes)[:, None]
-    return Clusters(labels, sizes, centres[labels], radii, means, variances, outermost)
+    return Clusters(labels, sizes, means, variances, outermost)

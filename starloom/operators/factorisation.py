@@ -8,15 +8,14 @@ block that needs it. An id with more ratings than a block holds is spread over s
 normal equations are added up in the id's home block. Models fitted together share every shuffle.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starloom.defaults import N_FACTORS, PENALTY, SEED
+from starloom.defaults import N_FACTORS, PENALTY, SEED, STARS, RatingScale
 from starloom.functions.metrics import rmse
 from starloom.kernels import least_squares
 from starloom.kernels.least_squares import BlockSteps, Objective
@@ -33,8 +32,6 @@ _LEAST_BLOCK_NUMBERS = 4_000_000
 # Factors start uniformly distributed within this distance of their centre.
 _INITIAL_SPREAD = 0.5
 PASSES_PER_SAVE = 10
-# How often the bias fit checks whether it has converged.
-_PASSES_PER_CHECK = 6
 
 
 @dataclass(frozen=True)
@@ -42,13 +39,15 @@ class FactorSpec:
     """A model to fit.
 
     The fit minimises the sum, over ratings, of the squared error plus ``penalty`` times the squared
-    vectors and biases of the rating's user and item. A biased model also adds the mean rating.
+    vectors and biases of the rating's user and item. A biased model also adds the mean rating. The ``scale``
+    limits only what the model predicts.
     """
 
     name: str
     biased: bool
     n_factors: int = N_FACTORS
     penalty: float = PENALTY
+    scale: RatingScale = STARS
 
     def __post_init__(self):
         if self.penalty <= 0 or self.n_factors < (0 if self.biased else 1):
@@ -60,7 +59,7 @@ class Training:
 
     def __init__(self, version: Version):
         self._version = version
-        self.specs = [FactorSpec(**spec) for spec in version.facts["specs"]]
+        self.specs = [FactorSpec(**RatingScale.restored(spec)) for spec in version.facts["specs"]]
         self.mean_rating = version.facts["mean_rating"]
         objectives = [Objective(spec.n_factors, spec.biased, spec.penalty) for spec in self.specs]
         self._steps = BlockSteps(tuple(objectives), version.facts["n_blocks"], version.facts["dtype"])
@@ -74,11 +73,12 @@ class Training:
         folder: str | None = None,
         seed: int = SEED,
         double_precision: bool = False,
-        mean_rating: Column | None = None,
+        mean_of: Callable[[str], Column] | None = None,
     ) -> "Training":
         """Pack the ratings for a new fit. Vectors travel as floats unless ``double_precision`` is set.
 
-        If the matrix unites training sets that share no id, ``mean_rating`` gives each row its own set's mean.
+        If the matrix unites training sets that share no id, ``mean_of`` gives a column of ids their own set's mean
+        rating. Nothing of one set then reaches the fit of another, not even through the start vectors.
         """
         spark, shape = matrix.lists.sparkSession, matrix.shape
         n_blocks, piece_size = _block_sizes(spark, shape, specs)
@@ -87,13 +87,14 @@ class Training:
 
         users = materialize(matrix.users().selectExpr("*", "monotonically_increasing_id() AS user"), "users")
         ids = {"user": users, "item": matrix.items}
-        mean = F.lit(shape.mean_rating) if mean_rating is None else mean_rating
+        mean_of = mean_of or (lambda _: F.lit(float(shape.mean_rating)))
         ratings = matrix.lists.join(users.select("user_id", "user"), "user_id").select(
-            "user", mean.alias("mean"), F.expr("inline(arrays_zip(items, ratings)) AS (item, rating)")
+            "user", mean_of("user_id").alias("mean"), F.expr("inline(arrays_zip(items, ratings)) AS (item, rating)")
         )
         placed = _place(ratings, {side: ids[side] for side in split_sides}, n_blocks, piece_size)
         tables = {f"{side}_layout": _layout(placed, side, n_blocks) for side in ids}
         tables |= {f"{side}_ids": ids[side].selectExpr(f"{side}_id", f"{side} AS code", "n_ratings") for side in ids}
+        tables["item_ids"] = tables["item_ids"].withColumn("mean", mean_of("item_id"))
         facts = {
             "specs": [asdict(spec) for spec in specs],
             "seed": seed,
@@ -179,7 +180,7 @@ class Training:
     def _item_state(self) -> DataFrame:
         if self.passes_done:
             return self._version.table("item_state", start=-1).drop("epoch")
-        start = [_initial_vector(spec, self.mean_rating, self._version.facts["seed"]) for spec in self.specs]
+        start = [_initial_vector(spec, self._version.facts["seed"]) for spec in self.specs]
         return self._as_state(self._version.table("item_ids").selectExpr("code", f"concat({', '.join(start)}) vector"))
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
@@ -228,24 +229,6 @@ class Training:
         return blocks.applyInArrow(lambda layout, rows: steps.send(layout, steps.solve(layout, rows)), _MESSAGE)
 
 
-def fit_biases(matrix: RatingMatrix, penalty: float = PENALTY, tolerance: float = 1e-7) -> Training:
-    """Fit user and item biases without factors, until each is within ``tolerance`` of the exact solution.
-
-    Half a pass shrinks the largest error by at least ``1 + penalty``, so the last change bounds what is left.
-    For biases larger than a star the tolerance is relative.
-    """
-    training = Training.start(matrix, [FactorSpec("biases", True, 0, penalty)], double_precision=True)
-    shrink = (1 + penalty) ** (-2 * _PASSES_PER_CHECK)
-    earlier = matrix.items.selectExpr("item_id", "0D AS earlier")
-    while True:
-        biases = training.run_to(training.passes_done + _PASSES_PER_CHECK).vectors("item")
-        change = biases.join(earlier, "item_id").selectExpr("max(abs(bias - earlier) / (1 + abs(bias)))").first()[0]
-        error_bound = (change or 0.0) * (1 + penalty) * shrink / (1 - shrink)
-        if error_bound <= tolerance or math.isnan(error_bound):
-            return training
-        earlier = biases.selectExpr("item_id", "bias AS earlier")
-
-
 def _block_sizes(spark: SparkSession, shape: MatrixShape, specs: Sequence[FactorSpec]) -> tuple[int, int]:
     """The number of blocks per side, and the most ratings that an id may have without being split.
 
@@ -291,10 +274,10 @@ def _layout(placed: DataFrame, side: str, n_blocks: int) -> DataFrame:
     return by_block(rows, n_blocks).applyInArrow(least_squares.lay_out, _LAYOUT)
 
 
-def _initial_vector(spec: FactorSpec, mean_rating: float, seed: int) -> str:
+def _initial_vector(spec: FactorSpec, seed: int) -> str:
     """SQL for an item's first vector: hashed noise, in a plain model around a point that explains the mean."""
     if not spec.n_factors:
         return "array(0D)"
-    centre = 0.0 if spec.biased else (abs(mean_rating) / spec.n_factors) ** 0.5
+    centre = "0D" if spec.biased else f"sqrt(abs(mean) / {spec.n_factors})"
     noise = f"{_INITIAL_SPREAD}D * xxhash64({seed}, item_id, factor) / pow(2, 63)"
-    return f"array_append(transform(sequence(1, {spec.n_factors}), factor -> double('{centre}') + {noise}), 0D)"
+    return f"array_append(transform(sequence(1, {spec.n_factors}), factor -> {centre} + {noise}), 0D)"

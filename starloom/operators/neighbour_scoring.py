@@ -7,11 +7,11 @@ for the answer to an asked pair.
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starloom.defaults import MAX_STARS, MIN_STARS, SCORE_DECIMALS
+from starloom.defaults import SCORE_DECIMALS
 from starloom.functions.stars import round_to, whole_stars
 from starloom.kernels.arrays import Scale
 from starloom.kernels.catalogue import Rule, score_tile
@@ -21,7 +21,6 @@ from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.matrix import MatrixShape, entries
 from starloom.operators.relational import top_n, union_all
 
-SCALE = Scale(MIN_STARS, MAX_STARS, SCORE_DECIMALS)
 _ANSWERS = from_arrow_schema(ANSWERS)
 # Less arithmetic than this is not worth a task.
 _LEAST_VOTES = 500_000
@@ -58,7 +57,7 @@ class Request:
         return [lists] if self.asked is None else [lists, asked]
 
 
-def vote_in_blocks(request: Request, links: DataFrame, k: int) -> DataFrame:
+def vote_in_blocks(request: Request, links: DataFrame, k: int, scale: Scale) -> DataFrame:
     """Score users whose list is whole by ``item, neighbour, sim, tie_order`` rows, ``k`` per item.
 
     Users are dealt into blocks, and a block is sent only the links of the items that its users rated. The
@@ -82,15 +81,15 @@ def vote_in_blocks(request: Request, links: DataFrame, k: int) -> DataFrame:
         .selectExpr("neighbour", "votes.item AS items", "votes.sim AS sims", "votes.tie_order AS tie_orders")
     )
     blocks = by_block(users, n_blocks).cogroup(by_block(ballots.join(needed, "neighbour"), n_blocks))
-    return blocks.applyInArrow(score_block(SCALE, request.n), _ANSWERS)
+    return blocks.applyInArrow(score_block(scale, request.n), _ANSWERS)
 
 
-def vote_by_joins(request: Request, links: DataFrame) -> DataFrame:
+def vote_by_joins(request: Request, links: DataFrame, scale: Scale) -> DataFrame:
     """The same result from joins and aggregation, for the users whose ratings are too many for one task."""
     rated, pair = entries(request.lists), ["user_id", "item"]
     votes = rated.where("rating > 0").withColumnRenamed("item", "neighbour").join(links, "neighbour")
     scores = votes.groupBy(*pair, "tie_order").agg(
-        whole_stars(F.expr("sum(sim * rating) / sum(sim)")).cast("double").alias("score"),
+        whole_stars(F.expr("sum(sim * rating) / sum(sim)"), scale.low, scale.high).cast("double").alias("score"),
         F.expr("int(count(*)) AS n_used"),
     )
     unseen = scores.join(rated.where("rating <> 0"), pair, "left_anti")
@@ -100,21 +99,25 @@ def vote_by_joins(request: Request, links: DataFrame) -> DataFrame:
     return answers.drop("tie_order")
 
 
+def count_tiles(spark: SparkSession, shape: MatrixShape) -> tuple[int, int]:
+    """Into how many shards the users and parts the items are cut, for a tile's ratings and links to fit a task.
+
+    Two items are only linked through a common rater, so links, and with them parts, grow like the ratings and
+    not like the square of the catalogue.
+    """
+    room = task_capacity(spark)
+    n_shards = max(1, math.ceil(2 * shape.n_ratings / room))
+    n_busy = count_blocks(spark, shape.n_ratings * shape.n_items, math.inf, _LEAST_TERMS)
+    return n_shards, max(math.ceil(min(shape.n_items**2, shape.n_products) / room), math.ceil(n_busy / n_shards))
+
+
 def score_in_tiles(request: Request, links: DataFrame, catalogue: DataFrame, rule: Rule) -> DataFrame:
     """Score by packed links between all items; ``catalogue`` has every ``item`` with its ``tie_order``.
 
     Such a model gives every item a score for every user, so filling lists is quadratic by definition. It
     happens in tiles, a part of the items by a shard of the users, and only each user's best few leave a tile.
     """
-    spark, shape = links.sparkSession, request.shape
-    room = task_capacity(spark)
-    n_shards = max(1, math.ceil(2 * shape.n_ratings / room))
-    # A tile's table of similarities has a row for up to every item, and a column for each item of its part.
-    n_parts = max(
-        math.ceil(shape.n_items / max(1, room // max(1, shape.n_items))),
-        math.ceil(count_blocks(spark, shape.n_ratings * shape.n_items, math.inf, _LEAST_TERMS) / n_shards),
-    )
-
+    n_shards, n_parts = count_tiles(links.sparkSession, request.shape)
     own_shard = f"pmod(hash(user_id), {n_shards}) AS shard"
     users = union_all(request.in_parts(n_parts)).selectExpr("*", own_shard)
     items = links.select("item", "neighbour", "sim").unionByName(catalogue, allowMissingColumns=True)
@@ -125,7 +128,8 @@ def score_in_tiles(request: Request, links: DataFrame, catalogue: DataFrame, rul
         items = items.join(request.asked.selectExpr("item", own_shard).distinct(), "item")
     in_tile = [f"int(shard * {n_parts} + part) AS block", "* EXCEPT (shard, part)"]
     user_tiles, item_tiles = (by_block(side.selectExpr(in_tile), n_parts * n_shards) for side in (users, items))
-    answers = user_tiles.cogroup(item_tiles).applyInArrow(score_tile(rule, request.n), _ANSWERS)
+    task = score_tile(rule, request.n, task_capacity(links.sparkSession))
+    answers = user_tiles.cogroup(item_tiles).applyInArrow(task, _ANSWERS)
     if not request.n:
         return answers
 

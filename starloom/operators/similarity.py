@@ -19,7 +19,7 @@ from starloom.functions.stars import round_to
 from starloom.kernels.products import Measure, multiply_block
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.matrix import MatrixShape, RatingMatrix
-from starloom.operators.relational import top_n
+from starloom.operators.relational import matching, top_n
 from starloom.sources.scratch import materialize, materialize_and_measure
 
 SMALLEST_POSITIVE = 10.0**-SIMILARITY_DECIMALS / 2
@@ -37,19 +37,22 @@ def nearest_items(matrix: RatingMatrix, k: int) -> DataFrame:
     return top_n(links.where("item <> neighbour"), ["item"], [F.desc("sim"), "neighbour"], k)
 
 
-def all_cosines(matrix: RatingMatrix) -> DataFrame:
-    """Packed links for every ordered pair whose cosine is not 0, an item with itself included."""
+def all_cosines(matrix: RatingMatrix, asked: DataFrame | None = None) -> DataFrame:
+    """Packed links for every ordered pair whose cosine is not 0, an item with itself included.
+
+    Given distinct ``user_id, item`` as ``asked``, only the links from those items to their users' rated ones.
+    """
     measure = Measure(SIMILARITY_DECIMALS, without_zeros=True)
-    return _cosines(matrix, matrix.lists, measure)
+    return _cosines(matrix, matrix.lists, measure, asked)
 
 
-def common_rater_cosines(matrix: RatingMatrix, **selection) -> DataFrame:
+def common_rater_cosines(matrix: RatingMatrix, asked: DataFrame | None = None, **selection) -> DataFrame:
     """Packed links with ``n_common``, for the cosine over only those users who rated both items.
 
-    ``selection`` takes the fields of :class:`Measure` that limit the pairs.
+    ``asked`` limits the pairs as in :func:`all_cosines`, and ``selection`` by the fields of :class:`Measure`.
     """
     measure = Measure(SIMILARITY_DECIMALS, over_common_raters=True, **selection)
-    return _cosines(matrix, matrix.lists.withColumn("weights", F.col("ratings")), measure)
+    return _cosines(matrix, matrix.lists.withColumn("weights", F.col("ratings")), measure, asked)
 
 
 def estimate_similar_pairs(
@@ -79,19 +82,19 @@ def unpacked(links: DataFrame) -> DataFrame:
     return links.selectExpr("item", f"inline(arrays_zip({arrays}))")
 
 
-def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure) -> DataFrame:
+def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure, asked: DataFrame | None = None) -> DataFrame:
     """Multiply ``lists``, the matrix's rows with ``weights`` for ``items``, by their transpose.
 
     Of the plans that keep every task within its capacity, this takes the one that copies lists least often.
     """
     shape, room = matrix.shape, task_capacity(lists.sparkSession) // 2
     n_parts = math.ceil(2 * shape.n_ratings / room)
-    if not shape.n_partial_lists:
+    if asked is None and not shape.n_partial_lists:
         if shape.n_ratings <= room:
             return _by_whole_lists(lists, shape, measure)
         if 2 * n_parts < shape.n_products / shape.n_ratings and shape.longest_item <= room / 4:
             return _by_tiles(lists, n_parts, measure)
-    return _by_pieces(lists, shape, room, measure)
+    return _by_pieces(lists, shape, room, measure, asked)
 
 
 def _by_whole_lists(lists: DataFrame, shape: MatrixShape, measure: Measure) -> DataFrame:
@@ -109,8 +112,11 @@ def _by_tiles(lists: DataFrame, n_parts: int, measure: Measure) -> DataFrame:
     return _multiply(tiles, n_parts**2, measure)
 
 
-def _by_pieces(lists: DataFrame, shape: MatrixShape, room: int, measure: Measure) -> DataFrame:
-    """At any size: blocks of so few items that their raters' lists fit a task, and hot items cut into pieces."""
+def _by_pieces(lists: DataFrame, shape: MatrixShape, room: int, measure: Measure, asked: DataFrame | None) -> DataFrame:
+    """At any size: blocks of so few items that their raters' lists fit a task, and hot items cut into pieces.
+
+    Items that nobody ``asked`` about get no block. The others' blocks also get the askers' lists, as wishes.
+    """
     n_blocks = count_blocks(lists.sparkSession, shape.n_products, room, _LEAST_PRODUCTS)
 
     def visits(own: DataFrame, entry_shift: str = "0", row_shift: str = "0") -> DataFrame:
@@ -118,16 +124,25 @@ def _by_pieces(lists: DataFrame, shape: MatrixShape, room: int, measure: Measure
         block = f"int(pmod(block + {row_shift}, {n_blocks})) AS block"
         return segments.join(lists, "user_id").selectExpr(block, "own_items", "own_weights", "items", "weights")
 
-    entries = _entries(lists)
+    entries = _entries(lists) if asked is None else matching(_entries(lists), asked, "item")
     pieces = entries.groupBy("item").agg(F.expr(f"ceil(sum(n_ratings) / {room}) AS n_pieces"))
     hot, measured = materialize_and_measure(pieces.where("n_pieces > 1"), "hot_items", n_items="count(*)")
-    whole = _multiply(visits(entries.join(hot, "item", "left_anti")), n_blocks, measure)
+    ordinary = visits(entries.join(hot, "item", "left_anti"))
+    if asked is not None:
+        wishes = visits(asked.join(hot, "item", "left_anti").withColumn("weight", F.lit(0.0)))
+        ordinary = ordinary.withColumn("is_wish", F.lit(False)).union(wishes.withColumn("is_wish", F.lit(True)))
+    whole = _multiply(ordinary, n_blocks, measure)
     if not measured["n_items"]:
         return whole
     # Partial sums can be made anywhere, so they are spread by rater, and by row for a rater with a huge list.
     by_rater, by_row = "pmod(hash(user_id), n_pieces)", f"if(n_ratings > {room}, hash(items), 0)"
     partial = _multiply(visits(entries.join(hot, "item"), by_rater, by_row), n_blocks, measure, finished=False)
-    return whole.unionByName(_finish(unpacked(partial), measure))
+    sums = unpacked(partial)
+    if asked is not None:
+        rated = _entries(lists).selectExpr("user_id", "item AS neighbour")
+        wanted = asked.join(hot, "item").join(rated, "user_id").select("item", "neighbour").distinct()
+        sums = sums.join(wanted, ["item", "neighbour"], "left_semi")
+    return whole.unionByName(_finish(sums, measure))
 
 
 def _entries(lists: DataFrame) -> DataFrame:

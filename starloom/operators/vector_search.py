@@ -1,9 +1,8 @@
 """Each query's best matches in a catalogue of vectors, by dot product.
 
-Scores are matrix products inside bounded tiles, and only a query's best few leave a tile. A small
-catalogue is a single cell. A large one is clustered into cells and searched in two steps: a query first
-visits its most promising cell, which sets the score to beat, and then only those cells that could beat
-it. Cells with too many members or too many visitors are cut into several tiles.
+Scores are matrix products inside bounded tiles, and only a query's best few leave a tile. An exact search scores
+the whole catalogue. An approximate one, at every size, clusters it into cells and scores only the few most
+promising cells of each query. Cells with too many members or too many visitors are cut into several tiles.
 """
 
 import math
@@ -17,137 +16,153 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.defaults import SEED, SIMILARITY_DECIMALS
 from starloom.functions.vectors import norm
-from starloom.kernels.geometry import MATCHES, Ranking, search_tile
+from starloom.kernels.geometry import MATCHES, Clusters, Ranking, search_tile
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.clustering import assign, kmeans_centres, summarise
 from starloom.operators.relational import top_n
 from starloom.sources.scratch import materialize
 
-CELL_SIZE = 1024
-# Every task that routes queries holds the summary of all cells, so their number is limited.
-MAX_CELLS = 4096
-_TRAINING_POINTS_PER_CELL = 64
+# A catalogue of n vectors gets this many times the root of n cells, so both levels of the index grow alike.
+CELLS_PER_ROOT = 2
+# So many queries are also searched exactly, to measure how many cells the wanted recall takes.
+TRIAL_QUERIES = 512
 _LEAST_SCORES = 8_000_000
 
 
 def best_matches(
-    queries: DataFrame,
-    catalogue: DataFrame,
-    ranking: Ranking,
-    excluded: DataFrame | None = None,
-    miss_rate: float = 0.0,
+    queries: DataFrame, catalogue: DataFrame, ranking: Ranking, excluded: DataFrame | None = None
 ) -> DataFrame:
-    """``query_id, rk, match_id, score, rounded``: the best matches of each query.
+    """``cluster, query_id, rk, match_id, score, rounded``: exactly the best matches of each query.
 
     ``queries`` has ``query_id, vector, offset`` and ``catalogue`` has ``match_id, vector``. A score is the
-    dot product plus the offset. The pairs of ``query_id, match_id`` in ``excluded`` never match. The result
-    is exact unless ``miss_rate`` allows about that share of the true matches to give way to worse ones.
+    dot product plus the offset. The pairs of ``query_id, match_id`` in ``excluded`` never match. If both tables
+    number their rows' ``cluster`` from 0, each is a search of its own, and all run in the same job.
     """
-    n_queries, n_members, width = catalogue.agg(
-        queries.agg(F.count("*")).scalar(), F.count("*"), F.max(F.size("vector"))
-    ).first()
-    tile_side = max(1, task_capacity(queries.sparkSession) // (8 * (width or 1)))
-    search = _TiledSearch(ranking, tile_side, excluded)
-    queries = queries.withColumn("bar", F.lit(-math.inf))
-    cell_size = min(CELL_SIZE, tile_side)
-    if n_queries and n_members > (cell_size if miss_rate else tile_side):
-        n_cells = min(MAX_CELLS, math.ceil(n_members / cell_size))
-        return search.through_cells(queries, catalogue, n_members, n_cells, miss_rate)
-    # Here each query meets the whole catalogue in one tile, so what the tile finds is final.
-    visits, members = (side.withColumn("cluster", F.lit(0)) for side in (queries, catalogue))
-    return search.visit(visits, members, [n_queries], [n_members])
+    if "cluster" not in queries.columns:
+        queries, catalogue = (side.withColumn("cluster", F.lit(0)) for side in (queries, catalogue))
+    found, is_final = _search_clusters(queries, catalogue, ranking, excluded)
+    return found if is_final else _ranked(found, ["cluster", "query_id"], ranking)
+
+
+def nearly_best_matches(
+    queries: DataFrame, catalogue: DataFrame, ranking: Ranking, miss_rate: float, excluded: DataFrame | None = None
+) -> DataFrame:
+    """:func:`best_matches` of a single search, but at most about ``miss_rate`` of them give way to worse ones."""
+    n_members = catalogue.count()
+    if not n_members:
+        return queries.sparkSession.createDataFrame([], from_arrow_schema(MATCHES))
+    index = CellIndex.build(catalogue, n_members)
+    visits = index.visits(queries, index.probes_needed(queries, ranking, miss_rate, excluded), ranking.n)
+    found, _ = _search_clusters(visits, index.members, ranking, excluded)
+    return _ranked(found, ["query_id"], ranking)
 
 
 def nearest_by_cosine(vectors: DataFrame, id_column: str, n: int, miss_rate: float = 0.0) -> DataFrame:
     """``<id_column>, rk, neighbour_id, sim``: the ``n`` others most like each row's ``features``.
 
-    All-zero vectors have no direction and take no part.
+    All-zero vectors have no direction and take no part. The result is exact unless a ``miss_rate`` is allowed.
     """
     lengths = F.array_repeat(norm("features"), F.size("features"))
     unit = F.zip_with("features", lengths, lambda x, length: x / length)
     units = vectors.where("exists(features, x -> x <> 0)").select(id_column, unit).toDF("match_id", "vector")
     queries = units.selectExpr("match_id AS query_id", "vector", "0D AS offset")
-    matches = best_matches(queries, units, Ranking(n + 1, SIMILARITY_DECIMALS), miss_rate=miss_rate)
+    search = queries, units, Ranking(n + 1, SIMILARITY_DECIMALS)
+    matches = nearly_best_matches(*search, miss_rate) if miss_rate else best_matches(*search)
     others = top_n(matches.where("query_id <> match_id"), ["query_id"], ["rk"], n)
     return others.selectExpr(f"query_id AS {id_column}", "rk", "match_id AS neighbour_id", "rounded AS sim")
 
 
 @dataclass(frozen=True)
-class _TiledSearch:
-    ranking: Ranking
-    tile_side: int
-    excluded: DataFrame | None
-
-    def ranked(self, found: DataFrame) -> DataFrame:
-        """Merge what the tiles found into one list per query."""
-        return top_n(found, ["query_id"], [F.desc("rounded"), "match_id"], self.ranking.n)
-
-    def through_cells(
-        self, queries: DataFrame, catalogue: DataFrame, n_members: int, n_cells: int, miss_rate: float
-    ) -> DataFrame:
-        """Cluster the catalogue and search it in two steps."""
-        sample = catalogue.sample(min(1.0, _TRAINING_POINTS_PER_CELL * n_cells / n_members), SEED)
-        centres = kmeans_centres(materialize(sample, "sample"), n_cells, seed=SEED, maxIter=5, initMode="random")
+class CellIndex:
+    """A catalogue whose ``members`` each have a ``cluster``, and the summary of those cells that routes queries."""
+
+    members: DataFrame
+    cells: Clusters
+
+    @classmethod
+    def build(cls, catalogue: DataFrame, n_members: int) -> "CellIndex":
+        """Fit the cells on all vectors of a nonempty catalogue."""
+        catalogue = catalogue.select("match_id", "vector")
+        n_cells = math.ceil(CELLS_PER_ROOT * math.sqrt(n_members))
+        centres = kmeans_centres(catalogue, n_cells, seed=SEED, maxIter=5, initMode="random")
         members = materialize(assign(catalogue, centres), "cells")
-        cells = summarise(members, centres)
-        sizes = dict(zip(cells.labels.tolist(), cells.sizes.tolist()))
-
-        def visit_all(visits: DataFrame) -> DataFrame:
-            visitors = dict(visits.groupBy("cluster").count().collect())
-            counts = ([counted.get(cell, 0) for cell in range(n_cells)] for counted in (visitors, sizes))
-            return self.visit(visits, members, *counts)
-
-        most_promising = F.arrow_udf(lambda vectors: cells.most_promising(vectors), "int")
-        first_visits = materialize(queries.withColumn("cluster", most_promising("vector")), "visits")
-        first_found = materialize(self.ranked(visit_all(first_visits)), "matches")
-
-        allowed_misses = miss_rate * self.ranking.n
-        could_reach = F.arrow_udf(lambda vectors, bars: cells.could_reach(vectors, bars, allowed_misses), "array<int>")
-        last_places = first_found.where(f"rk = {self.ranking.n}").select("query_id", "score")
-        to_beat = F.col("score") - 2 * 10.0**-self.ranking.decimals
-        lowest = self.ranking.limits[0] if self.ranking.limits else -math.inf
-        further = first_visits.join(last_places, "query_id", "left")
-        further = further.withColumn("bar", F.when(to_beat > lowest, to_beat).otherwise(F.col("bar")))
-        other_cells = F.array_remove(could_reach("vector", F.expr("bar - offset")), F.col("cluster"))
-        further = further.withColumn("cells", other_cells).drop("score")
-        further_visits = materialize(further, "visits").withColumn("cluster", F.explode("cells"))
-        return self.ranked(visit_all(further_visits).unionByName(first_found))
-
-    def visit(self, visits: DataFrame, members: DataFrame, visitors: list[int], sizes: list[int]) -> DataFrame:
-        """Score each visit against its cell. The lists give each cell's number of visits and of members."""
-        spark = visits.sparkSession
-        work = sum(count * size for count, size in zip(visitors, sizes))
-        n_tasks = count_blocks(spark, work, most=max(self.tile_side**2, _LEAST_SCORES), least=_LEAST_SCORES)
-        parts = [max(1, math.ceil(size / self.tile_side)) for size in sizes]
-        shards = [
-            max(1, math.ceil(count / self.tile_side), round(n_tasks * count * size / max(work, 1) / n_parts))
-            for count, size, n_parts in zip(visitors, sizes, parts)
-        ]
-        first_tiles = accumulate((n_parts * n_shards for n_parts, n_shards in zip(parts, shards)), initial=0)
-        n_parts, n_shards, first_tile = map(_per_cell, (parts, shards, first_tiles))
-
-        visits = visits.selectExpr(
-            "*", f"pmod(hash(query_id), {n_shards}) AS shard", f"explode(sequence(0, {n_parts} - 1)) AS part"
-        )
-        members = members.selectExpr("*", f"pmod(hash(match_id), {n_parts}) AS part")
-        visits = self._with_skip_lists(visits, members)
-        members = members.selectExpr("*", f"explode(sequence(0, {n_shards} - 1)) AS shard")
-
-        tile = f"{first_tile} + shard * {n_parts} + part AS block"
-        tiles = by_block(visits.selectExpr(tile, "query_id", "vector", "offset", "bar", "skip"), n_tasks).cogroup(
-            by_block(members.selectExpr(tile, "match_id", "vector AS match_vector"), n_tasks)
-        )
-        return tiles.applyInArrow(search_tile(self.ranking), from_arrow_schema(MATCHES))
-
-    def _with_skip_lists(self, visits: DataFrame, members: DataFrame) -> DataFrame:
-        """A visit carries only the exclusions that lie in its tile, so no list is longer than a tile's side."""
-        if self.excluded is None:
-            return visits.selectExpr("*", "CAST(array() AS array<string>) AS skip")
-        place = ["query_id", "cluster", "part"]
-        located = self.excluded.join(members.select("match_id", "cluster", "part"), "match_id")
-        return visits.join(located.groupBy(place).agg(F.collect_set("match_id").alias("skip")), place, "left")
-
-
-def _per_cell(values: Iterable[int]) -> str:
-    """SQL for the value that belongs to a row's cell."""
-    return f"array({', '.join(map(str, values))})[cluster]"
+        return cls(members, summarise(members))
+
+    def probes_needed(
+        self,
+        queries: DataFrame,
+        ranking: Ranking,
+        miss_rate: float,
+        excluded: DataFrame | None = None,
+        n_trials: int = TRIAL_QUERIES,
+    ) -> int:
+        """The fewest cells per query with which a sample of ``n_trials`` queries misses only half the allowed rate."""
+        trials = queries.select("query_id", "vector", "offset").orderBy(F.xxhash64("query_id")).limit(n_trials)
+        trials = materialize(trials, "trials")
+        truth = best_matches(trials, self.members.drop("cluster"), ranking, excluded).select("query_id", "match_id")
+        located = self.members.select("match_id", "cluster").join(truth, "match_id").join(trials, "query_id")
+        cells = self.cells
+        place = F.arrow_udf(lambda vectors, labels: cells.places(vectors, labels), "int")("vector", "cluster")
+        return math.ceil(located.select(F.percentile(place, 1 - miss_rate / 2)).first()[0] or 1)
+
+    def visits(self, queries: DataFrame, n_probes: int, n_members: int) -> DataFrame:
+        """Each query once for every ``cluster`` that it probes, and for more if those hold under ``n_members``."""
+        cells = self.cells
+        probed = F.arrow_udf(lambda vectors: cells.most_promising(vectors, n_probes, n_members), "array<int>")
+        routed = materialize(queries.select("query_id", "vector", "offset", probed("vector").alias("cells")), "visits")
+        return routed.withColumn("cluster", F.explode("cells")).drop("cells")
+
+
+def _ranked(found: DataFrame, within: list[str], ranking: Ranking) -> DataFrame:
+    """Merge what the tiles found into one list per query."""
+    return top_n(found, within, [F.desc("rounded"), "match_id"], ranking.n)
+
+
+def _search_clusters(
+    visits: DataFrame, members: DataFrame, ranking: Ranking, excluded: DataFrame | None
+) -> tuple[DataFrame, bool]:
+    """Score each visit against the members of its cluster; also tell whether it met them all in a single tile."""
+    spark = visits.sparkSession
+    rows = visits.selectExpr("cluster", "NULL AS width").union(members.selectExpr("cluster", "size(vector)"))
+    counted = rows.groupBy("cluster").agg(F.count_if(F.isnull("width")), F.count("width"), F.max("width")).collect()
+    counts = {cluster: (n_visits, n_members) for cluster, n_visits, n_members, _ in counted}
+    visitors, sizes = zip(*(counts.get(cluster, (0, 0)) for cluster in range(max(counts, default=0) + 1)))
+    tile_side = max(1, task_capacity(spark) // (8 * max((width or 1 for *_, width in counted), default=1)))
+
+    work = sum(count * size for count, size in zip(visitors, sizes))
+    n_tasks = count_blocks(spark, work, most=max(tile_side**2, _LEAST_SCORES), least=_LEAST_SCORES)
+    n_tasks = max(n_tasks, math.ceil(sum(visitors) / max(8 * tile_side, _LEAST_SCORES / 8)))
+    parts = [max(1, math.ceil(size / tile_side)) for size in sizes]
+    shards = [
+        max(1, math.ceil(count / tile_side), round(n_tasks * count * size / max(work, 1) / n_parts))
+        for count, size, n_parts in zip(visitors, sizes, parts)
+    ]
+    first_tiles = accumulate((n_parts * n_shards for n_parts, n_shards in zip(parts, shards)), initial=0)
+    n_parts, n_shards, first_tile = map(_per_cluster, (parts, shards, first_tiles))
+
+    visits = visits.selectExpr(
+        "*", f"pmod(hash(query_id), {n_shards}) AS shard", f"explode(sequence(0, {n_parts} - 1)) AS part"
+    )
+    members = members.selectExpr("*", f"pmod(hash(match_id), {n_parts}) AS part")
+    visits = _with_skip_lists(visits, members, excluded)
+    members = members.selectExpr("*", f"explode(sequence(0, {n_shards} - 1)) AS shard")
+
+    tile = f"{first_tile} + shard * {n_parts} + part AS block"
+    tiles = by_block(visits.selectExpr(tile, "cluster", "query_id", "vector", "offset", "skip"), n_tasks).cogroup(
+        by_block(members.selectExpr(tile, "match_id", "vector AS match_vector"), n_tasks)
+    )
+    return tiles.applyInArrow(search_tile(ranking), from_arrow_schema(MATCHES)), max(parts) == 1
+
+
+def _with_skip_lists(visits: DataFrame, members: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """A visit carries only the exclusions that lie in its tile, so no list is longer than a tile's side."""
+    if excluded is None:
+        return visits.selectExpr("*", "CAST(array() AS array<string>) AS skip")
+    place = ["query_id", "cluster", "part"]
+    located = excluded.join(members.select("match_id", "cluster", "part"), "match_id")
+    return visits.join(located.groupBy(place).agg(F.collect_set("match_id").alias("skip")), place, "left")
+
+
+def _per_cluster(values: Iterable[int]) -> str:
+    """SQL for the value that belongs to a row's cluster. One string parses quickly however many there are."""
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS array<int>)[cluster]"

@@ -11,6 +11,7 @@ from starloom.operators.matrix import RatingMatrix
 from starloom.operators.splits import sample_exactly
 from starloom.session import concurrently
 from starloom.sources.rating_files import read_clean_csv, read_raw_ratings, write_clean_csv
+from starloom.sources.scratch import releases_scratch
 from starloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,7 @@ def clean_matrix(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -
     return RatingMatrix.build(pairs, thresholds.min_item)
 
 
+@releases_scratch
 def clean(
     spark: SparkSession,
     ratings_path: str,

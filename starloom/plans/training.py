@@ -1,24 +1,31 @@
 """Jobs that go from raw ratings to a saved model."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.defaults import LIST_LENGTH, N_NEIGHBOURS, N_PASSES, SCORE_DECIMALS
+from starloom.defaults import LIST_LENGTH, N_NEIGHBOURS, N_PASSES, SCORE_DECIMALS, STARS, RatingScale
 from starloom.models.factors import FactorModels, fold_in_users
 from starloom.models.neighbours import AllItems, CommonRaterItems, NearestItems, NeighbourModel
-from starloom.operators.cleaning import STANDARD_THRESHOLDS, Thresholds, merge_repeats, valid_events
+from starloom.models.regression import HistoryFeatures, RatingRegression
+from starloom.operators import cleaning
+from starloom.operators.cleaning import PAIR, STANDARD_THRESHOLDS, Thresholds, merge_repeats, valid_events
 from starloom.operators.factorisation import FactorSpec, Training
+from starloom.operators.matrix import RatingMatrix
 from starloom.operators.model_reports import neighbour_changes
 from starloom.plans.preparation import clean_matrix, load_matrix
+from starloom.session import concurrently
 from starloom.sources.rating_files import read_raw_ratings
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, passing_scratch, releases_scratch
 from starloom.sources.tables import SCHEMAS, write_table
 
 PLAIN_MODEL = FactorSpec("mf", biased=False)
 BIASED_MODEL = FactorSpec("mf_bias", biased=True)
 
 
+@releases_scratch
 def train_neighbours(
     spark: SparkSession,
     ratings_path: str,
@@ -26,12 +33,13 @@ def train_neighbours(
     k: int = N_NEIGHBOURS,
     kind: str = NearestItems.kind,
     thresholds: Thresholds = STANDARD_THRESHOLDS,
+    scale: RatingScale = STARS,
 ) -> NeighbourModel:
     """Fit and save an item-to-item model of kind ``nearest``, ``full`` or ``corated``; return it as loaded."""
     fits = {
-        NearestItems.kind: lambda matrix: NearestItems.fit(matrix, k),
-        AllItems.kind: AllItems.fit,
-        CommonRaterItems.kind: lambda matrix: CommonRaterItems.fit(matrix, k),
+        NearestItems.kind: lambda matrix: NearestItems.fit(matrix, k, scale),
+        AllItems.kind: lambda matrix: AllItems.fit(matrix, scale),
+        CommonRaterItems.kind: lambda matrix: CommonRaterItems.fit(matrix, k, scale),
     }
     if kind not in fits:
         raise ValueError(f"the kind must be one of {sorted(fits)}, not {kind!r}")
@@ -52,10 +60,11 @@ def refresh_neighbours(
     old = NearestItems.load(spark, model_dir)
     history = read_raw_ratings(spark, ratings_path)
     combined = history.unionByName(feed.dropDuplicates(["event_id"]).select(history.columns))
-    new = NearestItems.fit(clean_matrix(combined, thresholds), old.k)
+    new = NearestItems.fit(clean_matrix(combined, thresholds), old.k, old.scale)
     return neighbour_changes(old.similarities(), new.save(model_dir).similarities())
 
 
+@releases_scratch
 def train_factors(
     spark: SparkSession,
     ratings_path: str,
@@ -68,6 +77,19 @@ def train_factors(
     return FactorModels.fit(load_matrix(spark, ratings_path, thresholds), [spec], n_passes).save(model_dir)
 
 
+def train_panel(ratings: DataFrame, models_dir: str, scale: RatingScale = STARS, n_passes: int = N_PASSES) -> None:
+    """Fit three kinds of model on clean ratings, and save each with the scale: ``knn``, ``corated`` and ``mf_bias``."""
+    with passing_scratch(ratings.sparkSession):
+        matrix, spec = RatingMatrix.build(ratings), replace(BIASED_MODEL, scale=scale)
+        concurrently(
+            ratings.sparkSession,
+            lambda: NearestItems.fit(matrix, scale=scale).save(f"{models_dir}/knn"),
+            lambda: CommonRaterItems.fit(matrix, scale=scale).save(f"{models_dir}/corated"),
+            lambda: FactorModels.fit(matrix, [spec], n_passes).save(f"{models_dir}/mf_bias"),
+        )
+
+
+@releases_scratch
 def train_factors_resumably(
     spark: SparkSession,
     ratings_path: str,
@@ -93,6 +115,7 @@ def train_factors_resumably(
     return training.progress().drop("model_name")
 
 
+@releases_scratch
 def publish_recommendations(
     spark: SparkSession,
     ratings_path: str,
@@ -110,6 +133,21 @@ def publish_recommendations(
     return write_table(lists.withColumn("raw_score", F.round("raw_score", SCORE_DECIMALS)), f"{output_dir}/lists")
 
 
+def train_regression(
+    spark: SparkSession,
+    ratings_path: str,
+    feed: DataFrame,
+    model_dir: str,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
+) -> tuple[RatingRegression, HistoryFeatures]:
+    """Learn from the feed's new pairs how to blend what the history says; return the saved model and its features."""
+    pairs = materialize(cleaning.rated_pairs(read_raw_ratings(spark, ratings_path)).select(*PAIR, "rating"), "pairs")
+    matrix = RatingMatrix.build(cleaning.keep_frequent(pairs, "user_id", thresholds.min_user), thresholds.min_item)
+    features = HistoryFeatures.of(pairs, NearestItems.fit(matrix).computed())
+    later = materialize(merge_repeats(valid_events(feed)).join(pairs, PAIR, "left_anti"), "later")
+    return RatingRegression.fit(features.added_to(later)).save(spark, model_dir), features
+
+
 def fold_in(feed: DataFrame, users: DataFrame, items: DataFrame, model_name: str, output_dir: str) -> DataFrame:
     """Give the feed's users whom a plain model lacks a vector, leaving the model as it is.
 

@@ -10,7 +10,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-FAMILIES = ("preparing", "profiling", "neighbours", "factors", "tastes", "evaluating", "live")
+FAMILIES = ("preparing", "profiling", "neighbours", "factors", "blends", "tastes", "evaluating", "live")
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,5 +1,7 @@
 """The inputs that many queries start from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.models.neighbours import NearestItems, NeighbourModel
@@ -14,6 +16,8 @@ PLAIN_MODEL_NAME = "shop_plain"
 BIASED_MODEL_NAME = "shop_biased"
 # The share of the true best matches that approximate searches may miss.
 MISS_RATE = 0.05
+# The UTC time from which the feed judges a retrained model and no longer trains it.
+CUT_OFF = datetime(2024, 1, 8)
 
 
 def history_path(data_dir: str) -> str:

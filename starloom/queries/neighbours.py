@@ -8,6 +8,7 @@ from starloom.operators.cleaning import rated_pairs
 from starloom.operators.matrix import RatingMatrix
 from starloom.operators.model_reports import list_coverage
 from starloom.operators.popularity import most_rated_unseen
+from starloom.operators.sequences import next_items
 from starloom.plans import training
 from starloom.queries import inputs
 from starloom.sources.scratch import scratch_path
@@ -101,6 +102,11 @@ def popular_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_rated_unseen(inputs.pairs(spark, data_dir))
 
 
+def next_item_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, the 10 items that its raters most often rate on their next visit."""
+    return next_items(inputs.pairs(spark, data_dir, "rated_at"))
+
+
 def _as_pairs(matrix: RatingMatrix, links: DataFrame, *values: str) -> DataFrame:
     named = matrix.with_item_ids(similarity.unpacked(links), "item", "neighbour")
     return named.selectExpr("item_id AS item_a", "neighbour_id AS item_b", *values)

@@ -1,6 +1,6 @@
 """The results of the item-to-item queries, stated for DuckDB."""
 
-from starloom.queries.inputs_sql import HISTORY, clamped, cleaned, ranked, whole_stars
+from starloom.queries.inputs_sql import HISTORY, clamped, cleaned, ranked, utc_date, whole_stars
 
 _MEAN = "sum(sim * rating) / sum(sim)"
 
@@ -160,3 +160,18 @@ CORATED_RECOMMEND = f"""
     FROM {ranked(common_rater_estimates("unseen", "clean"), "user_id", "round(estimate, 9) DESC, item_id", 10)}"""
 
 POPULAR_RECOMMEND = f"WITH {HISTORY}, {POPULAR_LISTS} SELECT user_id, rk, item_id, n_raters FROM popular_lists"
+
+NEXT_ITEM_PATTERNS = f"""
+    WITH {HISTORY},
+    visits AS (
+        SELECT user_id, item_id, dense_rank() OVER (PARTITION BY user_id ORDER BY {utc_date("rated_at")}) AS visit
+        FROM pairs WHERE {utc_date("rated_at")} IS NOT NULL
+    ),
+    steps AS (
+        SELECT a.user_id, a.item_id, b.item_id AS next_item_id
+        FROM visits a JOIN visits b ON a.user_id = b.user_id AND a.visit + 1 = b.visit
+    ),
+    counts AS (SELECT item_id, next_item_id, count(DISTINCT user_id) AS n_users FROM steps GROUP BY 1, 2)
+    SELECT item_id, rk, next_item_id, n_users, n_users / n_followed AS share
+    FROM {ranked("counts", "item_id", "n_users DESC, next_item_id", 10)}
+    JOIN (SELECT item_id, count(DISTINCT user_id) AS n_followed FROM steps GROUP BY 1) USING (item_id)"""

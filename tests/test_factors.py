@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.models.factors import FactorModels, ModelInfo, UnknownIdError, fold_in_users
-from starloom.operators.factorisation import FactorSpec, Training, fit_biases
+from starloom.operators.biases import fit_biases
+from starloom.operators.factorisation import FactorSpec, Training
 from starloom.operators.matrix import RatingMatrix
 from starloom.sources.tables import SCHEMAS
 from starloom.sources.versions import Version
@@ -86,8 +87,8 @@ def test_biases_reach_the_exact_solution_even_where_passes_gain_least(spark):
     ratings = np.array([rating for _, _, rating in rows])
     normal = design.T @ design + 0.5 * np.diag(design.sum(axis=0))
     exact = np.linalg.solve(normal, design.T @ (ratings - ratings.mean()))
-    fitted = parameters(FactorModels.from_training(fit_biases(matrix_of(spark, rows), penalty=0.5)))
-    assert [fitted["biases", *key][0] for key in ids] == pytest.approx(exact, abs=1e-7)
+    fitted = {(row.side, row.id): row.bias for row in fit_biases(matrix_of(spark, rows), penalty=0.5).collect()}
+    assert [fitted[key] for key in ids] == pytest.approx(exact, abs=1e-7)
 
 
 @pytest.fixture

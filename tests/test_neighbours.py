@@ -1,6 +1,7 @@
 """The three item-to-item models against brute force, on odd rows and on every path."""
 
 import itertools
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,7 +9,8 @@ import pytest
 from starloom.models.neighbours import AllItems, CommonRaterItems, NearestItems, NeighbourModel
 from starloom.operators import similarity
 from starloom.operators.blocks import CAPACITY_SETTING
-from starloom.operators.matrix import RatingMatrix
+from starloom.operators.matrix import MatrixShape, RatingMatrix
+from starloom.operators.neighbour_scoring import count_tiles
 from tests import brute_force
 from tests.support import RATINGS, assert_same_rows, odd_ratings, settings
 
@@ -48,6 +50,41 @@ def test_a_saved_model_answers_as_brute_force_does(spark, tmp_path, kind, either
     assert_same_rows(lists, expected.lists(30))
 
 
+@pytest.mark.parametrize("kind, capacity", [("full", "16000000"), ("corated", "640")])
+def test_an_unsaved_model_predicts_from_only_the_similarities_that_it_needs(spark, kind, capacity):
+    expected = brute_force.Neighbours(ROWS, kind, K)
+    pairs = list(itertools.product([*expected.by_user, "stranger"], expected.by_item))[::7]
+    with settings(spark, {CAPACITY_SETTING: capacity}):
+        model = replace(FITS[kind](matrix_of(spark, ROWS)), links=None)
+        answers = model.predict(spark.createDataFrame(pairs, "user_id string, item_id string"))
+        assert_same_rows(
+            answers.select("user_id", "item_id", "estimate" if kind == "corated" else "prediction", "n_used"),
+            [(user, item, *expected.predict(expected.by_user.get(user, {}), item)) for user, item in pairs],
+        )
+
+
+def test_one_request_takes_no_more_similarities_than_its_user_has_ratings(spark):
+    matrix = matrix_of(spark, ROWS)
+    asked = matrix.with_item_code(spark.createDataFrame([("NA", "7")], ["user_id", "item_id"]))
+    links = matrix.with_item_ids(similarity.unpacked(similarity.all_cosines(matrix, asked)), "item", "neighbour")
+    assert_same_rows(links.select("item_id", "neighbour_id"), [("7", item) for user, item, _ in ROWS if user == "NA"])
+
+
+@pytest.mark.parametrize("kind", ["full", "corated"])
+def test_items_that_no_rating_reaches_fill_the_lists_of_a_sparse_catalogue(spark, kind):
+    rows = [(f"u{n}", f"i{(2 * n + step) % 600}", 1.0 + n * step % 5) for n in range(300) for step in range(3)]
+    assert_same_rows(FITS[kind](matrix_of(spark, rows)).recommend(6), brute_force.Neighbours(rows, kind, K).lists(6))
+
+
+def test_the_shuffle_of_the_tiles_grows_no_faster_than_the_scores(spark):
+    def entries_per_score(times: int) -> float:
+        shape = MatrixShape(6_000 * times, 2_000 * times, 600_000 * times, 1e8 * times, 4.0, 2_000, 5_000 * times, 0)
+        n_shards, n_parts = count_tiles(spark, shape)
+        return (shape.n_ratings * n_parts + shape.n_products * n_shards) / (shape.n_users * shape.n_items)
+
+    assert entries_per_score(10_000) <= entries_per_score(100) < 1
+
+
 def test_a_long_list_in_a_small_matrix_keeps_the_products_between_its_rows(spark):
     with settings(spark, {CAPACITY_SETTING: str(2 * len(ROWS))}):
         matrix = matrix_of(spark, ROWS)

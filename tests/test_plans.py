@@ -2,8 +2,11 @@
 
 import pytest
 
+from starloom.models.factors import FactorModels
+from starloom.models.neighbours import NearestItems
 from starloom.operators.cleaning import count_ratings
-from starloom.operators.relational import IdSet, lookup, top_n
+from starloom.operators.matrix import RatingMatrix
+from starloom.operators.relational import IdSet, join_in_tiles, lookup, top_n
 from starloom.queries import profiling
 from tests.support import settings
 
@@ -40,6 +43,25 @@ def test_an_id_set_is_broadcast_only_if_it_fits(skewed, either_size, capsys):
     assert kept.count() == 100_000
 
 
+def test_a_key_that_is_hot_on_both_sides_is_spread_by_its_size(spark, as_on_a_cluster):
+    left, right = (spark.range(n).selectExpr("greatest(id - 199, 0) AS key", f"id AS of_{n}") for n in (210, 220))
+    per_task = join_in_tiles(left, right, ["key"]).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [row["count"] for row in per_task.collect()]
+    assert sum(counts) == 200 * 200 + 10 and max(counts) < sum(counts) / 8
+
+
+def test_a_batch_of_one_request_shuffles_only_its_own_share_of_the_models(spark, data_dir, capsys):
+    ratings = spark.range(3000).selectExpr("string(id DIV 3) user_id", "string(id DIV 3 + id % 3) item_id", "4D rating")
+    neighbours = NearestItems.fit(RatingMatrix.build(ratings)).computed()
+    factors = FactorModels.from_tables(spark, data_dir)
+    request = spark.createDataFrame([(factors.users.first()[0], factors.items.first()[0])], ["user_id", "item_id"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        factors, neighbours = factors.for_requests(request), neighbours.for_users(ratings.where("user_id = '7'"))
+        matrix = neighbours.matrix
+        for table in (factors.users, factors.items, neighbours.links, neighbours.catalogue, matrix.items, matrix.lists):
+            assert "Exchange hash" not in plan_of(table, capsys) and 0 < table.count() <= 12
+
+
 def test_a_ranking_is_cut_before_its_shuffle(skewed, capsys):
     _, below_shuffle = plan_of(top_n(skewed, ["item_id"], ["user_id"], 10), capsys).split("Exchange")
     assert "WindowGroupLimit" in below_shuffle

@@ -1,10 +1,15 @@
 """Vector search against scoring everything, and clustering of awkward points."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from starloom.kernels.geometry import Ranking
 from starloom.operators import clustering, vector_search
+from starloom.queries import inputs
+from starloom.queries.factors import approx_mf_recommend
+from starloom.sources.tables import SCHEMAS, table_path
 from tests.support import ODD_IDS, assert_same_rows
 
 QUERIES, CATALOGUE = "query_id string, vector array<double>, offset double", "match_id string, vector array<double>"
@@ -38,8 +43,7 @@ def test_search_is_exact_with_ties_exclusions_and_clamping(spark, either_size, l
 
 
 @pytest.mark.parametrize("n_groups", [1, 12])
-def test_approximate_search_keeps_its_miss_rate_with_or_without_groups(spark, monkeypatch, n_groups):
-    monkeypatch.setattr(vector_search, "CELL_SIZE", 50)
+def test_approximate_search_keeps_its_miss_rate_with_or_without_groups(spark, n_groups):
     points = grouped_points(2000, 16, n_groups, seed=2)
     points -= points.mean(axis=0)
     vectors = spark.createDataFrame([(str(n), point.tolist()) for n, point in enumerate(points)], ["id", "features"])
@@ -50,14 +54,41 @@ def test_approximate_search_keeps_its_miss_rate_with_or_without_groups(spark, mo
     assert np.mean([row.sim >= tenth_best[int(row.id)] - 1e-10 for row in found]) >= 0.95
 
 
+def searched_share(queries, catalogue, miss_rate: float) -> tuple[float, float]:
+    """The share of all pairs that the index has scored, and the share of the true top 10 among them."""
+    ranking, n_members = Ranking(10, 9), catalogue.count()
+    index = vector_search.CellIndex.build(catalogue, n_members)
+    visits = index.visits(queries, index.probes_needed(queries, ranking, miss_rate), 10).select("query_id", "cluster")
+    n_scored = visits.join(index.members.groupBy("cluster").count(), "cluster").groupBy().sum("count").first()[0]
+    truth = vector_search.best_matches(queries, catalogue, ranking).drop("cluster").join(index.members, "match_id")
+    n_queries = queries.count()
+    return n_scored / (n_queries * n_members), truth.join(visits, ["query_id", "cluster"]).count() / (10 * n_queries)
+
+
 def test_most_cells_of_a_grouped_catalogue_are_ruled_out(spark):
-    points = grouped_points(2000, 16, 12, seed=3)
-    table = spark.createDataFrame(zip(points.tolist()), "vector array<double>")
-    centres = clustering.kmeans_centres(table, 40, seed=1)
-    cells = clustering.summarise(clustering.assign(table, centres), centres)
-    bars = spark.createDataFrame(zip(points.tolist(), np.sort(points @ points.T)[:, -10].tolist())).toArrow()
-    exact, relaxed = (len(cells.could_reach(*bars.columns, misses).flatten()) / (2000 * 40) for misses in (0, 0.5))
-    assert relaxed < exact < 0.3
+    points = grouped_points(2000, 16, 12, seed=3).tolist()
+    catalogue = spark.createDataFrame([(str(n), point) for n, point in enumerate(points)], CATALOGUE)
+    scored, recall = searched_share(catalogue.selectExpr("match_id query_id", "vector", "0D offset"), catalogue, 0.05)
+    assert scored < 0.3 and recall >= 0.95
+
+
+def test_the_largest_given_model_is_searched_well_without_scoring_most_pairs(spark, data_dir):
+    users, items = (inputs.vectors(spark, str(Path(data_dir).with_name("sf0.1")), side) for side in ("user", "item"))
+    queries = users.selectExpr("user_id AS query_id", "features || array(1D) AS vector", "0D AS offset")
+    catalogue = items.selectExpr("item_id AS match_id", "features || array(nvl(bias, 0)) AS vector")
+    scored, recall = searched_share(queries, catalogue, inputs.MISS_RATE)
+    assert scored < 0.35 and recall >= 0.95, (scored, recall)
+
+
+def test_a_near_tie_never_makes_an_approximate_list_rise(spark, tmp_path):
+    name = inputs.BIASED_MODEL_NAME
+    for table, rows in {
+        "factor_models": [(name, "biased", 1, 3.0)],
+        "user_factors": [("u", name, 0.0, [1.0])],
+        "item_factors": [("a", name, 0.0, [1.0]), ("b", name, 2e-10, [1.0])],
+    }.items():
+        spark.createDataFrame(rows, SCHEMAS[table]).write.parquet(table_path(str(tmp_path), table))
+    assert_same_rows(approx_mf_recommend(spark, str(tmp_path)), [("u", 1, "a", 4.0), ("u", 2, "b", 4.0)], tolerance=0)
 
 
 @pytest.mark.parametrize(
