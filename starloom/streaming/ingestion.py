@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import MIN_USER_RATINGS
 from starloom.operators.cleaning import PAIR, accepted_and_quarantined, count_ratings, valid_events, valid_ratings
+from starloom.operators.relational import IdSet
 from starloom.plans.feed_merge import MergedRatings
 from starloom.session import concurrently
 from starloom.sources.rating_files import stream_lines
@@ -54,9 +55,12 @@ def newly_active_users(history: DataFrame, feed: DataFrame, folder: str, min_use
     """Find the users whom a stream of events lifts to ``min_user`` distinct items, and the day it does.
 
     ``history`` holds distinct pairs, the same ones in every run on a folder. Only the first day of each new pair of
-    a user below the threshold is stored, which neither redelivery nor the order of arrival can change.
+    a user below the threshold is stored, which neither redelivery nor the order of arrival can change. A batch
+    shuffles only the history of its own users, which is fewer than ``min_user`` pairs for each.
     """
     before = materialize(count_ratings(history, "user_id").withColumnRenamed("n_ratings", "n_before"), "activity")
+    inactive = before.where(f"n_before < {min_user}")
+    known = materialize(history.select(PAIR).join(inactive, "user_id", "left_semi"), "known")
     first_days = TotalsTable(
         feed.sparkSession,
         f"{folder}/table",
@@ -66,8 +70,9 @@ def newly_active_users(history: DataFrame, feed: DataFrame, folder: str, min_use
 
     def store(events: DataFrame, batch: str) -> None:
         pairs = events.selectExpr(*PAIR, "to_date(received_at) AS received_on").distinct()
-        pairs = pairs.join(before, "user_id", "left").fillna({"n_before": 0}).where(f"n_before < {min_user}")
-        first_days.upsert(batch, pairs.join(history, PAIR, "left_anti"))
+        users = IdSet.of(events.select("user_id").distinct(), "user_id")
+        pairs = pairs.join(users.filter(before), "user_id", "left").fillna({"n_before": 0})
+        first_days.upsert(batch, pairs.where(f"n_before < {min_user}").join(users.filter(known), PAIR, "left_anti"))
 
     def qualified() -> DataFrame:
         days = first_days.read().groupBy("user_id", "n_before", "received_on").count()

@@ -1,6 +1,6 @@
 """Streams that watch incoming ratings and how well models and lists anticipate them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import LIST_LENGTH
@@ -8,10 +8,16 @@ from starloom.functions.metrics import rmse, squared_error
 from starloom.functions.parsing import utc_date
 from starloom.functions.stars import star_bin
 from starloom.models.factors import FactorModels
-from starloom.operators.cleaning import PAIR, valid_events, valid_ratings
+from starloom.operators.cleaning import HAS_IDS, PAIR, valid_events, valid_ratings
 from starloom.operators.ranking_quality import served_entries
+from starloom.operators.relational import join_in_tiles, matching
+from starloom.sources.scratch import materialize
 from starloom.sources.totals import TotalsTable
-from starloom.streaming.sinks import StreamJob, append_to_table, for_each_batch
+from starloom.streaming.sinks import BatchTable, StreamJob, for_each_batch
+
+_HITS = "list_id bigint, event_id bigint, item_id string, rk int, rating double"
+_SIGHTINGS = "micros bigint, is_event boolean, id bigint, user_id string, item_id string, rk int, rating double"
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def daily_histogram(feed: DataFrame, folder: str) -> StreamJob:
@@ -44,7 +50,8 @@ def daily_model_error(models: FactorModels, feed: DataFrame, folder: str) -> Str
             "n_answered": answered.cast("int"),
             "sum_sq_err": F.when(answered, squared_error("prediction")),
         }
-        totals.upsert(batch, models.predict(models.for_each_model(events)).withColumns(changes))
+        predicted = models.for_requests(events).predict(models.for_each_model(events))
+        totals.upsert(batch, predicted.withColumns(changes))
 
     return StreamJob(
         for_each_batch(valid_events(feed), folder, store),
@@ -53,37 +60,41 @@ def daily_model_error(models: FactorModels, feed: DataFrame, folder: str) -> Str
 
 
 def list_hits(
-    served: DataFrame,
-    feed: DataFrame,
-    folder: str,
-    list_length: int = LIST_LENGTH,
-    window_days: int = 14,
-    max_lateness: str | None = None,
-    n_salts: int = 2,
+    served: DataFrame, feed: DataFrame, folder: str, list_length: int = LIST_LENGTH, window_days: int = 14
 ) -> StreamJob:
     """Append a row for each list and each event in which its user rates one of its first entries in time.
 
-    By default all state is kept, so no match is ever lost. ``max_lateness``, such as ``"30 days"``, bounds the
-    state and gives up rows that come later than that. Both the lists and the events of one user and item are cut
-    into ``n_salts`` shares, and each share of one meets each share of the other under a state key of its own.
-    Neither setting can change once a folder is in use.
+    List entries and events are kept in one stored table, so no match is ever lost to lateness. A batch fetches
+    from it only the rows of its own users within ``window_days`` of its own times. A user and item with many lists
+    and events is spread over as many tasks as its size asks for.
     """
-    entries = served_entries(served, list_length).where("rk = array_position(item_ids, item_id)")
-    entries = entries.select("list_id", *PAIR, "rk", _instant("served_at"))
-    events = valid_ratings(feed).select("event_id", *PAIR, "rating", _instant("received_at"))
-    if max_lateness:
-        entries = entries.withWatermark("served_at", max_lateness)
-        events = events.withWatermark("received_at", max_lateness)
-    events = events.dropDuplicates(["event_id", "received_at"])
-
-    every_share = f"explode(sequence(0, {n_salts - 1}))"
-    entries = entries.selectExpr("*", f"pmod(hash(list_id), {n_salts}) list_share", f"{every_share} event_share")
-    events = events.selectExpr("*", f"{every_share} list_share", f"pmod(hash(event_id), {n_salts}) event_share")
-    in_time = f"received_at >= served_at AND received_at <= served_at + INTERVAL {24 * window_days} HOURS"
-    hits = entries.join(events, [*PAIR, "list_share", "event_share"]).where(in_time)
-    return append_to_table(hits.select("list_id", "event_id", "item_id", "rk", "rating"), folder)
-
-
-def _instant(name: str) -> Column:
-    """A zoneless UTC timestamp as the instant that watermarks need, whatever the session's time zone."""
-    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name})) AS {name}")
+    spark, window = feed.sparkSession, window_days * _MICROS_PER_DAY
+    entries = served_entries(served, list_length).where(f"{HAS_IDS} AND rk = array_position(item_ids, item_id)")
+    entries = entries.selectExpr(_micros("served_at"), "false is_event", "list_id id", *PAIR, "rk")
+    events = valid_ratings(feed).selectExpr(_micros("received_at"), "true is_event", "event_id id", *PAIR, "rating")
+    store = TotalsTable(spark, f"{folder}/sightings", _SIGHTINGS, {"rk": "min", "rating": "min"})
+    hits = BatchTable(spark, f"{folder}/table", _HITS)
+
+    def match(arrived: DataFrame, batch: str) -> None:
+        if store.has(batch):
+            return
+        first, last = arrived.selectExpr("nvl(min(micros), 0)", "nvl(max(micros), 0)").first()
+        recent = store.read_uncombined().where(F.col("micros").between(first - window, last + window))
+        earlier = materialize(matching(recent, arrived, "user_id"), "earlier")
+        new = materialize(arrived.distinct().join(earlier, ["is_event", "id", "item_id"], "left_anti"), "new")
+        hits.append(batch, _hits(new, earlier.unionByName(new), window).union(_hits(earlier, new, window)))
+        store.upsert(batch, new)
+
+    return StreamJob(for_each_batch(entries.unionByName(events, allowMissingColumns=True), folder, match), hits.read)
+
+
+def _hits(entries: DataFrame, events: DataFrame, window: int) -> DataFrame:
+    entries = entries.where("NOT is_event").selectExpr(*PAIR, "id AS list_id", "rk", "micros AS served")
+    events = events.where("is_event").selectExpr(*PAIR, "id AS event_id", "rating", "micros AS received")
+    in_time = join_in_tiles(entries, events, PAIR).where(f"received - served BETWEEN 0 AND {window}")
+    return in_time.select("list_id", "event_id", "item_id", "rk", "rating")
+
+
+def _micros(name: str) -> str:
+    """SQL for a zoneless UTC timestamp as microseconds since 1970, whatever the session's time zone."""
+    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name}) AS micros"

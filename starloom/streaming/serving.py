@@ -2,22 +2,28 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.defaults import LIST_LENGTH
 from starloom.models.factors import FactorModels
 from starloom.models.neighbours import NearestItems
 from starloom.operators.relational import lookup
 from starloom.sources.scratch import materialize_and_measure
-from starloom.streaming.sinks import BatchTable, StreamJob, append_to_table, for_each_batch
+from starloom.streaming.sinks import BatchTable, StreamJob, for_each_batch
 
 # Longer lists are made separately, so that one such request does not lengthen everybody's.
 _USUAL_LENGTH = 100
+_PREDICTIONS = "request_id bigint, user_id string, item_id string, model_name string, status string, prediction int"
 
 
 def serve_predictions(models: FactorModels, requests: DataFrame, folder: str) -> StreamJob:
     """Append a ``status`` and a whole ``prediction`` for every request, however bad it is."""
-    answers = models.predict(requests).select("request_id", "user_id", "item_id", "model_name", "status", "prediction")
-    return append_to_table(answers, folder)
+    table = BatchTable(requests.sparkSession, f"{folder}/table", _PREDICTIONS)
+
+    def answer(asked: DataFrame, batch: str) -> None:
+        table.append(batch, models.for_requests(asked).predict(asked).to(StructType.fromDDL(_PREDICTIONS)))
+
+    return StreamJob(for_each_batch(requests, folder, answer), table.read)
 
 
 def serve_lists(model: NearestItems, requests: DataFrame, folder: str) -> StreamJob:

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starloom.sources.scratch import materialize, separate_scratch
+from starloom.sources.files import FileSystem
+from starloom.sources.scratch import materialize, passing_scratch
 from starloom.sources.tables import write_table
 
 
@@ -27,13 +28,6 @@ class StreamJob:
         return self.result()
 
 
-def append_to_table(rows: DataFrame, folder: str) -> StreamJob:
-    """Append a stream to the Parquet table ``folder/table``."""
-    table = f"{folder}/table"
-    writer = _checkpointed(rows, folder).format("parquet").option("path", table)
-    return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
-
-
 def for_each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame, str], object]) -> DataStreamWriter:
     """Call ``handle(batch, name)`` for each micro-batch; after a stop, the last name may come again.
 
@@ -43,11 +37,10 @@ def for_each_batch(rows: DataFrame, folder: str, handle: Callable[[DataFrame, st
     spark = rows.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
-        with separate_scratch(spark) as scratch:
+        with passing_scratch(spark):
             handle(materialize(batch, "batch", spark), f"batch-{number}")
-        scratch.remove()
 
-    return _checkpointed(rows, folder).foreachBatch(run)
+    return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(run)
 
 
 @dataclass(frozen=True)
@@ -56,15 +49,14 @@ class BatchTable:
 
     spark: SparkSession
     folder: str
+    schema: str | None = None
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Store the rows of the named batch."""
         write_table(rows, f"{self.folder}/{batch}")
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.spark.read.parquet(self.folder, recursiveFileLookup=True)
-
-
-def _checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+        """The rows of all batches. With a ``schema``, that works before the first one too."""
+        if self.schema and not FileSystem(self.spark, self.folder).exists(self.folder):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.load(self.folder, "parquet", self.schema, recursiveFileLookup=True)

@@ -99,10 +99,9 @@ def test_daily_model_error(landing, models):
     assert_same_rows(result, [("m", date(2024, 1, day), *figures) for day, figures in days.items()])
 
 
-@pytest.mark.parametrize("max_lateness", [None, "60 days"])
-def test_lists_and_events_match_whichever_comes_first(landing, max_lateness):
+def test_lists_and_events_match_whichever_comes_first(landing):
     def job(feed, folder):
-        return monitoring.list_hits(landing.stream("served_lists"), feed, folder, 3, max_lateness=max_lateness)
+        return monitoring.list_hits(landing.stream("served_lists"), feed, folder, 3)
 
     last_moment = on(5) - timedelta(days=14)
     landing.deliver("served_lists", [(10, "r", "u", [None, "a", "a", "b"], last_moment), (11, "r", None, None, on(1))])
@@ -169,3 +168,11 @@ def test_the_daily_merge_can_be_stopped_and_repeated(spark, landing):
     final = [("u", "a", 2.0, 5 * DAY, 5, "both"), early[1], *new]
     for _ in range(2):
         assert_same_rows(merge_feed(history, feed, landing.folder), final)
+
+
+def test_half_a_day_and_late_rows_of_a_finished_day_are_merged_later(spark, landing):
+    history = spark.createDataFrame([], SCHEMAS["ratings_raw"])
+    for events in ([FIRST[0], FIRST[1], SECOND[1]], FIRST + SECOND):
+        merged = merge_feed(history, spark.createDataFrame(events, SCHEMAS["rating_feed"]), landing.folder)
+    expected = [("u", "a", 2.0, 5 * DAY, 3), ("u", "b", 5.0, None, 1), ("u", "c", 9.0, 9, 1), ("v", "a", 1.0, 9, 1)]
+    assert_same_rows(merged.drop("origin"), expected)
