@@ -95,7 +95,8 @@ def notable_terms(texts: Sequence[str]) -> pa.Array:
 
     def notable(start: int, stop: int) -> np.ndarray:
         counted = [np.unique(terms[start:stop], return_counts=True) for terms in words.terms]
-        return np.concatenate([terms[n >= least * (stop - start)] for (terms, n), least in zip(counted, NOTABLE_DENSITY)])
+        fewest = np.multiply(NOTABLE_DENSITY, stop - start)
+        return np.concatenate([terms[counts >= least] for (terms, counts), least in zip(counted, fewest)])
 
     return list_column(list(map(notable, words.bounds, words.bounds[1:])))
 

@@ -47,7 +47,7 @@ class SubwordSpec:
         return rows[: -self.n_classes], rows[-self.n_classes :]
 
     def initial_parameters(self) -> np.ndarray:
-        """The start that all shards share, so that their results can be averaged. It finds all classes equally likely."""
+        """The start that all shards share, so that their results can be averaged. It favours no class."""
         parameters = np.zeros(((1 << self.bucket_bits) + self.n_classes) * self.n_dimensions, np.float32)
         _, output = self.unpack(parameters)
         output[:] = np.random.default_rng(self.seed).standard_normal(output.shape)

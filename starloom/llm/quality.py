@@ -44,7 +44,7 @@ class QualityClassifier:
         in a task of its own, and the results are averaged (Zinkevich et al., 2010). Null ids, and labels that are
         null or no class, are passed over. With nothing to learn from, every text scores 0.5.
         """
-        labels = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").between(0, spec.n_classes - 1))
+        labels = labels.select("doc_id", F.col("label").cast("int")).where(f"label >= 0 AND label < {spec.n_classes}")
         with passing_scratch(docs.sparkSession):
             n_bytes = f"sum(coalesce(octet_length(text), 0) + {_BYTES_PER_EXAMPLE})"
             sample, size = materialize_and_measure(labelled_sample(docs, labels, max_rows), "sample", n_bytes=n_bytes)

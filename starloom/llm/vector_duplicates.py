@@ -20,6 +20,7 @@ BLOCK_VECTORS = 1024
 
 _BUCKET = ["n_dimensions", "band", "key"]
 _TILE = [*_BUCKET, "low", "high"]
+_DIGEST = "array(xxhash64(0, vector), xxhash64(1, vector))"
 _IS_USABLE = """
     id IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -44,7 +45,7 @@ def near_duplicate_vectors(
 
     def job() -> DataFrame:
         rows = vectors.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
-        rows = rows.selectExpr("*", f"if({_IS_USABLE}, array(xxhash64(0, vector), xxhash64(1, vector)), NULL) AS digest")
+        rows = rows.selectExpr("*", f"if({_IS_USABLE}, {_DIGEST}, NULL) AS digest")
         method = BinaryCodes.for_size(rows.count(), threshold, miss_rate, seed)
         coded = materialize(_encode_distinct(rows, method), "codes")
         links = materialize(_link(coded, method, block_vectors), "links")

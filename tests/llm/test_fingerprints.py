@@ -17,7 +17,8 @@ def passage(start: int, stop: int) -> str:
 
 def compared(spark, pairs: list[tuple]) -> list:
     prints = spark.createDataFrame(pairs, "a string, b string").select(*(SKETCH.fingerprint(n).alias(n) for n in "ab"))
-    return prints.select(SKETCH.resemblance("a", "b"), SKETCH.containment("a", "b"), SKETCH.distinct_count("a")).collect()
+    estimates = SKETCH.resemblance("a", "b"), SKETCH.containment("a", "b"), SKETCH.distinct_count("a")
+    return prints.select(*estimates).collect()
 
 
 @pytest.mark.parametrize("scale, tolerance", [(1, 1e-12), (100, 0.13)])

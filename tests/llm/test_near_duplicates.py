@@ -14,7 +14,7 @@ from tests.support import assert_same_rows
 
 def expected_rows(texts: dict, n: int) -> list[tuple]:
     groups = similar_groups(texts, n)
-    return [(doc_id, len(shingles(text, n)), groups[doc_id], groups[doc_id] == doc_id) for doc_id, text in texts.items()]
+    return [(own, len(shingles(text, n)), groups[own], groups[own] == own) for own, text in texts.items()]
 
 
 def test_shingles_are_counted_exactly_whatever_the_neighbours():
