@@ -23,7 +23,7 @@ MARKER = "[REDACTED]"
 class Rule:
     """A kind of secret: the leftmost, non-overlapping matches of a Java expression that never matches nothing.
 
-    A match counts only if its ``group`` has at least ``min_length`` characters.
+    The secret is the match's ``group``, which must reach to its end. It counts if it has ``min_length`` characters.
     """
 
     kind: str
@@ -52,14 +52,14 @@ RULES = (
     Rule("google", "AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", "[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}"),
-    Rule("bearer", "(?i)authorization: bearer [A-Za-z0-9._~+/-]{16,}=*"),
+    Rule("bearer", "(?i)authorization: bearer ([A-Za-z0-9._~+/-]{16,}=*)", group=1),
 )
 
 
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, index: TrigramIndex | None = None, output: str = "secrets"
 ) -> DataFrame:
-    """Add the spans of all matches in the whole ``text``, ordered by ``start`` and then by ``rule``.
+    """Add the spans of all secrets in the whole ``text``, ordered by ``start`` and then by ``rule``.
 
     Positions count code points from 0, and ``end`` is exclusive. Spans of different kinds may overlap. Pass the
     stored ``index`` of these documents to try new rules; otherwise one is built for just these rules.
@@ -96,11 +96,12 @@ def _spans(text: Column, rule: Column) -> Column:
     def found(group: Column) -> Column:
         return F.regexp_extract_all(text, rule["pattern"], group)
 
-    def measured(match: Column, tested: Column) -> Column:
-        return F.struct(F.length(match).alias("size"), (F.length(tested) >= rule["min_length"]).alias("counts"))
+    def measured(match: Column, secret: Column) -> Column:
+        return F.struct(F.length(match).alias("size"), F.length(secret).alias("secret_size"))
 
     def span(match: Column, end: Column) -> Column:
-        return F.when(match["counts"], F.struct(end - match["size"], rule["number"], end, rule["kind"]))
+        size = match["secret_size"]
+        return F.when(size >= rule["min_length"], F.struct(end - size, rule["number"], end, rule["kind"]))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule["pattern"]), 1, F.size(matches))

@@ -24,7 +24,7 @@ PATTERNS = [r"(abc|de)f?g{2,5}(hi)+", r"a[bc]d|x*yz\d{2}", r"(?i:ke[xy])s{3}\b.e
 
 def spans(text: str | None, rules=RULES) -> list[tuple]:
     return sorted(
-        (match.start(), number, match.end(), rule.kind)
+        (match.start(rule.group), number, match.end(rule.group), rule.kind)
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -65,6 +65,11 @@ def test_spans_are_those_of_a_full_scan(spark, texts, either_size):
     assert found == {number: spans(text) for number, text in enumerate(texts)}
 
 
+def test_an_assigned_secret_is_its_value_and_ties_go_by_rule(spark):
+    found = find_secrets(documents(spark, [f'é token = "{HEX}"'])).first().secrets
+    assert [(span.kind, span.start, span.end) for span in found] == [("assign", 11, 43), ("hex", 11, 43)]
+
+
 def test_a_full_index_serves_new_rules_and_a_partial_one_refuses_them(spark, texts):
     docs, rule = documents(spark, texts[:200]), Rule("custom", "(?i)abcdef|apikey=")
     index, query = TrigramIndex.build(docs), Query.of(rule.pattern)
