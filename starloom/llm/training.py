@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.relational import broadcast_if_small, top_n
+from starloom.operators.relational import broadcast_if_small, lookup, top_n
 from starloom.sources.scratch import materialize_and_measure
 
 _BYTES_PER_LABEL = 128
@@ -23,8 +23,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, per_label
     """
     known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
     ranked = known.groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("rank", F.xxhash64("doc_id"))
-    order = ["rank", "doc_id"]
-    chosen = top_n(ranked, ["label"], order, max_rows) if per_label else ranked.orderBy(*order).limit(max_rows)
+    stratum = (F.col("label") if per_label else F.lit("all")).alias("stratum")
+    sizes = known.groupBy(stratum).agg(F.approx_count_distinct("doc_id").alias("n_ids"))
+    # Hashes are uniform, so the first rows lie far below this bar, and only twice their number meet in one task.
+    is_contender = f"rank / pow(2, 64) + 0.5 <= {2 * max_rows + 64} / n_ids"
+    contenders = lookup(ranked.select("*", stratum), sizes, "stratum").where(is_contender)
+    chosen = top_n(contenders, ["stratum"], ["rank", "doc_id"], max_rows)
     chosen, size = materialize_and_measure(chosen.select("doc_id", "label", "rank"), "chosen", n="count(*)")
     texts = docs.select("doc_id", "text").join(broadcast_if_small(chosen, size["n"] * _BYTES_PER_LABEL), "doc_id")
     return texts.groupBy("rank", "label").agg(F.max("text").alias("text"))
