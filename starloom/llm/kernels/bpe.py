@@ -2,10 +2,9 @@
 
 import codecs
 import unicodedata
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ TOKEN_ID = np.dtype("<i4")
 
 # The split patterns look at most this far past the start of a piece to choose its kind, as in "'ll".
 _SPLIT_CONTEXT = 3
-_NO_RULE = 1 << 31
+_NO_RULE = 1 << 29
 # A place before which composed text no longer changes, found from the end.
 _LAST_STARTER = r"(?r)(?=\p{NFC_Quick_Check=Yes})\p{Canonical_Combining_Class=0}"
 
@@ -66,52 +65,59 @@ def sufficient_lookahead(merges: np.ndarray) -> int:
 
 
 class Merger(dict):
-    """Turns the bytes of pieces into tokens. As a mapping, it encodes whole pieces and remembers the short ones."""
+    """Turns the bytes of pieces into tokens. As a mapping, it encodes whole pieces and remembers the short ones.
+
+    Tokens come as a string whose code points are their ids, the most compact sequence that joins quickly.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.vocabulary = vocabulary
-        lefts, rights, self.merged = vocabulary.merges.T.tolist()
-        self.ranks = {pair: rank for rank, pair in enumerate(zip(lefts, rights))}
-        self.lengths = [1] * len(vocabulary.spellings)
-        for left, right, merged in zip(lefts, rights, self.merged):
+        self.vocabulary, self.byte_id = vocabulary, vocabulary.byte_ids.__getitem__
+        self.merged = vocabulary.merges[:, 2].tolist()
+        self.lengths, self.ranks = [1] * len(vocabulary.spellings), [{} for _ in vocabulary.spellings]
+        for rank, (left, right, merged) in enumerate(vocabulary.merges.tolist()):
+            self.ranks[left][right] = rank
             self.lengths[merged] = self.lengths[left] + self.lengths[right]
         self.window_bytes = 2 * vocabulary.lookahead + max(self.lengths)
 
-    def advance(self, data: bytes, ends_piece: bool) -> tuple[bytes, bytes]:
-        """The packed ids of the tokens that are stable, and the bytes that must wait for more of their piece."""
-        byte_id, ids, start = self.vocabulary.byte_ids.__getitem__, [], 0
+    def advance(self, data: bytes) -> tuple[str, bytes]:
+        """The stable tokens at the front of a piece, and the bytes that must wait for the rest of it."""
+        tokens, start = [], 0
         while len(data) - start > self.window_bytes:
             stable_end = start + self.window_bytes - self.vocabulary.lookahead
-            for token in self._merge(list(map(byte_id, data[start : start + self.window_bytes]))):
+            for token in self._merge(list(map(self.byte_id, data[start : start + self.window_bytes]))):
                 if start + self.lengths[token] > stable_end:
                     break
-                ids.append(token)
+                tokens.append(chr(token))
                 start += self.lengths[token]
-        if ends_piece:
-            ids += self._merge([*map(byte_id, data[start:-1]), self.vocabulary.last_byte_ids[data[-1]]])
-            start = len(data)
-        return array("i", ids).tobytes(), data[start:]
+        return "".join(tokens), data[start:]
 
-    def __missing__(self, piece: str) -> bytes:
-        ids, _ = self.advance(piece.encode(), ends_piece=True)
+    def finish(self, data: bytes) -> str:
+        """All tokens of the last bytes of a piece."""
+        stable, rest = self.advance(data) if len(data) > self.window_bytes else ("", data)
+        tokens = list(map(self.byte_id, rest))
+        tokens[-1] = self.vocabulary.last_byte_ids[rest[-1]]
+        return stable + "".join(map(chr, self._merge(tokens)))
+
+    def __missing__(self, piece: str) -> str:
+        tokens = self.finish(piece.encode())
         if len(self) >= CACHED_PIECES:
             self.clear()
         if len(piece) <= CACHED_PIECE_CHARS:
-            self[piece] = ids
-        return ids
+            self[piece] = tokens
+        return tokens
 
     def _merge(self, tokens: list[int]) -> list[int]:
-        rank_of = self.ranks.get
-        ranks = list(map(rank_of, zip(tokens, tokens[1:]), repeat(_NO_RULE)))
-        while ranks and (rank := min(ranks)) != _NO_RULE:
+        after, made_by, none = self.ranks, self.merged, _NO_RULE
+        ranks = [after[left].get(right, none) for left, right in pairwise(tokens)]
+        while ranks and (rank := min(ranks)) != none:
             at = ranks.index(rank)
-            tokens[at] = merged = self.merged[rank]
+            tokens[at] = merged = made_by[rank]
             del tokens[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], merged), _NO_RULE)
+                ranks[at - 1] = after[tokens[at - 1]].get(merged, none)
             if at < len(ranks):
-                ranks[at] = rank_of((merged, tokens[at + 1]), _NO_RULE)
+                ranks[at] = after[merged].get(tokens[at + 1], none)
         return tokens
 
 
@@ -141,18 +147,18 @@ class Encoder:
             if special.start() >= decided:
                 break
             ids.append(self._normalise(text[start : special.start()], is_last=True))
-            ids.append(array("i", [self.vocabulary.special_ids[special[0]]]).tobytes())
+            ids.append(chr(self.vocabulary.special_ids[special[0]]))
             start = special.end()
         decided = max(decided, start)
         self.unmatched = text[decided:]
-        return b"".join([*ids, self._normalise(text[start:decided], is_last)])
+        return "".join([*ids, self._normalise(text[start:decided], is_last)]).encode("utf-32-le", "surrogatepass")
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, as little-endian 32-bit integers."""
         ends = range(FRAGMENT_CHARS, len(text) + FRAGMENT_CHARS, FRAGMENT_CHARS)
         return b"".join([self.feed(text[end - FRAGMENT_CHARS : end], end >= len(text)) for end in ends])
 
-    def _normalise(self, text: str, is_last: bool) -> bytes:
+    def _normalise(self, text: str, is_last: bool) -> str:
         if self.vocabulary.composes:
             text = self.uncomposed + text
             starter = None if is_last else self.starter_pattern.search(text)
@@ -163,7 +169,7 @@ class Encoder:
             text = text.replace("Σ", "σ").lower()
         return self._split(text, is_last)
 
-    def _split(self, text: str, is_last: bool) -> bytes:
+    def _split(self, text: str, is_last: bool) -> str:
         text, self.unsplit, open_front = self.unsplit + text, "", ""
         if is_last:
             pieces = self.split_pattern.findall(text, concurrent=False)
@@ -175,11 +181,11 @@ class Encoder:
                     open_front, self.unsplit = text[piece.start() : cut], text[cut:]
                     break
                 pieces.append(piece[0])
-        ended = b""
+        ended = ""
         if self.unmerged and pieces:
-            ended, self.unmerged = self.merger.advance(self.unmerged + pieces.pop(0).encode(), ends_piece=True)
-        begun, self.unmerged = self.merger.advance(self.unmerged + open_front.encode(), ends_piece=False)
-        return b"".join([ended, *map(self.merger.__getitem__, pieces), begun])
+            ended, self.unmerged = self.merger.finish(self.unmerged + pieces.pop(0).encode()), b""
+        begun, self.unmerged = self.merger.advance(self.unmerged + open_front.encode())
+        return ended + "".join(map(self.merger.__getitem__, pieces)) + begun
 
 
 class Decoder:
