@@ -1,5 +1,6 @@
 """Prepare text corpora for training language models: extract, filter, deduplicate, scrub, mix and tokenize.
 
 Operators take and return DataFrames. Those that work text by text are column functions, so they need no
-shuffle and leave every other column alone. Nothing else in the library imports this package.
+shuffle, leave every other column alone, and treat repeated rows and empty tables like any others.
+Nothing else in the library imports this package.
 """

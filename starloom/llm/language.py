@@ -7,12 +7,13 @@ from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.kernels.arrays import flat
 from starloom.llm.columns import per_text
 from starloom.llm.kernels import svm
+from starloom.llm.storage import load_model, save_model
 from starloom.llm.training import labelled_sample
 from starloom.operators.blocks import by_block
 from starloom.sources.scratch import materialize, passing_scratch
@@ -72,6 +73,19 @@ class LanguageIdentifier:
         members = {family: svm.OneVersusOne(tuple(languages[family]), own) for family, own in zip(languages, within)}
         return cls(svm.OneVersusOne(tuple(languages), between), members)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the model in the folder."""
+        contests = [self.families, *(self.members[family] for family in self.families.classes)]
+        weights = {str(number): contest.weights for number, contest in enumerate(contests)}
+        save_model(spark, folder, "language", weights, classes=[contest.classes for contest in contests])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        """Load what :meth:`save` wrote."""
+        weights, facts = load_model(spark, folder, "language")
+        families, *members = (svm.OneVersusOne(tuple(own), weights[str(n)]) for n, own in enumerate(facts["classes"]))
+        return cls(families, dict(zip(families.classes, members)))
+
     def identify(self, text: Column | str) -> Column:
         """A struct of the whole text's ``language`` and a ``score`` from 0 to 1 that grows with the winning margins.
 

@@ -1,16 +1,17 @@
 """Score the quality of texts with supervised subword embeddings."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.kernels.arrays import flat
 from starloom.llm.columns import per_text
 from starloom.llm.kernels.subwords import SubwordSpec, average_slice
+from starloom.llm.storage import load_model, save_model
 from starloom.llm.training import labelled_sample
 from starloom.operators.blocks import by_block
 from starloom.sources.scratch import materialize_and_measure, passing_scratch
@@ -56,11 +57,21 @@ class QualityClassifier:
             averaged = trained.groupBy("slice").applyInArrow(average_slice, _SLICES).toArrow()
         return cls(spec, flat(averaged.sort_by("slice")["values"]))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the model in the folder."""
+        save_model(spark, folder, "quality", {"parameters": self.parameters}, **asdict(self.spec))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        """Load what :meth:`save` wrote."""
+        arrays, spec = load_model(spark, folder, "quality")
+        return cls(SubwordSpec(**spec | {"character_orders": tuple(spec["character_orders"])}), arrays["parameters"])
+
     def probabilities(self, text: Column | str) -> Column:
         """An array with the probability of each class, from the whole text. Null counts as the empty text."""
         embeddings, output = self.spec.unpack(self.parameters)
         return per_text(partial(self.spec.probabilities, output @ embeddings.T), "array<double>", text)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good."""
+        """The probability that a text is good. It depends on nothing else, so repeated rows score alike."""
         return self.probabilities(text)[1]

@@ -6,18 +6,19 @@ learned without that text's fold.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.kernels.arrays import flat
 from starloom.llm.columns import per_text
 from starloom.llm.kernels import abuse
-from starloom.llm.kernels.boosting import CalibratedTrees
+from starloom.llm.kernels.boosting import BoostedTrees, CalibratedTrees, Isotonic
+from starloom.llm.storage import load_model, save_model
 from starloom.llm.training import labelled_sample
 from starloom.operators.relational import union_all
 from starloom.sources.scratch import materialize_and_measure, passing_scratch
@@ -67,6 +68,18 @@ class ToxicityClassifier:
         rows = flat(table["features"]).reshape(len(table), len(abuse.FEATURES))
         return cls(lexicons[N_FOLDS], CalibratedTrees.fit(rows, table["label"].to_numpy(), table["fold"].to_numpy()))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the model in the folder."""
+        arrays = {"lexicon": self.lexicon} | asdict(self.trees.trees) | asdict(self.trees.calibration)
+        save_model(spark, folder, "toxicity", arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityClassifier":
+        """Load what :meth:`save` wrote."""
+        arrays, _ = load_model(spark, folder, "toxicity")
+        parts = (part(*(arrays[field.name] for field in fields(part))) for part in (BoostedTrees, Isotonic))
+        return cls(arrays["lexicon"], CalibratedTrees(*parts))
+
     def score(self, text: Column | str) -> Column:
         """The calibrated probability that the whole text is toxic. Null counts as the empty text."""
         lexicon, trees = self.lexicon, self.trees

@@ -9,7 +9,7 @@ from starloom.llm.quality import QualityClassifier
 from starloom.llm.queries import quality_scores
 from starloom.llm.standard import HELD_OUT_PARTS, training_labels
 from starloom.llm.training import labelled_sample
-from tests.llm.support import documents, labelled, prose, with_clashing
+from tests.llm.support import documents, labelled, prose
 
 
 def junk(random: np.random.Generator, kind: int) -> str:
@@ -28,20 +28,23 @@ def test_held_out_accuracy_on_the_given_documents(spark, data_dir, given_documen
         assert np.mean([row.predicted == label for row in tested]) >= 0.9
 
 
-def test_averaged_shards_tell_junk_from_prose_whatever_the_batches(spark):
+def test_averaged_shards_tell_junk_from_prose_whatever_the_batches(spark, tmp_path):
     random = np.random.default_rng(1)
     labels = [int(number % 4 > 0) for number in range(600)]
     texts = [prose(random, random.integers(10, 99)) if good else junk(random, n % 3) for n, good in enumerate(labels)]
     docs = documents(spark, texts)
     model = QualityClassifier.fit(docs, labelled(spark, labels[:400]), shard_bytes=200_000)
-    scores, again = (dict(own.select("doc_id", model.score("text")).collect()) for own in (docs, docs.repartition(5)))
+    model.save(spark, str(tmp_path))
+    scores = dict(docs.select("doc_id", model.score("text")).collect())
+    loaded = QualityClassifier.load(spark, str(tmp_path))
+    again = dict(docs.repartition(5).select("doc_id", loaded.score("text")).collect())
     assert np.mean([(scores[number] >= 0.5) == labels[number] for number in range(400, 600)]) >= 0.97
     assert again == pytest.approx(scores, abs=1e-6)
 
 
 def test_odd_rows_are_learned_from_and_scored(spark, odd):
-    labels = with_clashing(labelled(spark, [0, 0, None, 7, 0, 1, 1, 0, 1]))
-    model = QualityClassifier.fit(odd, labels.withColumn("label", labels.doc_id % 2).union(labels.limit(0)))
+    labels = labelled(spark, [0, 0, None, 7, 0, 1, 1, 0, 1]).selectExpr("*", "'mine' AS rank", "'mine' AS text")
+    model = QualityClassifier.fit(odd, labels.union(labels))
     rows = odd.select("doc_id", model.score("text")).collect()
     assert len(rows) == odd.count() and all(0 <= score <= 1 for _, score in rows)
     assert dict(rows)[0] == dict(rows)[1]

@@ -73,6 +73,15 @@ def test_the_lexicon_is_learned_and_only_toxic_documents_go(spark, model):
     assert sorted(row.text for row in model.drop_toxic(documents(spark, clean + toxic)).collect()) == sorted(clean)
 
 
+def test_a_loaded_model_scores_as_the_saved_one(spark, model, tmp_path):
+    with pytest.raises(ValueError, match="no saved toxicity"):
+        ToxicityClassifier.load(spark, str(tmp_path))
+    model.save(spark, str(tmp_path))
+    docs = documents(spark, ["a grubnik, a zorfhead and a blatwit", "a friend"])
+    loaded = ToxicityClassifier.load(spark, str(tmp_path))
+    assert docs.select(loaded.score("text"), model.score("text")).collect() == [(1, 1), (0, 0)]
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(model, odd, empty):
     assert_same_rows(model.drop_toxic(odd), odd)
     assert model.drop_toxic(empty).count() == 0
