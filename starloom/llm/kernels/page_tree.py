@@ -37,10 +37,14 @@ FULL_PARAGRAPH_CHARS = 25
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25.0
 SIBLING_SHARE = 0.2
+LEAST_BARE_SIBLING = 10.0
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.8
 MENU_LINKS = 3
 
+# Python refuses numbers of thousands of digits, and eight already lie beyond the last character.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_START_OF_MARKUP = re.compile("<[A-Za-z/!?]")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -59,7 +63,7 @@ class Element:
         furniture = ({tag} & FURNITURE) | (names & FURNITURE_NAMES)
         self.is_furniture = bool(furniture - {"header"} if self.article else furniture)
         self.is_dropped = tag in UNREAD or _is_hidden(attributes)
-        self.is_kept = False
+        self.is_kept = self.holds_article = self.holds_paragraphs = False
         self.n_chars = self.n_link_chars = self.n_links = 0
         self.points = 0.0
 
@@ -89,8 +93,14 @@ class Page(HTMLParser):
         self.elements = [self.current]
         self.blocks: list[list[tuple[Element, str]]] = [[]]
         self.n_open = Counter()
-        self.feed(html)
-        self.close()
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
+        # A tag or comment that the page never finishes is markup, but closing the parser would pass it on as text.
+        if not _START_OF_MARKUP.match(self.rawdata):
+            self.close()
+
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip "<![...>" as browsers do. The base class raises an error for any that it does not know."""
+        return self.parse_bogus_comment(start, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in PARAGRAPHS or tag in CONTAINERS:
@@ -151,11 +161,10 @@ def main_text(html: str) -> str:
 def _drop_furniture(elements: list[Element]) -> None:
     """Mark what surrounds the article, sparing wrappers around a ``main`` element or an article's headline."""
     for element in reversed(elements[1:]):
-        element.is_kept |= element.tag == "main" or (element.tag == "h1" and element.article is not None)
-        element.parent.is_kept |= element.is_kept
-    for element in elements:
-        is_spared, element.is_kept = element.is_kept, False
-        element.is_dropped |= element.is_furniture > is_spared or bool(element.parent and element.parent.is_dropped)
+        element.holds_article |= element.tag == "main" or (element.tag == "h1" and element.article is not None)
+        element.parent.holds_article |= element.holds_article
+    for element in elements[1:]:
+        element.is_dropped |= element.parent.is_dropped or (element.is_furniture and not element.holds_article)
 
 
 def _score_block(block: list[tuple[Element, str]]) -> tuple[Element, str] | None:
@@ -174,6 +183,7 @@ def _score_block(block: list[tuple[Element, str]]) -> tuple[Element, str] | None
     ancestor = owner.parent.block if owner.tag in PARAGRAPHS else owner
     for share in ANCESTOR_SHARES:
         ancestor.points += share * points
+        ancestor.holds_paragraphs |= owner.tag in PARAGRAPHS
         if not ancestor.parent:
             break
         ancestor = ancestor.parent.block
@@ -181,12 +191,15 @@ def _score_block(block: list[tuple[Element, str]]) -> tuple[Element, str] | None
 
 
 def _belongs_with(sibling: Element, best: Element) -> bool:
-    """Marked content is continued only by marked content; other text also by loose headings and paragraphs."""
-    if best.tag in ("article", "main"):
-        return sibling.is_content and sibling.merit() >= SIBLING_SHARE * best.merit()
+    """An article element is continued only by marked content; other text also by loose headings and paragraphs."""
+    if best.tag in ("article", "main") and not sibling.is_content:
+        return False
     if sibling.tag in PARAGRAPHS:
         return sibling.link_density() < PROSE_LINK_DENSITY
-    return sibling.merit() >= SIBLING_SHARE * (best.merit() if sibling.is_content else best.score())
+    if sibling.is_content:
+        return sibling.merit() >= SIBLING_SHARE * best.merit()
+    is_bare = best.holds_paragraphs and not sibling.holds_paragraphs
+    return sibling.merit() >= max(SIBLING_SHARE * best.score(), LEAST_BARE_SIBLING * is_bare)
 
 
 def _names(attributes: dict[str, str | None]) -> set[str]:

@@ -3,6 +3,7 @@
 import html
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -46,6 +47,9 @@ PAGES = {
     "stray and unclosed tags": (f"</div></p><article><p><b>{FIRST}<br><p><i>{SECOND}</span></article><p>x", BOTH),
     "a very short article": (f"<nav>{OTHER}</nav><article><h1>Hi</h1><p>Yes.</article><footer>f", "Hi\n\nYes."),
     "no article": (f"<title>T</title><nav><ul>{LINKS}</ul></nav><div class=ad>{OTHER}</div><!-- c -->", ""),
+    "bare lines beside a short article": (f"<div>Buy, now, today</div><div>{STORY}</div><div>Us, you, all</div>", BOTH),
+    "endless references": (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
+    "cut off inside a tag": (f'<![ odd ]><p>{FIRST}<a href="/unfin', FIRST),
     "deep nesting": ("<div>" * 20_000 + FIRST, FIRST),
     "a long page": (f"<article>{STORY * 5000}</article>", "\n\n".join([BOTH] * 5000)),
 }
@@ -57,6 +61,14 @@ def test_page(name):
     assert page_tree.main_text(page) == expected
 
 
+def test_any_soup_of_tags_gives_tidy_text():
+    parts = "<p> </p> <div> </div> <li> <td> </tr> <a <b> </b> <article> <nav> <h1> <br> <!-- <![ ]]> &# x, >".split()
+    random = np.random.default_rng(1)
+    for _ in range(3000):
+        text = page_tree.main_text(" ".join(random.choice(parts, random.integers(20))))
+        assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n") if block)
+
+
 def test_the_given_pages_yield_their_articles(spark, data_dir):
     expected = []
     for page in pq.read_table(table_path(data_dir, "pages")).to_pylist():
