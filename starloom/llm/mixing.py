@@ -84,10 +84,8 @@ class Mixture:
     def sample(self, docs: DataFrame) -> DataFrame:
         """The mix: every document, with all its columns, as many times as it is taken."""
         mix, epoch = spare_name(docs, "mix"), spare_name(docs, "epoch")
-        repeats = F.array_repeat(F.lit(0), F.col(mix)["copies"])
-        # The outer form keeps Spark from testing for an empty array first, which would measure each text twice.
-        repeated = self.annotate(docs, mix).withColumn(epoch, F.explode_outer(repeats))
-        return repeated.where(F.col(epoch).isNotNull()).drop(mix, epoch)
+        repeats = F.explode(F.array_repeat(F.lit(0), F.col(mix)["copies"]))
+        return self.annotate(docs, mix).withColumn(epoch, repeats).drop(mix, epoch)
 
 
 def _source_key() -> Column:

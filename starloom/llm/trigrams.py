@@ -36,7 +36,7 @@ class Query:
 
     @classmethod
     def of(cls, pattern: str) -> "Query":
-        """What every text with a match must satisfy. Nothing is demanded for syntax that is not understood."""
+        """What every text with a match must satisfy. Syntax that is not understood demands nothing."""
         if _JAVA_ONLY.search(pattern):
             return EVERY_TEXT
         try:

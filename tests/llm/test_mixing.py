@@ -65,6 +65,7 @@ def test_odd_rows_keep_their_columns_and_unweighted_sources_get_nothing(spark, o
     weights = spark.createDataFrame([("t", 1.0), (None, 1.0), ("", float("nan")), ("absent", 9.0)], WEIGHTS)
     mixed = Mixture.plan(odd, weights).sample(odd)
     assert mixed.columns == odd.columns
+    assert mixed._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert_same_rows(mixed, 3 * odd.where("source = 't' OR source IS NULL").collect())
 
 
