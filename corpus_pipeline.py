@@ -4,6 +4,7 @@ A stage takes the session, the documents that the stage before it kept, and the
 return the columns that they were given. Every stage accepts null in any column, repeated rows and empty tables.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from starloom.llm import standard
 from starloom.llm.near_duplicates import drop_near_duplicates
 from starloom.llm.secret_scan import redact_secrets
 from starloom.llm.tables import read_corpus_table
+from starloom.session import build_session
 from starloom.sources.scratch import materialize_result, separate_scratch
+from starloom.sources.tables import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +30,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and count the characters anew. Every row stays, and a null text stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("bigint"))
+    """Replace credentials by a marker, and adjust ``n_chars``. Every row stays, and a null text stays null."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder to write the tokens to")
+    args = parser.parse_args()
+    write_table(run(build_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
