@@ -17,6 +17,8 @@ EXPECTED = {
     "rating_histogram": [(stage, stars, 0) for stage in ("before", "after") for stars in range(1, 6)],
     "approx_yearly_reach": [("all", 0, 0, 0)],
     **dict.fromkeys(["knn_recommend", "mf_recommend", "user_segments", "dense_core", "stream_list_hits"], []),
+    **dict.fromkeys(["hybrid_recommend", "rating_regression", "next_item_patterns", "retrain_and_promote"], []),
+    **dict.fromkeys(["approx_similar_users", "merge_rating_feed", "stream_mf_predict", "fit_biases"], []),
 }
 
 

@@ -10,6 +10,13 @@ from starloom.operators.relational import IdSet, join_in_tiles, lookup, top_n
 from starloom.queries import profiling
 from tests.support import settings
 
+SMALL_THRESHOLDS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -25,18 +32,20 @@ def plan_of(rows, capsys) -> str:
 
 
 def test_a_lookup_lets_spark_split_a_hot_key_unforced(spark, skewed, capsys):
-    small_thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, small_thresholds):
+    with settings(spark, SMALL_THRESHOLDS):
         result = lookup(skewed, count_ratings(skewed, "item_id"), "item_id").selectExpr("max(user_id)", "count(*)")
         assert result.collect()[0][1] == 200_000
         assert "skew=true" in plan_of(result, capsys)
 
 
+def test_the_requests_for_a_hot_item_are_split_when_they_meet_its_vector(spark, skewed, data_dir, capsys):
+    with settings(spark, SMALL_THRESHOLDS):
+        requests = skewed.selectExpr("*", "'shop_plain' AS model_name")
+        result = FactorModels.from_tables(spark, data_dir).predict(requests).selectExpr("max(user_id)", "max(status)")
+        result.collect()
+        assert "skew=true" in plan_of(result, capsys)
+
+
 def test_an_id_set_is_broadcast_only_if_it_fits(skewed, either_size, capsys):
     kept = IdSet.of(count_ratings(skewed, "item_id").where("n_ratings < 1000"), "item_id").filter(skewed)
     assert ("Broadcast" in plan_of(kept, capsys)) == (either_size == "small")
