@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
+from starloom.llm.kernels import unicode_versions
 from starloom.llm.kernels.text import list_column, struct_column
 
 FRAGMENT_CHARS = 1 << 16
@@ -126,6 +127,7 @@ class Encoder:
 
     Each step holds back only what the next fragment could change: the start of a special token, a letter with
     its combining marks, the last characters of a piece, and one window of bytes that are not yet merged.
+    From its first character that Unicode versions disagree on, a text is read by the slower, pinned tables.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -135,13 +137,16 @@ class Encoder:
         self.special_pattern = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
         self.special_context = max(map(len, specials), default=1) - 1
         self.split_pattern = regex.compile(vocabulary.split_pattern)
+        self.pinned_split_pattern = regex.compile(unicode_versions.without_later_letters(vocabulary.split_pattern))
         self.starter_pattern = regex.compile(_LAST_STARTER)
         self.unmatched = self.uncomposed = self.unsplit = ""
         self.unmerged = b""
+        self.is_pinned = False
 
     def feed(self, fragment: str, is_last: bool = False) -> bytes:
         """The packed ids that this fragment settles. After the last one, the encoder is ready for a new text."""
         text, start, ids = self.unmatched + fragment, 0, []
+        self.is_pinned = self.is_pinned or unicode_versions.versions_differ(fragment)
         decided = len(text) if is_last else len(text) - self.special_context
         for special in self.special_pattern.finditer(text):
             if special.start() >= decided:
@@ -151,7 +156,9 @@ class Encoder:
             start = special.end()
         decided = max(decided, start)
         self.unmatched = text[decided:]
-        return "".join([*ids, self._normalise(text[start:decided], is_last)]).encode("utf-32-le", "surrogatepass")
+        ids.append(self._normalise(text[start:decided], is_last))
+        self.is_pinned = self.is_pinned and not is_last
+        return "".join(ids).encode("utf-32-le", "surrogatepass")
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, as little-endian 32-bit integers."""
@@ -163,19 +170,22 @@ class Encoder:
             text = self.uncomposed + text
             starter = None if is_last else self.starter_pattern.search(text)
             decided = len(text) if is_last else starter.start() if starter else 0
-            text, self.uncomposed = unicodedata.normalize("NFC", text[:decided]), text[decided:]
+            text, self.uncomposed = text[:decided], text[decided:]
+            text = unicode_versions.compose(text) if self.is_pinned else unicodedata.normalize("NFC", text)
         if self.vocabulary.lowers:
             # Letters are lowered one by one, so a sigma does not take its final form.
             text = text.replace("Σ", "σ").lower()
+            text = unicode_versions.lower_later_capitals(text) if self.is_pinned else text
         return self._split(text, is_last)
 
     def _split(self, text: str, is_last: bool) -> str:
         text, self.unsplit, open_front = self.unsplit + text, "", ""
+        pattern = self.pinned_split_pattern if self.is_pinned else self.split_pattern
         if is_last:
-            pieces = self.split_pattern.findall(text, concurrent=False)
+            pieces = pattern.findall(text, concurrent=False)
         else:
             pieces = []
-            for piece in self.split_pattern.finditer(text, concurrent=False):
+            for piece in pattern.finditer(text, concurrent=False):
                 if piece.end() > len(text) - _SPLIT_CONTEXT:
                     cut = max(piece.start(), piece.end() - _SPLIT_CONTEXT)
                     open_front, self.unsplit = text[piece.start() : cut], text[cut:]

@@ -21,6 +21,8 @@ WORD_LEVEL, LOSSLESS = (str(Path(os.environ["TOKENIZER_DIR"], name)) for name in
 PARTS = ["<|endoftext|>", "<|startoftext|>", "<|end", "'", "'ll", "re", "s", " ", "   ", "\n", "\xa0", "\x1c", "\x85"]
 PARTS += ["e", "\u0301", "\u0323", "ΟΔΟΣ", "İ", "ß", "\u1100", "\u1161", "\u11a8", "漢", "🎧", "!!", "12", "½", "\x00"]
 PARTS += ["the", "ing", "Internationalisation" * 9, "a" * 170, "=" * 200]
+# Marks, letters, a digit and capitals that Unicode versions disagree on.
+PARTS += ["\u07fd", "\u1df9", "\U00011935\U00011930", "\u088f", "\U000323b0", "\U00011de0", "\ua7cb", "\U00016ea0"]
 
 
 @pytest.fixture(scope="module", params=[WORD_LEVEL, LOSSLESS], ids=["word_level", "lossless"])
@@ -47,6 +49,15 @@ def test_decoding_matches_the_library_wherever_the_ids_are_cut(both, ids, step):
     assert text + decoder.feed(np.zeros(0, int), is_last=True) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_composed_lowered_and_split_as_the_library_does(both):
+    encoder, _, library = both
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 61)]
+    texts = [f"a{chr(point)}\u0334 1{chr(point)}!\u0345{chr(point)}" for point in points]
+    expected = library.encode_batch_fast(texts, add_special_tokens=False)
+    encoded = (np.frombuffer(encoder.encode(text), TOKEN_ID).tolist() for text in texts)
+    assert [f"{point:04X}" for point, ids, wanted in zip(points, encoded, expected) if ids != wanted.ids] == []
+
+
 def test_an_endless_word_is_emitted_as_it_goes_in_constant_memory(both):
     encoder, _, library = both
     text = "".join(np.random.default_rng(1).choice(["the", "ing", "a", "aa", "tion", "é", "漢", "s"], 20_000))
