@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 
@@ -17,7 +18,8 @@ CONTAINERS = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that show no running text, and those that surround an article.
 UNREAD = set("title script style noscript template iframe object svg canvas video audio select textarea button".split())
-FURNITURE = {"nav", "menu", "header", "footer", "aside", "form", "dialog"}
+LANDMARKS = {"nav", "menu", "header", "footer", "aside", "dialog"}
+FURNITURE = LANDMARKS | {"form"}
 # Words in a class, id or role that tell the same, and words that point to the article.
 FURNITURE_NAMES = set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager masthead banner header footer contentinfo
@@ -26,8 +28,9 @@ FURNITURE_NAMES = set(
     advertising sponsor sponsored promo comment comments replies disqus""".split()
 )
 CONTENT_NAMES = {"article", "main", "content", "post", "entry", "story", "text", "body"}
-# A class that starts like "has-sidebar" or "tag-social" describes the page and not the element.
+# In "page-with-sidebar", "tag-social" or "comments-open", the telling word describes the page and not the element.
 DESCRIPTIVE_PREFIXES = {"has", "with", "without", "no", "tag", "category"}
+DESCRIPTIVE_SUFFIXES = {"open", "closed", "enabled", "disabled", "free"}
 # The open elements that a start tag closes, as long as they are the innermost block.
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
@@ -53,8 +56,12 @@ class Element:
     """An element, with the totals of the readable text at or below it."""
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
-        names = _names(attributes) if attributes and tag not in ("html", "body") else set()
+        # In a listing, classes name the parts of the program, such as its comments.
+        is_named = attributes and tag not in ("html", "body") and not parent.in_listing
+        full_names = _names(tag, attributes) if is_named else []
+        names = set().union(*full_names)
         self.tag, self.parent = tag, parent
+        self.in_listing = tag in ("pre", "code") or (tag == "span" and parent.in_listing)
         self.block = self if parent is None or tag in PARAGRAPHS or tag in CONTAINERS else parent.block
         self.article = self if tag == "article" else parent and parent.article
         self.in_link = (tag == "a" and "href" in attributes) or bool(parent and parent.in_link)
@@ -62,8 +69,11 @@ class Element:
         # An article's own header holds its title.
         furniture = ({tag} & FURNITURE) | (names & FURNITURE_NAMES)
         self.is_furniture = bool(furniture - {"header"} if self.article else furniture)
+        self.is_surely_furniture = self.is_furniture and (
+            tag in LANDMARKS or any(name <= FURNITURE_NAMES for name in full_names)
+        )
         self.is_dropped = tag in UNREAD or _is_hidden(attributes)
-        self.is_kept = self.holds_article = self.holds_paragraphs = False
+        self.is_kept = self.holds_article = self.holds_content = self.holds_paragraphs = False
         self.n_chars = self.n_link_chars = self.n_links = 0
         self.points = 0.0
 
@@ -136,7 +146,7 @@ def main_texts(pages: Sequence[str]) -> pa.Array:
 def main_text(html: str) -> str:
     """The blocks of the best container and of the siblings that belong with it, in page order."""
     page = Page(html)
-    _drop_furniture(page.elements)
+    _drop_furniture(page)
     paragraphs = [paragraph for block in page.blocks if block and (paragraph := _score_block(block))]
     if not paragraphs:
         return ""
@@ -158,13 +168,31 @@ def main_text(html: str) -> str:
     return "\n\n".join(text for owner, text in paragraphs if owner.is_kept)
 
 
-def _drop_furniture(elements: list[Element]) -> None:
-    """Mark what surrounds the article, sparing wrappers around a ``main`` element or an article's headline."""
-    for element in reversed(elements[1:]):
+def _drop_furniture(page: Page) -> None:
+    """Mark what surrounds the article, sparing wrappers around a ``main`` element or an article's headline.
+
+    If that leaves no text but links, a form or a "content-sidebar-wrap" may enclose the page. Such doubtful
+    furniture is then spared too, if it holds a headline or marked content.
+    """
+    for element in reversed(page.elements[1:]):
         element.holds_article |= element.tag == "main" or (element.tag == "h1" and element.article is not None)
+        element.holds_content |= element.tag == "h1" or (element.is_content and not element.is_furniture)
+        element.holds_content &= not (element.is_surely_furniture or element.is_dropped)
         element.parent.holds_article |= element.holds_article
-    for element in elements[1:]:
-        element.is_dropped |= element.parent.is_dropped or (element.is_furniture and not element.holds_article)
+        element.parent.holds_content |= element.holds_content
+
+    def dropped_unless(is_spared: Callable[[Element], bool]) -> set[Element]:
+        found = set()
+        for element in page.elements[1:]:
+            if element.is_dropped or element.parent in found or (element.is_furniture and not is_spared(element)):
+                found.add(element)
+        return found
+
+    dropped = dropped_unless(lambda element: element.holds_article)
+    if all(element in dropped or element.in_link or not run.strip() for block in page.blocks for element, run in block):
+        dropped = dropped_unless(lambda element: element.holds_article or element.holds_content)
+    for element in dropped:
+        element.is_dropped = True
 
 
 def _score_block(block: list[tuple[Element, str]]) -> tuple[Element, str] | None:
@@ -202,12 +230,14 @@ def _belongs_with(sibling: Element, best: Element) -> bool:
     return sibling.merit() >= max(SIBLING_SHARE * best.score(), LEAST_BARE_SIBLING * is_bare)
 
 
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    names = set()
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
-        words = [word.lower() for word in _NAME_WORDS.findall(name)]
-        if words and words[0] not in DESCRIPTIVE_PREFIXES:
-            names.update(words)
+def _names(tag: str, attributes: dict[str, str | None]) -> list[set[str]]:
+    """The words of each name that says what the element is. A heading's id only repeats its text."""
+    names, keys = [], ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    for name in " ".join(attributes.get(key) or "" for key in keys).split():
+        words = map(str.lower, _NAME_WORDS.findall(name))
+        telling = list(takewhile(lambda word: word not in DESCRIPTIVE_PREFIXES, words))
+        if telling and telling[-1] not in DESCRIPTIVE_SUFFIXES:
+            names.append(set(telling))
     return names
 
 

@@ -40,6 +40,27 @@ PAGES = {
         f"T\n\n{BOTH}\n\none\n\ntwo",
     ),
     "wrapped in a form": (f'<form><div class="has-sidebar"><main>{STORY}</main><div>{OTHER}</div></div></form>', BOTH),
+    "wrapped in a form, with only names to tell": (
+        f"<a href=#c>Skip</a><form><div id=menu>{OTHER}</div><div id=content>{STORY}</div><footer>f</footer></form>",
+        BOTH,
+    ),
+    "a wrapper named after its sidebar": (
+        f"<div class=content-sidebar-wrap><div><h1>Flood</h1>{STORY}</div><div class=sidebar>{OTHER}</div></div>",
+        f"Flood\n\n{BOTH}",
+    ),
+    "classes that describe the page": (f'<div class=page-with-sidebar><div class="post comments-open">{STORY}', BOTH),
+    "only comments and a form": (
+        f"<div id=comments><h1>Replies</h1><div class=text>{OTHER}</div></div><form><p>{OTHER}</form>",
+        "",
+    ),
+    "a heading's id repeats its text": (
+        f'<article><p>{FIRST}<h2 id="related-work">Related work</h2><p>{SECOND}</article>',
+        f"{FIRST}\n\nRelated work\n\n{SECOND}",
+    ),
+    "comments in a listing": (
+        f'<article>{STORY}<pre><code>x = 1 <span><span class="comment"># one</span></span></code></pre></article>',
+        f"{BOTH}\n\nx = 1 # one",
+    ),
     "references and inline markup": (
         "<p> a&amp;b&nbsp;&#233;&#x1F3A7; &lt;p&gt;\n un<b>broken</b> <a href=x>link</a><br>next </p>",
         "a&b é🎧 <p> unbroken link next",
