@@ -84,13 +84,15 @@ class BinaryCodes:
         return pa.table(linked).filter(n_links > 0)
 
     def _open_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs whose upper bound reaches the threshold, but for those that already met in an earlier band."""
+        """Pairs whose upper bound reaches the threshold, but for those in one clique or met in an earlier band."""
         low, high, band, n_dimensions = (tile[name][0].as_py() for name in ("low", "high", "band", "n_dimensions"))
         lows, highs = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
         coded = tile.select(["codes", "factors", "n_dimensions"])
         if not len(lows) or not len(highs):
             return lows[:0], highs[:0]
         is_open = np.add(*self.estimate(coded.take(lows), coded.take(highs))) >= self.threshold
+        cliques = tile["clique"].fill_null(-1).to_numpy()
+        is_open &= (cliques[lows, None] != cliques[highs]) | (cliques[highs] < 0)
         left, right = np.nonzero(np.triu(is_open, 1) if low == high else is_open)
         left, right = lows[left], highs[right]
         if len(left):

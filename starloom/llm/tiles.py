@@ -30,3 +30,29 @@ def in_tiles(members: DataFrame, n_partner_blocks: Column) -> DataFrame:
     paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partner_blocks - 1)))
     corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     return paired.withColumns(corners).drop("partner")
+
+
+def in_tiles_around_cliques(members: DataFrame, group: Sequence[str], key: str, most: int) -> DataFrame:
+    """Tiles of blocks of about ``most`` members, in which every two of a group meet, unless both are in its core.
+
+    The core is the group's largest ``clique``, if that overflows a block. Members of none have a null ``clique``.
+    """
+    parts = members.groupBy(*group, "clique").count()
+    sizes = parts.groupBy(*group).agg(
+        F.expr(f"max(struct(count, clique)) FILTER (WHERE clique IS NOT NULL AND count > {most}) AS core"),
+        F.sum("count").alias("n_members"),
+    )
+    layout = sizes.where(F.col("n_members") > most).selectExpr(
+        *group,
+        "core.clique AS core",
+        f"int(ceil(coalesce(core.count, 0) / {most})) AS n_core",
+        f"int(ceil((n_members - coalesce(core.count, 0)) / {most})) AS n_rest",
+    )
+    layout, size = materialize_and_measure(layout, "crowded", n="count(*)")
+    placed = members.join(broadcast_if_small(layout, size["n"] * _BYTES_PER_GROUP), list(group), "left")
+    placed = placed.fillna({"n_core": 0, "n_rest": 1}).where("n_rest > 0")
+
+    in_core = F.col("clique") == F.col("core")
+    block = F.when(in_core, F.col("n_rest") + deal("n_core", key)).otherwise(deal("n_rest", key))
+    tiles = in_tiles(placed.withColumn("block", block), F.col("n_rest") + F.when(in_core, 0).otherwise(F.col("n_core")))
+    return tiles.drop("core", "n_core", "n_rest")

@@ -4,6 +4,7 @@ Equal vectors go on as one. Bands of code bits put the rest in buckets, whose nu
 and a crowded bucket is cut into tiles. Only codes travel to the tiles at first. Their estimates and confidence
 bounds rule out nearly all pairs, and a full vector follows only to the tiles where it has a pair left open.
 A pair belongs to the first band that it shares, so links are counted in the tiles and never listed.
+A mass of near copies is proven to be a clique around its centre, and its members then meet only the other vectors.
 """
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from starloom.defaults import SEED
 from starloom.llm.components import connected_components
 from starloom.llm.kernels.binary_codes import BinaryCodes
-from starloom.llm.tiles import deal, in_tiles, with_block_counts
-from starloom.operators.relational import lookup
-from starloom.sources.scratch import materialize, materialize_result
+from starloom.llm.tiles import in_tiles_around_cliques
+from starloom.llm.vector_cliques import find_cliques, links_inside_cliques
+from starloom.operators.relational import broadcast_if_small, lookup
+from starloom.sources.scratch import materialize, materialize_and_measure, materialize_result
 
 BLOCK_VECTORS = 1024
 
+_BYTES_PER_NODE = 96
 _BUCKET = ["n_dimensions", "band", "key"]
 _TILE = [*_BUCKET, "low", "high"]
 _DIGEST = "array(xxhash64(0, vector), xxhash64(1, vector))"
@@ -48,7 +51,8 @@ def near_duplicate_vectors(
         rows = rows.selectExpr("*", f"if({_IS_USABLE}, {_DIGEST}, NULL) AS digest")
         method = BinaryCodes.for_size(rows.count(), threshold, miss_rate, seed)
         coded = materialize(_encode_distinct(rows, method), "codes")
-        links = materialize(_link(coded, method, block_vectors), "links")
+        nodes = _with_cliques(coded, threshold, block_vectors)
+        links = materialize(_link(nodes, method, block_vectors).union(links_inside_cliques(nodes)), "links")
 
         counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         found = coded.join(counts, "node", "left").join(connected_components(links), "id", "left")
@@ -74,11 +78,25 @@ def _encode_distinct(rows: DataFrame, method: BinaryCodes) -> DataFrame:
     return coded.select("*", "code.*", F.monotonically_increasing_id().alias("node")).drop("code")
 
 
+def _in_buckets(coded: DataFrame, *columns: str) -> DataFrame:
+    return coded.select("node", *columns, "n_dimensions", F.posexplode("keys").alias("band", "key"))
+
+
+def _with_cliques(coded: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+    """Add each node's ``clique``, if any. Cliques are sought around the first node of every crowded bucket."""
+    hubs = _in_buckets(coded).groupBy(*_BUCKET).agg(F.min("node").alias("hub"), F.count("*").alias("n_nodes"))
+    hubs, size = materialize_and_measure(hubs.where(F.col("n_nodes") > block_vectors), "hubs", n="count(*)")
+    if not size["n"]:
+        return coded.withColumn("clique", F.lit(None).cast("bigint"))
+    spokes = _in_buckets(coded).join(broadcast_if_small(hubs, size["n"] * _BYTES_PER_NODE), _BUCKET)
+    cliques = find_cliques(coded, spokes.select("node", "hub"), threshold)
+    cliques, size = materialize_and_measure(cliques, "cliques", n="count(*)")
+    return coded.join(broadcast_if_small(cliques, size["n"] * _BYTES_PER_NODE), "node", "left")
+
+
 def _link(coded: DataFrame, method: BinaryCodes, block_vectors: int) -> DataFrame:
-    """For each tile in which a node has links, their number and an id that they connect it with."""
-    banded = coded.select("node", "codes", "factors", "n_dimensions", F.posexplode("keys").alias("band", "key"))
-    banded, _ = with_block_counts(banded, _BUCKET, F.lit(1), block_vectors)
-    tiles = in_tiles(banded.withColumn("block", deal("n_blocks", "node")), F.col("n_blocks")).drop("n_blocks")
+    """For each tile in which a node has links beyond its clique, their number and an id that they connect it with."""
+    tiles = in_tiles_around_cliques(_in_buckets(coded, "clique", "codes", "factors"), _BUCKET, "node", block_vectors)
     undecided = tiles.groupBy(*_TILE).applyInArrow(lambda tile: method.screen_tile(tile), tiles.schema)
     with_vectors = undecided.join(coded.select("node", "id", "n_copies", "vector"), "node")
     return with_vectors.groupBy(*_TILE).applyInArrow(

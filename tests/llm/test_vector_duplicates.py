@@ -7,6 +7,8 @@ import pytest
 
 from starloom.llm.kernels.binary_codes import BinaryCodes
 from starloom.llm.queries import near_duplicate_embeddings
+from starloom.llm.tiles import in_tiles_around_cliques
+from starloom.llm.vector_cliques import find_cliques
 from starloom.llm.vector_duplicates import near_duplicate_vectors
 from starloom.sources.tables import table_path
 from tests.llm.support import components, with_clashing
@@ -68,6 +70,34 @@ def test_a_crowded_group_is_counted_exactly_across_tiles_and_bands(spark, as_on_
     assert_same_rows(found, expected_rows(list(range(len(vectors))), vectors))
 
 
+def test_masses_that_touch_and_fray_are_counted_exactly(spark):
+    random = np.random.default_rng(4)
+    first = unit(random.standard_normal((1, 16)))
+    centres = np.repeat(np.vstack([first, turned(random, first, 0.88), -first]), 120, axis=0)
+    masses = turned(random, centres, random.uniform(0.94, 1, (len(centres), 1)))
+    vectors = random.permutation(np.vstack([masses, masses[::7], random.standard_normal((100, 16))]))
+    found = near_duplicate_vectors(
+        spark.createDataFrame(enumerate(vectors.tolist()), VECTORS), miss_rate=1e-6, block_vectors=40
+    )
+    assert_same_rows(found, expected_rows(list(range(len(vectors))), vectors))
+
+
+def test_a_clique_holds_what_lies_within_half_the_angle_of_its_centre(spark):
+    random = np.random.default_rng(5)
+    cosines = np.repeat([0.99, 0.95, 0.0], [80, 10, 10])[:, None]
+    vectors = turned(random, np.repeat(unit(random.standard_normal((1, 32))), 100, axis=0), cosines)
+    vectors *= random.choice([1e-300, 1, 1e300], (100, 1))
+    nodes = spark.createDataFrame(enumerate(vectors.tolist()), "node bigint, vector array<double>")
+    spokes = nodes.selectExpr("node", "explode(array(3L, 7L)) AS hub")
+    assert_same_rows(find_cliques(nodes, spokes, 0.9), [(node, 3) for node in range(80)])
+
+
+def test_the_tiles_around_a_clique_grow_with_its_size_and_not_with_its_pairs(spark):
+    for n_members in (1000, 8000):
+        members = spark.range(n_members).selectExpr("0 AS bucket", "id", "if(id < 20, NULL, 1) AS clique")
+        assert in_tiles_around_cliques(members, ["bucket"], "id", 50).count() < 1.5 * n_members
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(3)
     vectors = unit(random.standard_normal((1500, 64)))
