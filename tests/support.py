@@ -55,6 +55,22 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         assert len(got) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(got, wanted)), (got, wanted)
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute the rows, and add up a metric of all the shuffles that this took."""
+    rows.collect()
+    total, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            total += step.metrics().apply(metric).value()
+        steps += [step.children().apply(number) for number in range(step.children().size())]
+    return total
+
+
 def odd_ratings(n_users: int = 40, n_items: int = 24, seed: int = 1) -> list[tuple[str, str, float]]:
     """Distinct pairs with odd ids, zero and negative ratings, twin items, a hot item and a hot user."""
     random = np.random.default_rng(seed)

@@ -12,7 +12,7 @@ from starloom.operators.blocks import CAPACITY_SETTING
 from starloom.operators.matrix import MatrixShape, RatingMatrix
 from starloom.operators.neighbour_scoring import count_tiles
 from tests import brute_force
-from tests.support import RATINGS, assert_same_rows, odd_ratings, settings
+from tests.support import RATINGS, assert_same_rows, odd_ratings, settings, shuffled
 
 ROWS = odd_ratings()
 K = 4
@@ -85,6 +85,18 @@ def test_the_shuffle_of_the_tiles_grows_no_faster_than_the_scores(spark):
     assert entries_per_score(10_000) <= entries_per_score(100) < 1
 
 
+def test_four_times_the_users_and_items_shuffle_at_most_sixteen_times_the_bytes(spark):
+    def n_bytes(times: int) -> int:
+        random = np.random.default_rng(times)
+        rated = [random.choice(60 * times, 4, replace=False) for _ in range(80 * times)]
+        matrix = matrix_of(spark, [(f"u{user}", f"i{item}", 4.0) for user, items in enumerate(rated) for item in items])
+        model = AllItems.fit(matrix).computed()
+        with settings(spark, {CAPACITY_SETTING: "640"}):
+            return shuffled(model.recommend(), "dataSize")
+
+    assert 0 < n_bytes(4) <= 16 * n_bytes(1)
+
+
 def test_a_long_list_in_a_small_matrix_keeps_the_products_between_its_rows(spark):
     with settings(spark, {CAPACITY_SETTING: str(2 * len(ROWS))}):
         matrix = matrix_of(spark, ROWS)

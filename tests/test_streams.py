@@ -11,10 +11,11 @@ from starloom.models.neighbours import NearestItems
 from starloom.operators.matrix import RatingMatrix
 from starloom.plans.feed_merge import merge_feed
 from starloom.sources.tables import SCHEMAS, stream_table, table_path
+from starloom.sources.totals import TotalsTable
 from starloom.streaming import ingestion, monitoring, serving
 from starloom.streaming.sinks import BatchTable
 from tests import brute_force
-from tests.support import RATINGS, assert_same_rows, odd_ratings, settings
+from tests.support import RATINGS, assert_same_rows, odd_ratings, settings, shuffled
 
 DAY = 86_400
 
@@ -93,6 +94,15 @@ def test_a_late_event_moves_the_day_of_qualifying_forward(spark, landing):
     assert_same_rows(result, [("u", 2, 4, date(2024, 1, 3))])
 
 
+def test_a_batch_of_one_event_shuffles_only_the_history_of_its_user(spark, landing, monkeypatch):
+    history, n_shuffled = spark.range(6000).selectExpr("string(id DIV 2) AS user_id", "string(id) AS item_id"), []
+    monkeypatch.setattr(TotalsTable, "upsert", lambda table, batch, changes: n_shuffled.append(shuffled(changes)))
+    landing.deliver("rating_feed", [(1, "7", "new", "4", "9", on(5))])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ingestion.newly_active_users(history, landing.stream("rating_feed"), landing.folder, 3).catch_up()
+    assert len(n_shuffled) == 1 and 0 < n_shuffled[0] <= 10
+
+
 def test_daily_model_error(landing, models):
     result = landing.run_with_a_stop(lambda feed, folder: monitoring.daily_model_error(models, feed, folder))
     days = {2: (2, 2, 2.0), 3: (1, 0, None), 5: (2, 1, 1.0), 6: (1, 0, None)}
