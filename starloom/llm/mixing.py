@@ -17,6 +17,9 @@ from starloom.llm.kernels.text import measure
 from starloom.operators.relational import broadcast_if_small, with_position, with_total_before
 from starloom.sources.scratch import materialize, materialize_result
 
+# If the cut-off misses a target by more than this share, shorter documents may fill the gap instead.
+TOLERANCE = 0.001
+
 _BYTES_PER_SOURCE = 128
 _LEAST_QUALITY = 1e-9
 
@@ -33,7 +36,8 @@ class Mixture:
     """How often to take the documents of each source.
 
     ``sources`` has a row for each ``source``, with its ``source_size`` and ``target`` in words, its number of complete
-    ``epochs``, and the ``last_key`` that is taken once more.
+    ``epochs``, and the ``last_key`` that is taken once more. Where there is an ``overflow``, documents from its ``key``
+    on are passed over unless they fit its ``gap``.
     """
 
     sources: DataFrame
@@ -53,8 +57,9 @@ class Mixture:
         """Divide a ``share`` of all words among the sources, by a table of ``source`` and ``weight``.
 
         No target exceeds ``max_epochs`` times its source; the excess goes to the others by weight. Documents are
-        taken whole, so a source ends within half a document of its target. ``quality`` weighs a document's chance
-        in the last, partial epoch. It defaults to the share of plain letters in the text.
+        taken whole, so a source ends within half a document of its target. One that is too long for what is left
+        gives way to the next that fit, if they come nearer. ``quality`` weighs a document's chance in the last,
+        partial epoch. It defaults to the share of plain letters in the text.
 
         The null source is a source like any other, and one without a positive weight gets nothing. A null text
         has no words. Documents whose quality is null or not positive come last. Rows that are equal in ``doc_id``
@@ -76,7 +81,9 @@ class Mixture:
         own, key, size = F.col(source), F.col(drawn)["key"], F.col(drawn)["size"]
         joined = docs.withColumn(drawn, _draw(self.quality, self.seed))
         joined = joined.join(sources, F.col("source").eqNullSafe(own["source"]), "left")
-        copies = F.coalesce(own["epochs"], F.lit(0)) + F.when(key <= own["last_key"], 1).otherwise(0)
+        is_passed_over = (key >= own["overflow"]["key"]) & (size > own["overflow"]["gap"])
+        once_more = F.when(is_passed_over, 0).when(key <= own["last_key"], 1).otherwise(0)
+        copies = F.coalesce(own["epochs"], F.lit(0)) + once_more
         fields = {"size": size, "copies": copies, "source_size": own["source_size"], "target": own["target"]}
         mix = F.struct(*(column.alias(name) for name, column in fields.items()))
         return joined.withColumn(output, mix).drop(source, drawn)
@@ -126,9 +133,35 @@ def _targets(drawn: DataFrame, weights: DataFrame, share: float, max_epochs: int
 
 
 def _cut_offs(drawn: DataFrame, targets: DataFrame) -> DataFrame:
-    """The last key of each source that brings it nearer to its target. A large source spans many sorted slices."""
+    """Cut each source's partial epoch. Where that misses, cut again among the later documents that fit the gap."""
+    budgets = targets.selectExpr("source", "target - epochs * source_size AS budget")
+    cuts = materialize(targets.join(_cut(drawn, budgets), "source", "left"), "cuts")
+
+    gaps = cuts.where(f"miss > {TOLERANCE} * target").selectExpr("source", "overflow", "overflow.gap AS budget")
+    fitting = drawn.join(gaps, "source").where("key >= overflow.key AND size <= budget")
+    refills = _cut(fitting, gaps.drop("overflow")).selectExpr("source", "struct(last_key, miss) AS refill")
+    return cuts.join(refills, "source", "left").selectExpr(
+        "source.name AS source",
+        *targets.drop("source").columns,
+        "if(refill.miss < miss, refill.last_key, last_key) AS last_key",
+        "if(refill.miss < miss, overflow, NULL) AS overflow",
+    )
+
+
+def _cut(drawn: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Sum each source's sizes in the order of their keys. A large source spans many sorted slices.
+
+    The sum up to ``last_key`` is the nearest to the budget, and is off by ``miss``. The ``overflow`` has the first
+    ``key`` that exceeds the budget, and the ``gap`` that is left before it.
+    """
     steps = drawn.groupBy("source", "key").agg(F.sum("size").alias("words"))
     summed = materialize(with_total_before(steps, "words", ["key"], ["source"]), "summed")
-    taken = summed.join(targets, "source").where("total_before + words / 2 < target - epochs * source_size")
-    last_keys = taken.groupBy("source").agg(F.max("key").alias("last_key"))
-    return targets.join(last_keys, "source", "left").withColumn("source", F.col("source.name"))
+    remaining = summed.join(budgets, "source").withColumn("gap", F.expr("budget - total_before"))
+    return remaining.groupBy("source").agg(
+        F.expr("max(key) FILTER (WHERE words / 2 < gap) AS last_key"),
+        F.expr("min(least(abs(gap), abs(gap - words))) AS miss"),
+        F.struct(
+            F.expr("min(key) FILTER (WHERE words > gap)").alias("key"),
+            F.expr("max(gap) FILTER (WHERE words > gap)").alias("gap"),
+        ).alias("overflow"),
+    )

@@ -54,6 +54,16 @@ def test_the_excess_of_small_sources_is_reshared_and_partitioning_changes_nothin
     assert_same_rows(again.select("doc_id", "source", "mix.*"), rows)
 
 
+def test_a_book_at_the_cut_gives_way_to_short_documents_only_if_they_come_nearer(spark):
+    book = "word " * 1000
+    docs = documents(spark, [book, *["one two"] * 500], ["many"]).union(documents(spark, [book, "one"], ["few"]))
+    weights = spark.createDataFrame([("many", 1.0), ("few", 1.0)], WEIGHTS)
+    books_first = F.when(F.col("text") == book, 1e9).otherwise(1.0)
+    mixed = Mixture.plan(docs, weights, share=1400 / 3001, quality=books_first).annotate(docs)
+    taken = mixed.groupBy("source").agg(F.expr("sum(mix.size * mix.copies)"), F.max("mix.target"))
+    assert_same_rows(taken, [("many", 700, 700.0), ("few", 1000, 700.0)])
+
+
 def test_chances_follow_quality(spark):
     docs = documents(spark, ["word"] * 4000).withColumn("merit", F.expr("array(4.0D, 1.0D, NULL, 0D)[int(doc_id % 4)]"))
     mixture = Mixture.plan(docs, spark.createDataFrame([("s", 1.0)], WEIGHTS), share=0.1, quality="merit")
