@@ -37,8 +37,8 @@ def near_duplicate_groups(
 
     Documents are linked if the Jaccard similarity of their shingle sets reaches the threshold. A component is
     named after its smallest id, and that document is kept. A null text, or one without words, is linked with
-    nothing. So is a row without an id: it has no component, and is kept. Rows with the same id are one document
-    and get the same answer. Other columns are ignored, and an empty table gives an empty result.
+    nothing. So is a row without an id: it has no component, and is kept. Rows with words and the same id are one
+    document, linked with whatever any of its texts is. Other columns are ignored, and no rows give no rows.
     """
 
     def job() -> DataFrame:
@@ -48,9 +48,10 @@ def near_duplicate_groups(
         sketches = materialize(sketches.select("id", "weight", "sketch.*"), "sketches")
 
         first = F.min(F.struct("id", "weight", "registers")).alias("first")
-        distinct = sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("digest").agg(first)
-        distinct = materialize(distinct.select("digest", "first.*"), "distinct")
-        components = _link(_neighbourhoods(distinct, texts, method), method, block_bytes)
+        linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
+        distinct = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"), "distinct")
+        members = _neighbourhoods(distinct, texts, method)
+        components = _link(members, _links_by_id(linkable, distinct), method, block_bytes)
 
         named = distinct.join(components, "id", "left").selectExpr("digest", "coalesce(component_id, id) AS first_id")
         return lookup(sketches, named, "digest", "left").selectExpr(
@@ -92,8 +93,18 @@ def _neighbourhoods(distinct: DataFrame, texts: DataFrame, method: SetSketch) ->
     return materialize(members.dropDuplicates(["id", "anchor", "registers", "text"]), "neighbourhoods")
 
 
-def _link(members: DataFrame, method: SetSketch, block_bytes: int) -> DataFrame:
-    """The components that verified links make of the members."""
+def _links_by_id(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links from each id that has several texts to the ids under which those texts go on."""
+    digests = sketches.select("id", "digest")
+    by_id = digests.groupBy("id").agg(F.expr("min(xxhash64(digest)) < max(xxhash64(digest)) AS has_several"))
+    ambiguous = IdSet.of(by_id.where("has_several"), "id")
+    if not ambiguous.count:
+        return ambiguous.ids.selectExpr("id", "id AS other_id")
+    return ambiguous.filter(digests).join(distinct.selectExpr("digest", "id AS other_id"), "digest").drop("digest")
+
+
+def _link(members: DataFrame, known_links: DataFrame, method: SetSketch, block_bytes: int) -> DataFrame:
+    """The components that the known links and the verified ones between the members make."""
 
     def links_of(tiles: DataFrame) -> DataFrame:
         columns = tiles.select("anchor", "low", "high", "block", "label", "registers", "text")
@@ -105,7 +116,8 @@ def _link(members: DataFrame, method: SetSketch, block_bytes: int) -> DataFrame:
     first, second = (deal("n_blocks", "id", F.lit(turn)) + turn * F.col("n_blocks") for turn in (0, 1))
     blocks = F.when(F.col("n_blocks") > 1, F.array(first, second)).otherwise(F.array(first))
     dealt = members.withColumn("block", F.explode(blocks))
-    components = connected_components(links_of(dealt.selectExpr("*", "block AS low", "block AS high", "id AS label")))
+    in_blocks = links_of(dealt.selectExpr("*", "block AS low", "block AS high", "id AS label"))
+    components = connected_components(in_blocks.union(known_links))
     if not any_crowded:
         return components
 

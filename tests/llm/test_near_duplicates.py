@@ -73,6 +73,12 @@ def test_odd_rows_stand_alone_and_repeated_ones_stay_once(odd):
     assert_same_rows(drop_near_duplicates(odd), set(rows))
 
 
+def test_an_id_with_two_texts_joins_the_groups_of_both(spark):
+    rows = [(1, "a b c"), (5, "a b c"), (5, "x y z"), (7, "x y z"), (8, "one text"), (8, "and another")]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, ["doc_id", "text"])).drop("n_shingles")
+    assert_same_rows(groups, [(1, 1, True), (5, 1, False), (5, 1, False), (7, 1, False), (8, 8, True), (8, 8, True)])
+
+
 def test_no_documents_give_no_groups(empty):
     assert drop_near_duplicates(empty).count() == 0
 
