@@ -24,6 +24,8 @@ from starloom.operators.relational import union_all
 from starloom.sources.scratch import materialize_and_measure, passing_scratch
 
 MAX_TRAINING_ROWS = 20_000
+MAX_TERMS = 50_000
+MAX_OCCURRENCES = 2_000_000
 THRESHOLD = 0.3
 N_FOLDS = 4
 
@@ -32,9 +34,6 @@ LEAST_SUPPORT = 2
 LEAST_LIFT = 8
 # A toxic text counts as explained by this many terms of a kind.
 TERMS_PER_TEXT = 3
-# The lexicon is chosen among so many of the best-supported terms, with so many occurrences in the sample in all.
-MAX_CANDIDATES = 50_000
-MAX_OCCURRENCES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -46,10 +45,19 @@ class ToxicityClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, known_words: Sequence[str] = ()
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_rows: int = MAX_TRAINING_ROWS,
+        known_words: Sequence[str] = (),
+        max_terms: int = MAX_TERMS,
+        max_occurrences: int = MAX_OCCURRENCES,
     ) -> "ToxicityClassifier":
         """Learn from at most ``max_rows`` documents that ``labels`` gives a ``label``: 0 for clean, 1 for toxic.
 
+        The lexicon is chosen among the sample's ``max_terms`` best-supported terms, as far as they occur no more than
+        ``max_occurrences`` times in all. The three bounds limit the memory that fitting takes; scoring has none.
+
         ``known_words`` join the lexicon whatever the labels say. Null ids and other labels are passed over.
         With nothing toxic to learn from, every text scores 0.
         """
@@ -58,7 +66,8 @@ class ToxicityClassifier:
             sample = labelled_sample(docs, labels, max_rows).withColumn("fold", F.pmod("rank", N_FOLDS))
             sample = sample.withColumn("terms", per_text(abuse.notable_terms, "array<bigint>", "text"))
             sample, sizes = materialize_and_measure(sample, "sample", **_class_counts())
-            lexicons = [np.union1d(own, abuse.terms_of(known_words)) for own in _learn_lexicons(sample, sizes)]
+            learned = _learn_lexicons(sample, sizes, max_terms, max_occurrences)
+            lexicons = [np.union1d(own, abuse.terms_of(known_words)) for own in learned]
 
             def described(fold: int) -> DataFrame:
                 features = per_text(partial(abuse.feature_lists, lexicons[fold]), "array<double>", "text")
@@ -99,7 +108,7 @@ def _class_counts() -> dict[str, str]:
     }
 
 
-def _learn_lexicons(sample: DataFrame, sizes: dict[str, int]) -> list[np.ndarray]:
+def _learn_lexicons(sample: DataFrame, sizes: dict[str, int], max_terms: int, max_occurrences: int) -> list[np.ndarray]:
     """A lexicon learned without each fold, and then one from all. Spark counts every term; few go any further."""
     occurrences = sample.select("rank", "fold", "label", F.explode("terms").alias("term"))
     counts = occurrences.groupBy("term").agg(*(F.expr(count).alias(name) for name, count in _class_counts().items()))
@@ -110,9 +119,9 @@ def _learn_lexicons(sample: DataFrame, sizes: dict[str, int]) -> list[np.ndarray
         return (toxic >= LEAST_SUPPORT) & (toxic >= LEAST_LIFT * clean_share * sizes[f"toxic_{fold}"])
 
     support, verdicts = F.col(f"toxic_{N_FOLDS}"), F.array(*map(qualifies, range(N_FOLDS + 1)))
-    best = counts.where(F.array_contains(verdicts, True)).orderBy(support.desc(), "term").limit(MAX_CANDIDATES)
+    best = counts.where(F.array_contains(verdicts, True)).orderBy(support.desc(), "term").limit(max_terms)
     best = best.select("term", verdicts.alias("verdicts"), (support + F.col(f"clean_{N_FOLDS}")).alias("n")).toArrow()
-    best = best.filter(np.cumsum(best["n"].to_numpy()) <= MAX_OCCURRENCES)
+    best = best.filter(np.cumsum(best["n"].to_numpy()) <= max_occurrences)
     found = occurrences.join(F.broadcast(sample.sparkSession.createDataFrame(best.select(["term"]))), "term").toArrow()
 
     terms, texts, folds, labels = (found[name].to_numpy() for name in ("term", "rank", "fold", "label"))
