@@ -173,7 +173,7 @@ class FactorModels:
             chosen = replace(self, users=matching(self.users, users, "user_id"))
             return chosen.recommend(n, None, seen, clamped, miss_rate)
         spark = self.users.sparkSession
-        excluded = None if seen is None else seen.selectExpr("user_id AS query_id", "item_id AS match_id")
+        excluded = None if seen is None else _as_matches(seen)
         # Exact searches with the same ranking share a job, whereas each model has an index of its own.
         together = defaultdict(list)
         for name, info in self.models.items():
@@ -185,8 +185,20 @@ class FactorModels:
         ]
         return union_all(concurrently(spark, *searches) or [spark.createDataFrame([], _LISTS_SCHEMA)])
 
-    def _recommend(self, ranking: Ranking, excluded: DataFrame | None, miss_rate: float) -> DataFrame:
-        number = self._by_model({name: number for number, name in enumerate(self.models)}, "int").alias("cluster")
+    def best_of_ranges(self, name: str, ranges: DataFrame, audience: DataFrame, n: int, seen: DataFrame) -> DataFrame:
+        """``user_id, item_id``: by the named model, a user's ``n`` best unseen items of each range that is theirs.
+
+        ``ranges`` lists the ``item_id`` and ``audience`` the ``user_id`` of every ``range``, numbered from 0.
+        """
+        placed = replace(self, users=self.users.join(audience, "user_id"), items=self.items.join(ranges, "item_id"))
+        own = placed.only(name).computed()
+        excluded = _as_matches(matching(seen, own.users, "user_id"))
+        matches = best_matches(*own._search_sides(F.col("range")), Ranking(n, SCORE_DECIMALS), excluded)
+        return matches.selectExpr("query_id AS user_id", "match_id AS item_id")
+
+    def _search_sides(self, search: Column) -> tuple[DataFrame, DataFrame]:
+        """Users as the queries and items as the catalogue of numbered searches, whose scores are raw scores."""
+        number = search.cast("int").alias("cluster")
         mean, bias, features = self._global_mean(), F.expr("nvl(bias, 0D)"), F.col("features").cast("array<double>")
 
         def vector(last: Column | float) -> Column:
@@ -194,7 +206,11 @@ class FactorModels:
 
         offset = F.coalesce(bias + mean, F.lit(0.0)).alias("offset")
         queries = self.users.select(number, F.col("user_id").alias("query_id"), vector(1.0), offset)
-        catalogue = self.items.select(number, F.col("item_id").alias("match_id"), vector(bias))
+        return queries, self.items.select(number, F.col("item_id").alias("match_id"), vector(bias))
+
+    def _recommend(self, ranking: Ranking, excluded: DataFrame | None, miss_rate: float) -> DataFrame:
+        numbers = {name: number for number, name in enumerate(self.models)}
+        queries, catalogue = self._search_sides(self._by_model(numbers, "int"))
         if miss_rate:
             matches = nearly_best_matches(queries, catalogue, ranking, miss_rate, excluded)
             matches = matches.withColumn("model_name", F.lit(*self.models))
@@ -257,3 +273,7 @@ def fold_in_users(ratings: DataFrame, users: DataFrame, items: DataFrame, penalt
     fixed = items.selectExpr("item_id", "array_append(CAST(features AS array<double>), 0D) AS vector")
     solved = Training.start(matrix, [spec], double_precision=True).users_given(fixed)
     return solved.selectExpr("user_id", "features AS weights", "n_ratings")
+
+
+def _as_matches(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("user_id AS query_id", "item_id AS match_id")
