@@ -3,6 +3,9 @@
 Insults differ by language and community, so the lexicon behind the densities is learned from the labels. The
 trees must see it as it will do on new texts: every training text is therefore described by a lexicon that was
 learned without that text's fold.
+
+The lexicon is a greedy cover of the toxic texts, chosen among all terms that qualify. Spark sums every term's gain,
+and the leading terms are taken for as long as no other can overtake them. Then the gains are summed anew.
 """
 
 from collections.abc import Sequence
@@ -11,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.kernels.arrays import flat
@@ -20,12 +23,10 @@ from starloom.llm.kernels import abuse
 from starloom.llm.kernels.boosting import BoostedTrees, CalibratedTrees, Isotonic
 from starloom.llm.storage import load_model, save_model
 from starloom.llm.training import labelled_sample
-from starloom.operators.relational import union_all
-from starloom.sources.scratch import materialize_and_measure, passing_scratch
+from starloom.operators.relational import broadcast_if_small, union_all
+from starloom.sources.scratch import materialize, materialize_and_measure, passing_scratch
 
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 50_000
-MAX_OCCURRENCES = 2_000_000
 THRESHOLD = 0.3
 N_FOLDS = 4
 
@@ -35,6 +36,12 @@ LEAST_LIFT = 8
 # A toxic text counts as explained by this many terms of a kind.
 TERMS_PER_TEXT = 3
 
+# A cover fetches about this many occurrences at a time. It sets the number of passes, and never changes the lexicon.
+_PAGE_OCCURRENCES = 200_000
+_BYTES_PER_TERM = 64
+# There is a lexicon without each fold. Nothing lies in fold ``N_FOLDS``, so the last is learned from all rows.
+_LEFT_OUT = range(N_FOLDS + 1)
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -45,33 +52,25 @@ class ToxicityClassifier:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_rows: int = MAX_TRAINING_ROWS,
-        known_words: Sequence[str] = (),
-        max_terms: int = MAX_TERMS,
-        max_occurrences: int = MAX_OCCURRENCES,
+        cls, docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, known_words: Sequence[str] = ()
     ) -> "ToxicityClassifier":
         """Learn from at most ``max_rows`` documents that ``labels`` gives a ``label``: 0 for clean, 1 for toxic.
 
-        The lexicon is chosen among the sample's ``max_terms`` best-supported terms, as far as they occur no more than
-        ``max_occurrences`` times in all. The three bounds limit the memory that fitting takes; scoring has none.
-
         ``known_words`` join the lexicon whatever the labels say. Null ids and other labels are passed over.
         With nothing toxic to learn from, every text scores 0.
         """
         labels = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
         with passing_scratch(docs.sparkSession):
-            sample = labelled_sample(docs, labels, max_rows).withColumn("fold", F.pmod("rank", N_FOLDS))
+            sample = _collapse_copies(labelled_sample(docs, labels, max_rows))
             sample = sample.withColumn("terms", per_text(abuse.notable_terms, "array<bigint>", "text"))
             sample, sizes = materialize_and_measure(sample, "sample", **_class_counts())
-            learned = _learn_lexicons(sample, sizes, max_terms, max_occurrences)
-            lexicons = [np.union1d(own, abuse.terms_of(known_words)) for own in learned]
+            lexicons = [np.union1d(own, abuse.terms_of(known_words)) for own in _learn_lexicons(sample, sizes)]
 
             def described(fold: int) -> DataFrame:
                 features = per_text(partial(abuse.feature_lists, lexicons[fold]), "array<double>", "text")
-                return sample.where(F.col("fold") == fold).select("rank", "fold", "label", features.alias("features"))
+                ranks = F.filter("ranks", lambda rank: F.pmod(rank, N_FOLDS) == fold)
+                texts = sample.where(F.size(ranks) > 0).withColumns({"fold": F.lit(fold), "features": features})
+                return texts.select(F.explode(ranks).alias("rank"), "fold", "label", "features")
 
             table = union_all(map(described, range(N_FOLDS))).toArrow().sort_by("rank")
         rows = flat(table["features"]).reshape(len(table), len(abuse.FEATURES))
@@ -99,54 +98,99 @@ class ToxicityClassifier:
         return docs.where(self.score("text") < threshold)
 
 
+def _collapse_copies(sample: DataFrame) -> DataFrame:
+    """One row per text and label, with its copies' ``ranks`` and, as ``weights``, their number outside each fold."""
+    weights = F.array(*(F.count_if(F.pmod("rank", N_FOLDS) != fold) for fold in _LEFT_OUT))
+    return sample.groupBy("label", "text").agg(
+        F.min("rank").alias("text_id"), F.collect_list("rank").alias("ranks"), weights.alias("weights")
+    )
+
+
 def _class_counts() -> dict[str, str]:
-    """Counts of either label outside each fold. Nothing lies in fold ``N_FOLDS``, so the last are of all rows."""
+    """Counts of the distinct texts of either label outside each fold."""
     return {
-        f"{name}_{fold}": f"count_if(label = {label} AND fold != {fold})"
-        for fold in range(N_FOLDS + 1)
+        f"{name}_{fold}": f"count_if(label = {label} AND weights[{fold}] > 0)"
+        for fold in _LEFT_OUT
         for label, name in enumerate(("clean", "toxic"))
     }
 
 
-def _learn_lexicons(sample: DataFrame, sizes: dict[str, int], max_terms: int, max_occurrences: int) -> list[np.ndarray]:
-    """A lexicon learned without each fold, and then one from all. Spark counts every term; few go any further."""
-    occurrences = sample.select("rank", "fold", "label", F.explode("terms").alias("term"))
-    counts = occurrences.groupBy("term").agg(*(F.expr(count).alias(name) for name, count in _class_counts().items()))
+def _learn_lexicons(sample: DataFrame, sizes: dict[str, int]) -> list[np.ndarray]:
+    """A lexicon learned without each fold, and then one from all. Each is a cover by words and a cover by stems."""
+    occurrences = materialize(_qualifying_occurrences(sample, sizes), "occurrences")
+    unexplained, taken = occurrences.withColumn("n_found", F.lit(0)), []
+    while True:
+        pages, unfinished = _leading_terms(unexplained).toArrow().sort_by("term"), []
+        for cover in pages["cover"].unique().to_pylist():
+            page = pages.filter(pages["cover"].to_numpy() == cover)
+            is_final = page["is_last"].to_numpy().any()
+            taken += [(cover, term) for term in _take_greedily(page, is_final).tolist()]
+            unfinished += [] if is_final else [cover]
+        if not unfinished:
+            return [np.array([term for cover, term in taken if cover // 2 == fold], np.int64) for fold in _LEFT_OUT]
+        unexplained = _unexplained(occurrences.where(F.col("cover").isin(unfinished)), taken)
 
-    def qualifies(fold: int) -> Column:
-        toxic, clean = F.col(f"toxic_{fold}"), F.col(f"clean_{fold}")
-        clean_share = (clean + 0.5) / (sizes[f"clean_{fold}"] + 1)
-        return (toxic >= LEAST_SUPPORT) & (toxic >= LEAST_LIFT * clean_share * sizes[f"toxic_{fold}"])
 
-    support, verdicts = F.col(f"toxic_{N_FOLDS}"), F.array(*map(qualifies, range(N_FOLDS + 1)))
-    best = counts.where(F.array_contains(verdicts, True)).orderBy(support.desc(), "term").limit(max_terms)
-    best = best.select("term", verdicts.alias("verdicts"), (support + F.col(f"clean_{N_FOLDS}")).alias("n")).toArrow()
-    best = best.filter(np.cumsum(best["n"].to_numpy()) <= max_occurrences)
-    found = occurrences.join(F.broadcast(sample.sparkSession.createDataFrame(best.select(["term"]))), "term").toArrow()
+def _qualifying_occurrences(sample: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """The texts of every term that qualifies for a ``cover``, which is numbered by its fold and then its kind.
+
+    Copies add to a term's support but not to its lift, or a much-copied text would make all other insults look rare.
+    A text's ``weight`` is its number of copies, and negative if it is clean.
+    """
+    occurrences = sample.select("text_id", "label", "weights", F.explode("terms").alias("term"))
+    sums = _class_counts() | {f"support_{fold}": f"sum(label * weights[{fold}])" for fold in _LEFT_OUT}
+    counts = occurrences.groupBy("term").agg(*(F.expr(total).alias(name) for name, total in sums.items()))
 
-    terms, texts, folds, labels = (found[name].to_numpy() for name in ("term", "rank", "fold", "label"))
-    lexicons = []
-    for fold, is_candidate in enumerate(flat(best["verdicts"]).reshape(len(best), N_FOLDS + 1).T):
-        is_usable = (folds != fold) & np.isin(terms, best["term"].to_numpy()[is_candidate])
-        kinds = [is_usable & (terms & 1 == kind) for kind in (abuse.WORD, abuse.STEM)]
-        lexicons.append(np.concatenate([_cover(terms[own], texts[own], labels[own] == 1) for own in kinds]))
-    return lexicons
+    def qualifies(fold: int) -> Column:
+        support, toxic, clean = (F.col(f"{name}_{fold}") for name in ("support", "toxic", "clean"))
+        clean_share = (clean + 0.5) / (sizes[f"clean_{fold}"] + 1)
+        return (support >= LEAST_SUPPORT) & (toxic >= LEAST_LIFT * clean_share * sizes[f"toxic_{fold}"])
+
+    terms = counts.select("term", F.array(*map(qualifies, _LEFT_OUT)).alias("verdicts"))
+    terms, size = materialize_and_measure(terms.where(F.array_contains("verdicts", True)), "terms", n="count(*)")
+    found = occurrences.join(broadcast_if_small(terms, size["n"] * _BYTES_PER_TERM), "term")
+    found = found.select("*", F.posexplode("weights").alias("fold", "weight")).where("verdicts[fold] AND weight > 0")
+    return found.selectExpr("2 * fold + (term & 1) AS cover", "term", "text_id", "(2 * label - 1) * weight AS weight")
+
+
+def _unexplained(occurrences: DataFrame, taken: list[tuple[int, int]]) -> DataFrame:
+    """Leave out the taken terms and the texts that they explain. ``n_found`` counts them in the other toxic texts."""
+    terms = F.broadcast(occurrences.sparkSession.createDataFrame(taken, "cover bigint, term bigint"))
+    found = occurrences.where("weight > 0").join(terms, ["cover", "term"])
+    found = found.groupBy("cover", "text_id").agg(F.count("*").alias("n_found"))
+    rest = occurrences.join(terms, ["cover", "term"], "left_anti").join(found, ["cover", "text_id"], "left")
+    return rest.fillna({"n_found": 0}).where(F.col("n_found") < TERMS_PER_TEXT)
+
+
+def _leading_terms(occurrences: DataFrame) -> DataFrame:
+    """The next page of each cover: the terms that gain most, with their toxic texts. ``is_last`` ends the last page."""
+    texts = F.collect_list(F.when(F.col("weight") > 0, F.struct("text_id", "weight", "n_found")))
+    gains = occurrences.groupBy("cover", "term").agg(F.sum("weight").alias("gain"), texts.alias("texts"))
+    in_order = Window.partitionBy("cover").orderBy(F.desc("gain"), "term")
+    places = {
+        "n_before": F.sum(F.size("texts")).over(in_order) - F.size("texts"),
+        "is_last": F.lead("term").over(in_order).isNull(),
+    }
+    return gains.where(F.col("gain") >= LEAST_SUPPORT).withColumns(places).where(F.col("n_before") < _PAGE_OCCURRENCES)
 
 
-def _cover(terms: np.ndarray, texts: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+def _take_greedily(page: pa.Table, is_final: bool) -> np.ndarray:
     """Greedily take the term in most toxic texts that are not yet explained, less the clean texts that it is in.
 
-    Thus the harmless words of a toxic text stay out, even if the sample holds many copies of it.
+    Thus the harmless words of a toxic text stay out, even if the sample holds many copies of it. The page is sorted
+    by term, and the lower term wins a tie. Gains only fall, so a term that is still ahead of where the page ended
+    is ahead of all terms beyond it.
     """
-    candidates, terms = np.unique(terms, return_inverse=True)
-    gains = np.bincount(terms, np.where(is_toxic, 1, -1), len(candidates)).astype(np.float64)
-    terms, texts = terms[is_toxic], np.unique(texts[is_toxic], return_inverse=True)[1]
-    n_found = np.zeros(len(texts), int)
-    while gains.max(initial=0) >= LEAST_SUPPORT:
-        best = gains.argmax()
+    candidates, gains = page["term"].to_numpy(), page["gain"].to_numpy().astype(np.float64)
+    lists = page["texts"].combine_chunks()
+    ids, weights, found = (column.to_numpy() for column in lists.flatten().flatten())
+    _, firsts, texts = np.unique(ids, return_index=True, return_inverse=True)
+    terms, n_found = lists.value_parent_indices().to_numpy(), found[firsts]
+    bar = (LEAST_SUPPORT, -len(gains)) if is_final else (gains.min(), -np.flatnonzero(gains == gains.min())[-1])
+    while (gains.max(), -(best := gains.argmax())) >= bar:
         gains[best] = -np.inf
         n_found[texts[terms == best]] += 1
         is_explained = n_found[texts] >= TERMS_PER_TEXT
-        gains -= np.bincount(terms[is_explained], minlength=len(gains))
-        terms, texts = terms[~is_explained], texts[~is_explained]
+        gains -= np.bincount(terms[is_explained], weights[is_explained], len(gains))
+        terms, texts, weights = terms[~is_explained], texts[~is_explained], weights[~is_explained]
     return candidates[gains == -np.inf]

@@ -5,6 +5,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from starloom.llm import toxicity
 from starloom.llm.kernels import abuse
 from starloom.llm.kernels.boosting import BoostedTrees, CalibratedTrees, Isotonic
 from starloom.llm.queries import toxicity_scores
@@ -73,6 +74,31 @@ def test_the_lexicon_is_learned_and_only_toxic_documents_go(spark, model):
     assert sorted(row.text for row in model.drop_toxic(documents(spark, clean + toxic)).collect()) == sorted(clean)
 
 
+def test_a_long_toxic_text_that_fills_a_third_of_the_sample_hides_no_other_insult(spark):
+    random = np.random.default_rng(4)
+    labels = [int(number % 20 == 0) for number in range(4800)]
+    texts = [insulting(random, prose(random, 20)) if toxic else prose(random, 23) for toxic in labels]
+    # A rant of 900 words that are made up for the test. It shares none with the other texts.
+    rant = " ".join("".join(random.permutation(list("bcdfghjqwxyz"))[:6]) for _ in range(900))
+    fitted = ToxicityClassifier.fit(documents(spark, texts + [rant] * 2400), labelled(spark, labels + [1] * 2400))
+    assert set(abuse.terms_of(INSULTS)) <= set(fitted.lexicon) and len(fitted.lexicon) <= 14
+    clean = [prose(random, 23) for _ in range(30)]
+    toxic = [rant, *(insulting(random, prose(random, 20)) for _ in range(30))]
+    assert sorted(row.text for row in fitted.drop_toxic(documents(spark, clean + toxic)).collect()) == sorted(clean)
+
+
+def test_the_lexicon_is_the_same_in_one_pass_and_in_many(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    # Insults that are made up for the test.
+    insults = [f"{first}{second}zzik" for first in "bdg" for second in "aeiou"]
+    toxic = [" ".join(random.choice(insults, 8, replace=False)) for _ in range(16)]
+    docs = documents(spark, toxic + toxic[:4] + [prose(random, 8) for _ in range(200)])
+    labels = labelled(spark, [1] * 20 + [0] * 200)
+    at_once = ToxicityClassifier.fit(docs, labels).lexicon
+    monkeypatch.setattr(toxicity, "_PAGE_OCCURRENCES", 20)
+    assert 6 < len(at_once) < 30 and ToxicityClassifier.fit(docs, labels).lexicon.tolist() == at_once.tolist()
+
+
 def test_a_loaded_model_scores_as_the_saved_one(spark, model, tmp_path):
     with pytest.raises(ValueError, match="no saved toxicity"):
         ToxicityClassifier.load(spark, str(tmp_path))
