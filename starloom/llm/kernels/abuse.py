@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from starloom.kernels.arrays import ranges
-from starloom.llm.kernels.text import Characters, hash_spans, list_column, spans
+from starloom.llm.kernels.text import Characters, hash_spans, list_column, spans, struct_column
 
 # Second-person pronouns and possessives of English, German, French and Spanish.
 SECOND_PERSON = """
@@ -24,7 +24,6 @@ STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 # A lexicon holds either whole words or their first letters. The lowest bit of a term's hash tells which.
 WORD, STEM = 0, 1
 STEM_LETTERS = 5
-NOTABLE_DENSITY = (1 / 1000, 1 / 150)
 NEAR_WORDS = 5
 
 _PER_LEXICON = ("hits", "density", "share_near_second_person", "closeness_to_second_person")
@@ -89,16 +88,15 @@ def terms_of(words: Sequence[str]) -> np.ndarray:
     return Words.of([" ".join(words)]).terms[WORD]
 
 
-def notable_terms(texts: Sequence[str]) -> pa.Array:
-    """Each text's distinct words and stems, but for those so sparse in it that any long text could have them."""
+def counted_terms(texts: Sequence[str]) -> pa.Array:
+    """Each text's distinct words and stems as ``terms``, with their ``counts`` and the text's ``n_words``."""
     words = Words.of(texts)
-
-    def notable(start: int, stop: int) -> np.ndarray:
-        counted = [np.unique(terms[start:stop], return_counts=True) for terms in words.terms]
-        fewest = np.multiply(NOTABLE_DENSITY, stop - start)
-        return np.concatenate([terms[counts >= least] for (terms, counts), least in zip(counted, fewest)])
-
-    return list_column(list(map(notable, words.bounds, words.bounds[1:])))
+    counted = [
+        np.unique(np.concatenate([terms[start:stop] for terms in words.terms]), return_counts=True)
+        for start, stop in zip(words.bounds, words.bounds[1:])
+    ]
+    terms, counts = (list_column([own[part] for own in counted]) for part in range(2))
+    return struct_column(terms=terms, counts=counts, n_words=np.diff(words.bounds))
 
 
 def features(lexicon: np.ndarray, texts: Sequence[str]) -> np.ndarray:

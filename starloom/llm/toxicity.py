@@ -39,6 +39,9 @@ TERMS_PER_TEXT = 3
 # A cover fetches about this many occurrences at a time. It sets the number of passes, and never changes the lexicon.
 _PAGE_OCCURRENCES = 200_000
 _BYTES_PER_TERM = 64
+_COUNTED_TERMS = "terms array<bigint>, counts array<bigint>, n_words bigint"
+# Presence is a multiple of this power of two, so that its sums are exact in any order.
+_PRESENCE_STEP = 2.0**-20
 # There is a lexicon without each fold. Nothing lies in fold ``N_FOLDS``, so the last is learned from all rows.
 _LEFT_OUT = range(N_FOLDS + 1)
 
@@ -62,8 +65,9 @@ class ToxicityClassifier:
         labels = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
         with passing_scratch(docs.sparkSession):
             sample = _collapse_copies(labelled_sample(docs, labels, max_rows))
-            sample = sample.withColumn("terms", per_text(abuse.notable_terms, "array<bigint>", "text"))
-            sample, sizes = materialize_and_measure(sample, "sample", **_class_counts())
+            sample = sample.withColumn("counted", per_text(abuse.counted_terms, _COUNTED_TERMS, "text"))
+            usual_length = "median(if(label = 1, counted.n_words, NULL))"
+            sample, sizes = materialize_and_measure(sample, "sample", usual_length=usual_length, **_class_counts())
             lexicons = [np.union1d(own, abuse.terms_of(known_words)) for own in _learn_lexicons(sample, sizes)]
 
             def described(fold: int) -> DataFrame:
@@ -131,26 +135,48 @@ def _learn_lexicons(sample: DataFrame, sizes: dict[str, int]) -> list[np.ndarray
         unexplained = _unexplained(occurrences.where(F.col("cover").isin(unfinished)), taken)
 
 
+def _occurrences(sample: DataFrame, usual_length: float) -> DataFrame:
+    """Every distinct term of every text, with its ``presence``: how often it comes in ``usual_length`` words, up to 1.
+
+    Long texts hold rare words by chance. Measuring lift by presence keeps their length from looking like a sign.
+    """
+    pairs = F.inline(F.arrays_zip("terms", "counts")).alias("term", "n_times")
+    found = sample.select("*", "counted.*").select("text_id", "label", "weights", "n_words", pairs)
+    presence = F.least(F.col("n_times") * usual_length / F.col("n_words"), F.lit(1.0))
+    return found.withColumn("presence", F.ceil(presence / _PRESENCE_STEP) * _PRESENCE_STEP)
+
+
 def _qualifying_occurrences(sample: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """The texts of every term that qualifies for a ``cover``, which is numbered by its fold and then its kind.
 
-    Copies add to a term's support but not to its lift, or a much-copied text would make all other insults look rare.
-    A text's ``weight`` is its number of copies, and negative if it is clean.
+    A toxic text's copies count only for its own terms, or a much-copied one would make all other insults look rare.
+    A toxic text's ``weight`` is its number of copies. A clean one's is negative, and scaled by the term's presence.
     """
-    occurrences = sample.select("text_id", "label", "weights", F.explode("terms").alias("term"))
-    sums = _class_counts() | {f"support_{fold}": f"sum(label * weights[{fold}])" for fold in _LEFT_OUT}
-    counts = occurrences.groupBy("term").agg(*(F.expr(total).alias(name) for name, total in sums.items()))
+    occurrences = _occurrences(sample, max(sizes["usual_length"], 1))
+    parts = {
+        "support": "label * {copies}",
+        "repeats": "label * greatest({copies} - 1, 0)",
+        "toxic": "label * {copies} * presence",
+        "clean": "(1 - label) * least({copies}, 1) * presence",
+    }
+    sums = [
+        F.sum(F.expr(part.format(copies=f"weights[{fold}]"))).alias(f"{name}_{fold}")
+        for name, part in parts.items()
+        for fold in _LEFT_OUT
+    ]
+    counts = occurrences.groupBy("term").agg(*sums)
 
     def qualifies(fold: int) -> Column:
-        support, toxic, clean = (F.col(f"{name}_{fold}") for name in ("support", "toxic", "clean"))
+        support, repeats, toxic, clean = (F.col(f"{name}_{fold}") for name in parts)
         clean_share = (clean + 0.5) / (sizes[f"clean_{fold}"] + 1)
-        return (support >= LEAST_SUPPORT) & (toxic >= LEAST_LIFT * clean_share * sizes[f"toxic_{fold}"])
+        return (support >= LEAST_SUPPORT) & (toxic >= LEAST_LIFT * clean_share * (sizes[f"toxic_{fold}"] + repeats))
 
     terms = counts.select("term", F.array(*map(qualifies, _LEFT_OUT)).alias("verdicts"))
     terms, size = materialize_and_measure(terms.where(F.array_contains("verdicts", True)), "terms", n="count(*)")
     found = occurrences.join(broadcast_if_small(terms, size["n"] * _BYTES_PER_TERM), "term")
     found = found.select("*", F.posexplode("weights").alias("fold", "weight")).where("verdicts[fold] AND weight > 0")
-    return found.selectExpr("2 * fold + (term & 1) AS cover", "term", "text_id", "(2 * label - 1) * weight AS weight")
+    weight = "weight * if(label = 1, 1, -presence) AS weight"
+    return found.selectExpr("2 * fold + (term & 1) AS cover", "term", "text_id", weight)
 
 
 def _unexplained(occurrences: DataFrame, taken: list[tuple[int, int]]) -> DataFrame:

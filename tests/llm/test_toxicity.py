@@ -81,12 +81,23 @@ def test_a_long_toxic_text_that_fills_a_third_of_the_sample_hides_no_other_insul
     # A rant of 900 words that are made up for the test. It shares none with the other texts.
     rant = " ".join("".join(random.permutation(list("bcdfghjqwxyz"))[:6]) for _ in range(900))
     fitted = ToxicityClassifier.fit(documents(spark, texts + [rant] * 2400), labelled(spark, labels + [1] * 2400))
-    assert set(abuse.terms_of(INSULTS)) <= set(fitted.lexicon) and len(fitted.lexicon) <= 14
+    without_rant = ToxicityClassifier.fit(documents(spark, texts), labelled(spark, labels))
+    assert set(abuse.terms_of(INSULTS)) <= set(without_rant.lexicon) <= set(fitted.lexicon)
+    assert len(fitted.lexicon) == len(without_rant.lexicon) + 2 * toxicity.TERMS_PER_TEXT
     clean = [prose(random, 23) for _ in range(30)]
     toxic = [rant, *(insulting(random, prose(random, 20)) for _ in range(30))]
     assert sorted(row.text for row in fitted.drop_toxic(documents(spark, clean + toxic)).collect()) == sorted(clean)
 
 
+def test_an_insult_is_learned_from_long_texts_that_say_it_once(spark):
+    random = np.random.default_rng(6)
+    texts = [prose(random, 1200, "ka lo mi") for _ in range(60)]
+    texts[:12] = [f"{text} {INSULTS[0]}" for text in texts[:12]]
+    fitted = ToxicityClassifier.fit(documents(spark, texts), labelled(spark, [1] * 12 + [0] * 48))
+    assert abuse.terms_of(INSULTS)[0] in fitted.lexicon and len(fitted.lexicon) == 2
+    assert sorted(row.text for row in fitted.drop_toxic(documents(spark, texts)).collect()) == sorted(texts[12:])
+
+
 def test_the_lexicon_is_the_same_in_one_pass_and_in_many(spark, monkeypatch):
     random = np.random.default_rng(5)
     # Insults that are made up for the test.
