@@ -1,6 +1,7 @@
 """Sign codes of randomly rotated vectors (RaBitQ; Gao and Long, 2024), and the linking of one tile of them."""
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,8 +38,7 @@ class BinaryCodes:
     def for_size(cls, n_vectors: int, threshold: float, miss_rate: float, seed: int) -> "BinaryCodes":
         """Bands long enough to keep buckets small, and so many that a pair at the threshold is rarely missed."""
         band_bits = max(FEWEST_BAND_BITS, math.ceil(math.log2(max(n_vectors, 1) / BUCKET_VECTORS)))
-        collision = min((1 - math.acos(threshold) / math.pi) ** band_bits, 1 - miss_rate)
-        return cls(threshold, math.ceil(math.log(miss_rate) / math.log1p(-collision)), band_bits, seed)
+        return cls(threshold, _bands_needed(band_bits, threshold, miss_rate), band_bits, seed)
 
     def encode(self, vectors: pa.Array) -> pa.Array:
         """The codes, correction factors and band keys of finite nonzero vectors of any lengths."""
@@ -125,6 +125,22 @@ class BinaryCodes:
         return self._drawn[n_dimensions]
 
 
+def _bands_needed(band_bits: int, threshold: float, miss_rate: float) -> int:
+    """The fewest bands of which a pair at the threshold shares none with a chance of at most ``miss_rate``.
+
+    All bands draw on the same code bits, so a pair that differs in many is likely to miss them all. Bands are
+    independent only once that number is given, and the chance is averaged over it. Longer codes miss less.
+    """
+    n_bits, flip = 2 * FEWEST_CODE_BITS, math.acos(threshold) / math.pi
+    chances = np.array([math.comb(n_bits, n) * flip**n * (1 - flip) ** (n_bits - n) for n in range(n_bits + 1)])
+    misses = np.array([1 - math.comb(n_bits - n, band_bits) / math.comb(n_bits, band_bits) for n in range(n_bits + 1)])
+    counts = range(1, 2**31)
+    place = bisect_left(counts, True, key=lambda n_bands: chances @ misses**n_bands <= miss_rate)
+    if place == len(counts):
+        raise ValueError(f"no number of bands reaches a miss rate of {miss_rate} at a cosine of {threshold}")
+    return counts[place]
+
+
 def _bits(coded: pa.Table) -> np.ndarray:
     return np.unpackbits(np.frombuffer(b"".join(coded["codes"].to_pylist()), np.uint8)).reshape(len(coded), -1)
 

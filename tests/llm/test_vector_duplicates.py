@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starloom.kernels.arrays import matrix
 from starloom.llm.kernels.binary_codes import BinaryCodes
 from starloom.llm.queries import near_duplicate_embeddings
 from starloom.llm.tiles import in_tiles_around_cliques
@@ -51,6 +52,18 @@ def test_estimates_are_unbiased_and_stay_within_their_bounds(cosine):
     assert abs(np.mean(errors)) < 0.005 and np.mean(np.abs(errors) <= bounds) > 0.99 and max(bounds) < 0.25
 
 
+@pytest.mark.parametrize("n_vectors", [3_000_000, 100_000_000])
+def test_the_bands_of_large_tables_keep_the_miss_rate(n_vectors):
+    random, is_missed = np.random.default_rng(6), []
+    for seed in range(10):
+        method = BinaryCodes.for_size(n_vectors, 0.9, 0.001, seed)
+        vectors = unit(random.standard_normal((3000, 64)))
+        own, other = (matrix(coded(method, side)["keys"]) for side in (vectors, turned(random, vectors, 0.9)))
+        is_missed += list((own != other).all(axis=1))
+    expected = 0.001 * len(is_missed)
+    assert sum(is_missed) <= expected + 3 * np.sqrt(expected)
+
+
 def test_the_given_embeddings_are_linked_as_by_all_pairs(spark, data_dir):
     given = pq.read_table(table_path(data_dir, "embeddings"))
     expected = expected_rows(given["vec_id"].to_pylist(), np.array(given["embedding"].to_pylist()))
