@@ -1,9 +1,13 @@
 """Named queries: each applies one corpus operator, with its standard parameters, to a whole table of a data folder."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import standard, toxicity
+from starloom.llm.collocations import PhraseCounts
+from starloom.llm.decontamination import find_contamination
 from starloom.llm.html_text import main_text
 from starloom.llm.kernels.bpe import TOKEN_ID
 from starloom.llm.language import LanguageIdentifier
@@ -11,7 +15,9 @@ from starloom.llm.near_duplicates import SetSketch, near_duplicate_groups
 from starloom.llm.quality import QualityClassifier
 from starloom.llm.secret_scan import BASE_RULES, find_secrets
 from starloom.llm.tables import read_corpus_table
+from starloom.llm.vector_codes import compress_vectors
 from starloom.llm.vector_duplicates import near_duplicate_vectors
+from starloom.operators.relational import lookup
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +99,37 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to five words, among those that come at least 100 times."""
+    best = PhraseCounts.of(read_corpus_table(spark, data_dir, "documents")).collocations()
+    counts = ["count AS a", "left_count AS l", "right_count AS r", "group_size AS n"]
+    return best.selectExpr("group AS lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten consecutive words of a benchmark item, and which items those are."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with its own error, that of its label and a digest of the codebooks."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    compressed = compress_vectors(vectors.select("vec_id", "label", "embedding"))
+    digest = sha256(",".join(map(str, compressed.codebooks.entries.ravel())).encode()).hexdigest()
+    # Inside a struct, null labels match each other.
+    codes = compressed.codes.withColumn("label", F.struct("label"))
+    summed = lookup(codes, codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label")
+    return summed.selectExpr("vec_id", "lower(hex(code)) code", "error", "label_error", f"'{digest}' codebooks_sha256")
+
+
 def _predictions(docs: DataFrame, label: str, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", standard.held_out(label).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

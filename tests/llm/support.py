@@ -57,12 +57,16 @@ def labelled(spark: SparkSession, labels: Sequence, label_type: str = "int") ->
     return spark.createDataFrame(list(enumerate(labels)), f"doc_id bigint, label {label_type}")
 
 
+def lowered(text: str | None) -> str:
+    return (text or "").translate(_TO_LOWER)
+
+
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
 def shingles(text: str | None, n: int) -> set[tuple[str, ...]]:
-    own = words((text or "").translate(_TO_LOWER))
+    own = words(lowered(text))
     return {tuple(own[start : start + n]) for start in range(max(len(own) - n + 1, 1))} if own else set()
 
 

@@ -8,6 +8,9 @@ from tests.support import assert_same_rows
 STATEMENTS = {
     queries.near_duplicate_documents: queries_sql.NEAR_DUPLICATE_DOCUMENTS,
     queries.near_duplicate_embeddings: queries_sql.NEAR_DUPLICATE_EMBEDDINGS,
+    queries.phrase_collocations: queries_sql.PHRASE_COLLOCATIONS,
+    queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
+    queries.embedding_codes: queries_sql.EMBEDDING_CODES,
 }
 
 
