@@ -17,11 +17,13 @@ N_NEIGHBOURS = 20
 N_FACTORS = 20
 N_PASSES = 20
 PENALTY = 0.1
+STEP = 0.01
 N_SEGMENTS = 8
 
 # Lists and evaluation.
 LIST_LENGTH = 10
 N_FOLDS = 5
+N_RESAMPLES = 1000
 SEED = 42
 
 # Values are compared at these precisions, so that the order of a sum cannot break a tie.

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import PENALTY
-from starloom.operators.matrix import RatingMatrix, entries
-from starloom.operators.relational import fits_a_task, lookup, union_all
+from starloom.operators.matrix import CentredCells, RatingMatrix
+from starloom.operators.relational import union_all
 from starloom.sources.scratch import materialize
 
 _PASSES_PER_CHECK = 6
-_BYTES_PER_BIAS = 64
 
 
 def fit_biases(matrix: RatingMatrix, penalty: float = PENALTY, tolerance: float = 1e-7) -> DataFrame:
@@ -21,29 +20,21 @@ def fit_biases(matrix: RatingMatrix, penalty: float = PENALTY, tolerance: float
     ``1 + penalty``. Half a pass shrinks the largest error by at least that, so the last change bounds what is left.
     For biases larger than a star the tolerance is relative.
     """
-    spark, shape = matrix.lists.sparkSession, matrix.shape
-    users = materialize(matrix.users().selectExpr("*", "monotonically_increasing_id() AS user"), "users")
-    rated = entries(matrix.lists).join(users.select("user_id", "user"), "user_id")
-    residuals = materialize(rated.select("user", "item", (F.col("rating") - shape.mean_rating).alias("rest")), "rests")
+    cells = CentredCells.of(matrix)
 
-    def solve(side: str, others: DataFrame, n_others: int) -> DataFrame:
-        other = others.columns[0]
-        is_small = fits_a_task(spark, n_others * _BYTES_PER_BIAS)
-        rows = residuals.join(F.broadcast(others), other) if is_small else lookup(residuals, others, other)
-        return rows.groupBy(side).agg((F.expr("avg(rest - bias)") / (1 + penalty)).alias("bias"))
+    def solve(side: str, others: DataFrame) -> DataFrame:
+        rows = cells.joined(others, others.columns[0])
+        return rows.groupBy(side).agg((F.expr("avg(value - bias)") / (1 + penalty)).alias("bias"))
 
     shrink = (1 + penalty) ** (-2 * _PASSES_PER_CHECK)
     of_items, error_bound = matrix.items.selectExpr("item", "0D AS bias"), math.inf
     while error_bound > tolerance:
         earlier = of_items.withColumnRenamed("bias", "earlier")
         for _ in range(_PASSES_PER_CHECK):
-            of_items = solve("item", solve("user", of_items, shape.n_items), shape.n_users)
+            of_items = solve("item", solve("user", of_items))
         of_items = materialize(of_items, "biases")
         change = of_items.join(earlier, "item").selectExpr("max(abs(bias - earlier) / (1 + abs(bias)))").first()[0]
         error_bound = (change or 0.0) * (1 + penalty) * shrink / (1 - shrink)
 
-    of_users = solve("user", of_items, shape.n_items)
-    sides = {"user": users.join(of_users, "user"), "item": matrix.items.join(of_items, "item")}
-    return union_all(
-        rows.selectExpr(f"'{side}' AS side", f"{side}_id AS id", "n_ratings", "bias") for side, rows in sides.items()
-    )
+    sides = {"user": solve("user", of_items), "item": of_items}
+    return union_all(cells.named(rows, side).select("side", "id", "n_ratings", "bias") for side, rows in sides.items())

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from starloom.operators.blocks import task_capacity
 from starloom.operators.cleaning import PAIR, count_ratings
-from starloom.operators.relational import lookup, with_position
-from starloom.sources.scratch import materialize_and_measure
+from starloom.operators.relational import fits_a_task, lookup, with_position
+from starloom.sources.scratch import materialize, materialize_and_measure
 
 # The condition under which a packed row holds all ratings of its user.
 IS_WHOLE = "size(items) = n_ratings"
+# What a row of a broadcast table takes besides its values.
+_BYTES_PER_CODE = 56
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,11 @@ class MatrixShape:
     longest_item: int
     n_partial_lists: int
 
+    @property
+    def most_links(self) -> float:
+        """Two items are only linked through a common rater, so links grow like the ratings in a large catalogue."""
+        return min(self.n_items**2, self.n_products)
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -79,6 +86,11 @@ class RatingMatrix:
         users = self.lists.select("user_id", "n_ratings")
         return users.distinct() if self.shape.n_partial_lists else users
 
+    def ids(self) -> DataFrame:
+        """``side, id, n_ratings`` for all users and items."""
+        users = self.users().selectExpr("'user' AS side", "user_id AS id", "n_ratings")
+        return users.union(self.items.selectExpr("'item'", "item_id", "n_ratings"))
+
     def ratings(self) -> DataFrame:
         """``user_id, item_id, rating``."""
         return self.with_item_ids(entries(self.lists), "item").select(*PAIR, "rating")
@@ -100,6 +112,44 @@ class RatingMatrix:
         return rows
 
 
+@dataclass(frozen=True)
+class CentredCells:
+    """A matrix as written ``rows`` of the codes ``user, item`` and the ``value`` of the rating less the mean rating.
+
+    This is the form for methods that join one side's numbers to the ratings and sum them by the other side, many times.
+    """
+
+    matrix: RatingMatrix
+    users: DataFrame
+    rows: DataFrame
+    total_sq: float
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix) -> "CentredCells":
+        """Number the users and write the cells. If all ratings are equal, ``total_sq`` is 0 and no rounding error."""
+        users = materialize(matrix.users().selectExpr("*", "monotonically_increasing_id() AS user"), "users")
+        rated = entries(matrix.lists).join(users.select("user_id", "user"), "user_id")
+        rows = rated.select("user", "item", (F.col("rating") - matrix.shape.mean_rating).alias("value"))
+        total_sq = "if(min(value) < max(value), sum(value * value), 0)"
+        rows, measured = materialize_and_measure(rows, "cells", total_sq=total_sq)
+        return cls(matrix, users, rows, float(measured["total_sq"]))
+
+    def count(self, side: str) -> int:
+        """The number of users or of items."""
+        return self.matrix.shape.n_users if side == "user" else self.matrix.shape.n_items
+
+    def joined(self, per_id: DataFrame, side: str, width: int = 1) -> DataFrame:
+        """The cells with ``width`` numbers for each id of a side, which are broadcast only if they all fit a task."""
+        if fits_a_task(self.rows.sparkSession, self.count(side) * (_BYTES_PER_CODE + 8 * width)):
+            return self.rows.join(F.broadcast(per_id), side)
+        return lookup(self.rows, per_id, side)
+
+    def named(self, per_id: DataFrame, side: str) -> DataFrame:
+        """Add ``side, id, n_ratings`` to rows with the codes of a side."""
+        ids = self.users if side == "user" else self.matrix.items
+        return per_id.join(ids.selectExpr(side, f"'{side}' AS side", f"{side}_id AS id", "n_ratings"), side)
+
+
 def entries(lists: DataFrame) -> DataFrame:
     """Packed lists as rows of ``user_id, n_ratings, item, rating``."""
     return lists.selectExpr("user_id", "n_ratings", "inline(arrays_zip(items, ratings)) AS (item, rating)")

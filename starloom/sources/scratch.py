@@ -5,14 +5,13 @@ whether a join may broadcast it.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
-from pathlib import Path
 from uuid import uuid4
 
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ _separate_folder: ContextVar[OwnFolder | None] = ContextVar("separate_folder", d
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session.
 
-    Only a single-machine session may do without one. It uses the folder that Spark keeps for the application.
+    Only a single-machine session may do without one. It uses its warehouse folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -34,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"file:{Path(SparkFiles.getRootDirectory()).absolute()}"
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
@@ -72,6 +71,31 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
             folder.remove()
 
 
+class RollingScratch:
+    """Scratch space for a loop whose steps need only what the last ``n_kept`` wrote. All of it goes with the block."""
+
+    def __init__(self, spark: SparkSession, n_kept: int = 1):
+        self._spark, self._n_kept, self._folders = spark, n_kept, deque()
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Take the scratch tables made inside the block, and then remove those of the step that is no longer needed."""
+        with separate_scratch(self._spark) as folder:
+            self._folders.append(folder)
+            yield
+        self._keep(self._n_kept)
+
+    def __enter__(self) -> "RollingScratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._keep(0)
+
+    def _keep(self, n_steps: int) -> None:
+        while len(self._folders) > n_steps:
+            self._folders.popleft().remove()
+
+
 def releases_scratch[Job: Callable](job: Job) -> Job:
     """Run a job under :func:`passing_scratch`. It takes the session first, and returns only what it has written."""
 
@@ -83,11 +107,13 @@ def releases_scratch[Job: Callable](job: Job) -> Job:
     return run
 
 
-def materialize(table: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    table: DataFrame, label: str, session: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute a table once, now, and return the written copy, read in ``session`` or the table's own."""
     spark = session or table.sparkSession
     path = scratch_path(spark, label)
-    table.write.options(**PACKED_ROW_OPTIONS).parquet(path)
+    table.write.options(**PACKED_ROW_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ and earlier versions stay readable. A folder takes one writer at a time.
 import dataclasses
 import json
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from uuid import uuid4
@@ -56,10 +56,10 @@ class Version:
         """A base for a next version that keeps nothing of this one."""
         return Version(self.spark, self.folder, self.number)
 
-    def stage(self, name: str, table: DataFrame) -> Part:
+    def stage(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         """Write rows into the folder without showing them to readers yet."""
         part = Part(f"data/{name}-{uuid4().hex}", table.schema.toDDL())
-        table.write.options(**PACKED_ROW_OPTIONS).parquet(f"{self.folder}/{part.path}")
+        table.write.options(**PACKED_ROW_OPTIONS).partitionBy(*partition_by).parquet(f"{self.folder}/{part.path}")
         return part
 
     def stage_by(self, name: str, table: DataFrame, column: str) -> dict[str, Part]:

@@ -3,6 +3,8 @@
 import math
 from collections import defaultdict
 
+import numpy as np
+
 
 def stars(value: float) -> int:
     return min(5, max(1, round(round(value, 9))))
@@ -17,6 +19,33 @@ def ranking_measures(shown: list, relevant: set, cutoff: int) -> tuple[float, fl
     return n_hit / cutoff, n_hit / len(relevant), sum(n / p for n, p in enumerate(places, 1)) / best, gain / ideal
 
 
+def descend(sequence: list[tuple], vectors: dict, mean: float | None, step: float, penalty: float) -> dict:
+    """Take a gradient step for each rating in turn, changing the vectors; return the biases if there is a ``mean``."""
+    biases = defaultdict(float)
+    for user, item, rating in sequence:
+        keys = ("user", user), ("item", item)
+        error = rating - float(vectors[keys[0]] @ vectors[keys[1]])
+        if mean is not None:
+            error -= mean + biases[keys[0]] + biases[keys[1]]
+            biases.update({key: biases[key] + step * (error - penalty * biases[key]) for key in keys})
+        for own, other in (keys, keys[::-1]):
+            vectors[own] = (1 - step * penalty) * vectors[own] + step * error * vectors[other]
+    return dict(biases)
+
+
+def centred_matrix(ratings: list[tuple]) -> np.ndarray:
+    users, items, values = zip(*ratings)
+    rows, columns = (np.unique(np.array(ids, object), return_inverse=True)[1] for ids in (users, items))
+    cells = np.zeros((rows.max() + 1, columns.max() + 1))
+    cells[rows, columns] = np.array(values) - np.mean(values)
+    return cells
+
+
+def modularity(weights: np.ndarray, labels: np.ndarray) -> float:
+    expected = np.outer(weights.sum(axis=0), weights.sum(axis=0)) / weights.sum()
+    return (weights - expected)[labels[:, None] == labels].sum() / weights.sum()
+
+
 class Neighbours:
     """The item-to-item model of one kind."""
 

@@ -29,8 +29,9 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    shared_folder = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", TEST_SETTINGS | shared_folder)
     yield session
     session.stop()
 

@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 RATINGS = "user_id string, item_id string, rating double"
 
@@ -41,6 +42,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def instances_of(kind: type, monkeypatch) -> list:
+    """A list that receives every object of a class that is made from now on."""
+    made, initialise = [], kind.__init__
+
+    def noting(self, *arguments) -> None:
+        made.append(self)
+        initialise(self, *arguments)
+
+    monkeypatch.setattr(kind, "__init__", noting)
+    return made
+
+
 def run_side_by_side(jobs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future]:
     """Collect many small results at once, since each spends most of its time waiting for short stages."""
     with ThreadPoolExecutor(6) as pool:
@@ -71,6 +84,18 @@ def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
     return total
 
 
+def bytes_shuffled_by(job: Callable[[], DataFrame]) -> int:
+    """The size of all shuffles behind a job's result and behind the tables that it writes on the way."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measured_write(writer: DataFrameWriter, path: str) -> None:
+        sizes.append(shuffled(writer._df, "dataSize"))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", measured_write):
+        return shuffled(job(), "dataSize") + sum(sizes)
+
+
 def odd_ratings(n_users: int = 40, n_items: int = 24, seed: int = 1) -> list[tuple[str, str, float]]:
     """Distinct pairs with odd ids, zero and negative ratings, twin items, a hot item and a hot user."""
     random = np.random.default_rng(seed)
