@@ -15,8 +15,8 @@ STRIP_CELLS = 1 << 16
 class Scale:
     """The rating scale, and the precision at which scores are compared."""
 
-    low: int
-    high: int
+    low: float
+    high: float
     decimals: int
 
     def whole_stars(self, scores: np.ndarray) -> np.ndarray:
@@ -109,19 +109,29 @@ def runs(work: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(firsts, [*firsts[1:], len(work_before)])
 
 
+def runs_of_similar_length(lengths: np.ndarray, n_cells: int) -> Iterator[slice]:
+    """Cut rows of ascending lengths into runs of about ``n_cells`` that waste little when padded to their longest."""
+    start = 0
+    while start < len(lengths):
+        similar = np.searchsorted(lengths, lengths[start] * 3 // 2, side="right")
+        stop = min(similar, start + max(1, n_cells // max(1, lengths[start])))
+        yield slice(start, stop)
+        start = stop
+
+
 def rounded(values: np.ndarray, decimals: int) -> np.ndarray:
     """Round half away from zero, exactly as the column function ``round_to`` does."""
     scale = 10.0**decimals
     return np.sign(values) * np.floor(np.abs(values) * scale + 0.5) / scale + 0.0
 
 
-def best_cells(scores: np.ndarray, n: int, decimals: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's ``n`` highest rounded scores; ties go left, and -inf never counts."""
+def best_cells(scores: np.ndarray, n: int, decimals: int, tie_order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``n`` highest rounded scores, ties by the columns' order; -inf never counts."""
     place = max(scores.shape[1] - n, 0)
     bar = np.partition(scores, place, axis=1)[:, place, None] - 2 * 10.0**-decimals
     contenders = np.flatnonzero(scores >= np.maximum(bar, np.finfo(np.float64).min))
     rows, columns = np.divmod(contenders, max(scores.shape[1], 1))
-    order = np.lexsort((-rounded(scores[rows, columns], decimals), rows))
+    order = np.lexsort((tie_order[columns], -rounded(scores[rows, columns], decimals), rows))
     kept = order[ranks(rows) <= n]
     return rows[kept], columns[kept]
 

@@ -1,187 +1,230 @@
-"""Score one block of items for one shard of users under a model that keeps all similarities."""
+"""Fill lists from a catalogue without scoring all of it, in the manner of block-max WAND (Ding and Suel 2011).
+
+Items are visited in blocks, in the order that breaks ties. A later item thus enters a full list only by scoring
+above its last entry, the user's *bar*. A block is scored only for the users whose upper bound for it exceeds that.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-
-from starloom.kernels.arrays import Scale, best_cells, bounds, distinct, flat, places, ranges, ranks, rounded, strips
+import pyarrow.compute as pc
+
+from starloom.kernels.arrays import (
+    STRIP_CELLS,
+    bounds,
+    distinct,
+    find,
+    flat,
+    group,
+    places,
+    ranges,
+    rounded,
+    run_starts,
+    runs,
+    runs_of_similar_length,
+)
+from starloom.kernels.rules import Terms, WeightedMean
 from starloom.kernels.users import ANSWERS, Users
 
-# A run of users is halved while its dense table would multiply the arithmetic of its links by more than this.
-_MOST_PADDING = 16
-
-
-@dataclass(frozen=True)
-class WholeStarMean:
-    """Whole stars from the similarity-weighted mean of all of a user's positive ratings; 0 without weight."""
+ROUTES = pa.schema({"user_id": pa.string(), "parts": pa.list_(pa.int64())})
+BLOCK_ITEMS = 64
 
-    scale: Scale
 
-    def encode(self, sims: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """What the similarity table holds for each link."""
-        return sims
+def score_tile(rule: WeightedMean, n: int, room: int):
+    """The task for one tile, which answers its asked pairs and lists each user's best ``n`` of its items."""
 
-    def is_seen(self, ratings: np.ndarray) -> np.ndarray:
-        """Which ratings keep their item off the user's list."""
-        return ratings != 0
-
-    def sums(self, cells: np.ndarray, sources: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        """One user's weighted rating sum and weight sum for each column of their rows of the table."""
-        liked = ratings > 0
-        return np.array([ratings * liked, liked]) @ cells
+    def run(rows: pa.Table, links: pa.Table) -> pa.Table:
+        return Tile(rule, rows, links, n).answers(room) if len(rows) and len(links) else ANSWERS.empty_table()
 
-    def n_used(self, cells: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        """How many ratings take part in each column's sums."""
-        return (cells[ratings > 0] != 0).sum(axis=0)
+    return run
 
-    def finish(self, weighted: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Scores from the sums."""
-        # Similarities have ten decimals, so a smaller sum is what floating point leaves of a true zero.
-        mean = np.divide(weighted, weights, out=np.zeros_like(weights), where=np.abs(weights) > 5e-11)
-        return np.where(rounded(mean, self.scale.decimals) == 0, 0.0, self.scale.whole_stars(mean))
 
+def route_users(rule: WeightedMean):
+    """The task that gives each user the ``parts`` of the catalogue that could beat their ``bar``.
 
-@dataclass(frozen=True)
-class NearestRatedMean:
-    """The clamped, weighted mean of a user's ratings of the ``k`` most similar items; else ``fallback``."""
+    A summary has the ``low`` and the ``high`` similarity of a ``neighbour`` to the ``n_items`` of a ``part`` that it
+    is linked with. Each part also has a summary without a neighbour, which counts all its items.
+    """
 
-    scale: Scale
-    k: int
-    fallback: float
+    def run(rows: pa.Table, summaries: pa.Table) -> pa.Table:
+        if not len(rows) or not len(summaries):
+            return ROUTES.empty_table()
+        users = Users.read(rows)
+        visitors, parts = map(np.concatenate, zip(*_open_parts(rule, users, _bars(rows, users), summaries)))
+        firsts = run_starts(visitors)
+        routes = pa.ListArray.from_arrays(np.append(firsts, len(parts)).astype(np.int32), parts)
+        return pa.table([users.ids.take(visitors[firsts]), routes], schema=ROUTES)
 
-    # A similarity of ten decimals takes 34 bits. The bits below it rank equal ones by their source.
-    SOURCE_BITS = 29
+    return run
 
-    def encode(self, sims: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """What the similarity table holds for each link: one integer, smaller for a nearer source."""
-        return sources - (np.rint(sims * 1e10).astype(np.int64) << self.SOURCE_BITS)
 
-    def is_seen(self, ratings: np.ndarray) -> np.ndarray:
-        """Which ratings keep their item off the user's list."""
-        return np.ones(len(ratings), bool)
+def _open_parts(rule: WeightedMean, users: Users, bars: np.ndarray, summaries: pa.Table) -> Iterator[tuple]:
+    """Users and the parts that they must visit, for one run of users after another."""
+    sizes = summaries.filter(summaries["neighbour"].is_null())
+    linked = summaries.drop_null().sort_by("neighbour")
+    parts, neighbours = sizes["part"].to_numpy(), linked["neighbour"].to_numpy()
+    columns = places(linked["part"].to_numpy(), parts)
+    has_gaps = linked["n_items"].to_numpy() < sizes["n_items"].to_numpy()[columns]
+    lows, highs = linked["low"].to_numpy(), linked["high"].to_numpy()
+    lows, highs = np.where(has_gaps, np.minimum(lows, 0), lows), np.where(has_gaps, np.maximum(highs, 0), highs)
+
+    rated, width = users.rated, len(parts)
+    starts = np.searchsorted(neighbours, rated.items)
+    lengths = (np.searchsorted(neighbours, rated.items, "right") - starts) * rule.votes(rated.ratings)
+    takes_any = bars < rule.fallback_bar
+    work = np.bincount(rated.owners, lengths, len(bars)) + takes_any * width
+    for first, stop in runs(work, np.arange(len(bars) + 1)):
+        own = rated.of(first, stop)
+        reached = ranges(starts[own], lengths[own])
+        keys = np.repeat(rated.owners[own] - first, lengths[own]) * width + columns[reached]
+        unlinked = np.flatnonzero(takes_any[first:stop])[:, None] * width + np.arange(width)
+        visits, slots = group(np.append(keys, unlinked), (stop - first) * width)
+        terms = Terms(slots[: len(keys)], np.repeat(rated.ratings[own], lengths[own]), lows[reached], highs[reached])
+        visits = visits[rule.may_beat(bars[first + visits // width], terms)]
+        yield first + visits // width, parts[visits % width]
+
+
+def _bars(rows: pa.Table, users: Users) -> np.ndarray:
+    if "bar" not in rows.column_names:
+        return np.full(len(users.ids), -np.inf)
+    return rows["bar"].take(pc.index_in(users.ids, rows["user_id"])).to_numpy()
 
-    def sums(self, cells: np.ndarray, sources: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        """One user's weighted rating sum and weight sum for each column of their rows of the table."""
-        keys = cells.T.copy()
-        if len(sources) > self.k:
-            keys.partition(self.k - 1, axis=1)
-            keys = keys[:, : self.k].copy()
-        rating_of = np.empty(sources.max(initial=0) + 1)
-        # A missing link has weight 0 and points at source 0, which must therefore hold a finite number.
-        rating_of[0] = 0
-        rating_of[sources] = ratings
-        weights = (keys >> self.SOURCE_BITS).astype(np.float64)
-        nearest_ratings = rating_of.take(keys & ((1 << self.SOURCE_BITS) - 1))
-        return -np.array([np.einsum("ij,ij->i", weights, nearest_ratings), np.einsum("ij->i", weights)])
 
-    def n_used(self, cells: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        """How many ratings take part in each column's sums."""
-        return np.minimum((cells != 0).sum(axis=0), self.k)
+@dataclass(frozen=True)
+class _Block:
+    """The ``sims`` of a run of items to the rated items that reach them, and the ratings of those, by ``owners``.
 
-    def finish(self, weighted: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Scores from the sums."""
-        mean = np.divide(weighted, weights, out=np.full_like(weights, self.fallback), where=weights > 0)
-        return np.clip(mean, self.scale.low, self.scale.high)
+    Each rating has its column of ``sims`` in ``columns``. A last one of 0, with a column of zeros, serves to pad rows.
+    """
 
+    first: int
+    sims: np.ndarray
+    owners: np.ndarray
+    columns: np.ndarray
+    ratings: np.ndarray
 
-Rule = WholeStarMean | NearestRatedMean
+    def padded(self, users: np.ndarray, n_cells: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of about ``n_cells``: the places of some of the users, and rows of their columns and ratings."""
+        starts = np.searchsorted(self.owners, users)
+        lengths = np.searchsorted(self.owners, users, "right") - starts
+        order = np.argsort(lengths, kind="stable")
+        for run in runs_of_similar_length(lengths[order], n_cells):
+            batch = order[run]
+            steps = np.arange(lengths[batch[-1]])
+            entries = np.where(steps < lengths[batch, None], starts[batch, None] + steps, -1)
+            yield batch, self.columns[entries], self.ratings[entries]
 
 
-def score_tile(rule: Rule, n: int, room: int):
-    """The task for one tile, which answers its asked pairs and lists each user's best ``n`` of its items.
+class _Marks:
+    """Pairs of a user and an item of the tile, to be read block by block."""
 
-    ``links`` has the block's packed links, and for each of its items one row with a ``tie_order``. A user whose
-    ratings and the items that they reach span more than ``room`` cells gets several lists.
-    """
+    def __init__(self, owners: np.ndarray, items: np.ndarray, targets: np.ndarray):
+        numbers = places(items, targets)
+        order = np.argsort(numbers)
+        self.owners, self.numbers = owners[order], numbers[order]
 
-    def run(rows: pa.Table, links: pa.Table) -> pa.Table:
-        if not len(rows) or not len(links):
-            return ANSWERS.empty_table()
-        tile = _Tile(rule, Users.read(rows), links, n, room)
-        return tile.users.answers(list(tile.answers(0, len(tile.users.ids))))
+    def within(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+        """The users, and their items' rows in the block."""
+        own = slice(*np.searchsorted(self.numbers, [block.first, block.first + len(block.sims)]))
+        return self.owners[own], self.numbers[own] - block.first
 
-    return run
 
+class Tile:
+    """A shard of the users with a part of the catalogue, whose items are numbered in the order that breaks ties.
 
-class _Tile:
-    """Holds the links sparsely, by source. Columns number the tile's items in the order that breaks ties."""
+    ``rows`` are those of :class:`Users`, with each user's ``bar`` if earlier parts have set one. ``links`` has the
+    part's packed links, and for each of its items one row with a ``tie_order``.
+    """
 
-    def __init__(self, rule: Rule, users: Users, links: pa.Table, n: int, room: int):
-        self.rule, self.users, self.n, self.room = rule, users, n, room
+    def __init__(self, rule: WeightedMean, rows: pa.Table, links: pa.Table, n: int):
+        self.rule, self.users = rule, Users.read(rows)
         self.targets = links.select(["item", "tie_order"]).drop_null().sort_by("tie_order")["item"].to_numpy()
-        rated_items, self.sources = distinct(users.rated.items)
-        rows = places(flat(links["neighbour"]), rated_items)
-        columns = np.repeat(places(links["item"].to_numpy(), self.targets), np.diff(bounds(links["neighbour"])))
-        used = np.argsort(rows)[np.count_nonzero(rows < 0) :]
-        self.link_starts = np.searchsorted(rows[used], np.arange(len(rated_items) + 1))
-        self.link_counts = np.diff(self.link_starts)
-        self.link_columns, self.link_sims = columns[used], flat(links["sim"])[used]
-        self.seen_columns = np.where(rule.is_seen(users.rated.ratings), places(users.rated.items, self.targets), -1)
-        self.asked_columns = places(users.asked.items, self.targets)
-
-    def answers(self, first: int, stop: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Score a run of users on a dense table of just the items that they rated by the items that those reach.
-
-        All other items tie, so only as many of them are added, in tie order, as a list could need.
-        """
-        own = self.users.rated.of(first, stop)
-        sources, rows = np.unique(self.sources[own], return_inverse=True)
-        links = ranges(self.link_starts[sources], self.link_counts[sources])
-        is_needed = np.zeros(len(self.targets), bool)
-        is_needed[self.link_columns[links]] = self.n > 0
-        n_unreached = self.n + np.diff(self.users.rated.starts[first : stop + 1]).max() if self.n else 0
-        is_needed[np.flatnonzero(~is_needed)[:n_unreached]] = True
-        is_needed[self.asked_columns[self.users.asked.of(first, stop)]] = True
-        columns = np.flatnonzero(is_needed)
-
-        n_terms = self.link_counts[self.sources[own]].sum() + len(rows) * n_unreached
-        is_wasteful = self.n and len(rows) * len(columns) > _MOST_PADDING * n_terms
-        if stop - first > 1 and (is_wasteful or len(sources) * len(columns) > self.room):
-            del links
-            yield from self.answers(first, (first + stop) // 2)
-            yield from self.answers((first + stop) // 2, stop)
-            return
-
-        link_rows = np.repeat(np.arange(len(sources)), self.link_counts[sources])
-        width = max(1, self.room // max(1, len(sources)))
-        for start in range(0, len(columns), width):
-            part = columns[start : start + width]
-            link_places = places(self.link_columns[links], part)
-            inside = link_places >= 0
-            cells = self.rule.encode(self.link_sims[links[inside]], link_rows[inside])
-            table = np.zeros((len(sources), len(part)), cells.dtype)
-            table[link_rows[inside], link_places[inside]] = cells
-            cuts = self.users.rated.starts[first + 1 : stop] - own.start
-            lists = list(zip(np.split(rows, cuts), np.split(self.users.rated.ratings[own], cuts)))
-            yield from self._asked_pairs(first, lists, table, part)
-            if self.n:
-                yield from self._lists(first, lists, table, part)
-
-    def _asked_pairs(self, first: int, lists: list, table: np.ndarray, columns: np.ndarray) -> Iterator[tuple]:
-        asked, own = self.users.asked, self.users.asked.of(first, first + len(lists))
-        found = places(self.asked_columns[own], columns)
-        owners, items, found = (values[found >= 0] for values in (asked.owners[own], asked.items[own], found))
-        askers, starts = np.unique(owners, return_index=True)
-        sums, n_used = [], []
-        for user, questions in zip(askers, np.split(found, starts[1:])):
-            sources, ratings = lists[user - first]
-            cells = table[sources[:, None], questions]
-            sums.append(self.rule.sums(cells, sources, ratings))
-            n_used.append(self.rule.n_used(cells, ratings))
-        if sums:
-            yield owners, items, self.rule.finish(*np.hstack(sums)), np.concatenate(n_used), np.zeros_like(owners)
-
-    def _lists(self, first: int, lists: list, table: np.ndarray, columns: np.ndarray) -> Iterator[tuple]:
-        rated = self.users.rated
-        for strip in strips(len(lists), len(columns)):
-            sums = [self.rule.sums(table.take(sources, axis=0), sources, ratings) for sources, ratings in lists[strip]]
-            scores = self.rule.finish(*np.stack(sums, axis=1))
-            scores[[not len(sources) for sources, _ in lists[strip]]] = -np.inf
-            top = first + strip.start
-            own = rated.of(top, first + strip.stop)
-            seen = places(self.seen_columns[own], columns)
-            scores[rated.owners[own][seen >= 0] - top, seen[seen >= 0]] = -np.inf
-            rows, best = best_cells(scores, self.n, self.rule.scale.decimals)
-            yield rows + top, self.targets[columns[best]], scores[rows, best], np.zeros_like(rows), ranks(rows)
+        rated, asked = self.users.rated, self.users.asked
+        is_seen, votes = rule.is_seen(rated.ratings), rule.votes(rated.ratings)
+        self.seen = _Marks(rated.owners[is_seen], rated.items[is_seen], self.targets)
+        self.asked = _Marks(asked.owners, asked.items, self.targets)
+
+        rated_items, sources = distinct(rated.items[votes])
+        order = np.argsort(rated.owners[votes] * len(rated_items) + sources)
+        self.owners, self.ratings = rated.owners[votes][order], rated.ratings[votes][order]
+        self.sources = sources[order]
+        self.by_source, self.n_raters = np.argsort(self.sources), np.bincount(self.sources)
+        self.rater_starts = np.cumsum(self.n_raters) - self.n_raters
+
+        numbers = places(links["item"].to_numpy(), self.targets)
+        links = links.take(np.argsort(numbers))
+        link_sources = places(flat(links["neighbour"]), rated_items)
+        used = np.flatnonzero(link_sources >= 0)
+        self.link_targets = np.repeat(np.sort(numbers), np.diff(bounds(links["neighbour"])))[used]
+        self.link_sources, self.link_sims = link_sources[used], flat(links["sim"])[used]
+
+        self.bars = np.where(np.diff(rated.starts) > 0, _bars(rows, self.users), np.inf)
+        self.takes_any = np.arange(len(self.bars))
+        self.best_scores = np.full((len(self.bars), min(n, len(self.targets))), -np.inf)
+        self.best_targets = np.zeros(self.best_scores.shape, np.int32)
+        self.n_blocks = self.n_visits = 0
+
+    def answers(self, room: int) -> pa.Table:
+        """Go through the blocks, counting them in ``n_blocks`` and the visits of users in ``n_visits``."""
+        found = []
+        for block in self._blocks(room):
+            found += self._answer_pairs(block)
+            if self.best_scores.size:
+                self._visit(block, self._visitors(block))
+            self.n_blocks += 1
+        users, ranks = np.nonzero(self.best_scores > -np.inf)
+        items, scores = self.targets[self.best_targets[users, ranks]], self.best_scores[users, ranks]
+        return self.users.answers([*found, (users, items, scores, np.zeros_like(users), ranks + 1)])
+
+    def _blocks(self, room: int) -> Iterator[_Block]:
+        """Runs of ``BLOCK_ITEMS``, shorter where their table could exceed ``room`` cells."""
+        link_starts = np.searchsorted(self.link_targets, np.arange(len(self.targets) + 1))
+        overflowing = np.flatnonzero(np.diff(link_starts // max(1, room // BLOCK_ITEMS)))
+        cuts = np.unique([*range(0, len(self.targets), BLOCK_ITEMS), *overflowing, *overflowing + 1, len(self.targets)])
+        column_of = np.empty(len(self.n_raters), np.intp)
+        for first, stop in zip(cuts, cuts[1:]):
+            links = slice(link_starts[first], link_starts[stop])
+            sources, columns = group(self.link_sources[links], len(column_of))
+            sims = np.zeros((stop - first, len(sources) + 1))
+            sims[self.link_targets[links] - first, columns] = self.link_sims[links]
+            column_of[sources] = np.arange(len(sources))
+            entries = np.sort(self.by_source[ranges(self.rater_starts[sources], self.n_raters[sources])])
+            columns = np.append(column_of[self.sources[entries]], len(sources))
+            yield _Block(first, sims, self.owners[entries], columns, np.append(self.ratings[entries], 0))
+
+    def _answer_pairs(self, block: _Block) -> Iterator[tuple[np.ndarray, ...]]:
+        askers, rows = self.asked.within(block)
+        for batch, columns, ratings in block.padded(askers, STRIP_CELLS):
+            cells = self.rule.encode(block.sims[rows[batch, None], columns])
+            items, n_used = self.targets[block.first + rows[batch]], self.rule.n_used(cells)
+            yield askers[batch], items, self.rule.scores(cells, ratings), n_used, np.zeros_like(batch)
+
+    def _visitors(self, block: _Block) -> np.ndarray:
+        """Of the users whose ratings reach the block, or whom any item would serve, those whose bar it may beat."""
+        self.takes_any = self.takes_any[self.bars[self.takes_any] < self.rule.fallback_bar]
+        users, visits = group(np.append(block.owners, self.takes_any), len(self.bars))
+        columns, lows, highs = block.columns[:-1], block.sims.min(axis=0), block.sims.max(axis=0)
+        terms = Terms(visits[: len(columns)], block.ratings[:-1], lows[columns], highs[columns])
+        return users[self.rule.may_beat(self.bars[users], terms)]
+
+    def _visit(self, block: _Block, users: np.ndarray) -> None:
+        """Score the block for some users, merge it into their lists and raise their bars."""
+        table, scores = self.rule.encode(block.sims), np.empty((len(users), len(block.sims)))
+        for batch, columns, ratings in block.padded(users, STRIP_CELLS // len(table)):
+            scores[batch] = self.rule.scores(table.take(columns, axis=1), ratings).T
+        raters, rows = self.seen.within(block)
+        raters = find(raters, users)
+        scores[raters[raters >= 0], rows[raters >= 0]] = -np.inf
+        self.n_visits += len(users)
+
+        is_better = rounded(scores, self.rule.scale.decimals) > self.bars[users, None]
+        gains = is_better.any(axis=1)
+        users, scores = users[gains], np.where(is_better[gains], scores[gains], -np.inf)
+        numbers = np.broadcast_to(block.first + np.arange(len(table)), scores.shape)
+        scores, numbers = np.hstack([self.best_scores[users], scores]), np.hstack([self.best_targets[users], numbers])
+        keys = -rounded(scores, self.rule.scale.decimals)
+        kept = np.arange(len(users))[:, None], np.argsort(keys, kind="stable")[:, : self.best_scores.shape[1]]
+        self.best_scores[users], self.best_targets[users] = scores[kept], numbers[kept]
+        self.bars[users] = np.maximum(self.bars[users], -keys[kept][:, -1])

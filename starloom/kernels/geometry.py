@@ -7,7 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.kernels.arrays import best_cells, bounds, matrix, ranks, rounded, strips
+from starloom.kernels.arrays import (
+    STRIP_CELLS,
+    best_cells,
+    bounds,
+    matrix,
+    ranges,
+    ranks,
+    rounded,
+    runs_of_similar_length,
+    strips,
+)
 
 MATCHES = pa.schema(
     {
@@ -19,6 +29,10 @@ MATCHES = pa.schema(
         "rk": pa.int32(),
     }
 )
+# Products of lengths are raised by this factor, which is more than rounding can add to a dot product.
+LENGTH_MARGIN = 1 + 1e-12
+# So many of the longest members for each wanted match set a query's first bar.
+_HEAD_PER_MATCH = 12
 
 
 def nearest_centre(centres: np.ndarray, vectors: pa.Array) -> pa.Array:
@@ -97,6 +111,11 @@ class Ranking:
         if self.n < 1:
             raise ValueError(f"a list needs at least one entry, not {self.n}")
 
+    @property
+    def slack(self) -> float:
+        """A score that is lower than another by this much cannot tie with it."""
+        return 2 * 10.0**-self.decimals
+
 
 def search_tile(ranking: Ranking):
     """The task for one tile: each query's best members, without those it must ``skip``."""
@@ -104,24 +123,62 @@ def search_tile(ranking: Ranking):
     def run(queries: pa.Table, members: pa.Table) -> pa.Table:
         if not len(queries) or not len(members):
             return MATCHES.empty_table()
-        members = members.sort_by("match_id")
-        left = np.column_stack([matrix(queries["vector"]), queries["offset"].to_numpy()])
-        right = np.vstack([matrix(members["match_vector"]).T, np.ones(len(members))])
-        skip_starts = bounds(queries["skip"])
-        skip_rows = np.repeat(np.arange(len(queries)), np.diff(skip_starts))
-        skip_columns = pc.index_in(pc.list_flatten(queries["skip"]), members["match_id"]).to_numpy().astype(np.intp)
-
-        found = []
-        for strip in strips(len(queries), len(members)):
-            scores = left[strip] @ right
-            if ranking.limits:
-                scores.clip(*ranking.limits, out=scores)
-            skipped = slice(skip_starts[strip.start], skip_starts[strip.stop])
-            scores[skip_rows[skipped] - strip.start, skip_columns[skipped]] = -np.inf
-            rows, columns = best_cells(scores, ranking.n, ranking.decimals)
-            found.append((rows + strip.start, columns, scores[rows, columns] + 0.0))
-        rows, columns, scores = map(np.concatenate, zip(*found))
-        ids = [queries["cluster"].take(rows), queries["query_id"].take(rows), members["match_id"].take(columns)]
-        return pa.table([*ids, scores, rounded(scores, ranking.decimals), ranks(rows)], schema=MATCHES)
+        return SearchTile(ranking, queries, members).matches()
 
     return run
+
+
+class SearchTile:
+    """Queries and members, the longest member first.
+
+    No score exceeds the query's offset plus the product of the two lengths. So once the longest members have set a bar,
+    or earlier tiles have, each query needs the members only down to some depth.
+    """
+
+    def __init__(self, ranking: Ranking, queries: pa.Table, members: pa.Table):
+        self.ranking, self.queries = ranking, queries
+        members = members.sort_by("match_id")
+        vectors = matrix(members["match_vector"])
+        lengths = np.linalg.norm(vectors, axis=1)
+        self.id_order = np.argsort(-lengths, kind="stable")
+        self.ids, self.lengths = members["match_id"].take(self.id_order), lengths[self.id_order]
+        self.left = np.column_stack([matrix(queries["vector"]), queries["offset"].to_numpy()])
+        self.right = np.vstack([vectors[self.id_order].T, np.ones(len(members))])
+        self.skip_starts = bounds(queries["skip"])
+        self.skip_columns = pc.index_in(pc.list_flatten(queries["skip"]), self.ids).to_numpy().astype(np.intp)
+
+    def depths(self) -> np.ndarray:
+        """For each query, how many of the members could reach or tie with its last place."""
+        n, bars = self.ranking.n, self.queries["bar"].to_numpy().copy()
+        head = _HEAD_PER_MATCH * n
+        if head < len(self.ids):
+            for strip in strips(len(bars), head):
+                scores = self._scores(np.arange(strip.start, strip.stop), head)
+                bars[strip] = np.maximum(bars[strip], np.partition(scores, head - n)[:, head - n])
+        bars -= self.ranking.slack
+        if self.ranking.limits:
+            bars[bars <= self.ranking.limits[0]] = -np.inf
+        reaches = np.linalg.norm(self.left[:, :-1], axis=1) * LENGTH_MARGIN
+        needed = np.divide(bars - self.left[:, -1], reaches, out=np.zeros(len(bars)), where=reaches > 0)
+        return np.searchsorted(-self.lengths, -needed, "right")
+
+    def matches(self) -> pa.Table:
+        """Score queries of like depth together."""
+        depths, found = np.maximum(self.depths(), 1), []
+        order = np.argsort(depths, kind="stable")
+        for run in runs_of_similar_length(depths[order], max(STRIP_CELLS, 32 * len(self.ids))):
+            scores = self._scores(order[run], depths[order[run]].max())
+            rows, columns = best_cells(scores, self.ranking.n, self.ranking.decimals, self.id_order)
+            found.append((order[run][rows], columns, scores[rows, columns] + 0.0))
+        rows, columns, scores = map(np.concatenate, zip(*found))
+        ids = [self.queries["cluster"].take(rows), self.queries["query_id"].take(rows), self.ids.take(columns)]
+        return pa.table([*ids, scores, rounded(scores, self.ranking.decimals), ranks(rows)], schema=MATCHES)
+
+    def _scores(self, rows: np.ndarray, depth: int) -> np.ndarray:
+        scores = self.left[rows] @ self.right[:, :depth]
+        if self.ranking.limits:
+            scores.clip(*self.ranking.limits, out=scores)
+        n_skipped = self.skip_starts[rows + 1] - self.skip_starts[rows]
+        columns = self.skip_columns[ranges(self.skip_starts[rows], n_skipped)]
+        scores[np.repeat(np.arange(len(rows)), n_skipped)[columns < depth], columns[columns < depth]] = -np.inf
+        return scores

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.kernels.arrays import distinct, matrix
+from starloom.kernels.arrays import distinct, matrix, runs_of_similar_length
 
 _LAYOUT_ARRAYS = {
     "codes": np.int64,
@@ -175,7 +175,7 @@ class BlockSteps:
 
         counts = block["counts"]
         starts = np.cumsum(counts) - counts
-        for batch in _runs_of_similar_count(counts):
+        for batch in runs_of_similar_length(counts, _BATCH_RATINGS):
             steps = np.arange(counts[batch][-1])
             is_real = steps < counts[batch, None]
             entries = np.where(is_real, starts[batch, None] + steps, 0)
@@ -214,12 +214,3 @@ def _cut(rows: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 def _joined(packed: pa.Array | pa.ChunkedArray, dtype: type | str) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), dtype)
-
-
-def _runs_of_similar_count(counts: np.ndarray) -> Iterator[slice]:
-    start = 0
-    while start < len(counts):
-        similar = np.searchsorted(counts, counts[start] * 3 // 2, side="right")
-        stop = min(similar, start + max(1, _BATCH_RATINGS // counts[start]))
-        yield slice(start, stop)
-        start = stop

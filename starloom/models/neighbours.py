@@ -1,7 +1,9 @@
 """Item-to-item models, which rate an item by the user's ratings of similar ones (Sarwar et al. 2001)."""
 
+import math
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,39 +11,51 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import LIST_LENGTH, N_NEIGHBOURS, NO_ANSWER, SCORE_DECIMALS, STARS, RatingScale
 from starloom.kernels.arrays import Scale
-from starloom.kernels.catalogue import NearestRatedMean, WholeStarMean
+from starloom.kernels.rules import NearestRatedMean, WeightedMean, WholeStarMean
 from starloom.operators import similarity
+from starloom.operators.catalogue_scoring import Catalogue, score_catalogue
 from starloom.operators.cleaning import PAIR
+from starloom.operators.keyed_tables import KeyedTable, fetch, load_keyed, save_keyed
 from starloom.operators.matrix import IS_WHOLE, MatrixShape, RatingMatrix
-from starloom.operators.neighbour_scoring import Request, score_in_tiles, vote_by_joins, vote_in_blocks
-from starloom.operators.relational import IdSet, lookup, matching
+from starloom.operators.nearest_items import nearest_items
+from starloom.operators.neighbour_scoring import Request, vote_by_joins, vote_in_blocks
+from starloom.operators.relational import lookup
 from starloom.session import concurrently
-from starloom.sources.scratch import materialize, materialize_and_measure
+from starloom.sources.scratch import materialize, materialize_and_measure, scratch_path
 from starloom.sources.versions import Version
 
 
 @dataclass(frozen=True)
 class NeighbourModel(ABC):
-    """Training ratings, ``links`` between similar items, and each item's ``tie_order`` in the ``catalogue``."""
+    """Training ratings, ``links`` between similar items, and each item's ``tie_order`` in the ``catalogue``.
+
+    A model without ``links`` derives from the ratings those that each use needs. A loaded one knows its ``layouts``.
+    """
 
     kind: ClassVar[str]
     # SQL for the value that stands beside an item in a list.
     list_value: ClassVar[str] = "int(score) AS score"
+    # The tables that are saved, and the column by which each is looked up.
+    saved_keys: ClassVar[Mapping[str, str]]
 
     matrix: RatingMatrix
-    links: DataFrame
+    links: DataFrame | None
     catalogue: DataFrame
     k: int | None
     scale: RatingScale = STARS
-    has_written_links: bool = False
+    layouts: Mapping[str, KeyedTable] = field(default_factory=dict)
 
     def save(self, folder: str) -> Self:
         """Replace the model in the folder in one step, and return it as loaded from there."""
-        spark, matrix = self.links.sparkSession, self.matrix
-        tables = {"items": matrix.items, "ratings": matrix.lists, "links": self.links, "catalogue": self.catalogue}
-        facts = {"kind": self.kind, "k": self.k, "scale": asdict(self.scale), "shape": asdict(matrix.shape)}
-        Version.latest(spark, folder).emptied().publish(self.kind, replace=tables, facts=facts)
-        return self.load(spark, folder)
+        matrix, shape = self.matrix, self.matrix.shape
+        tables = {"items": matrix.items, "ratings": matrix.lists, "catalogue": self.catalogue}
+        if "links" in self.saved_keys:
+            tables["links"] = self._all_links()
+        n_rows = {"items": shape.n_items, "ratings": shape.n_ratings, "catalogue": shape.n_items}
+        n_rows["links"] = shape.n_items * self.k if self.k else shape.most_links
+        facts = {"kind": self.kind, "k": self.k, "scale": asdict(self.scale), "shape": asdict(shape)}
+        save_keyed(folder, self.kind, tables, self.saved_keys, {name: 3 * n for name, n in n_rows.items()}, facts)
+        return self.load(self.catalogue.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -50,19 +64,25 @@ class NeighbourModel(ABC):
         model_class = NEIGHBOUR_MODELS.get(saved.facts.get("kind"))
         if model_class is None or not issubclass(model_class, cls):
             raise ValueError(f"{folder} holds no saved {cls.__name__}")
-        matrix = RatingMatrix(saved.table("items"), saved.table("ratings"), MatrixShape(**saved.facts["shape"]))
+        layouts = load_keyed(saved, model_class.saved_keys)
+        tables = {name: keyed.rows for name, keyed in layouts.items()}
+        matrix = RatingMatrix(tables["items"], tables["ratings"], MatrixShape(**saved.facts["shape"]))
         k, scale = saved.facts["k"], RatingScale(**saved.facts["scale"])
-        return model_class(matrix, saved.table("links"), saved.table("catalogue"), k, scale, has_written_links=True)
+        return model_class(matrix, tables.get("links"), tables["catalogue"], k, scale, layouts)
+
+    def for_lookups(self) -> Self:
+        """The model with its tables in buckets by id. A loaded one has them; any other is saved to scratch space."""
+        return self if self.layouts else self.save(scratch_path(self.catalogue.sparkSession, "model"))
 
     def computed(self) -> Self:
-        """Compute the similarities now. Until then, or until it is saved, a model computes what each use needs."""
-        writes = (lambda: materialize(self.links, "links"), lambda: materialize(self.catalogue, "catalogue"))
-        links, catalogue = concurrently(self.links.sparkSession, *writes)
-        return replace(self, links=links, catalogue=catalogue, has_written_links=True)
+        """Compute all similarities now, for a model that is used several times without being saved."""
+        writes = (lambda: materialize(self._all_links(), "links"), lambda: materialize(self.catalogue, "catalogue"))
+        links, catalogue = concurrently(self.catalogue.sparkSession, *writes)
+        return replace(self, links=links, catalogue=catalogue, layouts={})
 
     def similarities(self) -> DataFrame:
         """``item_id, neighbour_id, sim``."""
-        named = self.matrix.with_item_ids(similarity.unpacked(self.links), "item", "neighbour")
+        named = self.matrix.with_item_ids(similarity.unpacked(self._all_links()), "item", "neighbour")
         return named.select("item_id", "neighbour_id", "sim")
 
     def predict(self, requests: DataFrame) -> DataFrame:
@@ -79,7 +99,7 @@ class NeighbourModel(ABC):
     def for_users(self, users: DataFrame) -> Self:
         """The part of the model that the lists of some users need, so that making them costs by their number."""
         lists, sizes = materialize_and_measure(
-            matching(self.matrix.lists, users, "user_id"),
+            fetch(self.matrix.lists, users, "user_id", self.layouts),
             "lists",
             n_ratings="sum(size(items))",
             n_partial_lists=f"count_if(NOT {IS_WHOLE})",
@@ -97,6 +117,9 @@ class NeighbourModel(ABC):
     def _score(self, request: Request) -> DataFrame:
         """Apply the model's scoring operator."""
 
+    def _all_links(self) -> DataFrame:
+        return self.links
+
     def _stars(self) -> Scale:
         return Scale(self.scale.low, self.scale.high, SCORE_DECIMALS)
 
@@ -120,11 +143,12 @@ class NearestItems(NeighbourModel):
     """
 
     kind = "nearest"
+    saved_keys = {"items": "item", "ratings": "user_id", "catalogue": "item", "links": "neighbour"}
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, k: int = N_NEIGHBOURS, scale: RatingScale = STARS) -> Self:
         """Define the model on the ratings."""
-        links = matrix.with_item_ids(similarity.nearest_items(matrix, k), "item", "neighbour")
+        links = matrix.with_item_ids(nearest_items(matrix, k), "item", "neighbour")
         return cls(matrix, links, matrix.appearance_order(), k, scale)
 
     def similarities(self) -> DataFrame:
@@ -135,22 +159,35 @@ class NearestItems(NeighbourModel):
         """The model that a fit with fewer neighbours would give."""
         if k > self.k:
             raise ValueError(f"the model has only {self.k} neighbours per item")
-        return replace(self, links=self.links.where(f"rk <= {k}"), k=k)
+        return replace(self, links=self.links.where(f"rk <= {k}"), k=k, layouts={})
 
     def for_users(self, users: DataFrame) -> Self:
         """Also cuts the links to those of the items that the users rated, and the catalogue to what those reach."""
         matrix = super().for_users(users).matrix
         rated = matrix.lists.selectExpr("explode(items) AS neighbour")
-        links = materialize(matching(self.links, rated, "neighbour"), "links")
-        reached = IdSet.of(links.select("item").distinct(), "item")
-        matrix = replace(matrix, items=reached.filter(matrix.items), shape=replace(matrix.shape, n_items=reached.count))
-        return replace(self, matrix=matrix, links=links, catalogue=reached.filter(self.catalogue))
+        links = fetch(self.links, rated, "neighbour", self.layouts)
+        links, size = materialize_and_measure(links, "links", n="count(*)")
+        items, catalogue = (fetch(table, links, "item", self.layouts) for table in (matrix.items, self.catalogue))
+        matrix = replace(matrix, items=items, shape=replace(matrix.shape, n_items=min(size["n"], matrix.shape.n_items)))
+        return replace(self, matrix=matrix, links=links, catalogue=catalogue)
 
     def recommend_from(self, ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """:meth:`recommend` for users outside the model, from their own distinct ratings."""
         outsiders = replace(self, matrix=self.matrix.with_other_users(ratings))
         return outsiders.recommend(n)
 
+    def highest_means(self, ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+        """``user_id, item_id, mean``: for any users' distinct ratings, the ``n`` unrated items of highest raw mean.
+
+        Ties go by item id. Only these leave a task, also if the rated items are the neighbours of a whole catalogue.
+        """
+        matrix = self.matrix.with_other_users(ratings)
+        links = self.links.selectExpr("item", "array(neighbour) AS neighbour", "array(sim) AS sim")
+        catalogue = Catalogue(_by_id(matrix), links, matrix.shape.n_items * self.k)
+        rule = WeightedMean(Scale(-math.inf, math.inf, SCORE_DECIMALS))
+        means = score_catalogue(Request(matrix.lists, matrix.shape, n=_checked_length(n)), catalogue, rule)
+        return matrix.with_item_ids(means, "item").selectExpr(*PAIR, "score AS mean")
+
     def explain(self, pairs: DataFrame) -> DataFrame:
         """Say what each distinct ``user_id, item_id`` that has a prediction owes it to.
 
@@ -185,7 +222,33 @@ class NearestItems(NeighbourModel):
         return vote_in_blocks(ordinary, links, self.k, stars).unionByName(vote_by_joins(very_active, links, stars))
 
 
-class AllItems(NeighbourModel):
+class UnprunedModel(NeighbourModel):
+    """A model in which any two items with a common rater are linked, by a similarity that is the same both ways."""
+
+    def for_users(self, users: DataFrame) -> Self:
+        """A model without links computes only those of the items that the users rated."""
+        chosen = super().for_users(users)
+        if self.links is not None:
+            return chosen
+        outward = similarity.unpacked(self._derived(chosen.matrix.lists.selectExpr("explode(items) AS item")))
+        inward = outward.selectExpr("neighbour AS item", "array(item) AS neighbour", "array(sim) AS sim")
+        return replace(chosen, links=materialize(inward, "links"))
+
+    @abstractmethod
+    def _derived(self, asked: DataFrame | None = None) -> DataFrame:
+        """Compute packed links from the ratings, all of them or those ``asked`` for."""
+
+    def _all_links(self) -> DataFrame:
+        return self._derived() if self.links is None else self.links
+
+    def _score_by(self, rule: WeightedMean, request: Request) -> DataFrame:
+        is_written = self.links is not None
+        links = self.links if is_written else self._derived(None if request.n else request.asked)
+        items = self.catalogue if request.n else _by_id(self.matrix)
+        return score_catalogue(request, Catalogue(items, links, self.matrix.shape.most_links, is_written), rule)
+
+
+class AllItems(UnprunedModel):
     """Keeps the cosine of every related pair of items, negative ones and each item with itself included.
 
     Predictions and lists are those of :class:`NearestItems` with every item as a neighbour, except that a
@@ -193,40 +256,46 @@ class AllItems(NeighbourModel):
     """
 
     kind = "full"
+    saved_keys = {"items": "item", "ratings": "user_id", "catalogue": "item", "links": "item"}
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, scale: RatingScale = STARS) -> Self:
         """Define the model on the ratings."""
-        return cls(matrix, similarity.all_cosines(matrix), matrix.appearance_order(), None, scale)
+        return cls(matrix, None, matrix.appearance_order(), None, scale)
+
+    def _derived(self, asked: DataFrame | None = None) -> DataFrame:
+        return similarity.all_cosines(self.matrix, asked)
 
     def _score(self, request: Request) -> DataFrame:
-        if not request.n:
-            links = self.links if self.has_written_links else similarity.all_cosines(self.matrix, request.asked)
-            return score_in_tiles(request, links, _by_id(self.matrix), WholeStarMean(self._stars()))
-        eligible = request.lists.where("array_max(ratings) > 0").select("user_id")
-        request = replace(request, lists=request.lists.join(eligible, "user_id", "left_semi"))
-        return score_in_tiles(request, self.links, self.catalogue, WholeStarMean(self._stars()))
+        if request.n:
+            eligible = request.lists.where("array_max(ratings) > 0").select("user_id")
+            request = replace(request, lists=request.lists.join(eligible, "user_id", "left_semi"))
+        return self._score_by(WholeStarMean(self._stars()), request)
 
 
-class CommonRaterItems(NeighbourModel):
+class CommonRaterItems(UnprunedModel):
     """Measures similarity over common raters only, and uses the ``k`` nearest of the items that a user rated.
 
     An ``estimate`` is their similarity-weighted mean rating, or the mean of all ratings if none is similar,
     clamped to the scale and not rounded. Lists hold the unrated items of highest estimate, ties by id.
+    The model is saved as its ratings, ``k`` and scale, without a single similarity.
     """
 
     kind = "corated"
     list_value = "score AS estimate"
+    saved_keys = {"items": "item", "ratings": "user_id", "catalogue": "item"}
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, k: int = N_NEIGHBOURS, scale: RatingScale = STARS) -> Self:
         """Define the model on the ratings."""
-        return cls(matrix, _positive_cosines(matrix), _by_id(matrix), k, scale)
+        return cls(matrix, None, _by_id(matrix), k, scale)
+
+    def _derived(self, asked: DataFrame | None = None) -> DataFrame:
+        links = similarity.common_rater_cosines(self.matrix, asked, min_sim=similarity.SMALLEST_POSITIVE)
+        return links.drop("n_common")
 
     def _score(self, request: Request) -> DataFrame:
-        rule = NearestRatedMean(self._stars(), self.k, self.matrix.shape.mean_rating)
-        links = self.links if self.has_written_links or request.n else _positive_cosines(self.matrix, request.asked)
-        return score_in_tiles(request, links, self.catalogue, rule)
+        return self._score_by(NearestRatedMean(self._stars(), self.k, self.matrix.shape.mean_rating), request)
 
     def _as_prediction(self, answered: DataFrame) -> DataFrame:
         shape = self.matrix.shape
@@ -237,10 +306,6 @@ class CommonRaterItems(NeighbourModel):
 NEIGHBOUR_MODELS = {model.kind: model for model in (NearestItems, AllItems, CommonRaterItems)}
 
 
-def _positive_cosines(matrix: RatingMatrix, asked: DataFrame | None = None) -> DataFrame:
-    return similarity.common_rater_cosines(matrix, asked, min_sim=similarity.SMALLEST_POSITIVE).drop("n_common")
-
-
 def _by_id(matrix: RatingMatrix) -> DataFrame:
     return matrix.items.selectExpr("item", "item AS tie_order")
 

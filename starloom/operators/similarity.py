@@ -19,7 +19,7 @@ from starloom.functions.stars import round_to
 from starloom.kernels.products import Measure, multiply_block
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.matrix import MatrixShape, RatingMatrix
-from starloom.operators.relational import matching, top_n
+from starloom.operators.relational import matching
 from starloom.sources.scratch import materialize, materialize_and_measure
 
 SMALLEST_POSITIVE = 10.0**-SIMILARITY_DECIMALS / 2
@@ -28,22 +28,14 @@ _LEAST_PRODUCTS = 2_000_000
 _MOST_PRODUCTS = 1_000_000_000
 
 
-def nearest_items(matrix: RatingMatrix, k: int) -> DataFrame:
-    """Rows of ``item, neighbour, sim, rk``: each item's ``k`` others of highest positive cosine, ties by id."""
-    if k < 1:
-        raise ValueError(f"an item needs at least one neighbour, not {k}")
-    measure = Measure(SIMILARITY_DECIMALS, min_sim=SMALLEST_POSITIVE, largest=k)
-    links = unpacked(_cosines(matrix, matrix.lists, measure))
-    return top_n(links.where("item <> neighbour"), ["item"], [F.desc("sim"), "neighbour"], k)
-
-
 def all_cosines(matrix: RatingMatrix, asked: DataFrame | None = None) -> DataFrame:
     """Packed links for every ordered pair whose cosine is not 0, an item with itself included.
 
     Given distinct ``user_id, item`` as ``asked``, only the links from those items to their users' rated ones.
+    Given just the column ``item``, all links from those items.
     """
     measure = Measure(SIMILARITY_DECIMALS, without_zeros=True)
-    return _cosines(matrix, matrix.lists, measure, asked)
+    return cosines(matrix, matrix.lists, measure, asked)
 
 
 def common_rater_cosines(matrix: RatingMatrix, asked: DataFrame | None = None, **selection) -> DataFrame:
@@ -52,7 +44,7 @@ def common_rater_cosines(matrix: RatingMatrix, asked: DataFrame | None = None, *
     ``asked`` limits the pairs as in :func:`all_cosines`, and ``selection`` by the fields of :class:`Measure`.
     """
     measure = Measure(SIMILARITY_DECIMALS, over_common_raters=True, **selection)
-    return _cosines(matrix, matrix.lists.withColumn("weights", F.col("ratings")), measure, asked)
+    return cosines(matrix, matrix.lists.withColumn("weights", F.col("ratings")), measure, asked)
 
 
 def estimate_similar_pairs(
@@ -73,7 +65,7 @@ def estimate_similar_pairs(
     )
     raised = f"transform(kept.weights, weight -> signum(weight) * greatest(abs(weight), {resolution}D))"
     lists = thinned.selectExpr("user_id", "n_ratings", "kept.items AS items", f"{raised} AS weights")
-    return _cosines(matrix, lists, Measure(SIMILARITY_DECIMALS, min_sim=min_sim, later_items_only=True))
+    return cosines(matrix, lists, Measure(SIMILARITY_DECIMALS, min_sim=min_sim, later_items_only=True))
 
 
 def unpacked(links: DataFrame) -> DataFrame:
@@ -82,7 +74,17 @@ def unpacked(links: DataFrame) -> DataFrame:
     return links.selectExpr("item", f"inline(arrays_zip({arrays}))")
 
 
-def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure, asked: DataFrame | None = None) -> DataFrame:
+def fits_one_block(matrix: RatingMatrix) -> bool:
+    """Whether a task could hold all lists, so that none is ever sent to more blocks than there are cores."""
+    return not matrix.shape.n_partial_lists and 2 * matrix.shape.n_ratings <= task_capacity(matrix.lists.sparkSession)
+
+
+def weighted_entries(lists: DataFrame) -> DataFrame:
+    """Packed lists as rows of ``user_id, n_ratings, item, weight``."""
+    return lists.selectExpr("user_id", "n_ratings", "inline(arrays_zip(items, weights)) AS (item, weight)")
+
+
+def cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure, asked: DataFrame | None = None) -> DataFrame:
     """Multiply ``lists``, the matrix's rows with ``weights`` for ``items``, by their transpose.
 
     Of the plans that keep every task within its capacity, this takes the one that copies lists least often.
@@ -90,7 +92,7 @@ def _cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure, asked: Da
     shape, room = matrix.shape, task_capacity(lists.sparkSession) // 2
     n_parts = math.ceil(2 * shape.n_ratings / room)
     if asked is None and not shape.n_partial_lists:
-        if shape.n_ratings <= room:
+        if fits_one_block(matrix):
             return _by_whole_lists(lists, shape, measure)
         if 2 * n_parts < shape.n_products / shape.n_ratings and shape.longest_item <= room / 4:
             return _by_tiles(lists, n_parts, measure)
@@ -106,7 +108,7 @@ def _by_whole_lists(lists: DataFrame, shape: MatrixShape, measure: Measure) -> D
 
 def _by_tiles(lists: DataFrame, n_parts: int, measure: Measure) -> DataFrame:
     """The items fall into a few parts, any two of which fit a task; a task multiplies one part by another."""
-    segments = materialize(_segments(_entries(lists), f"pmod(hash(item), {n_parts})"), "segments")
+    segments = materialize(_segments(weighted_entries(lists), f"pmod(hash(item), {n_parts})"), "segments")
     visits = segments.join(segments.toDF("user_id", "other_part", "items", "weights"), "user_id")
     tiles = visits.withColumn("block", F.expr(f"block * {n_parts} + other_part")).drop("user_id", "other_part")
     return _multiply(tiles, n_parts**2, measure)
@@ -115,7 +117,7 @@ def _by_tiles(lists: DataFrame, n_parts: int, measure: Measure) -> DataFrame:
 def _by_pieces(lists: DataFrame, shape: MatrixShape, room: int, measure: Measure, asked: DataFrame | None) -> DataFrame:
     """At any size: blocks of so few items that their raters' lists fit a task, and hot items cut into pieces.
 
-    Items that nobody ``asked`` about get no block. The others' blocks also get the askers' lists, as wishes.
+    Items that nobody ``asked`` about get no block. The others' blocks also get any askers' lists, as wishes.
     """
     n_blocks = count_blocks(lists.sparkSession, shape.n_products, room, _LEAST_PRODUCTS)
 
@@ -124,11 +126,12 @@ def _by_pieces(lists: DataFrame, shape: MatrixShape, room: int, measure: Measure
         block = f"int(pmod(block + {row_shift}, {n_blocks})) AS block"
         return segments.join(lists, "user_id").selectExpr(block, "own_items", "own_weights", "items", "weights")
 
-    entries = _entries(lists) if asked is None else matching(_entries(lists), asked, "item")
+    has_wishes = asked is not None and "user_id" in asked.columns
+    entries = weighted_entries(lists) if asked is None else matching(weighted_entries(lists), asked, "item")
     pieces = entries.groupBy("item").agg(F.expr(f"ceil(sum(n_ratings) / {room}) AS n_pieces"))
     hot, measured = materialize_and_measure(pieces.where("n_pieces > 1"), "hot_items", n_items="count(*)")
     ordinary = visits(entries.join(hot, "item", "left_anti"))
-    if asked is not None:
+    if has_wishes:
         wishes = visits(asked.join(hot, "item", "left_anti").withColumn("weight", F.lit(0.0)))
         ordinary = ordinary.withColumn("is_wish", F.lit(False)).union(wishes.withColumn("is_wish", F.lit(True)))
     whole = _multiply(ordinary, n_blocks, measure)
@@ -138,17 +141,13 @@ def _by_pieces(lists: DataFrame, shape: MatrixShape, room: int, measure: Measure
     by_rater, by_row = "pmod(hash(user_id), n_pieces)", f"if(n_ratings > {room}, hash(items), 0)"
     partial = _multiply(visits(entries.join(hot, "item"), by_rater, by_row), n_blocks, measure, finished=False)
     sums = unpacked(partial)
-    if asked is not None:
-        rated = _entries(lists).selectExpr("user_id", "item AS neighbour")
+    if has_wishes:
+        rated = weighted_entries(lists).selectExpr("user_id", "item AS neighbour")
         wanted = asked.join(hot, "item").join(rated, "user_id").select("item", "neighbour").distinct()
         sums = sums.join(wanted, ["item", "neighbour"], "left_semi")
     return whole.unionByName(_finish(sums, measure))
 
 
-def _entries(lists: DataFrame) -> DataFrame:
-    return lists.selectExpr("user_id", "n_ratings", "inline(arrays_zip(items, weights)) AS (item, weight)")
-
-
 def _segments(entries: DataFrame, block: str) -> DataFrame:
     """``user_id, block, own_items, own_weights``: each user's entries, packed per block."""
     grouped = entries.groupBy("user_id", F.expr(f"{block} AS block"))

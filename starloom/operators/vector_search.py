@@ -1,8 +1,9 @@
 """Each query's best matches in a catalogue of vectors, by dot product.
 
-Scores are matrix products inside bounded tiles, and only a query's best few leave a tile. An exact search scores
-the whole catalogue. An approximate one, at every size, clusters it into cells and scores only the few most
-promising cells of each query. Cells with too many members or too many visitors are cut into several tiles.
+Scores are matrix products inside bounded tiles, and only a query's best few leave a tile. An exact search takes
+the longest vectors first, and a query stops where the rest are too short to matter (LEMP; Teflioudi et al. 2015).
+An approximate one, at every size, clusters the catalogue into cells and scores only the few most promising cells of
+each query. Cells with too many members or too many visitors are cut into several tiles.
 """
 
 import math
@@ -16,16 +17,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.defaults import SEED, SIMILARITY_DECIMALS
 from starloom.functions.vectors import norm
-from starloom.kernels.geometry import MATCHES, Clusters, Ranking, search_tile
+from starloom.kernels.geometry import LENGTH_MARGIN, MATCHES, Clusters, Ranking, search_tile
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.clustering import assign, kmeans_centres, summarise
-from starloom.operators.relational import top_n
-from starloom.sources.scratch import materialize
+from starloom.operators.relational import lookup, top_n, with_position
+from starloom.sources.scratch import materialize, materialize_and_measure
 
 # A catalogue of n vectors gets this many times the root of n cells, so both levels of the index grow alike.
 CELLS_PER_ROOT = 2
 # So many queries are also searched exactly, to measure how many cells the wanted recall takes.
 TRIAL_QUERIES = 512
+# Each bucket of an exact search has this many times the vectors of the one before.
+BUCKET_GROWTH = 4
 _LEAST_SCORES = 8_000_000
 
 
@@ -40,8 +43,48 @@ def best_matches(
     """
     if "cluster" not in queries.columns:
         queries, catalogue = (side.withColumn("cluster", F.lit(0)) for side in (queries, catalogue))
-    found, is_final = _search_clusters(queries, catalogue, ranking, excluded)
-    return found if is_final else _ranked(found, ["cluster", "query_id"], ranking)
+    census = _Census.of(queries, catalogue)
+    if max(census.sizes) <= census.tile_side:
+        return _search_clusters(queries, catalogue, census, ranking, excluded)
+    return longest_first(queries, catalogue, ranking, census.tile_side, excluded).matches
+
+
+@dataclass(frozen=True)
+class PrunedSearch:
+    """The ``matches`` of an exact search, and how many pairs of a query and a vector met in a tile to find them."""
+
+    matches: DataFrame
+    n_pairs: int
+
+
+def longest_first(
+    queries: DataFrame, catalogue: DataFrame, ranking: Ranking, first_size: int, excluded: DataFrame | None = None
+) -> PrunedSearch:
+    """:func:`best_matches` in growing buckets of ever shorter vectors, for nonempty catalogues with a ``cluster``.
+
+    After each bucket, a query's last match is its ``bar``. By the Cauchy-Schwarz inequality it need not be sent to any
+    further tile once its length times that of the longest vector left falls short of the bar. Ties are searched on.
+    """
+    key, lowest = ["cluster", "query_id"], (ranking.limits or [-math.inf])[0]
+    placed = with_position(catalogue.withColumn("length", norm("vector")), [F.desc("length"), "match_id"], ["cluster"])
+    bucket = f"int(log({BUCKET_GROWTH}, 1 + {BUCKET_GROWTH - 1} * (position DIV {first_size} + 0.5))) AS bucket"
+    placed, size = materialize_and_measure(placed.selectExpr("*", bucket), "buckets", last="max(bucket)")
+
+    seekers, best, n_pairs = queries.withColumn("bar", F.lit(-math.inf)), None, 0
+    for number in range(size["last"] + 1):
+        members = placed.where(F.col("bucket") == number)
+        radii = members.groupBy("cluster").agg(F.max("length").alias("radius"), F.count("*").alias("n_members"))
+        reach = F.greatest(norm("vector") * F.col("radius") * LENGTH_MARGIN + F.col("offset"), F.lit(lowest))
+        seekers = lookup(seekers, radii, "cluster").where(reach + ranking.slack >= F.col("bar"))
+        seekers, measured = materialize_and_measure(seekers, "seekers", n_pairs="sum(n_members)")
+        if best is not None and not measured["n_pairs"]:
+            break
+        n_pairs += measured["n_pairs"]
+        found = _search_clusters(seekers, members, _Census.of(seekers, members), ranking, excluded)
+        best = materialize(_ranked(found if best is None else found.unionByName(best), key, ranking), "best")
+        bars = best.where(F.col("rk") == ranking.n).selectExpr(*key, "score AS bar")
+        seekers = seekers.select(queries.columns).join(bars, key, "left").fillna({"bar": -math.inf})
+    return PrunedSearch(best, n_pairs)
 
 
 def nearly_best_matches(
@@ -53,7 +96,7 @@ def nearly_best_matches(
         return queries.sparkSession.createDataFrame([], from_arrow_schema(MATCHES))
     index = CellIndex.build(catalogue, n_members)
     visits = index.visits(queries, index.probes_needed(queries, ranking, miss_rate, excluded), ranking.n)
-    found, _ = _search_clusters(visits, index.members, ranking, excluded)
+    found = _search_clusters(visits, index.members, _Census.of(visits, index.members), ranking, excluded)
     return _ranked(found, ["query_id"], ranking)
 
 
@@ -118,17 +161,29 @@ def _ranked(found: DataFrame, within: list[str], ranking: Ranking) -> DataFrame:
     return top_n(found, within, [F.desc("rounded"), "match_id"], ranking.n)
 
 
-def _search_clusters(
-    visits: DataFrame, members: DataFrame, ranking: Ranking, excluded: DataFrame | None
-) -> tuple[DataFrame, bool]:
-    """Score each visit against the members of its cluster; also tell whether it met them all in a single tile."""
-    spark = visits.sparkSession
-    rows = visits.selectExpr("cluster", "NULL AS width").union(members.selectExpr("cluster", "size(vector)"))
-    counted = rows.groupBy("cluster").agg(F.count_if(F.isnull("width")), F.count("width"), F.max("width")).collect()
-    counts = {cluster: (n_visits, n_members) for cluster, n_visits, n_members, _ in counted}
-    visitors, sizes = zip(*(counts.get(cluster, (0, 0)) for cluster in range(max(counts, default=0) + 1)))
-    tile_side = max(1, task_capacity(spark) // (8 * max((width or 1 for *_, width in counted), default=1)))
+@dataclass(frozen=True)
+class _Census:
+    """For each cluster its number of visitors and of members, and how many vectors make the side of a tile."""
+
+    visitors: tuple[int, ...]
+    sizes: tuple[int, ...]
+    tile_side: int
+
+    @classmethod
+    def of(cls, visits: DataFrame, members: DataFrame) -> "_Census":
+        rows = visits.selectExpr("cluster", "NULL AS width").union(members.selectExpr("cluster", "size(vector)"))
+        counted = rows.groupBy("cluster").agg(F.count_if(F.isnull("width")), F.count("width"), F.max("width")).collect()
+        counts = {cluster: (n_visits, n_members) for cluster, n_visits, n_members, _ in counted}
+        visitors, sizes = zip(*(counts.get(cluster, (0, 0)) for cluster in range(max(counts, default=0) + 1)))
+        widest = max((width or 1 for *_, width in counted), default=1)
+        return cls(visitors, sizes, max(1, task_capacity(visits.sparkSession) // (8 * widest)))
+
 
+def _search_clusters(
+    visits: DataFrame, members: DataFrame, census: _Census, ranking: Ranking, excluded: DataFrame | None
+) -> DataFrame:
+    """The best matches of each visit in every tile of its cluster. A visit may come with a ``bar`` to reach."""
+    spark, visitors, sizes, tile_side = visits.sparkSession, census.visitors, census.sizes, census.tile_side
     work = sum(count * size for count, size in zip(visitors, sizes))
     n_tasks = count_blocks(spark, work, most=max(tile_side**2, _LEAST_SCORES), least=_LEAST_SCORES)
     n_tasks = max(n_tasks, math.ceil(sum(visitors) / max(8 * tile_side, _LEAST_SCORES / 8)))
@@ -148,10 +203,11 @@ def _search_clusters(
     members = members.selectExpr("*", f"explode(sequence(0, {n_shards} - 1)) AS shard")
 
     tile = f"{first_tile} + shard * {n_parts} + part AS block"
-    tiles = by_block(visits.selectExpr(tile, "cluster", "query_id", "vector", "offset", "skip"), n_tasks).cogroup(
+    bar = "bar" if "bar" in visits.columns else "double('-inf') AS bar"
+    tiles = by_block(visits.selectExpr(tile, "cluster", "query_id", "vector", "offset", bar, "skip"), n_tasks).cogroup(
         by_block(members.selectExpr(tile, "match_id", "vector AS match_vector"), n_tasks)
     )
-    return tiles.applyInArrow(search_tile(ranking), from_arrow_schema(MATCHES)), max(parts) == 1
+    return tiles.applyInArrow(search_tile(ranking), from_arrow_schema(MATCHES))
 
 
 def _with_skip_lists(visits: DataFrame, members: DataFrame, excluded: DataFrame | None) -> DataFrame:

@@ -1,8 +1,13 @@
-"""What a factor model has to score when some items are the neighbours of a whole catalogue."""
+"""The candidates that are left when some items are the neighbours of a whole catalogue."""
+
+import pytest
 
 from starloom.models.factors import FactorModels, ModelInfo
+from starloom.models.neighbours import NearestItems
+from starloom.operators.matrix import RatingMatrix
 from starloom.plans.hybrid import factor_candidates
-from tests.support import RATINGS, assert_same_rows
+from tests import brute_force
+from tests.support import RATINGS, assert_same_rows, shuffled
 
 
 def test_a_hub_proposes_only_the_best_of_the_catalogue(spark, as_on_a_cluster):
@@ -22,3 +27,19 @@ def test_a_hub_proposes_only_the_best_of_the_catalogue(spark, as_on_a_cluster):
     found = factor_candidates(spark.createDataFrame(pairs, RATINGS), links, models, "shop", 2)
     expected = {"up": [298, 297, 149, 148], "down": [1, 2, 7]}
     assert_same_rows(found, [(user, f"i{n}") for user, own in expected.items() for n in own])
+
+
+@pytest.mark.parametrize("n_items", [100, 400])
+def test_two_hubs_cost_their_raters_no_row_for_each_item(spark, n_items):
+    rows = [(f"u{n}", item, 1.0 + n * k % 5) for n in range(n_items) for k, item in enumerate([f"i{n}", "x", "y"])]
+    model = NearestItems.fit(RatingMatrix.build(spark.createDataFrame(rows, RATINGS)), 2).computed()
+    raters = {f"r{n}": {"x": 1.0 + n % 5, "y": 1.0 + n % 4, f"i{n}": 0.0} for n in range(100)}
+    ratings = [(user, *rating) for user, own in raters.items() for rating in own.items()]
+    found = model.highest_means(spark.createDataFrame(ratings, RATINGS), 3)
+
+    sims, expected = brute_force.Neighbours(rows, "nearest", 2).sims, []
+    for user, own in raters.items():
+        means = {i: sum(s[hub] * own[hub] for hub in "xy") / sum(s.values()) for i, s in sims.items() if i not in own}
+        expected += [(user, item, means[item]) for item in sorted(means, key=lambda i: (-round(means[i], 9), i))[:3]]
+    assert_same_rows(found, expected)
+    assert shuffled(found) < 15 * (len(raters) + n_items)

@@ -35,7 +35,8 @@ def test_the_best_cells_ignore_noise_below_the_precision(n):
         for column in np.argsort(-scores, kind="stable")[:n]
         if scores[column] > -np.inf
     ]
-    assert list(zip(*arrays.best_cells(exact + random.normal(0, 1e-12, exact.shape), n, 9))) == expected
+    noisy = exact + random.normal(0, 1e-12, exact.shape)
+    assert list(zip(*arrays.best_cells(noisy, n, 9, np.arange(12)))) == expected
 
 
 def test_runs_cover_every_row_once_whatever_their_cost():

@@ -1,7 +1,6 @@
 """The three item-to-item models against brute force, on odd rows and on every path."""
 
 import itertools
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,10 +8,10 @@ import pytest
 from starloom.models.neighbours import AllItems, CommonRaterItems, NearestItems, NeighbourModel
 from starloom.operators import similarity
 from starloom.operators.blocks import CAPACITY_SETTING
+from starloom.operators.catalogue_scoring import count_tiles
 from starloom.operators.matrix import MatrixShape, RatingMatrix
-from starloom.operators.neighbour_scoring import count_tiles
 from tests import brute_force
-from tests.support import RATINGS, assert_same_rows, odd_ratings, settings, shuffled
+from tests.support import RATINGS, assert_same_rows, bytes_shuffled_by, odd_ratings, settings
 
 ROWS = odd_ratings()
 K = 4
@@ -55,7 +54,7 @@ def test_an_unsaved_model_predicts_from_only_the_similarities_that_it_needs(spar
     expected = brute_force.Neighbours(ROWS, kind, K)
     pairs = list(itertools.product([*expected.by_user, "stranger"], expected.by_item))[::7]
     with settings(spark, {CAPACITY_SETTING: capacity}):
-        model = replace(FITS[kind](matrix_of(spark, ROWS)), links=None)
+        model = FITS[kind](matrix_of(spark, ROWS))
         answers = model.predict(spark.createDataFrame(pairs, "user_id string, item_id string"))
         assert_same_rows(
             answers.select("user_id", "item_id", "estimate" if kind == "corated" else "prediction", "n_used"),
@@ -79,7 +78,7 @@ def test_items_that_no_rating_reaches_fill_the_lists_of_a_sparse_catalogue(spark
 def test_the_shuffle_of_the_tiles_grows_no_faster_than_the_scores(spark):
     def entries_per_score(times: int) -> float:
         shape = MatrixShape(6_000 * times, 2_000 * times, 600_000 * times, 1e8 * times, 4.0, 2_000, 5_000 * times, 0)
-        n_shards, n_parts = count_tiles(spark, shape)
+        n_shards, n_parts = count_tiles(spark, shape, shape.most_links)
         return (shape.n_ratings * n_parts + shape.n_products * n_shards) / (shape.n_users * shape.n_items)
 
     assert entries_per_score(10_000) <= entries_per_score(100) < 1
@@ -92,7 +91,7 @@ def test_four_times_the_users_and_items_shuffle_at_most_sixteen_times_the_bytes(
         matrix = matrix_of(spark, [(f"u{user}", f"i{item}", 4.0) for user, items in enumerate(rated) for item in items])
         model = AllItems.fit(matrix).computed()
         with settings(spark, {CAPACITY_SETTING: "640"}):
-            return shuffled(model.recommend(), "dataSize")
+            return bytes_shuffled_by(model.recommend)
 
     assert 0 < n_bytes(4) <= 16 * n_bytes(1)
 

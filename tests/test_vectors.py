@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starloom.kernels.geometry import Ranking
+from starloom.kernels.geometry import Ranking, SearchTile
 from starloom.operators import clustering, vector_search
 from starloom.queries import inputs
 from starloom.queries.factors import approx_mf_recommend
@@ -42,6 +43,46 @@ def test_search_is_exact_with_ties_exclusions_and_clamping(spark, either_size, l
     assert_same_rows(found.select("query_id", "rk", "match_id", "score"), expected)
 
 
+def of_many_lengths(n: int, seed: int) -> np.ndarray:
+    """Vectors on a coarse grid, so that scores tie, of which few are long."""
+    random = np.random.default_rng(seed)
+    return np.round(4 * random.normal(size=(n, 3)) * random.lognormal(0, 1, (n, 1))) / 4
+
+
+def best_by_sorting(scores: np.ndarray, n: int) -> list[tuple]:
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :n].tolist()
+    return [(f"q{q}", f"m{m:04}", float(scores[q, m]), rk) for q, own in enumerate(best) for rk, m in enumerate(own, 1)]
+
+
+def test_queries_skip_the_tiles_of_vectors_that_are_too_short(spark):
+    members, queries = of_many_lengths(1000, seed=4), of_many_lengths(60, seed=5)
+    queries[0] = 0
+    sides = (
+        spark.createDataFrame([(f"q{q}", vector, 1.0) for q, vector in enumerate(queries.tolist())], QUERIES),
+        spark.createDataFrame([(f"m{m:04}", vector) for m, vector in enumerate(members.tolist())], CATALOGUE),
+    )
+    search = vector_search.longest_first(*(side.selectExpr("*", "0 AS cluster") for side in sides), Ranking(5, 9), 50)
+    assert_same_rows(search.matches.drop("cluster", "rounded"), best_by_sorting(queries @ members.T + 1, 5))
+    assert search.n_pairs < 0.15 * len(queries) * len(members)
+
+
+@pytest.mark.parametrize("limits, most_scored", [(None, 0.1), ((-20, 20), 0.3)])
+def test_a_tile_scores_only_as_deep_as_a_tie_could_lie(limits, most_scored):
+    members, queries = of_many_lengths(2000, seed=6), of_many_lengths(200, seed=7)
+    offsets = np.resize([0.0] * 19 + [-1e4], len(queries))
+    scores = np.clip(queries @ members.T + offsets[:, None], *(limits or (-np.inf, np.inf)))
+    skipped = np.argsort(-scores, axis=1)[:, :2]
+    scores[np.arange(len(queries))[:, None], skipped] = -np.inf
+    visits = [
+        {"cluster": 0, "query_id": f"q{q}", "vector": vector, "offset": offsets[q], "bar": -np.inf, "skip": skip}
+        for q, (vector, skip) in enumerate(zip(queries, np.char.mod("m%04d", skipped).tolist()))
+    ]
+    catalogue = pa.table({"match_id": [f"m{m:04}" for m in range(len(members))], "match_vector": list(members)})
+    tile = SearchTile(Ranking(5, 9, limits), pa.Table.from_pylist(visits), catalogue)
+    assert_same_rows(tile.matches().drop_columns(["cluster", "rounded"]).to_pylist(), best_by_sorting(scores, 5))
+    assert tile.depths().sum() < most_scored * scores.size
+
+
 @pytest.mark.parametrize("n_groups", [1, 12])
 def test_approximate_search_keeps_its_miss_rate_with_or_without_groups(spark, n_groups):
     points = grouped_points(2000, 16, n_groups, seed=2)
