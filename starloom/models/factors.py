@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, astuple, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +13,18 @@ from starloom.functions.stars import clamp, whole_stars
 from starloom.functions.vectors import dot
 from starloom.kernels.geometry import Ranking
 from starloom.operators.factorisation import FactorSpec, Training
+from starloom.operators.gradient_descent import StratifiedDescent
+from starloom.operators.keyed_tables import KeyedTable, fetch, load_keyed, save_keyed
 from starloom.operators.matrix import RatingMatrix
 from starloom.operators.relational import matching, union_all
 from starloom.operators.vector_search import best_matches, nearly_best_matches
 from starloom.session import concurrently
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, scratch_path
 from starloom.sources.tables import read_table
 from starloom.sources.versions import Version
 
 KINDS = ("plain", "biased")
+_SAVED_KEYS = {"user_factors": "user_id", "item_factors": "item_id"}
 _LISTS_SCHEMA = "model_name string, user_id string, rk int, item_id string, raw_score double, score int"
 
 
@@ -45,11 +48,13 @@ class FactorModels:
 
     A raw score is the dot product of the two ``features``. A biased model adds its global mean and both
     biases, counting a null as 0. The registry of models, a line for each, is held in memory; their vectors never are.
+    Loaded models know the ``layouts`` of their tables, in which single ids are found without a scan.
     """
 
     models: Mapping[str, ModelInfo]
     users: DataFrame
     items: DataFrame
+    layouts: Mapping[str, KeyedTable] = field(default_factory=dict)
 
     def __post_init__(self):
         unknown = {info.kind for info in self.models.values()} - set(KINDS)
@@ -62,7 +67,7 @@ class FactorModels:
         return cls.from_training(Training.start(matrix, specs).run_to(n_passes))
 
     @classmethod
-    def from_training(cls, training: Training) -> "FactorModels":
+    def from_training(cls, training: Training | StratifiedDescent) -> "FactorModels":
         """The models that a training has reached. Their tables also have each id's ``n_ratings``."""
         means = {True: training.mean_rating, False: None}
         models = {
@@ -85,18 +90,23 @@ class FactorModels:
         if "models" not in saved.facts:
             raise ValueError(f"{folder} holds no saved factor models")
         models = {name: ModelInfo(**RatingScale.restored(info)) for name, info in saved.facts["models"].items()}
-        return cls(models, saved.table("user_factors"), saved.table("item_factors"))
+        layouts = load_keyed(saved, _SAVED_KEYS)
+        return cls(models, layouts["user_factors"].rows, layouts["item_factors"].rows, layouts)
 
     def save(self, folder: str, **notes) -> "FactorModels":
         """Replace the models in the folder in one step, with any ``notes`` on them; return them as loaded."""
-        spark = self.users.sparkSession
-        Version.latest(spark, folder).emptied().publish(
-            "factors",
-            replace={"user_factors": self.users, "item_factors": self.items},
-            facts={"models": {name: asdict(info) for name, info in self.models.items()}, **notes},
-        )
+        spark, tables = self.users.sparkSession, {f"{side}_factors": table for side, table in self._sides()}
+        width = max((info.n_factors for info in self.models.values()), default=0) + 3
+        counts = concurrently(spark, *(table.count for table in tables.values()))
+        n_values = {name: count * width for name, count in zip(tables, counts)}
+        facts = {"models": {name: asdict(info) for name, info in self.models.items()}, **notes}
+        save_keyed(folder, "factors", tables, _SAVED_KEYS, n_values, facts)
         return self.load(spark, folder)
 
+    def for_lookups(self) -> "FactorModels":
+        """The models with their vectors in buckets by id. Loaded ones have that; others are saved to scratch space."""
+        return self if self.layouts else self.save(scratch_path(self.users.sparkSession, "models"))
+
     def computed(self) -> "FactorModels":
         """Write both tables to scratch space, for freshly fitted models that are used without being saved."""
         writes = [partial(materialize, table, f"{side}_factors") for side, table in self._sides()]
@@ -109,8 +119,8 @@ class FactorModels:
         return FactorModels(models, self.users.where(named), self.items.where(named))
 
     def for_requests(self, requests: DataFrame) -> "FactorModels":
-        """The models with only the vectors that a batch asks for, so that its shuffles follow its own size."""
-        cuts = [partial(matching, table, requests, f"{side}_id") for side, table in self._sides()]
+        """The models with only the vectors that a batch asks for, so that its cost follows its own size."""
+        cuts = [partial(fetch, table, requests, f"{side}_id", self.layouts) for side, table in self._sides()]
         return FactorModels(self.models, *concurrently(self.users.sparkSession, *cuts))
 
     def for_each_model(self, rows: DataFrame) -> DataFrame:
@@ -118,11 +128,12 @@ class FactorModels:
         return rows.withColumn("model_name", F.explode(F.lit(list(self.models)).cast("array<string>")))
 
     def parameters(self) -> DataFrame:
-        """Both tables as one, keyed by ``side`` and ``id``, with each model's ``global_mean``."""
+        """Both tables as one, keyed by ``side`` and ``id``, with each model's ``kind`` and ``global_mean``."""
         sides = [
             table.withColumnRenamed(f"{side}_id", "id").withColumn("side", F.lit(side)) for side, table in self._sides()
         ]
-        return union_all(sides).withColumn("global_mean", self._global_mean())
+        kind = self._by_model({name: info.kind for name, info in self.models.items()}, "string")
+        return union_all(sides).withColumns({"kind": kind, "global_mean": self._global_mean()})
 
     def predict(self, requests: DataFrame, strict: bool = False) -> DataFrame:
         """Add ``status, raw_score, prediction`` to a batch or stream of ``user_id, item_id, model_name``.
@@ -170,7 +181,7 @@ class FactorModels:
         trades about that share of the true best items for a smaller search.
         """
         if users is not None:
-            chosen = replace(self, users=matching(self.users, users, "user_id"))
+            chosen = replace(self, users=fetch(self.users, users, "user_id", self.layouts))
             return chosen.recommend(n, None, seen, clamped, miss_rate)
         spark = self.users.sparkSession
         excluded = None if seen is None else _as_matches(seen)
