@@ -78,10 +78,6 @@ class TotalsTable:
         unchanged, changed = (base.join(keys, keys.columns, how) for how in ("left_anti", "left_semi"))
         return unchanged.unionByName(self._combined(changed.unionByName(changes), self.schema))
 
-    def read_uncombined(self) -> DataFrame:
-        """The stored rows as the writer sees them, with no shuffle. A key of several batches may have several."""
-        return self._stored(self._publisher.version)
-
     @cached_property
     def _publisher(self) -> Publisher:
         return Publisher(self.spark, self.folder, self.retained_versions)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import MIN_USER_RATINGS
 from starloom.operators.cleaning import PAIR, accepted_and_quarantined, count_ratings, valid_events, valid_ratings
-from starloom.operators.relational import IdSet
+from starloom.operators.keyed_tables import KeyedTable
 from starloom.plans.feed_merge import MergedRatings
 from starloom.session import concurrently
 from starloom.sources.rating_files import stream_lines
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize_and_measure
 from starloom.sources.totals import TotalsTable
 from starloom.streaming.sinks import BatchTable, StreamJob, for_each_batch
 
@@ -56,11 +56,13 @@ def newly_active_users(history: DataFrame, feed: DataFrame, folder: str, min_use
 
     ``history`` holds distinct pairs, the same ones in every run on a folder. Only the first day of each new pair of
     a user below the threshold is stored, which neither redelivery nor the order of arrival can change. A batch
-    shuffles only the history of its own users, which is fewer than ``min_user`` pairs for each.
+    reads only its own users' buckets of the history, and shuffles fewer than ``min_user`` pairs for each.
     """
-    before = materialize(count_ratings(history, "user_id").withColumnRenamed("n_ratings", "n_before"), "activity")
-    inactive = before.where(f"n_before < {min_user}")
-    known = materialize(history.select(PAIR).join(inactive, "user_id", "left_semi"), "known")
+    activity = count_ratings(history, "user_id").withColumnRenamed("n_ratings", "n_before")
+    activity, size = materialize_and_measure(activity, "activity", n_users="count(*)", n_pairs="sum(n_before)")
+    inactive = activity.where(f"n_before < {min_user}")
+    before = KeyedTable.of(activity, "user_id", 2 * size["n_users"])
+    known = KeyedTable.of(history.select(PAIR).join(inactive, "user_id", "left_semi"), "user_id", 2 * size["n_pairs"])
     first_days = TotalsTable(
         feed.sparkSession,
         f"{folder}/table",
@@ -70,9 +72,8 @@ def newly_active_users(history: DataFrame, feed: DataFrame, folder: str, min_use
 
     def store(events: DataFrame, batch: str) -> None:
         pairs = events.selectExpr(*PAIR, "to_date(received_at) AS received_on").distinct()
-        users = IdSet.of(events.select("user_id").distinct(), "user_id")
-        pairs = pairs.join(users.filter(before), "user_id", "left").fillna({"n_before": 0})
-        first_days.upsert(batch, pairs.where(f"n_before < {min_user}").join(users.filter(known), PAIR, "left_anti"))
+        pairs = pairs.join(before.matching(events), "user_id", "left").fillna({"n_before": 0})
+        first_days.upsert(batch, pairs.where(f"n_before < {min_user}").join(known.matching(events), PAIR, "left_anti"))
 
     def qualified() -> DataFrame:
         days = first_days.read().groupBy("user_id", "n_before", "received_on").count()

@@ -1,25 +1,38 @@
 """Streams that watch incoming ratings and how well models and lists anticipate them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.defaults import LIST_LENGTH
 from starloom.functions.metrics import rmse, squared_error
 from starloom.functions.parsing import utc_date
 from starloom.functions.stars import star_bin
 from starloom.models.factors import FactorModels
-from starloom.operators.cleaning import HAS_IDS, PAIR, valid_events, valid_ratings
+from starloom.operators.cleaning import HAS_IDS, PAIR, valid_events
 from starloom.operators.ranking_quality import served_entries
-from starloom.operators.relational import join_in_tiles, matching
-from starloom.sources.scratch import materialize
 from starloom.sources.totals import TotalsTable
 from starloom.streaming.sinks import BatchTable, StreamJob, for_each_batch
 
 _HITS = "list_id bigint, event_id bigint, item_id string, rk int, rating double"
-_SIGHTINGS = "micros bigint, is_event boolean, id bigint, user_id string, item_id string, rk int, rating double"
 _MICROS_PER_DAY = 86_400_000_000
 
 
+@dataclass(frozen=True)
+class Spread:
+    """How the lists and events of one user and item are spread over tasks. Results do not depend on it.
+
+    Lists fall into periods of ``bucket_days``, and an event goes to every period that it could hit. Within a period,
+    both sides are dealt into ``n_salts`` shares, and every two shares meet under a key of their own. A hot pair thus
+    takes ``n_salts`` squared tasks for each period, at the price of ``n_salts`` copies of every row in the state.
+    """
+
+    bucket_days: int = 7
+    n_salts: int = 2
+
+
 def daily_histogram(feed: DataFrame, folder: str) -> StreamJob:
     """Count events per UTC day of rating and star. However late it is, an event counts for its own day."""
     counts = TotalsTable(
@@ -35,6 +48,7 @@ def daily_histogram(feed: DataFrame, folder: str) -> StreamJob:
 
 def daily_model_error(models: FactorModels, feed: DataFrame, folder: str) -> StreamJob:
     """Per model and UTC day of arrival: the events, those the model could answer, and its error on them."""
+    models = models.for_lookups()
     totals = TotalsTable(
         feed.sparkSession,
         f"{folder}/table",
@@ -60,41 +74,44 @@ def daily_model_error(models: FactorModels, feed: DataFrame, folder: str) -> Str
 
 
 def list_hits(
-    served: DataFrame, feed: DataFrame, folder: str, list_length: int = LIST_LENGTH, window_days: int = 14
+    served: DataFrame,
+    feed: DataFrame,
+    folder: str,
+    list_length: int = LIST_LENGTH,
+    window_days: int = 14,
+    spread: Spread = Spread(),
 ) -> StreamJob:
-    """Append a row for each list and each event in which its user rates one of its first entries in time.
+    """Append the rows of :func:`match_lists` to a table. A folder must always be resumed with the same parameters."""
+    hits = BatchTable(feed.sparkSession, f"{folder}/table", _HITS)
+    matched = match_lists(served, feed, list_length, window_days, spread)
+    return StreamJob(for_each_batch(matched, folder, lambda rows, batch: hits.append(batch, rows)), hits.read)
 
-    List entries and events are kept in one stored table, so no match is ever lost to lateness. A batch fetches
-    from it only the rows of its own users within ``window_days`` of its own times. A user and item with many lists
-    and events is spread over as many tasks as its size asks for.
-    """
-    spark, window = feed.sparkSession, window_days * _MICROS_PER_DAY
-    entries = served_entries(served, list_length).where(f"{HAS_IDS} AND rk = array_position(item_ids, item_id)")
-    entries = entries.selectExpr(_micros("served_at"), "false is_event", "list_id id", *PAIR, "rk")
-    events = valid_ratings(feed).selectExpr(_micros("received_at"), "true is_event", "event_id id", *PAIR, "rating")
-    store = TotalsTable(spark, f"{folder}/sightings", _SIGHTINGS, {"rk": "min", "rating": "min"})
-    hits = BatchTable(spark, f"{folder}/table", _HITS)
 
-    def match(arrived: DataFrame, batch: str) -> None:
-        if store.has(batch):
-            return
-        first, last = arrived.selectExpr("nvl(min(micros), 0)", "nvl(max(micros), 0)").first()
-        recent = store.read_uncombined().where(F.col("micros").between(first - window, last + window))
-        earlier = materialize(matching(recent, arrived, "user_id"), "earlier")
-        new = materialize(arrived.distinct().join(earlier, ["is_event", "id", "item_id"], "left_anti"), "new")
-        hits.append(batch, _hits(new, earlier.unionByName(new), window).union(_hits(earlier, new, window)))
-        store.upsert(batch, new)
+def match_lists(served: DataFrame, feed: DataFrame, list_length: int, window_days: int, spread: Spread) -> DataFrame:
+    """A row for each list and each event in which its user rates one of its first entries within ``window_days``.
+
+    The streams are joined without a watermark, so Spark keeps both in its state and no match is lost to lateness.
+    Lists and events that are delivered again add nothing.
+    """
+    window, period = window_days * _MICROS_PER_DAY, spread.bucket_days * _MICROS_PER_DAY
 
-    return StreamJob(for_each_batch(entries.unionByName(events, allowMissingColumns=True), folder, match), hits.read)
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_salt = f"int(pmod(xxhash64({own}_id), {spread.n_salts})) AS {own}_salt"
+        return rows.selectExpr("*", own_salt, f"explode(sequence(0, {spread.n_salts - 1})) AS {other}_salt")
 
+    entries = served_entries(served.dropDuplicates(["list_id"]), list_length)
+    entries = entries.where(f"{HAS_IDS} AND rk = array_position(item_ids, item_id)")
+    entries = entries.selectExpr(*PAIR, "list_id", "rk", f"{_micros('served_at')} AS served")
+    entries = entries.selectExpr("*", f"served DIV {period} AS period")
+    events = valid_events(feed).selectExpr(*PAIR, "event_id", "rating", f"{_micros('received_at')} AS received")
+    periods = f"sequence((received - {window}) DIV {period}, received DIV {period})"
+    events = events.selectExpr("*", f"explode({periods}) AS period")
 
-def _hits(entries: DataFrame, events: DataFrame, window: int) -> DataFrame:
-    entries = entries.where("NOT is_event").selectExpr(*PAIR, "id AS list_id", "rk", "micros AS served")
-    events = events.where("is_event").selectExpr(*PAIR, "id AS event_id", "rating", "micros AS received")
-    in_time = join_in_tiles(entries, events, PAIR).where(f"received - served BETWEEN 0 AND {window}")
-    return in_time.select("list_id", "event_id", "item_id", "rk", "rating")
+    key = [*PAIR, "period", "list_salt", "event_salt"]
+    met = salted(entries, "list", "event").join(salted(events, "event", "list"), key)
+    return met.where(f"received - served BETWEEN 0 AND {window}").to(StructType.fromDDL(_HITS))
 
 
 def _micros(name: str) -> str:
     """SQL for a zoneless UTC timestamp as microseconds since 1970, whatever the session's time zone."""
-    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name}) AS micros"
+    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name})"

@@ -17,8 +17,11 @@ _PREDICTIONS = "request_id bigint, user_id string, item_id string, model_name st
 
 
 def serve_predictions(models: FactorModels, requests: DataFrame, folder: str) -> StreamJob:
-    """Append a ``status`` and a whole ``prediction`` for every request, however bad it is."""
-    table = BatchTable(requests.sparkSession, f"{folder}/table", _PREDICTIONS)
+    """Append a ``status`` and a whole ``prediction`` for every request, however bad it is.
+
+    A batch reads only the buckets of the models that hold its own users and items.
+    """
+    table, models = BatchTable(requests.sparkSession, f"{folder}/table", _PREDICTIONS), models.for_lookups()
 
     def answer(asked: DataFrame, batch: str) -> None:
         table.append(batch, models.for_requests(asked).predict(asked).to(StructType.fromDDL(_PREDICTIONS)))
@@ -27,8 +30,8 @@ def serve_predictions(models: FactorModels, requests: DataFrame, folder: str) ->
 
 
 def serve_lists(model: NearestItems, requests: DataFrame, folder: str) -> StreamJob:
-    """Append the answer of :func:`answer_list_requests` for every request."""
-    table = BatchTable(requests.sparkSession, f"{folder}/table")
+    """Append the answer of :func:`answer_list_requests` for every request, reading only the buckets that it needs."""
+    table, model = BatchTable(requests.sparkSession, f"{folder}/table"), model.for_lookups()
 
     def answer(asked: DataFrame, batch: str) -> None:
         table.append(batch, answer_list_requests(model, asked))

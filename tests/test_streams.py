@@ -122,6 +122,23 @@ def test_lists_and_events_match_whichever_comes_first(landing):
     assert_same_rows(job(landing.stream("rating_feed"), landing.folder).catch_up(), expected)
 
 
+def test_a_hot_pair_is_matched_by_a_stream_join_in_several_tasks(spark, landing):
+    served = [(n, "r", "u", ["a"], on(1) - timedelta(days=n % 20)) for n in range(40)]
+    events = [(n, "u", "a", "5", "9", on(1 + n % 20)) for n in range(40)]
+    landing.deliver("served_lists", served + served[:3])
+    landing.deliver("rating_feed", events)
+    streams = landing.stream("served_lists"), landing.stream("rating_feed")
+    hits = monitoring.match_lists(*streams, 10, 14, monitoring.Spread()).selectExpr("*", "spark_partition_id() task")
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        writer = hits.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{landing.folder}/state")
+        query = writer.start(f"{landing.folder}/hits")
+        query.awaitTermination()
+    assert "symmetricHashJoin" in [step.operatorName for step in query.lastProgress.stateOperators]
+    found = spark.read.parquet(f"{landing.folder}/hits").toPandas()
+    expected = [(a[0], b[0]) for a in served for b in events if timedelta(0) <= b[-1] - a[-1] <= timedelta(days=14)]
+    assert sorted(zip(found.list_id, found.event_id)) == expected and found.task.value_counts().max() < 0.6 * len(found)
+
+
 def test_every_rating_request_is_answered_once(landing, models):
     expected = [
         (1, "u", "a", "m", "ok", 3),
