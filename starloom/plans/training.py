@@ -1,21 +1,24 @@
 """Jobs that go from raw ratings to a saved model."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.defaults import LIST_LENGTH, N_NEIGHBOURS, N_PASSES, SCORE_DECIMALS, STARS, RatingScale
+from starloom.defaults import LIST_LENGTH, N_NEIGHBOURS, N_PASSES, SCORE_DECIMALS, SEED, STARS, STEP, RatingScale
 from starloom.models.factors import FactorModels, fold_in_users
+from starloom.models.implicit import N_COMPANIONS, CompanionItems
 from starloom.models.neighbours import AllItems, CommonRaterItems, NearestItems, NeighbourModel
 from starloom.models.regression import HistoryFeatures, RatingRegression
 from starloom.operators import cleaning
 from starloom.operators.cleaning import PAIR, STANDARD_THRESHOLDS, Thresholds, merge_repeats, valid_events
 from starloom.operators.factorisation import FactorSpec, Training
+from starloom.operators.gradient_descent import StratifiedDescent
 from starloom.operators.matrix import RatingMatrix
 from starloom.operators.model_reports import neighbour_changes
-from starloom.plans.preparation import clean_matrix, load_matrix
+from starloom.plans.preparation import clean_matrix, load_clean, load_matrix
 from starloom.session import concurrently
 from starloom.sources.rating_files import read_raw_ratings
 from starloom.sources.scratch import materialize, passing_scratch, releases_scratch
@@ -77,6 +80,22 @@ def train_factors(
     return FactorModels.fit(load_matrix(spark, ratings_path, thresholds), [spec], n_passes).save(model_dir)
 
 
+@releases_scratch
+def train_factors_by_descent(
+    spark: SparkSession,
+    ratings_path: str,
+    model_dir: str,
+    specs: Sequence[FactorSpec],
+    n_passes: int = N_PASSES,
+    step: float = STEP,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
+    seed: int = SEED,
+) -> FactorModels:
+    """Fit factor models by stochastic gradient descent, all in one run, and save them; return them as loaded."""
+    descent = StratifiedDescent(load_matrix(spark, ratings_path, thresholds), specs, step, seed)
+    return FactorModels.from_training(descent.run_to(n_passes)).save(model_dir)
+
+
 def train_panel(ratings: DataFrame, models_dir: str, scale: RatingScale = STARS, n_passes: int = N_PASSES) -> None:
     """Fit three kinds of model on clean ratings, and save each with the scale: ``knn``, ``corated`` and ``mf_bias``."""
     with passing_scratch(ratings.sparkSession):
@@ -133,6 +152,21 @@ def publish_recommendations(
     return write_table(lists.withColumn("raw_score", F.round("raw_score", SCORE_DECIMALS)), f"{output_dir}/lists")
 
 
+@releases_scratch
+def publish_implicit(
+    spark: SparkSession,
+    ratings_path: str,
+    output_dir: str,
+    n_companions: int = N_COMPANIONS,
+    list_length: int = LIST_LENGTH,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
+) -> DataFrame:
+    """Learn from who rated what, save the ``model`` and replace the ``lists`` of likely next items; return those."""
+    pairs = load_clean(spark, ratings_path, thresholds, with_time=False)
+    model = CompanionItems.fit(pairs, n_companions).save(f"{output_dir}/model")
+    return write_table(model.recommend(list_length), f"{output_dir}/lists")
+
+
 def train_regression(
     spark: SparkSession,
     ratings_path: str,

@@ -104,6 +104,14 @@ def knn_future_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtesting.backtest_against_popularity(NearestItems.fit(matrix), pairs, feed)
 
 
+def model_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one recommender really beats another on later ratings: an interval for every difference in a metric."""
+    matrix, pairs = concurrently(spark, *(partial(step, spark, data_dir) for step in (inputs.matrix, inputs.pairs)))
+    factors, feed = FactorModels.from_tables(spark, data_dir), read_table(spark, data_dir, "rating_feed")
+    names = [inputs.BIASED_MODEL_NAME, inputs.PLAIN_MODEL_NAME]
+    return backtesting.compare_recommenders(NearestItems.fit(matrix), factors, names, pairs, feed)
+
+
 def _fit_without_last_rating(spark: SparkSession, data_dir: str) -> tuple[NearestItems, DataFrame]:
     train, test = splits.train_and_test(inputs.clean(spark, data_dir))
     return NearestItems.fit(RatingMatrix.build(train)), test

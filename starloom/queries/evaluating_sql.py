@@ -1,6 +1,6 @@
 """The results of the evaluating queries that involve no factor fit, stated for DuckDB."""
 
-from starloom.queries.factors_sql import SCORES, factor_lists
+from starloom.queries.factors_sql import MF_RECOMMEND_UNSEEN, SCORES, factor_lists
 from starloom.queries.inputs_sql import EVENTS, HISTORY, merged
 from starloom.queries.neighbours_sql import MODEL, POPULAR_LISTS, common_rater_estimates, lists, nearest, predictions
 
@@ -97,17 +97,37 @@ SAVED_MODEL_EVALUATION = f"""
         prec, rec, mean_ap, ndcg
     FROM models LEFT JOIN errors USING (model_name) LEFT JOIN means USING (model_name)"""
 
-KNN_FUTURE_EVALUATION = f"""
-    WITH {MODEL}, {EVENTS}, {POPULAR_LISTS},
+
+def _later_measures(lists_by_model: dict[str, str]) -> str:
+    """The tables ``names`` of the models, and ``measured``, their lists for each clean user who later rates anew."""
+    entries = (f"SELECT '{name}' AS model, user_id, rk, item_id FROM {own}" for name, own in lists_by_model.items())
+    return f"""
     later AS (FROM events SEMI JOIN clean USING (user_id) ANTI JOIN pairs USING (user_id, item_id)),
-    models AS (FROM (VALUES ('knn'), ('popular')) AS labels(model)),
-    entries AS (
-        SELECT 'knn' AS model, * FROM knn_lists UNION ALL BY NAME SELECT 'popular' AS model, * FROM popular_lists
-    ),
+    names AS (SELECT unnest({list(lists_by_model)}) AS model),
+    entries AS ({" UNION ALL ".join(entries)}),
     shown AS (
         SELECT model, user_id, list(item_id ORDER BY rk) AS item_ids, 10 AS cutoff
-        FROM models CROSS JOIN (SELECT DISTINCT user_id FROM later) LEFT JOIN entries USING (model, user_id)
+        FROM names CROSS JOIN (SELECT DISTINCT user_id FROM later) LEFT JOIN entries USING (model, user_id)
         GROUP BY 1, 2
+    ),
+    measured AS {_measured("shown", "later")}"""
+
+
+_BASELINES = {"knn": "knn_lists", "popular": "popular_lists"}
+_SAVED = {name: f"(FROM saved_lists WHERE model_name = '{name}')" for name in ("shop_biased", "shop_plain")}
+
+KNN_FUTURE_EVALUATION = f"""
+    WITH {MODEL}, {EVENTS}, {POPULAR_LISTS}, {_later_measures(_BASELINES)}
+    SELECT model, count(user_id) AS n_users, {_MEANS} FROM names LEFT JOIN measured USING (model) GROUP BY model"""
+
+# The columns of the comparison of recommenders that involve no chance.
+PAIRED_MEANS = f"""
+    WITH {MODEL}, {EVENTS}, {POPULAR_LISTS}, saved_lists AS ({MF_RECOMMEND_UNSEEN}),
+    {_later_measures(_BASELINES | _SAVED)},
+    by_metric AS (
+        SELECT model, user_id, unnest(['precision', 'recall', 'map', 'ndcg']) metric, unnest([prec, rec, ap, ndcg]) x
+        FROM measured
     )
-    SELECT model, count(user_id) AS n_users, {_MEANS}
-    FROM models LEFT JOIN {_measured("shown", "later")} USING (model) GROUP BY model"""
+    SELECT a.model AS model_a, b.model AS model_b, metric, count(*) AS n_users, avg(a.x) AS mean_a, avg(b.x) AS mean_b,
+        stddev_pop(a.x - b.x) / sqrt(count(*)) AS std_error
+    FROM by_metric a JOIN by_metric b USING (user_id, metric) WHERE a.model < b.model GROUP BY 1, 2, 3"""

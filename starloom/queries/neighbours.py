@@ -9,7 +9,7 @@ from starloom.operators.matrix import RatingMatrix
 from starloom.operators.model_reports import list_coverage
 from starloom.operators.popularity import most_rated_unseen
 from starloom.operators.sequences import next_items
-from starloom.plans import training
+from starloom.plans import backtesting, training
 from starloom.queries import inputs
 from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import read_table
@@ -102,6 +102,12 @@ def popular_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_rated_unseen(inputs.pairs(spark, data_dir))
 
 
+def implicit_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 items that each user is likeliest to rate next, whatever the stars, and whether they later did."""
+    lists = training.publish_implicit(spark, inputs.history_path(data_dir), scratch_path(spark, "published"))
+    return backtesting.with_later_hits(lists, read_table(spark, data_dir, "rating_feed"))
+
+
 def next_item_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item, the 10 items that its raters most often rate on their next visit."""
     return next_items(inputs.pairs(spark, data_dir, "rated_at"))

@@ -1,6 +1,7 @@
 """Reports keep their fixed rows, and models simply have nothing to say, when the tables are empty."""
 
 from functools import partial
+from itertools import combinations
 
 import pytest
 
@@ -19,6 +20,12 @@ EXPECTED = {
     **dict.fromkeys(["knn_recommend", "mf_recommend", "user_segments", "dense_core", "stream_list_hits"], []),
     **dict.fromkeys(["hybrid_recommend", "rating_regression", "next_item_patterns", "retrain_and_promote"], []),
     **dict.fromkeys(["approx_similar_users", "merge_rating_feed", "stream_mf_predict", "fit_biases"], []),
+    **dict.fromkeys(["train_mf_sgd", "implicit_recommend", "item_communities", "co_clusters", "rating_spectrum"], []),
+    "model_significance": [
+        (*pair, metric, 0, *[None] * 6)
+        for pair in combinations(["knn", "popular", "shop_biased", "shop_plain"], 2)
+        for metric in RANKING
+    ],
 }
 
 
