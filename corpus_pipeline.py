@@ -1,7 +1,8 @@
 """From raw documents to training tokens: drop toxic ones and near duplicates, redact secrets, mix and tokenize.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given. Every stage accepts null in any column, repeated rows and empty tables.
+return the columns that they were given. Every stage accepts null in any column, repeated rows and empty tables, reads
+each text whole however long it is, and is not disturbed by further columns, whatever their names.
 """
 
 from argparse import ArgumentParser
@@ -25,7 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, once. Rows without words or without an id all stay."""
+    """Keep the smallest id of each group of near duplicates, once. Rows without words or without an id all stay.
+
+    Shingles have the operator's standard five words, one more than in the report ``near_duplicate_documents``.
+    """
     return drop_near_duplicates(docs)
 
 

@@ -74,7 +74,11 @@ class Mixture:
         return cls(materialize_result(docs.sparkSession, job, "mixture"), quality, seed)
 
     def annotate(self, docs: DataFrame, output: str = "mix") -> DataFrame:
-        """Add a struct of the document's ``size``, its number of ``copies``, its ``source_size`` and ``target``."""
+        """Add a struct of the document's ``size``, its number of ``copies``, its ``source_size`` and ``target``.
+
+        Texts are measured whole however long they are, and repeated rows get the same struct. A column that is already
+        named ``output`` is replaced, and all others stay. A source that the plan lacks has no target and no copies.
+        """
         source, drawn = spare_name(docs, f"{output}_source"), spare_name(docs, f"{output}_drawn")
         n_bytes = self.sources.agg(F.sum(F.octet_length("source") + _BYTES_PER_SOURCE)).first()[0] or 0
         sources = broadcast_if_small(self.sources.select(F.struct("*").alias(source)), n_bytes)

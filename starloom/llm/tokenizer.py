@@ -28,7 +28,9 @@ class BpeTokenizer:
     """Column functions that stream whole texts of any length through the transducers. Null counts as empty.
 
     Ids come as ``array<int>``, or ``packed`` into little-endian 32-bit integers, as training jobs read them.
-    Special tokens are recognised in the text, and none are added.
+    Special tokens are recognised in the text, and none are added. A result depends on its text alone, so repeated rows
+    agree, other columns play no part, and no rows give no rows. The encoder's state is bounded, except that a tokenizer
+    which composes characters must hold a run of combining marks until it ends.
     """
 
     vocabulary: bpe.Vocabulary

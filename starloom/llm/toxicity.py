@@ -93,7 +93,10 @@ class ToxicityClassifier:
         return cls(arrays["lexicon"], CalibratedTrees(*parts))
 
     def score(self, text: Column | str) -> Column:
-        """The calibrated probability that the whole text is toxic. Null counts as the empty text."""
+        """The calibrated probability that the whole text is toxic. Null counts as the empty text.
+
+        The result depends on the text alone, so repeated rows agree, other columns play no part, and no rows give none.
+        """
         lexicon, trees = self.lexicon, self.trees
         return per_text(lambda texts: pa.array(trees.probabilities(abuse.features(lexicon, texts))), "double", text)
 

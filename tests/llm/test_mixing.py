@@ -1,5 +1,6 @@
 """Targets, epochs and the weighted choice of the last, partial epoch."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -64,6 +65,19 @@ def test_a_book_at_the_cut_gives_way_to_short_documents_only_if_they_come_nearer
     assert_same_rows(taken, [("many", 700, 700.0), ("few", 1000, 700.0)])
 
 
+def test_the_choice_equals_sorting_the_keys_and_adding_up_the_sizes(spark, as_on_a_cluster):
+    docs = documents(spark, ["one two three"] * 300, ["a", "b", "b"]).withColumn("merit", 1 + F.col("doc_id") % 7)
+    mixture = Mixture.plan(docs, spark.createDataFrame([("a", 4.0), ("b", 3.0)], WEIGHTS), quality="merit", seed=9)
+    rows = docs.selectExpr("*", "shiftrightunsigned(xxhash64(9, doc_id, text), 12) AS bits").collect()
+    expected = []
+    for source, target in {"a": 900 * 4 / 7, "b": 900 * 3 / 7}.items():
+        own = [row for row in rows if row.source == source]
+        epochs, budget = divmod(target, 3 * len(own))
+        for place, row in enumerate(sorted(own, key=lambda row: -math.log((row.bits + 0.5) / 2**52) / row.merit)):
+            expected.append((row.doc_id, int(epochs) + (3 * place + 1.5 < budget)))
+    assert_same_rows(mixture.annotate(docs.withColumn("mix", F.lit("mine"))).select("doc_id", "mix.copies"), expected)
+
+
 def test_chances_follow_quality(spark):
     docs = documents(spark, ["word"] * 4000).withColumn("merit", F.expr("array(4.0D, 1.0D, NULL, 0D)[int(doc_id % 4)]"))
     mixture = Mixture.plan(docs, spark.createDataFrame([("s", 1.0)], WEIGHTS), share=0.1, quality="merit")

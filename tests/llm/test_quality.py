@@ -5,6 +5,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from starloom.llm.kernels.subwords import SubwordSpec
 from starloom.llm.quality import QualityClassifier
 from starloom.llm.queries import quality_scores
 from starloom.llm.standard import HELD_OUT_PARTS, training_labels
@@ -68,3 +69,14 @@ def test_held_out_labels_never_reach_a_model(spark, label):
     n_parts, part = HELD_OUT_PARTS[label]
     used = training_labels(spark.range(-20, 99).selectExpr("id AS doc_id", f"1 AS {label}"), label).collect()
     assert {row.doc_id for row in used} == {n for n in range(-20, 99) if crc32(b"%d" % n) % n_parts != part}
+
+
+def test_scores_equal_averaging_each_text_on_its_own(spark):
+    random, spec = np.random.default_rng(9), SubwordSpec(bucket_bits=8)
+    model = QualityClassifier(spec, random.normal(size=len(spec.initial_parameters())).astype(np.float32))
+    embeddings, output = spec.unpack(model.parameters)
+    texts = ["", "x", *(junk(random, n % 3) for n in range(6)), *(prose(random, 9 * n) for n in range(6))]
+    for text, (score,) in zip(texts, documents(spark, texts).select(model.score("text")).collect()):
+        means = [embeddings[buckets].sum(axis=0) / max(len(buckets), 1) for buckets, _ in spec.n_grams([text])]
+        bad, good = output @ np.mean(means, axis=0)
+        assert score == pytest.approx(1 / (1 + np.exp(bad - good)), abs=1e-5)

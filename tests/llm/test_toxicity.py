@@ -1,5 +1,6 @@
 """Features, boosted trees, isotonic calibration, and the classifier by held-out accuracy."""
 
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -9,6 +10,7 @@ from starloom.llm import toxicity
 from starloom.llm.kernels import abuse
 from starloom.llm.kernels.boosting import BoostedTrees, CalibratedTrees, Isotonic
 from starloom.llm.queries import toxicity_scores
+from starloom.llm.tables import read_corpus_table
 from starloom.llm.toxicity import ToxicityClassifier
 from tests.llm.support import ODD_TEXTS, documents, labelled, prose
 from tests.support import assert_same_rows
@@ -66,6 +68,28 @@ def test_held_out_accuracy_on_the_given_documents(spark, data_dir, given_documen
     assert np.mean([row.predicted == given_labels[row.doc_id]["toxic"] for row in tested]) >= 0.9
 
 
+def test_held_out_recall_and_precision_on_the_largest_given_corpus(spark, data_dir):
+    largest = str(Path(data_dir).with_name("sf0.1"))
+    labels = read_corpus_table(spark, largest, "labels")
+    tested = toxicity_scores(spark, largest).where("held_out").join(labels, "doc_id")
+    n_found, n_toxic, n_rejected = tested.selectExpr("sum(predicted * toxic)", "sum(toxic)", "sum(predicted)").first()
+    assert n_found >= 0.9 * n_toxic and n_found >= 0.95 * n_rejected
+
+
+def test_scores_equal_walking_every_tree(spark, model):
+    random, trees = np.random.default_rng(7), model.trees.trees
+    texts = [" ".join([prose(random, 10 * n), *INSULTS[: n % 5]]) for n in range(30)]
+    found = documents(spark, texts).select(model.score("text")).collect()
+    for (score,), features in zip(found, abuse.features(model.lexicon, texts)):
+        margin = trees.prior
+        for asked, cuts, leaves in zip(trees.features, trees.cuts, trees.leaves):
+            node = 0
+            while node < len(cuts):
+                node = 2 * node + (2 if features[asked[node]] > cuts[node] else 1)
+            margin += leaves[node - len(cuts)]
+        assert score == pytest.approx(model.trees.calibration(margin), abs=1e-9)
+
+
 def test_the_lexicon_is_learned_and_only_toxic_documents_go(spark, model):
     assert set(abuse.terms_of(INSULTS)) <= set(model.lexicon) and len(model.lexicon) <= 14
     random = np.random.default_rng(3)
