@@ -10,11 +10,13 @@ def main_text(html: Column | str) -> Column:
     """The article of a page, without menus, headers, footers, sidebars, notices, adverts, forms or comments.
 
     Every paragraph earns points for its length and its commas, and passes them to its ancestors in falling
-    shares. A container's points are discounted by its link density. The best one is kept, with the siblings that
-    continue it. Character references are decoded, white space in a block becomes one blank, and blocks are joined
-    in page order by an empty line.
+    shares. A container's points are discounted by its link density. The best one is kept, the first of equals, with
+    the siblings that continue it. Tags and names only scale the points, unless they leave no doubt, as ``<nav>`` or
+    ``class="cookie-notice"`` do. Character references are decoded, white space in a block becomes one blank, and
+    blocks are joined in page order by an empty line.
 
     The whole page is read, however long or deeply nested, and unclosed or stray tags are tolerated. A page that
-    is null or has no such text gives the empty string.
+    is null or has no such text gives the empty string. The result depends on the page alone, so repeated rows agree,
+    other columns play no part, and no rows give no rows.
     """
     return per_text(main_texts, "string", html)

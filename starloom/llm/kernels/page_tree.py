@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from enum import IntEnum
 from html.parser import HTMLParser
 from itertools import takewhile
 
@@ -19,7 +20,6 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements that show no running text, and those that surround an article.
 UNREAD = set("title script style noscript template iframe object svg canvas video audio select textarea button".split())
 LANDMARKS = {"nav", "menu", "header", "footer", "aside", "dialog"}
-FURNITURE = LANDMARKS | {"form"}
 # Words in a class, id or role that tell the same, and words that point to the article.
 FURNITURE_NAMES = set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager masthead banner header footer contentinfo
@@ -28,6 +28,12 @@ FURNITURE_NAMES = set(
     advertising sponsor sponsored promo comment comments replies disqus""".split()
 )
 CONTENT_NAMES = {"article", "main", "content", "post", "entry", "story", "text", "body"}
+# Words that tell only where an element stands or what shape it has.
+LAYOUT_NAMES = set(
+    """site page top bottom left right inner outer primary secondary global inline wrap wrapper container area section
+    block box bar slot unit panel list item items links buttons icons tools form thread posts articles stories reader
+    readers user""".split()
+)
 # In "page-with-sidebar", "tag-social" or "comments-open", the telling word describes the page and not the element.
 DESCRIPTIVE_PREFIXES = {"has", "with", "without", "no", "tag", "category"}
 DESCRIPTIVE_SUFFIXES = {"open", "closed", "enabled", "disabled", "free"}
@@ -36,9 +42,14 @@ IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 
 COMMAS = ",،、，"
+SENTENCE_ENDS = tuple(".!?:…。！？\"”»")
 FULL_PARAGRAPH_CHARS = 25
+LONG_LINE_CHARS = 80
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 25.0
+# Markup scales points: up for an article or main element and for a name of content, down for doubtful furniture.
+CONTENT_TAG_FACTOR = 4.0
+CONTENT_NAME_FACTOR = 1.5
+DOUBT_FACTOR = 0.25
 SIBLING_SHARE = 0.2
 LEAST_BARE_SIBLING = 10.0
 PROSE_LINK_DENSITY = 0.25
@@ -52,30 +63,38 @@ _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Furniture(IntEnum):
+    """How firmly the markup says that an element only surrounds the article."""
+
+    NO = 0
+    # A telling word among unknown ones, as in "related-work". Inside the article, prose outweighs it.
+    PERHAPS = 1
+    # A form, or a name such as "post-comments" or "content-sidebar-wrap". It stays only if it wraps the article.
+    LIKELY = 2
+    # A landmark, or a name that says nothing else. It is never scored.
+    SURELY = 3
+
+
 class Element:
     """An element, with the totals of the readable text at or below it."""
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
         # In a listing, classes name the parts of the program, such as its comments.
         is_named = attributes and tag not in ("html", "body") and not parent.in_listing
-        full_names = _names(tag, attributes) if is_named else []
-        names = set().union(*full_names)
+        names = _names(tag, attributes) if is_named else []
         self.tag, self.parent = tag, parent
         self.in_listing = tag in ("pre", "code") or (tag == "span" and parent.in_listing)
         self.block = self if parent is None or tag in PARAGRAPHS or tag in CONTAINERS else parent.block
         self.article = self if tag == "article" else parent and parent.article
         self.in_link = (tag == "a" and "href" in attributes) or bool(parent and parent.in_link)
-        self.is_content = tag in ("article", "main") or bool(names & CONTENT_NAMES)
-        # An article's own header holds its title.
-        furniture = ({tag} & FURNITURE) | (names & FURNITURE_NAMES)
-        self.is_furniture = bool(furniture - {"header"} if self.article else furniture)
-        self.is_surely_furniture = self.is_furniture and (
-            tag in LANDMARKS or any(name <= FURNITURE_NAMES for name in full_names)
-        )
-        self.is_dropped = tag in UNREAD or _is_hidden(attributes)
-        self.is_kept = self.holds_article = self.holds_content = self.holds_paragraphs = False
+        self.is_unread = tag in UNREAD or _is_hidden(attributes) or bool(parent and parent.is_unread)
+        has_content_name = any(name & CONTENT_NAMES and not name & FURNITURE_NAMES for name in names)
+        self.factor = CONTENT_TAG_FACTOR if tag in ("article", "main") else CONTENT_NAME_FACTOR**has_content_name
+        self.furniture = _furniture(tag, names, holds_title=bool(self.article) or tag in HEADINGS)
+        self.is_kept = self.holds_article = self.holds_paragraphs = self.holds_sentence = self.is_wrapper = False
         self.n_chars = self.n_link_chars = self.n_links = 0
-        self.points = 0.0
+        # What the points of its text are multiplied by, the shares of them that reach it, and their plain sum.
+        self.weight, self.points, self.total_points = 1.0, 0.0, 0.0
 
     def link_density(self) -> float:
         """The share of the text that lies in links."""
@@ -86,8 +105,12 @@ class Element:
         return self.points * (1 - self.link_density())
 
     def score(self) -> float:
-        """:meth:`merit`, with a bonus if the markup calls the element content."""
-        return self.merit() + CONTENT_BONUS * self.is_content * (1 - self.link_density())
+        """:meth:`merit`, scaled up if the markup calls the element content."""
+        return self.merit() * self.factor
+
+    def is_prose(self) -> bool:
+        """Whether there is a sentence below, and few links."""
+        return self.holds_sentence and self.link_density() < PROSE_LINK_DENSITY
 
     def is_menu(self) -> bool:
         """Whether this is a container of several links and hardly anything else."""
@@ -146,7 +169,7 @@ def main_texts(pages: Sequence[str]) -> pa.Array:
 def main_text(html: str) -> str:
     """The blocks of the best container and of the siblings that belong with it, in page order."""
     page = Page(html)
-    _drop_furniture(page)
+    _weigh_furniture(page)
     paragraphs = [paragraph for block in page.blocks if block and (paragraph := _score_block(block))]
     if not paragraphs:
         return ""
@@ -154,6 +177,8 @@ def main_text(html: str) -> str:
         element.parent.n_chars += element.n_chars
         element.parent.n_link_chars += element.n_link_chars
         element.parent.n_links += element.n_links
+        element.parent.total_points += element.total_points
+        element.parent.holds_sentence |= element.holds_sentence
 
     best = max((element for element in page.elements if element.points), key=Element.score)
     best = best.article or best
@@ -164,50 +189,52 @@ def main_text(html: str) -> str:
             element.is_kept = element is best or _belongs_with(element, best)
         elif element.parent:
             element.is_kept = element.parent.is_kept
-        element.is_kept = element.is_kept and not element.is_menu()
+        element.is_kept = element.is_kept and not element.is_menu() and not _is_inserted(element, best)
     return "\n\n".join(text for owner, text in paragraphs if owner.is_kept)
 
 
-def _drop_furniture(page: Page) -> None:
-    """Mark what surrounds the article, sparing wrappers around a ``main`` element or an article's headline.
+def _weigh_furniture(page: Page) -> None:
+    """Give text in sure furniture no ``weight``, and text in doubtful blocks less.
 
-    If that leaves no text but links, a form or a "content-sidebar-wrap" may enclose the page. Such doubtful
-    furniture is then spared too, if it holds a headline or marked content.
+    What wraps a ``main`` element or an article's headline is no furniture. A form surely is, unless it wraps a
+    headline or a container of paragraphs, and so is an article inside another that has paragraphs: a comment on it.
     """
     for element in reversed(page.elements[1:]):
         element.holds_article |= element.tag == "main" or (element.tag == "h1" and element.article is not None)
-        element.holds_content |= element.tag == "h1" or (element.is_content and not element.is_furniture)
-        element.holds_content &= not (element.is_surely_furniture or element.is_dropped)
         element.parent.holds_article |= element.holds_article
-        element.parent.holds_content |= element.holds_content
-
-    def dropped_unless(is_spared: Callable[[Element], bool]) -> set[Element]:
-        found = set()
-        for element in page.elements[1:]:
-            if element.is_dropped or element.parent in found or (element.is_furniture and not is_spared(element)):
-                found.add(element)
-        return found
-
-    dropped = dropped_unless(lambda element: element.holds_article)
-    if all(element in dropped or element.in_link or not run.strip() for block in page.blocks for element, run in block):
-        dropped = dropped_unless(lambda element: element.holds_article or element.holds_content)
-    for element in dropped:
-        element.is_dropped = True
+        element.parent.is_wrapper |= element.is_wrapper or element.tag == "h1" or element.factor > 1
+        if element.tag == "p" and element.parent.parent:
+            element.parent.parent.is_wrapper = True
+    told = {element.article for element in page.elements if element.tag == "p" and element.article}
+
+    for element in page.elements[1:]:
+        if element.holds_article:
+            element.furniture = Furniture.NO
+        elif element.tag == "form" and not element.is_wrapper:
+            element.furniture = Furniture.SURELY
+        elif element.tag == "article" and element.parent.article in told:
+            element.furniture = Furniture.SURELY
+        element.weight = 0.0 if element.furniture == Furniture.SURELY else element.parent.weight
+        if element.furniture and element.block is element:
+            element.weight = min(element.weight, DOUBT_FACTOR)
 
 
 def _score_block(block: list[tuple[Element, str]]) -> tuple[Element, str] | None:
-    """Pass a block's points to its ancestors, and return its element and text unless it has none."""
-    runs = [(element, run) for element, run in block if not element.is_dropped]
-    text = " ".join("".join(run for _, run in runs).split())
-    if not text:
+    """Pass a block's points to its ancestors, and return its element and text, unless all of it is furniture."""
+    runs = [(element, run) for element, run in block if not element.is_unread]
+    if not any(element.weight and run.strip() for element, run in runs):
         return None
+    text = " ".join("".join(run for _, run in runs).split())
     owner = runs[0][0].block
     links = [len(run.strip()) for element, run in runs if element.in_link]
     owner.n_chars += len(text)
     owner.n_link_chars += sum(links)
     owner.n_links += len(links)
+    owner.holds_sentence |= len(text) > LONG_LINE_CHARS or text.endswith(SENTENCE_ENDS)
 
     points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3) + sum(map(text.count, COMMAS))
+    points *= owner.weight
+    owner.total_points += points
     ancestor = owner.parent.block if owner.tag in PARAGRAPHS else owner
     for share in ANCESTOR_SHARES:
         ancestor.points += share * points
@@ -219,15 +246,37 @@ def _score_block(block: list[tuple[Element, str]]) -> tuple[Element, str] | None
 
 
 def _belongs_with(sibling: Element, best: Element) -> bool:
-    """An article element is continued only by marked content; other text also by loose headings and paragraphs."""
-    if best.tag in ("article", "main") and not sibling.is_content:
+    """An article element is continued only by marked content; other text also by loose headings and sentences."""
+    if sibling.furniture or (best.tag in ("article", "main") and sibling.factor == 1):
         return False
     if sibling.tag in PARAGRAPHS:
-        return sibling.link_density() < PROSE_LINK_DENSITY
-    if sibling.is_content:
-        return sibling.merit() >= SIBLING_SHARE * best.merit()
-    is_bare = best.holds_paragraphs and not sibling.holds_paragraphs
-    return sibling.merit() >= max(SIBLING_SHARE * best.score(), LEAST_BARE_SIBLING * is_bare)
+        is_mere_line = sibling.tag == "p" and best.holds_sentence and not sibling.holds_sentence
+        return sibling.link_density() < PROSE_LINK_DENSITY and not is_mere_line
+    is_bare = sibling.factor == 1 and best.holds_paragraphs and not sibling.holds_paragraphs
+    needed = max(SIBLING_SHARE * best.total_points / best.weight, LEAST_BARE_SIBLING * is_bare)
+    return sibling.total_points * (1 - sibling.link_density()) >= needed * sibling.weight
+
+
+def _is_inserted(element: Element, best: Element) -> bool:
+    """Whether a doubtful block within the kept text is furniture after all."""
+    if not element.furniture or element.block is not element or 2 * element.total_points > best.total_points:
+        return False
+    return element.furniture > Furniture.PERHAPS or not element.is_prose()
+
+
+def _furniture(tag: str, names: list[set[str]], holds_title: bool) -> Furniture:
+    """What the tag and the most telling name say. Where a title is expected, a header is no furniture."""
+    allowed = {"header"} if holds_title else set()
+    if tag in LANDMARKS and tag not in allowed:
+        return Furniture.SURELY
+    verdict = Furniture.LIKELY if tag == "form" else Furniture.NO
+    for name in (name for name in names if (name - allowed) & FURNITURE_NAMES):
+        others = name - FURNITURE_NAMES - LAYOUT_NAMES
+        if others <= CONTENT_NAMES:
+            verdict = max(verdict, Furniture.LIKELY if others else Furniture.SURELY)
+        elif tag not in ("section", "article"):
+            verdict = max(verdict, Furniture.PERHAPS)
+    return verdict
 
 
 def _names(tag: str, attributes: dict[str, str | None]) -> list[set[str]]:

@@ -17,6 +17,7 @@ from tests.support import assert_same_rows
 FIRST = "The river rose overnight, flooded the lower meadows, and closed the road to the mill for a second time."
 SECOND = "By noon, with the rain easing, the water had begun to fall, and the first carts were getting through."
 OTHER = "Something else entirely, at length, with commas, more commas, and yet more, goes on and on here. " * 3
+LINE = "Copyright 2020"
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 BOTH = f"{FIRST}\n\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{n}">A long title of another page, with commas, number {n}</a>' for n in range(12))
@@ -71,6 +72,29 @@ PAGES = {
     "bare lines beside a short article": (f"<div>Buy, now, today</div><div>{STORY}</div><div>Us, you, all</div>", BOTH),
     "endless references": (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
     "cut off inside a tag": (f'<![ odd ]><p>{FIRST}<a href="/unfin', FIRST),
+    "a form and one more line": (f"<form><div id=content><h1>T</h1>{STORY}</div></form><p>{LINE}</p>", f"T\n\n{BOTH}"),
+    "a form without any names": (f"<form><div><ul>{LINKS}</ul></div><div>{STORY}</div></form><p>{LINE}</p>", BOTH),
+    "a doubtful wrapper and one more line": (f"<div class=content-sidebar-wrap>{STORY}</div><div>{LINE}</div>", BOTH),
+    "a topic among the classes": (f'<div class="post topic-social-policy">{STORY}</div><div>{LINE}</div>', BOTH),
+    "one line with a name of content": (
+        f"<div>{STORY * 3}</div><div><div class=text-center>Thank you for visiting</div></div>",
+        "\n\n".join([BOTH] * 3),
+    ),
+    "sections named after their subjects": (
+        f"<article>{STORY}<section id=binary-search>{STORY}</section><div id=related-work>{STORY}</div></article>",
+        "\n\n".join([BOTH] * 3),
+    ),
+    "a telling name inside a sentence": (
+        f"<article>{STORY}<p>We wrote a <span class=comment>short</span> note<p><span class=ad>Buy now.</span>",
+        f"{BOTH}\n\nWe wrote a short note",
+    ),
+    "comments as nested articles": (f"<article>{STORY}<section>{f'<article><p>{OTHER}</article>' * 3}", BOTH),
+    "an article that only wraps another": (f"<article><article>{STORY}</article></article>", BOTH),
+    "doubtful furniture inside the article": (
+        f"<article>{STORY}<div class=share-this>Tell a friend</div><div class=post-comments><p>{OTHER}</div></article>",
+        BOTH,
+    ),
+    "tied articles": ("<div><article><p>One.</article>a</div><div><article><p>Two.</article>b</div>", "One."),
     "deep nesting": ("<div>" * 20_000 + FIRST, FIRST),
     "a long page": (f"<article>{STORY * 5000}</article>", "\n\n".join([BOTH] * 5000)),
 }
@@ -82,6 +106,13 @@ def test_page(name):
     assert page_tree.main_text(page) == expected
 
 
+@pytest.mark.parametrize("name", [name for name in PAGES if name not in ("cut off inside a tag", "a long page")])
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_a_line_at_the_foot_of_a_page_hides_nothing_of_the_article(name, tag):
+    page, expected = PAGES[name]
+    assert expected in page_tree.main_text(f"<body>{page}</body><{tag}>{LINE}</{tag}>")
+
+
 def test_any_soup_of_tags_gives_tidy_text():
     parts = "<p> </p> <div> </div> <li> <td> </tr> <a <b> </b> <article> <nav> <h1> <br> <!-- <![ ]]> &# x, >".split()
     random = np.random.default_rng(1)
