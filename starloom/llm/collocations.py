@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starloom.llm.columns import as_column
 from starloom.llm.kernels.phrases import RUNS, TOTALS, WORDS, Level, count_words
 from starloom.operators.blocks import by_block, count_blocks
-from starloom.operators.relational import lookup, top_n, union_all
+from starloom.operators.relational import lookup, union_all, with_position
 from starloom.sources.scratch import materialize, materialize_and_measure, materialize_result
 
 _BITS_PER_PHRASE = 32
@@ -72,7 +72,7 @@ class PhraseCounts:
         Cutting a phrase in two gives ``floor(1000 * count * group_size / (left_count * right_count))``, in exact
         arithmetic. Its ``score`` is that of its weakest cut, the earliest of equal ones. A phrase is left out if a
         longer one around it has at least ``absorb_percent`` of its occurrences. Equal scores go to the more frequent
-        phrase, and then by UTF-8 byte order.
+        phrase, and then by UTF-8 byte order. A distributed sort gives the ranks, so no task gets a whole group.
         """
         candidates = self.phrases.where("n_words > 1")
         # Whatever absorbs a phrase does so through one that is just a word longer, and at least as frequent.
@@ -92,8 +92,8 @@ class PhraseCounts:
             F.expr(f"min(struct({score} AS score, cut, left_count, right_count)) AS weakest")
         )
         scored = weakest.selectExpr("* EXCEPT (weakest)", "weakest.*").drop("cut")
-        ranked = top_n(scored, ["group"], [F.desc("score"), F.desc("count"), "phrase"], n_best)
-        return ranked.withColumnRenamed("rk", "rank")
+        ranked = with_position(scored, [F.desc("score"), F.desc("count"), "phrase"], ["group"])
+        return ranked.where(F.col("position") < n_best).selectExpr("* EXCEPT (position)", "int(position + 1) AS rank")
 
 
 def _count(texts: DataFrame, max_words: int, min_count: int, limits: CountingLimits) -> DataFrame:
