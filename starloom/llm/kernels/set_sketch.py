@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from starloom.llm.kernels.text import GOLDEN, chunks, scramble, shingle_sets, struct_column
+from starloom.llm.kernels.text import GOLDEN, chunks, list_column, scramble, shingle_sets, struct_column
 
 # The paper's 16-bit configuration: register levels are a factor BASE apart, and hashes are exponential with RATE.
 BASE = 1.001
@@ -89,6 +89,15 @@ class SetSketch:
     n_bands: int = 42
     band_registers: int = 6
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the simple fraction that it stands for."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
+    def shingles(self, texts: Sequence[str]) -> pa.ListArray:
+        """The hashes of each text's distinct shingles."""
+        return list_column([own.view(np.int64) for own in shingle_sets(texts, self.shingle_words)])
+
     def sketch(self, texts: Sequence[str]) -> pa.StructArray:
         """The size, a digest and the registers of each text's set of shingles."""
         sets = shingle_sets(texts, self.shingle_words)
@@ -118,7 +127,7 @@ class _Tile:
     """The documents of a tile, with labels that merge as links are confirmed."""
 
     def __init__(self, method: SetSketch, table: pa.Table):
-        self.threshold = Fraction(method.threshold).limit_denominator(10**6)
+        self.threshold = method.exact_threshold
         self.labels = table["label"].to_numpy().copy()
         self.registers = np.frombuffer(b"".join(table["registers"].to_pylist()), REGISTER).reshape(len(table), -1)
         multipliers = scramble(np.arange(1, method.band_registers + 1, dtype=np.uint64))

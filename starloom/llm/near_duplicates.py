@@ -6,7 +6,8 @@
 3. In a neighbourhood, pairs that share a band are estimated by likelihood and then verified on their full sets.
    Pairs that are already connected are skipped, and only a spanning forest leaves the task.
 4. A crowded neighbourhood is first linked inside overlapping blocks, which connects a mass of near copies in
-   linear time. What remains apart then meets every block in tiles, so no candidate pair is lost.
+   linear time. An exact prefix filter then regroups it by rare shingles, which parts pages that share only a template.
+   What is still together but not connected meets in tiles, so no candidate pair is lost.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.llm.columns import per_text, spare_name
 from starloom.llm.components import connected_components
 from starloom.llm.kernels.set_sketch import REGISTER, SetSketch
+from starloom.llm.prefix_filter import prefix_buckets
 from starloom.llm.tiles import deal, in_tiles, with_block_counts
 from starloom.operators.relational import IdSet, broadcast_if_small, lookup
 from starloom.sources.scratch import materialize, materialize_result
@@ -38,7 +40,8 @@ def near_duplicate_groups(
     Documents are linked if the Jaccard similarity of their shingle sets reaches the threshold. A component is
     named after its smallest id, and that document is kept. A null text, or one without words, is linked with
     nothing. So is a row without an id: it has no component, and is kept. Rows with words and the same id are one
-    document, linked with whatever any of its texts is. Other columns are ignored, and no rows give no rows.
+    document, linked with whatever any of its texts is. Texts are read whole however long they are, other
+    columns are ignored, and no rows give no rows.
     """
 
     def job() -> DataFrame:
@@ -79,18 +82,22 @@ def drop_near_duplicates(docs: DataFrame, method: SetSketch = SetSketch()) -> Da
 
 
 def _neighbourhoods(distinct: DataFrame, texts: DataFrame, method: SetSketch) -> DataFrame:
-    """The documents that share a bucket, with their texts. All members of a bucket have one ``anchor`` in common."""
+    """The documents that share a bucket, with their texts, once for each ``anchor``."""
     width = method.band_registers * REGISTER.itemsize
     bands = distinct.select("id", "registers", F.explode(F.lit(list(range(method.n_bands)))).alias("band"))
     bands = bands.selectExpr("id", f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket")
-    hubs = bands.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    spokes = materialize(lookup(bands, hubs.drop("last"), "bucket").select("id", "hub").distinct(), "spokes")
+    members, needed = _anchored(bands)
+    members = members.join(needed.filter(distinct.drop("digest")), "id").join(needed.filter(texts), "id")
+    return materialize(members.dropDuplicates(["id", "anchor", "registers", "text"]), "neighbourhoods")
+
 
+def _anchored(buckets: DataFrame) -> tuple[DataFrame, IdSet]:
+    """``anchor, id`` for the ids that share a ``bucket``, and their set. All ids of a bucket have a common anchor."""
+    hubs = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
+    spokes = materialize(lookup(buckets, hubs.drop("last"), "bucket").select("id", "hub").distinct(), "spokes")
     anchors = spokes.groupBy(F.col("id").alias("hub")).agg(F.min("hub").alias("anchor"))
     members = lookup(spokes, anchors, "hub").select("anchor", "id").distinct()
-    needed = IdSet.of(anchors.selectExpr("hub AS id"), "id")
-    members = members.join(needed.filter(distinct.drop("digest")), "id").join(needed.filter(texts), "id")
-    return materialize(members.dropDuplicates(["id", "anchor", "registers", "text"]), "neighbourhoods")
+    return members, IdSet.of(anchors.selectExpr("hub AS id"), "id")
 
 
 def _links_by_id(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -122,8 +129,22 @@ def _link(members: DataFrame, known_links: DataFrame, method: SetSketch, block_b
         return components
 
     crowded = members.where("n_blocks > 1").join(components, "id", "left")
-    crowded = materialize(crowded.withColumn("label", F.coalesce("component_id", "id")), "crowded")
-    return connected_components(links_of(_open_tiles(crowded, block_bytes)).union(components))
+    undecided = _undecided(crowded.withColumn("label", F.coalesce("component_id", "id")), method)
+    if undecided is None:
+        return components
+    return connected_components(links_of(_open_tiles(undecided, block_bytes)).union(components))
+
+
+def _undecided(crowded: DataFrame, method: SetSketch) -> DataFrame | None:
+    """New neighbourhoods of just the documents that could still be linked with another ``label``, if there are any."""
+    parted = crowded.groupBy("anchor").agg(F.expr("min(label) < max(label) AS is_parted")).where("is_parted")
+    parted = IdSet.of(parted, "anchor")
+    if not parted.count:
+        return None
+    docs = materialize(parted.filter(crowded).select("id", "label", "weight", "registers", "text").distinct(), "parted")
+    sets = docs.select("id", "label", per_text(method.shingles, "array<bigint>", "text").alias("elements"))
+    members, needed = _anchored(prefix_buckets(sets, method.exact_threshold))
+    return materialize(members.join(needed.filter(docs), "id"), "undecided") if needed.count else None
 
 
 def _open_tiles(members: DataFrame, block_bytes: int) -> DataFrame:

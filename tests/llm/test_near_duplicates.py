@@ -1,12 +1,18 @@
 """SetSketch registers, their joint estimate, and groups of near duplicates against all pairs."""
 
+from collections import defaultdict
+from fractions import Fraction
+from itertools import combinations
+
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from starloom.llm.components import connected_components
 from starloom.llm.kernels.set_sketch import BASE, RATE, JointLikelihood, SetSketch, fill_registers
 from starloom.llm.kernels.text import shingle_sets
 from starloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from starloom.llm.prefix_filter import prefix_buckets
 from starloom.llm.queries import near_duplicate_documents
 from tests.llm.support import ODD_TEXTS, components, documents, edited, prose, shingles, similar_groups
 from tests.support import assert_same_rows
@@ -66,6 +72,39 @@ def test_a_crowded_group_a_chain_and_pairs_at_the_threshold_lose_no_link(spark,
     assert_same_rows(groups, expected_rows(dict(enumerate(texts)), 4))
 
 
+def test_pages_of_one_template_cost_in_proportion_and_their_near_copies_are_found(spark, monkeypatch):
+    n_sent, group = [], GroupedData.applyInArrow
+
+    def counting(tiles: GroupedData, *arguments):
+        n_sent[-1] += tiles.count().groupBy().sum("count").first()[0] or 0
+        return group(tiles, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    random = np.random.default_rng(5)
+    template = prose(random, 150)
+    for n_pages in (300, 600):
+        texts = [f"{template} {prose(random, 50)}" for _ in range(n_pages)]
+        texts += [edited(random, text, 1 + number % 7) for number, text in enumerate(texts[::10])]
+        n_sent.append(0)
+        groups = near_duplicate_groups(documents(spark, texts), SetSketch(shingle_words=4), block_bytes=100_000)
+        assert_same_rows(groups, expected_rows(dict(enumerate(texts)), 4))
+    assert n_sent[1] < 2.3 * n_sent[0] and n_sent[1] < 4 * len(texts), n_sent
+
+
+def test_the_prefix_filter_parts_no_similar_sets(spark):
+    random = np.random.default_rng(6)
+    sets = [set(np.flatnonzero(random.random(12) < np.linspace(0.1, 0.9, 12)).tolist()) for _ in range(150)]
+    rows = [(number, number // 2, list(own)) for number, own in enumerate(sets)]
+    found = prefix_buckets(spark.createDataFrame(rows, "id int, label int, elements array<int>"), Fraction(4, 5))
+    buckets = defaultdict(set)
+    for number, bucket in found.collect():
+        buckets[number].add(bucket)
+    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if a // 2 != b // 2]
+    similar = {(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    together = {(a, b) for a, b in pairs if buckets[a] & buckets[b]}
+    assert len(similar) > 100 and similar <= together and len(together) < len(pairs) / 2
+
+
 def test_odd_rows_stand_alone_and_repeated_ones_stay_once(odd):
     rows = odd.collect()
     expected = [(row.doc_id, len(shingles(row.text, 5)), row.doc_id, True) for row in rows]
