@@ -45,6 +45,22 @@ def sparse_profiles(texts: Sequence[str]) -> pa.StructArray:
     return struct_column(features=list_column(features), values=list_column(values))
 
 
+def ward_clusters(centres: np.ndarray, sizes: np.ndarray, n_clusters: int) -> list[list[int]]:
+    """Merge groups, given by their centres and sizes, always the two whose union adds least scatter (Ward, 1963)."""
+    clusters, products = [[number] for number in range(len(centres))], centres @ centres.T
+    while len(clusters) > n_clusters:
+        distances = products.diagonal() + products.diagonal()[:, None] - 2 * products
+        costs = distances * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+        costs[np.tril_indices(len(costs))] = np.inf
+        pair = kept, gone = list(np.unravel_index(costs.argmin(), costs.shape))
+        products[kept] = np.average(products[pair], axis=0, weights=sizes[pair])
+        products[:, kept] = np.average(products[:, pair], axis=1, weights=sizes[pair])
+        sizes = np.delete(sizes + sizes[gone] * (np.arange(len(sizes)) == kept), gone)
+        products = np.delete(np.delete(products, gone, axis=0), gone, axis=1)
+        clusters[kept] += clusters.pop(gone)
+    return clusters
+
+
 def train_machine(cost: float, examples: pa.Table) -> pa.Table:
     """Separate the examples that are ``is_first`` from the rest, by dual coordinate descent (Hsieh et al., 2008).
 

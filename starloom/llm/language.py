@@ -1,5 +1,6 @@
 """Identify languages in two steps: first the family, then one of its closely related languages."""
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,8 +20,10 @@ from starloom.operators.blocks import by_block
 from starloom.sources.scratch import materialize, passing_scratch
 
 MAX_ROWS_PER_LANGUAGE = 1000
+# The model travels to every task, and a machine takes 64 KB. This many suffice for about five hundred languages.
+MOST_MACHINES = 4096
 
-# ISO 639-1 codes by family. A language that is not listed is a family of its own.
+# ISO 639-1 codes by family. Languages that are not listed find their families by their letters.
 FAMILIES = {
     "germanic": "af da de en fo fy is lb nb nl nn no sv yi".split(),
     "romance": "ca es fr gl it la oc pt ro".split(),
@@ -57,6 +60,9 @@ class LanguageIdentifier:
 
         Every machine is trained in a task of its own, and no side of it gets more rows than that bound. Null ids,
         null labels and texts without letters are passed over. With nothing to learn from, all texts are ``und``.
+
+        ``families`` is only a start: the most alike are merged until ``n`` languages have at most ``n ** (2 / 3)``,
+        which about minimises the number of machines. Labels that need more than ``MOST_MACHINES`` raise an error.
         """
         with passing_scratch(docs.sparkSession):
             sample = labelled_sample(docs, labels, max_rows_per_language, per_label=True)
@@ -64,9 +70,12 @@ class LanguageIdentifier:
             examples = sample.select("label", "rank", profile.alias("profile")).select("label", "rank", "profile.*")
             examples = materialize(examples, "examples").where("size(features) > 0")
 
-            languages = _by_family(sorted(row.label for row in examples.select("label").distinct().collect()), families)
+            tags = sorted(row.label for row in examples.select("label").distinct().take(MOST_MACHINES))
+            _check_size(len(tags) ** (4 / 3) / 2)
+            languages = _merge_alike(_by_family(tags, families), examples, math.ceil(len(tags) ** (2 / 3)))
             contests = [list(languages.values()), *([[language] for language in own] for own in languages.values())]
             pairs = [pair for sides in contests for pair in combinations(sides, 2)]
+            _check_size(len(pairs))
             weights = _train(examples, pairs, max_rows_per_language, cost)
 
         between, *within = np.split(weights, np.cumsum([len(sides) * (len(sides) - 1) // 2 for sides in contests]))
@@ -90,6 +99,7 @@ class LanguageIdentifier:
         """A struct of the whole text's ``language`` and a ``score`` from 0 to 1 that grows with the winning margins.
 
         A text that is null or has no letter is ``und`` with a score of 0. An exact tie goes to the first in order.
+        The result depends on the text alone, so repeated rows agree, other columns play no part, and no rows give none.
         """
         return per_text(partial(svm.identify, self.families, self.members), "language string, score double", text)
 
@@ -103,6 +113,27 @@ def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]])
     return grouped
 
 
+def _merge_alike(families: dict[str, list[str]], examples: DataFrame, n_wanted: int) -> dict[str, list[str]]:
+    """Merge families by the mean profiles of their languages. A merged one is named after the first of them."""
+    if len(families) <= n_wanted:
+        return families
+    values = examples.selectExpr("label", "inline(arrays_zip(features, values))").groupBy("label", "features")
+    sums = values.agg(F.expr("sum(values) total")).groupBy("label").agg(F.expr("collect_list((features, total)) own"))
+    sums, profiles = sums.selectExpr("label", "own.features", "own.total").toArrow(), {}
+    for tag, features, totals in zip(*sums.columns):
+        profile = np.bincount(features.values, totals.values, svm.N_FEATURES)
+        profiles[tag.as_py()] = profile / np.linalg.norm(profile)
+    names, members = list(families), list(families.values())
+    centres = np.array([np.mean([profiles[tag] for tag in tags], axis=0) for tags in members])
+    clusters = svm.ward_clusters(centres, np.array([len(tags) for tags in members]), n_wanted)
+    return {names[own[0]]: sorted(tag for number in own for tag in members[number]) for own in clusters}
+
+
+def _check_size(n_machines: float) -> None:
+    if n_machines > MOST_MACHINES:
+        raise ValueError(f"so many languages would take more than {MOST_MACHINES} machines")
+
+
 def _train(examples: DataFrame, pairs: list[tuple[list[str], list[str]]], max_rows: int, cost: float) -> np.ndarray:
     """One row of weights for each pair of sides. The languages of a side share its rows equally."""
     if not pairs:
