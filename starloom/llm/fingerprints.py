@@ -73,6 +73,16 @@ class BottomK:
         share = F.try_divide(F.size(F.array_intersect(part, whole)), self._n_comparable(part, whole))
         return F.when(F.size(part) == 0, 1.0).otherwise(share)
 
+    def compare_versions(self, docs: DataFrame, **versions: Column | str) -> DataFrame:
+        """Add the ``fingerprint`` of ``text``, and each other version's ``<name>_fingerprint`` and ``near_<name>``.
+
+        The last is its resemblance to the text. Null texts are empty, and long ones are read whole. Every row is
+        compared on its own, so repeated rows agree and no rows give no rows. Columns of these names are replaced.
+        """
+        prints = {f"{name}_fingerprint": self.fingerprint(text) for name, text in versions.items()}
+        nearness = {f"near_{name}": self.resemblance("fingerprint", f"{name}_fingerprint") for name in versions}
+        return docs.withColumns({"fingerprint": self.fingerprint("text"), **prints}).withColumns(nearness)
+
     def _n_comparable(self, own: Column | str, other: Column | str) -> Column:
         """How many of the own hashes lie in the range that the other fingerprint lists completely."""
         horizon = F.when(F.size(other) >= self.k, F.array_max(other)).otherwise(1 << HASH_BITS)

@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.fingerprints import BottomK, as_text
+from starloom.llm.succession import with_next_text
+from starloom.llm.tables import read_corpus_table
 from tests.llm.support import documents, prose, shingles
+from tests.support import assert_same_rows, shuffled
 
 SKETCH = BottomK(k=256)
 WORDS = prose(np.random.default_rng(1), 6000).split()
@@ -52,3 +55,33 @@ def test_odd_rows_get_a_fingerprint_that_depends_on_the_text_alone(odd, empty):
     assert len(found) == odd.select("text").distinct().count()
     assert all(len(digits) == 12 * min(len(shingles(text, 5)), SKETCH.k) for text, digits in found)
     assert SKETCH.merge_groups(empty.withColumn("fingerprint", SKETCH.fingerprint("text")), ["source"]).count() == 0
+
+
+def successions(rows: list[tuple]) -> list[tuple]:
+    ordered = sorted(((doc_id, text or "") for doc_id, text in rows if doc_id is not None), reverse=True)
+    alone = [(None, text or "", text or "") for doc_id, text in rows if doc_id is None]
+    return [(*own, following) for own, (_, following) in zip(ordered, ordered[1:] + ordered[:1])] + alone
+
+
+def test_every_likeness_of_the_given_documents_is_near_that_of_the_full_sets(spark, data_dir, given_documents):
+    docs = with_next_text(read_corpus_table(spark, data_dir, "documents")).selectExpr("*", "text || next_text AS both")
+    rows = BottomK().compare_versions(docs, next="next_text", joined="both").collect()
+    assert_same_rows([row[:3] for row in rows], successions([(n, row["text"]) for n, row in given_documents.items()]))
+    for row in rows:
+        for other, estimate in ((row.next_text, row.near_next), (row.both, row.near_joined)):
+            a, b = shingles(row.text, 5), shingles(other, 5)
+            true = len(a & b) / len(a | b) if a | b else 1
+            allowed = 0 if max(len(a), len(b)) < 128 else 4 * (true * (1 - true) / 128) ** 0.5 + 2 / 128
+            assert estimate == pytest.approx(true, abs=allowed + 1e-12)
+
+
+def test_odd_rows_have_a_successor(odd, empty):
+    assert_same_rows(with_next_text(odd.withColumn("run", F.lit(1))), successions([row[:2] for row in odd.collect()]))
+    assert SKETCH.compare_versions(odd, same="text").where("near_same = 1").count() == odd.count()
+    assert SKETCH.compare_versions(with_next_text(empty), next="next_text").collect() == []
+
+
+@pytest.mark.parametrize("doc_id", ["id", "xxhash64(id)"])
+def test_texts_are_shuffled_once_whether_ids_are_dense_or_hashed(spark, doc_id):
+    docs = spark.range(5000).selectExpr(f"{doc_id} AS doc_id", "repeat(string(id + 10000), 200) AS text")
+    assert shuffled(with_next_text(docs).select(F.length("next_text")), "dataSize") < 1.1 * 5000 * 1000
