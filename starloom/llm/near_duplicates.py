@@ -6,7 +6,7 @@
 3. In a neighbourhood, pairs that share a band are estimated by likelihood and then verified on their full sets.
    Pairs that are already connected are skipped, and only a spanning forest leaves the task.
 4. A crowded neighbourhood is first linked inside overlapping blocks, which connects a mass of near copies in
-   linear time. An exact prefix filter then regroups it by rare shingles, which parts pages that share only a template.
+   linear time. If much stays apart, as pages of one template do, an exact prefix filter regroups it by rare shingles.
    What is still together but not connected meets in tiles, so no candidate pair is lost.
 """
 
@@ -129,33 +129,39 @@ def _link(members: DataFrame, known_links: DataFrame, method: SetSketch, block_b
         return components
 
     crowded = members.where("n_blocks > 1").join(components, "id", "left")
-    undecided = _undecided(crowded.withColumn("label", F.coalesce("component_id", "id")), method)
-    if undecided is None:
-        return components
-    return connected_components(links_of(_open_tiles(undecided, block_bytes)).union(components))
+    crowded = crowded.selectExpr("* EXCEPT (n_blocks, component_id)", "coalesce(component_id, id) AS label")
+    crowded = _regrouped(materialize(crowded, "crowded"), method, block_bytes)
+    return connected_components(links_of(_open_tiles(crowded, block_bytes)).union(components))
+
 
+def _regrouped(members: DataFrame, method: SetSketch, block_bytes: int) -> DataFrame:
+    """Replace the neighbourhoods whose tiles would be quadratic by those that the prefix filter leaves of them.
 
-def _undecided(crowded: DataFrame, method: SetSketch) -> DataFrame | None:
-    """New neighbourhoods of just the documents that could still be linked with another ``label``, if there are any."""
-    parted = crowded.groupBy("anchor").agg(F.expr("min(label) < max(label) AS is_parted")).where("is_parted")
-    parted = IdSet.of(parted, "anchor")
-    if not parted.count:
-        return None
-    docs = materialize(parted.filter(crowded).select("id", "label", "weight", "registers", "text").distinct(), "parted")
+    If all outside the core fits one block, each block of the core is in one tile, which costs less than the filter.
+    """
+    scattered = IdSet.of(_layout(members, block_bytes).where("n_rest > 1"), "anchor")
+    if not scattered.count:
+        return members
+    docs = materialize(scattered.filter(members).drop("anchor").distinct(), "scattered")
     sets = docs.select("id", "label", per_text(method.shingles, "array<bigint>", "text").alias("elements"))
-    members, needed = _anchored(prefix_buckets(sets, method.exact_threshold))
-    return materialize(members.join(needed.filter(docs), "id"), "undecided") if needed.count else None
+    anchors, needed = _anchored(prefix_buckets(sets, method.exact_threshold))
+    compact = members.join(broadcast_if_small(scattered.ids, scattered.n_bytes), "anchor", "left_anti")
+    return materialize(compact.unionByName(anchors.join(needed.filter(docs), "id")), "regrouped")
 
 
-def _open_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that pair everything outside a neighbourhood's largest component, its core, with all of the members."""
+def _layout(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The label of each neighbourhood's largest component, its ``core``, and the blocks that it and the rest fill."""
     parts = members.groupBy("anchor", "label").agg(F.sum("weight").alias("weight"))
-    layout = parts.groupBy("anchor").agg(
+    return parts.groupBy("anchor").agg(
         F.max(F.struct("weight", "label"))["label"].alias("core"),
         F.ceil(F.max("weight") / block_bytes).cast("int").alias("n_core"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).cast("int").alias("n_rest"),
     )
+
+
+def _open_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles that pair everything outside a neighbourhood's core with all of the members."""
     in_core = F.col("label") == F.col("core")
     block = F.when(in_core, F.col("n_rest") + deal("n_core", "id")).otherwise(deal("n_rest", "id"))
-    dealt = lookup(members, layout.where("n_rest > 0"), "anchor").withColumn("block", block)
+    dealt = lookup(members, _layout(members, block_bytes).where("n_rest > 0"), "anchor").withColumn("block", block)
     return in_tiles(dealt, F.col("n_rest") + F.when(in_core, 0).otherwise(F.col("n_core")))
