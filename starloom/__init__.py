@@ -1,3 +1,3 @@
 """Collaborative filtering on Spark: clean ratings, fit models, recommend and evaluate."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
