@@ -106,7 +106,8 @@ def test_page(name):
     assert page_tree.main_text(page) == expected
 
 
-@pytest.mark.parametrize("name", [name for name in PAGES if name not in ("cut off inside a tag", "a long page")])
+# Nothing can follow an unfinished tag, and two unmarked characters are outweighed by any line.
+@pytest.mark.parametrize("name", [name for name in PAGES if name not in ("cut off inside a tag", "endless references")])
 @pytest.mark.parametrize("tag", ["p", "div"])
 def test_a_line_at_the_foot_of_a_page_hides_nothing_of_the_article(name, tag):
     page, expected = PAGES[name]
