@@ -196,8 +196,9 @@ class Tile:
 
     def _answer_pairs(self, block: _Block) -> Iterator[tuple[np.ndarray, ...]]:
         askers, rows = self.asked.within(block)
+        table = self.rule.encode(block.sims).ravel()
         for batch, columns, ratings in block.padded(askers, STRIP_CELLS):
-            cells = self.rule.encode(block.sims[rows[batch, None], columns])
+            cells = table[rows[batch, None] * block.sims.shape[1] + columns]
             items, n_used = self.targets[block.first + rows[batch]], self.rule.n_used(cells)
             yield askers[batch], items, self.rule.scores(cells, ratings), n_used, np.zeros_like(batch)
 
@@ -211,9 +212,9 @@ class Tile:
 
     def _visit(self, block: _Block, users: np.ndarray) -> None:
         """Score the block for some users, merge it into their lists and raise their bars."""
-        table, scores = self.rule.encode(block.sims), np.empty((len(users), len(block.sims)))
-        for batch, columns, ratings in block.padded(users, STRIP_CELLS // len(table)):
-            scores[batch] = self.rule.scores(table.take(columns, axis=1), ratings).T
+        table, scores = self.rule.encode(block.sims).T.copy(), np.empty((len(users), len(block.sims)))
+        for batch, columns, ratings in block.padded(users, STRIP_CELLS // len(block.sims)):
+            scores[batch] = self.rule.scores(table.take(columns, axis=0).swapaxes(1, 2), ratings[:, None])
         raters, rows = self.seen.within(block)
         raters = find(raters, users)
         scores[raters[raters >= 0], rows[raters >= 0]] = -np.inf
@@ -222,7 +223,7 @@ class Tile:
         is_better = rounded(scores, self.rule.scale.decimals) > self.bars[users, None]
         gains = is_better.any(axis=1)
         users, scores = users[gains], np.where(is_better[gains], scores[gains], -np.inf)
-        numbers = np.broadcast_to(block.first + np.arange(len(table)), scores.shape)
+        numbers = np.broadcast_to(block.first + np.arange(len(block.sims)), scores.shape)
         scores, numbers = np.hstack([self.best_scores[users], scores]), np.hstack([self.best_targets[users], numbers])
         keys = -rounded(scores, self.rule.scale.decimals)
         kept = np.arange(len(users))[:, None], np.argsort(keys, kind="stable")[:, : self.best_scores.shape[1]]

@@ -1,7 +1,7 @@
 """How a user's ratings and their similarities to an item make a score, and how high that score can get.
 
-Scores are computed for many users at once. ``ratings`` has a padded row for each, and the last two axes of ``cells``
-hold the similarities that go with them, 0 where there is none.
+Scores are computed for many users at once. ``ratings`` has a padded row for each, and ``cells`` one or more rows of the
+similarities that go with them, 0 where there is none.
 """
 
 from dataclasses import dataclass
@@ -59,7 +59,7 @@ class WeightedMean:
         return sims
 
     def scores(self, cells: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        """A score for each row of cells, which may be overwritten."""
+        """A score for each row of cells."""
         return self._mean(np.vecdot(cells, ratings), cells.sum(axis=-1))
 
     def n_used(self, cells: np.ndarray) -> np.ndarray:
@@ -134,12 +134,13 @@ class NearestRatedMean(WeightedMean):
         return -(np.rint(sims * 1e10).astype(np.int64) << self.PLACE_BITS)
 
     def scores(self, cells: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        cells += np.arange(ratings.size).reshape(ratings.shape)
+        cells = np.add(cells, np.arange(ratings.size).reshape(ratings.shape), order="C")
         if cells.shape[-1] > self.k:
             cells.partition(self.k - 1)
             cells = cells[..., : self.k].copy()
-        weights = -(cells >> self.PLACE_BITS).astype(np.float64)
-        nearest = ratings.take(cells & ((1 << self.PLACE_BITS) - 1))
+        weights = (cells >> self.PLACE_BITS).astype(np.float64)
+        cells &= (1 << self.PLACE_BITS) - 1
+        nearest = ratings.ravel()[cells]
         mean = self._mean(np.einsum("...j,...j", weights, nearest), np.einsum("...j->...", weights))
         return np.clip(mean, self.scale.low, self.scale.high)
 
