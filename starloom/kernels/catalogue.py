@@ -2,6 +2,7 @@
 
 Items are visited in blocks, in the order that breaks ties. A later item thus enters a full list only by scoring
 above its last entry, the user's *bar*. A block is scored only for the users whose upper bound for it exceeds that.
+Where only a user's nearest ratings count, a :class:`LevelSieve` then rules out single items of the block.
 """
 
 from collections.abc import Iterator
@@ -24,12 +25,16 @@ from starloom.kernels.arrays import (
     run_starts,
     runs,
     runs_of_similar_length,
+    strips,
 )
-from starloom.kernels.rules import Terms, WeightedMean
+from starloom.kernels.rules import NearestRatedMean, Terms, WeightedMean
+from starloom.kernels.sieve import LevelSieve
 from starloom.kernels.users import ANSWERS, Users
 
 ROUTES = pa.schema({"user_id": pa.string(), "parts": pa.list_(pa.int64())})
 BLOCK_ITEMS = 64
+# A sieve's cells are bytes, so this many times as many fit a strip.
+_SIEVED_STRIPS = 16
 
 
 def score_tile(rule: WeightedMean, n: int, room: int):
@@ -105,10 +110,13 @@ class _Block:
     columns: np.ndarray
     ratings: np.ndarray
 
+    def n_ratings(self, users: np.ndarray) -> np.ndarray:
+        """How many ratings of each user reach the block."""
+        return np.searchsorted(self.owners, users, "right") - np.searchsorted(self.owners, users)
+
     def padded(self, users: np.ndarray, n_cells: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of about ``n_cells``: the places of some of the users, and rows of their columns and ratings."""
-        starts = np.searchsorted(self.owners, users)
-        lengths = np.searchsorted(self.owners, users, "right") - starts
+        starts, lengths = np.searchsorted(self.owners, users), self.n_ratings(users)
         order = np.argsort(lengths, kind="stable")
         for run in runs_of_similar_length(lengths[order], n_cells):
             batch = order[run]
@@ -164,10 +172,10 @@ class Tile:
         self.takes_any = np.arange(len(self.bars))
         self.best_scores = np.full((len(self.bars), min(n, len(self.targets))), -np.inf)
         self.best_targets = np.zeros(self.best_scores.shape, np.int32)
-        self.n_blocks = self.n_visits = 0
+        self.n_blocks = self.n_visits = self.n_scored = 0
 
     def answers(self, room: int) -> pa.Table:
-        """Go through the blocks, counting them in ``n_blocks`` and the visits of users in ``n_visits``."""
+        """Go through the blocks. Counts ``n_blocks``, the users' ``n_visits`` and the ``n_scored`` pairs of those."""
         found = []
         for block in self._blocks(room):
             found += self._answer_pairs(block)
@@ -212,12 +220,15 @@ class Tile:
 
     def _visit(self, block: _Block, users: np.ndarray) -> None:
         """Score the block for some users, merge it into their lists and raise their bars."""
-        table, scores = self.rule.encode(block.sims).T.copy(), np.empty((len(users), len(block.sims)))
-        for batch, columns, ratings in block.padded(users, STRIP_CELLS // len(block.sims)):
-            scores[batch] = self.rule.scores(table.take(columns, axis=0).swapaxes(1, 2), ratings[:, None])
         raters, rows = self.seen.within(block)
-        raters = find(raters, users)
-        scores[raters[raters >= 0], rows[raters >= 0]] = -np.inf
+        raters, is_seen = find(raters, users), np.zeros((len(users), len(block.sims)), bool)
+        is_seen[raters[raters >= 0], rows[raters >= 0]] = True
+        most_used = self.rule.k if isinstance(self.rule, NearestRatedMean) else np.inf
+        has_choice, scores = block.n_ratings(users) > most_used, np.empty(is_seen.shape)
+        scores[~has_choice] = self._all_scores(block, users[~has_choice])
+        if has_choice.any():
+            scores[has_choice] = self._sieved_scores(block, users[has_choice], is_seen[has_choice])
+        scores[is_seen] = -np.inf
         self.n_visits += len(users)
 
         is_better = rounded(scores, self.rule.scale.decimals) > self.bars[users, None]
@@ -229,3 +240,27 @@ class Tile:
         kept = np.arange(len(users))[:, None], np.argsort(keys, kind="stable")[:, : self.best_scores.shape[1]]
         self.best_scores[users], self.best_targets[users] = scores[kept], numbers[kept]
         self.bars[users] = np.maximum(self.bars[users], -keys[kept][:, -1])
+
+    def _all_scores(self, block: _Block, users: np.ndarray) -> np.ndarray:
+        table, scores = self.rule.encode(block.sims).T.copy(), np.empty((len(users), len(block.sims)))
+        for batch, columns, ratings in block.padded(users, STRIP_CELLS // len(block.sims)):
+            scores[batch] = self.rule.scores(table.take(columns, axis=0).swapaxes(1, 2), ratings[:, None])
+        self.n_scored += scores.size
+        return scores
+
+    def _sieved_scores(self, block: _Block, users: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
+        """Scores of -inf for the items that cannot beat the bar, or that a list's worth of others surely beat."""
+        sieve, table = LevelSieve(self.rule, block.sims), self.rule.encode(block.sims).ravel()
+        scores, n = np.full(is_seen.shape, -np.inf), self.best_scores.shape[1]
+        for batch, columns, ratings in block.padded(users, _SIEVED_STRIPS * STRIP_CELLS // len(block.sims)):
+            lows, highs = sieve.intervals(columns, ratings)
+            lows[is_seen[batch]] = highs[is_seen[batch]] = -np.inf
+            assured = np.partition(np.hstack([self.best_scores[users[batch]], lows]), -n)[:, -n, None]
+            highs, assured = (rounded(bound, self.rule.scale.decimals) for bound in (highs, assured))
+            owners, rows = np.nonzero((highs > self.bars[users[batch], None]) & (highs >= assured))
+            for strip in strips(len(owners), columns.shape[1]):
+                own, items = owners[strip], rows[strip]
+                cells = table.take(items[:, None] * block.sims.shape[1] + columns[own])
+                scores[batch[own], items] = self.rule.scores(cells, ratings[own])
+            self.n_scored += len(owners)
+        return scores

@@ -9,6 +9,7 @@ import pytest
 from starloom.kernels import catalogue
 from starloom.kernels.arrays import Scale, rounded
 from starloom.kernels.rules import NearestRatedMean, Terms, WeightedMean, WholeStarMean
+from starloom.kernels.sieve import LevelSieve
 from starloom.models.neighbours import CommonRaterItems
 from starloom.operators import similarity
 from starloom.operators.blocks import CAPACITY_SETTING
@@ -82,6 +83,48 @@ def test_a_block_is_ruled_out_often_but_never_wrongly(name):
     assert n_ruled_out > 50
 
 
+@pytest.mark.parametrize(
+    "values", [[1, 2, 3, 4, 5], [5], [-1, 0, 0.5, 13 / 3, 10], [4, 5, 1e12], [-1e290, 3, 1e290]], ids=str
+)
+@pytest.mark.parametrize("k, n_columns", [(1, 9), (3, 40), (20, 700), (300, 700)])
+def test_every_score_lies_in_the_interval_of_the_sieve(k, n_columns, values):
+    random, rule = np.random.default_rng(4), NearestRatedMean(STARS, k, 3.7)
+    for spread in (0, 0.05, 1):
+        sims = random_sims(random, "nearest", (30, n_columns + 1))
+        sims = np.round(sims * (1 - spread * random.random(sims.shape)), 10)
+        sims[0], sims[:, -1] = 0, 0
+        columns = np.sort([random.choice(n_columns, n_columns * 2 // 3, replace=False) for _ in range(20)])
+        is_rated = np.arange(columns.shape[1]) < random.integers(1, columns.shape[1] + 1, (20, 1))
+        columns, ratings = np.where(is_rated, columns, n_columns), random.choice(values, columns.shape) * 1.0 * is_rated
+        lows, highs = LevelSieve(rule, sims).intervals(columns, ratings)
+        scores = rule.scores(rule.encode(sims).T[columns].swapaxes(1, 2), ratings[:, None])
+        assert (lows <= scores).all() and (scores <= highs).all()
+
+
+def test_a_falling_share_of_a_densely_linked_catalogue_is_scored_and_no_entry_is_lost():
+    rule = NearestRatedMean(STARS, 20, 4.2)
+
+    def share(n_items: int) -> float:
+        random = np.random.default_rng(5)
+        sims = np.round(np.minimum(1, random.uniform(0.85, 1.02, (n_items, n_items))), 10)
+        rated = (np.sort(random.choice(n_items, 70, replace=False)).tolist() for _ in range(40))
+        ratings = [{item: float(random.choice([1, 3, 4, 5, 5])) for item in items} for items in rated]
+        expected = []
+        for user, own in enumerate(ratings):
+            nearest = np.argsort(-sims[:, list(own)], kind="stable")[:, :20]
+            weights = np.take_along_axis(sims[:, list(own)], nearest, axis=1)
+            scores = np.average(np.array(list(own.values()))[nearest], 1, weights)
+            scores[list(own)] = -np.inf
+            best = np.argsort(-scores.round(9), kind="stable")[:10].tolist()
+            expected += [(str(user), item, float(scores[item]), 0, rk) for rk, item in enumerate(best, start=1)]
+        tile = tile_of(rule, ratings, sims, 10)
+        assert_same_rows(tile.answers(10**7).to_pylist(), expected)
+        return tile.n_scored / (len(ratings) * n_items)
+
+    small, large = share(256), share(2048)
+    assert large < small / 3 and large < 0.08, (small, large)
+
+
 def with_a_hub(n_items: int) -> list[tuple[str, str, float]]:
     """As many users as items. Each has rated three at random, and the one that everybody has."""
     random = np.random.default_rng(n_items)
