@@ -1,5 +1,6 @@
 """The standard parameters, used wherever a caller gives none."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -33,14 +34,24 @@ SCORE_DECIMALS = 9
 
 @dataclass(frozen=True)
 class RatingScale:
-    """The lowest and the highest whole rating that a model predicts. It is saved with the model."""
+    """The lowest and the highest rating that a model predicts, such as 0.5 to 5 or -10 to 10. It is saved with it."""
 
-    low: int = MIN_STARS
-    high: int = MAX_STARS
+    low: float = MIN_STARS
+    high: float = MAX_STARS
 
     def __post_init__(self):
-        if not NO_ANSWER < self.low <= self.high:
-            raise ValueError(f"a scale must ascend and lie above {NO_ANSWER}, which stands for no answer: {self}")
+        if not (math.isfinite(self.low) and math.isfinite(self.high) and math.ceil(self.low) <= self.high):
+            raise ValueError(f"a scale must be finite, ascend and hold a whole rating: {self}")
+
+    @property
+    def whole(self) -> "RatingScale":
+        """The whole ratings on the scale, to which whole-star predictions are limited."""
+        return RatingScale(math.ceil(self.low), math.floor(self.high))
+
+    @property
+    def no_answer(self) -> int | None:
+        """The prediction that stands for no answer. It is null on a scale where 0 is a rating."""
+        return None if self.low <= NO_ANSWER <= self.high else NO_ANSWER
 
     @classmethod
     def restored(cls, fields: Mapping) -> dict:

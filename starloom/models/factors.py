@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.defaults import LIST_LENGTH, N_PASSES, NO_ANSWER, PENALTY, SCORE_DECIMALS, STARS, RatingScale
+from starloom.defaults import LIST_LENGTH, N_PASSES, PENALTY, SCORE_DECIMALS, STARS, RatingScale
 from starloom.functions.stars import clamp, whole_stars
 from starloom.functions.vectors import dot
 from starloom.kernels.geometry import Ranking
@@ -138,8 +138,9 @@ class FactorModels:
     def predict(self, requests: DataFrame, strict: bool = False) -> DataFrame:
         """Add ``status, raw_score, prediction`` to a batch or stream of ``user_id, item_id, model_name``.
 
-        The status is ``ok`` with whole stars, ``unknown_id`` with 0, or ``unknown_model`` with null. A
-        ``strict`` batch raises :class:`UnknownIdError` before anything is scored if an id is unknown.
+        The status is ``ok`` with whole stars, ``unknown_id`` with 0, or ``unknown_model`` with null. On a scale
+        where 0 is a rating, an unknown id gets null too. A ``strict`` batch raises :class:`UnknownIdError` before
+        anything is scored if an id is unknown.
         """
         if strict and (examples := self._unknown(requests).select("model_name", "side", "id").take(3)):
             raise UnknownIdError(f"ids without a vector, for example {[tuple(row) for row in examples]}")
@@ -149,8 +150,9 @@ class FactorModels:
             .otherwise("ok")
         )
         raw_score = F.when(F.col("status") == "ok", F.col("baseline") + F.col("interaction"))
-        stars = whole_stars(F.col("raw_score"), *self._limits())
-        prediction = F.when(F.col("status") == "unknown_id", NO_ANSWER).otherwise(stars)
+        stars = whole_stars(F.col("raw_score"), *self._limits(whole=True))
+        no_answer = self._by_model({name: info.scale.no_answer for name, info in self.models.items()}, "int")
+        prediction = F.when(F.col("status") == "unknown_id", no_answer).otherwise(stars)
         scored = self._with_terms(requests).withColumn("status", status).withColumn("raw_score", raw_score)
         return scored.select(*requests.columns, "status", "raw_score", prediction.alias("prediction"))
 
@@ -228,7 +230,7 @@ class FactorModels:
         else:
             matches = best_matches(queries, catalogue, ranking, excluded)
             matches = matches.withColumn("model_name", F.lit(list(self.models))[F.col("cluster")])
-        stars = whole_stars(F.col("score"), *self._limits())
+        stars = whole_stars(F.col("score"), *self._limits(whole=True))
         lists = matches.select("model_name", "query_id", "rk", "match_id", "score", stars)
         return lists.toDF("model_name", "user_id", "rk", "item_id", "raw_score", "score")
 
@@ -261,10 +263,10 @@ class FactorModels:
         means = {name: info.global_mean or 0.0 for name, info in self.models.items() if info.kind == "biased"}
         return self._by_model(means, "double")
 
-    def _limits(self) -> list[Column]:
-        """The lowest and the highest rating of the row's model."""
-        scales = {name: astuple(info.scale) for name, info in self.models.items()}
-        return [self._by_model({name: scale[end] for name, scale in scales.items()}, "int") for end in (0, 1)]
+    def _limits(self, whole: bool = False) -> list[Column]:
+        """The lowest and the highest rating of the row's model, or the lowest and the highest ``whole`` one."""
+        scales = {name: astuple(info.scale.whole if whole else info.scale) for name, info in self.models.items()}
+        return [self._by_model({name: float(ends[end]) for name, ends in scales.items()}, "double") for end in (0, 1)]
 
     @staticmethod
     def _by_model(values: Mapping[str, float], value_type: str) -> Column:

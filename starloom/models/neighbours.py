@@ -35,6 +35,8 @@ class NeighbourModel(ABC):
     kind: ClassVar[str]
     # SQL for the value that stands beside an item in a list.
     list_value: ClassVar[str] = "int(score) AS score"
+    # Whether answers are whole stars, voted for by positive ratings only.
+    is_whole: ClassVar[bool] = True
     # The tables that are saved, and the column by which each is looked up.
     saved_keys: ClassVar[Mapping[str, str]]
 
@@ -45,6 +47,10 @@ class NeighbourModel(ABC):
     scale: RatingScale = STARS
     layouts: Mapping[str, KeyedTable] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.is_whole and self.scale.low <= NO_ANSWER:
+            raise ValueError(f"a {self.kind} model needs a scale above {NO_ANSWER}, which stands for no answer")
+
     def save(self, folder: str) -> Self:
         """Replace the model in the folder in one step, and return it as loaded from there."""
         matrix, shape = self.matrix, self.matrix.shape
@@ -121,7 +127,8 @@ class NeighbourModel(ABC):
         return self.links
 
     def _stars(self) -> Scale:
-        return Scale(self.scale.low, self.scale.high, SCORE_DECIMALS)
+        scale = self.scale.whole if self.is_whole else self.scale
+        return Scale(scale.low, scale.high, SCORE_DECIMALS)
 
     def _asked(self, pairs: DataFrame) -> DataFrame:
         return self.matrix.with_item_code(pairs.select(PAIR).where("user_id IS NOT NULL"))
@@ -283,6 +290,7 @@ class CommonRaterItems(UnprunedModel):
 
     kind = "corated"
     list_value = "score AS estimate"
+    is_whole = False
     saved_keys = {"items": "item", "ratings": "user_id", "catalogue": "item"}
 
     @classmethod

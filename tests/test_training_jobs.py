@@ -43,7 +43,7 @@ def test_saved_models_carry_their_scale(spark, tmp_path):
     for name in ("knn", "mf_bias"):
         assert {row.score for row in scoring.load_model(spark, str(tmp_path / name)).recommend(1).collect()} == {8, 10}
     with pytest.raises(ValueError, match="no answer"):
-        RatingScale(0, 10)
+        NearestItems.fit(RatingMatrix.build(spark.createDataFrame(rows, RATINGS)), scale=RatingScale(0, 10))
 
 
 def test_a_model_is_replaced_by_a_better_one_and_not_by_a_worse(spark, tmp_path):
