@@ -1,20 +1,28 @@
 """Sign codes of randomly rotated vectors (RaBitQ; Gao and Long, 2024), and the linking of one tile of them."""
 
 import math
-from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.kernels.arrays import matrix, strips
+from starloom.kernels.arrays import bounds, distinct, flat, matrix, ranges, strips
+from starloom.llm.kernels.cells import LEAST_MISS_RATE, CellTable, TableSize
 from starloom.llm.kernels.text import list_column, struct_column
 
 # Short vectors are padded with zeros before they are rotated, which buys more bits and tighter bounds.
 FEWEST_CODE_BITS = 256
-FEWEST_BAND_BITS = 4
-BUCKET_VECTORS = 256
+SMALLEST_BLOCK, LARGEST_BLOCK = 1024, 65536
+# A cell is meant to fill this share of a block, so that only a crowded one is cut into tiles.
+CELL_SHARE = 0.25
+_STRIP_PAIRS = 1 << 21
+
+
+def block_size(n_vectors: int, most: int = LARGEST_BLOCK) -> int:
+    """Blocks grow with the root of the table, so that finding a vector's cells costs as much as searching them."""
+    return max(SMALLEST_BLOCK, min(16 * math.isqrt(n_vectors), most, LARGEST_BLOCK))
 
 
 @dataclass(frozen=True)
@@ -28,121 +36,162 @@ class BinaryCodes:
     """
 
     threshold: float
-    n_bands: int
-    band_bits: int
+    miss_rate: float
+    n_parts: int
     seed: int
     confidence: float = 3.0
-    _drawn: dict = field(default_factory=dict, repr=False, compare=False)
+    _table_sizes: dict = field(default_factory=dict, repr=False, compare=False)
+    _drawn_rotations: dict = field(default_factory=dict, repr=False, compare=False)
+    _drawn_tables: dict = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
-    def for_size(cls, n_vectors: int, threshold: float, miss_rate: float, seed: int) -> "BinaryCodes":
-        """Bands long enough to keep buckets small, and so many that a pair at the threshold is rarely missed."""
-        band_bits = max(FEWEST_BAND_BITS, math.ceil(math.log2(max(n_vectors, 1) / BUCKET_VECTORS)))
-        return cls(threshold, _bands_needed(band_bits, threshold, miss_rate), band_bits, seed)
+    def for_size(
+        cls, n_vectors: int, threshold: float, miss_rate: float, seed: int, block_vectors: int | None = None
+    ) -> "BinaryCodes":
+        """Cells that are small enough for their blocks. A pair at the threshold shares none at ``miss_rate``."""
+        if not (0 < miss_rate < 1 and -1 <= threshold <= 1):
+            raise ValueError(f"no cells reach a miss rate of {miss_rate} at a cosine of {threshold}")
+        cell_vectors = CELL_SHARE * (block_vectors or block_size(n_vectors))
+        return cls(threshold, miss_rate, max(1, math.ceil(n_vectors / cell_vectors)), seed)
+
+    @property
+    def n_tables(self) -> int:
+        """Tables are independent, so their miss rates multiply. There are so many that a trial can measure each."""
+        return math.ceil(math.log(self.miss_rate, LEAST_MISS_RATE))
+
+    def calibrate(self, n_dimensions: int) -> TableSize:
+        """Size the tables for vectors of a length. Done before the job is sent out, it spares every task the trial."""
+        if n_dimensions not in self._table_sizes:
+            random, rate = np.random.default_rng([self.seed, n_dimensions, 1]), self.miss_rate ** (1 / self.n_tables)
+            size = TableSize.calibrated(self.n_parts, n_dimensions, self.threshold, rate, random)
+            self._table_sizes[n_dimensions] = size
+        return self._table_sizes[n_dimensions]
 
     def encode(self, vectors: pa.Array) -> pa.Array:
-        """The codes, correction factors and band keys of finite nonzero vectors of any lengths."""
+        """The codes, correction factors and ascending cell keys of finite nonzero vectors of any lengths."""
         lengths = pc.list_value_length(vectors).to_numpy()
         codes, factors, keys = [], [], []
         for n_dimensions in np.unique(lengths).tolist():
             alike = vectors.filter(lengths == n_dimensions)
-            rotations, _ = self._draw(n_dimensions)
+            rotations, tables = self._rotations(n_dimensions), self._tables(n_dimensions)
             for strip in strips(len(alike), rotations.shape[1]):
-                rotated = _unit(matrix(alike[strip])) @ rotations.transpose(0, 2, 1)
-                bits = np.hstack(rotated > 0)
-                codes += [row.tobytes() for row in np.packbits(bits, axis=1)]
+                units = _unit(matrix(alike[strip]))
+                rotated = units @ rotations.transpose(0, 2, 1)
+                codes += [row.tobytes() for row in np.packbits(np.hstack(rotated > 0), axis=1)]
                 factors += list((np.abs(rotated).sum(axis=2).T / math.sqrt(rotations.shape[1])).astype(np.float32))
-                keys += list(self._band_keys(bits, n_dimensions, self.n_bands))
+                cells = [number * table.n_cells + table.probe(units) for number, table in enumerate(tables)]
+                keys += list(np.sort(np.hstack(cells)))
         coded = struct_column(codes=codes, factors=list_column(factors), keys=list_column(keys))
         return coded.take(np.argsort(np.argsort(lengths, kind="stable")))
 
     def estimate(self, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Estimated cosines between two sets of coded vectors, and the half-widths of their confidence intervals."""
         (a, a_variance), (b, b_variance) = self._reconstruct(left), self._reconstruct(right)
-        variance = a_variance[:, None] + np.outer(1 + a.shape[2] * a_variance, b_variance)
-        return np.hstack(a) @ np.hstack(b[::-1]).T / 2, self.confidence * np.sqrt(variance)
+        return a @ _crosswise(b).T, self._half_widths(a_variance[:, None], b_variance, a.shape[1] // 2)
 
     def screen_tile(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that have a pair which the codes cannot rule out."""
-        return tile.take(np.union1d(*self._open_pairs(tile)))
+        is_open = np.zeros(len(tile), bool)
+        for left, right in self._open_pairs(tile):
+            is_open[left] = is_open[right] = True
+        return tile.filter(is_open)
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Recompute the open pairs exactly. Each linked vector gets its count of links and a connected ``other_id``."""
-        left, right = self._open_pairs(tile)
-        vectors = _rescaled(matrix(tile["vector"]))
-        squares = np.vecdot(vectors, vectors)
-        products = np.zeros(len(left))
-        for strip in strips(len(left), vectors.shape[1]):
-            products[strip] = np.vecdot(vectors[left[strip]], vectors[right[strip]])
-        is_link = products / np.sqrt(squares[left] * squares[right]) >= self.threshold
-        left, right = left[is_link], right[is_link]
-
-        copies = tile["n_copies"].to_numpy()
-        n_links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        other_ids = tile["id"].take(_roots(len(tile), left, right))
+        vectors, copies = _rescaled(matrix(tile["vector"])), tile["n_copies"].to_numpy()
+        squares, n_links, roots = np.vecdot(vectors, vectors), np.zeros(len(tile)), np.arange(len(tile))
+        for left, right in self._open_pairs(tile):
+            products = np.zeros(len(left))
+            for strip in strips(len(left), vectors.shape[1]):
+                products[strip] = np.vecdot(vectors[left[strip]], vectors[right[strip]])
+            is_link = products / np.sqrt(squares[left] * squares[right]) >= self.threshold
+            left, right = left[is_link], right[is_link]
+            n_links += np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+            roots = _joined(roots, left, right)
+        other_ids = tile["id"].take(roots)
         linked = {"node": tile["node"], "id": tile["id"], "other_id": other_ids, "n_links": n_links.astype(np.int64)}
         return pa.table(linked).filter(n_links > 0)
 
-    def _open_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs whose upper bound reaches the threshold, but for those in one clique or met in an earlier band."""
-        low, high, band, n_dimensions = (tile[name][0].as_py() for name in ("low", "high", "band", "n_dimensions"))
+    def _open_pairs(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Strips of pairs whose upper bound reaches the threshold, but for those in one clique or an earlier cell."""
+        low, high, n_dimensions = (tile[name][0].as_py() for name in ("low", "high", "n_dimensions"))
         lows, highs = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-        coded = tile.select(["codes", "factors", "n_dimensions"])
-        if not len(lows) or not len(highs):
-            return lows[:0], highs[:0]
-        is_open = np.add(*self.estimate(coded.take(lows), coded.take(highs))) >= self.threshold
-        cliques = tile["clique"].fill_null(-1).to_numpy()
-        is_open &= (cliques[lows, None] != cliques[highs]) | (cliques[highs] < 0)
-        left, right = np.nonzero(np.triu(is_open, 1) if low == high else is_open)
-        left, right = lows[left], highs[right]
-        if len(left):
-            for keys in self._band_keys(_bits(coded), n_dimensions, band).T:
-                differs = keys[left] != keys[right]
-                left, right = left[differs], right[differs]
-        return left, right
+        if len(tile) < 2 or not len(lows) or not len(highs):
+            return
+        estimates, variances = self._reconstruct(tile)
+        partners, cliques = _crosswise(estimates[highs]), tile["clique"].fill_null(-1).to_numpy()
+        widest, earlier = self._half_widths(variances, variances.max(), n_dimensions), _EarlierCells(tile["earlier"])
+        step = max(1, min(256, _STRIP_PAIRS // len(highs)))
+        for start in range(0, len(lows), step):
+            own, first = lows[start : start + step], start if low == high else 0
+            cosines = estimates[own] @ partners[first:].T
+            is_near = cosines >= (self.threshold - widest[own])[:, None]
+            if low == high:
+                is_near[:, : len(own)] &= own[:, None] < own
+            columns = np.flatnonzero(is_near.any(axis=0))
+            rows, kept = np.nonzero(is_near[:, columns] & ~earlier.shared(own, highs[first + columns]))
+            left, right = own[rows], highs[first + columns[kept]]
+            upper = cosines[rows, columns[kept]] + self._half_widths(variances[left], variances[right], n_dimensions)
+            is_open = (upper >= self.threshold) & ((cliques[left] != cliques[right]) | (cliques[left] < 0))
+            yield left[is_open], right[is_open]
+
+    def _half_widths(self, left: np.ndarray, right: np.ndarray, n_dimensions: int) -> np.ndarray:
+        """How far an estimated cosine may be off, given the variances of both vectors' coordinates."""
+        return self.confidence * np.sqrt(left + right + n_dimensions * left * right)
 
     def _reconstruct(self, coded: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Both estimates of each vector, and a bound on the variance of their coordinates."""
-        rotations, _ = self._draw(coded["n_dimensions"][0].as_py())
+        """Both estimates of each vector, side by side, and a bound on the variance of their coordinates."""
+        rotations = self._rotations(coded["n_dimensions"][0].as_py()).astype(np.float32)
         n_bits, factors = rotations.shape[1], matrix(coded["factors"]).astype(np.float32).T
-        signs = _bits(coded).reshape(len(coded), 2, n_bits).transpose(1, 0, 2) * np.float32(2) - 1
-        estimates = signs @ rotations.astype(np.float32) / (math.sqrt(n_bits) * factors[:, :, None])
+        codes = np.frombuffer(b"".join(coded["codes"].to_numpy()), np.uint8).reshape(len(coded), 2, -1)
+        estimates = np.empty((len(coded), 2 * rotations.shape[2]), np.float32)
+        for strip in strips(len(coded), n_bits):
+            signs = np.unpackbits(codes[strip].transpose(1, 0, 2), axis=2) * np.float32(2) - 1
+            estimates[strip] = np.hstack(signs @ rotations / (math.sqrt(n_bits) * factors[:, strip, None]))
         return estimates, (factors.min(axis=0) ** -2 - 1) / (n_bits - 1)
 
-    def _band_keys(self, bits: np.ndarray, n_dimensions: int, n_bands: int) -> np.ndarray:
-        _, places = self._draw(n_dimensions)
-        return bits[:, places[:n_bands]] @ (1 << np.arange(self.band_bits))
-
-    def _draw(self, n_dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-        """The two rotations for vectors of a length, and the bits of their codes that make up each band."""
-        if n_dimensions not in self._drawn:
+    def _rotations(self, n_dimensions: int) -> np.ndarray:
+        """The two rotations for vectors of a length."""
+        if n_dimensions not in self._drawn_rotations:
             random = np.random.default_rng([self.seed, n_dimensions])
             n_bits = max(FEWEST_CODE_BITS, 8 * math.ceil(n_dimensions / 8))
             frames, triangles = np.linalg.qr(random.standard_normal((2, n_bits, n_dimensions)))
-            rotations = frames * np.sign(np.diagonal(triangles, axis1=1, axis2=2))[:, None]
-            places = [random.choice(2 * n_bits, self.band_bits, replace=False) for _ in range(self.n_bands)]
-            self._drawn[n_dimensions] = rotations, np.array(places)
-        return self._drawn[n_dimensions]
+            self._drawn_rotations[n_dimensions] = frames * np.sign(np.diagonal(triangles, axis1=1, axis2=2))[:, None]
+        return self._drawn_rotations[n_dimensions]
 
+    def _tables(self, n_dimensions: int) -> list[CellTable]:
+        """The tables of cells for vectors of a length."""
+        if n_dimensions not in self._drawn_tables:
+            size, random = self.calibrate(n_dimensions), np.random.default_rng([self.seed, n_dimensions, 2])
+            self._drawn_tables[n_dimensions] = [size.drawn(n_dimensions, random) for _ in range(self.n_tables)]
+        return self._drawn_tables[n_dimensions]
 
-def _bands_needed(band_bits: int, threshold: float, miss_rate: float) -> int:
-    """The fewest bands of which a pair at the threshold shares none with a chance of at most ``miss_rate``.
 
-    All bands draw on the same code bits, so a pair that differs in many is likely to miss them all. Bands are
-    independent only once that number is given, and the chance is averaged over it. Longer codes miss less.
-    """
-    n_bits, flip = 2 * FEWEST_CODE_BITS, math.acos(threshold) / math.pi
-    chances = np.array([math.comb(n_bits, n) * flip**n * (1 - flip) ** (n_bits - n) for n in range(n_bits + 1)])
-    misses = np.array([1 - math.comb(n_bits - n, band_bits) / math.comb(n_bits, band_bits) for n in range(n_bits + 1)])
-    counts = range(1, 2**31)
-    place = bisect_left(counts, True, key=lambda n_bands: chances @ misses**n_bands <= miss_rate)
-    if place == len(counts):
-        raise ValueError(f"no number of bands reaches a miss rate of {miss_rate} at a cosine of {threshold}")
-    return counts[place]
+class _EarlierCells:
+    """The cells with smaller keys that a tile's rows probe too. A pair belongs to the first cell that it shares."""
 
+    def __init__(self, keys: pa.ChunkedArray):
+        lengths, (names, numbers) = np.diff(bounds(keys)), distinct(flat(keys))
+        self.padding = len(names)
+        self.cells = np.full((len(keys), max(1, lengths.max())), self.padding, np.int32)
+        self.cells[np.repeat(np.arange(len(keys)), lengths), ranges(np.zeros_like(lengths), lengths)] = numbers
 
-def _bits(coded: pa.Table) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(b"".join(coded["codes"].to_pylist()), np.uint8)).reshape(len(coded), -1)
+    def shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each of the left rows and each of the right ones, whether they have an earlier cell in common."""
+        own, places = np.unique(self.cells[left], return_inverse=True)
+        members = np.zeros((len(own) + 1, len(left)), bool)
+        members[places, np.arange(len(left))[:, None]] = True
+        place_of = np.full(self.padding + 1, len(own))
+        place_of[own], place_of[self.padding] = np.arange(len(own)), len(own)
+        is_shared = np.zeros((len(right), len(left)), bool)
+        for cells in self.cells[right].T:
+            is_shared |= members[place_of[cells]]
+        return is_shared.T
+
+
+def _crosswise(estimates: np.ndarray) -> np.ndarray:
+    """Swap and halve, so that a product averages one's first estimate times the other's second, and the reverse."""
+    return np.roll(estimates, estimates.shape[1] // 2, axis=1) / 2
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -155,13 +204,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The first node that each node can reach."""
-    roots = np.arange(n_nodes)
-    while len(left):
+def _joined(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first node that each node can reach, from that before some more links."""
+    while (is_apart := roots[left] != roots[right]).any():
+        left, right = roots[left[is_apart]], roots[right[is_apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        is_apart = roots[left] != roots[right]
-        left, right = roots[left[is_apart]], roots[right[is_apart]]
     return roots

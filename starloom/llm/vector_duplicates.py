@@ -1,9 +1,9 @@
 """Find near-duplicate embeddings with binary codes of randomly rotated vectors.
 
-Equal vectors go on as one. Bands of code bits put the rest in buckets, whose number follows the number of rows,
-and a crowded bucket is cut into tiles. Only codes travel to the tiles at first. Their estimates and confidence
+Equal vectors go on as one. Each of the rest probes a few random cells, hardly more in a large table than in a small
+one, and a crowded cell is cut into tiles. Only codes travel to the tiles at first. Their estimates and confidence
 bounds rule out nearly all pairs, and a full vector follows only to the tiles where it has a pair left open.
-A pair belongs to the first band that it shares, so links are counted in the tiles and never listed.
+A pair belongs to the first cell that it shares, so links are counted in the tiles and never listed.
 A mass of near copies is proven to be a clique around its centre, and its members then meet only the other vectors.
 """
 
@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import SEED
 from starloom.llm.components import connected_components
-from starloom.llm.kernels.binary_codes import BinaryCodes
+from starloom.llm.kernels.binary_codes import BinaryCodes, block_size
 from starloom.llm.tiles import in_tiles_around_cliques
 from starloom.llm.vector_cliques import find_cliques, links_inside_cliques
+from starloom.operators.blocks import task_capacity
 from starloom.operators.relational import broadcast_if_small, lookup
 from starloom.sources.scratch import materialize, materialize_and_measure, materialize_result
 
-BLOCK_VECTORS = 1024
-
 _BYTES_PER_NODE = 96
-_BUCKET = ["n_dimensions", "band", "key"]
+_BUCKET = ["n_dimensions", "key"]
 _TILE = [*_BUCKET, "low", "high"]
 _DIGEST = "array(xxhash64(0, vector), xxhash64(1, vector))"
 _IS_USABLE = """
@@ -32,14 +31,15 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
     miss_rate: float = 0.001,
-    block_vectors: int = BLOCK_VECTORS,
+    block_vectors: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """For every row of ``vec_id`` and ``embedding``, its id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows are linked if their cosine in double precision reaches the threshold. No link lies below it. A pair right
     at it is missed at about ``miss_rate``, and closer pairs far more rarely. A component is named after its
-    smallest id, and that row is kept.
+    smallest id, and that row is kept. A task gets two blocks of ``block_vectors``, by default as many as suit the
+    size of the table and the capacity of a task.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, is linked with nothing, and vectors
     of different lengths are never linked. A row without an id has no links and no component, and is kept. Repeated
@@ -49,10 +49,13 @@ def near_duplicate_vectors(
     def job() -> DataFrame:
         rows = vectors.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
         rows = rows.selectExpr("*", f"if({_IS_USABLE}, {_DIGEST}, NULL) AS digest")
-        method = BinaryCodes.for_size(rows.count(), threshold, miss_rate, seed)
+        n_rows, longest = rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+        most = block_vectors or block_size(n_rows, task_capacity(vectors.sparkSession) // (4 * longest))
+        method = BinaryCodes.for_size(n_rows, threshold, miss_rate, seed, most)
+        method.calibrate(longest)
         coded = materialize(_encode_distinct(rows, method), "codes")
-        nodes = _with_cliques(coded, threshold, block_vectors)
-        links = materialize(_link(nodes, method, block_vectors).union(links_inside_cliques(nodes)), "links")
+        nodes = _with_cliques(coded, threshold, most)
+        links = materialize(_link(nodes, method, most).union(links_inside_cliques(nodes)), "links")
 
         counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         found = coded.join(counts, "node", "left").join(connected_components(links), "id", "left")
@@ -79,7 +82,9 @@ def _encode_distinct(rows: DataFrame, method: BinaryCodes) -> DataFrame:
 
 
 def _in_buckets(coded: DataFrame, *columns: str) -> DataFrame:
-    return coded.select("node", *columns, "n_dimensions", F.posexplode("keys").alias("band", "key"))
+    """A row for the ``key`` of each cell that a node probes, with its ``earlier`` keys."""
+    probes = coded.select("*", F.posexplode("keys").alias("n_earlier", "key"))
+    return probes.selectExpr("node", *columns, *_BUCKET, "slice(keys, 1, n_earlier) AS earlier")
 
 
 def _with_cliques(coded: DataFrame, threshold: float, block_vectors: int) -> DataFrame:

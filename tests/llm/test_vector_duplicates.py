@@ -7,13 +7,14 @@ import pytest
 
 from starloom.kernels.arrays import matrix
 from starloom.llm.kernels.binary_codes import BinaryCodes
+from starloom.llm.kernels.cells import MOST_PROBES, CellTable, TableSize
 from starloom.llm.queries import near_duplicate_embeddings
 from starloom.llm.tiles import in_tiles_around_cliques
 from starloom.llm.vector_cliques import find_cliques
 from starloom.llm.vector_duplicates import near_duplicate_vectors
 from starloom.sources.tables import table_path
 from tests.llm.support import components, with_clashing
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bytes_shuffled_by
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -53,24 +54,49 @@ def test_estimates_are_unbiased_and_stay_within_their_bounds(cosine):
 
 
 @pytest.mark.parametrize("n_vectors", [3_000_000, 100_000_000])
-def test_the_bands_of_large_tables_keep_the_miss_rate(n_vectors):
+def test_the_cells_of_large_tables_keep_the_miss_rate(n_vectors):
     random, is_missed = np.random.default_rng(6), []
     for seed in range(10):
         method = BinaryCodes.for_size(n_vectors, 0.9, 0.001, seed)
         vectors = unit(random.standard_normal((3000, 64)))
         own, other = (matrix(coded(method, side)["keys"]) for side in (vectors, turned(random, vectors, 0.9)))
-        is_missed += list((own != other).all(axis=1))
+        is_missed += list((own[:, :, None] != other[:, None]).all(axis=(1, 2)))
     expected = 0.001 * len(is_missed)
     assert sum(is_missed) <= expected + 3 * np.sqrt(expected)
 
 
+@pytest.mark.parametrize("n_dimensions, n_parts", [(2, 500), (3, 500), (16, 50), (1024, 50), (1024, 5000)])
+def test_a_table_keeps_its_miss_rate_in_any_number_of_dimensions_and_levels(n_dimensions, n_parts):
+    random = np.random.default_rng(7)
+    table = TableSize.calibrated(n_parts, n_dimensions, 0.9, 0.03, random).drawn(n_dimensions, random)
+    vectors = unit(random.standard_normal((4000, n_dimensions)))
+    own, other = table.probe(vectors), table.probe(turned(random, vectors, 0.9))
+    assert table.n_probes <= MOST_PROBES and (own[:, :, None] != other[:, None]).all(axis=(1, 2)).mean() < 0.04
+
+
+@pytest.mark.parametrize("n_levels, n_directions", [(1, 5), (1, 1013), (2, 40), (3, 6)])
+def test_a_vector_probes_the_nearest_of_all_centres(n_levels, n_directions):
+    random = np.random.default_rng(8)
+    table = CellTable(random.standard_normal((n_levels, n_directions, 8), np.float32), 7)
+    vectors, centres = unit(random.standard_normal((50, 8))), table.directions[0]
+    for level in table.directions[1:]:
+        centres = (centres[:, None] + level).reshape(-1, 8)
+    assert (table.probe(vectors) == np.argsort(-vectors @ centres.T)[:, :7]).all()
+
+
+def test_two_thousand_times_the_vectors_take_little_more_than_twice_the_probes():
+    methods = (BinaryCodes.for_size(n_vectors, 0.9, 0.001, 1) for n_vectors in (50_000, 100_000_000))
+    few, many = (len(coded(method, np.ones((1, 64)))["keys"][0]) for method in methods)
+    assert few <= 10 and many <= 20
+
+
 def test_the_given_embeddings_are_linked_as_by_all_pairs(spark, data_dir):
     given = pq.read_table(table_path(data_dir, "embeddings"))
     expected = expected_rows(given["vec_id"].to_pylist(), np.array(given["embedding"].to_pylist()))
     assert_same_rows(near_duplicate_embeddings(spark, data_dir), expected)
 
 
-def test_a_crowded_group_is_counted_exactly_across_tiles_and_bands(spark, as_on_a_cluster):
+def test_a_crowded_group_is_counted_exactly_across_tiles_and_cells(spark, as_on_a_cluster):
     random = np.random.default_rng(2)
     loners, chain = unit(random.standard_normal((150, 32))), [unit(random.standard_normal((1, 32)))]
     for _ in range(15):
@@ -132,3 +158,12 @@ def test_odd_vectors(spark):
 
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).count() == 0
+
+
+def test_the_bytes_shuffled_for_a_vector_stay_nearly_flat(spark, tmp_path):
+    def per_vector(n_vectors: int) -> float:
+        vectors, path = np.random.default_rng(9).standard_normal((n_vectors, 64)), str(tmp_path / str(n_vectors))
+        pq.write_table(pa.table({"vec_id": np.arange(n_vectors), "embedding": list(vectors)}), path)
+        return bytes_shuffled_by(lambda: near_duplicate_vectors(spark.read.parquet(path))) / n_vectors
+
+    assert per_vector(32_000) < 1.3 * per_vector(4_000)
