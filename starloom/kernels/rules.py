@@ -5,6 +5,7 @@ similarities that go with them, 0 where there is none.
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 
@@ -34,6 +35,9 @@ class Terms:
 class WeightedMean:
     """The similarity-weighted mean of a user's positive ratings. An item that none of them reaches has no score."""
 
+    # Whether similarities are sure to be positive, so that no mean exceeds the highest of its ratings.
+    has_positive_weights: ClassVar[bool] = False
+
     scale: Scale
 
     @property
@@ -117,6 +121,8 @@ class WholeStarMean(WeightedMean):
 class NearestRatedMean(WeightedMean):
     """The clamped, weighted mean of a user's ratings of the ``k`` most similar items, or else ``mean_rating``."""
 
+    has_positive_weights = True
+
     k: int
     mean_rating: float
 

@@ -13,7 +13,7 @@ from starloom.defaults import LIST_LENGTH, N_NEIGHBOURS, NO_ANSWER, SCORE_DECIMA
 from starloom.kernels.arrays import Scale
 from starloom.kernels.rules import NearestRatedMean, WeightedMean, WholeStarMean
 from starloom.operators import similarity
-from starloom.operators.catalogue_scoring import Catalogue, score_catalogue
+from starloom.operators.catalogue_scoring import Catalogue, DerivedCatalogue, score_catalogue
 from starloom.operators.cleaning import PAIR
 from starloom.operators.keyed_tables import KeyedTable, fetch, load_keyed, save_keyed
 from starloom.operators.matrix import IS_WHOLE, MatrixShape, RatingMatrix
@@ -242,17 +242,18 @@ class UnprunedModel(NeighbourModel):
         return replace(chosen, links=materialize(inward, "links"))
 
     @abstractmethod
-    def _derived(self, asked: DataFrame | None = None) -> DataFrame:
-        """Compute packed links from the ratings, all of them or those ``asked`` for."""
+    def _derived(self, asked: DataFrame | None = None, towards: DataFrame | None = None) -> DataFrame:
+        """Compute packed links from the ratings: all, or those ``asked`` for, maybe only ``towards`` some items."""
 
     def _all_links(self) -> DataFrame:
         return self._derived() if self.links is None else self.links
 
     def _score_by(self, rule: WeightedMean, request: Request) -> DataFrame:
-        is_written = self.links is not None
-        links = self.links if is_written else self._derived(None if request.n else request.asked)
         items = self.catalogue if request.n else _by_id(self.matrix)
-        return score_catalogue(request, Catalogue(items, links, self.matrix.shape.most_links, is_written), rule)
+        if self.links is None:
+            return score_catalogue(request, DerivedCatalogue(items, self.matrix, self._derived), rule)
+        stored = Catalogue(items, self.links, self.matrix.shape.most_links, is_written=True)
+        return score_catalogue(request, stored, rule)
 
 
 class AllItems(UnprunedModel):
@@ -270,8 +271,8 @@ class AllItems(UnprunedModel):
         """Define the model on the ratings."""
         return cls(matrix, None, matrix.appearance_order(), None, scale)
 
-    def _derived(self, asked: DataFrame | None = None) -> DataFrame:
-        return similarity.all_cosines(self.matrix, asked)
+    def _derived(self, asked: DataFrame | None = None, towards: DataFrame | None = None) -> DataFrame:
+        return similarity.all_cosines(self.matrix, asked, towards)
 
     def _score(self, request: Request) -> DataFrame:
         if request.n:
@@ -298,8 +299,8 @@ class CommonRaterItems(UnprunedModel):
         """Define the model on the ratings."""
         return cls(matrix, None, _by_id(matrix), k, scale)
 
-    def _derived(self, asked: DataFrame | None = None) -> DataFrame:
-        links = similarity.common_rater_cosines(self.matrix, asked, min_sim=similarity.SMALLEST_POSITIVE)
+    def _derived(self, asked: DataFrame | None = None, towards: DataFrame | None = None) -> DataFrame:
+        links = similarity.common_rater_cosines(self.matrix, asked, towards, min_sim=similarity.SMALLEST_POSITIVE)
         return links.drop("n_common")
 
     def _score(self, request: Request) -> DataFrame:

@@ -2,8 +2,9 @@
 
 The work is done in tiles, a part of the items by a shard of the users. For lists, a large catalogue is cut into parts
 in the order that breaks ties, and searched in waves of ever more parts. After each wave a user's last entry is their
-*bar*. Users whose bar is the top of the scale are done. The others meet summaries of the next parts, which hold each
+*bar*. Users whose bar no score can exceed are done. The others meet summaries of the next parts, which hold each
 rated item's lowest and highest similarity there, and their ratings travel only to the parts that could beat the bar.
+If the similarities are not stored, each wave computes only those from its own items to what these users have rated.
 
 Results have the columns of :mod:`starloom.operators.neighbour_scoring`.
 """
@@ -25,7 +26,7 @@ from starloom.kernels.catalogue import ROUTES, route_users, score_tile
 from starloom.kernels.rules import WeightedMean
 from starloom.kernels.users import ANSWERS
 from starloom.operators.blocks import MOST_TASKS, by_block, count_blocks, task_capacity
-from starloom.operators.matrix import MatrixShape
+from starloom.operators.matrix import IS_WHOLE, MatrixShape, RatingMatrix
 from starloom.operators.neighbour_scoring import Request
 from starloom.operators.relational import broadcast_if_small, top_n, union_all, with_total_before
 from starloom.sources.scratch import materialize, materialize_and_measure, materialize_result
@@ -52,13 +53,71 @@ class Catalogue:
         """Both tables as one."""
         return self.links.select("item", "neighbour", "sim").unionByName(self.items, allowMissingColumns=True)
 
+    def written(self) -> "Catalogue":
+        """The catalogue in a form that may be read many times."""
+        if self.is_written:
+            return self
+        return Catalogue(materialize(self.items, "catalogue"), materialize(self.links, "links"), self.most_links, True)
 
-def score_catalogue(request: Request, catalogue: Catalogue, rule: WeightedMean) -> DataFrame:
+    def sizes(self) -> DataFrame:
+        """``item, tie_order, n_links``, where an item's own row counts as a link."""
+        own = self.rows().groupBy("item")
+        return own.agg(F.expr("max(tie_order) AS tie_order"), F.expr("sum(nvl(array_size(sim), 1)) AS n_links"))
+
+    def for_request(self, request: Request) -> "Catalogue":
+        """A catalogue with at least the links that a request needs."""
+        return self
+
+    def between(self, items: DataFrame, lists: DataFrame | None) -> "Catalogue":
+        """A catalogue with at least the links from some items to those in the ``lists``, or else to all."""
+        return self
+
+
+@dataclass(frozen=True)
+class DerivedCatalogue:
+    """A :class:`Catalogue` whose links are computed from the ``matrix`` only once it is known which are needed.
+
+    ``derive`` takes ``asked`` and ``towards``, as :func:`starloom.operators.similarity.all_cosines` does.
+    """
+
+    items: DataFrame
+    matrix: RatingMatrix
+    derive: Callable[[DataFrame | None, DataFrame | None], DataFrame]
+
+    @property
+    def most_links(self) -> float:
+        """How many links there could be."""
+        return self.matrix.shape.most_links
+
+    def written(self) -> "DerivedCatalogue":
+        """The catalogue in a form that may be read many times."""
+        return replace(self, items=materialize(self.items, "catalogue"))
+
+    def sizes(self) -> DataFrame:
+        """Upper bounds: besides its own row, an item has a link to itself and one for each other rating of a rater."""
+        raters = self.matrix.lists.selectExpr("explode(items) AS item", "n_ratings").groupBy("item")
+        n_links = F.expr(f"1 + least(1 + sum(n_ratings - 1), {self.matrix.shape.n_items}) AS n_links")
+        return self.items.join(raters.agg(n_links), "item")
+
+    def for_request(self, request: Request) -> Catalogue:
+        """Compute all links if lists are wanted, and else those of the asked pairs."""
+        return Catalogue(self.items, self.derive(None if request.n else request.asked, None), self.most_links)
+
+    def between(self, items: DataFrame, lists: DataFrame | None) -> Catalogue:
+        """Compute the links from some items to those in the ``lists``, or else to all."""
+        rated = None if lists is None else lists.selectExpr("explode(items) AS item")
+        return Catalogue(self.items, self.derive(items.select("item"), rated), self.most_links)
+
+
+def score_catalogue(request: Request, catalogue: Catalogue | DerivedCatalogue, rule: WeightedMean) -> DataFrame:
     """Answer the request. A catalogue whose links fit one task is a single wave, which also answers the pairs."""
     if not request.n or catalogue.most_links <= task_capacity(request.lists.sparkSession):
-        return _score_at_once(request, catalogue, rule)
+        return _score_at_once(request, catalogue.for_request(request), rule)
     lists = WaveSearch(request, catalogue, rule).lists()
-    return lists if request.asked is None else lists.union(_score_at_once(replace(request, n=0), catalogue, rule))
+    if request.asked is None:
+        return lists
+    askers = request.lists.join(request.asked.select("user_id").distinct(), "user_id")
+    return lists.union(_score_at_once(replace(request, n=0), catalogue.between(request.asked, askers), rule))
 
 
 def count_tiles(spark: SparkSession, shape: MatrixShape, n_links: float) -> tuple[int, int]:
@@ -75,43 +134,51 @@ def count_tiles(spark: SparkSession, shape: MatrixShape, n_links: float) -> tupl
 
 
 class WaveSearch:
-    """The search for every user's best ``n``. ``n_visits`` counts how often a user went to one of the ``n_parts``."""
+    """The search for every user's best ``n``.
+
+    ``n_visits`` counts how often a user went to one of the ``n_parts``, and ``n_links`` the links that the waves took.
+    """
 
-    def __init__(self, request: Request, catalogue: Catalogue, rule: WeightedMean):
+    def __init__(self, request: Request, catalogue: Catalogue | DerivedCatalogue, rule: WeightedMean):
         self.spark, self.request, self.rule = request.lists.sparkSession, request, rule
-        self.room = task_capacity(self.spark)
-        if not catalogue.is_written:
-            items, links = materialize(catalogue.items, "catalogue"), materialize(catalogue.links, "links")
-            catalogue = replace(catalogue, items=items, links=links)
-        self.catalogue = catalogue
-        sizes = catalogue.rows().groupBy("item")
-        sizes = sizes.agg(F.expr("max(tie_order) AS tie_order"), F.expr("sum(nvl(array_size(sim), 1)) AS n_links"))
-        parts = with_total_before(sizes, "n_links", ["tie_order"])
+        self.room, self.catalogue = task_capacity(self.spark), catalogue.written()
+        parts = with_total_before(self.catalogue.sizes(), "n_links", ["tie_order"])
         parts = parts.selectExpr("item", f"total_before DIV {self.room} AS part")
         self.parts, measured = materialize_and_measure(parts, "parts", n_parts="max(part) + 1")
-        self.n_parts, self.n_visits = measured["n_parts"], 0
+        self.n_parts, self.n_visits, self.n_links = measured["n_parts"], 0, 0
 
     def lists(self) -> DataFrame:
         """Run the waves until the catalogue ends or no list can be improved."""
-        seekers = self.request.lists.select("user_id", "items", "ratings", F.lit(-math.inf).alias("bar"))
+        limits = self._ceiling().alias("ceiling"), F.lit(-math.inf).alias("bar")
+        seekers = self.request.lists.select("user_id", "items", "ratings", *limits)
         best, wave = None, range(1)
         while best is None or (wave.start < self.n_parts and not seekers.isEmpty()):
-            best = materialize_result(self.spark, partial(self._improved, best, seekers, wave), "best")
+            best = materialize_result(self.spark, partial(self._improved, best, seekers.drop("ceiling"), wave), "best")
             bars = best.where(F.col("rk") == self.request.n).select("user_id", _compared().alias("bar"))
             seekers = seekers.drop("bar").join(bars, "user_id", "left").fillna({"bar": -math.inf})
             wave = range(wave.stop, WAVE_GROWTH * wave.stop)
             if wave.start < self.n_parts:
-                seekers = materialize(seekers.where(F.col("bar") < self.rule.scale.high), "seekers")
-        log.info("lists took %d visits to %d parts of the catalogue", self.n_visits, self.n_parts)
+                seekers = materialize(seekers.where("bar < ceiling"), "seekers")
+        log.info("lists took %d links and %d visits to %d parts", self.n_links, self.n_visits, self.n_parts)
         return best.select(ANSWERS.names)
 
+    def _ceiling(self) -> Column:
+        """The score that no item can exceed for the user of a list."""
+        top = F.lit(float(self.rule.scale.high))
+        if not self.rule.has_positive_weights:
+            return top
+        highest = F.greatest(F.array_max("ratings"), F.lit(self.rule.fallback))
+        return F.least(F.when(F.expr(IS_WHOLE), highest), top)
+
     def _improved(self, best: DataFrame | None, seekers: DataFrame, wave: range) -> DataFrame:
         """The lists so far, merged with what the seekers find in the parts of a wave."""
-        items = self.catalogue.rows().join(self.parts.where(F.col("part").between(wave[0], wave[-1])), "item")
+        parts = self.parts.where(F.col("part").between(wave[0], wave[-1]))
+        items = self.catalogue.between(parts, None if best is None else seekers).rows().join(parts, "item")
+        items, measured = materialize_and_measure(items.hint("rebalance", "part"), "wave", n="sum(array_size(sim))")
+        self.n_links += measured["n"]
         if best is None:
             routes = seekers.select("user_id").distinct().withColumn("parts", F.expr("array(0L)"))
         else:
-            items = materialize(items.hint("rebalance", "part"), "wave")
             routes = self._routes(seekers, items)
         routes, measured = materialize_and_measure(routes, "routes", n_visits="sum(size(parts))")
         self.n_visits += measured["n_visits"]

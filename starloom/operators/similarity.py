@@ -28,23 +28,25 @@ _LEAST_PRODUCTS = 2_000_000
 _MOST_PRODUCTS = 1_000_000_000
 
 
-def all_cosines(matrix: RatingMatrix, asked: DataFrame | None = None) -> DataFrame:
+def all_cosines(matrix: RatingMatrix, asked: DataFrame | None = None, towards: DataFrame | None = None) -> DataFrame:
     """Packed links for every ordered pair whose cosine is not 0, an item with itself included.
 
     Given distinct ``user_id, item`` as ``asked``, only the links from those items to their users' rated ones.
-    Given just the column ``item``, all links from those items.
+    Given just the column ``item``, all links from those items, or only those ``towards`` a second such table.
     """
     measure = Measure(SIMILARITY_DECIMALS, without_zeros=True)
-    return cosines(matrix, matrix.lists, measure, asked)
+    return cosines(matrix, matrix.lists, measure, asked, towards)
 
 
-def common_rater_cosines(matrix: RatingMatrix, asked: DataFrame | None = None, **selection) -> DataFrame:
+def common_rater_cosines(
+    matrix: RatingMatrix, asked: DataFrame | None = None, towards: DataFrame | None = None, **selection
+) -> DataFrame:
     """Packed links with ``n_common``, for the cosine over only those users who rated both items.
 
-    ``asked`` limits the pairs as in :func:`all_cosines`, and ``selection`` by the fields of :class:`Measure`.
+    ``asked`` and ``towards`` limit the pairs as in :func:`all_cosines`, and ``selection`` as a :class:`Measure` does.
     """
     measure = Measure(SIMILARITY_DECIMALS, over_common_raters=True, **selection)
-    return cosines(matrix, matrix.lists.withColumn("weights", F.col("ratings")), measure, asked)
+    return cosines(matrix, matrix.lists.withColumn("weights", F.col("ratings")), measure, asked, towards)
 
 
 def estimate_similar_pairs(
@@ -84,19 +86,55 @@ def weighted_entries(lists: DataFrame) -> DataFrame:
     return lists.selectExpr("user_id", "n_ratings", "inline(arrays_zip(items, weights)) AS (item, weight)")
 
 
-def cosines(matrix: RatingMatrix, lists: DataFrame, measure: Measure, asked: DataFrame | None = None) -> DataFrame:
+def cosines(
+    matrix: RatingMatrix,
+    lists: DataFrame,
+    measure: Measure,
+    asked: DataFrame | None = None,
+    towards: DataFrame | None = None,
+) -> DataFrame:
     """Multiply ``lists``, the matrix's rows with ``weights`` for ``items``, by their transpose.
 
     Of the plans that keep every task within its capacity, this takes the one that copies lists least often.
     """
     shape, room = matrix.shape, task_capacity(lists.sparkSession) // 2
+    if towards is not None:
+        return _between(matching(weighted_entries(lists), asked, "item"), _narrowed(lists, towards), shape, measure)
     n_parts = math.ceil(2 * shape.n_ratings / room)
-    if asked is None and not shape.n_partial_lists:
-        if fits_one_block(matrix):
-            return _by_whole_lists(lists, shape, measure)
-        if 2 * n_parts < shape.n_products / shape.n_ratings and shape.longest_item <= room / 4:
-            return _by_tiles(lists, n_parts, measure)
-    return _by_pieces(lists, shape, room, measure, asked)
+    if asked is None and fits_one_block(matrix):
+        return _by_whole_lists(lists, shape, measure)
+    if asked is None and _can_be_tiled(shape, room) and 2 * n_parts < shape.n_products / shape.n_ratings:
+        segments = materialize(_in_parts(weighted_entries(lists), n_parts), "segments")
+        return _by_tiles(segments, n_parts, segments, n_parts, measure)
+    entries = weighted_entries(lists) if asked is None else matching(weighted_entries(lists), asked, "item")
+    return _by_pieces(entries, lists, shape.n_products, measure, asked)
+
+
+def _can_be_tiled(shape: MatrixShape, room: int) -> bool:
+    """Whether every user and every item is small enough to stay in one piece."""
+    return not shape.n_partial_lists and shape.longest_item <= room / 4
+
+
+def _narrowed(lists: DataFrame, items: DataFrame) -> DataFrame:
+    """The lists with only some items left in them. The rows of a very long list stay apart."""
+    owner = ["user_id", "n_ratings"]
+    entries = lists.selectExpr(*owner, "get(items, 0) AS head", "inline(arrays_zip(items, weights)) AS (item, weight)")
+    rows = matching(entries, items, "item").groupBy(*owner, "head")
+    packed = rows.agg(F.expr("collect_list(struct(item, weight)) AS kept"))
+    return materialize(packed.selectExpr(*owner, "kept.item AS items", "kept.weight AS weights"), "narrowed")
+
+
+def _between(entries: DataFrame, lists: DataFrame, shape: MatrixShape, measure: Measure) -> DataFrame:
+    """Multiply some entries by narrowed lists, choosing and sizing the plan by what their common users hold."""
+    room = task_capacity(lists.sparkSession) // 2
+    met = entries.groupBy("user_id").count().join(lists.selectExpr("user_id", "size(items) AS length"), "user_id")
+    totals = met.selectExpr(*(f"nvl(sum({term}), 0)" for term in ("count", "length", "double(count) * length")))
+    n_own, n_other, n_products = totals.first()
+    n_rows, n_columns = (math.ceil(2 * n_entries / room) for n_entries in (n_own, n_other))
+    if _can_be_tiled(shape, room) and n_own * n_columns + n_other * n_rows < n_products:
+        others = _in_parts(weighted_entries(lists), n_columns)
+        return _by_tiles(_in_parts(entries, n_rows), n_rows, others, n_columns, measure)
+    return _by_pieces(entries, lists, n_products, measure)
 
 
 def _by_whole_lists(lists: DataFrame, shape: MatrixShape, measure: Measure) -> DataFrame:
@@ -106,20 +144,26 @@ def _by_whole_lists(lists: DataFrame, shape: MatrixShape, measure: Measure) -> D
     return _multiply(lists.selectExpr(blocks, "items", "weights"), n_blocks, measure)
 
 
-def _by_tiles(lists: DataFrame, n_parts: int, measure: Measure) -> DataFrame:
-    """The items fall into a few parts, any two of which fit a task; a task multiplies one part by another."""
-    segments = materialize(_segments(weighted_entries(lists), f"pmod(hash(item), {n_parts})"), "segments")
-    visits = segments.join(segments.toDF("user_id", "other_part", "items", "weights"), "user_id")
-    tiles = visits.withColumn("block", F.expr(f"block * {n_parts} + other_part")).drop("user_id", "other_part")
-    return _multiply(tiles, n_parts**2, measure)
+def _in_parts(entries: DataFrame, n_parts: int) -> DataFrame:
+    return _segments(entries, f"pmod(hash(item), {n_parts})")
+
 
+def _by_tiles(own: DataFrame, n_rows: int, others: DataFrame, n_columns: int, measure: Measure) -> DataFrame:
+    """The items of either side fall into a few parts, any two of which fit a task, which multiplies them."""
+    visits = own.join(others.toDF("user_id", "other_part", "items", "weights"), "user_id")
+    tiles = visits.withColumn("block", F.expr(f"block * {n_columns} + other_part")).drop("user_id", "other_part")
+    return _multiply(tiles, n_rows * n_columns, measure)
 
-def _by_pieces(lists: DataFrame, shape: MatrixShape, room: int, measure: Measure, asked: DataFrame | None) -> DataFrame:
+
+def _by_pieces(
+    entries: DataFrame, lists: DataFrame, n_products: float, measure: Measure, asked: DataFrame | None = None
+) -> DataFrame:
     """At any size: blocks of so few items that their raters' lists fit a task, and hot items cut into pieces.
 
-    Items that nobody ``asked`` about get no block. The others' blocks also get any askers' lists, as wishes.
+    Only the items of the ``entries`` get a block. If users ``asked`` about them, it also gets their lists, as wishes.
     """
-    n_blocks = count_blocks(lists.sparkSession, shape.n_products, room, _LEAST_PRODUCTS)
+    room = task_capacity(lists.sparkSession) // 2
+    n_blocks = count_blocks(lists.sparkSession, n_products, room, _LEAST_PRODUCTS)
 
     def visits(own: DataFrame, entry_shift: str = "0", row_shift: str = "0") -> DataFrame:
         segments = _segments(own, f"pmod(bigint(hash(item)) + {entry_shift}, {n_blocks})")
@@ -127,7 +171,6 @@ def _by_pieces(lists: DataFrame, shape: MatrixShape, room: int, measure: Measure
         return segments.join(lists, "user_id").selectExpr(block, "own_items", "own_weights", "items", "weights")
 
     has_wishes = asked is not None and "user_id" in asked.columns
-    entries = weighted_entries(lists) if asked is None else matching(weighted_entries(lists), asked, "item")
     pieces = entries.groupBy("item").agg(F.expr(f"ceil(sum(n_ratings) / {room}) AS n_pieces"))
     hot, measured = materialize_and_measure(pieces.where("n_pieces > 1"), "hot_items", n_items="count(*)")
     ordinary = visits(entries.join(hot, "item", "left_anti"))

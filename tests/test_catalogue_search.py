@@ -10,7 +10,7 @@ from starloom.kernels import catalogue
 from starloom.kernels.arrays import Scale, rounded
 from starloom.kernels.rules import NearestRatedMean, Terms, WeightedMean, WholeStarMean
 from starloom.kernels.sieve import LevelSieve
-from starloom.models.neighbours import CommonRaterItems
+from starloom.models.neighbours import AllItems, CommonRaterItems
 from starloom.operators import similarity
 from starloom.operators.blocks import CAPACITY_SETTING
 from starloom.operators.catalogue_scoring import WaveSearch
@@ -146,6 +146,41 @@ def test_users_visit_a_falling_share_of_a_growing_catalogue_and_miss_nothing(spa
     assert shares[1] < 0.75 * shares[0] and shares[1] < 0.5, shares
 
 
+def test_a_search_computes_only_the_similarities_that_unfinished_lists_need(spark, monkeypatch):
+    # Most users give everything four stars, so their lists are final at once. That of the critic never is.
+    rows = [(user, item, 4.0) for user, item, _ in with_a_hub(200)] + [("critic", "hub", 1.0), ("critic", "i0199", 5.0)]
+    searches, expected = instances_of(WaveSearch, monkeypatch), brute_force.Neighbours(rows, "corated", 20)
+    model = CommonRaterItems.fit(RatingMatrix.build(spark.createDataFrame(rows, RATINGS)))
+    with settings(spark, {CAPACITY_SETTING: "400"}):
+        assert_same_rows(model.recommend(3), expected.lists(3))
+    assert searches[0].n_parts > 4 and searches[0].n_links < 0.4 * len(expected.links())
+
+
+@pytest.mark.parametrize("capacity, unused_plan", [("2000", "_by_pieces"), ("160", "_by_tiles")])
+def test_links_between_two_sets_of_items_are_those_of_the_whole_model(spark, monkeypatch, capacity, unused_plan):
+    rows = odd_ratings(n_users=80)
+    items = sorted({item for _, item, _ in rows})
+    sources, targets = items[::2] + items[-4:], items[5:]
+    monkeypatch.delattr(similarity, unused_plan)
+    with settings(spark, {CAPACITY_SETTING: capacity}):
+        matrix = RatingMatrix.build(spark.createDataFrame(rows, RATINGS))
+        sides = (matrix.with_item_code(spark.createDataFrame(zip(ids), ["item_id"])) for ids in (sources, targets))
+        links = matrix.with_item_ids(similarity.unpacked(similarity.all_cosines(matrix, *sides)), "item", "neighbour")
+        whole = brute_force.Neighbours(rows, "full", 4).links()
+        expected = [link for link in whole if link[0] in sources and link[1] in targets]
+        assert_same_rows(links.select("item_id", "neighbour_id", "sim"), expected)
+
+
+def test_waves_without_stored_similarities_answer_odd_rows_as_brute_force_does(spark, as_on_a_cluster):
+    rows = odd_ratings()
+    expected = brute_force.Neighbours(rows, "full", 4)
+    pairs = [(user, item) for user in [*expected.by_user, "stranger"] for item in expected.by_item][::41]
+    model = AllItems.fit(RatingMatrix.build(spark.createDataFrame(rows, RATINGS)))
+    predicted, lists = model.predict_and_recommend(spark.createDataFrame(pairs, ["user_id", "item_id"]), 3)
+    assert_same_rows(lists, expected.lists(3))
+    assert_same_rows(predicted, [(u, i, *expected.predict(expected.by_user.get(u, {}), i)) for u, i in pairs])
+
+
 def test_the_share_of_visited_blocks_in_a_tile_falls_too():
     def share(n_items: int) -> float:
         random = np.random.default_rng(3)
