@@ -8,6 +8,7 @@ contain enough of that set. Only DataFrame functions are used, and the texts are
    prefix of the rarest is joined to the postings, and a phrase that many items share proposes nothing.
 3. A proposal must fit the document's length, and have enough postings before and after it to reach the overlap.
 4. What remains is verified shingle by shingle, on the words themselves and not on hashes.
+5. Items are listed once for all documents that quote the same ones, so a passage of many items multiplies no rows.
 """
 
 import math
@@ -19,12 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import spare_name
-from starloom.operators.relational import IdSet, broadcast_if_small
+from starloom.operators.relational import IdSet, broadcast_if_small, join_in_tiles
 from starloom.sources.scratch import materialize, materialize_and_measure, materialize_result
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
-# What a row of a broadcast table takes besides its text.
+# What a row of a broadcast table, and an id in its array, take besides their text.
 _BYTES_PER_ROW = 96
+_BYTES_PER_ITEM = 16
 
 
 @dataclass(frozen=True)
@@ -72,10 +74,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         scanned = scan(docs, tokens)
         postings = scanned.where("shingle IS NOT NULL")
         found = materialize(_verified(proposals(postings, tokens), postings, tokens), "occurrences")
-        items = found.select("document", "window").distinct().join(sources, "window")
-        items = items.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        report = scanned.where("is_first").join(_spans(found).join(items, "document"), "document", "left")
-        return report.selectExpr(
+        quoting, listings = item_listings(found, sources)
+        report = scanned.where("is_first").join(_spans(found).join(quoting, "document"), "document", "left")
+        return report.join(listings, "listing", "left").selectExpr(
             "doc_id",
             "bigint(n_words) AS n_words",
             "nvl(n_hit, 0) AS n_hit",
@@ -157,6 +158,31 @@ def proposals(postings: DataFrame, tokens: DataFrame) -> DataFrame:
     return met.where(f"{fits} AND {most_shared} >= n_required").select("document", "window", "start").distinct()
 
 
+def item_listings(found: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``document`` in which a window was found with its ``listing``, and each listing with its ``item_ids``.
+
+    Windows that the very same items have share an ``origin``, and documents with the same origins share a listing.
+    """
+
+    def digest(values: str) -> Column:
+        return F.unhex(F.sha2(F.to_json(values), 256))
+
+    windows = sources.groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    windows = materialize(windows.withColumn("origin", digest("item_ids")), "origins")
+    quoting = found.join(windows.select("window", "origin"), "window").groupBy("document")
+    quoting = quoting.agg(F.sort_array(F.collect_set("origin")).alias("origins"))
+    quoting = materialize(quoting.withColumn("listing", digest("origins")), "quoting")
+
+    members = windows.selectExpr("origin", "explode(item_ids) AS item_id").distinct()
+    listed = join_in_tiles(quoting.selectExpr("listing", "explode(origins) AS origin").distinct(), members, ["origin"])
+    listings, size = materialize_and_measure(
+        listed.groupBy("listing").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")),
+        "listings",
+        n_bytes=f"sum(octet_length(string(item_ids)) + {_BYTES_PER_ITEM}L * size(item_ids) + {_BYTES_PER_ROW})",
+    )
+    return quoting.select("document", "listing"), broadcast_if_small(listings, size["n_bytes"])
+
+
 def _verified(proposed: DataFrame, postings: DataFrame, tokens: DataFrame) -> DataFrame:
     """The proposals at which enough of the window's shingles stand, with their ``end``."""
     members = _written(tokens.select("window", "width", "n_required", "offset", "shingle"), "members")

@@ -7,6 +7,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from starloom.llm import decontamination
 from starloom.llm.decontamination import Overlap, drop_contaminated, find_contamination, proposals, scan, window_sets
 from starloom.llm.queries import benchmark_contamination
 from starloom.llm.tables import SCHEMAS
@@ -66,6 +67,23 @@ def test_a_phrase_that_all_items_and_documents_share_proposes_nothing(spark):
     assert postings.join(tokens, "shingle").count() > 100_000 and proposals(postings, tokens).count() == 2
 
 
+def test_the_items_of_a_shared_passage_are_listed_once_for_all_documents_that_quote_it(spark, monkeypatch):
+    random, item_listings, n_rows = np.random.default_rng(10), decontamination.item_listings, []
+    preamble = prose(random, 14)
+    items = [(f'item "{n}", part', f"{preamble} {n} {prose(random, 2)}") for n in range(20)]
+    texts = [f"{prose(random, 3)} {preamble}" for _ in range(60)] + [items[7][1], prose(random, 20)]
+
+    def noting(*tables):
+        made = item_listings(*tables)
+        n_rows.extend(table.count() for table in made)
+        return made
+
+    monkeypatch.setattr(decontamination, "item_listings", noting)
+    found = find_contamination(documents(spark, texts), spark.createDataFrame(items, ["item_id", "text"]))
+    assert_same_rows(found, [(n, *plain_report(text, items, Overlap())) for n, text in enumerate(texts)])
+    assert n_rows == [61, 2]
+
+
 def test_odd_rows(spark, odd, empty):
     items = [(1, " ".join(LONG_TEXT.split()[-10:])), (2, "Said once, and then"), (3, "id at all"), (4, "A b")]
     benchmark = with_clashing(spark.createDataFrame(items, SCHEMAS["benchmark"]))
