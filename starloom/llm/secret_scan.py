@@ -24,12 +24,14 @@ class Rule:
     """A kind of secret: the leftmost, non-overlapping matches of a Java expression that never matches nothing.
 
     The secret is the match's ``group``, which must reach to its end. It counts if it has ``min_length`` characters.
+    Its span covers just that group, or with ``whole_match`` also what leads up to it, such as ``token=``.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assigned passwords and tokens, cloud access key ids, and long hexadecimal strings.
@@ -100,8 +102,8 @@ def _spans(text: Column, rule: Column) -> Column:
         return F.struct(F.length(match).alias("size"), F.length(secret).alias("secret_size"))
 
     def span(match: Column, end: Column) -> Column:
-        size = match["secret_size"]
-        return F.when(size >= rule["min_length"], F.struct(end - size, rule["number"], end, rule["kind"]))
+        start = end - F.when(rule["whole_match"], match["size"]).otherwise(match["secret_size"])
+        return F.when(match["secret_size"] >= rule["min_length"], F.struct(start, rule["number"], end, rule["kind"]))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule["pattern"]), 1, F.size(matches))

@@ -22,9 +22,9 @@ PARTS += ["-----BEGIN TEST PRIVATE KEY-----\nAAAA\n-----END TEST PRIVATE KEY----
 PATTERNS = [r"(abc|de)f?g{2,5}(hi)+", r"a[bc]d|x*yz\d{2}", r"(?i:ke[xy])s{3}\b.end", r"ab(cd){0,2}ef[^g]hij(k|)lm"]
 
 
-def spans(text: str | None, rules=RULES) -> list[tuple]:
+def spans(text: str | None, rules=RULES, whole=()) -> list[tuple]:
     return sorted(
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (match.start(0 if rule in whole else rule.group), number, match.end(rule.group), rule.kind)
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -98,14 +98,20 @@ def test_the_given_documents_are_scanned_without_python(spark, data_dir, given_d
 
     expected = []
     for doc_id, row in given_documents.items():
-        base = spans(row["text"], BASE_RULES)
+        base, every = (spans(row["text"], rules, whole=BASE_RULES) for rules in (BASE_RULES, RULES))
         counts = [sum(kind == rule.kind for *_, kind in base) for rule in BASE_RULES]
-        expected.append((doc_id, *counts, sha256(listed(base).encode()).hexdigest(), listed(spans(row["text"]))))
+        expected.append((doc_id, *counts, sha256(listed(base).encode()).hexdigest(), listed(every)))
     findings = secret_findings(spark, data_dir)
     assert_same_rows(findings, expected)
     assert not re.search("Python|Arrow|Pandas", findings._jdf.queryExecution().executedPlan().toString())
 
 
+def test_findings_report_the_whole_match_of_an_assignment_whose_value_is_long_enough(spark, tmp_path):
+    documents(spark, [f'é token = "{HEX}" password=short']).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43"
+    assert_same_rows(secret_findings(spark, str(tmp_path)), [(0, 1, 0, 1, sha256(listed.encode()).hexdigest(), listed)])
+
+
 def test_odd_rows_are_left_alone_and_need_no_id(spark, odd, empty):
     assert_same_rows(redact_secrets(odd), odd)
     assert redact_secrets(empty).count() == 0
