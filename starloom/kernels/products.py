@@ -1,10 +1,11 @@
 """One block of the sparse item-by-item product, accumulated for a run of items at a time (Gustavson 1978)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starloom.kernels.arrays import best_of_groups, bounds, distinct, flat, group, ranges, rounded, run_starts, runs
 
@@ -57,49 +58,134 @@ def multiply_block(measure: Measure, n_blocks: int, finished: bool):
     If rows have ``is_wish``, those marked add no terms, and only the pairs that they reach are kept.
     An output row has an ``item``, an array of its neighbours, and a parallel array for each value.
     """
-    names = ["item", "neighbour", *measure.columns(finished)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in _pair_sums(pa.Table.from_batches(batches), measure, n_blocks):
-            items, *columns = measure.finish(*pairs) if finished else pairs
-            starts = run_starts(items)
-            offsets = np.append(starts, len(items)).astype(np.int32)
-            if len(items):
-                yield pa.record_batch([items[starts], *(pa.ListArray.from_arrays(offsets, c) for c in columns)], names)
+        users = pa.Table.from_batches(batches)
+        lists = _Lists(*distinct(flat(users["items"])), flat(users["weights"]), bounds(users["items"]))
+        yield from _links(_own_entries(users, n_blocks), lists, measure, finished)
 
     return run
 
 
-def _own_entries(users: pa.Table, n_blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, item and weight of each entry that the block works for, sorted by item."""
+def pack_part(forms: Sequence[str]):
+    """The task that packs a part's ``user_id, item, weight`` and any ``is_wish`` into one row of compressed arrays.
+
+    The row has a column for each of the ``forms``, ``by_item`` or ``by_user``, which say how the entries are sorted.
+    """
+
+    def run(entries: pa.Table) -> pa.Table:
+        users = entries["user_id"].combine_chunks().dictionary_encode()
+        items, columns = distinct(entries["item"].to_numpy())
+        weights, levels = distinct(entries["weight"].to_numpy())
+        raters = users.indices.to_numpy()
+
+        def packed(owners: np.ndarray, partners: np.ndarray) -> bytes:
+            order = np.argsort(owners, kind="stable")
+            arrays = {"users": users.dictionary, "items": items, "weights": weights, "counts": np.bincount(owners)}
+            arrays |= {"partners": partners[order].astype(np.int32), "levels": levels[order].astype(np.int32)}
+            if "is_wish" in entries.column_names:
+                arrays["is_wish"] = entries["is_wish"].to_numpy()[order]
+            return _compressed(arrays)
+
+        sides = {"by_item": (columns, raters), "by_user": (raters, columns)}
+        return pa.table({form: [packed(*sides[form])] for form in forms})
+
+    return run
+
+
+def multiply_parts(measure: Measure):
+    """The task for rows of two packed parts, one ``by_item`` and one ``by_user``. Output: :func:`multiply_block`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, other in zip(batch["by_item"], batch["by_user"]):
+                yield from _links(*_matched(_expanded(own), _expanded(other)), measure, finished=True)
+
+    return run
+
+
+@dataclass(frozen=True)
+class _Lists:
+    """Users' lists end to end, each from its place in ``starts``. Items are ``columns`` of the ``catalogue``."""
+
+    catalogue: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Entries:
+    """The entries that a task works for, sorted by item. ``raters`` has the number of each one's list."""
+
+    raters: np.ndarray
+    items: np.ndarray
+    weights: np.ndarray
+    wishes: np.ndarray | None
+
+
+def _compressed(arrays: dict) -> bytes:
+    row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
+        writer.write_batch(row)
+    return sink.getvalue().to_pybytes()
+
+
+def _expanded(part: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(part.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def _matched(own: pa.Table, other: pa.Table) -> tuple[_Entries, _Lists]:
+    """The entries of one part whose users have a list in the other, and those lists."""
+    known = pc.index_in(pc.list_flatten(own["users"]), pc.list_flatten(other["users"]))
+    raters = known.fill_null(-1).to_numpy()[flat(own["partners"])]
+    met = np.flatnonzero(raters >= 0)
+    items, weights = np.repeat(flat(own["items"]), flat(own["counts"])), flat(own["weights"])
+    wishes = flat(own["is_wish"])[met] if "is_wish" in own.column_names else None
+    starts = np.concatenate([[0], np.cumsum(flat(other["counts"]))])
+    return (
+        _Entries(raters[met], items[met], weights[flat(own["levels"])[met]], wishes),
+        _Lists(flat(other["items"]), flat(other["partners"]), flat(other["weights"])[flat(other["levels"])], starts),
+    )
+
+
+def _own_entries(users: pa.Table, n_blocks: int) -> _Entries:
     prefix = "own_" if "own_items" in users.column_names else ""
     items, weights = flat(users[f"{prefix}items"]), flat(users[f"{prefix}weights"])
     rows = np.repeat(np.arange(len(users)), np.diff(bounds(users[f"{prefix}items"])))
     chosen = np.arange(len(items)) if prefix else np.flatnonzero(items % n_blocks == users["block"][0].as_py())
     chosen = chosen[np.argsort(items[chosen])]
-    return rows[chosen], items[chosen], weights[chosen]
+    wishes = users["is_wish"].to_numpy()[rows[chosen]] if "is_wish" in users.column_names else None
+    return _Entries(rows[chosen], items[chosen], weights[chosen], wishes)
+
+
+def _links(entries: _Entries, lists: _Lists, measure: Measure, finished: bool) -> Iterator[pa.RecordBatch]:
+    names = ["item", "neighbour", *measure.columns(finished)]
+    for pairs in _pair_sums(entries, lists, measure):
+        items, *columns = measure.finish(*pairs) if finished else pairs
+        starts = run_starts(items)
+        offsets = np.append(starts, len(items)).astype(np.int32)
+        if len(items):
+            yield pa.record_batch([items[starts], *(pa.ListArray.from_arrays(offsets, c) for c in columns)], names)
 
 
-def _pair_sums(users: pa.Table, measure: Measure, n_blocks: int) -> Iterator[list[np.ndarray]]:
+def _pair_sums(entries: _Entries, lists: _Lists, measure: Measure) -> Iterator[list[np.ndarray]]:
     """The columns item, neighbour and each sum, for one run of items after another."""
-    raters, own_items, own_weights = _own_entries(users, n_blocks)
-    items, numbers = distinct(own_items)
-    catalogue, columns = distinct(flat(users["items"]))
-    weights, list_starts = flat(users["weights"]), bounds(users["items"])
-    starts, lengths, width = list_starts[raters], np.diff(list_starts)[raters], len(catalogue)
-    wishes = users["is_wish"].to_numpy()[raters] if "is_wish" in users.column_names else None
+    (items, numbers), catalogue = distinct(entries.items), lists.catalogue
+    starts, lengths, width = lists.starts[entries.raters], np.diff(lists.starts)[entries.raters], len(catalogue)
 
     item_starts = np.append(run_starts(numbers), len(numbers))
     for first, stop in runs(lengths, item_starts):
         own = slice(item_starts[first], item_starts[stop])
         reached = ranges(starts[own], lengths[own])
-        keys = np.repeat((numbers[own] - first) * width, lengths[own]) + columns[reached]
-        factors = np.repeat(own_weights[own], lengths[own])
-        if wishes is not None:
-            is_wish = np.repeat(wishes[own], lengths[own])
-            counts = ~is_wish & np.isin(keys, keys[is_wish])
+        keys = np.repeat((numbers[own] - first) * width, lengths[own]) + lists.columns[reached]
+        factors = np.repeat(entries.weights[own], lengths[own])
+        if entries.wishes is not None:
+            is_wish = np.repeat(entries.wishes[own], lengths[own])
+            counts = ~is_wish & pc.is_in(keys, pa.array(keys[is_wish])).to_numpy(zero_copy_only=False)
             keys, factors, reached = keys[counts], factors[counts], reached[counts]
         pairs, slots = group(keys, (stop - first) * width)
-        terms = measure.terms(factors, weights[reached])
+        terms = measure.terms(factors, lists.weights[reached])
         rows = pairs // width
         yield [items[first + rows], catalogue[pairs - rows * width], *(np.bincount(slots, term) for term in terms)]

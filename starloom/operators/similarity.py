@@ -5,18 +5,22 @@ blocks instead, and a user's packed list goes once to each block that holds an i
 adds up its items' rows, and only the pairs that are wanted leave it. An item whose raters' lists are too
 much for one block is cut into pieces, whose partial sums Spark adds up; no term is ever dropped.
 
+Where that would copy each list many times, the items are cut into parts that are packed and written once. A task then
+reads two parts and multiplies them, so the space taken grows only with the ratings.
+
 Results are *packed links*: an ``item`` with the parallel arrays ``neighbour`` and ``sim``, in one row or
 in several.
 """
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import SEED, SIMILARITY_DECIMALS
 from starloom.functions.stars import round_to
-from starloom.kernels.products import Measure, multiply_block
+from starloom.kernels.products import Measure, multiply_block, multiply_parts, pack_part
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.matrix import MatrixShape, RatingMatrix
 from starloom.operators.relational import matching
@@ -26,6 +30,9 @@ SMALLEST_POSITIVE = 10.0**-SIMILARITY_DECIMALS / 2
 # Multiplications per task: fewer are not worth a task, more would make it slow to repeat.
 _LEAST_PRODUCTS = 2_000_000
 _MOST_PRODUCTS = 1_000_000_000
+# What it costs to pack an entry into a part, and to read it from there, if shuffling it within a list costs 1.
+_PACKING_COST = 2
+_READING_COST = 1 / 8
 
 
 def all_cosines(matrix: RatingMatrix, asked: DataFrame | None = None, towards: DataFrame | None = None) -> DataFrame:
@@ -97,22 +104,32 @@ def cosines(
 
     Of the plans that keep every task within its capacity, this takes the one that copies lists least often.
     """
-    shape, room = matrix.shape, task_capacity(lists.sparkSession) // 2
+    shape, entries = matrix.shape, weighted_entries(lists)
     if towards is not None:
-        return _between(matching(weighted_entries(lists), asked, "item"), _narrowed(lists, towards), shape, measure)
-    n_parts = math.ceil(2 * shape.n_ratings / room)
-    if asked is None and fits_one_block(matrix):
+        return _between(matching(entries, asked, "item"), _narrowed(lists, towards), shape, measure)
+    if asked is not None:
+        wishes = asked if "user_id" in asked.columns else None
+        return _between(matching(entries, asked, "item"), lists, shape, measure, wishes)
+    if fits_one_block(matrix):
         return _by_whole_lists(lists, shape, measure)
-    if asked is None and _can_be_tiled(shape, room) and 2 * n_parts < shape.n_products / shape.n_ratings:
-        segments = materialize(_in_parts(weighted_entries(lists), n_parts), "segments")
-        return _by_tiles(segments, n_parts, segments, n_parts, measure)
-    entries = weighted_entries(lists) if asked is None else matching(weighted_entries(lists), asked, "item")
-    return _by_pieces(entries, lists, shape.n_products, measure, asked)
+    part_size = _part_size(lists)
+    if _tiles_pay(shape, shape.n_ratings, shape.n_ratings, shape.n_products, part_size):
+        parts = _in_parts(entries, math.ceil(shape.n_ratings / part_size), "by_item", "by_user")
+        return _by_tiles(parts, parts, measure)
+    return _by_pieces(entries, lists, shape.n_products, measure)
+
 
+def _part_size(lists: DataFrame) -> float:
+    """Two parts with so many entries, of two numbers each, fit a task."""
+    return task_capacity(lists.sparkSession) / 4
 
-def _can_be_tiled(shape: MatrixShape, room: int) -> bool:
-    """Whether every user and every item is small enough to stay in one piece."""
-    return not shape.n_partial_lists and shape.longest_item <= room / 4
+
+def _tiles_pay(shape: MatrixShape, n_own: int, n_other: int, n_products: float, part_size: float) -> bool:
+    """Whether every user and every item can stay in one piece, and reading parts is cheaper than sending lists."""
+    if shape.n_partial_lists or shape.longest_item > part_size / 2:
+        return False
+    n_read = n_own * math.ceil(n_other / part_size) + n_other * math.ceil(n_own / part_size)
+    return _PACKING_COST * (n_own + n_other) + _READING_COST * n_read < n_products
 
 
 def _narrowed(lists: DataFrame, items: DataFrame) -> DataFrame:
@@ -124,17 +141,24 @@ def _narrowed(lists: DataFrame, items: DataFrame) -> DataFrame:
     return materialize(packed.selectExpr(*owner, "kept.item AS items", "kept.weight AS weights"), "narrowed")
 
 
-def _between(entries: DataFrame, lists: DataFrame, shape: MatrixShape, measure: Measure) -> DataFrame:
-    """Multiply some entries by narrowed lists, choosing and sizing the plan by what their common users hold."""
-    room = task_capacity(lists.sparkSession) // 2
-    met = entries.groupBy("user_id").count().join(lists.selectExpr("user_id", "size(items) AS length"), "user_id")
+def _between(
+    entries: DataFrame, lists: DataFrame, shape: MatrixShape, measure: Measure, wishes: DataFrame | None = None
+) -> DataFrame:
+    """Multiply some entries by lists, choosing and sizing the plan by what their users hold."""
+    own, part_size = entries, _part_size(lists)
+    if wishes is not None:
+        own = entries.selectExpr("user_id", "item", "weight", "false AS is_wish")
+        own = own.union(wishes.selectExpr("user_id", "item", "0D", "true"))
+        most_wishes = wishes.groupBy("item").count().selectExpr("nvl(max(count), 0)").first()[0]
+        shape = replace(shape, longest_item=shape.longest_item + most_wishes)
+    lengths = lists.selectExpr("user_id", "size(items) AS length")
+    met = own.groupBy("user_id").count().join(lengths, "user_id", "full")
     totals = met.selectExpr(*(f"nvl(sum({term}), 0)" for term in ("count", "length", "double(count) * length")))
     n_own, n_other, n_products = totals.first()
-    n_rows, n_columns = (math.ceil(2 * n_entries / room) for n_entries in (n_own, n_other))
-    if _can_be_tiled(shape, room) and n_own * n_columns + n_other * n_rows < n_products:
-        others = _in_parts(weighted_entries(lists), n_columns)
-        return _by_tiles(_in_parts(entries, n_rows), n_rows, others, n_columns, measure)
-    return _by_pieces(entries, lists, n_products, measure)
+    if _tiles_pay(shape, n_own, n_other, n_products, part_size):
+        others = _in_parts(weighted_entries(lists), math.ceil(n_other / part_size), "by_user")
+        return _by_tiles(_in_parts(own, math.ceil(n_own / part_size), "by_item"), others, measure)
+    return _by_pieces(entries, lists, n_products, measure, wishes)
 
 
 def _by_whole_lists(lists: DataFrame, shape: MatrixShape, measure: Measure) -> DataFrame:
@@ -144,15 +168,17 @@ def _by_whole_lists(lists: DataFrame, shape: MatrixShape, measure: Measure) -> D
     return _multiply(lists.selectExpr(blocks, "items", "weights"), n_blocks, measure)
 
 
-def _in_parts(entries: DataFrame, n_parts: int) -> DataFrame:
-    return _segments(entries, f"pmod(hash(item), {n_parts})")
+def _in_parts(entries: DataFrame, n_parts: int, *forms: str) -> DataFrame:
+    """Write one row for each part of the items, with its entries packed in the named forms."""
+    placed = entries.drop("n_ratings").withColumn("block", F.pmod(F.hash("item"), F.lit(n_parts)))
+    schema = ", ".join(f"{form} binary" for form in forms)
+    return materialize(by_block(placed, n_parts).applyInArrow(pack_part(forms), schema), "parts")
 
 
-def _by_tiles(own: DataFrame, n_rows: int, others: DataFrame, n_columns: int, measure: Measure) -> DataFrame:
-    """The items of either side fall into a few parts, any two of which fit a task, which multiplies them."""
-    visits = own.join(others.toDF("user_id", "other_part", "items", "weights"), "user_id")
-    tiles = visits.withColumn("block", F.expr(f"block * {n_columns} + other_part")).drop("user_id", "other_part")
-    return _multiply(tiles, n_rows * n_columns, measure)
+def _by_tiles(own: DataFrame, others: DataFrame, measure: Measure) -> DataFrame:
+    """Multiply every two written parts. With the hint, tasks read them in place: no shuffle, and no broadcast."""
+    tiles = own.select("by_item").hint("shuffle_replicate_nl").crossJoin(others.select("by_user"))
+    return tiles.mapInArrow(multiply_parts(measure), _links_schema(measure))
 
 
 def _by_pieces(
@@ -170,7 +196,7 @@ def _by_pieces(
         block = f"int(pmod(block + {row_shift}, {n_blocks})) AS block"
         return segments.join(lists, "user_id").selectExpr(block, "own_items", "own_weights", "items", "weights")
 
-    has_wishes = asked is not None and "user_id" in asked.columns
+    has_wishes = asked is not None
     pieces = entries.groupBy("item").agg(F.expr(f"ceil(sum(n_ratings) / {room}) AS n_pieces"))
     hot, measured = materialize_and_measure(pieces.where("n_pieces > 1"), "hot_items", n_items="count(*)")
     ordinary = visits(entries.join(hot, "item", "left_anti"))
@@ -199,9 +225,13 @@ def _segments(entries: DataFrame, block: str) -> DataFrame:
 
 
 def _multiply(visits: DataFrame, n_blocks: int, measure: Measure, finished: bool = True) -> DataFrame:
+    task = multiply_block(measure, n_blocks, finished)
+    return by_block(visits, n_blocks).applyInArrow(task, _links_schema(measure, finished))
+
+
+def _links_schema(measure: Measure, finished: bool = True) -> str:
     values = (f"{name} array<{'bigint' if name == 'n_common' else 'double'}>" for name in measure.columns(finished))
-    schema = ", ".join(["item bigint", "neighbour array<bigint>", *values])
-    return by_block(visits, n_blocks).applyInArrow(multiply_block(measure, n_blocks, finished), schema)
+    return ", ".join(["item bigint", "neighbour array<bigint>", *values])
 
 
 def _finish(partial: DataFrame, measure: Measure) -> DataFrame:
