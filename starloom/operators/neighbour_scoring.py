@@ -7,7 +7,7 @@ for the answer to an asked pair.
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,6 +18,7 @@ from starloom.kernels.votes import score_block
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.matrix import MatrixShape, entries
 from starloom.operators.relational import top_n, union_all
+from starloom.sources.scratch import materialize
 
 _ANSWERS = from_arrow_schema(ANSWERS)
 # Less arithmetic than this is not worth a task.
@@ -58,27 +59,48 @@ def vote_in_blocks(request: Request, links: DataFrame, k: int, scale: Scale) ->
     """Score users whose list is whole by ``item, neighbour, sim, tie_order`` rows, ``k`` per item.
 
     Users are dealt into blocks, and a block is sent only the links of the items that its users rated. The
-    votes, about ``k`` per rating, are added up inside the task and never shuffled.
+    votes, about ``k`` per rating, are added up inside the task and never shuffled. If the links are too many for
+    a task, a block scores only one part of the items, and the parts' lists are merged.
     """
     spark, shape = links.sparkSession, request.shape
     room = task_capacity(spark) // 4
-    all_links_fit = shape.n_items * k <= room
-    n_blocks = count_blocks(spark, shape.n_ratings * k, room * k if all_links_fit else room, _LEAST_VOTES)
-    # No packed row holds more than one slice of the catalogue, a small share of a task's room.
-    n_slices = math.ceil(16 * (shape.n_items + 1) / room)
-
-    # A user who asks about much of a large catalogue is served in parts, each in a different block.
-    lists, *asked = request.in_parts(1 if request.n else min(n_slices, n_blocks))
-    block = f"int(pmod(bigint(hash(user_id)) + part, {n_blocks})) AS block"
+    n_shards, n_parts = _count_vote_blocks(spark, shape, k, room)
+    n_blocks = n_shards * n_parts
+    if n_parts > 1:
+        links = materialize(links, "links")
+    # No packed row holds more than one slice of a part, a small share of a task's room.
+    n_slices = math.ceil(16 * (shape.n_items + 1) / room / n_parts)
+
+    # A user who asks about much of a large catalogue is served in slices, each in a different block.
+    lists, *asked = request.in_parts(n_parts * (1 if request.n else min(n_slices, n_shards)))
+    block = f"int(pmod(bigint(hash(user_id)) * {n_parts} + part, {n_blocks})) AS block"
     users = union_all([lists, *asked]).selectExpr(block, "* EXCEPT (part)")
-    needed = lists.selectExpr(block, "explode(items) AS neighbour").distinct()
+    needed = lists.selectExpr(block, f"bigint(part % {n_parts}) AS part", "explode(items) AS neighbour").distinct()
     ballots = (
-        links.groupBy("neighbour", F.expr(f"item % {n_slices}"))
+        links.groupBy("neighbour", F.expr(f"item % {n_parts} AS part"), F.expr(f"item % {n_parts * n_slices}"))
         .agg(F.expr("collect_list(struct(item, sim, tie_order)) AS votes"))
-        .selectExpr("neighbour", "votes.item AS items", "votes.sim AS sims", "votes.tie_order AS tie_orders")
+        .selectExpr("neighbour", "part", "votes.item AS items", "votes.sim AS sims", "votes.tie_order AS tie_orders")
     )
-    blocks = by_block(users, n_blocks).cogroup(by_block(ballots.join(needed, "neighbour"), n_blocks))
-    return blocks.applyInArrow(score_block(scale, request.n), _ANSWERS)
+    ballots = ballots.join(needed, ["neighbour", "part"]).drop("part")
+    blocks = by_block(users, n_blocks).cogroup(by_block(ballots, n_blocks))
+    answers = blocks.applyInArrow(score_block(scale, request.n), _ANSWERS)
+    if not request.n or n_parts == 1:
+        return answers
+
+    # An asked pair is a group of its own here, and so passes through.
+    merging = answers.join(links.select("item", "tie_order").distinct(), "item")
+    merging = merging.withColumn("asked_item", F.expr("if(rk = 0, item, NULL)"))
+    merged = top_n(merging, ["user_id", "asked_item"], [F.desc("score"), "tie_order"], request.n)
+    return merged.selectExpr("user_id", "item", "score", "n_used", "if(asked_item IS NULL, rk, 0) AS rk")
+
+
+def _count_vote_blocks(spark: SparkSession, shape: MatrixShape, k: int, room: int) -> tuple[int, int]:
+    """Shards of users and parts of items. Either a part's links fit the room, or those that a shard's ratings reach."""
+    n_votes, n_links = shape.n_ratings * k, shape.n_items * k
+    n_shards, n_parts = count_blocks(spark, n_votes, room * k, _LEAST_VOTES), max(1, math.ceil(n_links / room))
+    if n_parts == 1 or n_shards * n_links + n_parts * shape.n_ratings < n_votes:
+        return n_shards, n_parts
+    return count_blocks(spark, n_votes, room, _LEAST_VOTES), 1
 
 
 def vote_by_joins(request: Request, links: DataFrame, scale: Scale) -> DataFrame:
