@@ -11,10 +11,12 @@ from starloom.kernels.arrays import (
     STRIP_CELLS,
     best_cells,
     bounds,
+    flat,
     matrix,
     ranges,
     ranks,
     rounded,
+    run_starts,
     runs_of_similar_length,
     strips,
 )
@@ -33,6 +35,8 @@ MATCHES = pa.schema(
 LENGTH_MARGIN = 1 + 1e-12
 # So many of the longest members for each wanted match set a query's first bar.
 _HEAD_PER_MATCH = 12
+# So many queries go through the cells of a tile together.
+_QUERIES_PER_SWEEP = 16_384
 
 
 def nearest_centre(centres: np.ndarray, vectors: pa.Array) -> pa.Array:
@@ -182,3 +186,69 @@ class SearchTile:
         columns = self.skip_columns[ranges(self.skip_starts[rows], n_skipped)]
         scores[np.repeat(np.arange(len(rows)), n_skipped)[columns < depth], columns[columns < depth]] = -np.inf
         return scores
+
+
+def search_cells(ranking: Ranking):
+    """:func:`search_tile` among only those members whose ``cell`` is one of the query's ``cells``."""
+
+    def run(queries: pa.Table, members: pa.Table) -> pa.Table:
+        if not len(queries) or not len(members):
+            return MATCHES.empty_table()
+        tile, starts = CellTile(ranking, members), range(0, len(queries), _QUERIES_PER_SWEEP)
+        return pa.concat_tables(tile.matches(queries.slice(start, _QUERIES_PER_SWEEP)) for start in starts)
+
+    return run
+
+
+class CellTile:
+    """The members of many cells, sorted by cell. Queries carry their best matches from one cell to the next."""
+
+    def __init__(self, ranking: Ranking, members: pa.Table):
+        members = members.sort_by("match_id")
+        self.ranking, self.id_order = ranking, np.argsort(members["cell"].to_numpy(), kind="stable")
+        members = members.take(self.id_order)
+        self.ids, self.cells = members["match_id"], members["cell"].to_numpy()
+        self.right = np.vstack([matrix(members["match_vector"]).T, np.ones(len(members))])
+
+    def matches(self, queries: pa.Table) -> pa.Table:
+        """Each query's best members, with their cell as ``cluster``."""
+        n, decimals = min(self.ranking.n, len(self.cells)), self.ranking.decimals
+        best, chosen = np.full((len(queries), n), -np.inf), np.zeros((len(queries), n), np.intp)
+        for rows, columns, scores in self._scores(queries):
+            is_hopeful = scores.max(axis=1) >= best[rows, -1] - self.ranking.slack
+            rows = rows[is_hopeful]
+            scores = np.hstack([best[rows], scores[is_hopeful]])
+            members = np.hstack([chosen[rows], np.tile(columns, (len(rows), 1))])
+            bars = np.partition(scores, -n, axis=1)[:, -n, None] - self.ranking.slack
+            owners, slots = np.nonzero(scores >= bars)
+            scores, members = scores[owners, slots], members[owners, slots]
+            kept = np.lexsort((self.id_order[members], -rounded(scores, decimals), owners))[ranks(owners) <= n]
+            best[rows], chosen[rows] = scores[kept].reshape(-1, n), members[kept].reshape(-1, n)
+        rows, places = np.nonzero(best > -np.inf)
+        scores, members = best[rows, places] + 0.0, chosen[rows, places]
+        ids = [self.cells[members], queries["query_id"].take(rows), self.ids.take(members)]
+        return pa.table([*ids, scores, rounded(scores, decimals), places + 1], schema=MATCHES)
+
+    def _scores(self, queries: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For strips of each cell's visitors: their rows, the cell's members, and the scores between the two."""
+        left = np.column_stack([matrix(queries["vector"]), queries["offset"].to_numpy()])
+        skip_starts = bounds(queries["skip"])
+        skip_columns = pc.index_in(pc.list_flatten(queries["skip"]), self.ids).to_numpy().astype(np.intp)
+        probed = flat(queries["cells"])
+        order = np.argsort(probed, kind="stable")
+        visitors = np.repeat(np.arange(len(queries)), np.diff(bounds(queries["cells"])))[order]
+        firsts = run_starts(probed[order])
+        for cell, own in zip(probed[order[firsts]], np.split(visitors, firsts[1:])):
+            first, stop = np.searchsorted(self.cells, cell), np.searchsorted(self.cells, cell, "right")
+            if first == stop:
+                continue
+            for strip in strips(len(own), stop - first):
+                rows = own[strip]
+                scores = left[rows] @ self.right[:, first:stop]
+                if self.ranking.limits:
+                    scores.clip(*self.ranking.limits, out=scores)
+                n_skipped = skip_starts[rows + 1] - skip_starts[rows]
+                skipped = skip_columns[ranges(skip_starts[rows], n_skipped)]
+                is_here = (first <= skipped) & (skipped < stop)
+                scores[np.repeat(np.arange(len(rows)), n_skipped)[is_here], skipped[is_here] - first] = -np.inf
+                yield rows, np.arange(first, stop), scores

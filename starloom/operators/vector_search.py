@@ -3,7 +3,8 @@
 Scores are matrix products inside bounded tiles, and only a query's best few leave a tile. An exact search takes
 the longest vectors first, and a query stops where the rest are too short to matter (LEMP; Teflioudi et al. 2015).
 An approximate one, at every size, clusters the catalogue into cells and scores only the few most promising cells of
-each query. Cells with too many members or too many visitors are cut into several tiles.
+each query. A tile holds many cells, so a query travels once for all that it probes there. Groups of cells with too many
+members or too many visitors are cut into several tiles.
 """
 
 import math
@@ -11,13 +12,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.defaults import SEED, SIMILARITY_DECIMALS
 from starloom.functions.vectors import norm
-from starloom.kernels.geometry import LENGTH_MARGIN, MATCHES, Clusters, Ranking, search_tile
+from starloom.kernels.geometry import LENGTH_MARGIN, MATCHES, Clusters, Ranking, search_cells, search_tile
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.clustering import assign, kmeans_centres, summarise
 from starloom.operators.relational import lookup, top_n, with_position
@@ -30,6 +31,8 @@ TRIAL_QUERIES = 512
 # Each bucket of an exact search has this many times the vectors of the one before.
 BUCKET_GROWTH = 4
 _LEAST_SCORES = 8_000_000
+# Groups of cells differ in size, so on average they fill only this share of a tile.
+_GROUP_FILL = 0.8
 
 
 def best_matches(
@@ -95,8 +98,10 @@ def nearly_best_matches(
     if not n_members:
         return queries.sparkSession.createDataFrame([], from_arrow_schema(MATCHES))
     index = CellIndex.build(catalogue, n_members)
-    visits = index.visits(queries, index.probes_needed(queries, ranking, miss_rate, excluded), ranking.n)
-    found = _search_clusters(visits, index.members, _Census.of(visits, index.members), ranking, excluded)
+    n_groups = math.ceil(n_members / (_GROUP_FILL * _tile_side(queries.sparkSession, index.cells.means.shape[1])))
+    visits = index.visits(queries, index.probes_needed(queries, ranking, miss_rate, excluded), ranking.n, n_groups)
+    members = index.members.selectExpr("match_id", "vector", "cluster AS cell", f"cluster % {n_groups} AS cluster")
+    found = _search_clusters(visits, members, _Census.of(visits, members), ranking, excluded, by_cell=True)
     return _ranked(found, ["query_id"], ranking)
 
 
@@ -148,12 +153,21 @@ class CellIndex:
         place = F.arrow_udf(lambda vectors, labels: cells.places(vectors, labels), "int")("vector", "cluster")
         return math.ceil(located.select(F.percentile(place, 1 - miss_rate / 2)).first()[0] or 1)
 
-    def visits(self, queries: DataFrame, n_probes: int, n_members: int) -> DataFrame:
-        """Each query once for every ``cluster`` that it probes, and for more if those hold under ``n_members``."""
+    def visits(self, queries: DataFrame, n_probes: int, n_members: int, n_groups: int | None = None) -> DataFrame:
+        """Each query once for every ``cluster`` with ``cells`` that it probes: more, if those hold under ``n_members``.
+
+        A cluster is one cell, or one of ``n_groups`` into which the cells are dealt in turn.
+        """
         cells = self.cells
         probed = F.arrow_udf(lambda vectors: cells.most_promising(vectors, n_probes, n_members), "array<int>")
         routed = materialize(queries.select("query_id", "vector", "offset", probed("vector").alias("cells")), "visits")
-        return routed.withColumn("cluster", F.explode("cells")).drop("cells")
+        group = f"cell % {n_groups}" if n_groups else "cell"
+        visits = routed.selectExpr("*", f"explode(array_distinct(transform(cells, cell -> {group}))) AS cluster")
+        return visits.withColumn("cells", F.expr(f"filter(cells, cell -> {group} = cluster)"))
+
+
+def _tile_side(spark: SparkSession, width: int) -> int:
+    return max(1, task_capacity(spark) // (8 * width))
 
 
 def _ranked(found: DataFrame, within: list[str], ranking: Ranking) -> DataFrame:
@@ -176,13 +190,21 @@ class _Census:
         counts = {cluster: (n_visits, n_members) for cluster, n_visits, n_members, _ in counted}
         visitors, sizes = zip(*(counts.get(cluster, (0, 0)) for cluster in range(max(counts, default=0) + 1)))
         widest = max((width or 1 for *_, width in counted), default=1)
-        return cls(visitors, sizes, max(1, task_capacity(visits.sparkSession) // (8 * widest)))
+        return cls(visitors, sizes, _tile_side(visits.sparkSession, widest))
 
 
 def _search_clusters(
-    visits: DataFrame, members: DataFrame, census: _Census, ranking: Ranking, excluded: DataFrame | None
+    visits: DataFrame,
+    members: DataFrame,
+    census: _Census,
+    ranking: Ranking,
+    excluded: DataFrame | None,
+    by_cell: bool = False,
 ) -> DataFrame:
-    """The best matches of each visit in every tile of its cluster. A visit may come with a ``bar`` to reach."""
+    """The best matches of each visit in every tile of its cluster. A visit may come with a ``bar`` to reach.
+
+    If the search is ``by_cell``, a visit meets only the members whose ``cell`` is among its ``cells``.
+    """
     spark, visitors, sizes, tile_side = visits.sparkSession, census.visitors, census.sizes, census.tile_side
     work = sum(count * size for count, size in zip(visitors, sizes))
     n_tasks = count_blocks(spark, work, most=max(tile_side**2, _LEAST_SCORES), least=_LEAST_SCORES)
@@ -204,10 +226,10 @@ def _search_clusters(
 
     tile = f"{first_tile} + shard * {n_parts} + part AS block"
     bar = "bar" if "bar" in visits.columns else "double('-inf') AS bar"
-    tiles = by_block(visits.selectExpr(tile, "cluster", "query_id", "vector", "offset", bar, "skip"), n_tasks).cogroup(
-        by_block(members.selectExpr(tile, "match_id", "vector AS match_vector"), n_tasks)
-    )
-    return tiles.applyInArrow(search_tile(ranking), from_arrow_schema(MATCHES))
+    visits = visits.selectExpr(tile, "cluster", "query_id", "vector", "offset", "cells" if by_cell else bar, "skip")
+    members = members.selectExpr(tile, "match_id", "vector AS match_vector", *(["cell"] if by_cell else []))
+    tiles = by_block(visits, n_tasks).cogroup(by_block(members, n_tasks))
+    return tiles.applyInArrow((search_cells if by_cell else search_tile)(ranking), from_arrow_schema(MATCHES))
 
 
 def _with_skip_lists(visits: DataFrame, members: DataFrame, excluded: DataFrame | None) -> DataFrame:
