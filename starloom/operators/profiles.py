@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import MIN_USER_RATINGS
 from starloom.functions.parsing import utc_date
+from starloom.operators.blocks import spread_by
 from starloom.operators.cleaning import PAIR, count_ratings
 from starloom.operators.relational import exact_quantiles, lookup, report_rows, top_n, with_total_before
 from starloom.session import concurrently
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_and_measure
 
 SIDES = ("user", "item")
 # 2^14 registers give a relative standard error of 0.8%.
 _SKETCH_BITS = 14
 # The reciprocal of the rank error of an estimated quantile.
 _QUANTILE_ACCURACY = 2000
+# A popular item holds more than one part in this many of the pairs, so there are never more of them than this.
+_MAX_POPULAR_ITEMS = 20_000
 
 
 def first_rows(ratings: DataFrame, n: int = 10) -> DataFrame:
@@ -65,10 +68,16 @@ def rated_item_sets(ratings: DataFrame) -> DataFrame:
 
 
 def user_profiles(pairs: DataFrame) -> DataFrame:
-    """Each user's activity and rating level, beside the mean rating and popularity of the items they chose."""
+    """Each user's activity and rating level, beside the mean rating and popularity of the items they chose.
+
+    The figures of popular items are broadcast, so that their ratings never meet in one task.
+    """
     items = pairs.groupBy("item_id").agg(F.avg("rating").alias("item_mean"), F.count("*").alias("item_count"))
-    by_user = lookup(pairs, items, "item_id").groupBy("user_id")
-    return by_user.agg(
+    items, size = materialize_and_measure(items, "items", n_pairs="sum(item_count)")
+    popular = F.broadcast(items.where(F.col("item_count") > size["n_pairs"] // _MAX_POPULAR_ITEMS))
+    others = spread_by(pairs.join(popular, "item_id", "left_anti"), size["n_pairs"], "item_id").join(items, "item_id")
+    by_user = spread_by(pairs.join(popular, "item_id").unionByName(others), size["n_pairs"], "user_id")
+    return by_user.groupBy("user_id").agg(
         *_rating_summary(), F.avg("item_mean").alias("peer_rating"), F.avg("item_count").alias("mean_popularity")
     )
 
