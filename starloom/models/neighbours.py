@@ -201,13 +201,15 @@ class NearestItems(NeighbourModel):
         Adds the most similar item that the user rated above 0, as ``because_item_id`` with ``because_rating`` and
         ``sim``, and ``weight_share``, its share of the weight of all ``n_used`` such items.
         """
+        nearest = {"because_item": "neighbour", "because_rating": "because_rating", "sim": "sim"}
         votes = self._votes_for(pairs)
         explained = votes.groupBy(pairs.columns).agg(
-            F.expr("min_by(struct(because_item_id, because_rating, sim), nearness) AS nearest"),
+            *(F.min_by(value, "nearness").alias(name) for name, value in nearest.items()),
             F.expr("max(sim) / sum(sim) AS weight_share"),
             F.expr("int(count(*)) AS n_used"),
         )
-        return explained.select(*pairs.columns, "nearest.*", "weight_share", "n_used")
+        named = self.matrix.with_item_ids(explained, "because_item")
+        return named.select(*pairs.columns, "because_item_id", "because_rating", "sim", "weight_share", "n_used")
 
     def weighted_means(self, pairs: DataFrame) -> DataFrame:
         """Each distinct ``user_id, item_id`` that has a prediction, with its ``mean`` before rounding and clamping."""
@@ -215,9 +217,18 @@ class NearestItems(NeighbourModel):
         return votes.groupBy(PAIR).agg(F.expr("sum(sim * because_rating) / sum(sim) AS mean"))
 
     def _votes_for(self, pairs: DataFrame) -> DataFrame:
-        rated = self.matrix.ratings().where("rating > 0").toDF("user_id", "because_item_id", "because_rating")
-        links = self.similarities().toDF("item_id", "because_item_id", "sim", "nearness")
-        return pairs.join(links, "item_id").join(rated, ["user_id", "because_item_id"])
+        """The pairs with each ``neighbour`` that their user rated above 0. Links and ratings meet while packed."""
+        links = self.links.groupBy("item_id").agg(F.expr("collect_list(struct(neighbour, sim, rk)) AS links"))
+        links = links.selectExpr("item_id", "links.neighbour AS neighbours", "links.sim AS sims", "links.rk AS ranks")
+        met = pairs.join(links, "item_id").join(self.matrix.lists.select("user_id", "items", "ratings"), "user_id")
+        votes = met.selectExpr("*", "explode(array_intersect(items, neighbours)) AS neighbour").selectExpr(
+            *pairs.columns,
+            "neighbour",
+            "ratings[array_position(items, neighbour) - 1] AS because_rating",
+            "sims[array_position(neighbours, neighbour) - 1] AS sim",
+            "ranks[array_position(neighbours, neighbour) - 1] AS nearness",
+        )
+        return votes.where("because_rating > 0")
 
     def _score(self, request: Request) -> DataFrame:
         links, stars = self.links.select("item", "neighbour", "sim"), self._stars()
