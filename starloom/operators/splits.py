@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import N_FOLDS, SEED
+from starloom.operators.blocks import spread_by
 from starloom.operators.cleaning import PAIR
-from starloom.operators.relational import with_position
+from starloom.operators.relational import bytes_of_ids, fits_a_task, with_position
 from starloom.sources.scratch import materialize
 
 _BUCKET_BITS = 10
@@ -29,14 +30,13 @@ def last_ratings(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def hold_out_last(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``is_test``, true for the rows of :func:`last_ratings`."""
-    held_out = last_ratings(ratings.select(*PAIR, *by), by).selectExpr(*PAIR, "true AS is_test")
-    return ratings.join(held_out, PAIR, "left").fillna({"is_test": False})
+    return _mark_held_out(ratings, last_ratings(ratings.select(*PAIR, *by), by), "is_test").fillna({"is_test": False})
 
 
 def train_and_test(ratings: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """All rows but those of :func:`last_ratings`, and those."""
     test = last_ratings(ratings, by)
-    return ratings.join(test, PAIR, "left_anti"), test
+    return _mark_held_out(ratings, test, "is_held_out").where("is_held_out IS NULL").drop("is_held_out"), test
 
 
 def user_folds(ratings: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
@@ -90,6 +90,15 @@ class _RandomOrder:
         return self._histogram[index].bucket, position - self._starts[index]
 
 
+def _mark_held_out(ratings: DataFrame, held_out: DataFrame, mark: str) -> DataFrame:
+    """Add ``mark``, true for the written held-out pairs and else null. Ratings move only if those exceed a task."""
+    n_bytes = held_out.selectExpr(f"nvl({bytes_of_ids('concat(user_id, item_id)')}, 0)").first()[0]
+    held_out = held_out.selectExpr(*PAIR, f"true AS {mark}")
+    if fits_a_task(ratings.sparkSession, n_bytes):
+        return ratings.join(F.broadcast(held_out), PAIR, "left")
+    return spread_by(ratings, ratings.count(), *PAIR).join(held_out.hint("shuffle_hash"), PAIR, "left")
+
+
 def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *PAIR)
 
