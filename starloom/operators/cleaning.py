@@ -101,6 +101,14 @@ def rated_pairs(raw: DataFrame) -> DataFrame:
     return merge_repeats(raw.where(HAS_IDS).withColumns(typed_fields()))
 
 
+def history_pairs(raw: DataFrame) -> DataFrame:
+    """:func:`rated_pairs` of a whole history, in tasks of bounded size.
+
+    Few of its rows repeat a pair, so merging before the shuffle would only spill a copy of them all.
+    """
+    return merge_repeats(spread_by(raw.where(HAS_IDS).withColumns(typed_fields()), raw.count(), *PAIR))
+
+
 def count_ratings(ratings: DataFrame, key: str) -> DataFrame:
     """``n_ratings`` for each user or item."""
     return ratings.groupBy(key).agg(F.expr("count(*) AS n_ratings"))

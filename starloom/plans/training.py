@@ -175,7 +175,8 @@ def train_regression(
     thresholds: Thresholds = STANDARD_THRESHOLDS,
 ) -> tuple[RatingRegression, HistoryFeatures]:
     """Learn from the feed's new pairs how to blend what the history says; return the saved model and its features."""
-    pairs = materialize(cleaning.rated_pairs(read_raw_ratings(spark, ratings_path)).select(*PAIR, "rating"), "pairs")
+    pairs = cleaning.history_pairs(read_raw_ratings(spark, ratings_path))
+    pairs = materialize(pairs.select(*PAIR, "rating"), "pairs")
     matrix = RatingMatrix.build(cleaning.keep_frequent(pairs, "user_id", thresholds.min_user), thresholds.min_item)
     features = HistoryFeatures.of(pairs, NearestItems.fit(matrix).computed())
     later = materialize(merge_repeats(valid_events(feed)).join(pairs, PAIR, "left_anti"), "later")

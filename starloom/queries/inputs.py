@@ -27,7 +27,7 @@ def history_path(data_dir: str) -> str:
 
 def pairs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The history's distinct pairs with the named merged columns, computed once."""
-    merged = cleaning.rated_pairs(read_table(spark, data_dir, "ratings_raw"))
+    merged = cleaning.history_pairs(read_table(spark, data_dir, "ratings_raw"))
     return materialize(merged.select(*cleaning.PAIR, *columns), "pairs")
 
 
