@@ -13,6 +13,8 @@ from starloom.functions.stars import star_bin
 from starloom.models.factors import FactorModels
 from starloom.operators.cleaning import HAS_IDS, PAIR, valid_events
 from starloom.operators.ranking_quality import served_entries
+from starloom.operators.relational import matching, union_all
+from starloom.sources.scratch import materialize
 from starloom.sources.totals import TotalsTable
 from starloom.streaming.sinks import BatchTable, StreamJob, for_each_batch
 
@@ -81,16 +83,40 @@ def list_hits(
     window_days: int = 14,
     spread: Spread = Spread(),
 ) -> StreamJob:
-    """Append the rows of :func:`match_lists` to a table. A folder must always be resumed with the same parameters."""
+    """Append the rows of :func:`match_lists` to a table. A folder must always be resumed with the same parameters.
+
+    Lists and events are kept once each in Parquet, not as a row of stream state for every entry, period and share.
+    A batch matches its new ones with each other and with the earlier ones of the same users.
+    """
     hits = BatchTable(feed.sparkSession, f"{folder}/table", _HITS)
-    matched = match_lists(served, feed, list_length, window_days, spread)
-    return StreamJob(for_each_batch(matched, folder, lambda rows, batch: hits.append(batch, rows)), hits.read)
+    lists, events = served.withColumn("is_list", F.lit(True)), feed.withColumn("is_list", F.lit(False))
+
+    def store(arrivals: DataFrame, batch: str) -> None:
+        listed, rated = arrivals.where("is_list").select(served.columns), arrivals.where("NOT is_list")
+        old_lists, new_lists = _remember(listed, "list_id", f"{folder}/lists", batch)
+        old_events, new_events = _remember(rated.select(feed.columns), "event_id", f"{folder}/events", batch)
+        meetings = [(new_lists, matching(old_events, new_lists, "user_id").unionByName(new_events))]
+        if not old_lists.isEmpty():
+            meetings.append((matching(old_lists, new_events, "user_id"), new_events))
+        hits.append(batch, union_all(match_lists(*sides, list_length, window_days, spread) for sides in meetings))
+
+    return StreamJob(for_each_batch(lists.unionByName(events, allowMissingColumns=True), folder, store), hits.read)
+
+
+def _remember(rows: DataFrame, key: str, folder: str, batch: str) -> tuple[DataFrame, DataFrame]:
+    """Store the rows whose key no other batch has brought; return those of the other batches, and these."""
+    table = BatchTable(rows.sparkSession, folder, f"{rows.schema.toDDL()}, batch string")
+    is_own = F.col("batch") == batch
+    known = matching(table.read().where(~is_own).select(key), rows, key)
+    fresh = materialize(rows.dropDuplicates([key]).join(known, key, "left_anti"), "fresh")
+    table.append(batch, fresh.withColumn("batch", F.lit(batch)))
+    return table.read().where(~is_own).select(rows.columns), fresh.select(rows.columns)
 
 
 def match_lists(served: DataFrame, feed: DataFrame, list_length: int, window_days: int, spread: Spread) -> DataFrame:
     """A row for each list and each event in which its user rates one of its first entries within ``window_days``.
 
-    The streams are joined without a watermark, so Spark keeps both in its state and no match is lost to lateness.
+    It takes tables or streams. Those are joined without a watermark, so no match is lost to lateness.
     Lists and events that are delivered again add nothing.
     """
     window, period = window_days * _MICROS_PER_DAY, spread.bucket_days * _MICROS_PER_DAY

@@ -122,6 +122,26 @@ def test_lists_and_events_match_whichever_comes_first(landing):
     assert_same_rows(job(landing.stream("rating_feed"), landing.folder).catch_up(), expected)
 
 
+def test_hits_need_no_stream_state_and_survive_redelivery_and_a_replayed_batch(landing, tmp_path):
+    def job():
+        return monitoring.list_hits(landing.stream("served_lists"), landing.stream("rating_feed"), landing.folder)
+
+    served, event = (1, "r", "u", ["a", "b"], on(1)), (1, "u", "a", "5", "9", on(2))
+    landing.deliver("served_lists", [served, served])
+    landing.deliver("rating_feed", [event, event])
+    query = job().writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    landing.deliver("served_lists", [served, (2, "r", "u", ["b", "a"], on(1))])
+    landing.deliver("rating_feed", [event, (2, "u", "b", "3", "9", on(3))])
+    expected = [(1, 1, "a", 1, 5.0), (1, 2, "b", 2, 3.0), (2, 1, "a", 2, 5.0), (2, 2, "b", 1, 3.0)]
+    assert_same_rows(job().catch_up(), expected)
+    (commits,) = tmp_path.rglob("commits")
+    for name in ("1", ".1.crc"):
+        (commits / name).unlink(missing_ok=True)
+    assert_same_rows(job().catch_up(), expected)
+
+
 def test_a_hot_pair_is_matched_by_a_stream_join_in_several_tasks(spark, landing):
     served = [(n, "r", "u", ["a"], on(1) - timedelta(days=n % 20)) for n in range(40)]
     events = [(n, "u", "a", "5", "9", on(1 + n % 20)) for n in range(40)]
