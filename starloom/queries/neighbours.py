@@ -114,5 +114,5 @@ def next_item_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_pairs(matrix: RatingMatrix, links: DataFrame, *values: str) -> DataFrame:
-    named = matrix.with_item_ids(similarity.unpacked(links), "item", "neighbour")
+    named = similarity.named_pairs(matrix, links)
     return named.selectExpr("item_id AS item_a", "neighbour_id AS item_b", *values)
