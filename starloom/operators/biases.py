@@ -1,16 +1,17 @@
 """User and item biases without factors, by alternating group means."""
 
 import math
+from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import PENALTY
+from starloom.operators.blocks import spread_by
 from starloom.operators.matrix import CentredCells, RatingMatrix
 from starloom.operators.relational import union_all
-from starloom.sources.scratch import materialize
-
-_PASSES_PER_CHECK = 6
+from starloom.sources.scratch import materialize, materialize_and_measure
 
 
 def fit_biases(matrix: RatingMatrix, penalty: float = PENALTY, tolerance: float = 1e-7) -> DataFrame:
@@ -19,22 +20,47 @@ def fit_biases(matrix: RatingMatrix, penalty: float = PENALTY, tolerance: float
     A bias is the mean of what the global mean and the other side's biases leave of its ratings, divided by
     ``1 + penalty``. Half a pass shrinks the largest error by at least that, so the last change bounds what is left.
     For biases larger than a star the tolerance is relative.
+
+    The ratings are cached by user, so a user's bias is used in the task that computes it. Only the items' travel.
     """
     cells = CentredCells.of(matrix)
+    cells = replace(cells, rows=spread_by(cells.rows, matrix.shape.n_ratings, "user").persist())
+    mean_left = (F.expr("avg(value - bias)") / (1 + penalty)).alias("bias")
+
+    def users_given(items: DataFrame) -> DataFrame:
+        return cells.joined(items, "item").groupBy("user").agg(mean_left)
 
-    def solve(side: str, others: DataFrame) -> DataFrame:
-        rows = cells.joined(others, others.columns[0])
-        return rows.groupBy(side).agg((F.expr("avg(value - bias)") / (1 + penalty)).alias("bias"))
-
-    shrink = (1 + penalty) ** (-2 * _PASSES_PER_CHECK)
-    of_items, error_bound = matrix.items.selectExpr("item", "0D AS bias"), math.inf
-    while error_bound > tolerance:
-        earlier = of_items.withColumnRenamed("bias", "earlier")
-        for _ in range(_PASSES_PER_CHECK):
-            of_items = solve("item", solve("user", of_items))
-        of_items = materialize(of_items, "biases")
-        change = of_items.join(earlier, "item").selectExpr("max(abs(bias - earlier) / (1 + abs(bias)))").first()[0]
-        error_bound = (change or 0.0) * (1 + penalty) * shrink / (1 - shrink)
-
-    sides = {"user": solve("user", of_items), "item": of_items}
+    def items_given(users: DataFrame) -> DataFrame:
+        return cells.rows.join(users.hint("shuffle_hash"), "user").groupBy("item").agg(mean_left)
+
+    shrink = (1 + penalty) ** -2
+    guesses, error_bound = matrix.items.selectExpr("item", "0D AS guess", "0D AS earlier"), math.inf
+    weights = _chebyshev_weights(shrink)
+    try:
+        # Spark relies on the partitioning of a cached table only once it is filled.
+        cells.rows.count()
+        while error_bound > tolerance:
+            of_items = items_given(users_given(guesses.selectExpr("item", "guess AS bias")))
+            of_items, measured = materialize_and_measure(
+                of_items.join(guesses.hint("shuffle_hash"), "item"),
+                "biases",
+                change="max(abs(bias - guess) / (1 + abs(bias)))",
+            )
+            error_bound = measured["change"] * (1 + penalty) * shrink / (1 - shrink)
+            stretched = F.col("guess") + F.expr("bias - guess") * (2 / (2 - shrink))
+            guess = F.col("earlier") + (stretched - F.col("earlier")) * next(weights)
+            guesses = of_items.select("item", guess.alias("guess"), F.col("guess").alias("earlier"))
+        of_items = of_items.select("item", "bias")
+        sides = {"user": materialize(users_given(of_items), "biases"), "item": of_items}
+    finally:
+        cells.rows.unpersist()
     return union_all(cells.named(rows, side).select("side", "id", "n_ratings", "bias") for side, rows in sides.items())
+
+
+def _chebyshev_weights(shrink: float) -> Iterator[float]:
+    """How far to extrapolate after each pass, if passes have eigenvalues from 0 to ``shrink`` (Golub, Varga 1961)."""
+    radius_sq, weight = (shrink / (2 - shrink)) ** 2, 2.0
+    yield 1.0
+    while True:
+        weight = 1 / (1 - radius_sq * weight / 4)
+        yield weight
