@@ -1,13 +1,16 @@
 """Patterns in the order in which users rate."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import LIST_LENGTH
 from starloom.functions.parsing import utc_date
-from starloom.operators.cleaning import PAIR
-from starloom.operators.relational import join_in_tiles, lookup, top_n
-from starloom.sources.scratch import materialize
+from starloom.operators.blocks import spread_by, task_capacity
+from starloom.operators.cleaning import PAIR, frequent_ids
+from starloom.operators.relational import IdSet, broadcast_if_small, join_in_tiles, lookup, top_n, union_all
+from starloom.sources.scratch import materialize, materialize_and_measure
 
 
 def next_items(pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -17,12 +20,46 @@ def next_items(pairs: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     before. The share is of the users for whom anything follows the item. Pairs without a date take no part.
     """
     dated = pairs.select(*PAIR, utc_date(F.col("rated_at")).alias("visit")).where("visit IS NOT NULL")
-    visits = dated.select("user_id", "visit").distinct()
-    visits = visits.selectExpr("*", "lead(visit) OVER (PARTITION BY user_id ORDER BY visit) AS next_visit")
-    followed = materialize(lookup(dated, visits.dropna(), ["user_id", "visit"]).drop("visit"), "followed")
+    capacity = task_capacity(pairs.sparkSession)
+    heavy = IdSet.of(frequent_ids(dated, "user_id", 2 * math.isqrt(capacity) + 1), "user_id")
+    is_heavy = broadcast_if_small(heavy.ids, heavy.n_bytes)
+    moves = [_packed_moves(spread_by(dated.join(is_heavy, "user_id", "left_anti"), pairs.count(), "user_id"))]
+    if heavy.count:
+        moves.append(_tiled_moves(heavy.filter(dated), math.isqrt(capacity)))
+    moves, size = materialize_and_measure(union_all(moves), "moves", n="sum(bigint(size(items)) * size(next_items))")
+
+    starts = moves.selectExpr("explode(items) AS item_id", "next_items", "is_first")
+    totals = starts.groupBy("item_id").agg(
+        F.expr("count_if(is_first) AS n_followed"),
+        F.expr(f"int(ceil(sum(size(next_items)) / {max(1, capacity // 100)})) AS n_lanes"),
+    )
+    totals = materialize(totals, "followed")
+    # The followers of a popular item are dealt into lanes, each of which is counted and ranked in one task.
+    steps = starts.join(totals.where("n_lanes > 1").select("item_id", "n_lanes").hint("broadcast"), "item_id", "left")
+    steps = steps.selectExpr("item_id", "n_lanes", "explode(next_items) AS next_item_id")
+    steps = steps.selectExpr("item_id", "next_item_id", "pmod(hash(next_item_id), nvl(n_lanes, 1)) AS lane")
+    lane, order = ["item_id", "lane"], [F.desc("n_users"), "next_item_id"]
+    counts = spread_by(steps, size["n"], *lane).groupBy(*lane, "next_item_id").agg(F.count("*").alias("n_users"))
+    best = top_n(top_n(counts, lane, order, n).drop("lane", "rk"), ["item_id"], order, n)
+    shares = best.join(totals, "item_id")
+    return shares.selectExpr("item_id", "rk", "next_item_id", "n_users", "n_users / n_followed AS share")
+
 
-    steps = join_in_tiles(followed, dated.toDF("user_id", "next_item_id", "next_visit"), ["user_id", "next_visit"])
-    counts = steps.groupBy("item_id", "next_item_id").agg(F.count("*").alias("n_users"))
-    best = top_n(counts, ["item_id"], [F.desc("n_users"), "next_item_id"], n)
-    shares = best.join(followed.groupBy("item_id").count(), "item_id")
-    return shares.selectExpr("item_id", "rk", "next_item_id", "n_users", "n_users / count AS share")
+def _packed_moves(dated: DataFrame) -> DataFrame:
+    """The ``items`` of each visit with the ``next_items``, in one row. All of a user's pairs meet in one task."""
+    visits = dated.groupBy("user_id", "visit").agg(F.collect_list("item_id").alias("items"))
+    moves = visits.selectExpr("items", "lead(items) OVER (PARTITION BY user_id ORDER BY visit) AS next_items")
+    return moves.where("next_items IS NOT NULL").withColumn("is_first", F.lit(True))
+
+
+def _tiled_moves(dated: DataFrame, share_size: int) -> DataFrame:
+    """The same for visits of any size: a row for every two shares. ``is_first`` marks one row of each share."""
+    visit = ["user_id", "visit"]
+    visits = dated.groupBy(visit).agg(F.expr(f"ceil(count(*) / {share_size}) AS n_shares"))
+    visits = visits.selectExpr("*", "lead(visit) OVER (PARTITION BY user_id ORDER BY visit) AS next_visit")
+    shares = lookup(dated, visits, visit).groupBy(*visit, "next_visit", F.expr("pmod(hash(item_id), n_shares) AS part"))
+    shares = materialize(shares.agg(F.collect_list("item_id").alias("items")), "shares")
+    is_first = "part = min(part) OVER (PARTITION BY user_id, visit) AS is_first"
+    later = shares.selectExpr("user_id", "visit AS next_visit", "items AS next_items", is_first)
+    moves = join_in_tiles(shares.select("user_id", "next_visit", "items"), later, ["user_id", "next_visit"])
+    return moves.select("items", "next_items", "is_first")
