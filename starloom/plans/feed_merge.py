@@ -24,9 +24,9 @@ class MergedRatings:
             {"rating_sum": "sum", "rated_at": "max", "n_rows": "sum", "n_events": "sum"},
         )
 
-    def upsert(self, batch: str, ratings: DataFrame, from_feed: bool) -> None:
-        """Merge in a batch of valid ratings, unless one of that name is in already."""
-        self._totals.upsert(batch, _as_changes(ratings, from_feed))
+    def upsert(self, batch: str, ratings: DataFrame, from_feed: bool, n_rows: int | None = None) -> None:
+        """Merge in a batch of about ``n_rows`` valid ratings, unless one of that name is in already."""
+        self._totals.upsert(batch, _as_changes(ratings, from_feed), n_rows)
 
     def upsert_by_day(self, events: DataFrame) -> Iterator[str]:
         """Merge in the distinct valid events that are new, a batch per day of arrival; yield each day once it is in."""
@@ -46,7 +46,7 @@ def merge_feed(history: DataFrame, feed: DataFrame, table_dir: str, through: dat
     a day or after late rows have come. ``through`` leaves later days for another run.
     """
     table = MergedRatings(history.sparkSession, table_dir)
-    table.upsert("history", valid_ratings(history), from_feed=False)
+    table.upsert("history", valid_ratings(history), from_feed=False, n_rows=history.count())
     if through is not None:
         feed = feed.where(F.to_date("received_at") <= through)
     # Copies of an event carry the same time of arrival, so they can never fall into different batches.

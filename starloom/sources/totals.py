@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.blocks import spread_by, task_capacity
 from starloom.sources.files import FileSystem
 from starloom.sources.scratch import materialize, passing_scratch
 from starloom.sources.versions import Publisher, Version
@@ -39,10 +40,13 @@ class TotalsTable:
         series, number = _place(batch)
         return self._publisher.version.facts.get(series, -1) >= number
 
-    def upsert(self, batch: str, changes: DataFrame) -> None:
-        """Update known keys and insert new ones, unless the batch is in already."""
+    def upsert(self, batch: str, changes: DataFrame, n_rows: int | None = None) -> None:
+        """Update known keys and insert new ones, unless the batch is in already.
+
+        Give about ``n_rows`` for a large batch whose keys seldom repeat. It is then combined only after its shuffle.
+        """
         if not self.has(batch):
-            part = self._publisher.version.stage("totals", self._combined(changes, self.schema))
+            part = self._publisher.version.stage("totals", self._combined(changes, self.schema, n_rows))
             self._publisher.append(batch, {"totals": part}, dict([_place(batch)]))
             self._compact("totals", self._merged)
 
@@ -74,9 +78,22 @@ class TotalsTable:
         if len(version.parts.get("totals", [])) <= 1:
             return self._stored(version)
         base, changes = version.table("totals", stop=1), version.table("totals", start=1)
-        keys = changes.drop(*self.combine)
-        unchanged, changed = (base.join(keys, keys.columns, how) for how in ("left_anti", "left_semi"))
-        return unchanged.unionByName(self._combined(changed.unionByName(changes), self.schema))
+        n_changes = changes.count()
+        marked = self._marked(base, changes, n_changes)
+        unchanged, suspects = (marked.where(rule).select(base.columns) for rule in ("NOT is_suspect", "is_suspect"))
+        n_rows = n_changes + suspects.count()
+        return unchanged.unionByName(self._combined(suspects.unionByName(changes), self.schema, n_rows))
+
+    def _marked(self, rows: DataFrame, changes: DataFrame, n_changes: int) -> DataFrame:
+        """Add ``is_suspect``, true for every changed key and a few others, by a Bloom filter that fits a task."""
+        n_words = max(1, min(n_changes, task_capacity(self.spark) // 8))
+        code = F.xxhash64(*changes.drop(*self.combine).columns)
+        one, places = F.lit(1).cast("bigint"), (F.shiftrightunsigned(code, n).cast("int") for n in (52, 58))
+        first, second = (F.call_function("shiftleft", one, place % 64) for place in places)
+        word, bits = F.pmod(code, F.lit(n_words)).alias("filter_word"), first.bitwiseOR(second)
+        words = changes.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
+        probed = rows.select("*", word).join(F.broadcast(words), "filter_word", "left")
+        return probed.withColumn("is_suspect", F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits))
 
     @cached_property
     def _publisher(self) -> Publisher:
@@ -99,9 +116,11 @@ class TotalsTable:
         """Sorted, so that a filter on the first key column can skip most of a large part."""
         return self._combined(rows, self.schema).sortWithinPartitions(rows.drop(*self.combine).columns)
 
-    def _combined(self, rows: DataFrame, schema: str) -> DataFrame:
+    def _combined(self, rows: DataFrame, schema: str, n_rows: int | None = None) -> DataFrame:
         rows = rows.to(StructType.fromDDL(schema))
         key = [name for name in rows.columns if name not in self.combine]
+        if n_rows is not None:
+            rows = spread_by(rows, n_rows, *key)
         return rows.groupBy(key).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in self.combine.items()))
 
 
