@@ -24,9 +24,14 @@ def count_blocks(spark: SparkSession, work: float, most: float, least: float) ->
     return max(math.ceil(work / most), min(spark.sparkContext.defaultParallelism, worthwhile))
 
 
+def count_tasks(spark: SparkSession, n_rows: int) -> int:
+    """As many tasks as keep each small while they group or sort ``n_rows``."""
+    return min(count_blocks(spark, n_rows, _MOST_ROWS, _LEAST_ROWS), MOST_TASKS)
+
+
 def spread_by(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
     """Shuffle about ``n_rows`` by a key into tasks of bounded size, whatever the session's number of partitions."""
-    return rows.repartition(min(count_blocks(rows.sparkSession, n_rows, _MOST_ROWS, _LEAST_ROWS), MOST_TASKS), *key)
+    return rows.repartition(count_tasks(rows.sparkSession, n_rows), *key)
 
 
 def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.blocks import MOST_TASKS, task_capacity
+from starloom.operators.blocks import MOST_TASKS, count_tasks, spread_by, task_capacity
 from starloom.sources.scratch import materialize, materialize_and_measure
 
 Order = Sequence[Column | str]
@@ -121,15 +121,17 @@ def top_n(rows: DataFrame, within: Sequence[str], order: Order, n: int) -> DataF
     return rows.withColumn("rk", place).where(f"rk <= {n}")
 
 
-def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
+def with_position(rows: DataFrame, order: Order, within: Sequence[str] = (), n_rows: int | None = None) -> DataFrame:
     """Add ``position``, each row's place from 0 in its group. ``order`` must leave no ties.
 
     A distributed sort cuts the groups into slices. Rows are numbered inside their slice, and only the
-    slices' sizes meet in a window.
+    slices' sizes meet in a window. Given about ``n_rows``, all tasks are of bounded size.
     """
-    ordered = _sorted_slices(rows, order, within)
+    ordered = _sorted_slices(rows, order, within, n_rows)
     slices = ordered.groupBy(*within, "slice").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
     offsets = slices.select(*within, "slice", (_sum_before("size", within, ["slice"]) - F.col("first")).alias("offset"))
+    if n_rows is not None:
+        ordered, offsets = spread_by(ordered, n_rows, *within, "slice"), offsets.hint("shuffle_hash")
     placed = ordered.join(offsets, [*within, "slice"])
     return placed.select(*rows.columns, F.expr("serial + offset AS position"))
 
@@ -161,8 +163,12 @@ def exact_quantiles(rows: DataFrame, value: str, within: Sequence[str], **fracti
     return steps.groupBy(*within).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
 
 
-def _sorted_slices(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
-    ordered = rows.orderBy(*within, *order)
+def _sorted_slices(rows: DataFrame, order: Order, within: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    key = [*within, *order]
+    if n_rows is None:
+        ordered = rows.orderBy(key)
+    else:
+        ordered = rows.repartitionByRange(count_tasks(rows.sparkSession, n_rows), *key).sortWithinPartitions(key)
     numbered = ordered.selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS serial")
     return materialize(numbered, "sorted")
 

@@ -42,7 +42,7 @@ def train_and_test(ratings: DataFrame, by: Sequence[str] = ()) -> tuple[DataFram
 def user_folds(ratings: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold`` from 1, dealing each user's shuffled rows evenly, larger folds first."""
     _check_folds(n_folds)
-    shuffled = with_position(ratings, [_draw(seed), "item_id"], within=["user_id"])
+    shuffled = with_position(ratings, [_draw(seed), "item_id"], within=["user_id"], n_rows=ratings.count())
     return shuffled.withColumn("fold", F.expr(f"int(position % {n_folds}) + 1")).drop("position")
 
 
