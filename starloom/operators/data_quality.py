@@ -9,8 +9,8 @@ from starloom.defaults import MAX_STARS, MIN_STARS
 from starloom.functions.parsing import parse_number
 from starloom.functions.stars import star_bin
 from starloom.operators.cleaning import HAS_IDS, PAIR, STANDARD_THRESHOLDS, Thresholds, classify_lines, count_ratings
-from starloom.operators.relational import lookup, report_rows, union_all
-from starloom.sources.scratch import materialize
+from starloom.operators.relational import lookup_in_tasks, report_rows, union_all
+from starloom.sources.scratch import materialize, materialize_and_measure
 
 LINE_STATUSES = ("blank", "malformed", "missing_id", "bad_rating", "accepted")
 
@@ -76,11 +76,14 @@ def threshold_sweep(pairs: DataFrame, min_users: Sequence[int], min_items: Seque
     stays exactly if the most rated of their items does.
     """
     active = count_ratings(pairs, "user_id").where(f"n_ratings >= {min(min_users)}")
-    pairs = lookup(pairs.select(PAIR), active, "user_id")
+    active = materialize(active.selectExpr("*", "monotonically_increasing_id() AS user"), "active")
+    pairs = lookup_in_tasks(pairs.select(PAIR), pairs.count(), active, "user_id", "n_ratings").drop("user_id")
+    pairs, size = materialize_and_measure(pairs.sortWithinPartitions("user"), "pairs", n_rows="count(*)")
     counts = {f"raters_{place}": f"n_ratings >= {min_user}" for place, min_user in enumerate(min_users)}
-    items = pairs.groupBy("item_id").agg(*(F.expr(f"count_if({stays}) AS {name}") for name, stays in counts.items()))
-    items = materialize(items, "items")
-    by_user = pairs.join(items, "item_id").groupBy("user_id")
+    raters = (F.expr(f"count_if({stays}) AS {name}") for name, stays in counts.items())
+    items = pairs.groupBy("item_id").agg(F.expr("count(*) AS n_pairs"), *raters)
+    items = materialize(items.where(f"n_pairs >= {min(min_items)}"), "items")
+    by_user = lookup_in_tasks(pairs, size["n_rows"], items, "item_id", "n_pairs").groupBy("user")
     users = by_user.agg(*(F.expr(f"max({name}) FILTER (WHERE {stays}) AS {name}") for name, stays in counts.items()))
 
     per_threshold = F.create_map(*(x for pair in zip(map(F.lit, min_users), counts) for x in pair))

@@ -15,6 +15,8 @@ Order = Sequence[Column | str]
 
 # What an entry of a broadcast table takes besides its text.
 _BYTES_PER_ID = 64
+# A hot key holds more than one part in this many of the rows, so there are never more of them than this.
+_MAX_HOT_KEYS = 20_000
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -40,6 +42,17 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str =
     return rows.join(materialize(per_key, "lookup"), key, how)
 
 
+def lookup_in_tasks(rows: DataFrame, n_rows: int, per_key: DataFrame, key: str, count: str) -> DataFrame:
+    """Join about ``n_rows`` to a written table with one row per key, whose column ``count`` says how many it has.
+
+    The rows of hot keys stay where they are. The others are shuffled into tasks of bounded size, and never sorted.
+    """
+    is_hot = F.col(count) > max(1, n_rows // _MAX_HOT_KEYS)
+    hot = F.broadcast(per_key.where(is_hot))
+    others = spread_by(rows.join(hot, key, "left_anti"), n_rows, key)
+    return rows.join(hot, key).unionByName(others.join(per_key.where(~is_hot).hint("shuffle_hash"), key))
+
+
 def bytes_of_ids(key: str) -> str:
     """The SQL aggregate for what a column of ids takes as a broadcast table."""
     return f"sum(octet_length(string({key})) + {_BYTES_PER_ID})"
