@@ -28,11 +28,17 @@ class _Ballots:
 
     @staticmethod
     def read(links: pa.Table) -> "_Ballots":
-        sources, source_of_row = distinct(links["neighbour"].to_numpy())
-        order_values, candidates = distinct(flat(links["tie_orders"]))
+        if "neighbours" in links.column_names:
+            sources, source_of_link = distinct(flat(links["neighbours"]))
+            voted_for = tie_orders = np.repeat(links["item"].to_numpy(), np.diff(bounds(links["neighbours"])))
+        else:
+            sources, source_of_row = distinct(links["neighbour"].to_numpy())
+            source_of_link = np.repeat(source_of_row, np.diff(bounds(links["items"])))
+            voted_for, tie_orders = flat(links["items"]), flat(links["tie_orders"])
+        order_values, candidates = distinct(tie_orders)
         items = np.empty(len(order_values), np.int64)
-        items[candidates] = flat(links["items"])
-        keys = np.repeat(source_of_row, np.diff(bounds(links["items"]))) * len(items) + candidates
+        items[candidates] = voted_for
+        keys = source_of_link * len(items) + candidates
         order = np.argsort(keys)
         starts = np.searchsorted(keys[order], np.arange(len(sources) + 1) * len(items))
         return _Ballots(sources, starts, keys[order], candidates[order], flat(links["sims"])[order], items)
@@ -54,6 +60,7 @@ def score_block(scale: Scale, n: int):
     """The task for one block, which answers the asked pairs that have a vote and lists ``n`` items per user.
 
     A row of ``links`` has a ``neighbour`` and the ``items`` that it votes for, with ``sims`` and ``tie_orders``.
+    Where no lists are wanted, it may instead have an ``item`` with its ``neighbours`` and ``sims``.
     """
 
     def run(rows: pa.Table, links: pa.Table) -> pa.Table:

@@ -17,8 +17,8 @@ from starloom.kernels.users import ANSWERS
 from starloom.kernels.votes import score_block
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.matrix import MatrixShape, entries
-from starloom.operators.relational import top_n, union_all
-from starloom.sources.scratch import materialize
+from starloom.operators.relational import broadcast_if_small, bytes_of_ids, top_n, union_all
+from starloom.sources.scratch import materialize, materialize_and_measure
 
 _ANSWERS = from_arrow_schema(ANSWERS)
 # Less arithmetic than this is not worth a task.
@@ -64,6 +64,8 @@ def vote_in_blocks(request: Request, links: DataFrame, k: int, scale: Scale) ->
     """
     spark, shape = links.sparkSession, request.shape
     room = task_capacity(spark) // 4
+    if not request.n and (shape.n_ratings > room or shape.n_items * k > room):
+        return _answer_in_blocks(request, links, k, scale, room)
     n_shards, n_parts = _count_vote_blocks(spark, shape, k, room)
     n_blocks = n_shards * n_parts
     if n_parts > 1:
@@ -94,6 +96,31 @@ def vote_in_blocks(request: Request, links: DataFrame, k: int, scale: Scale) ->
     return merged.selectExpr("user_id", "item", "score", "n_used", "if(asked_item IS NULL, rk, 0) AS rk")
 
 
+def _answer_in_blocks(request: Request, links: DataFrame, k: int, scale: Scale, room: int) -> DataFrame:
+    """Answer pairs only. A block gets the links of the items that its users ask about, and a list moves once.
+
+    A user who asks about much of a large catalogue is served in slices, each in a different block.
+    """
+    askers, size = materialize_and_measure(
+        request.asked.groupBy("user_id").count(), "askers", n_pairs="sum(count)", n_bytes=bytes_of_ids("user_id")
+    )
+    n_blocks = count_blocks(links.sparkSession, request.shape.n_ratings + k * size["n_pairs"], room, _LEAST_VOTES / k)
+    askers = askers.selectExpr("user_id", f"least(ceil(count * {4 * k} / {room}), {n_blocks}) AS n_slices")
+    askers = broadcast_if_small(askers, size["n_bytes"])
+
+    def placed(rows: DataFrame, own_slice: str) -> DataFrame:
+        sliced = rows.join(askers, "user_id").selectExpr(*rows.columns, f"{own_slice} AS slice")
+        return sliced.selectExpr(f"int(pmod(hash(user_id) + slice, {n_blocks})) AS block", *rows.columns)
+
+    asked = placed(request.asked.select("user_id", "item"), "pmod(hash(item), n_slices)")
+    users = placed(request.lists.select("user_id", "items", "ratings"), "explode(sequence(0, n_slices - 1))")
+    users = users.union(asked.selectExpr("block", "user_id", "array(item)", "NULL"))
+    nearest = links.groupBy("item").agg(F.expr("collect_list(struct(neighbour, sim)) AS links"))
+    nearest = nearest.join(asked.select("block", "item").distinct(), "item")
+    nearest = nearest.selectExpr("block AS block", "item", "links.neighbour AS neighbours", "links.sim AS sims")
+    return by_block(users, n_blocks).cogroup(by_block(nearest, n_blocks)).applyInArrow(score_block(scale, 0), _ANSWERS)
+
+
 def _count_vote_blocks(spark: SparkSession, shape: MatrixShape, k: int, room: int) -> tuple[int, int]:
     """Shards of users and parts of items. Either a part's links fit the room, or those that a shard's ratings reach."""
     n_votes, n_links = shape.n_ratings * k, shape.n_items * k
