@@ -41,6 +41,19 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat(vectors).astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
+def compressed(rows: pa.Table) -> bytes:
+    """A table as one value, which can be written and read in place."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def expanded(value: pa.Scalar) -> pa.Table:
+    """The table that was :func:`compressed`."""
+    return pa.ipc.open_stream(value.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values and each value's index among them. Only the distinct ones get sorted."""
     encoded = pa.array(values).dictionary_encode()
@@ -49,7 +62,7 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Each value's index in an array of distinct ones, or -1."""
+    """Each value's first index in another array, or -1."""
     return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy().astype(np.int64)
 
 

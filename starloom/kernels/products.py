@@ -7,7 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.kernels.arrays import best_of_groups, bounds, distinct, flat, group, ranges, rounded, run_starts, runs
+from starloom.kernels.arrays import (
+    best_of_groups,
+    bounds,
+    compressed,
+    distinct,
+    expanded,
+    flat,
+    group,
+    ranges,
+    rounded,
+    run_starts,
+    runs,
+)
 
 
 @dataclass(frozen=True)
@@ -85,7 +97,8 @@ def pack_part(forms: Sequence[str]):
             arrays |= {"partners": partners[order].astype(np.int32), "levels": levels[order].astype(np.int32)}
             if "is_wish" in entries.column_names:
                 arrays["is_wish"] = entries["is_wish"].to_numpy()[order]
-            return _compressed(arrays)
+            row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
+            return compressed(pa.table(row))
 
         sides = {"by_item": (columns, raters), "by_user": (raters, columns)}
         return pa.table({form: [packed(*sides[form])] for form in forms})
@@ -99,7 +112,7 @@ def multiply_parts(measure: Measure):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own, other in zip(batch["by_item"], batch["by_user"]):
-                yield from _links(*_matched(_expanded(own), _expanded(other)), measure, finished=True)
+                yield from _links(*_matched(expanded(own), expanded(other)), measure, finished=True)
 
     return run
 
@@ -124,18 +137,6 @@ class _Entries:
     wishes: np.ndarray | None
 
 
-def _compressed(arrays: dict) -> bytes:
-    row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()})
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
-        writer.write_batch(row)
-    return sink.getvalue().to_pybytes()
-
-
-def _expanded(part: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(part.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
-
-
 def _matched(own: pa.Table, other: pa.Table) -> tuple[_Entries, _Lists]:
     """The entries of one part whose users have a list in the other, and those lists."""
     known = pc.index_in(pc.list_flatten(own["users"]), pc.list_flatten(other["users"]))

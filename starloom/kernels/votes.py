@@ -11,7 +11,21 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from starloom.kernels.arrays import Scale, bounds, distinct, find, flat, group, places, ranges, ranks, runs
+from starloom.kernels.arrays import (
+    STRIP_CELLS,
+    Scale,
+    bounds,
+    compressed,
+    distinct,
+    expanded,
+    find,
+    flat,
+    group,
+    places,
+    ranges,
+    ranks,
+    runs,
+)
 from starloom.kernels.users import ANSWERS, PerUser, Users
 
 
@@ -74,6 +88,26 @@ def score_block(scale: Scale, n: int):
     return run
 
 
+def pack_block(rows: pa.Table) -> pa.Table:
+    """The task that turns the rows of a block into a single compressed value, ``packed``."""
+    return pa.table({"packed": [compressed(rows)]})
+
+
+def score_packed(scale: Scale, n: int):
+    """:func:`score_block` for rows of packed ``users`` and ``links``. An answer also gets its item's ``tie_order``."""
+    score = score_block(scale, n)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in zip(batch["users"], batch["links"]):
+                rows, links = map(expanded, packed)
+                answers = score(rows, links)
+                orders = flat(links["tie_orders"])[places(answers["item"].to_numpy(), flat(links["items"]))]
+                yield from answers.append_column("tie_order", pa.array(orders, pa.int64())).to_batches(STRIP_CELLS)
+
+    return run
+
+
 class _Poll:
     """Counts a block's votes, for a run of users at a time.
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starloom.functions.stars import whole_stars
 from starloom.kernels.arrays import Scale
 from starloom.kernels.users import ANSWERS
-from starloom.kernels.votes import score_block
+from starloom.kernels.votes import pack_block, score_block, score_packed
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.matrix import MatrixShape, entries
 from starloom.operators.relational import broadcast_if_small, bytes_of_ids, top_n, union_all
@@ -59,39 +59,51 @@ def vote_in_blocks(request: Request, links: DataFrame, k: int, scale: Scale) ->
     """Score users whose list is whole by ``item, neighbour, sim, tie_order`` rows, ``k`` per item.
 
     Users are dealt into blocks, and a block is sent only the links of the items that its users rated. The
-    votes, about ``k`` per rating, are added up inside the task and never shuffled. If the links are too many for
-    a task, a block scores only one part of the items, and the parts' lists are merged.
+    votes, about ``k`` per rating, are added up inside the task and never shuffled. Where that would copy many links
+    many times, both sides are packed and written once, and tasks read them in place.
     """
     spark, shape = links.sparkSession, request.shape
     room = task_capacity(spark) // 4
     if not request.n and (shape.n_ratings > room or shape.n_items * k > room):
         return _answer_in_blocks(request, links, k, scale, room)
-    n_shards, n_parts = _count_vote_blocks(spark, shape, k, room)
-    n_blocks = n_shards * n_parts
-    if n_parts > 1:
-        links = materialize(links, "links")
+    n_blocks, n_parts = _count_vote_blocks(spark, shape, k, room)
     # No packed row holds more than one slice of a part, a small share of a task's room.
     n_slices = math.ceil(16 * (shape.n_items + 1) / room / n_parts)
-
-    # A user who asks about much of a large catalogue is served in slices, each in a different block.
-    lists, *asked = request.in_parts(n_parts * (1 if request.n else min(n_slices, n_shards)))
-    block = f"int(pmod(bigint(hash(user_id)) * {n_parts} + part, {n_blocks})) AS block"
-    users = union_all([lists, *asked]).selectExpr(block, "* EXCEPT (part)")
-    needed = lists.selectExpr(block, f"bigint(part % {n_parts}) AS part", "explode(items) AS neighbour").distinct()
     ballots = (
         links.groupBy("neighbour", F.expr(f"item % {n_parts} AS part"), F.expr(f"item % {n_parts * n_slices}"))
         .agg(F.expr("collect_list(struct(item, sim, tie_order)) AS votes"))
         .selectExpr("neighbour", "part", "votes.item AS items", "votes.sim AS sims", "votes.tie_order AS tie_orders")
     )
-    ballots = ballots.join(needed, ["neighbour", "part"]).drop("part")
-    blocks = by_block(users, n_blocks).cogroup(by_block(ballots, n_blocks))
-    answers = blocks.applyInArrow(score_block(scale, request.n), _ANSWERS)
-    if not request.n or n_parts == 1:
-        return answers
+    if n_parts > 1 or shape.n_items * k <= room < shape.n_ratings:
+        return _vote_in_tiles(request, ballots, n_blocks, n_parts, scale)
+
+    # A user who asks about much of a large catalogue is served in slices, each in a different block.
+    lists, *asked = request.in_parts(1 if request.n else min(n_slices, n_blocks))
+    block = f"int(pmod(bigint(hash(user_id)) + part, {n_blocks})) AS block"
+    users = union_all([lists, *asked]).selectExpr(block, "* EXCEPT (part)")
+    needed = lists.selectExpr(block, "explode(items) AS neighbour").distinct()
+    blocks = by_block(users, n_blocks).cogroup(by_block(ballots.drop("part").join(needed, "neighbour"), n_blocks))
+    return blocks.applyInArrow(score_block(scale, request.n), _ANSWERS)
+
+
+def _vote_in_tiles(request: Request, ballots: DataFrame, n_shards: int, n_parts: int, scale: Scale) -> DataFrame:
+    """Score every written shard of the users by every written part of the items, and merge the parts' lists."""
+    shape = request.shape
+    n_entries = min(shape.n_users, shape.n_ratings) * min(request.n, shape.n_items)
+    n_shards = max(n_shards, math.ceil(4 * n_entries / task_capacity(ballots.sparkSession)))
+
+    def packed(rows: DataFrame, key: str, n_blocks: int, name: str) -> DataFrame:
+        placed = rows.selectExpr(f"int(pmod({key}, {n_blocks})) AS block", "* EXCEPT (part)")
+        return materialize(by_block(placed, n_blocks).applyInArrow(pack_block, "packed binary").toDF(name), name)
+
+    users = packed(union_all(request.in_parts(1)), "hash(user_id)", n_shards, "users")
+    tiles = users.hint("shuffle_replicate_nl").crossJoin(packed(ballots, "part", n_parts, "links"))
+    answers = tiles.mapInArrow(score_packed(scale, request.n), f"{_ANSWERS.toDDL()}, tie_order bigint")
+    if n_parts == 1:
+        return answers.drop("tie_order")
 
     # An asked pair is a group of its own here, and so passes through.
-    merging = answers.join(links.select("item", "tie_order").distinct(), "item")
-    merging = merging.withColumn("asked_item", F.expr("if(rk = 0, item, NULL)"))
+    merging = answers.withColumn("asked_item", F.expr("if(rk = 0, item, NULL)"))
     merged = top_n(merging, ["user_id", "asked_item"], [F.desc("score"), "tie_order"], request.n)
     return merged.selectExpr("user_id", "item", "score", "n_used", "if(asked_item IS NULL, rk, 0) AS rk")
 
