@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.blocks import task_capacity
 from starloom.operators.cleaning import PAIR, count_ratings, frequent_ids
-from starloom.operators.relational import fits_a_task, lookup, with_position
+from starloom.operators.relational import broadcast_if_small, bytes_of_ids, fits_a_task, lookup, with_position
 from starloom.sources.scratch import materialize, materialize_and_measure
 
 # The condition under which a packed row holds all ratings of its user.
@@ -18,7 +18,10 @@ _BYTES_PER_CODE = 56
 
 @dataclass(frozen=True)
 class MatrixShape:
-    """The measurements from which block counts are chosen. ``n_products`` sums the users' squared counts."""
+    """The measurements from which block counts are chosen. ``n_products`` sums the users' squared counts.
+
+    ``n_item_bytes`` is what the item ids take as a broadcast table, if that is known.
+    """
 
     n_users: int
     n_items: int
@@ -28,6 +31,7 @@ class MatrixShape:
     longest_user: int
     longest_item: int
     n_partial_lists: int
+    n_item_bytes: int | None = None
 
     @property
     def most_links(self) -> float:
@@ -60,17 +64,20 @@ class RatingMatrix:
             "items",
             n_items="count(*)",
             longest_item="max(n_ratings)",
+            n_item_bytes=bytes_of_ids("item_id"),
         )
         return cls._packed(ratings, items, **item_shape)
 
     def with_other_users(self, ratings: DataFrame) -> "RatingMatrix":
         """The same items with other distinct ratings in ``lists``, less those of items that the matrix lacks."""
-        return self._packed(ratings, self.items, self.shape.n_items, self.shape.longest_item)
+        return self._packed(ratings, self.items, self.shape.n_items, self.shape.longest_item, self.shape.n_item_bytes)
 
     @classmethod
-    def _packed(cls, ratings: DataFrame, items: DataFrame, n_items: int, longest_item: int) -> "RatingMatrix":
+    def _packed(
+        cls, ratings: DataFrame, items: DataFrame, n_items: int, longest_item: int, n_item_bytes: int | None
+    ) -> "RatingMatrix":
         lists, measured = materialize_and_measure(
-            _pack(ratings, items, n_items),
+            _pack(ratings, _for_joining(items, n_item_bytes), n_items),
             "lists",
             n_users="bigint(round(sum(size(items) / n_ratings)))",
             n_ratings="sum(size(items))",
@@ -79,7 +86,8 @@ class RatingMatrix:
             longest_user="max(n_ratings)",
             n_partial_lists=f"count_if(NOT {IS_WHOLE})",
         )
-        return cls(items, lists.drop("total"), MatrixShape(n_items=n_items, longest_item=longest_item, **measured))
+        shape = MatrixShape(n_items=n_items, longest_item=longest_item, n_item_bytes=n_item_bytes, **measured)
+        return cls(items, lists.drop("total"), shape)
 
     def users(self) -> DataFrame:
         """``user_id, n_ratings``."""
@@ -97,7 +105,7 @@ class RatingMatrix:
 
     def unrated(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``user_id, item_id`` has no rating here. The lists stay packed, and only their items move."""
-        coded = pairs.join(self.items.select("item_id", "item"), "item_id", "left")
+        coded = pairs.join(self._codes(), "item_id", "left")
         lists = self.lists.selectExpr("user_id AS rater", "items AS rated")
         is_rated = F.expr("user_id = rater AND array_contains(rated, item)")
         return coded.join(lists, is_rated, "left_anti").select(pairs.columns)
@@ -110,14 +118,17 @@ class RatingMatrix:
 
     def with_item_code(self, rows: DataFrame) -> DataFrame:
         """Replace ``item_id`` by the code ``item``, dropping the rows of unknown items."""
-        return rows.join(self.items.select("item_id", "item"), "item_id").drop("item_id")
+        return rows.join(self._codes(), "item_id").drop("item_id")
 
     def with_item_ids(self, rows: DataFrame, *codes: str) -> DataFrame:
         """For each named column of item codes, add the ids as ``<name>_id``."""
         for code in codes:
-            rows = rows.join(self.items.selectExpr(f"item AS {code}", f"item_id AS {code}_id"), code)
+            rows = rows.join(self._codes().selectExpr(f"item AS {code}", f"item_id AS {code}_id"), code)
         return rows
 
+    def _codes(self) -> DataFrame:
+        return _for_joining(self.items.select("item_id", "item"), self.shape.n_item_bytes)
+
 
 @dataclass(frozen=True)
 class CentredCells:
@@ -169,6 +180,11 @@ def dense_codes(ratings: DataFrame) -> DataFrame:
     return with_position(users.union(items), ["first", "id"], ["side"]).selectExpr("side", "id", "position AS code")
 
 
+def _for_joining(items: DataFrame, n_bytes: int | None) -> DataFrame:
+    """Ratings, requests and list entries far outnumber the items, so these go to them as long as they fit a task."""
+    return items if n_bytes is None else broadcast_if_small(items, n_bytes)
+
+
 def _pack(ratings: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
     rated = ratings.select(*PAIR, "rating").join(items.drop("n_ratings"), "item_id")
     max_length = max(1, task_capacity(ratings.sparkSession) // 64)
