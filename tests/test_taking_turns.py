@@ -4,8 +4,11 @@ from threading import current_thread, main_thread
 
 import pytest
 
+from starloom.operators import factorisation
 from starloom.operators.blocks import CAPACITY_SETTING
+from starloom.operators.matrix import RatingMatrix
 from starloom.plans import held_out, tuning
+from starloom.sources.versions import Version
 from tests.support import RATINGS, planted_ratings, settings
 
 
@@ -31,3 +34,13 @@ def test_a_sweep_scores_one_neighbour_count_at_a_time(large_ratings, monkeypatch
     threads = threads_calling(held_out, "neighbour_scores", monkeypatch)
     assert [row.n_test for row in tuning.sweep_neighbour_counts(large_ratings, (2, 3)).collect()] == [90, 90]
     assert threads == [main_thread()] * 2
+
+
+def test_a_fit_packs_one_side_at_a_time_and_ends_a_job_after_every_pass(large_ratings, monkeypatch):
+    matrix, spec = RatingMatrix.build(large_ratings), factorisation.FactorSpec("small", biased=True, n_factors=2)
+    threads = threads_calling(Version, "stage", monkeypatch)
+    training = factorisation.Training.start(matrix, [spec])
+    assert set(threads) == {main_thread()}
+    unsaved_passes = threads_calling(factorisation, "materialize", monkeypatch)
+    training.run_to(3)
+    assert len(unsaved_passes) == 2
