@@ -33,6 +33,8 @@ _MOST_PRODUCTS = 1_000_000_000
 # What it costs to pack an entry into a part, and to read it from there, if shuffling it within a list costs 1.
 _PACKING_COST = 2
 _READING_COST = 1 / 8
+# Where only an item's best links are wanted, a task goes through up to so many parts before it passes any on.
+_PARTS_PER_TASK = 8
 
 
 def all_cosines(matrix: RatingMatrix, asked: DataFrame | None = None, towards: DataFrame | None = None) -> DataFrame:
@@ -136,8 +138,9 @@ def cosines(
         return _by_whole_lists(lists, shape, measure)
     part_size = _part_size(lists)
     if _tiles_pay(shape, shape.n_ratings, shape.n_ratings, shape.n_products, part_size):
-        parts = _in_parts(entries, math.ceil(shape.n_ratings / part_size), "by_item", "by_user")
-        return _by_tiles(parts, parts, measure)
+        n_parts = math.ceil(shape.n_ratings / part_size)
+        parts = _in_parts(entries, n_parts, "by_item", "by_user")
+        return _by_tiles(parts, parts, n_parts, n_parts, measure)
     return _by_pieces(entries, lists, shape.n_products, measure)
 
 
@@ -178,8 +181,9 @@ def _between(
     totals = met.selectExpr(*(f"nvl(sum({term}), 0)" for term in ("count", "length", "double(count) * length")))
     n_own, n_other, n_products = totals.first()
     if _tiles_pay(shape, n_own, n_other, n_products, part_size):
-        others = _in_parts(weighted_entries(lists), math.ceil(n_other / part_size), "by_user")
-        return _by_tiles(_in_parts(own, math.ceil(n_own / part_size), "by_item"), others, measure)
+        n_own_parts, n_other_parts = math.ceil(n_own / part_size), math.ceil(n_other / part_size)
+        others = _in_parts(weighted_entries(lists), n_other_parts, "by_user")
+        return _by_tiles(_in_parts(own, n_own_parts, "by_item"), others, n_own_parts, n_other_parts, measure)
     return _by_pieces(entries, lists, n_products, measure, wishes)
 
 
@@ -197,9 +201,13 @@ def _in_parts(entries: DataFrame, n_parts: int, *forms: str) -> DataFrame:
     return materialize(by_block(placed, n_parts).applyInArrow(pack_part(forms), schema), "parts")
 
 
-def _by_tiles(own: DataFrame, others: DataFrame, measure: Measure) -> DataFrame:
+def _by_tiles(own: DataFrame, others: DataFrame, n_own: int, n_others: int, measure: Measure) -> DataFrame:
     """Multiply every two written parts. With the hint, tasks read them in place: no shuffle, and no broadcast."""
-    tiles = own.select("by_item").hint("shuffle_replicate_nl").crossJoin(others.select("by_user"))
+    if measure.largest:
+        n_busy = math.ceil(2 * own.sparkSession.sparkContext.defaultParallelism / n_own)
+        others = others.coalesce(max(math.ceil(n_others / _PARTS_PER_TASK), n_busy))
+    # A task holds its parts of the right side, and streams those of the left.
+    tiles = others.select("by_user").hint("shuffle_replicate_nl").crossJoin(own.select("by_item"))
     return tiles.mapInArrow(multiply_parts(measure), _links_schema(measure))
 
 
