@@ -11,7 +11,7 @@ from starloom.operators.matrix import RatingMatrix
 from starloom.operators.splits import sample_exactly
 from starloom.session import concurrently
 from starloom.sources.rating_files import read_clean_csv, read_raw_ratings, write_clean_csv
-from starloom.sources.scratch import releases_scratch
+from starloom.sources.scratch import RollingScratch, releases_scratch
 from starloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,10 @@ def load_matrix(spark: SparkSession, ratings_path: str, thresholds: Thresholds =
 
 def clean_matrix(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> RatingMatrix:
     """Clean and encode raw rows. Encoding counts the items anyway, so it applies their threshold too."""
-    pairs = cleaning.pairs_of_active_users(raw, thresholds.min_user, with_time=False)
-    return RatingMatrix.build(pairs, thresholds.min_item)
+    with RollingScratch(raw.sparkSession) as scratch:
+        with scratch.step():
+            pairs = cleaning.pairs_of_active_users(raw, thresholds.min_user, with_time=False)
+        return RatingMatrix.build(pairs, thresholds.min_item)
 
 
 @releases_scratch

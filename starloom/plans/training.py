@@ -63,8 +63,9 @@ def refresh_neighbours(
     old = NearestItems.load(spark, model_dir)
     history = read_raw_ratings(spark, ratings_path)
     combined = history.unionByName(feed.dropDuplicates(["event_id"]).select(history.columns))
-    new = NearestItems.fit(clean_matrix(combined, thresholds), old.k, old.scale)
-    return neighbour_changes(old.similarities(), new.save(model_dir).similarities())
+    with passing_scratch(spark):
+        new = NearestItems.fit(clean_matrix(combined, thresholds), old.k, old.scale).save(model_dir)
+    return neighbour_changes(old.similarities(), new.similarities())
 
 
 @releases_scratch
