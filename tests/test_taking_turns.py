@@ -6,8 +6,9 @@ import pytest
 
 from starloom.operators import factorisation
 from starloom.operators.blocks import CAPACITY_SETTING
+from starloom.operators.cleaning import Thresholds
 from starloom.operators.matrix import RatingMatrix
-from starloom.plans import held_out, tuning
+from starloom.plans import evaluation, held_out, tuning
 from starloom.sources.versions import Version
 from tests.support import RATINGS, planted_ratings, settings
 
@@ -44,3 +45,12 @@ def test_a_fit_packs_one_side_at_a_time_and_ends_a_job_after_every_pass(large_ra
     unsaved_passes = threads_calling(factorisation, "materialize", monkeypatch)
     training.run_to(3)
     assert len(unsaved_passes) == 2
+
+
+def test_an_evaluation_scores_one_kind_of_model_at_a_time(spark, large_ratings, tmp_path, monkeypatch):
+    history = str(tmp_path / "history.parquet")
+    large_ratings.selectExpr("user_id", "item_id", "string(rating) rating", "'1' rated_at").write.parquet(history)
+    threads = [threads_calling(held_out, name, monkeypatch) for name in ("neighbour_scores", "factor_scores")]
+    quick = evaluation.Settings(n_passes=1, n_factors=2, n_neighbours=2, thresholds=Thresholds(1, 1))
+    assert evaluation.leave_one_out(spark, history, str(tmp_path / "out"), quick).count() == 6
+    assert threads == [[main_thread()]] * 2
