@@ -4,11 +4,12 @@ from threading import current_thread, main_thread
 
 import pytest
 
+from starloom.models.neighbours import NeighbourModel
 from starloom.operators import factorisation
 from starloom.operators.blocks import CAPACITY_SETTING
 from starloom.operators.cleaning import Thresholds
 from starloom.operators.matrix import RatingMatrix
-from starloom.plans import evaluation, held_out, tuning
+from starloom.plans import evaluation, held_out, scoring, training, tuning
 from starloom.sources.versions import Version
 from tests.support import RATINGS, planted_ratings, settings
 
@@ -40,10 +41,10 @@ def test_a_sweep_scores_one_neighbour_count_at_a_time(large_ratings, monkeypatch
 def test_a_fit_packs_one_side_at_a_time_and_ends_a_job_after_every_pass(large_ratings, monkeypatch):
     matrix, spec = RatingMatrix.build(large_ratings), factorisation.FactorSpec("small", biased=True, n_factors=2)
     threads = threads_calling(Version, "stage", monkeypatch)
-    training = factorisation.Training.start(matrix, [spec])
+    fit = factorisation.Training.start(matrix, [spec])
     assert set(threads) == {main_thread()}
     unsaved_passes = threads_calling(factorisation, "materialize", monkeypatch)
-    training.run_to(3)
+    fit.run_to(3)
     assert len(unsaved_passes) == 2
 
 
@@ -54,3 +55,10 @@ def test_an_evaluation_scores_one_kind_of_model_at_a_time(spark, large_ratings,
     quick = evaluation.Settings(n_passes=1, n_factors=2, n_neighbours=2, thresholds=Thresholds(1, 1))
     assert evaluation.leave_one_out(spark, history, str(tmp_path / "out"), quick).count() == 6
     assert threads == [[main_thread()]] * 2
+
+
+def test_a_panel_is_trained_and_asked_one_model_at_a_time(large_ratings, tmp_path, monkeypatch):
+    threads = [threads_calling(NeighbourModel, name, monkeypatch) for name in ("save", "predict")]
+    training.train_panel(large_ratings, str(tmp_path), n_passes=1)
+    assert scoring.ask_panel(str(tmp_path), large_ratings.where("user_id = 'u0'")).count() == 40
+    assert threads == [[main_thread()] * 2] * 2
