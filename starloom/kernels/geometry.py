@@ -96,6 +96,24 @@ class Clusters:
         starts = np.cumsum(np.concatenate(counts), dtype=np.int32)
         return pa.ListArray.from_arrays(starts, np.concatenate(labels).astype(np.int32))
 
+    def groups(self, n_groups: int) -> np.ndarray:
+        """A group for each label, by halving the clusters across their widest direction. Groups are of like size."""
+        group_of = np.zeros(self.labels.max() + 1, int)
+
+        def divide(rows: np.ndarray, first: int, n: int) -> None:
+            if n == 1 or len(rows) == 1:
+                group_of[self.labels[rows]] = first
+                return
+            centred = self.means[rows] - self.means[rows].mean(axis=0)
+            rows = rows[np.argsort(centred @ np.linalg.svd(centred, full_matrices=False).Vh[0], kind="stable")]
+            ends = self.sizes[rows].cumsum()
+            cut = np.abs(ends[:-1] - ends[-1] * (n // 2) / n).argmin() + 1
+            divide(rows[:cut], first, n // 2)
+            divide(rows[cut:], first + n // 2, n - n // 2)
+
+        divide(np.arange(len(self.labels)), 0, n_groups)
+        return group_of
+
     def _by_promise(self, queries: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """The clusters of a strip of queries, by the mean of their members' scores plus one standard deviation."""
         for strip in strips(len(queries), len(self.labels)):

@@ -3,8 +3,8 @@
 Scores are matrix products inside bounded tiles, and only a query's best few leave a tile. An exact search takes
 the longest vectors first, and a query stops where the rest are too short to matter (LEMP; Teflioudi et al. 2015).
 An approximate one, at every size, clusters the catalogue into cells and scores only the few most promising cells of
-each query. A tile holds many cells, so a query travels once for all that it probes there. Groups of cells with too many
-members or too many visitors are cut into several tiles.
+each query. A tile holds many cells that lie close together, so a query travels to few tiles, and once for all that it
+probes in each. Groups of cells with too many members or too many visitors are cut into several tiles.
 """
 
 import math
@@ -100,7 +100,8 @@ def nearly_best_matches(
     index = CellIndex.build(catalogue, n_members)
     n_groups = math.ceil(n_members / (_GROUP_FILL * _tile_side(queries.sparkSession, index.cells.means.shape[1])))
     visits = index.visits(queries, index.probes_needed(queries, ranking, miss_rate, excluded), ranking.n, n_groups)
-    members = index.members.selectExpr("match_id", "vector", "cluster AS cell", f"cluster % {n_groups} AS cluster")
+    members = index.members.selectExpr("match_id", "vector", "cluster AS cell")
+    members = members.selectExpr("*", f"{index.group_of_cell(n_groups)} AS cluster")
     found = _search_clusters(visits, members, _Census.of(visits, members), ranking, excluded, by_cell=True)
     return _ranked(found, ["query_id"], ranking)
 
@@ -156,15 +157,19 @@ class CellIndex:
     def visits(self, queries: DataFrame, n_probes: int, n_members: int, n_groups: int | None = None) -> DataFrame:
         """Each query once for every ``cluster`` with ``cells`` that it probes: more, if those hold under ``n_members``.
 
-        A cluster is one cell, or one of ``n_groups`` into which the cells are dealt in turn.
+        A cluster is one cell, or one of ``n_groups`` of neighbouring cells.
         """
         cells = self.cells
         probed = F.arrow_udf(lambda vectors: cells.most_promising(vectors, n_probes, n_members), "array<int>")
         routed = materialize(queries.select("query_id", "vector", "offset", probed("vector").alias("cells")), "visits")
-        group = f"cell % {n_groups}" if n_groups else "cell"
+        group = self.group_of_cell(n_groups) if n_groups else "cell"
         visits = routed.selectExpr("*", f"explode(array_distinct(transform(cells, cell -> {group}))) AS cluster")
         return visits.withColumn("cells", F.expr(f"filter(cells, cell -> {group} = cluster)"))
 
+    def group_of_cell(self, n_groups: int) -> str:
+        """SQL for the group of neighbouring cells that a ``cell`` belongs to."""
+        return _per_cluster(self.cells.groups(n_groups), "cell")
+
 
 def _tile_side(spark: SparkSession, width: int) -> int:
     return max(1, task_capacity(spark) // (8 * width))
@@ -241,6 +246,6 @@ def _with_skip_lists(visits: DataFrame, members: DataFrame, excluded: DataFrame
     return visits.join(located.groupBy(place).agg(F.collect_set("match_id").alias("skip")), place, "left")
 
 
-def _per_cluster(values: Iterable[int]) -> str:
+def _per_cluster(values: Iterable[int], cluster: str = "cluster") -> str:
     """SQL for the value that belongs to a row's cluster. One string parses quickly however many there are."""
-    return f"CAST(split('{','.join(map(str, values))}', ',') AS array<int>)[cluster]"
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS array<int>)[{cluster}]"
