@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.blocks import task_capacity
 from starloom.operators.cleaning import PAIR, count_ratings, frequent_ids
 from starloom.operators.relational import IdSet, broadcast_if_small, bytes_of_ids, fits_a_task, lookup, with_position
+from starloom.session import reading_small_splits
 from starloom.sources.scratch import materialize, materialize_and_measure
 
 # The condition under which a packed row holds all ratings of its user.
@@ -76,16 +77,17 @@ class RatingMatrix:
     def _packed(
         cls, ratings: DataFrame, items: DataFrame, n_items: int, longest_item: int, n_item_bytes: int | None
     ) -> "RatingMatrix":
-        lists, measured = materialize_and_measure(
-            _pack(ratings, _for_joining(items, n_item_bytes), n_items),
-            "lists",
-            n_users="bigint(round(sum(size(items) / n_ratings)))",
-            n_ratings="sum(size(items))",
-            n_products="sum(double(size(items)) * n_ratings)",
-            mean_rating="sum(total) / sum(size(items))",
-            longest_user="max(n_ratings)",
-            n_partial_lists=f"count_if(NOT {IS_WHOLE})",
-        )
+        with reading_small_splits(ratings.sparkSession):
+            lists, measured = materialize_and_measure(
+                _pack(ratings, _for_joining(items, n_item_bytes), n_items),
+                "lists",
+                n_users="bigint(round(sum(size(items) / n_ratings)))",
+                n_ratings="sum(size(items))",
+                n_products="sum(double(size(items)) * n_ratings)",
+                mean_rating="sum(total) / sum(size(items))",
+                longest_user="max(n_ratings)",
+                n_partial_lists=f"count_if(NOT {IS_WHOLE})",
+            )
         shape = MatrixShape(n_items=n_items, longest_item=longest_item, n_item_bytes=n_item_bytes, **measured)
         return cls(items, lists.drop("total"), shape)
 

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from threading import Lock
 
@@ -29,8 +29,11 @@ RECOMMENDED_SETTINGS = {
 MAX_CONCURRENT_JOBS = 8
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_releasing_blocks: Counter[SparkSession] = Counter()
-_releasing_lock = Lock()
+SPLIT_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
+# Written ratings take about 5 bytes each, and some twenty times that in a sort.
+_SORTED_SPLIT_BYTES = 16 << 20
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_blocks_lock = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,23 +53,31 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of a write when it ends, and not at some later garbage collection.
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of a write when it ends, and not at some later garbage collection."""
+    return _unless_chosen(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
+
+def reading_small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For steps that sort all the ratings that a task reads, which would otherwise grow with the input."""
+    return _unless_chosen(spark, SPLIT_SIZE_SETTING, str(_SORTED_SPLIT_BYTES))
 
-    Blocks may overlap in several threads. A session that has its own value for the setting keeps it.
-    """
-    with _releasing_lock:
-        is_ours = spark in _releasing_blocks or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+@contextmanager
+def _unless_chosen(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Blocks may overlap in several threads. A session that has its own value for the setting keeps it."""
+    key = (spark, setting)
+    with _blocks_lock:
+        is_ours = key in _open_blocks or spark.conf.get(setting, None) is None
         if is_ours:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-            _releasing_blocks[spark] += 1
+            spark.conf.set(setting, value)
+            _open_blocks[key] += 1
     try:
         yield
     finally:
         if is_ours:
-            with _releasing_lock:
-                _releasing_blocks[spark] -= 1
-                if not _releasing_blocks[spark]:
-                    del _releasing_blocks[spark]
-                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+            with _blocks_lock:
+                _open_blocks[key] -= 1
+                if not _open_blocks[key]:
+                    del _open_blocks[key]
+                    spark.conf.unset(setting)
