@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from starloom import session
 from starloom.operators.matrix import RatingMatrix
+from starloom.operators.splits import last_ratings
 from tests.support import settings
 
 
@@ -30,3 +31,9 @@ def test_packing_lists_reads_small_splits(splits_per_write):
     ratings, n_splits = splits_per_write
     assert RatingMatrix.build(ratings).shape.n_ratings == 600
     assert n_splits == {"items": 1, "lists": 12}
+
+
+def test_finding_the_last_ratings_reads_small_splits(splits_per_write):
+    ratings, n_splits = splits_per_write
+    assert [row.item_id for row in last_ratings(ratings).collect()] == ["4"] * 120
+    assert n_splits == {"held_out": 12}
