@@ -4,6 +4,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from starloom.operators.nearest_items import nearest_items
 from starloom.operators.neighbour_scoring import Request, vote_by_joins, vote_in_blocks
 from starloom.operators.relational import lookup
 from starloom.session import concurrently
-from starloom.sources.scratch import materialize, materialize_and_measure, scratch_path
+from starloom.sources.scratch import materialize, materialize_and_measure, materialize_result, scratch_path
 from starloom.sources.versions import Version
 
 
@@ -154,9 +155,14 @@ class NearestItems(NeighbourModel):
 
     @classmethod
     def fit(cls, matrix: RatingMatrix, k: int = N_NEIGHBOURS, scale: RatingScale = STARS) -> Self:
-        """Define the model on the ratings."""
-        links = matrix.with_item_ids(nearest_items(matrix, k), "item", "neighbour")
-        return cls(matrix, links, matrix.appearance_order(), k, scale)
+        """Define the model on the ratings.
+
+        The links of a large matrix are computed now. They are far smaller than the tables and shuffles behind them,
+        which would otherwise stay on disk while the model is used.
+        """
+        spark, search = matrix.lists.sparkSession, partial(nearest_items, matrix, k)
+        links = search() if similarity.fits_one_block(matrix) else materialize_result(spark, search, "nearest")
+        return cls(matrix, matrix.with_item_ids(links, "item", "neighbour"), matrix.appearance_order(), k, scale)
 
     def similarities(self) -> DataFrame:
         """``item_id, neighbour_id, sim, rk``."""
