@@ -12,6 +12,8 @@ from starloom.kernels.arrays import (
     STRIP_CELLS,
     best_cells,
     bounds,
+    compressed,
+    expanded,
     flat,
     matrix,
     ranges,
@@ -32,6 +34,7 @@ MATCHES = pa.schema(
         "rk": pa.int32(),
     }
 )
+PACKED = pa.schema({"cluster": pa.int32(), "packed": pa.binary()})
 # Products of lengths are raised by this factor, which is more than rounding can add to a dot product.
 LENGTH_MARGIN = 1 + 1e-12
 # So many of the longest members for each wanted match set a query's first bar.
@@ -153,6 +156,31 @@ def search_tile(ranking: Ranking):
     return run
 
 
+def pack_side(rows: pa.Table) -> pa.Table:
+    """The task that turns the queries or the members of a block, all of one ``cluster``, into one ``packed`` value."""
+    return pa.table({"cluster": rows["cluster"][:1], "packed": [compressed(rows)] if len(rows) else []}, schema=PACKED)
+
+
+def pack_with_skips(queries: pa.Table, excluded: pa.Table) -> pa.Table:
+    """:func:`pack_side` for queries, each with its rows of ``query_id, match_id`` as the list to ``skip``."""
+    ids = queries["query_id"].combine_chunks()
+    excluded = excluded.append_column("owner", pc.index_in(excluded["query_id"], ids)).drop_null().sort_by("owner")
+    starts = np.searchsorted(excluded["owner"].to_numpy(), np.arange(len(ids) + 1)).astype(np.int32)
+    lists = pa.ListArray.from_arrays(starts, excluded["match_id"].combine_chunks())
+    return pack_side(queries.append_column("skip", lists.take(pc.index_in(ids, ids))))
+
+
+def search_packed(ranking: Ranking):
+    """:func:`search_tile` for rows of packed ``queries`` and ``members``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in zip(batch["queries"], batch["members"]):
+                yield from SearchTile(ranking, *map(expanded, packed)).matches().to_batches(STRIP_CELLS)
+
+    return run
+
+
 class SearchTile:
     """Queries and members, the longest member first.
 
@@ -171,7 +199,8 @@ class SearchTile:
         self.left = np.column_stack([matrix(queries["vector"]), queries["offset"].to_numpy()])
         self.right = np.vstack([vectors[self.id_order].T, np.ones(len(members))])
         self.skip_starts = bounds(queries["skip"])
-        self.skip_columns = pc.index_in(pc.list_flatten(queries["skip"]), self.ids).to_numpy().astype(np.intp)
+        skipped = pc.index_in(pc.list_flatten(queries["skip"]), self.ids)
+        self.skip_columns = skipped.fill_null(len(members)).to_numpy().astype(np.intp)
         self.bars, self.query_lengths = queries["bar"].to_numpy(), np.linalg.norm(self.left[:, :-1], axis=1)
         self.n_lanes = _LANES_PER_MATCH * ranking.n
         self.can_screen = np.isfinite(lengths).all() and lengths.any()
@@ -203,9 +232,9 @@ class SearchTile:
                 found.append((rows[owners], columns, scores[owners, columns] + 0.0))
         rows, columns, scores = map(np.concatenate, zip(*found))
         is_hopeful = scores >= self.bars[rows] - self.ranking.slack
-        rows, columns, scores, places = (values[is_hopeful] for values in (rows, columns, scores, ranks(rows)))
+        rows, columns, scores, rks = (values[is_hopeful] for values in (rows, columns, scores, ranks(rows)))
         ids = [self.queries["cluster"].take(rows), self.queries["query_id"].take(rows), self.ids.take(columns)]
-        return pa.table([*ids, scores, rounded(scores, self.ranking.decimals), places], schema=MATCHES)
+        return pa.table([*ids, scores, rounded(scores, self.ranking.decimals), rks], schema=MATCHES)
 
     @cached_property
     def _rough_right(self) -> np.ndarray:

@@ -2,27 +2,41 @@
 
 Scores are matrix products inside bounded tiles, and only a query's best few leave a tile. An exact search takes
 the longest vectors first, and a query stops where the rest are too short to matter (LEMP; Teflioudi et al. 2015).
+Both sides of a large one are packed and written once, and tiles read them in place.
 An approximate one, at every size, clusters the catalogue into cells and scores only the few most promising cells of
 each query. A tile holds many cells that lie close together, so a query travels to few tiles, and once for all that it
 probes in each. Groups of cells with too many members or too many visitors are cut into several tiles.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.defaults import SEED, SIMILARITY_DECIMALS
 from starloom.functions.vectors import norm
-from starloom.kernels.geometry import LENGTH_MARGIN, MATCHES, Clusters, Ranking, search_cells, search_tile
+from starloom.kernels.geometry import (
+    LENGTH_MARGIN,
+    MATCHES,
+    PACKED,
+    Clusters,
+    Ranking,
+    pack_side,
+    pack_with_skips,
+    search_cells,
+    search_packed,
+    search_tile,
+)
 from starloom.operators.blocks import by_block, count_blocks, task_capacity
 from starloom.operators.clustering import assign, kmeans_centres, summarise
-from starloom.operators.relational import lookup, top_n, with_position
-from starloom.sources.scratch import materialize, materialize_and_measure
+from starloom.operators.relational import broadcast_if_small, bytes_of_ids, lookup, top_n, with_position
+from starloom.session import reading_small_splits
+from starloom.sources.scratch import materialize, materialize_and_measure, materialize_result
 
 # A catalogue of n vectors gets this many times the root of n cells, so both levels of the index grow alike.
 CELLS_PER_ROOT = 2
@@ -73,6 +87,12 @@ def longest_first(
     bucket = f"int(log({BUCKET_GROWTH}, 1 + {BUCKET_GROWTH - 1} * (position DIV {first_size} + 0.5))) AS bucket"
     placed, size = materialize_and_measure(placed.selectExpr("*", bucket), "buckets", last="max(bucket)")
 
+    search = _search_for(excluded)
+
+    def merged(seekers: DataFrame, members: DataFrame, best: DataFrame | None) -> DataFrame:
+        found = search(seekers, members, _Census.of(seekers, members), ranking, excluded)
+        return _ranked(found if best is None else found.unionByName(best), key, ranking)
+
     seekers, best, n_pairs = queries.withColumn("bar", F.lit(-math.inf)), None, 0
     for number in range(size["last"] + 1):
         members = placed.where(F.col("bucket") == number)
@@ -83,8 +103,8 @@ def longest_first(
         if best is not None and not measured["n_pairs"]:
             break
         n_pairs += measured["n_pairs"]
-        found = _search_clusters(seekers, members, _Census.of(seekers, members), ranking, excluded)
-        best = materialize(_ranked(found if best is None else found.unionByName(best), key, ranking), "best")
+        with reading_small_splits(queries.sparkSession):
+            best = materialize_result(queries.sparkSession, partial(merged, seekers, members, best), "best")
         bars = best.where(F.col("rk") == ranking.n).selectExpr(*key, "score AS bar")
         seekers = seekers.select(queries.columns).join(bars, key, "left").fillna({"bar": -math.inf})
     return PrunedSearch(best, n_pairs)
@@ -197,6 +217,62 @@ class _Census:
         widest = max((width or 1 for *_, width in counted), default=1)
         return cls(visitors, sizes, _tile_side(visits.sparkSession, widest))
 
+    def tiling(self, spark: SparkSession) -> tuple[int, list[int], list[int]]:
+        """The number of tasks, and for each cluster the parts of its members and the shards of its visitors."""
+        visitors, sizes, tile_side = self.visitors, self.sizes, self.tile_side
+        work = sum(count * size for count, size in zip(visitors, sizes))
+        n_tasks = count_blocks(spark, work, most=max(tile_side**2, _LEAST_SCORES), least=_LEAST_SCORES)
+        n_tasks = max(n_tasks, math.ceil(sum(visitors) / max(8 * tile_side, _LEAST_SCORES / 8)))
+        parts = [max(1, math.ceil(size / tile_side)) for size in sizes]
+        shards = [
+            max(1, math.ceil(count / tile_side), round(n_tasks * count * size / max(work, 1) / n_parts))
+            for count, size, n_parts in zip(visitors, sizes, parts)
+        ]
+        return n_tasks, parts, shards
+
+
+def _search_for(excluded: DataFrame | None) -> Callable[..., DataFrame]:
+    """The search in place, unless the exclusions of a single query are too many for a task."""
+    if excluded is None:
+        return _search_in_place
+    counts = excluded.groupBy("query_id").count()
+    n_excluded, longest = counts.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    room = task_capacity(excluded.sparkSession) / 8
+    return _search_clusters if longest > room else partial(_search_in_place, least_shards=math.ceil(n_excluded / room))
+
+
+def _search_in_place(
+    visits: DataFrame,
+    members: DataFrame,
+    census: _Census,
+    ranking: Ranking,
+    excluded: DataFrame | None,
+    least_shards: int = 1,
+) -> DataFrame:
+    """:func:`_search_clusters` for visits with a ``bar``. A vector is shuffled once, however many tiles it lies in."""
+    _, parts, shards = census.tiling(visits.sparkSession)
+    shards = [max(n_shards, least_shards) for n_shards in shards]
+
+    def blocks(rows: DataFrame, key: str, counts: list[int], *columns: str) -> GroupedData:
+        block = f"{_per_cluster(accumulate(counts, initial=0))} + pmod(hash({key}), {_per_cluster(counts)}) AS block"
+        return by_block(rows.selectExpr(block, "int(cluster) AS cluster", key, *columns), sum(counts))
+
+    schema, own = from_arrow_schema(PACKED), ["vector", "offset", "bar"]
+    if excluded is None:
+        no_skips = "CAST(array() AS array<string>) AS skip"
+        queries = blocks(visits, "query_id", shards, *own, no_skips).applyInArrow(pack_side, schema)
+    else:
+        ids = members.select("match_id", "cluster")
+        ids = broadcast_if_small(ids, ids.selectExpr(f"nvl({bytes_of_ids('match_id')}, 0)").first()[0])
+        skips = blocks(excluded.join(ids, "match_id"), "query_id", shards, "match_id")
+        queries = blocks(visits, "query_id", shards, *own).cogroup(skips).applyInArrow(pack_with_skips, schema)
+    catalogue = blocks(members, "match_id", parts, "vector AS match_vector").applyInArrow(pack_side, schema)
+    queries = materialize(queries.toDF("cluster", "queries"), "shards")
+    catalogue = materialize(catalogue.toDF("cluster", "members"), "parts")
+    # With the hint, tasks read both sides in place: no shuffle, and no broadcast.
+    tiles = queries.hint("shuffle_replicate_nl").join(catalogue, "cluster")
+    return tiles.mapInArrow(search_packed(ranking), from_arrow_schema(MATCHES))
+
 
 def _search_clusters(
     visits: DataFrame,
@@ -210,15 +286,7 @@ def _search_clusters(
 
     If the search is ``by_cell``, a visit meets only the members whose ``cell`` is among its ``cells``.
     """
-    spark, visitors, sizes, tile_side = visits.sparkSession, census.visitors, census.sizes, census.tile_side
-    work = sum(count * size for count, size in zip(visitors, sizes))
-    n_tasks = count_blocks(spark, work, most=max(tile_side**2, _LEAST_SCORES), least=_LEAST_SCORES)
-    n_tasks = max(n_tasks, math.ceil(sum(visitors) / max(8 * tile_side, _LEAST_SCORES / 8)))
-    parts = [max(1, math.ceil(size / tile_side)) for size in sizes]
-    shards = [
-        max(1, math.ceil(count / tile_side), round(n_tasks * count * size / max(work, 1) / n_parts))
-        for count, size, n_parts in zip(visitors, sizes, parts)
-    ]
+    n_tasks, parts, shards = census.tiling(visits.sparkSession)
     first_tiles = accumulate((n_parts * n_shards for n_parts, n_shards in zip(parts, shards)), initial=0)
     n_parts, n_shards, first_tile = map(_per_cluster, (parts, shards, first_tiles))
 
