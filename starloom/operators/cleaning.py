@@ -10,6 +10,7 @@ from starloom.defaults import MIN_ITEM_RATINGS, MIN_USER_RATINGS
 from starloom.functions.parsing import parse_number, parse_whole_number
 from starloom.operators.blocks import spread_by, task_capacity
 from starloom.operators.relational import IdSet, broadcast_if_small, bytes_of_ids, fits_a_task, union_all
+from starloom.session import counting_in_small_tasks
 from starloom.sources.rating_files import split_lines
 from starloom.sources.scratch import materialize, materialize_and_measure, separate_scratch
 
@@ -132,13 +133,14 @@ def pairs_of_active_users(raw: DataFrame, min_user: int = MIN_USER_RATINGS, with
     counted in a second step. Models ignore ``rated_at``; without ``with_time`` it is not even read.
     """
     columns = [*PAIR, "rating", *(["rated_at"] if with_time else [])]
-    candidates, measured = materialize_and_measure(
-        frequent_ids(raw, "user_id", min_user),
-        "candidates",
-        longest="max(n_ratings)",
-        total="sum(n_ratings)",
-        n_bytes=bytes_of_ids("user_id"),
-    )
+    with counting_in_small_tasks(raw.sparkSession):
+        candidates, measured = materialize_and_measure(
+            frequent_ids(raw, "user_id", min_user),
+            "candidates",
+            longest="max(n_ratings)",
+            total="sum(n_ratings)",
+            n_bytes=bytes_of_ids("user_id"),
+        )
     most_rows = max(task_capacity(raw.sparkSession) // 1000, measured["total"] // _MAX_HEAVY_USERS)
     parts = []
     if measured["longest"] > most_rows:

@@ -30,6 +30,7 @@ MAX_CONCURRENT_JOBS = 8
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPLIT_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
+MERGED_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 # Written ratings take about 5 bytes each, and some twenty times that in a sort.
 _SORTED_SPLIT_BYTES = 16 << 20
 _open_blocks: Counter[tuple[SparkSession, str]] = Counter()
@@ -63,6 +64,13 @@ def reading_small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_chosen(spark, SPLIT_SIZE_SETTING, str(_SORTED_SPLIT_BYTES))
 
 
+@contextmanager
+def counting_in_small_tasks(spark: SparkSession) -> Iterator[None]:
+    """For counts of keys that seldom repeat. Before and after the shuffle, a task holds nearly all that it reads."""
+    with reading_small_splits(spark), _unless_chosen(spark, MERGED_SIZE_SETTING, str(_SORTED_SPLIT_BYTES)):
+        yield
+
+
 @contextmanager
 def _unless_chosen(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Blocks may overlap in several threads. A session that has its own value for the setting keeps it."""
